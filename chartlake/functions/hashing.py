@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
+from chartlake.functions.times import JSON_TIMES
+
 JOINED_HASH_SEPARATOR = "||"
 
 
@@ -23,12 +25,7 @@ def canonical_hash(schema: StructType, ignore: Collection[str] = ()) -> Column:
     """
     names = sorted(name for name in schema.names if name not in ignore)
     content = F.struct(*(_canonical(F.col(f"`{name}`"), schema[name].dataType).alias(name) for name in names))
-    options = {
-        "ignoreNullFields": "true",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
+    options = {**JSON_TIMES, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
     return F.sha2(F.to_json(content, options), 256)
 
 

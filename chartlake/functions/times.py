@@ -11,6 +11,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# Options that make Spark write timestamps to JSON in UTC and without losing microseconds.
+JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"T\d\d:\d\d:\d\d(?:\.\d+)?"
 _WITH_ZONE = rf"^{_YEAR}-\d\d-\d\d{_CLOCK}(?:Z|[+-]\d\d:\d\d)\z"
@@ -49,11 +52,16 @@ def utc_hour(at: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(at) / 3600) * 3600)
 
 
+def utc_text(at: Column | str) -> Column:
+    """A timestamp to the second, like `2025-03-16T00:10:00Z`."""
+    second = F.pmod(F.unix_seconds(at), F.lit(86400))
+    clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(utc_date(at).cast("string"), F.format_string("T%02d:%02d:%02dZ", *clock))
+
+
 def run_id_at(started: Column | str) -> Column:
     """The name of a run, which is its UTC start second: `20250316T001000Z`."""
-    second = F.pmod(F.unix_seconds(started), F.lit(86400))
-    day = F.date_format(utc_date(started), "yyyyMMdd")
-    return F.format_string("%sT%02d%02d%02dZ", day, F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.translate(utc_text(started), "-:", "")
 
 
 def lookback_start(run_at: datetime, days: int) -> datetime:

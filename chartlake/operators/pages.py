@@ -53,15 +53,21 @@ def with_outline(pages: DataFrame) -> DataFrame:
     return parsed.withColumns(outline).drop("_bundle")
 
 
-def entries(pages: DataFrame) -> DataFrame:
+def entries(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per entry of each readable page: the page's columns, `entry_no`, `entry` and `raw_json`.
 
     `raw_json` is the entry's document: its `resource` if that is a non-empty object, else the entry
     itself. It is compact JSON that keeps unknown members, member order and the digits of values.
+    With `keep_pages`, a page without entries gives one row whose `entry_no` is null and whose
+    `readable` tells why.
     """
     parsed = with_parsed(pages, "_bundle", shield_decimals(_json_body()), "struct<entry: array<string>>")
-    page_columns = [name for name in pages.columns if name != "body"]
-    listed = parsed.select(*page_columns, F.posexplode("_bundle.entry").alias("entry_no", "entry"))
+    explode = F.posexplode_outer if keep_pages else F.posexplode
+    listed = parsed.select(
+        *(name for name in pages.columns if name != "body"),
+        F.col("_bundle").isNotNull().alias("readable"),
+        explode("_bundle.entry").alias("entry_no", "entry"),
+    )
     resource = F.col("_resource")
     document = F.coalesce(F.when(resource.startswith('{"'), resource), "entry", F.lit("null"))
     return (

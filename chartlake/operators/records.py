@@ -51,6 +51,11 @@ def current_rows(bronze: DataFrame) -> DataFrame:
     return strip_text(chosen, keep=("resource_id", "raw_json"))
 
 
+def record_ids(bronze: DataFrame, name: str) -> DataFrame:
+    """The ids of the current rows as the column `name`. This needs no ranking, so it reads only that column."""
+    return require_id(bronze).select(F.col("resource_id").alias(name)).distinct()
+
+
 def within_lookback(rows: DataFrame, run_at: datetime, days: int) -> DataFrame:
     """The rows that a run looking `days` back would take, with their update instant as `updated_at`."""
     return rows.withColumn("updated_at", update_instant()).where(F.col("updated_at") >= lookback_start(run_at, days))
