@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,20 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
-# A member such as `"value": 7.10`: a name that starts with "value", then a number with a point or exponent.
-_DECIMAL_MEMBER = r'("value\w*")\s*:\s*(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))'
-# The same member as `shield_decimals` leaves it. FHIR text never holds U+0000, so that marks it.
-_SHIELDED_MEMBER = r'("value\w*"):"\\u0000([-+.\deE]+)"'
+# The top-level members below which measured values are read as written.
+MEMBERS_WITH_DECIMALS = ("valueQuantity", "valueDecimal", "component")
+
+# Members such as `"value": 7.10`: a name that starts with "value", then a number with a point or exponent.
+_VALUE_NAME = r'"value(\w*)"\s*:\s*'
+_DECIMAL = r"(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))"
+# Decimals that Spark's JSON writer spells as it found them: short, of ordinary size, without trailing zeros.
+_STABLE_DECIMAL = r"-?(?!0\.000)\d{1,6}\.(?:0|\d{0,5}[1-9])(?![\deE])"
+# A member as `shield_decimals` leaves it. FHIR text never holds U+0000, so that marks it.
+_SHIELDED_MEMBER = r'"value(\w*)":"\\u0000([-+.\deE]+)"'
 _SURROGATE_PAIR_OR_BACKSLASHES = r"(\\uD[89AB]\w\w\\uD[C-F]\w\w)|(\\\\?)"
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column | str, data_type: str = "variant") -> DataFrame:
+def with_parsed(rows: DataFrame, name: str, text: Column | str, data_type: str) -> DataFrame:
     """Add the column `name`: `text` parsed as `data_type`, or null unless all of it is well-formed JSON.
 
     A member of another type than declared is null and spares its siblings. Of two members with one
@@ -40,14 +47,10 @@ def with_parsed(rows: DataFrame, name: str, text: Column | str, data_type: str =
     )
 
 
-def quote_decimals(text: Column | str) -> Column:
-    """Turn decimal values into JSON strings, because `7.10` and `7.1` are different measurements."""
-    return F.regexp_replace(text, _DECIMAL_MEMBER, '$1:"$2"')
-
-
-def shield_decimals(text: Column | str) -> Column:
-    """Hide decimal values from Spark's JSON writer, which would respell them. `as_written` undoes it."""
-    return F.regexp_replace(text, _DECIMAL_MEMBER, r'$1:"\\u0000$2"')
+def shield_decimals(text: Column) -> Column:
+    """Hide the decimal values that Spark's JSON writer would respell, because `7.10` says more than `7.1`."""
+    fragile = f"{_VALUE_NAME}(?!{_STABLE_DECIMAL}){_DECIMAL}"
+    return F.when(text.rlike(fragile), F.regexp_replace(text, fragile, r'"value$1":"\\u0000$2"')).otherwise(text)
 
 
 def as_written(text: Column) -> Column:
@@ -55,65 +58,94 @@ def as_written(text: Column) -> Column:
     # Reading the text as the content of a JSON string decodes the only escapes left unprotected.
     protected = F.replace(F.regexp_replace(text, _SURROGATE_PAIR_OR_BACKSLASHES, "$1$2$2"), F.lit('"'), F.lit('\\"'))
     decoded = F.get_json_object(F.concat(F.lit('["'), protected, F.lit('"]')), "$[0]")
-    return F.regexp_replace(F.when(text.contains("\\uD"), decoded).otherwise(text), _SHIELDED_MEMBER, "$1:$2")
+    return F.when(text.contains("\\u"), F.regexp_replace(decoded, _SHIELDED_MEMBER, '"value$1":$2')).otherwise(text)
 
 
-@dataclass(frozen=True)
 class Node:
-    """A place in a variant column. Whatever is missing or wrongly shaped below it reads as null.
+    """A place in a JSON value. Whatever is missing or wrongly shaped below it reads as null.
 
-    Paths are written like `name[0].family`.
+    `variant` is the SQL of a variant column. Paths lead on from the node and are written like
+    `name[0].family`; the empty path is the node itself.
     """
 
-    variant: str
-    path: str = "$"
+    def __init__(self, variant: str, path: str = ""):
+        self._variant = variant
+        self._path = path
 
     def at(self, path: str) -> Node:
-        return Node(self.variant, f"{self.path}.{path}")
+        return Node(self._variant, self._path + ("." if path[:1].isalpha() else "") + path)
 
     def first_where(self, member: str, value: str) -> Node:
         """The first element of this array whose `member` is the text `value`."""
-        elements = f"try_variant_get({self.variant}, '{self.path}', 'array<variant>')"
-        return Node(f"get(filter({elements}, element -> {Node('element')._text(member)} = '{value}'), 0)")
+        matches = f"element -> {Node('element').at(member)._text()} = '{value}'"
+        return Node(f"get(filter({self._as('array<variant>')}, {matches}), 0)")
 
     def has(self, path: str) -> Column:
         """Whether the member is there, even as a JSON null."""
-        return F.expr(f"{self._get(path, 'variant')} IS NOT NULL")
+        return F.expr(f"{self.at(path)._as('variant')} IS NOT NULL")
 
     def is_null(self, path: str) -> Column:
         """Whether the member is an explicit JSON null."""
-        return F.expr(f"is_variant_null({self._get(path, 'variant')})")
+        return F.expr(f"is_variant_null({self.at(path)._as('variant')})")
 
-    def text(self, path: str) -> Column:
-        return F.expr(self._text(path))
+    def text(self, path: str = "") -> Column:
+        return F.expr(self.at(path)._text())
 
     def texts(self, path: str) -> Column:
         """An array of strings, with null in place of any other element."""
-        return F.expr(f"CAST({self._get(path, 'array<binary>')} AS ARRAY<STRING>)")
+        return F.expr(f"CAST({self.at(path)._as('array<binary>')} AS ARRAY<STRING>)")
 
     def text_or_number(self, path: str) -> Column:
         """A string, or a number as text."""
-        return self._if_type(path, "RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)'", "string")
+        node = self.at(path)
+        return F.expr(f"coalesce({node._text()}, {node._if_type('BIGINT|DECIMAL|DOUBLE', 'string')})")
 
     def boolean(self, path: str) -> Column:
-        return self._if_type(path, "= 'BOOLEAN'", "boolean")
+        return F.expr(self.at(path)._if_type("BOOLEAN", "boolean"))
 
     def elements(self, path: str) -> Column:
         """An array of variants."""
-        return F.expr(self._get(path, "array<variant>"))
+        return F.expr(self.at(path)._as("array<variant>"))
 
-    def _get(self, path: str, data_type: str) -> str:
-        return f"try_variant_get({self.variant}, '{self.path}.{path}', '{data_type}')"
+    def _as(self, data_type: str) -> str:
+        if data_type == "variant" and not self._path:
+            return self._variant
+        return f"try_variant_get({self._variant}, '${self._path}', '{data_type}')"
 
-    def _text(self, path: str) -> str:
+    def _text(self) -> str:
         # Anything can be read as a string, but only a JSON string can be read as bytes.
-        return f"CAST({self._get(path, 'binary')} AS STRING)"
+        return f"CAST({self._as('binary')} AS STRING)"
+
+    def _if_type(self, type_names: str, data_type: str) -> str:
+        return f"CASE WHEN schema_of_variant({self._as('variant')}) RLIKE '^({type_names})' THEN {self._as(data_type)} END"
+
+
+# Output columns by name, each with the way to read it from a document.
+Fields = Mapping[str, Callable[[Node], Column]]
 
-    def _if_type(self, path: str, test: str, data_type: str) -> Column:
-        found = f"schema_of_variant({self._get(path, 'variant')})"
-        return F.expr(f"CASE WHEN {found} {test} THEN {self._get(path, data_type)} END")
 
+class _Document(Node):
+    """The top of a document. It notes which members are read, so that the parser can skip all others."""
 
-def variant_text(variant: str) -> Column:
-    """A variant column's string, or null if it holds anything else."""
-    return F.expr(f"CAST(try_cast({variant} AS BINARY) AS STRING)")
+    def __init__(self) -> None:
+        super().__init__("_document")
+        self.members: set[str] = set()
+
+    def at(self, path: str) -> Node:
+        member, rest = re.fullmatch(r"(\w+)(.*)", path).groups()
+        self.members.add(member)
+        return Node(f"_document.`{member}`", rest)
+
+
+def with_fields(rows: DataFrame, fields: Fields, source: str = "raw_json") -> DataFrame:
+    """Add the `fields` of the JSON document in the column `source`. Decimal values keep their digits.
+
+    A document that is not a well-formed JSON object has no members.
+    """
+    document = _Document()
+    columns = {name: read(document) for name, read in fields.items()}
+    text = F.col(source)
+    if not document.members.isdisjoint(MEMBERS_WITH_DECIMALS):
+        text = F.regexp_replace(text, _VALUE_NAME + _DECIMAL, '"value$1":"$2"')
+    members = ", ".join(f"`{member}`: variant" for member in sorted(document.members))
+    return with_parsed(rows, "_document", text, f"struct<{members}>").withColumns(columns).drop("_document")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
+from chartlake.functions.text import quoted
 from chartlake.functions.times import JSON_TIMES
 
 JOINED_HASH_SEPARATOR = "||"
@@ -13,7 +14,7 @@ JOINED_HASH_SEPARATOR = "||"
 
 def joined_hash(columns: Sequence[str]) -> Column:
     """SHA-256 of the columns as text, joined in the given order. Null counts as empty text."""
-    texts = (F.expr(f"coalesce(CAST(`{name}` AS STRING), '')") for name in columns)
+    texts = (F.expr(f"coalesce(CAST({quoted(name)} AS STRING), '')") for name in columns)
     return F.sha2(F.concat_ws(JOINED_HASH_SEPARATOR, *texts), 256)
 
 
@@ -24,7 +25,7 @@ def canonical_hash(schema: StructType, ignore: Collection[str] = ()) -> Column:
     the hash. Null differs from empty text.
     """
     names = sorted(name for name in schema.names if name not in ignore)
-    content = F.struct(*(_canonical(F.col(f"`{name}`"), schema[name].dataType).alias(name) for name in names))
+    content = F.struct(*(_canonical(F.col(quoted(name)), schema[name].dataType).alias(name) for name in names))
     options = {**JSON_TIMES, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
     return F.sha2(F.to_json(content, options), 256)
 

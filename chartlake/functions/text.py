@@ -14,23 +14,42 @@ _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _VERSION_NUMBER = r"^\d{1,18}\z"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL writes it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip(text: Column | str) -> Column:
     """Text without leading and trailing white space. Spark's `trim` removes only blanks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_column(name: str) -> Column:
+    """`strip` for a stored column: a longer expression, but four times as fast on text with plain ends."""
+    text = quoted(name)
+    last_byte = f"substring(binary({text}), -1)"
+    plain_ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    return F.expr(f"if({plain_ends}, {text}, btrim({text}, '{WHITE_SPACE}'))")
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
 
 
-def number(text: Column | str) -> Column:
-    """The finite double that a text spells in plain or exponent form, else null.
+def number(name: str) -> Column:
+    """The finite double that a text column spells in plain or exponent form, else null.
 
     A bare cast is too generous for lab results: it also reads `1d`, `0x1p3` and `NaN`.
     """
-    value = F.regexp_substr(strip(text), F.lit(_NUMBER)).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    return F.expr(number_sql(name))
+
+
+def number_sql(name: str) -> str:
+    """`number` as SQL, for the text of a view."""
+    white_space = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+    value = f"try_cast(regexp_substr(btrim({quoted(name)}, '{white_space}'), r'{_NUMBER}') AS DOUBLE)"
+    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
 
 
 def version_number(text: Column | str) -> Column:

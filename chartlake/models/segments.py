@@ -1,6 +1,6 @@
 """Segments of patients by how much care they use, by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from chartlake.reports.star import COUNT_COLUMNS
 from chartlake.session import in_parallel, materialize
 
 # k-means ends in a local optimum, so it is started from several seeds at once and the best fit is kept.
-SEEDS = (1, 2, 3)
+SEEDS = (1, 2, 3, 4)
 
 
 def segment_patients(summary: DataFrame, segments: int = 5) -> DataFrame:
@@ -21,11 +21,13 @@ def segment_patients(summary: DataFrame, segments: int = 5) -> DataFrame:
     point = F.array(*(F.log1p(name) for name in COUNT_COLUMNS))
     patients = materialize(summary.select("patient_id", *COUNT_COLUMNS)).withColumn("point", point)
     points = materialize(patients.groupBy("point").count().withColumn("features", array_to_vector("point")))
-    if points.isEmpty():
+    if points.count() < 2:
         return patients.selectExpr("patient_id", *COUNT_COLUMNS, "0 AS segment", "0D AS distance")
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-9).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        # The default way to start ignores the weights, and so spends whole segments on lone outliers.
+        means = KMeans(k=segments, initMode="random", seed=seed, weightCol="count", maxIter=100, tol=1e-9)
+        return means.setPredictionCol("segment").fit(points)
 
     model = min(in_parallel(summary.sparkSession, fit, SEEDS), key=lambda fitted: fitted.summary.trainingCost)
     mean = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("segment")]

@@ -3,18 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import Node, quote_decimals, with_parsed
+from chartlake.functions.documents import Fields, with_fields, with_parsed
 from chartlake.operators.pages import entries
-from chartlake.resources import Fields, Resource, document_id
+from chartlake.resources import Resource, document_id
 from chartlake.schemas import LINEAGE_TYPES, POSITION_TYPES
 
-DOCUMENT = Node("document")
-
-
-def with_document(rows: DataFrame) -> DataFrame:
-    """Parse `raw_json` into the column that `DOCUMENT` reads. Decimal values keep their digits."""
-    return with_parsed(rows, DOCUMENT.variant, quote_decimals("raw_json"))
-
 
 def with_member_names(rows: DataFrame) -> DataFrame:
     """Add `member_names`: the distinct top-level members of `raw_json`, or null if it is no JSON object."""
@@ -27,8 +20,7 @@ def flatten(rows: DataFrame, fields: Fields) -> DataFrame:
 
     Nothing is stripped, and a document's own resourceType is not checked.
     """
-    columns = {name: read(DOCUMENT) for name, read in {"resource_id": document_id, **fields}.items()}
-    return with_document(rows).withColumns(columns).where("resource_id != ''").drop(DOCUMENT.variant)
+    return with_fields(rows, {"resource_id": document_id, **fields}).where("resource_id != ''")
 
 
 def with_lineage(rows: DataFrame, extracted_at: Column) -> DataFrame:

@@ -137,6 +137,8 @@ def preview_merge(history: DataFrame, rows: DataFrame, rule: MergeRule) -> DataF
     tell the effect, and `version_hash` is that of the incoming row.
     """
     incoming = _comparable(_newest_row(rows, rule, rule.key), rule)
+    if "version_hash" not in incoming.columns:
+        incoming = incoming.withColumn("version_hash", F.lit(None).cast("string"))
     sides = union_all(
         [
             incoming.select(*rule.key, "_content", "version_hash", F.col("_recency").alias("_incoming")),
@@ -172,6 +174,13 @@ def as_of(history: DataFrame, at: datetime, key: Sequence[str] = ("resource_id",
     return newest(history.where(valid), key, ["effective_from", "version_hash"])
 
 
+def changes_since(history: DataFrame, since: datetime) -> DataFrame:
+    """A row for each version that opened (`change` is insert) or closed (expire) after a time."""
+    changes = "stack(2, 'insert', effective_from, 'expire', effective_to) AS (change, changed_at)"
+    recent = history.where((F.col("effective_from") > since) | (F.col("effective_to") > since))
+    return recent.selectExpr("*", changes).where(F.col("changed_at") > since)
+
+
 def with_version_before(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each record's versions as `version_no`, and add the `columns` of the one `before` as a struct."""
     return scan(
@@ -284,7 +293,7 @@ def _changes_only(rows: DataFrame, rule: MergeRule) -> DataFrame:
         return F.signum(F.unix_micros(left["effective_from"]) - F.unix_micros(right["effective_from"])).cast("int")
 
     in_order = F.array_sort(F.collect_list(F.struct("*")), by_batch)
-    per_key = rows.groupBy(*rule.key).agg(in_order.alias("_rows"))
+    per_key = rows.groupBy(*rule.key, "_stored").agg(in_order.alias("_rows"))
     first, rest = F.array(F.get("_rows", 0)), F.slice("_rows", 2, F.size("_rows"))
     return per_key.select(F.inline(F.aggregate(rest, first, take_if_changed)))
 

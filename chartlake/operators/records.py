@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import strip, version_number
+from chartlake.functions.text import strip, strip_column, version_number
 from chartlake.functions.times import instant, lookback_start
 from chartlake.operators.ordering import newest
 
@@ -32,7 +32,8 @@ def delivery_ranking(columns: Collection[str]) -> list[Column]:
 
 def strip_text(rows: DataFrame, keep: Collection[str] = ("raw_json",)) -> DataFrame:
     """Strip every text column but those to `keep`."""
-    return rows.withColumns({name: strip(name) for name, kind in rows.dtypes if kind == "string" and name not in keep})
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name not in keep]
+    return rows.withColumns({name: strip_column(name) for name in texts})
 
 
 def require_id(rows: DataFrame) -> DataFrame:

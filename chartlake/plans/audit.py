@@ -42,9 +42,9 @@ def ingestion_runs(lines: DataFrame) -> DataFrame:
     """
     position = [name for name in ("line_no",) if name in lines.columns]
     runs = log_records(lines).selectExpr(
-        *(*position, "resource", "run_id", "pages", "entries"),
-        *("bronze.rows AS bronze_rows", "silver_current.rows AS current_rows", "silver_scd2.rows AS history_rows"),
-        *("api_call_timestamp", "saved_timestamp"),
+        *position, "resource", "run_id", "pages", "entries",
+        "bronze.rows AS bronze_rows", "silver_current.rows AS current_rows", "silver_scd2.rows AS history_rows",
+        "api_call_timestamp", "saved_timestamp",
     )
     sortable = runs.withColumns({"undated": F.isnull("saved_timestamp"), "age": -F.unix_micros("saved_timestamp")})
     ranked = scan(sortable, [], ["undated", "age", *(position or runs.columns)], sums={"recency_rank": F.lit(1)})
@@ -75,6 +75,9 @@ def audit(store: Store, lines: DataFrame | None = None, histories: Mapping[str,
     if histories:
         jobs.append(lambda: store.version_counts.write(version_counts(histories)))
     in_parallel(store.spark, lambda job: job(), jobs)
+    store.register("meta_ingestion_runs", store.ingestion_runs)
+    if histories:
+        store.register("meta_version_counts", store.version_counts)
 
 
 def write_last_run(store: Store, gold_counts: Mapping[str, int], lines: DataFrame | None = None) -> None:

@@ -1,6 +1,7 @@
 """The Bronze layer: one flat row per delivered document, with the document and its lineage."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from chartlake.operators.pages import URLS_IN_LINEAGE, describe_fetches
 from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run
 from chartlake.resources import Resource
 from chartlake.schemas import FETCH_KEY
-from chartlake.session import in_parallel
+from chartlake.session import AwaitTurn, in_turn, no_wait
 from chartlake.sources.store import Store
 
 # Fetch descriptions up to this size are broadcast, which spares the page bodies a shuffle.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def append_bronze(store: Store, resource: Resource) -> list[Batch]:
+def append_bronze(store: Store, resource: Resource, await_turn: AwaitTurn = no_wait) -> list[Batch]:
     """Flatten the resource's batches that are in Raw but not yet in Bronze. Returns them.
 
     Earlier rows are never touched, and batches without entries write no file.
@@ -36,14 +37,15 @@ def append_bronze(store: Store, resource: Resource) -> list[Batch]:
         written = table.read_writes([staged])
         rows = dict(written.groupBy("run_id").count().collect())
         batches = [replace(batch, bronze=layer_stats(rows.get(batch.run_id, 0), written.columns)) for batch in batches]
+        await_turn()
         commit_batches(table, staged, batches)
         appended += batches
     return appended
 
 
 def append_all_bronze(store: Store) -> list[Batch]:
-    """`append_bronze` for all of the store's resources at once."""
-    per_resource = in_parallel(store.spark, lambda resource: append_bronze(store, resource), store.resources)
+    """`append_bronze` for all of the store's resources: computed side by side, committed in load order."""
+    per_resource = in_turn(store.spark, partial(append_bronze, store), store.resources)
     return [batch for batches in per_resource for batch in batches]
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import constant_rows, row_counts, union_labelled
@@ -21,15 +21,17 @@ TABLES = {
     "gold_fact_condition": (star.fact_condition, CONDITION),
 }
 
-# Each view with the function that defines it and the tables it takes.
 VIEWS = {
-    "gold_vw_patient_summary": (
-        star.patient_summary,
-        ("gold_dim_patient", "gold_fact_encounter", "gold_fact_observation", "gold_fact_condition"),
-    ),
-    "gold_vw_encounters_by_patient": (star.encounters_by_patient, ("gold_dim_patient", "gold_fact_encounter")),
-    "gold_vw_conditions_by_patient": (star.conditions_by_patient, ("gold_dim_patient", "gold_fact_condition")),
-    "gold_vw_observations_numeric": (star.observations_numeric, ("gold_fact_observation",)),
+    "gold_vw_patient_summary": star.PATIENT_SUMMARY,
+    "gold_vw_encounters_by_patient": star.ENCOUNTERS_BY_PATIENT,
+    "gold_vw_conditions_by_patient": star.CONDITIONS_BY_PATIENT,
+    "gold_vw_observations_numeric": star.OBSERVATIONS_NUMERIC,
+}
+_VIEW_INPUTS = {
+    "patients": "gold_dim_patient",
+    "encounters": "gold_fact_encounter",
+    "observations": "gold_fact_observation",
+    "conditions": "gold_fact_condition",
 }
 
 
@@ -47,8 +49,8 @@ def publish_gold(store: Store, current: Mapping[Resource, DataFrame] | None = No
     for name, staged in zip(TABLES, in_parallel(store.spark, stage, TABLES)):
         store.gold(name).commit(staged)
 
-    published = register_gold(store)
-    counts = count_gold({name: published[name] for name in TABLES})
+    register_gold(store)
+    counts = count_gold({name: store.spark.table(store.sql_name(name)) for name in TABLES})
     schema = ", ".join(["built_at timestamp", *(f"{name} bigint" for name in counts)])
     store.gold_log.write(constant_rows(store.spark, [{"built_at": datetime.now(UTC), **counts}], schema))
     return counts
@@ -61,23 +63,25 @@ def count_gold(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {**counts, "gold_patient_summary": counts["dim_patient"]}
 
 
-def register_gold(store: Store) -> dict[str, DataFrame]:
-    """Make the store's Gold tables and views queryable by name in this session's SQL, and return them."""
-    objects = {name: store.gold(name).read() for name in TABLES}
-    objects |= {name: define(*map(objects.get, inputs)) for name, (define, inputs) in VIEWS.items()}
-    for name, rows in objects.items():
-        rows.createOrReplaceTempView(name)
-    return objects
+def register_gold(store: Store) -> None:
+    """Make the store's Gold tables, and the views on them, queryable by name in SQL."""
+    for name in TABLES:
+        store.register(name, store.gold(name))
+    inputs = {role: store.sql_name(name) for role, name in _VIEW_INPUTS.items()}
+    kind = "VIEW" if store.database else "TEMPORARY VIEW"
+    for name, text in VIEWS.items():
+        store.spark.sql(f"CREATE OR REPLACE {kind} {store.sql_name(name)} AS {text.format(**inputs)}")
 
 
-def list_gold(spark: SparkSession) -> DataFrame:
+def list_gold(store: Store) -> DataFrame:
     """The Gold objects that SQL can see: name, type, rows and distinct patients."""
-    visible = {row.tableName for row in spark.sql("SHOW TABLES LIKE 'gold_*'").collect()}
+    scope = f"IN {store.database}" if store.database else ""
+    visible = {row.tableName for row in store.spark.sql(f"SHOW TABLES {scope} LIKE 'gold_*'").collect()}
 
     def describe(name: str) -> DataFrame:
-        rows = spark.table(name)
-        patients = F.count_distinct("patient_id") if "patient_id" in rows.columns else F.lit(None).cast("bigint")
-        object_type = F.lit("view" if name in VIEWS else "table")
-        return rows.agg(object_type.alias("object_type"), F.count("*").alias("row_count"), patients.alias("patient_count"))
+        rows = store.spark.table(store.sql_name(name))
+        object_type = "view" if name in VIEWS else "table"
+        patients = "count(DISTINCT patient_id)" if "patient_id" in rows.columns else "bigint(NULL)"
+        return rows.selectExpr(f"'{object_type}' AS object_type", "count(*) AS row_count", f"{patients} AS patient_count")
 
     return union_labelled({name: describe(name) for name in (*TABLES, *VIEWS) if name in visible}, "object_name")

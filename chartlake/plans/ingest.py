@@ -26,19 +26,27 @@ def ingest(store: Store, source: SearchSource, endpoints: DataFrame, plan: Searc
     and its earlier ones kept, while other endpoints go on. Returns one row per search with its `outcome`
     (loaded, failed or skipped) and the `pages`, `entries` and `bronze_rows` that are stored for it.
     """
-    scan = source.scan(endpoints, plan)
-    report_failures(store, scan.requests)
-    searches = materialize(_with_run_ids(_stop_at_first_failure(outcomes(scan.requests), plan)))
-    loaded = searches.where("outcome = 'loaded'").select(*FETCH_KEY, "api_call_timestamp")
-    land_pages(store, lookup(scan.answers, loaded, SEARCH_KEY).withColumnRenamed("responded_at", "saved_timestamp"))
+    searches, pages = run_searches(store, source, endpoints, plan)
+    land_pages(store, pages)
     append_all_bronze(store)
 
-    runs = set(map(tuple, loaded.select(*BATCH_KEY).distinct().collect()))
+    runs = set(map(tuple, searches.where("outcome = 'loaded'").select(*BATCH_KEY).distinct().collect()))
     fetches = materialize(_count_stored(store, searches, runs))
     _log_fetches(store, fetches, runs)
     return fetches.select(*SEARCH_KEY, "outcome", "pages", "entries", "bronze_rows")
 
 
+def run_searches(
+    store: Store, source: SearchSource, endpoints: DataFrame, plan: SearchPlan
+) -> tuple[DataFrame, DataFrame]:
+    """Every search with its `outcome` and `run_id`, and the pages of the loaded ones, ready to land."""
+    scan = source.scan(endpoints, plan)
+    report_failures(store, scan.requests)
+    searches = materialize(_with_run_ids(_stop_at_first_failure(outcomes(scan.requests), plan)))
+    loaded = searches.where("outcome = 'loaded'").select(*FETCH_KEY, "api_call_timestamp")
+    return searches, lookup(scan.answers, loaded, SEARCH_KEY).withColumnRenamed("responded_at", "saved_timestamp")
+
+
 def report_failures(store: Store, requests: DataFrame) -> int:
     """Add the failed searches and their URLs to the store's `failed_searches`. Returns their number."""
     failed = failures(requests)
@@ -97,8 +105,8 @@ def _log_fetches(store: Store, fetches: DataFrame, runs: set[tuple[str, str]]) -
         "resource string, run_id string, columns array<string>",
     )
     records = fetches.where("outcome = 'loaded'").join(F.broadcast(unlogged), list(BATCH_KEY)).selectExpr(
-        *(*FETCH_KEY, "pages AS raw_pages", "entries AS raw_entries"),
+        *FETCH_KEY, "pages AS raw_pages", "entries AS raw_entries",
         "struct(bronze_rows AS rows, if(bronze_rows > 0, columns, array()) AS columns, bronze_rows AS current_rows) AS bronze",
-        *("api_call_timestamp", "saved_timestamp"),
+        "api_call_timestamp", "saved_timestamp",
     )
     commit_batches(log, log.stage(records.select(F.to_json(F.struct("*"), JSON_TIMES).alias("line"))), batches)

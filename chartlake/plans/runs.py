@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import constant_rows, row_counts
-from chartlake.operators.history import by_columns, by_hash
+from chartlake.operators.history import by_hash
 from chartlake.operators.pages import limit_pages
 from chartlake.operators.records import require_id
 from chartlake.plans import gold
@@ -15,7 +15,7 @@ from chartlake.plans.audit import audit, log_batches, write_last_run
 from chartlake.plans.batches import Batch, batches_of
 from chartlake.plans.bronze import append_all_bronze, append_bronze
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import BATCHES_PER_WRITE, RuleOf, merge_new_batches, refresh_silver
+from chartlake.plans.silver import RuleOf, merge_all_new_batches, merge_new_batches, refresh_silver
 from chartlake.resources import Resource
 from chartlake.session import in_parallel
 from chartlake.sources.store import Store
@@ -44,25 +44,17 @@ def import_tables(store: Store, find_table: TableFinder) -> None:
     in_parallel(store.spark, copy, targets)
 
 
-def load_resource(
-    store: Store, resource: Resource, rule_of: RuleOf = by_columns, batches_per_write: int = BATCHES_PER_WRITE
-) -> list[Batch]:
-    """Take a resource's landed batches through Bronze and Silver, and log them. Returns those merged."""
-    append_bronze(store, resource)
-    merged = merge_new_batches(store, resource, rule_of, batches_per_write)
-    log_batches(store, [resource])
-    return merged
-
-
 def load_pages(store: Store, pages: DataFrame, max_pages: int | None = None) -> None:
-    """Land the pages of the store's resources, then load one resource after the other.
+    """Take the pages of the store's resources through Raw, Bronze and Silver, and log each batch.
 
-    If a resource fails, those before it stay loaded. Calling this again finishes whatever is left.
+    In every layer the resources appear in load order. If one fails, those before it stay loaded, and
+    calling this again finishes whatever is left.
     """
     wanted = pages.where(F.col("resource").isin([resource.name for resource in store.resources]))
     land_pages(store, limit_pages(wanted, max_pages))
-    for resource in store.resources:
-        load_resource(store, resource)
+    append_all_bronze(store)
+    merge_all_new_batches(store)
+    log_batches(store, store.resources)
 
 
 def full_refresh(store: Store, pages: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -72,7 +64,7 @@ def full_refresh(store: Store, pages: DataFrame, max_pages: int | None = None) -
     """
     load_pages(store, pages, max_pages)
     write_last_run(store, gold.publish_gold(store))
-    return store.spark.table("gold_vw_patient_summary")
+    return store.spark.table(store.sql_name("gold_vw_patient_summary"))
 
 
 def incremental_load(store: Store, pages: DataFrame, resource: Resource, rule_of: RuleOf = by_hash) -> DataFrame:
@@ -81,7 +73,9 @@ def incremental_load(store: Store, pages: DataFrame, resource: Resource, rule_of
     Returns one row per merged batch, with its counts in each layer.
     """
     land_pages(store, pages.where(F.col("resource") == resource.name))
-    batches = load_resource(store, resource, rule_of, batches_per_write=1)
+    append_bronze(store, resource)
+    batches = merge_new_batches(store, resource, rule_of=rule_of, batches_per_write=1)
+    log_batches(store, [resource])
 
     counts = [
         {
@@ -103,13 +97,13 @@ def incremental_load(store: Store, pages: DataFrame, resource: Resource, rule_of
     return report.selectExpr("run_id", "merged_at AS as_of", *taken, "coalesce(records, 0) AS clean_rows", *merged)
 
 
-def daily_run(store: Store, pages: DataFrame, at: datetime) -> DataFrame:
+def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | None = None) -> DataFrame:
     """The scheduled job: append new pages to Bronze, refresh Silver from all of Bronze, rebuild Gold, audit.
 
     Returns one row per resource with the sizes of its tables and what this run added to them.
     """
     before = _table_sizes(store)
-    land_pages(store, pages)
+    land_pages(store, limit_pages(pages, max_pages))
     append_all_bronze(store)
     refresh_silver(store, at)
     gold_counts = gold.publish_gold(store)

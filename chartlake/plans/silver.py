@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from chartlake.operators.records import clean, require_id, strip_text
 from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run, time_text
 from chartlake.resources import Resource
 from chartlake.schemas import POSITION_TYPES
-from chartlake.session import in_parallel
+from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
 from chartlake.sources.store import Store
 from chartlake.sources.stored import HistoryTable, Write
 from chartlake.sources.tables import TableFinder
@@ -57,7 +58,12 @@ def refresh_silver(store: Store, at: datetime, find_table: TableFinder | None =
 
 
 def merge_new_batches(
-    store: Store, resource: Resource, rule_of: RuleOf = by_columns, batches_per_write: int = BATCHES_PER_WRITE
+    store: Store,
+    resource: Resource,
+    await_turn: AwaitTurn = no_wait,
+    *,
+    rule_of: RuleOf = by_columns,
+    batches_per_write: int = BATCHES_PER_WRITE,
 ) -> list[Batch]:
     """Merge the resource's batches that are in Bronze but not yet in its history. Returns them.
 
@@ -77,11 +83,17 @@ def merge_new_batches(
             else:
                 staged = history.stage(None)
             chunk = _with_version_counts(chunk, history, staged)
+            await_turn()
             commit_batches(history, staged, chunk, merged_at=chunk[-1].merged_at)
             merged += chunk
     return merged
 
 
+def merge_all_new_batches(store: Store, rule_of: RuleOf = by_columns) -> None:
+    """`merge_new_batches` for all of the store's resources: computed side by side, committed in load order."""
+    in_turn(store.spark, partial(merge_new_batches, store, rule_of=rule_of), store.resources)
+
+
 def _stage_merge(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column) -> Write:
     return table.stage(merge(table.current() if table.exists() else None, rows, rule, at))
 

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.documents import with_fields
 from chartlake.functions.text import strip
-from chartlake.operators.flatten import DOCUMENT, with_document
 from chartlake.operators.pages import entries, with_outline
-from chartlake.resources import RESOURCES, Resource, document_id
+from chartlake.resources import IDENTITY_FIELDS, RESOURCES, Resource
 from chartlake.schemas import FETCH_KEY, PAGE_KEY
 
 
@@ -61,11 +61,10 @@ def rejects(pages: DataFrame, resources: Iterable[Resource] = RESOURCES) -> Data
         .when(F.isnull("entry_no"), None)
         .when(resource_id.isNull() | (resource_id == ""), "no_id")
         .when(strip(resource_id) == "", "blank_id")
-        .when(~DOCUMENT.text("resourceType").eqNullSafe(F.col("resource")), "other_type")
+        .when(~F.col("document_type").eqNullSafe(F.col("resource")), "other_type")
     )
     return (
-        with_document(listed)
-        .withColumn("resource_id", document_id(DOCUMENT))
+        with_fields(listed, IDENTITY_FIELDS)
         .select(*PAGE_KEY, F.coalesce("entry_no", F.lit(-1)).alias("entry_no"), reason.alias("reason"))
         .where("reason IS NOT NULL")
         .withColumn("reaches_bronze", F.col("reason").isin("blank_id", "other_type"))

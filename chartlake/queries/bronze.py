@@ -51,9 +51,9 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     append_all_bronze(store)
 
     columns = (
-        *("resource_type", "resource_id", *VERSION_FIELDS, "run_id"),
-        *("extraction_timestamp", "api_call_timestamp", "saved_timestamp", "load_timestamp"),
-        *("api_url_or_params", "raw_json"),
+        "resource_type", "resource_id", *VERSION_FIELDS, "run_id",
+        "extraction_timestamp", "api_call_timestamp", "saved_timestamp", "load_timestamp",
+        "api_url_or_params", "raw_json",
     )
     return union_all(store.bronze(resource).read().select(*columns) for resource in RESOURCES)
 

@@ -34,6 +34,11 @@ def fact_condition(spark: SparkSession, folder: str) -> DataFrame:
     return star.fact_condition(inputs.current(spark, folder, CONDITION))
 
 
+def counts_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of facts of every patient id that a fact names, whether or not that patient is known."""
+    return star.counts_per_patient(*inputs.current_facts(spark, folder))
+
+
 def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The main report: every patient with their numbers of encounters, observations and conditions."""
     return star.patient_summary(_patients(spark, folder), *inputs.current_facts(spark, folder))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chartlake.operators.frames import union_labelled
 from chartlake.operators.records import record_ids, require_id
 from chartlake.plans import audit, gold, runs
-from chartlake.plans.bronze import append_bronze
+from chartlake.plans.bronze import append_all_bronze
 from chartlake.plans.ingest import ingest
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import refresh_silver
+from chartlake.plans.silver import merge_new_batches, refresh_silver
 from chartlake.queries import inputs
 from chartlake.reports.star import condition_codes
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
@@ -61,8 +61,9 @@ def silver_refresh(spark: SparkSession, folder: str, at: datetime = inputs.SILVE
 def gold_publish(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
     """Publish the star schema from the current records; list its five tables and four views."""
     current = dict(zip((ENCOUNTER, OBSERVATION, CONDITION), inputs.current_facts(spark, folder)))
-    gold.publish_gold(scratch_store(spark), {PATIENT: inputs.first_load(spark, folder, PATIENT, at), **current})
-    return gold.list_gold(spark)
+    store = scratch_store(spark)
+    gold.publish_gold(store, {PATIENT: inputs.first_load(spark, folder, PATIENT, at), **current})
+    return gold.list_gold(store)
 
 
 def metadata_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +82,8 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "raw_pages")
     stopped = scratch_store(spark)
     land_pages(stopped, pages)
-    runs.load_resource(stopped, PATIENT)
-    append_bronze(stopped, ENCOUNTER)
+    append_all_bronze(stopped)
+    merge_new_batches(stopped, PATIENT)
 
     runs.load_pages(Store(spark, stopped.root), pages)
     store = Store(spark, stopped.root)
@@ -91,8 +92,8 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     def versions(resource: Resource) -> DataFrame:
         copies = require_id(store.bronze(resource).read()).groupBy("resource_id").agg(F.count("*").alias("bronze_copies"))
         return store.history(resource).read().join(copies, "resource_id").select(
-            *("resource_id", "run_id", "resource_version_id", "fhir_last_updated"),
-            *("effective_from", "effective_to", "is_current", "bronze_copies"),
+            "resource_id", "run_id", "resource_version_id", "fhir_last_updated",
+            "effective_from", "effective_to", "is_current", "bronze_copies",
         )
 
     return union_labelled({resource.name: versions(resource) for resource in RESOURCES}, "resource")

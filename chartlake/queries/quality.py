@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.operators.frames import union_all
 from chartlake.operators.history import by_columns, merge
 from chartlake.operators.records import clean
 from chartlake.quality import deliveries, runs, tables
@@ -58,6 +59,17 @@ def layer_stats(spark: SparkSession, folder: str) -> DataFrame:
     return tables.layer_stats({name: rows for name, rows in found if rows is not None})
 
 
+def resource_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze rows of each resource type: the first thing to look at after an ingest."""
+    types = (rows.select("resource_type") for rows in inputs.all_bronze(spark, folder).values())
+    return union_all(types).groupBy("resource_type").agg(F.count("*").alias("row_count"))
+
+
+def current_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient history's rows by `is_current`: the first thing to look at after a merge."""
+    return read_table(spark, folder, "patient_history").groupBy("is_current").agg(F.count("*").alias("row_count"))
+
+
 def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, empty values, distinct values and the longest value of every flat column."""
     return tables.completeness({resource: inputs.current(spark, folder, resource) for resource in RESOURCES})

@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.flatten import DOCUMENT, flatten, with_document
+from chartlake.functions.documents import with_fields
+from chartlake.operators.flatten import flatten
 from chartlake.operators.frames import lookup
 from chartlake.operators.pages import describe_fetches, distinct_pages, entries, landing_folders, with_outline
 from chartlake.plans.ingest import report_failures
 from chartlake.plans.raw import land_pages
 from chartlake.quality.pages import chain_audit, rejects
 from chartlake.queries import inputs
-from chartlake.resources import RESOURCES, VERSION_FIELDS, document_id
+from chartlake.resources import IDENTITY_FIELDS, RESOURCES, VERSION_FIELDS
 from chartlake.schemas import FETCH_KEY, PAGE_KEY
 from chartlake.session import scratch_path
 from chartlake.sources.archive import read_archive, write_archive
@@ -42,7 +43,7 @@ def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(spark)
     land_pages(store, read_table(spark, folder, "raw_pages"))
     return store.raw.read().select(
-        *(*PAGE_KEY, "format", "api_url", "api_call_timestamp", "saved_timestamp"),
+        *PAGE_KEY, "format", "api_url", "api_call_timestamp", "saved_timestamp",
         F.array_join(F.array(*landing_folders()), "/", "").alias("landing_path"),
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
@@ -56,17 +57,16 @@ def raw_file_replay(spark: SparkSession, folder: str) -> DataFrame:
     write_archive(read_table(spark, folder, "raw_pages").where(known), archive)
     return flatten(entries(read_archive(spark, archive)), VERSION_FIELDS).select(
         F.lower("resource").alias("resource"),
-        *("api_url", "api_call_timestamp", "saved_timestamp", "entry_no", "resource_id", *VERSION_FIELDS),
+        "api_url", "api_call_timestamp", "saved_timestamp", "entry_no", "resource_id", *VERSION_FIELDS,
     )
 
 
 def bundle_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entry of every readable page, with its whole document."""
-    return with_document(entries(inputs.pages(spark, folder))).select(
-        *(*PAGE_KEY, "entry_no"),
+    return with_fields(entries(inputs.pages(spark, folder)), IDENTITY_FIELDS).select(
+        *PAGE_KEY, "entry_no",
         F.get_json_object("entry", "$.fullUrl").alias("full_url"),
-        DOCUMENT.text("resourceType").alias("document_type"),
-        document_id(DOCUMENT).alias("resource_id"),
+        *IDENTITY_FIELDS,
         F.zeroifnull(F.array_size(F.array_distinct(F.json_object_keys("raw_json")))).alias("member_count"),
         "raw_json",
     )
@@ -76,9 +76,9 @@ def fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each fetch's pages and entries, and the description of its request that lineage records."""
     counted = with_outline(read_table(spark, folder, "raw_pages")).select(*PAGE_KEY, "api_url", "entry_count")
     return describe_fetches(distinct_pages(counted), entry_count=F.col("entry_count")).select(
-        *(*FETCH_KEY, "page_count", "entry_count"),
+        *FETCH_KEY, "page_count", "entry_count",
         F.array_join("urls", " ").alias("first_urls"),
-        *("count_param", "since_param", "api_url_or_params"),
+        "count_param", "since_param", "api_url_or_params",
     )
 
 

@@ -42,6 +42,11 @@ def canonical_hash(spark: SparkSession, folder: str) -> DataFrame:
     return contents.select(*CONDITION.flat_columns, fingerprint.alias("version_hash"), "row_count", "first_extracted")
 
 
+def scd2_initial_load(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
+    """The history that the Bronze conditions start: one version per record, all opening at `at`."""
+    return inputs.first_load(spark, folder, CONDITION, at).select(*CONDITION.flat_columns, *VERSION_TYPES)
+
+
 def scd2_classify(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the Bronze patients would do to each patient's stored history, without doing it."""
     incoming = clean(inputs.bronze(spark, folder, PATIENT))
@@ -88,6 +93,19 @@ def scd2_other_key(spark: SparkSession, folder: str) -> DataFrame:
     return history.merge(None, events, rule, week_end).select("user_id", "event_id", "event_type", *VALIDITY_COLUMNS)
 
 
+def silver_current(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
+    """The stored table of current patients after the Bronze patients are merged into their history."""
+    table = inputs.store_with_patient_history(spark, folder).history(PATIENT)
+    merge_into(table, clean(inputs.bronze(spark, folder, PATIENT)), history.by_hash(PATIENT), at)
+    return table.current().select(*PATIENT.flat_columns, "version_hash", "effective_from")
+
+
+def history_change_feed(spark: SparkSession, folder: str, since: datetime = inputs.PAST_TIME) -> DataFrame:
+    """The patient versions inserted and expired after a time, for a consumer that has to catch up."""
+    changes = history.changes_since(read_table(spark, folder, "patient_history"), since)
+    return changes.select("changed_at", "change", "resource_id", "effective_from", "version_hash")
+
+
 def patient_as_of(spark: SparkSession, folder: str, at: datetime = inputs.PAST_TIME) -> DataFrame:
     """The patient table as it stood at a past time."""
     return history.as_of(read_table(spark, folder, "patient_history"), at).select(*PATIENT.flat_columns, *VERSION_TYPES)

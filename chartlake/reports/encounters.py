@@ -82,7 +82,7 @@ def daily_census(encounters: DataFrame) -> DataFrame:
         change_days.where("under_way > 0")
         .withColumn("census_date", F.explode(F.sequence("day", "until")))
         .selectExpr(
-            *("class_code", "census_date", "under_way"),
+            "class_code", "census_date", "under_way",
             *(f"if(census_date = day, {name}, 0) AS {name}" for name in ("started", "ended")),
             "patient_count",
         )
@@ -114,7 +114,7 @@ def follow_stays(encounters: DataFrame, hours: int = READMISSION_HOURS) -> DataF
     )
     in_time = micros_between("discharged_at", "next.admitted_at") <= hours * MICROS_PER_HOUR
     return linked.where("is_discharge").select(
-        *("encounter_id", "patient_id", "admitted_at", "discharged_at"),
+        "encounter_id", "patient_id", "admitted_at", "discharged_at",
         F.col("next.encounter_id").alias("next_encounter_id"),
         F.col("next.admitted_at").alias("next_admitted_at"),
         F.coalesce(in_time, F.lit(False)).alias("readmitted"),
@@ -138,8 +138,8 @@ def with_patient_at_start(encounters: DataFrame, patient_history: DataFrame) ->
         candidate=F.struct("effective_from", "version_hash", "full_name", "city", "state"),
     )
     return matched.selectExpr(
-        *("encounter_id", "patient_id", "started_at"),
-        *("match.effective_from AS version_from", "match.full_name", "match.city", "match.state"),
+        "encounter_id", "patient_id", "started_at",
+        "match.effective_from AS version_from", "match.full_name", "match.city", "match.state",
     )
 
 

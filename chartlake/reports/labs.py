@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions import clinical
-from chartlake.functions.documents import Node
+from chartlake.functions.documents import Node, with_fields
 from chartlake.functions.text import number
 from chartlake.functions.times import instant, utc_date
-from chartlake.operators.flatten import DOCUMENT, with_document
 from chartlake.operators.frames import lookup
 from chartlake.operators.ordering import scan, top_of_group
 from chartlake.session import materialize
@@ -28,18 +27,17 @@ def range_flags(observations: DataFrame) -> DataFrame:
 
     The flag is low, high or normal, and null without a number or without any limit. A limit itself is normal.
     """
-    limits = DOCUMENT.at("referenceRange[0]")
+    fields = {
+        "category_code": lambda doc: clinical.concept_code(doc.at("category[0]")),
+        "range_low": lambda doc: doc.text_or_number("referenceRange[0].low.value"),
+        "range_high": lambda doc: doc.text_or_number("referenceRange[0].high.value"),
+    }
     flag = """CASE WHEN value_num < range_low THEN 'low' WHEN value_num > range_high THEN 'high'
         WHEN value_num >= range_low OR value_num <= range_high THEN 'normal' END"""
     return (
-        with_document(quantities(observations))
-        .select(
-            *("observation_id", "patient_id", "code"),
-            clinical.concept_code(DOCUMENT.at("category[0]")).alias("category_code"),
-            "value_num",
-            number(limits.text_or_number("low.value")).alias("range_low"),
-            number(limits.text_or_number("high.value")).alias("range_high"),
-        )
+        with_fields(quantities(observations), fields)
+        .select("observation_id", "patient_id", "code", "category_code", "value_num", "range_low", "range_high")
+        .withColumns({"range_low": number("range_low"), "range_high": number("range_high")})
         .withColumn("range_flag", F.expr(flag))
     )
 
@@ -47,12 +45,12 @@ def range_flags(observations: DataFrame) -> DataFrame:
 def components(observations: DataFrame) -> DataFrame:
     """One row per component in the stored documents, such as the two halves of a blood pressure."""
     component = Node("component")
-    listed = with_document(observations).select(
-        "resource_id", "patient_id", F.posexplode(DOCUMENT.elements("component")).alias("component_no", "component")
+    listed = with_fields(observations, {"components": lambda doc: doc.elements("component")}).select(
+        "resource_id", "patient_id", F.posexplode("components").alias("component_no", "component")
     )
     return listed.select(
         F.col("resource_id").alias("observation_id"),
-        *("component_no", "patient_id"),
+        "component_no", "patient_id",
         clinical.concept_code(component.at("code")).alias("code"),
         clinical.concept_display(component.at("code")).alias("code_display"),
         clinical.value_text(component).alias("value"),

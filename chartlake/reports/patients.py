@@ -1,15 +1,15 @@
 """Reports on patients: their timelines, the ones that are missing, and records of the same person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.documents import Node, with_fields
 from chartlake.functions.text import reference_id, strip
 from chartlake.functions.times import instant
-from chartlake.operators.flatten import DOCUMENT, with_document
 from chartlake.operators.frames import lookup, union_labelled
 from chartlake.operators.graphs import connected_components, follow_to_end
 from chartlake.operators.ordering import scan
-from chartlake.reports.star import counts_per_patient
+from chartlake.reports.star import COUNT_COLUMNS
 from chartlake.session import materialize
 
 
@@ -35,11 +35,19 @@ def timeline(encounters: DataFrame, observations: DataFrame, conditions: DataFra
     return numbered.select("patient_id", "event_no", "resource", "resource_id", "code", "event_at", "previous_event_at")
 
 
-def missing_patients(patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+def missing_patients(
+    patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame
+) -> DataFrame:
     """The ids that facts name but `patients` lacks, with their fact counts and a reference to fetch them by."""
-    facts = (rows.select("patient_id", "patient_reference") for rows in (encounters, observations, conditions))
-    counts = counts_per_patient(*facts, more={"example_reference": F.min("patient_reference")})
-    return counts.join(patients, "patient_id", "left_anti")
+    links = (facts.select("patient_id", "patient_reference") for facts in (encounters, observations, conditions))
+    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in COUNT_COLUMNS)
+    return (
+        union_labelled(dict(zip(COUNT_COLUMNS, links)), "counted_as")
+        .where("patient_id IS NOT NULL")
+        .groupBy("patient_id")
+        .agg(*counts, F.min("patient_reference").alias("example_reference"))
+        .join(patients, "patient_id", "left_anti")
+    )
 
 
 def resolve_links(patients: DataFrame) -> DataFrame:
@@ -47,9 +55,11 @@ def resolve_links(patients: DataFrame) -> DataFrame:
 
     A link to an unknown patient is not followed. Links that run into a loop have no survivor.
     """
-    link = DOCUMENT.at("link").first_where("type", "replaced-by")
-    target = strip(reference_id(link.text("other.reference")))
-    records = materialize(with_document(patients).select(F.col("resource_id").alias("node"), target.alias("successor")))
+
+    def target(doc: Node) -> Column:
+        return strip(reference_id(doc.at("link").first_where("type", "replaced-by").text("other.reference")))
+
+    records = materialize(with_fields(patients, {"successor": target}).selectExpr("resource_id AS node", "successor"))
     known = records.selectExpr("node AS successor")
     links = lookup(records.where("successor IS NOT NULL"), known, ["successor"], "left_semi")
     ends = follow_to_end(links).withColumn("in_loop", F.isnull("last"))

@@ -4,26 +4,56 @@ No foreign key is enforced. A fact with a null or unknown patient stays in its t
 from the views that join it to a patient. Times and values stay text, as the source sent them.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import number
-from chartlake.operators.frames import lookup, union_labelled
+from chartlake.functions.text import number_sql
 from chartlake.operators.ordering import scan
 
 CODE_COLUMNS = ("code_system", "code", "code_display")
 SUMMARY_ATTRIBUTES = ("full_name", "gender", "birth_date", "city", "state")
 COUNT_COLUMNS = ("encounter_count", "observation_count", "condition_count")
 
+# The views are SQL, with their tables in braces, so that one text serves DataFrames and the catalog alike.
+COUNTS_PER_PATIENT = """
+    SELECT patient_id, count_if(kind = 'encounter') AS encounter_count,
+        count_if(kind = 'observation') AS observation_count, count_if(kind = 'condition') AS condition_count
+    FROM (
+        SELECT 'encounter' AS kind, patient_id FROM {encounters}
+        UNION ALL SELECT 'observation', patient_id FROM {observations}
+        UNION ALL SELECT 'condition', patient_id FROM {conditions}
+    )
+    WHERE patient_id IS NOT NULL
+    GROUP BY patient_id
+"""
+PATIENT_SUMMARY = f"""
+    SELECT patient_id, {", ".join(SUMMARY_ATTRIBUTES)},
+        {", ".join(f"zeroifnull({name}) AS {name}" for name in COUNT_COLUMNS)}
+    FROM {{patients}} LEFT JOIN ({COUNTS_PER_PATIENT}) USING (patient_id)
+"""
+# As in `lookup`, joining on a struct lets adaptive execution split a patient with very many facts.
+ENCOUNTERS_BY_PATIENT = """
+    SELECT fact.patient_id, full_name, gender, encounter_id, status, class_code, type_display, period_start, period_end
+    FROM {encounters} fact JOIN {patients} person ON struct(fact.patient_id) = struct(person.patient_id)
+"""
+CONDITIONS_BY_PATIENT = """
+    SELECT fact.patient_id, full_name, condition_id, clinical_status, code, code_display, onset_datetime, encounter_id
+    FROM {conditions} fact JOIN {patients} person ON struct(fact.patient_id) = struct(person.patient_id)
+"""
+OBSERVATIONS_NUMERIC = f"""
+    SELECT observation_id, patient_id, encounter_id, code, code_display, {number_sql("value")} AS value_num,
+        value_unit, effective_datetime
+    FROM {{observations}}
+    WHERE value_type = 'Quantity'
+"""
+
 
 def dim_patient(patients: DataFrame) -> DataFrame:
     """The patient dimension, from the versions that are not known to be closed."""
     return patients.where("is_current IS NOT FALSE").selectExpr(
         "resource_id AS patient_id",
-        *("gender", "birth_date", "full_name", "family_name", "given_name", "city", "state", "country", "active"),
-        *("fhir_last_updated", "version_hash", "effective_from"),
+        "gender", "birth_date", "full_name", "family_name", "given_name", "city", "state", "country", "active",
+        "fhir_last_updated", "version_hash", "effective_from",
     )
 
 
@@ -41,7 +71,7 @@ def dim_condition_code(conditions: DataFrame) -> DataFrame:
 def fact_encounter(encounters: DataFrame) -> DataFrame:
     return encounters.selectExpr(
         "resource_id AS encounter_id",
-        *("patient_id", "status", "class_code", "type_code", "type_display", "period_start", "period_end"),
+        "patient_id", "status", "class_code", "type_code", "type_display", "period_start", "period_end",
         "fhir_last_updated",
     )
 
@@ -49,60 +79,46 @@ def fact_encounter(encounters: DataFrame) -> DataFrame:
 def fact_observation(observations: DataFrame) -> DataFrame:
     return observations.selectExpr(
         "resource_id AS observation_id",
-        *("patient_id", "encounter_id", "status", "code", "code_display", "effective_datetime"),
-        *("value", "value_unit", "value_type", "fhir_last_updated"),
+        "patient_id", "encounter_id", "status", "code", "code_display", "effective_datetime",
+        "value", "value_unit", "value_type", "fhir_last_updated",
     )
 
 
 def fact_condition(conditions: DataFrame) -> DataFrame:
     return conditions.selectExpr(
         "resource_id AS condition_id",
-        *("patient_id", "encounter_id", "clinical_status", "code", "code_display", "onset_datetime", "recorded_date"),
+        "patient_id", "encounter_id", "clinical_status", "code", "code_display", "onset_datetime", "recorded_date",
         "fhir_last_updated",
     )
 
 
-def counts_per_patient(
-    encounters: DataFrame, observations: DataFrame, conditions: DataFrame, more: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """For each patient id that facts name, known or not, its number of facts of each kind.
+def counts_per_patient(encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+    """For each patient id that facts name, known or not, its number of facts of each kind."""
+    return _over(COUNTS_PER_PATIENT, encounters=encounters, observations=observations, conditions=conditions)
 
-    The three tables are counted in one aggregation, which also computes any `more` aggregates.
-    """
-    facts = union_labelled(dict(zip(COUNT_COLUMNS, (encounters, observations, conditions))), "counted_as")
-    counts = (F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in COUNT_COLUMNS)
-    others = (value.alias(name) for name, value in (more or {}).items())
-    return facts.where("patient_id IS NOT NULL").groupBy("patient_id").agg(*counts, *others)
 
-
-def patient_summary(patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+def patient_summary(
+    patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame
+) -> DataFrame:
     """Every patient with their numbers of facts. Counting comes first, so the join has one row per patient."""
-    counts = counts_per_patient(*(facts.select("patient_id") for facts in (encounters, observations, conditions)))
-    return patients.join(counts, "patient_id", "left").selectExpr(
-        "patient_id", *SUMMARY_ATTRIBUTES, *(f"coalesce({name}, 0) AS {name}" for name in COUNT_COLUMNS)
-    )
+    facts = {"encounters": encounters, "observations": observations, "conditions": conditions}
+    return _over(PATIENT_SUMMARY, patients=patients, **facts)
 
 
 def encounters_by_patient(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Each encounter of a known patient, with the patient's name and gender."""
-    return lookup(encounters, patients.select("patient_id", "full_name", "gender"), ["patient_id"]).select(
-        *("patient_id", "full_name", "gender"),
-        *("encounter_id", "status", "class_code", "type_display", "period_start", "period_end"),
-    )
+    return _over(ENCOUNTERS_BY_PATIENT, patients=patients, encounters=encounters)
 
 
 def conditions_by_patient(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each condition of a known patient, with the patient's name."""
-    return lookup(conditions, patients.select("patient_id", "full_name"), ["patient_id"]).select(
-        *("patient_id", "full_name"),
-        *("condition_id", "clinical_status", "code", "code_display", "onset_datetime", "encounter_id"),
-    )
+    return _over(CONDITIONS_BY_PATIENT, patients=patients, conditions=conditions)
 
 
 def observations_numeric(observations: DataFrame) -> DataFrame:
     """The quantity observations with `value_num`, which is null where the value is no number."""
-    return observations.where("value_type = 'Quantity'").select(
-        *("observation_id", "patient_id", "encounter_id", "code", "code_display"),
-        number("value").alias("value_num"),
-        *("value_unit", "effective_datetime"),
-    )
+    return _over(OBSERVATIONS_NUMERIC, observations=observations)
+
+
+def _over(view: str, **tables: DataFrame) -> DataFrame:
+    return next(iter(tables.values())).sparkSession.sql(view, **tables)

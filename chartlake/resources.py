@@ -3,18 +3,16 @@
 To load another kind, describe it with a `Resource` and pass that to the jobs.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartlake.functions import clinical
-from chartlake.functions.documents import Node
+from chartlake.functions.documents import Fields, Node
 from chartlake.functions.text import reference_id
 
-Fields = Mapping[str, Callable[[Node], Column]]
-
 
 @dataclass(frozen=True)
 class Resource:
@@ -56,6 +54,10 @@ def document_id(doc: Node) -> Column:
     return doc.text_or_number("id")
 
 
+IDENTITY_FIELDS: Fields = {
+    "document_type": lambda doc: doc.text("resourceType"),
+    "resource_id": document_id,
+}
 VERSION_FIELDS: Fields = {
     "resource_version_id": lambda doc: doc.text_or_number("meta.versionId"),
     "fhir_last_updated": lambda doc: doc.text("meta.lastUpdated"),

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+AwaitTurn = Callable[[], None]
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +64,26 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
 
     Results keep the order of `items`. The first failure is raised after all jobs have ended.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return in_turn(spark, lambda item, await_turn: job(item), items)
+
+
+def in_turn(spark: SparkSession, job: Callable[[Item, AwaitTurn], Result], items: Iterable[Item]) -> list[Result]:
+    """`in_parallel` for jobs whose effects must appear in the order of `items`.
+
+    A job calls its second argument before it commits anything. The call returns once all jobs before
+    it have succeeded, and raises if one of them has failed.
+    """
+    items, futures = list(items), []
+
+    def await_all(earlier: list[Future]) -> None:
+        for future in earlier:
+            future.result()
+
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        for item in items:
+            futures.append(pool.submit(inheritable_thread_target(spark)(job), item, partial(await_all, futures[:])))
     return [future.result() for future in futures]
+
+
+def no_wait() -> None:
+    """The `AwaitTurn` of a job that runs alone."""

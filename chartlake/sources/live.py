@@ -1,140 +1,68 @@
 """Searches against live endpoints, made by the executors."""
 
-import json
-import sys
-import time
-import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chartlake.operators.frames import lookup
 from chartlake.operators.pages import SINCE_PARAMETER
 from chartlake.session import scratch_path
-from chartlake.sources.searches import DEFAULT_ATTEMPTS, SEARCH_KEY, Scan, SearchPlan, first_urls
+from chartlake.sources import paging
+from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(paging)
 
-# Takes a URL, the media type to accept and a timeout. Gives the content type and body, or raises.
-Transport = Callable[[str, str, float], tuple[str | None, str]]
-
-_REQUEST = pa.schema(
-    {
-        "slice_no": pa.int64(),
-        "resource": pa.string(),
-        "time_slice": pa.int32(),
-        "page_no": pa.int32(),
-        "api_url": pa.string(),
-        "state": pa.string(),
-        "requested_at": pa.timestamp("us", "UTC"),
-        "attempt": pa.int32(),
-        "format": pa.string(),
-        "entry_count": pa.int32(),
-        "responded_at": pa.timestamp("us", "UTC"),
-        "error": pa.string(),
-        "body": pa.string(),
-    }
+_REQUESTS = (
+    "slice_no bigint, resource string, time_slice int, page_no int, api_url string, state string, "
+    "requested_at timestamp, attempt int, format string, entry_count int, responded_at timestamp, "
+    "error string, body string"
 )
 
 
-def http_get(url: str, accept: str, timeout_seconds: float) -> tuple[str | None, str]:
-    """The default transport. Next links come from the server, so only HTTP URLs are opened."""
-    if not url.lower().startswith(("http://", "https://")):
-        raise ValueError(f"Not an HTTP URL: {url}")
-    with urllib.request.urlopen(urllib.request.Request(url, headers={"Accept": accept}), timeout=timeout_seconds) as reply:
-        return reply.headers.get("Content-Type"), reply.read().decode(reply.headers.get_content_charset("utf-8"))
-
-
 @dataclass(frozen=True)
 class LiveSource:
-    """Requests pages over HTTP.
+    """Requests pages over HTTP, with at most `max_tasks` requests under way (by default one per core).
 
     Paging is sequential, so a large endpoint is read faster only by cutting its search into
     `time_slices`, each of which is paged on its own. A page limit or a `_lastUpdated` parameter turns
-    slicing off. Every error is retried until `attempts` are used up, after waiting `backoff_seconds`
-    times the number of attempts so far. At most `max_tasks` requests are under way at once.
+    slicing off.
     """
 
+    pager: paging.Pager = paging.Pager()
     time_slices: int = 4
-    timeout_seconds: float = 120
-    attempts: int = DEFAULT_ATTEMPTS
-    backoff_seconds: float = 2
-    accept: str = "application/fhir+json"
     max_tasks: int | None = None
-    transport: Transport = http_get
-    sleep: Callable[[float], None] = time.sleep
 
     def scan(self, endpoints: DataFrame, plan: SearchPlan) -> Scan:
         spark = endpoints.sparkSession
-        sliced = plan.max_pages is None and SINCE_PARAMETER not in plan.parameters
+        schema = StructType.fromDDL(_REQUESTS)
+        pager, max_pages, arrow_schema = self.pager, plan.max_pages, to_arrow_schema(schema)
+
+        def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in batch.to_pylist():
+                    for request in pager.follow(start["api_url"], max_pages):
+                        yield pa.RecordBatch.from_pylist([start | request], arrow_schema)
+
+        sliced = max_pages is None and SINCE_PARAMETER not in plan.parameters
         starts = first_urls(endpoints, plan, self.time_slices if sliced else 1)
         tasks = self.max_tasks or spark.sparkContext.defaultParallelism
-        max_pages = plan.max_pages
-        fetched = starts.repartition(tasks, "api_url").mapInArrow(
-            lambda batches: self._fetch(batches, max_pages), from_arrow_schema(_REQUEST)
-        )
         # Asking again may give other answers, so everything else is derived from one written copy.
         path = scratch_path(spark, "fetched")
-        fetched.write.parquet(path)
-        requests = _number_across_slices(spark.read.schema(fetched.schema).parquet(path))
+        starts.repartition(tasks, "api_url").mapInArrow(fetch, schema).write.parquet(path)
+        requests = _number_across_slices(spark.read.schema(schema).parquet(path))
         return Scan(requests.drop("body"), requests.where("state = 'answered'"))
 
-    def follow(self, url: str, max_pages: int | None = None) -> Iterator[dict]:
-        """The requests of one search, made one at a time as the caller asks for them."""
-        visited = set()
-        for page_no in count():
-            if not url or url in visited:
-                return
-            visited.add(url)
-            request = {"state": "pending"} if page_no == max_pages else self._request(url)
-            yield {"page_no": page_no, "api_url": url, **request}
-            url = request.get("next_url")
-
-    def _fetch(self, batches: Iterable[pa.RecordBatch], max_pages: int | None) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch.to_pylist():
-                for request in self.follow(start["api_url"], max_pages):
-                    yield pa.RecordBatch.from_pylist([start | request], _REQUEST)
-
-    def _request(self, url: str) -> dict:
-        request = {"state": "failed", "requested_at": time.time_ns() // 1000}
-        for attempt in range(1, self.attempts + 1):
-            if attempt > 1:
-                self.sleep(self.backoff_seconds * (attempt - 1))
-            try:
-                content_type, body = self.transport(url, self.accept, self.timeout_seconds)
-                page = _outline(body, is_xml="xml" in f"{content_type} {self.accept}".lower())
-            except Exception as error:
-                request["error"] = repr(error)
-            else:
-                return request | page | {"state": "answered", "attempt": attempt, "responded_at": time.time_ns() // 1000}
-        return request
-
-
-def _outline(body: str, is_xml: bool) -> dict:
-    """What paging needs to know of a body. Raises if it should be a JSON object and is not."""
-    if is_xml:
-        return {"format": "xml", "body": body, "entry_count": 0}
-    bundle = json.loads(body)
-    if not isinstance(bundle, dict):
-        raise ValueError("The body is not a JSON object")
-    links, entries = (value if isinstance(value, list) else [] for value in map(bundle.get, ("link", "entry")))
-    onward = [link.get("url") for link in links if isinstance(link, dict) and link.get("relation") == "next"]
-    next_url = onward[0] if onward and isinstance(onward[0], str) else None
-    return {"format": "json", "body": body, "entry_count": len(entries), "next_url": next_url}
-
 
 def _number_across_slices(requests: DataFrame) -> DataFrame:
     """Let `page_no` run on from one time slice of a search into the next."""
     slice_key = [*SEARCH_KEY, "time_slice"]
-    earlier = Window.partitionBy(*SEARCH_KEY).orderBy("time_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = requests.groupBy(*slice_key).count().select(*slice_key, F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
-    numbered = lookup(requests, offsets, slice_key).withColumn("page_no", F.expr("CAST(page_no + offset AS INT)"))
-    return numbered.drop("offset")
+    earlier_pages = F.sum("count").over(Window.partitionBy(*SEARCH_KEY).orderBy("time_slice")) - F.col("count")
+    offsets = requests.groupBy(*slice_key).count().select(*slice_key, earlier_pages.alias("earlier_pages"))
+    numbered = lookup(requests, offsets, slice_key).withColumn("page_no", F.expr("int(earlier_pages + page_no)"))
+    return numbered.drop("earlier_pages")

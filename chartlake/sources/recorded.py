@@ -9,7 +9,8 @@ from chartlake.operators.frames import lookup
 from chartlake.operators.graphs import walk
 from chartlake.operators.pages import with_outline
 from chartlake.session import materialize
-from chartlake.sources.searches import DEFAULT_ATTEMPTS, SEARCH_KEY, Scan, SearchPlan, first_urls
+from chartlake.sources.paging import DEFAULT_ATTEMPTS
+from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls
 
 
 @dataclass(frozen=True)

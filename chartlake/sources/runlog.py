@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import variant_text, with_parsed
+from chartlake.functions.documents import Node, with_parsed
 from chartlake.functions.times import instant
 
 _LAYER = "struct<rows: bigint, columns: array<string>, current_rows: bigint>"
@@ -23,11 +23,11 @@ def log_records(lines: DataFrame) -> DataFrame:
     Both forms give `pages` and `entries`. Missing and mistyped members are null.
     """
     members = {
-        "resource": variant_text("_record.resource"),
-        "run_id": variant_text("_record.run_id"),
+        "resource": Node("_record.resource").text(),
+        "run_id": Node("_record.run_id").text(),
         "pages": F.coalesce("_record.raw_pages", "_record.pages"),
         "entries": F.coalesce("_record.raw_entries", "_record.entries"),
         **{layer: F.col(f"_record.{layer}") for layer in ("bronze", "silver_current", "silver_scd2")},
-        **{name: instant(variant_text(f"_record.{name}")) for name in ("api_call_timestamp", "saved_timestamp")},
+        **{name: instant(Node(f"_record.{name}").text()) for name in ("api_call_timestamp", "saved_timestamp")},
     }
     return with_parsed(lines, "_record", "line", LOG_RECORD).where("_record IS NOT NULL").withColumns(members).drop("_record")

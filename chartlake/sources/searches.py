@@ -18,10 +18,9 @@ from chartlake.operators.frames import total
 from chartlake.operators.pages import COUNT_PARAMETER, SINCE_PARAMETER
 from chartlake.resources import RESOURCES, Resource
 
-# What applies where an endpoint has no setting of its own, and how often a URL is tried in all.
+# What applies where an endpoint has no setting of its own.
 DEFAULT_PAGE_SIZE = 50
 DEFAULT_LOOKBACK_DAYS = 3
-DEFAULT_ATTEMPTS = 3
 
 SEARCH_KEY = ("slice_no", "resource")
 

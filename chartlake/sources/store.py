@@ -1,6 +1,7 @@
 """The store: every layer's tables under one root folder."""
 
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,11 @@ from chartlake.schemas import PAGES, POSITION_TYPES, VERSION_TYPES, record_schem
 from chartlake.session import scratch_path
 from chartlake.sources.stored import AppendTable, HistoryTable, ReplacedTable
 
+Table = TypeVar("Table", bound=AppendTable)
+
+_RAW = f"{PAGES}, entry_count int, kind string, year string, month string, day string"
+_FAILED_SEARCHES = "slice_no bigint, resource string, api_url string"
+
 
 class Store:
     """Names the tables under `root`. Creating it touches no file; all state is in the folders.
@@ -19,17 +25,23 @@ class Store:
         gold/gold_dim_patient/      the star schema
         logs/                       JSON lines about fetches, runs and Gold builds
         meta/                       the table of runs and the last-run document
+
+    Published tables get their names in the catalog's `database`, where other sessions and reporting
+    tools find them. Without one, the names last as long as this session.
     """
 
-    def __init__(self, spark: SparkSession, root: str, resources: Sequence[Resource] = RESOURCES):
+    def __init__(
+        self, spark: SparkSession, root: str, resources: Sequence[Resource] = RESOURCES, database: str | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.resources = tuple(resources)
+        self.database = database
         self._tables: dict[str, AppendTable] = {}
 
     @property
     def raw(self) -> AppendTable:
-        return self._open(AppendTable, "raw", f"{PAGES}, entry_count int, kind string, year string, month string, day string")
+        return self._open(AppendTable, "raw", _RAW)
 
     def bronze(self, resource: Resource) -> AppendTable:
         return self._open(AppendTable, f"bronze/{resource.bronze_table}", record_schema(resource, **POSITION_TYPES))
@@ -50,7 +62,7 @@ class Store:
 
     @property
     def failed_searches(self) -> AppendTable:
-        return self._open(AppendTable, "logs/failed_searches", "slice_no bigint, resource string, api_url string", "json")
+        return self._open(AppendTable, "logs/failed_searches", _FAILED_SEARCHES, "json")
 
     @property
     def ingestion_runs(self) -> ReplacedTable:
@@ -75,7 +87,31 @@ class Store:
         table = tables.get(name) or self.gold(name)
         return table.read() if table.exists() else None
 
-    def _open(self, kind: type, folder: str, *settings: str):
+    def sql_name(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def register(self, name: str, table: ReplacedTable) -> None:
+        """Point a name in SQL at a table's latest write. In a database it is an external table."""
+        if not self.database:
+            table.read().createOrReplaceTempView(name)
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        if self.spark.catalog.tableExists(self.sql_name(name)):
+            location = table.location().replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET LOCATION '{location}'")
+        else:
+            self.spark.catalog.createTable(self.sql_name(name), table.location(), "parquet", table.read().schema)
+
+    def register_layers(self) -> list[str]:
+        """Make the Bronze, Silver and audit tables, as they are now, queryable in this session. Returns their names."""
+        names = [name for r in self.resources for name in (r.bronze_table, r.current_table, r.history_table)]
+        names += ["meta_ingestion_runs", "meta_version_counts"]
+        found = {name: rows for name in names if (rows := self.find(name)) is not None}
+        for name, rows in found.items():
+            rows.createOrReplaceTempView(name)
+        return list(found)
+
+    def _open(self, kind: type[Table], folder: str, *settings: str) -> Table:
         if folder not in self._tables:
             self._tables[folder] = kind(self.spark, f"{self.root}/{folder}", *settings)
         return self._tables[folder]

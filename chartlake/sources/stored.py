@@ -9,6 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class AppendTable:
         """`declared` is the schema, in DDL, that the table has even before its first write."""
         self.spark = spark
         self.path = path
-        self._declared = declared
+        self._declared = StructType.fromDDL(declared) if declared else StructType()
         self._format = file_format
         self._folder = Folder(spark, path)
         self._known: dict[str, Write] = {}
@@ -74,6 +75,7 @@ class AppendTable:
         if rows is None:
             return Write(number, None)
         write = Write(number, rows.schema)
+        self._check_types(write)
         writer = rows.write.format(self._format).options(**JSON_TIMES).partitionBy(*partition_by)
         writer.save(f"{self.path}/{write.name}", mode="errorifexists")
         return write
@@ -99,13 +101,23 @@ class AppendTable:
     def _with_rows(self) -> list[Write]:
         return [write for write in self.writes() if write.schema]
 
+    def _check_types(self, write: Write) -> None:
+        """Refuse a write that could not be read together with the earlier ones."""
+        types = {column.name: column.dataType.simpleString() for column in self._schema(self.writes())}
+        for column in write.schema:
+            given = column.dataType.simpleString()
+            if types.get(column.name, given) != given:
+                raise ValueError(f"{column.name} is {types[column.name]} in {self.path}, not {given}")
+
+    def _schema(self, writes: Sequence[Write]) -> StructType:
+        schemas = [self._declared, *(write.schema for write in writes if write.schema)]
+        return StructType(list({column.name: column for schema in schemas for column in schema}.values()))
+
     def _load(self, folders: Sequence[str], writes: Sequence[Write]) -> DataFrame:
-        schemas = [StructType.fromDDL(self._declared)] if self._declared else []
-        schemas += [write.schema for write in writes if write.schema]
-        if not schemas:
+        schema = self._schema(writes)
+        if not schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        columns = {column.name: column for schema in schemas for column in schema}
-        reader = self.spark.read.format(self._format).schema(StructType(list(columns.values())))
+        reader = self.spark.read.format(self._format).schema(schema)
         if not folders:
             return reader.load([]).limit(0)
         return reader.load([f"{self.path}/{name}" for name in folders], basePath=self.path).drop("write")
@@ -119,7 +131,10 @@ class ReplacedTable(AppendTable):
 
     def location(self) -> str:
         """The folder that holds the table's files now."""
-        return f"{self._folder.uri()}/{self._with_rows()[-1].name}"
+        return f"{unquote(self._folder.uri())}/{self._with_rows()[-1].name}"
+
+    def _check_types(self, write: Write) -> None:
+        """A replacement may have any schema."""
 
     def _superseded(self) -> list[str]:
         return [write.name for write in self._with_rows()[:-1]]

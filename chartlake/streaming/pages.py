@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.operators.history import by_document
-from chartlake.plans.bronze import append_all_bronze, append_bronze
+from chartlake.plans.bronze import append_all_bronze
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import merge_new_batches
-from chartlake.resources import Resource
-from chartlake.session import in_parallel
+from chartlake.plans.silver import merge_all_new_batches
 from chartlake.sources.store import Store
 from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
@@ -34,12 +32,9 @@ def pages_to_silver(store: Store, pages: DataFrame, trigger: Trigger = UNTIL_CAU
     in whatever order the pages arrive.
     """
 
-    def advance(resource: Resource) -> None:
-        append_bronze(store, resource)
-        merge_new_batches(store, resource, by_document)
-
     def load(arrived: DataFrame, batch_id: int) -> None:
         land_pages(store, arrived)
-        in_parallel(store.spark, advance, store.resources)
+        append_all_bronze(store)
+        merge_all_new_batches(store, by_document)
 
     return start(pages.writeStream.foreachBatch(load), store, "pages_to_silver", trigger)
