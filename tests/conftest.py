@@ -5,6 +5,7 @@ import pytest
 
 from chartlake.session import build_session
 from chartlake.sources.store import Store
+from tests.odd_tables import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,15 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def table_folders(data_dir, tmp_path_factory) -> dict[str, Path]:
+    return {
+        "sample": data_dir / "sf0.01",
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), OddTables(1).all()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

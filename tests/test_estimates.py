@@ -167,3 +167,21 @@ def test_suggestions_survive_typing_errors_and_need_training_rows(spark):
 
     assert suggestions(coded + uncoded) == [("???", "A"), ("KNEE, itchhy", "B"), ("elbw sore", "A")]
     assert suggestions(uncoded[:1]) == [("KNEE, itchhy", None)]
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize(
+    ("query", "result"),
+    [
+        (analytics.approx_lab_quantiles, "p500"),
+        (analytics.condition_code_suggestion, "suggested_code"),
+        (analytics.patient_segments, "distance"),
+        (analytics.readmission_risk, "risk"),
+        (quality.approx_distinct_patients, "approx_patients"),
+        (quality.approx_frequent_keys, "key_value"),
+        (silver.canonical_hash, "version_hash"),
+    ],
+)
+def test_every_row_gets_a_result_however_odd_the_tables(spark, table_folders, tables, query, result):
+    results = values(query(spark, str(table_folders[tables])), result)
+    assert None not in results and bool(results) == (tables == "odd")

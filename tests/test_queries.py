@@ -1,4 +1,6 @@
-"""Every query that has one exact answer, against its DuckDB statement."""
+"""Every query that has one exact answer, against its DuckDB statement: on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,7 +16,21 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, table_folders):
+    """The selected comparisons, run a few at a time: on tables this small, one query leaves most cores idle."""
+
+    def compare(name: str, tables: str) -> None:
+        folder = table_folders[tables]
+        assert_matches_sql(QUERIES[name](spark.newSession(), str(folder)), STATEMENTS[name], folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_equals_its_statement(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
