@@ -70,7 +70,11 @@ def run_sql(store: Store, options: argparse.Namespace) -> DataFrame:
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="chartlake", description="Load and version FHIR records with Spark.")
+    parser = argparse.ArgumentParser(
+        prog="chartlake",
+        description="Load and version FHIR records with Spark. @FILE reads further options from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def job(name: str, run) -> argparse.ArgumentParser:

@@ -117,7 +117,8 @@ class Node:
         return f"CAST({self._as('binary')} AS STRING)"
 
     def _if_type(self, type_names: str, data_type: str) -> str:
-        return f"CASE WHEN schema_of_variant({self._as('variant')}) RLIKE '^({type_names})' THEN {self._as(data_type)} END"
+        found = f"schema_of_variant({self._as('variant')})"
+        return f"CASE WHEN {found} RLIKE '^({type_names})' THEN {self._as(data_type)} END"
 
 
 # Output columns by name, each with the way to read it from a document.

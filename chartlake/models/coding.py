@@ -1,8 +1,8 @@
 """Suggesting a condition code for free text, from the displays of conditions that have one.
 
-The model is a table of clues: words, and runs of letters within words, which survive typing errors and
-reordering. Each clue stands for the code it points to most strongly, with a weight for how reliable it
-is. A text gets the code with the most weight among its clues. Since a clue has one row in the model,
+The model is a table of clues: short runs of letters from a text's sorted words, which survive typing errors
+and reordering. Each clue stands for the code it points to most strongly, with a weight for how reliable
+it is. A text gets the code with the most weight among its clues. Since a clue has one row in the model,
 scoring is a lookup and never compares a text with every code.
 """
 
@@ -39,7 +39,9 @@ def learn(examples: DataFrame) -> DataFrame:
 
 def predict(model: DataFrame, texts: DataFrame) -> DataFrame:
     """The `suggested_code` for each `text_id` whose `text` has any clue that the model knows."""
-    votes = lookup(clues(texts), model, ["clue"]).groupBy("text_id", "code").agg(F.round(F.sum("weight"), 6).alias("score"))
+    # Decimals add up to the same score in any order, so a near tie always falls the same way.
+    score = F.sum(F.col("weight").cast("decimal(8, 7)"))
+    votes = lookup(clues(texts), model, ["clue"]).groupBy("text_id", "code").agg(score.alias("score"))
     return votes.groupBy("text_id").agg(F.max(F.struct("score", "code"))["code"].alias("suggested_code"))
 
 
@@ -61,6 +63,8 @@ def suggest_codes(conditions: DataFrame) -> DataFrame:
     suggestions = predict(learn(examples), asked.select("text_id", "text").distinct())
     per_code = examples.groupBy("code").agg(F.sum("rows").alias("rows"))
     most_frequent = per_code.agg(F.max(F.struct("rows", "code"))["code"]).scalar()
-    return lookup(asked, suggestions, ["text_id"], "left").select(
-        "condition_id", "role", "code_display", "code", F.coalesce("suggested_code", most_frequent).alias("suggested_code")
+    return (
+        lookup(asked, suggestions, ["text_id"], "left")
+        .withColumn("suggested_code", F.coalesce("suggested_code", most_frequent))
+        .select("condition_id", "role", "code_display", "code", "suggested_code")
     )

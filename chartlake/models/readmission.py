@@ -26,8 +26,10 @@ def stay_features(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     age = F.when(years.between(*PLAUSIBLE_AGES), years)
     days = micros_between("admitted_at", "discharged_at") / MICROS_PER_DAY
     features = F.array(F.zeroifnull(age), age.isNull().cast("double"), F.log1p(days), F.log1p("earlier_stays"))
-    return lookup(follow_stays(encounters), births, ["patient_id"], "left").select(
-        "encounter_id", "readmitted", is_held_out("patient_id").alias("held_out"), array_to_vector(features).alias("features")
+    return (
+        lookup(follow_stays(encounters), births, ["patient_id"], "left")
+        .withColumns({"held_out": is_held_out("patient_id"), "features": array_to_vector(features)})
+        .select("encounter_id", "readmitted", "held_out", "features")
     )
 
 

@@ -1,4 +1,4 @@
-"""Small building blocks: unions, constant rows, counts and a join that survives hot keys."""
+"""Small building blocks: unions, constant rows, counts and joins that survive hot keys and large sides."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The size of the filter in `split_by_keys`. With 2**22 words of 64 bits it stays selective up to 10**8 keys.
+FILTER_WORDS = 2**22
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -51,3 +54,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     key = F.struct(*on)
     keyed_table = table.withColumn("_lookup_key", key).drop(*on)
     return rows.withColumn("_lookup_key", key).join(keyed_table, "_lookup_key", how).drop("_lookup_key")
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those whose key may be in `keys` and those whose key is not.
+
+    The keys are folded into a Bloom filter of at most `words` rows, which is all that is broadcast. The
+    more keys there are, the more other rows end up in the first part as well.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    word = F.pmod(key_hash, F.lit(words))
+    bits = "shiftleft(1L, int(shiftright(_hash, 40) & 63)) | shiftleft(1L, int(shiftright(_hash, 48) & 63))"
+    hashed_keys = keys.select(key_hash.alias("_hash"), word.alias("_word"))
+    bloom_filter = hashed_keys.groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _set"))
+    probed = rows.withColumns({"_hash": key_hash, "_word": word}).join(F.broadcast(bloom_filter), "_word", "left")
+    may_match = F.expr(f"(({bits}) & ~zeroifnull(_set)) = 0")
+    helpers = ("_hash", "_word", "_set")
+    return probed.where(may_match).drop(*helpers), probed.where(~may_match).drop(*helpers)

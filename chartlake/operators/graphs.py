@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). It never has more edges than it started with and never gathers a node's neighbours.
     """
-    edges = materialize(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").where("high != low").distinct())
+    edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS root")

@@ -17,16 +17,18 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlake.functions.hashing import canonical_hash, joined_hash
-from chartlake.operators.frames import union_all
+from chartlake.operators.frames import split_by_keys, union_all
 from chartlake.operators.ordering import newest, scan
 from chartlake.operators.records import delivery_ranking, update_instant
 from chartlake.resources import Resource
 from chartlake.schemas import BOOKKEEPING_COLUMNS
 
+_HELPER_COLUMNS = ("_stored", "_content", "_recency")
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -99,24 +101,30 @@ def adopt(table: DataFrame, at: datetime) -> DataFrame:
     return table.withColumns({name: value for name, value in defaults.items() if name not in table.columns})
 
 
-def merge(history: DataFrame | None, rows: DataFrame, rule: MergeRule, at: datetime | Column) -> DataFrame:
+def merge(
+    history: DataFrame | None, rows: DataFrame, rule: MergeRule, at: datetime | Column, *, sparse: bool = False
+) -> DataFrame:
     """The history after it has taken `rows`. None stands for a history that does not exist yet.
 
     With a datetime for `at`, the rows are one batch. With a column, the rows that share its value are
-    a batch merged at that time. Closed versions pass through without a shuffle, and the result has
-    the columns of both inputs.
+    a batch merged at that time. The result has the columns of both inputs.
+
+    Closed versions pass through without a shuffle. Set `sparse` if the rows concern only a small share
+    of the records: the other current versions then do so too, at the price of being read twice.
     """
-    several_batches = isinstance(at, Column)
     deliveries = _newest_per_batch(rows, rule, at).withColumns({"_stored": F.lit(False), **_validity(F.lit(None))})
     if history is None:
-        versions = _comparable(deliveries, rule)
+        untouched, versions = [], _comparable(deliveries, rule)
     else:
-        stored = history.where("is_current").withColumn("_stored", F.lit(True))
-        versions = _against_stored(_comparable(union_all([stored, deliveries]), rule), rule)
-    if several_batches:
+        untouched, stored = [history.where("is_current IS NOT TRUE")], history.where("is_current")
+        if sparse:
+            stored, others = split_by_keys(stored, rows, rule.key)
+            untouched.append(others)
+        both = union_all([stored.withColumn("_stored", F.lit(True)), deliveries])
+        versions = _against_stored(_comparable(both, rule), rule)
+    if isinstance(at, Column):
         versions = _close_at_successor(_changes_only(versions, rule), rule)
-    versions = versions.drop("_stored", "_content", "_recency")
-    return versions if history is None else union_all([history.where("is_current IS NOT TRUE"), versions])
+    return union_all([*untouched, versions.drop(*_HELPER_COLUMNS)])
 
 
 def label_changes(rows: DataFrame, rule: MergeRule, at: Column) -> DataFrame:
@@ -127,7 +135,7 @@ def label_changes(rows: DataFrame, rule: MergeRule, at: Column) -> DataFrame:
     if rule.recency is not None and not rule.recency_is_compared:
         raise ValueError("Labelling changes needs a rule whose recency is part of what it compares.")
     deliveries = _comparable(_newest_per_batch(rows, rule, at).withColumn("_stored", F.lit(False)), rule)
-    return _labelled(deliveries, rule).withColumnRenamed("_change", "change_type").drop("_stored", "_content", "_recency")
+    return _labelled(deliveries, rule).withColumnRenamed("_change", "change_type").drop(*_HELPER_COLUMNS)
 
 
 def preview_merge(history: DataFrame, rows: DataFrame, rule: MergeRule) -> DataFrame:
@@ -234,7 +242,12 @@ def _against_stored(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """Close the stored versions that get replaced, and drop the deliveries before the first that opens one.
 
     The first delivery that is not stale closes the stored versions that differ from it. If one equals
-    it, that one stays current until a delivery differs from it without being older.
+    it, that one stays current until a delivery differs from it without being older. Per record:
+
+        _bar       the greatest recency of its stored versions
+        _first     the time and content of the first delivery that reaches the bar
+        _survivor  the recency of the stored version that equals that delivery, if there is one
+        _opens_at  the time of the first delivery that opens a version
     """
     record = Window.partitionBy(*rule.key)
     stored, content, recency, at = F.col("_stored"), F.col("_content"), F.col("_recency"), F.col("effective_from")
@@ -256,7 +269,7 @@ def _against_stored(rows: DataFrame, rule: MergeRule) -> DataFrame:
     )
 
 
-def _in_batch_order(rule: MergeRule):
+def _in_batch_order(rule: MergeRule) -> WindowSpec:
     return Window.partitionBy(*rule.key, "_stored").orderBy("effective_from")
 
 

@@ -43,7 +43,11 @@ def match_intervals(
     runs = (
         numbered.where("_span IS NOT NULL")
         .groupBy(key, "_span")
-        .agg(F.expr("min(_number) + 1 AS _low"), F.expr("max(_number) + 1 AS _high"), F.expr("count(*) DIV 2 AS _count"))
+        .agg(
+            F.expr("min(_number) + 1 AS _low"),
+            F.expr("max(_number) + 1 AS _high"),
+            F.expr("count(*) DIV 2 AS _count"),
+        )
         .where("_low < _high")
     )
     blocks = (
@@ -65,7 +69,11 @@ def match_intervals(
     return (
         probes.join(blocks, [key, "_level", "_block"], "left")
         .groupBy(key, "_number")
-        .agg(F.max("_point").alias("_point"), total("_count").alias("candidate_count"), pick("_candidate").alias("match"))
+        .agg(
+            F.max("_point").alias("_point"),
+            total("_count").alias("candidate_count"),
+            pick("_candidate").alias("match"),
+        )
         .select("_point.*", "candidate_count", "match")
     )
 
@@ -95,10 +103,12 @@ def _number_points(
 
 def _split_into_blocks(runs: DataFrame) -> DataFrame:
     """The fewest aligned blocks that make up the numbers from `_low` up to `_high`: at most two per level."""
+    # Of the blocks that fit at a level, only the first and last can lack the partner that forms a larger one.
+    unpaired = F.expr("array(if(_low % 2 = 1, _low, NULL), if(_high % 2 = 1, _high - 1, NULL))")
     return (
         runs.withColumn("_level", F.explode(F.expr("sequence(0, length(bin(_high - _low)) - 1)")))
         .withColumns({"_low": F.expr("shiftright(_low - 1, _level) + 1"), "_high": F.expr("shiftright(_high, _level)")})
         .where("_low < _high")
-        .withColumn("_block", F.explode(F.expr("array(if(_low % 2 = 1, _low, NULL), if(_high % 2 = 1, _high - 1, NULL))")))
+        .withColumn("_block", F.explode(unpaired))
         .where("_block IS NOT NULL")
     )

@@ -5,6 +5,7 @@ of all rows, so these operators split every group and stitch the parts together
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,61 +69,66 @@ def scan(
     The sorted rows are cut into ranges of similar size, whatever the sizes of the groups. Windows run
     within a range, and a group that spans several ranges gets the others' share added from a summary.
     """
-    sums, previous, following = sums or {}, previous or {}, following or {}
-    values = {**sums, **previous, **following}
+    running = _Running(list(sums or {}), list(previous or {}), list(following or {}))
+    inputs = {**(sums or {}), **(previous or {}), **(following or {})}
     # Range bounds come from a sample, so they are frozen before the rows are read twice.
     ranged = materialize(
-        rows.withColumns({**values, "_group": F.struct(*group) if group else F.lit(0)})
+        rows.withColumns({**inputs, "_group": F.struct(*group) if group else F.lit(0)})
         .repartitionByRange(*group, *order)
         .withColumn("_range", F.spark_partition_id())
     )
+    ranges = ranged.rdd.getNumPartitions()
+    # Spark has forgotten how the rows are partitioned. Hashing would put several ranges of a hot group together.
+    scanned = ranged.repartitionById(max(ranges, 1), "_range")
+    others = running.of_other_rows(["_range", *group], order)
+    if ranges > 1:
+        # Only the first and last group of a range can reach beyond it: at most two rows per range are broadcast.
+        scanned = scanned.join(F.broadcast(_carried_over(ranged, order, running)), ["_group", "_range"], "left")
+        for name, own_range in others.items():
+            carried = F.col("_carried")[name]
+            others[name] = _add(own_range, carried) if name in running.sums else F.coalesce(own_range, carried)
+    results = others | {name: _add(others[name], F.col(name)) for name in running.sums}
+    return scanned.withColumns(results).drop("_group", "_range", "_carried")
+
+
+class _Running(NamedTuple):
+    """The names of a scan's running values, by kind."""
+
+    sums: list[str]
+    previous: list[str]
+    following: list[str]
+
+    def of_other_rows(self, partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+        """For each running value, what the other rows of the partition contribute to a row."""
+        window = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = window.orderBy(*order)
+        # A frame that runs to the end of the partition is evaluated anew for each row; a reversed one is not.
+        later = window.orderBy(*(F.desc(name) for name in order))
+        return {
+            **{name: F.sum(name).over(earlier) for name in self.sums},
+            **{name: F.last(name, ignorenulls=True).over(earlier) for name in self.previous},
+            **{name: F.last(name, ignorenulls=True).over(later) for name in self.following},
+        }
+
+
+def _carried_over(ranged: DataFrame, order: Sequence[str], running: _Running) -> DataFrame:
+    """For each part of a group that spans ranges, what its other parts contribute, as the struct `_carried`."""
 
     def position_of(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(*order))
 
     parts = ranged.groupBy("_group", "_range").agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, position_of(name)).alias(name) for name in previous),
-        *(F.min_by(name, position_of(name)).alias(name) for name in following),
+        *(F.sum(name).alias(name) for name in running.sums),
+        *(F.max_by(name, position_of(name)).alias(name) for name in running.previous),
+        *(F.min_by(name, position_of(name)).alias(name) for name in running.following),
     )
-    from_other_ranges = _from_other_rows(["_group"], ["_range"], sums, previous, following)
-    carried = (
-        parts.select(
-            "_group",
-            "_range",
-            F.struct(*(value.alias(name) for name, value in from_other_ranges.items())).alias("_carried"),
-            F.count("*").over(Window.partitionBy("_group")).alias("_parts"),
-        )
+    carried = F.struct(*(value.alias(name) for name, value in running.of_other_rows(["_group"], ["_range"]).items()))
+    return (
+        parts.withColumns({"_carried": carried, "_parts": F.count("*").over(Window.partitionBy("_group"))})
         .where("_parts > 1")
-        .drop("_parts")
+        .select("_group", "_range", "_carried")
     )
 
-    results = {}
-    for name, own_range in _from_other_rows(["_range", *group], order, sums, previous, following).items():
-        other_ranges = F.col("_carried")[name]
-        if name in sums:
-            results[name] = F.zeroifnull(other_ranges) + F.zeroifnull(own_range) + F.zeroifnull(name)
-        else:
-            results[name] = F.coalesce(own_range, other_ranges)
-    # Only the first and last group of a range can reach beyond it: at most two rows per range are broadcast.
-    joined = ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
-    return joined.withColumns(results).drop("_group", "_range", "_carried")
 
-
-def _from_other_rows(
-    partition: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    previous: Mapping[str, Column],
-    following: Mapping[str, Column],
-) -> dict[str, Column]:
-    """For each running value, what the other rows of the partition contribute to a row."""
-    window = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = window.orderBy(*order)
-    # A frame that runs to the end of the partition is evaluated anew for each row; a reversed one is not.
-    later = window.orderBy(*(F.desc(name) for name in order))
-    return {
-        **{name: F.sum(name).over(earlier) for name in sums},
-        **{name: F.last(name, ignorenulls=True).over(earlier) for name in previous},
-        **{name: F.last(name, ignorenulls=True).over(later) for name in following},
-    }
+def _add(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)

@@ -4,16 +4,23 @@ Each write notes the batches it holds. A step's work is whatever the layer befor
 lacks, so every step can be repeated, and a stopped load resumes from the stored tables alone.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from typing import TypedDict
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.schemas import BATCH_KEY
 from chartlake.sources.stored import AppendTable, Write
 
+logger = logging.getLogger(__name__)
+
+# A resource and a run id.
+Run = tuple[str, str]
+
 
 class LayerStats(TypedDict):
     rows: int
@@ -25,6 +32,7 @@ class LayerStats(TypedDict):
 class Batch:
     """The pages of one resource and run that landed together, and what each layer has made of them.
 
+    `landing` is the number of the Raw write, which tells a run's late pages from its earlier ones.
     Times are ISO texts in UTC. The batch time, `saved_timestamp`, is that of the last page saved.
     """
 
@@ -46,12 +54,17 @@ class Batch:
 
     @property
     def key(self) -> tuple[int, str, str]:
-        return self.landing, self.resource, self.run_id
+        return self.landing, *self.run
+
+    @property
+    def run(self) -> Run:
+        return self.resource, self.run_id
 
 
 def layer_stats(rows: int, columns: list[str], current_rows: int | None = None) -> LayerStats:
     """An empty table reports no columns, and in a table without versions every row is current."""
-    return LayerStats(rows=rows, columns=columns if rows else [], current_rows=rows if current_rows is None else current_rows)
+    current_rows = rows if current_rows is None else current_rows
+    return LayerStats(rows=rows, columns=columns if rows else [], current_rows=current_rows)
 
 
 def time_text(at: datetime | int) -> str:
@@ -75,8 +88,19 @@ def batches_in(table: AppendTable) -> list[Batch]:
     return [batch for write in table.writes() for batch in batches_of(write)]
 
 
+def runs_of(pages: DataFrame) -> set[Run]:
+    """The runs that some pages or fetches belong to: one per resource and load, however large the load."""
+    return set(map(tuple, pages.select(*BATCH_KEY).distinct().collect()))
+
+
+def writes_with(table: AppendTable, runs: Collection[Run]) -> list[Write]:
+    """The writes that hold anything of these runs, so that the rest of the table need not be opened."""
+    return [write for write in table.writes() if any(batch.run in runs for batch in batches_of(write))]
+
+
 def commit_batches(table: AppendTable, staged: Write, batches: list[Batch], **notes) -> None:
     table.commit(staged, batches=[asdict(batch) for batch in batches], **notes)
+    logger.info("%s/%s holds %d new batches", table.path, staged.name, len(batches))
 
 
 def pending(source: AppendTable, target: AppendTable, resource: str) -> Iterator[tuple[Write, list[Batch]]]:

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartlake.operators.frames import constant_rows, row_counts, union_labelled
 from chartlake.reports import star
@@ -82,6 +81,8 @@ def list_gold(store: Store) -> DataFrame:
         rows = store.spark.table(store.sql_name(name))
         object_type = "view" if name in VIEWS else "table"
         patients = "count(DISTINCT patient_id)" if "patient_id" in rows.columns else "bigint(NULL)"
-        return rows.selectExpr(f"'{object_type}' AS object_type", "count(*) AS row_count", f"{patients} AS patient_count")
+        return rows.selectExpr(
+            f"'{object_type}' AS object_type", "count(*) AS row_count", f"{patients} AS patient_count"
+        )
 
     return union_labelled({name: describe(name) for name in (*TABLES, *VIEWS) if name in visible}, "object_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import JSON_TIMES, run_id_at
 from chartlake.operators.frames import constant_rows, lookup, total, union_all
-from chartlake.plans.batches import Batch, batches_in, batches_of, commit_batches
+from chartlake.plans.batches import Run, batches_in, commit_batches, runs_of, writes_with
 from chartlake.plans.bronze import append_all_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.schemas import BATCH_KEY, FETCH_KEY
@@ -30,7 +30,7 @@ def ingest(store: Store, source: SearchSource, endpoints: DataFrame, plan: Searc
     land_pages(store, pages)
     append_all_bronze(store)
 
-    runs = set(map(tuple, searches.where("outcome = 'loaded'").select(*BATCH_KEY).distinct().collect()))
+    runs = runs_of(searches.where("outcome = 'loaded'"))
     fetches = materialize(_count_stored(store, searches, runs))
     _log_fetches(store, fetches, runs)
     return fetches.select(*SEARCH_KEY, "outcome", "pages", "entries", "bronze_rows")
@@ -72,41 +72,48 @@ def _with_run_ids(searches: DataFrame) -> DataFrame:
     return searches.join(F.broadcast(runs), "resource")
 
 
-def _count_stored(store: Store, searches: DataFrame, runs: set[tuple[str, str]]) -> DataFrame:
-    """Add to each search what Raw and Bronze hold of it, reading only the writes with these runs."""
+def _count_stored(store: Store, searches: DataFrame, runs: set[Run]) -> DataFrame:
+    """Add to each search what Raw and Bronze hold of it."""
 
     def stored(table: AppendTable) -> DataFrame:
-        return table.read_writes([w for w in table.writes() if any((b.resource, b.run_id) in runs for b in batches_of(w))])
+        return table.read_writes(writes_with(table, runs))
 
     pages = stored(store.raw).selectExpr(*FETCH_KEY, "1 AS pages", "entry_count AS entries", "saved_timestamp")
     documents = (
         stored(store.bronze(resource)).selectExpr("resource_type AS resource", "run_id", "slice_no", "1 AS bronze_rows")
         for resource in store.resources
     )
-    counted = union_all([searches, pages, *documents]).groupBy(*FETCH_KEY).agg(
-        *(F.max(name).alias(name) for name in ("outcome", "api_call_timestamp", "saved_timestamp")),
-        *(total(name).alias(name) for name in ("pages", "entries", "bronze_rows")),
+    return (
+        union_all([searches, pages, *documents])
+        .groupBy(*FETCH_KEY)
+        .agg(
+            *(F.max(name).alias(name) for name in ("outcome", "api_call_timestamp", "saved_timestamp")),
+            *(total(name).alias(name) for name in ("pages", "entries", "bronze_rows")),
+        )
+        .where("outcome IS NOT NULL")
     )
-    return counted.where("outcome IS NOT NULL")
 
 
-def _log_fetches(store: Store, fetches: DataFrame, runs: set[tuple[str, str]]) -> None:
+def _log_fetches(store: Store, fetches: DataFrame, runs: set[Run]) -> None:
     """Append a line per loaded fetch of the runs that are not in the log yet."""
     log = store.ingestion_log
     logged = {batch.key for batch in batches_in(log)}
-    in_bronze: list[Batch] = [batch for resource in store.resources for batch in batches_in(store.bronze(resource))]
-    batches = [batch for batch in in_bronze if batch.key not in logged and (batch.resource, batch.run_id) in runs]
+    in_bronze = (batch for resource in store.resources for batch in batches_in(store.bronze(resource)))
+    batches = [batch for batch in in_bronze if batch.run in runs and batch.key not in logged]
     if not batches:
         return
-    columns = {(batch.resource, batch.run_id): batch.bronze["columns"] for batch in batches}
-    unlogged = constant_rows(
+    columns = {batch.run: batch.bronze["columns"] for batch in batches}
+    one_row_per_run = constant_rows(
         store.spark,
         ({"resource": resource, "run_id": run_id, "columns": names} for (resource, run_id), names in columns.items()),
         "resource string, run_id string, columns array<string>",
     )
-    records = fetches.where("outcome = 'loaded'").join(F.broadcast(unlogged), list(BATCH_KEY)).selectExpr(
-        *FETCH_KEY, "pages AS raw_pages", "entries AS raw_entries",
-        "struct(bronze_rows AS rows, if(bronze_rows > 0, columns, array()) AS columns, bronze_rows AS current_rows) AS bronze",
-        "api_call_timestamp", "saved_timestamp",
+    bronze = "bronze_rows AS rows, if(bronze_rows > 0, columns, array()) AS columns, bronze_rows AS current_rows"
+    record = F.expr(
+        f"""struct(
+            resource, run_id, slice_no, pages AS raw_pages, entries AS raw_entries, struct({bronze}) AS bronze,
+            api_call_timestamp, saved_timestamp
+        )"""
     )
-    commit_batches(log, log.stage(records.select(F.to_json(F.struct("*"), JSON_TIMES).alias("line"))), batches)
+    unlogged = fetches.where("outcome = 'loaded'").join(F.broadcast(one_row_per_run), list(BATCH_KEY))
+    commit_batches(log, log.stage(unlogged.select(F.to_json(record, JSON_TIMES).alias("line"))), batches)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.pages import distinct_pages, landing_folders, with_outline
-from chartlake.plans.batches import Batch, batches_of, commit_batches, time_text
+from chartlake.plans.batches import Batch, commit_batches, runs_of, time_text, writes_with
 from chartlake.schemas import BATCH_KEY, PAGE_COLUMNS, PAGE_KEY
 from chartlake.sources.store import Store
 
@@ -13,6 +13,7 @@ def land_pages(store: Store, pages: DataFrame) -> list[Batch]:
     """Store the pages that Raw does not hold yet, in folders by resource and save date.
 
     Pages of any resource and format are kept, cut-off ones too. Returns the new batches in time order.
+    Each task writes a file per folder, so a long backfill is best landed a few days at a time.
     """
     new_pages = distinct_pages(pages.select(*PAGE_COLUMNS))
     landed = _landed_keys(store, pages)
@@ -31,10 +32,7 @@ def land_pages(store: Store, pages: DataFrame) -> list[Batch]:
 
 def _landed_keys(store: Store, pages: DataFrame) -> DataFrame | None:
     """The page keys in the writes that share a run with `pages`; None if there are none."""
-    writes = store.raw.writes()
-    if writes:
-        runs = set(map(tuple, pages.select(*BATCH_KEY).distinct().collect()))
-        writes = [write for write in writes if any((b.resource, b.run_id) in runs for b in batches_of(write))]
+    writes = writes_with(store.raw, runs_of(pages)) if store.raw.exists() else []
     return store.raw.read_writes(writes).select(*PAGE_KEY) if writes else None
 
 

@@ -2,17 +2,18 @@
 only what that one stored."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import constant_rows, row_counts
+from chartlake.operators.frames import constant_rows
 from chartlake.operators.history import by_hash
 from chartlake.operators.pages import limit_pages
 from chartlake.operators.records import require_id
 from chartlake.plans import gold
 from chartlake.plans.audit import audit, log_batches, write_last_run
-from chartlake.plans.batches import Batch, batches_of
+from chartlake.plans.batches import writes_with
 from chartlake.plans.bronze import append_all_bronze, append_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import RuleOf, merge_all_new_batches, merge_new_batches, refresh_silver
@@ -31,7 +32,10 @@ _GOLD_COUNT = {
 
 
 def import_tables(store: Store, find_table: TableFinder) -> None:
-    """Move in: copy the Bronze tables, histories and `ingestion_log` kept elsewhere that the store lacks."""
+    """Move in: copy the Bronze tables, histories and `ingestion_log` kept elsewhere that the store lacks.
+
+    Imported Bronze rows belong to no landed batch; `refresh_silver` merges them.
+    """
     targets = {"ingestion_log": store.ingestion_log}
     for resource in store.resources:
         targets |= {resource.bronze_table: store.bronze(resource), resource.history_table: store.history(resource)}
@@ -90,8 +94,8 @@ def incremental_load(store: Store, pages: DataFrame, resource: Resource, rule_of
     merged = ("opened_versions", "closed_versions", "history_rows", "current_rows")
     schema = ", ".join(["run_id string", "merged_at timestamp", *(f"{name} bigint" for name in taken + merged)])
 
-    bronze, keys = store.bronze(resource), {batch.key for batch in batches}
-    rows = bronze.read_writes([write for write in bronze.writes() if any(b.key in keys for b in batches_of(write))])
+    bronze = store.bronze(resource)
+    rows = bronze.read_writes(writes_with(bronze, {batch.run for batch in batches}))
     records = require_id(rows).groupBy("run_id").agg(F.count_distinct("resource_id").alias("records"))
     report = constant_rows(store.spark, counts, schema).join(records, "run_id", "left")
     return report.selectExpr("run_id", "merged_at AS as_of", *taken, "coalesce(records, 0) AS clean_rows", *merged)
@@ -111,29 +115,36 @@ def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | Non
     audit(store)
     after = _table_sizes(store)
 
-    def summary(name: str) -> dict:
-        added = {part: after[f"{name} {part}"] - before[f"{name} {part}"] for part in ("bronze", "current", "closed")}
+    def summary(resource: Resource, old: _Sizes, new: _Sizes) -> dict:
         return {
-            "resource": name,
-            "bronze_rows": after[f"{name} bronze"],
-            "appended_rows": added["bronze"],
-            "total_versions": after[f"{name} current"] + after[f"{name} closed"],
-            "current_rows": after[f"{name} current"],
-            "historical_rows": after[f"{name} closed"],
-            "opened_versions": added["current"] + added["closed"],
-            "closed_versions": added["closed"],
-            "gold_rows": gold_counts.get(_GOLD_COUNT.get(name)),
+            "resource": resource.name,
+            "bronze_rows": new.bronze,
+            "appended_rows": new.bronze - old.bronze,
+            "total_versions": new.current + new.closed,
+            "current_rows": new.current,
+            "historical_rows": new.closed,
+            "opened_versions": new.current + new.closed - old.current - old.closed,
+            "closed_versions": new.closed - old.closed,
+            "gold_rows": gold_counts.get(_GOLD_COUNT.get(resource.name)),
         }
 
-    rows = [summary(resource.name) for resource in store.resources]
+    rows = list(map(summary, store.resources, before, after))
     schema = ", ".join(f"{name} {'string' if name == 'resource' else 'bigint'}" for name in rows[0])
     return constant_rows(store.spark, rows, schema)
 
 
-def _table_sizes(store: Store) -> dict[str, int]:
-    tables = {}
-    for resource in store.resources:
+class _Sizes(NamedTuple):
+    bronze: int
+    current: int
+    closed: int
+
+
+def _table_sizes(store: Store) -> list[_Sizes]:
+    """Each resource's row counts, which Parquet gives from its footers alone."""
+
+    def sizes(resource: Resource) -> _Sizes:
         history = store.history(resource)
-        parts = {"bronze": store.bronze(resource).read(), "current": history.current(), "closed": history.closed()}
-        tables |= {f"{resource.name} {part}": rows for part, rows in parts.items()}
-    return dict(row_counts(tables).collect())
+        versions = (history.current().count(), history.closed().count()) if history.exists() else (0, 0)
+        return _Sizes(store.bronze(resource).read().count(), *versions)
+
+    return in_parallel(store.spark, sizes, store.resources)

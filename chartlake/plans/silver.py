@@ -1,7 +1,7 @@
 """The Silver layer: each resource's version history and its table of current records."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.history import MergeRule, adopt, by_columns, by_hash, merge
 from chartlake.operators.records import clean, require_id, strip_text
-from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run, time_text
+from chartlake.plans.batches import Batch, batches_in, commit_batches, layer_stats, pending, time_of_run, time_text
 from chartlake.resources import Resource
 from chartlake.schemas import POSITION_TYPES
 from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
@@ -23,6 +23,9 @@ RuleOf = Callable[[Resource], MergeRule]
 # How many batches one pass merges unless told otherwise. A stopped backfill loses at most one pass.
 BATCHES_PER_WRITE = 64
 
+# With fewer rows than this share of the current records, a merge shuffles only the records it concerns.
+SPARSE_SHARE = 0.2
+
 
 def import_history(table: HistoryTable, versions: DataFrame, at: datetime | None = None) -> None:
     """Start a history from versions kept elsewhere or, given `at`, from a plain table without versions."""
@@ -31,12 +34,15 @@ def import_history(table: HistoryTable, versions: DataFrame, at: datetime | None
     table.write(versions if at is None else adopt(versions, at))
 
 
-def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column) -> None:
+def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column, **notes) -> None:
     """Merge rows into a stored history, creating it if need be, and replace its current table.
 
     Closed and opened versions become visible together; if the write fails, neither does.
     """
-    notes = {} if isinstance(at, Column) else {"merged_at": time_text(at)}
+    if isinstance(at, datetime):
+        notes["merged_at"] = time_text(at)
+        if notes["merged_at"] < _last_merge_time(table):
+            raise ValueError(f"{table.path} has been merged at {_last_merge_time(table)}, which is after {at}")
     table.commit(_stage_merge(table, rows, rule, at), **notes)
 
 
@@ -51,7 +57,10 @@ def refresh_silver(store: Store, at: datetime, find_table: TableFinder | None =
         bronze = (find_table or store.find)(resource.bronze_table)
         if bronze is None:
             return None
-        merge_into(store.history(resource), clean(bronze.drop(*POSITION_TYPES)), by_hash(resource), at)
+        history = store.history(resource)
+        waiting = [] if find_table else pending(store.bronze(resource), history, resource.name)
+        covered = [asdict(batch) for _, batches in waiting for batch in batches]
+        merge_into(history, clean(bronze.drop(*POSITION_TYPES)), by_hash(resource), at, batches=covered)
         return resource
 
     return [resource for resource in in_parallel(store.spark, refresh, store.resources) if resource]
@@ -64,22 +73,27 @@ def merge_new_batches(
     *,
     rule_of: RuleOf = by_columns,
     batches_per_write: int = BATCHES_PER_WRITE,
+    hold_back: Collection[Batch] = (),
 ) -> list[Batch]:
     """Merge the resource's batches that are in Bronze but not yet in its history. Returns them.
 
     Only those batches and the current table are read. Each batch is merged at its batch time or, if
     it comes after a later one, just after the last merge, so that no version ends before it begins.
+    Batches to `hold_back` are left for a later call.
     """
     bronze, history = store.bronze(resource), store.history(resource)
     merged = []
     for write, batches in pending(bronze, history, resource.name):
-        for chunk in _chunks(_with_merge_times(batches, history), batches_per_write):
-            if any(batch.bronze["rows"] for batch in chunk):
+        due = [batch for batch in batches if batch not in hold_back]
+        for chunk in _chunks(_with_merge_times(due, history), batches_per_write):
+            delivered = sum(batch.bronze["rows"] for batch in chunk)
+            if delivered:
                 times = {batch.run_id: batch.merged_at for batch in chunk}
                 rows = bronze.read_writes([write]).where(F.col("run_id").isin(*times)).drop(*POSITION_TYPES)
                 rows = strip_text(require_id(rows), keep=("resource_id", "raw_json", "run_id"))
                 at = time_of_run(times) if len(chunk) > 1 else datetime.fromisoformat(chunk[0].merged_at)
-                staged = _stage_merge(history, rows, rule_of(resource), at)
+                sparse = delivered < SPARSE_SHARE * _last_current_rows(history)
+                staged = _stage_merge(history, rows, rule_of(resource), at, sparse)
             else:
                 staged = history.stage(None)
             chunk = _with_version_counts(chunk, history, staged)
@@ -89,17 +103,28 @@ def merge_new_batches(
     return merged
 
 
-def merge_all_new_batches(store: Store, rule_of: RuleOf = by_columns) -> None:
+def merge_all_new_batches(store: Store, rule_of: RuleOf = by_columns, hold_back: Collection[Batch] = ()) -> None:
     """`merge_new_batches` for all of the store's resources: computed side by side, committed in load order."""
-    in_turn(store.spark, partial(merge_new_batches, store, rule_of=rule_of), store.resources)
+    in_turn(store.spark, partial(merge_new_batches, store, rule_of=rule_of, hold_back=hold_back), store.resources)
+
+
+def _stage_merge(
+    table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column, sparse: bool = False
+) -> Write:
+    return table.stage(merge(table.current() if table.exists() else None, rows, rule, at, sparse=sparse))
+
+
+def _last_merge_time(history: HistoryTable) -> str:
+    return max((write.notes.get("merged_at", "") for write in history.writes()), default="")
 
 
-def _stage_merge(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column) -> Write:
-    return table.stage(merge(table.current() if table.exists() else None, rows, rule, at))
+def _last_current_rows(history: HistoryTable) -> int:
+    """The number of current records when they were last counted; 0 if they never were."""
+    return next((batch.silver_current["rows"] for batch in reversed(batches_in(history)) if batch.silver_current), 0)
 
 
 def _with_merge_times(batches: list[Batch], history: HistoryTable) -> Iterator[Batch]:
-    last = max((write.notes.get("merged_at", "") for write in history.writes()), default="")
+    last = _last_merge_time(history)
     for batch in batches:
         if batch.saved_timestamp >= last:
             last = batch.saved_timestamp
@@ -116,7 +141,8 @@ def _chunks(batches: Iterator[Batch], size: int) -> Iterator[list[Batch]]:
             yield chunk
             chunk = []
         chunk.append(batch)
-    yield chunk
+    if chunk:
+        yield chunk
 
 
 def _with_version_counts(chunk: list[Batch], history: HistoryTable, staged: Write) -> list[Batch]:

@@ -5,13 +5,13 @@ Functions that take `bronze` as a mapping report on several tables at once, labe
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import version_number
 from chartlake.functions.times import utc_date
 from chartlake.operators.flatten import with_member_names
-from chartlake.operators.frames import total, union_all, union_labelled
+from chartlake.operators.frames import row_count, union_all, union_labelled
 from chartlake.operators.history import by_columns, label_changes
 from chartlake.operators.ordering import scan
 from chartlake.operators.records import clean, require_id, strip_text, update_instant
@@ -30,22 +30,16 @@ def field_drift(bronze: BronzeTables) -> DataFrame:
     """Each top-level member of the stored documents: in how many rows it occurs, and from when to when."""
 
     def members(rows: DataFrame) -> DataFrame:
-        # A null name stands for the row itself, so that the table is counted in the same pass.
-        names = F.expr("array_append(coalesce(member_names, array()), NULL)")
-        return with_member_names(rows).select("extraction_timestamp", F.explode(names).alias("field_name"))
-
-    counted = (
-        _each(bronze, members)
-        .groupBy("resource", "field_name")
-        .agg(
+        named = with_member_names(rows).withColumn("field_name", F.explode("member_names"))
+        counted = named.groupBy("field_name").agg(
             F.count("*").alias("row_count"),
             F.min("extraction_timestamp").alias("first_seen"),
             F.max("extraction_timestamp").alias("last_seen"),
         )
-    )
-    share = F.col("row_count") / F.max("row_count").over(Window.partitionBy("resource"))
-    shared = counted.select("resource", "field_name", "row_count", share.alias("row_share"), "first_seen", "last_seen")
-    return shared.where("field_name IS NOT NULL")
+        share = F.col("row_count") / row_count(rows)
+        return counted.select("field_name", "row_count", share.alias("row_share"), "first_seen", "last_seen")
+
+    return _each(bronze, members)
 
 
 def change_counts(bronze: BronzeTables) -> DataFrame:
@@ -70,22 +64,21 @@ def change_counts(bronze: BronzeTables) -> DataFrame:
 
 def missed_versions(bronze: BronzeTables) -> DataFrame:
     """The gaps between the version numbers captured for each record: updates that polling never saw."""
-    captured = _each(
-        bronze, lambda rows: require_id(rows).select("resource_id", version_number("resource_version_id").alias("version"))
-    )
-    neighbours = scan(
-        captured.dropna().distinct(), ["resource", "resource_id"], ["version"], previous={"after_version": F.col("version")}
+    version = version_number("resource_version_id").alias("version")
+    captured = _each(bronze, lambda rows: require_id(rows).select("resource_id", version)).distinct().dropna()
+    record = ["resource", "resource_id"]
+    return (
+        scan(captured, record, ["version"], previous={"after_version": F.col("version")})
+        .select(*record, "after_version", F.col("version").alias("before_version"))
+        .withColumn("missed_count", F.expr("before_version - after_version - 1"))
+        .where("missed_count > 0")
     )
-    return neighbours.selectExpr(
-        "resource", "resource_id", "after_version", "version AS before_version", "version - after_version - 1 AS missed_count"
-    ).where("missed_count > 0")
 
 
 def arrival_lag(bronze: BronzeTables) -> DataFrame:
     """How many updates first reached Bronze after each number of days, and the share that had by then."""
-    updates = _each(
-        bronze, lambda rows: require_id(rows).select("resource_id", update_instant().alias("updated_at"), "extraction_timestamp")
-    )
+    columns = ("resource_id", update_instant().alias("updated_at"), "extraction_timestamp")
+    updates = _each(bronze, lambda rows: require_id(rows).select(*columns))
     per_lag = (
         updates.groupBy("resource", "resource_id", "updated_at")
         .agg(F.datediff(utc_date(F.min("extraction_timestamp")), utc_date("updated_at")).alias("lag_days"))
@@ -103,14 +96,21 @@ def estimated_reach(observations: DataFrame) -> DataFrame:
 
     Theta sketches keep the smallest hashes, so neither repeated rows nor their order changes an estimate.
     """
-    estimated = {"approx_patients": "patient_id", "approx_observations": "resource_id"}
-    # Hashing first makes empty text count as a value, which the sketch would otherwise skip.
-    sketches = {name: f"theta_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})" for name, column in estimated.items()}
+
+    def distinct(column: str) -> Column:
+        # Hashing first makes empty text count as a value, which the sketch would otherwise skip.
+        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_BITS))
+
     return (
         clean(observations)
         .where("code IS NOT NULL")
         .groupBy("code")
-        .agg(F.count("*").alias("row_count"), *(F.expr(f"theta_sketch_estimate({sketch}) AS {name}") for name, sketch in sketches.items()))
+        .agg(
+            F.count("*").alias("row_count"),
+            distinct("patient_id").alias("approx_patients"),
+            distinct("resource_id").alias("approx_observations"),
+        )
     )
 
 

@@ -16,7 +16,8 @@ def reconcile(lines: DataFrame, bronze: BronzeTables) -> DataFrame:
     """
     fetch = ["resource", "api_call_timestamp"]
     logged = log_records(lines).dropna(subset=fetch).selectExpr(*fetch, "line_no", "bronze.rows AS logged_rows")
-    stored = union_labelled({resource.name: rows.select("api_call_timestamp") for resource, rows in bronze.items()}, "resource")
+    calls = {resource.name: rows.select("api_call_timestamp") for resource, rows in bronze.items()}
+    stored = union_labelled(calls, "resource")
     verdict = """CASE WHEN log_lines = 0 THEN 'unlogged' WHEN logged_rows IS NULL THEN 'uncounted'
         WHEN logged_rows = stored_rows THEN 'match' ELSE 'mismatch' END"""
     return (

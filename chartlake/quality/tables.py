@@ -1,6 +1,7 @@
 """Checks on stored tables: sizes, completeness, foreign keys and the soundness of histories."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,34 @@ from chartlake.operators.frames import constant_rows, total, union_all, union_la
 from chartlake.operators.history import with_version_before
 from chartlake.resources import Resource
 
+
+class ForeignKey(NamedTuple):
+    child: str
+    column: str
+    parent: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.child}_{self.parent}"
+
+
 FOREIGN_KEYS = (
-    "encounter_patient",
-    "observation_patient",
-    "condition_patient",
-    "observation_encounter",
-    "condition_encounter",
-    "condition_code",
+    ForeignKey("encounter", "patient_id", "patient"),
+    ForeignKey("observation", "patient_id", "patient"),
+    ForeignKey("condition", "patient_id", "patient"),
+    ForeignKey("observation", "encounter_id", "encounter"),
+    ForeignKey("condition", "encounter_id", "encounter"),
+    ForeignKey("condition", "code", "code"),
 )
 
+# Each parent's table, its key, and what tells rows with one key apart. The code dimension has a row for
+# each system and display of a code.
+_PARENTS = {
+    "patient": ("patient", "patient_id", "''"),
+    "encounter": ("encounter", "resource_id", "''"),
+    "code": ("condition", "code", "to_json(array(code_system, code_display))"),
+}
+
 
 def layer_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and resource type: rows, current rows, distinct ids and the table's column names.
@@ -66,35 +86,32 @@ def completeness(current: Mapping[Resource, DataFrame]) -> DataFrame:
     )
 
 
-def foreign_key_audit(patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+def foreign_key_audit(
+    patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame
+) -> DataFrame:
     """Null keys, orphans and joined rows for each link of the star schema, without doing any of the joins.
 
     Each table is read once and marks its rows as child or parent of the links it takes part in. Children
     times parents per key is what a join would give. `patients` has one row per `patient_id`.
     """
 
-    def marks(rows: DataFrame, children: Mapping[str, str], parents: Mapping[str, str], variant: str = "''") -> DataFrame:
-        roles = [f"'{link}', {key}, 1, string(NULL)" for link, key in children.items()]
-        roles += [f"'{link}', {key}, 0, {variant}" for link, key in parents.items()]
+    def marks(table: str, rows: DataFrame) -> DataFrame:
+        roles = []
+        for link in FOREIGN_KEYS:
+            parent_table, parent_key, parent_row = _PARENTS[link.parent]
+            if table == link.child:
+                roles.append(f"'{link.name}', {link.column}, 1, string(NULL)")
+            if table == parent_table:
+                roles.append(f"'{link.name}', {parent_key}, 0, {parent_row}")
         return rows.selectExpr(f"stack({len(roles)}, {', '.join(roles)}) AS (link_name, key, children, parent)")
 
-    def ending(suffix: str, key: str) -> dict[str, str]:
-        return {link: key for link in FOREIGN_KEYS if link.endswith(suffix)}
-
-    condition_links = {"condition_patient": "patient_id", "condition_encounter": "encounter_id", "condition_code": "code"}
-    marked = union_all(
-        [
-            marks(patients, {}, ending("_patient", "patient_id")),
-            marks(encounters, {"encounter_patient": "patient_id"}, ending("_encounter", "resource_id")),
-            marks(observations, {"observation_patient": "patient_id", "observation_encounter": "encounter_id"}, {}),
-            # The code dimension has a row for each system and display of a code.
-            marks(conditions, condition_links, {"condition_code": "code"}, "to_json(array(code_system, code_display))"),
-        ]
-    )
+    tables = {"patient": patients, "encounter": encounters, "observation": observations, "condition": conditions}
+    marked = union_all(marks(table, rows) for table, rows in tables.items())
     per_key = marked.groupBy("link_name", "key").agg(
         F.sum("children").alias("children"), F.count_distinct("parent").alias("parents")
     )
-    every_link = constant_rows(patients.sparkSession, ({"link_name": link} for link in FOREIGN_KEYS), "link_name string")
+    names = ({"link_name": link.name} for link in FOREIGN_KEYS)
+    every_link = constant_rows(patients.sparkSession, names, "link_name string")
     orphan = "key IS NOT NULL AND parents = 0"
     return (
         union_all([per_key, every_link])
@@ -112,7 +129,9 @@ def foreign_key_audit(patients: DataFrame, encounters: DataFrame, observations:
 def history_integrity(history: DataFrame, resource: Resource) -> DataFrame:
     """Per record of a stored history: gaps, overlaps, wrong flags and wrong hashes, and whether it is sound."""
     wrong_hash = ~F.col("version_hash").eqNullSafe(joined_hash(resource.flat_columns))
-    narrow = history.select("resource_id", "effective_from", "effective_to", "version_hash", "is_current", wrong_hash.alias("wrong_hash"))
+    narrow = history.select(
+        "resource_id", "effective_from", "effective_to", "version_hash", "is_current", wrong_hash.alias("wrong_hash")
+    )
     faults = {
         "gap_count": "before.effective_to < effective_from",
         "overlap_count": "version_no > 1 AND (before.effective_to IS NULL OR before.effective_to > effective_from)",
@@ -135,7 +154,8 @@ def version_summary(histories: Mapping[str, DataFrame]) -> DataFrame:
     """Per resource: total, current and closed versions, the records that changed, and the most versions of one."""
 
     def summarize(history: DataFrame) -> DataFrame:
-        per_record = history.groupBy("resource_id").agg(F.count("*").alias("versions"), F.count_if("is_current").alias("open"))
+        counts = (F.count("*").alias("versions"), F.count_if("is_current").alias("open"))
+        per_record = history.groupBy("resource_id").agg(*counts)
         return per_record.agg(
             total("versions").alias("total_versions"),
             total("open").alias("current_rows"),

@@ -26,7 +26,8 @@ def readmissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_encounter_match(spark: SparkSession, folder: str) -> DataFrame:
     """Observations that name no encounter, matched to the patient's encounter under way at the time."""
-    return encounters.match_observations(inputs.current(spark, folder, OBSERVATION), inputs.current(spark, folder, ENCOUNTER))
+    observations = inputs.current(spark, folder, OBSERVATION)
+    return encounters.match_observations(observations, inputs.current(spark, folder, ENCOUNTER))
 
 
 def latest_lab_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,8 @@ def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmission_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every inpatient stay scored with its learned risk of a return within thirty days."""
-    return readmission.readmission_risk(inputs.current(spark, folder, PATIENT), inputs.current(spark, folder, ENCOUNTER))
+    current_patients = inputs.current(spark, folder, PATIENT)
+    return readmission.readmission_risk(current_patients, inputs.current(spark, folder, ENCOUNTER))
 
 
 def patient_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,12 @@ from chartlake.plans import audit, gold, runs
 from chartlake.plans.bronze import append_all_bronze
 from chartlake.plans.ingest import ingest
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import merge_new_batches, refresh_silver
+from chartlake.plans.silver import merge_all_new_batches, refresh_silver
 from chartlake.queries import inputs
 from chartlake.reports.star import condition_codes
-from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
-from chartlake.schemas import VERSION_TYPES
+from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, VERSION_FIELDS, Resource
+from chartlake.schemas import VALIDITY_COLUMNS, VERSION_TYPES
+from chartlake.session import scratch_path
 from chartlake.sources.recorded import RecordedSource
 from chartlake.sources.searches import SearchPlan
 from chartlake.sources.store import Store, scratch_store
@@ -55,7 +56,8 @@ def silver_refresh(spark: SparkSession, folder: str, at: datetime = inputs.SILVE
     store = inputs.store_with_patient_history(spark, folder)
     refresh_silver(store, at, folder_tables(spark, folder))
     columns = ("resource_id", "resource_version_id", "fhir_last_updated", *VERSION_TYPES)
-    return union_labelled({resource.name: store.history(resource).read().select(*columns) for resource in RESOURCES}, "resource")
+    histories = {resource.name: store.history(resource).read().select(*columns) for resource in RESOURCES}
+    return union_labelled(histories, "resource")
 
 
 def gold_publish(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
@@ -75,38 +77,40 @@ def metadata_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a recovery: stop with the encounters in Bronze but unmerged, restart, and run once more.
+    """Rehearse a recovery: stop with the last Encounter batch in Bronze but unmerged, restart, and run once more.
 
     Returns every version, with the number of Bronze rows of its record, as an unbroken load gives them.
     """
-    pages = read_table(spark, folder, "raw_pages")
-    stopped = scratch_store(spark)
+    root, pages = scratch_path(spark, "store"), read_table(spark, folder, "raw_pages")
+    stopped = Store(spark, root, [PATIENT, ENCOUNTER])
     land_pages(stopped, pages)
-    append_all_bronze(stopped)
-    merge_new_batches(stopped, PATIENT)
+    encounter_batches = [batch for batch in append_all_bronze(stopped) if batch.resource == ENCOUNTER.name]
+    merge_all_new_batches(stopped, hold_back=encounter_batches[-1:])
 
-    runs.load_pages(Store(spark, stopped.root), pages)
-    store = Store(spark, stopped.root)
+    runs.load_pages(Store(spark, root), pages)
+    store = Store(spark, root)
     runs.load_pages(store, pages)
 
     def versions(resource: Resource) -> DataFrame:
-        copies = require_id(store.bronze(resource).read()).groupBy("resource_id").agg(F.count("*").alias("bronze_copies"))
-        return store.history(resource).read().join(copies, "resource_id").select(
-            "resource_id", "run_id", "resource_version_id", "fhir_last_updated",
-            "effective_from", "effective_to", "is_current", "bronze_copies",
-        )
+        delivered = require_id(store.bronze(resource).read())
+        copies = delivered.groupBy("resource_id").agg(F.count("*").alias("bronze_copies"))
+        history = store.history(resource).read().select("resource_id", "run_id", *VERSION_FIELDS, *VALIDITY_COLUMNS)
+        return history.join(copies, "resource_id")
 
     return union_labelled({resource.name: versions(resource) for resource in RESOURCES}, "resource")
 
 
 def last_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the last-run document from the log and the Gold counts; return it with one row per resource."""
-    tables = {name: record_ids(inputs.bronze(spark, folder, resource), "id") for name, (_, resource) in gold.TABLES.items()}
+    bronze = inputs.all_bronze(spark, folder)
+    # But for the code dimension, each Gold table has one row per record.
+    tables = {name: record_ids(bronze[resource], "id") for name, (_, resource) in gold.TABLES.items()}
     tables["gold_dim_condition_code"] = condition_codes(inputs.current(spark, folder, CONDITION))
     store = scratch_store(spark)
     audit.write_last_run(store, gold.count_gold(tables), read_table(spark, folder, "ingestion_log"))
     return (
         store.last_run.read()
         .select(F.inline("resources"), "completed_at", "gold")
-        .selectExpr("resource", "load_order", "run_id", "pages", "entries", "bronze.rows AS bronze_rows", "completed_at", "gold.*")
+        .withColumn("bronze_rows", F.col("bronze.rows"))
+        .select("resource", "load_order", "run_id", "pages", "entries", "bronze_rows", "completed_at", "gold.*")
     )

@@ -35,7 +35,8 @@ def search_page_limit(
     spark: SparkSession, folder: str, search_date: date = inputs.SEARCH_DATE, max_pages: int = 2
 ) -> DataFrame:
     """How each search ends under a page limit: complete, limited or failed, and at which URL."""
-    return outcomes(_recorded_requests(spark, folder, SearchPlan(search_date, max_pages=max_pages))).drop("api_call_timestamp")
+    requests = _recorded_requests(spark, folder, SearchPlan(search_date, max_pages=max_pages))
+    return outcomes(requests).drop("api_call_timestamp")
 
 
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,22 +13,23 @@ from chartlake.plans.silver import import_history, merge_into
 from chartlake.queries import inputs
 from chartlake.reports.encounters import with_patient_at_start
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
-from chartlake.schemas import BOOKKEEPING_COLUMNS, VERSION_TYPES
+from chartlake.schemas import VALIDITY_COLUMNS, VERSION_TYPES
 from chartlake.sources.store import scratch_store
 from chartlake.sources.tables import read_table
 
 ADDRESS_COLUMNS = ("city", "state", "country", "postal_code")
-VALIDITY_COLUMNS = ("effective_from", "effective_to", "is_current")
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze patient rows that have an id, with white space stripped from their text."""
-    return clean(inputs.bronze(spark, folder, PATIENT)).select(*PATIENT.flat_columns, "raw_json", "extraction_timestamp")
+    rows = clean(inputs.bronze(spark, folder, PATIENT))
+    return rows.select(*PATIENT.flat_columns, "raw_json", "extraction_timestamp")
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The newest delivered row of each observation, across overlapping, late and repeated deliveries."""
-    return inputs.current(spark, folder, OBSERVATION).select(*OBSERVATION.flat_columns, "raw_json", "extraction_timestamp")
+    rows = inputs.current(spark, folder, OBSERVATION)
+    return rows.select(*OBSERVATION.flat_columns, "raw_json", "extraction_timestamp")
 
 
 def canonical_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def canonical_hash(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*CONDITION.flat_columns)
         .agg(F.count("*").alias("row_count"), F.min("extraction_timestamp").alias("first_extracted"))
     )
-    fingerprint = hashing.canonical_hash(contents.schema, ignore=(*BOOKKEEPING_COLUMNS, "row_count", "first_extracted"))
+    fingerprint = hashing.canonical_hash(contents.schema, ignore=("row_count", "first_extracted"))
     return contents.select(*CONDITION.flat_columns, fingerprint.alias("version_hash"), "row_count", "first_extracted")
 
 

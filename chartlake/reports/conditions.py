@@ -17,8 +17,9 @@ def with_code_key(conditions: DataFrame) -> DataFrame:
     conditions = materialize(conditions.selectExpr("resource_id AS condition_id", "patient_id", *CODE_COLUMNS))
     dimension = dim_condition_code(conditions)
     rows_per_code = dimension.groupBy("code").agg(F.count("*").alias("code_matches"))
-    keyed = lookup(conditions, lookup(dimension, rows_per_code, ["code"]), CODE_COLUMNS, "left")
-    return keyed.selectExpr("condition_id", "patient_id", "code", "condition_code_sk", "coalesce(code_matches, 0) AS code_matches")
+    keys = lookup(dimension, rows_per_code, ["code"])
+    keyed = lookup(conditions, keys, CODE_COLUMNS, "left").fillna(0, "code_matches")
+    return keyed.select("condition_id", "patient_id", "code", "condition_code_sk", "code_matches")
 
 
 def prevalence(patients: DataFrame, conditions: DataFrame) -> DataFrame:

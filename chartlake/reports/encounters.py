@@ -104,9 +104,9 @@ def follow_stays(encounters: DataFrame, hours: int = READMISSION_HOURS) -> DataF
     `earlier_stays` counts the patient's other stays that had begun by the discharge.
     """
     # An admission at the very moment of a discharge sorts before it, so it does not count as following.
-    moments = stays(encounters).selectExpr("*", "stack(2, admitted_at, false, discharged_at, true) AS (at, is_discharge)")
+    moments = "stack(2, admitted_at, false, discharged_at, true) AS (at, is_discharge)"
     linked = scan(
-        moments,
+        stays(encounters).selectExpr("*", moments),
         ["patient_id"],
         ["at", "is_discharge", "encounter_id"],
         sums={"admissions": F.expr("int(NOT is_discharge)")},
@@ -150,7 +150,8 @@ def match_observations(observations: DataFrame, encounters: DataFrame) -> DataFr
     """
     unassigned = (
         observations.where("encounter_id IS NULL")
-        .select(F.col("resource_id").alias("observation_id"), "patient_id", instant("effective_datetime").alias("observed_at"))
+        .withColumn("observed_at", instant("effective_datetime"))
+        .selectExpr("resource_id AS observation_id", "patient_id", "observed_at")
         .dropna()
     )
     matched = match_intervals(

@@ -17,8 +17,10 @@ QUANTILE_ACCURACY = 2000
 
 def quantities(observations: DataFrame) -> DataFrame:
     """The quantity observations with `observation_id`, `value_num` and `observed_at`; the last two may be null."""
-    return observations.where("value_type = 'Quantity'").withColumns(
-        {"observation_id": F.col("resource_id"), "value_num": number("value"), "observed_at": instant("effective_datetime")}
+    return (
+        observations.where("value_type = 'Quantity'")
+        .withColumnRenamed("resource_id", "observation_id")
+        .withColumns({"value_num": number("value"), "observed_at": instant("effective_datetime")})
     )
 
 
@@ -95,7 +97,9 @@ def monthly_stats(observations: DataFrame) -> DataFrame:
     values = scan(tallies.where("value_num IS NOT NULL"), month, ["value_num"], sums={"up_to": F.col("results")})
     middle = lookup(values, totals, month).where("2 * (up_to - results) <= result_count AND 2 * up_to >= result_count")
     return middle.groupBy(*month).agg(
-        *(F.max(name).alias(name) for name in totals.columns if name not in month), F.avg("value_num").alias("median_value")
+        *(
+            F.max(name).alias(name) for name in totals.columns if name not in month
+        ), F.avg("value_num").alias("median_value")
     )
 
 

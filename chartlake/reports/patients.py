@@ -77,13 +77,11 @@ def duplicate_clusters(patients: DataFrame) -> DataFrame:
     Two records match if they share full name and birth date, or given name and phone; names compare
     lower-cased. A record is linked only to the lowest id that shares such a key, never to all of them.
     """
-    records = materialize(
-        patients.selectExpr("resource_id AS node", "lower(full_name) AS name", "birth_date", "lower(given_name) AS given", "phone")
-    )
+    names = (F.lower(name).alias(name) for name in ("full_name", "given_name"))
+    records = materialize(patients.select(F.col("resource_id").alias("node"), *names, "birth_date", "phone"))
     key = ["rule", "name", "detail"]
-    keyed = records.selectExpr("node AS a", f"stack(2, 1, name, birth_date, 2, given, phone) AS ({', '.join(key)})").where(
-        "name != '' AND detail != ''"
-    )
+    keys = "stack(2, 'birth', full_name, birth_date, 'phone', given_name, phone) AS (rule, name, detail)"
+    keyed = records.selectExpr("node AS a", keys).where("name != '' AND detail != ''")
     shared = keyed.groupBy(*key).agg(F.min("a").alias("b"), F.count("*").alias("records")).where("records > 1")
     roots = connected_components(lookup(keyed, shared, key))
     sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))

@@ -32,9 +32,10 @@ class RecordedSource:
 
         requested = F.lit(True) if plan.max_pages is None else F.col("step") < plan.max_pages
         state = F.when(~requested, "pending").when(F.col("answer").isNull(), "failed").otherwise("answered")
+        only_if_requested = {name: F.when(requested, F.col(name)) for name in ("answer", "requested_at")}
         requests = materialize(
             lookup(reached, urls, ["node"], "left")
-            .withColumns({"state": state, **{name: F.when(requested, F.col(name)) for name in ("answer", "requested_at")}})
+            .withColumns({"state": state, **only_if_requested})
             .selectExpr(*SEARCH_KEY, "step AS page_no", "node AS api_url", "state", "requested_at", "answer.*")
             .drop("next_url")
         )

@@ -30,4 +30,5 @@ def log_records(lines: DataFrame) -> DataFrame:
         **{layer: F.col(f"_record.{layer}") for layer in ("bronze", "silver_current", "silver_scd2")},
         **{name: instant(Node(f"_record.{name}").text()) for name in ("api_call_timestamp", "saved_timestamp")},
     }
-    return with_parsed(lines, "_record", "line", LOG_RECORD).where("_record IS NOT NULL").withColumns(members).drop("_record")
+    parsed = with_parsed(lines, "_record", "line", LOG_RECORD)
+    return parsed.where("_record IS NOT NULL").withColumns(members).drop("_record")

@@ -10,10 +10,10 @@ from datetime import date
 from typing import NamedTuple, Protocol
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.times import utc_text
+from chartlake.functions.times import MICROS_PER_DAY, utc_text
 from chartlake.operators.frames import total
 from chartlake.operators.pages import COUNT_PARAMETER, SINCE_PARAMETER
 from chartlake.resources import RESOURCES, Resource
@@ -71,9 +71,9 @@ def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int = 1) ->
     since = F.date_sub(F.lit(plan.search_date.isoformat()).cast("date"), days)
     time_slice = F.col("time_slice")
 
-    def boundary(number):
-        days_since_epoch = F.unix_date(since) + (days + 1) * number / time_slices
-        return utc_text(F.timestamp_seconds(F.round(days_since_epoch * 86400)))
+    def boundary(number: Column) -> Column:
+        elapsed = F.floor((days + 1) * number * MICROS_PER_DAY / time_slices)
+        return utc_text(F.timestamp_micros(F.unix_date(since) * MICROS_PER_DAY + elapsed))
 
     lower = F.when(time_slice == 0, since.cast("string")).otherwise(boundary(time_slice))
     upper = F.when(time_slice < time_slices - 1, boundary(time_slice + 1))
@@ -98,7 +98,8 @@ def outcomes(requests: DataFrame) -> DataFrame:
     `pending_url` is the URL at which a failed or limited search stopped.
     """
     answered = F.col("state") == "answered"
-    outcome = "CASE WHEN bool_or(state = 'failed') THEN 'failed' WHEN bool_or(state = 'pending') THEN 'limited' ELSE 'complete' END"
+    outcome = """CASE WHEN bool_or(state = 'failed') THEN 'failed'
+        WHEN bool_or(state = 'pending') THEN 'limited' ELSE 'complete' END"""
     return requests.groupBy(*SEARCH_KEY).agg(
         F.expr(outcome).alias("outcome"),
         F.count_if(answered).alias("pages"),

@@ -1,67 +1,65 @@
 """Feeds derived from arriving Bronze rows. They use no watermark, so no row is ever too late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.functions.times import utc_hour
-from chartlake.operators.frames import constant_rows, union_all
+from chartlake.operators.frames import total, union_all
 from chartlake.operators.records import clean, update_instant
 from chartlake.resources import Resource
-from chartlake.sources.files import Folder
 from chartlake.sources.store import Store
-from chartlake.sources.stored import ReplacedTable
-from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
+from chartlake.sources.stored import AppendTable, ReplacedTable
+from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start, write_once
 
-VERSION_FEED = "resource_id string, resource_version_id string, updated_at timestamp"
-HOURLY_UPDATES = (
+_VERSIONS = "resource_id string, resource_version_id string, updated_at timestamp"
+_HOURLY_UPDATES = (
     "hour_start timestamp, class_code string, delivered_rows bigint, encounter_count bigint, last_extracted timestamp"
 )
 
 
-def emit_versions(store: Store, resource: Resource, bronze: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append each version of a record to the resource's change feed once, when it is first delivered."""
-    versions = clean(bronze).select("resource_id", "resource_version_id", update_instant().alias("updated_at"))
-    writer = versions.dropDuplicates().writeStream.format("parquet").option("path", _feed_path(store, resource))
-    return start(writer, store, f"{resource.name.lower()}_versions", trigger)
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch in which it first appears. Needs update mode.
 
+    `dropDuplicates` would send all copies of a row to one task; an aggregation combines them before the
+    shuffle. Within a stream the current timestamp is the micro-batch's own, also when that is replayed.
+    """
+    sightings = rows.groupBy(*rows.columns).agg(F.expr("min(now()) = max(now()) AS _in_one_batch_only"))
+    return sightings.where("_in_one_batch_only").select(*rows.columns)
 
-def read_versions(store: Store, resource: Resource) -> DataFrame:
-    """Everything that `emit_versions` has emitted."""
-    path = _feed_path(store, resource)
-    if not Folder(store.spark, path).exists():
-        return constant_rows(store.spark, [], VERSION_FEED)
-    return store.spark.read.schema(VERSION_FEED).parquet(path)
 
+def version_feed(store: Store, resource: Resource) -> AppendTable:
+    return AppendTable(store.spark, f"{store.root}/live/{resource.name.lower()}_versions", _VERSIONS)
 
-def track_hourly_updates(store: Store, encounters: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep `hourly_updates` current: deliveries and distinct encounters per hour of update time and class.
 
-    A stream cannot count distinct values directly, so first sightings are picked out and then counted.
-    """
-    delivered = (
-        clean(encounters)
-        .select(utc_hour(update_instant()).alias("hour_start"), "class_code", "resource_id", "extraction_timestamp")
-        .where("hour_start IS NOT NULL")
-    )
-    first_sightings = delivered.drop("extraction_timestamp").dropDuplicates()
-    figures = (
-        union_all([delivered.drop("resource_id"), first_sightings])
-        .groupBy("hour_start", "class_code")
-        .agg(
-            F.count_if(F.isnull("resource_id")).alias("delivered_rows"),
-            F.count("resource_id").alias("encounter_count"),
-            F.max("extraction_timestamp").alias("last_extracted"),
-        )
-    )
-    table = hourly_updates(store)
-    writer = figures.writeStream.outputMode("complete").foreachBatch(lambda rows, batch_id: table.write(rows))
-    return start(writer, store, "hourly_updates", trigger)
+def emit_versions(
+    store: Store, resource: Resource, bronze: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append each version of a record to the resource's `version_feed` once, when it is first delivered."""
+    versions = clean(bronze).select("resource_id", "resource_version_id", update_instant().alias("updated_at"))
+    append = partial(write_once, version_feed(store, resource))
+    writer = first_sightings(versions).writeStream.outputMode("update").foreachBatch(append)
+    return start(writer, store, f"{resource.name.lower()}_versions", trigger)
 
 
 def hourly_updates(store: Store) -> ReplacedTable:
-    return ReplacedTable(store.spark, f"{store.root}/live/hourly_updates", HOURLY_UPDATES)
+    return ReplacedTable(store.spark, f"{store.root}/live/hourly_updates", _HOURLY_UPDATES)
 
 
-def _feed_path(store: Store, resource: Resource) -> str:
-    return f"{store.root}/live/{resource.name.lower()}_versions"
+def track_hourly_updates(store: Store, encounters: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Keep `hourly_updates` current: deliveries and distinct encounters per hour of update time and class."""
+    hour = ["hour_start", "class_code"]
+    dated = clean(encounters).withColumn("hour_start", utc_hour(update_instant())).where("hour_start IS NOT NULL")
+    deliveries = dated.selectExpr(*hour, "1 AS delivered_rows", "extraction_timestamp AS last_extracted")
+    newcomers = first_sightings(dated.select(*hour, "resource_id")).selectExpr(*hour, "1 AS encounter_count")
+    table = hourly_updates(store)
+
+    def add(increments: DataFrame, batch_id: int) -> None:
+        counts = (total(name).alias(name) for name in ("delivered_rows", "encounter_count"))
+        so_far = union_all([increments, table.read()]).groupBy(*hour)
+        write_once(table, so_far.agg(*counts, F.max("last_extracted").alias("last_extracted")), batch_id)
+
+    writer = union_all([deliveries, newcomers]).writeStream.outputMode("update").foreachBatch(add)
+    return start(writer, store, "hourly_updates", trigger)

@@ -45,6 +45,10 @@ def start(writer: DataStreamWriter, store: Store, name: str, trigger: Trigger) -
             conf.unset(key)
 
 
-def has_micro_batch(table: AppendTable, batch_id: int) -> bool:
-    """Whether a table has taken this micro-batch. After a failure, Spark offers the last one again."""
-    return any(write.notes.get("micro_batch") == batch_id for write in table.writes()[-1:])
+def write_once(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+    """Write a micro-batch's rows unless the table has them. After a failure, Spark offers the last one again."""
+    if any(write.notes.get("micro_batch") == batch_id for write in table.writes()[-1:]):
+        # The stream's state moves on only if the rows are computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.write(rows, micro_batch=batch_id)

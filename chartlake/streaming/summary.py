@@ -18,7 +18,7 @@ from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Reso
 from chartlake.session import materialize
 from chartlake.sources.store import Store
 from chartlake.sources.stored import AppendTable, ReplacedTable
-from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, has_micro_batch, start
+from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start, write_once
 
 _COUNTED_AS = dict(zip((ENCOUNTER.name, OBSERVATION.name, CONDITION.name), COUNT_COLUMNS))
 _RECORD = ["resource", "resource_id"]
@@ -27,19 +27,19 @@ _PATIENT = f"struct<{', '.join(f'{name}: string' for name in SUMMARY_ATTRIBUTES)
 _TOTALS = f"patient_id string, patient {_PATIENT}, {', '.join(f'{name} bigint' for name in COUNT_COLUMNS)}"
 
 
-def maintain_summary(store: Store, bronze: Mapping[Resource, DataFrame], trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def maintain_summary(
+    store: Store, bronze: Mapping[Resource, DataFrame], trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Update the stored summary after each micro-batch of the four Bronze streams."""
-    deliveries = union_labelled({resource.name: _deliveries(resource, rows) for resource, rows in bronze.items()}, "resource")
-    newest = deliveries.groupBy(*_RECORD).agg(F.max("delivery").alias("delivery"))
+    deliveries = {resource.name: _deliveries(resource, rows) for resource, rows in bronze.items()}
+    newest = union_labelled(deliveries, "resource").groupBy(*_RECORD).agg(F.max("delivery").alias("delivery"))
     ledger, totals = _ledger(store), _totals(store)
 
     def update(touched: DataFrame, batch_id: int) -> None:
         touched = materialize(touched)
-        if not has_micro_batch(ledger, batch_id):
-            ledger.write(_ledger_entries(touched, ledger.read()), micro_batch=batch_id)
-        if not has_micro_batch(totals, batch_id):
-            entries = ledger.read_writes(ledger.writes()[-1:])
-            totals.write(_new_totals(totals.read(), touched, entries), micro_batch=batch_id)
+        write_once(ledger, _ledger_entries(touched, ledger.read()), batch_id)
+        entries = ledger.read_writes(ledger.writes()[-1:])
+        write_once(totals, _new_totals(totals.read(), touched, entries), batch_id)
 
     writer = newest.select(*_RECORD, "delivery.patient_id", "delivery.patient").writeStream.outputMode("update")
     return start(writer.foreachBatch(update), store, "patient_summary", trigger)
@@ -82,8 +82,6 @@ def _new_totals(totals: DataFrame, touched: DataFrame, entries: DataFrame) -> Da
     changes = entries.selectExpr(
         "patient_id", *(f"if(resource = '{resource}', change, 0) AS {name}" for resource, name in _COUNTED_AS.items())
     )
-    return (
-        union_all([totals, patients, changes])
-        .groupBy("patient_id")
-        .agg(F.coalesce(F.max("arrived"), F.max("patient")).alias("patient"), *(total(name).alias(name) for name in COUNT_COLUMNS))
-    )
+    patient = F.coalesce(F.max("arrived"), F.max("patient")).alias("patient")
+    counts = (total(name).alias(name) for name in COUNT_COLUMNS)
+    return union_all([totals, patients, changes]).groupBy("patient_id").agg(patient, *counts)

@@ -16,10 +16,20 @@ import pyarrow.parquet as pq
 from chartlake.resources import ENCOUNTER, PATIENT, RESOURCES, Resource
 from chartlake.schemas import INPUT_TABLES
 
-IDS = [*map(str, range(1, 15)), "01", " 1", "a", "A", "é", "😀", "￿"]
-BAD_IDS = [None, "", "　"]
+IDS = [*map(str, range(1, 15)), "01", " 1", "a", "A", "é", "😀", "\uffff"]
+BAD_IDS = [None, "", "\u3000"]
 TEXTS = [None, "", " ", "Elm", "elm", "\tElm\n", "Öl", "😀", "a||b", 'say "x"']
-TIMES = [None, "", "junk", "2025-02-30", "2025", "2025-03", "1969-12-31T23:59:59.5Z", "2025-03-09", " 2025-03-09T00:00:00"]
+TIMES = [
+    None,
+    "",
+    "junk",
+    "2025-02-30",
+    "2025",
+    "2025-03",
+    "1969-12-31T23:59:59.5Z",
+    "2025-03-09",
+    " 2025-03-09T00:00:00",
+]
 TIMES += ["2025-03-09T09:00:00+09:00", "2025-03-08T23:59:59.9999999Z", "2025-03-10T20:00:00-05:00", "2025-04-08"]
 NUMBERS = [None, "", "1", "1.0", " 2 ", "+7", "-0.5", "1.5e2", "1e999", "<5", "12,5", "3", "3"]
 CHOICES = {
@@ -94,7 +104,9 @@ class OddTables(random.Random):
 
     def concept(self):
         coding = self.some(system=TEXTS, code=TEXTS, display=TEXTS)
-        return self.choice([self.some(coding=[[coding], [coding, {}], [], ["x"], coding], text=TEXTS)] * 4 + ["text", None])
+        return self.choice(
+            [self.some(coding=[[coding], [coding, {}], [], ["x"], coding], text=TEXTS)] * 4 + ["text", None]
+        )
 
     def measurement(self) -> dict:
         values = {
@@ -104,7 +116,9 @@ class OddTables(random.Random):
             "valueBoolean": [True, False, None],
             "valueInteger": [0, -3, None],
         }
-        return {"code": self.concept()} | {name: self.choice(values[name]) for name in self.sample(list(values), self.randrange(3))}
+        return {"code": self.concept()} | {
+            name: self.choice(values[name]) for name in self.sample(list(values), self.randrange(3))
+        }
 
     def document(self, resource: str) -> dict:
         references = [{"reference": f"Patient/{self.choice(IDS)}"}] * 4 + [{"reference": "Patient/"}, "Patient/1", None]
@@ -130,7 +144,10 @@ class OddTables(random.Random):
 
     def bundle(self, resource: str, urls: list[str]) -> str:
         documents = (self.document(resource) for _ in range(self.randrange(9)))
-        listed = [self.choice([{"fullUrl": "u", "resource": each}] * 4 + [each, each | {"resource": {}}]) for each in documents]
+        listed = [
+            self.choice([{"fullUrl": "u", "resource": each}] * 4 + [each, each | {"resource": {}}])
+            for each in documents
+        ]
         links = [self.some(relation=["next", "next", "self"], url=urls) for _ in range(self.randrange(3))]
         return self.damaged(self.some(link=[links], entry=[listed + listed[:1]] * 9 + [None]))
 
@@ -157,7 +174,11 @@ class OddTables(random.Random):
 
     def responses(self) -> list[dict]:
         later = [f"page-{number}" for number in range(9)]
-        first = [f"https://{n}.example/{each.name}?_count=50&_lastUpdated=ge2025-03-13" for n in range(4) for each in RESOURCES]
+        first = [
+            f"https://{n}.example/{each.name}?_count=50&_lastUpdated=ge2025-03-13"
+            for n in range(4)
+            for each in RESOURCES
+        ]
         return [
             {
                 "request_url": url,
@@ -177,16 +198,24 @@ class OddTables(random.Random):
             flat = {name: self.choice(CHOICES.get(name, TEXTS)) for name in resource.flat_columns}
             if resource != PATIENT and number % 2:
                 flat["resource_id"] = f"once-{number}"
-            flat |= {"resource_type": resource.name, "raw_json": self.damaged({"n": number} | self.document(resource.name))}
+            flat |= {
+                "resource_type": resource.name,
+                "raw_json": self.damaged({"n": number} | self.document(resource.name)),
+            }
             for day in self.choices(range(8, 13), k=self.choice([1, 1, 3])):
-                times = dict.fromkeys(("extraction_timestamp", "api_call_timestamp", "saved_timestamp", "load_timestamp"), march(day))
+                times = dict.fromkeys(
+                    ("extraction_timestamp", "api_call_timestamp", "saved_timestamp", "load_timestamp"), march(day)
+                )
                 rows.append(flat | times | {"api_url_or_params": "{}", "run_id": f"day-{day}"})
         return rows
 
     def history(self, patients: list[dict]) -> list[dict]:
         versions = {}
         for row in map(stripped, self.sample(patients, 70)):
-            parts = (str(row[name]).lower() if isinstance(row[name], bool) else row[name] or "" for name in PATIENT.flat_columns)
+            parts = (
+                str(row[name]).lower() if isinstance(row[name], bool) else row[name] or ""
+                for name in PATIENT.flat_columns
+            )
             version_hash = self.choice([hashlib.sha256("||".join(parts).encode()).hexdigest()] * 5 + [""])
             start = march(self.choice([-300, -300, -200, 1, 7]))
             row |= {
@@ -221,6 +250,8 @@ class OddTables(random.Random):
     def events(self) -> list[dict]:
         times = [None, *(march(day) for day in (3, 3, 9.99999, 10, 17, 24, 31))]
         return [
-            {"event_id": self.randrange(9)} | self.some(user_id=[1, 2, 3, None], ts=times, event_type=["a", "A", "", None])
+            {"event_id": self.randrange(9)} | self.some(
+                user_id=[1, 2, 3, None], ts=times, event_type=["a", "A", "", None]
+            )
             for _ in range(120)
         ]

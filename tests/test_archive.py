@@ -32,7 +32,9 @@ def test_an_archive_of_one_endpoint_needs_no_endpoint_in_its_names(spark, tmp_pa
     path = tmp_path / "observation/2025/01/01/bundle_20250101T000000Z_p0033.json"
     path.parent.mkdir(parents=True)
     path.write_text(json.dumps({"api_url": "u", "saved_timestamp": day(0).isoformat(), "bundle": {}}, indent=2))
-    assert values(read_archive(spark, str(tmp_path)), "resource", "run_id", "slice_no", "page_no", "saved_timestamp") == [
+    assert values(
+        read_archive(spark, str(tmp_path)), "resource", "run_id", "slice_no", "page_no", "saved_timestamp"
+    ) == [
         ("Observation", "20250101T000000Z", 0, 33, day(0))
     ]
 

@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chartlake.models.coding import suggest_codes
 from chartlake.models.readmission import readmission_risk
@@ -49,7 +48,9 @@ def test_distinct_counts_are_exact_while_small(spark, folder):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
-    rows = spark.range(200_000).selectExpr("string(id) AS resource_id", "'c' AS code", "if(id = 0, '', NULL) AS patient_id")
+    rows = spark.range(200_000).selectExpr(
+        "string(id) AS resource_id", "'c' AS code", "if(id = 0, '', NULL) AS patient_id"
+    )
     [(_, _, patients, observations)] = values(estimated_reach(rows))
     assert patients == 1 and observations == pytest.approx(200_000, rel=0.03)
     assert values(estimated_reach(rows.union(rows).repartition(3))) == [("c", 400_000, 1, observations)]
@@ -57,7 +58,8 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
 
 
 def test_frequent_keys_among_many_rare_ones(spark):
-    key = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' WHEN id % 3 = 0 THEN NULL ELSE string(id) END"
+    key = """CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom'
+        WHEN id % 3 = 0 THEN NULL ELSE string(id) END"""
     rows = spark.range(300_000).selectExpr("string(id) AS resource_id", f"{key} AS code")
     [(_, value, estimate, total)] = values(frequent_keys(rows, ["code", "resource_id"]))
     assert (value, total) == ("often", 300_000) and abs(estimate - 3000) <= 0.0025 * total
@@ -65,10 +67,14 @@ def test_frequent_keys_among_many_rare_ones(spark):
 
 def test_frequent_keys_of_the_feed(spark, folder):
     rows = exact(folder, "SELECT patient_id, encounter_id, code FROM clean_observation")
-    counts = Counter(pair for row in rows for pair in zip(("patient_id", "encounter_id", "code"), row) if pair[1] is not None)
+    counts = Counter(
+        pair for row in rows for pair in zip(("patient_id", "encounter_id", "code"), row) if pair[1] is not None
+    )
     found = {row[:2]: row[2] for row in values(quality.approx_frequent_keys(spark, str(folder)))}
     assert {key for key, count in counts.items() if count >= 0.01 * len(rows)} <= set(found)
-    assert all(counts[key] >= 0.005 * len(rows) and abs(found[key] - counts[key]) <= 0.0025 * len(rows) for key in found)
+    assert all(
+        counts[key] >= 0.005 * len(rows) and abs(found[key] - counts[key]) <= 0.0025 * len(rows) for key in found
+    )
 
 
 def test_quantiles_are_near_their_positions(spark, folder):
@@ -87,9 +93,12 @@ def test_quantiles_are_near_their_positions(spark, folder):
 
 def test_readmission_risk_ranks_held_out_stays(spark, folder):
     scored = analytics.readmission_risk(spark, str(folder))
-    statement = f"SELECT encounter_id, readmitted, sha256(patient_id) < '4' AS held_out FROM ({sql.statements()['readmissions']})"
+    stays = sql.statements()["readmissions"]
+    statement = f"SELECT encounter_id, readmitted, sha256(patient_id) < '4' AS held_out FROM ({stays})"
     assert_matches_sql(scored.drop("risk"), statement, folder)
-    returned, stayed_home = (values(scored.where(f"held_out AND readmitted = {flag}"), "risk") for flag in (True, False))
+    returned, stayed_home = (
+        values(scored.where(f"held_out AND readmitted = {flag}"), "risk") for flag in (True, False)
+    )
     assert np.mean(np.sign(np.subtract.outer(returned, stayed_home)) + 1) / 2 >= 0.65
     assert np.mean(returned + stayed_home) == pytest.approx(len(returned) / len(returned + stayed_home), abs=0.1)
 

@@ -4,7 +4,6 @@ from datetime import UTC, date, datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from chartlake.functions import text, times
 from chartlake.functions.hashing import canonical_hash, joined_hash
@@ -30,14 +29,14 @@ def test_white_space_is_what_python_strips():
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(text.WHITE_SPACE + "a~!\x00\x7fé​😀", max_size=6), min_size=40, max_size=40))
+@given(st.lists(st.text(text.WHITE_SPACE + "a~!\x00\x7fé\u200b😀", max_size=6), min_size=40, max_size=40))
 def test_both_ways_of_stripping_agree_with_python(spark, texts):
     for strip in (text.strip, text.strip_column):
         assert apply(spark, strip, [*texts, None]) == [*map(str.strip, texts), None]
 
 
 def test_number(spark):
-    readable = {"7": 7.0, "+7": 7.0, "　-1.50\n": -1.5, "1.5e2": 150.0, ".5": 0.5, "5.": 5.0}
+    readable = {"7": 7.0, "+7": 7.0, "\u3000-1.50\n": -1.5, "1.5e2": 150.0, ".5": 0.5, "5.": 5.0}
     junk = ["", "<5", "12,5", "1d", "0x1p3", "NaN", "Infinity", "1e999", "-1e999", ".", "1e", "٣", None]
     check(spark, text.number, readable | dict.fromkeys(junk))
 
@@ -81,7 +80,9 @@ def test_instant(spark):
 
 def test_calendar_is_utc_in_any_session(spark):
     def of_instant(function):
-        return apply(spark, lambda name: function(times.instant(name)), ["2025-03-14T23:59:07.9Z", "1969-12-31T23:30:00.5Z"])
+        return apply(
+            spark, lambda name: function(times.instant(name)), ["2025-03-14T23:59:07.9Z", "1969-12-31T23:30:00.5Z"]
+        )
 
     assert of_instant(times.utc_date) == [date(2025, 3, 14), date(1969, 12, 31)]
     assert of_instant(times.utc_hour) == [utc(2025, 3, 14, 23), utc(1969, 12, 31, 23)]

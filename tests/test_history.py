@@ -12,8 +12,9 @@ from chartlake.operators.history import MergeRule, merge
 from chartlake.resources import PATIENT
 from tests.helpers import bronze_of, day, values
 
-ROWS = "id int, content string, updated int, serial int, batch timestamp"
-VERSIONS = "id int, content string, updated int, serial int, effective_from timestamp, effective_to timestamp, is_current boolean"
+RECORD = "id int, content string, updated int, serial int"
+ROWS = f"{RECORD}, batch timestamp"
+VERSIONS = f"{RECORD}, effective_from timestamp, effective_to timestamp, is_current boolean"
 COLUMNS = [column.split()[0] for column in VERSIONS.split(", ")]
 
 
@@ -76,10 +77,20 @@ def rule(recency_is_compared: bool) -> MergeRule:
 def test_many_batches_in_one_pass_equal_one_after_another(spark, recency_is_compared, has_history):
     stored, rows = random_case(recency_is_compared)
     start = constant_rows(spark, stored, VERSIONS) if has_history else None
-    merged = merge(start, constant_rows(spark, rows * 2, ROWS).repartition(5), rule(recency_is_compared), F.col("batch"))
+    merged = merge(
+        start, constant_rows(spark, rows * 2, ROWS).repartition(5), rule(recency_is_compared), F.col("batch")
+    )
     assert Counter(values(merged, *COLUMNS)) == merge_by_loop(stored if has_history else [], rows)[0]
 
 
+def test_a_sparse_merge_gives_the_same_history(spark):
+    stored, rows = random_case(True)
+    few = [row for row in rows if row["id"] < 30]
+    start, batches = constant_rows(spark, stored, VERSIONS), constant_rows(spark, few, ROWS)
+    merged = merge(start, batches, rule(True), F.col("batch"), sparse=True)
+    assert Counter(values(merged, *COLUMNS)) == merge_by_loop(stored, few)[0]
+
+
 def test_one_batch_and_its_preview(spark):
     stored, rows = random_case(False, batches=1)
     start, batch = constant_rows(spark, stored, VERSIONS), constant_rows(spark, rows, ROWS)
@@ -130,7 +141,9 @@ def test_a_computed_hash_ignores_lineage_and_tolerates_new_columns(spark):
 
 
 def test_null_and_empty_text_differ_by_columns_but_not_by_hash(spark):
-    rows = bronze_of(spark, PATIENT, {"resource_id": "1"}, {"resource_id": "1", "city": "", "extraction_timestamp": day(1)})
+    rows = bronze_of(
+        spark, PATIENT, {"resource_id": "1"}, {"resource_id": "1", "city": "", "extraction_timestamp": day(1)}
+    )
     assert merge(None, rows, history.by_columns(PATIENT), F.col("extraction_timestamp")).count() == 2
     assert merge(None, rows, history.by_hash(PATIENT), F.col("extraction_timestamp")).count() == 1
 
@@ -139,17 +152,34 @@ def test_an_adopted_row_gives_way_to_an_identical_delivery(spark):
     plain = spark.sql("SELECT * FROM VALUES ('1', 'Elm'), ('2', 'Oak') AS t(resource_id, city)")
     batch = plain.where("resource_id = '1'")
     merged = merge(history.adopt(plain, day(0)), batch, history.for_table(batch), day(1))
-    assert values(merged, "resource_id", F.length("version_hash"), "is_current") == [("1", 0, False), ("1", 64, True), ("2", 0, True)]
+    assert values(merged, "resource_id", F.length("version_hash"), "is_current") == [
+        ("1", 0, False),
+        ("1", 64, True),
+        ("2", 0, True),
+    ]
 
 
 def test_reading_the_past(spark):
-    periods = [("gap", 0, 5), ("gap", 6, None), ("overlap", 0, None), ("overlap", 4, 9), ("starts", 5, None), ("late", 6, None)]
+    periods = [
+        ("gap", 0, 5),
+        ("gap", 6, None),
+        ("overlap", 0, None),
+        ("overlap", 4, 9),
+        ("starts", 5, None),
+        ("late", 6, None),
+    ]
     stored = constant_rows(
         spark,
-        ({"resource_id": key, "effective_from": day(start), "effective_to": end and day(end)} for key, start, end in periods),
+        (
+            {"resource_id": key, "effective_from": day(start), "effective_to": end and day(end)}
+            for key, start, end in periods
+        ),
         "resource_id string, version_hash string, effective_from timestamp, effective_to timestamp",
     )
-    assert values(history.as_of(stored, day(5)), "resource_id", "effective_from") == [("overlap", day(4)), ("starts", day(5))]
+    assert values(history.as_of(stored, day(5)), "resource_id", "effective_from") == [
+        ("overlap", day(4)),
+        ("starts", day(5)),
+    ]
     assert values(history.changes_since(stored, day(5)), "resource_id", "change") == [
         ("gap", "insert"),
         ("late", "insert"),

@@ -10,7 +10,7 @@ from chartlake.plans import audit, gold, runs
 from chartlake.plans.batches import batches_in
 from chartlake.plans.bronze import append_bronze
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import refresh_silver
+from chartlake.plans.silver import merge_new_batches, refresh_silver
 from chartlake.resources import ENCOUNTER, PATIENT, Resource
 from chartlake.sources.runlog import log_records
 from chartlake.sources.store import Store
@@ -47,14 +47,26 @@ def test_full_refresh_writes_every_layer_and_can_be_repeated(spark, store):
     summary = values(runs.full_refresh(store, pages), "patient_id", "city", "encounter_count", "condition_count")
     assert summary == [("p1", "Oak", 0, 0), ("p2", "Ash", 1, 0)]
     assert patient_versions(store) == PATIENT_VERSIONS
-    assert values(spark.sql("SELECT * FROM gold_vw_encounters_by_patient"), "patient_id", "encounter_id") == [("p2", "e1")]
+    assert values(
+        spark.sql("SELECT * FROM gold_vw_encounters_by_patient"), "patient_id", "encounter_id"
+    ) == [("p2", "e1")]
     assert values(store.gold_log.read(), "dim_patient", "fact_encounter", "fact_condition") == [(2, 2, 0)]
 
     log = log_records(store.ingestion_log.read()).where("resource = 'Patient'")
-    counts = log.selectExpr("run_id", "entries", "bronze.rows AS b", "silver_current.rows AS c", "silver_scd2.rows AS h")
-    assert values(counts) == [("run-1", 3, 3, 2, 2), ("run-2", 2, 2, 2, 3), ("run-3", 1, 1, 2, 3), ("run-4", 0, 0, 2, 3)]
+    counts = log.selectExpr(
+        "run_id", "entries", "bronze.rows AS b", "silver_current.rows AS c", "silver_scd2.rows AS h"
+    )
+    assert values(counts) == [
+        ("run-1", 3, 3, 2, 2),
+        ("run-2", 2, 2, 2, 3),
+        ("run-3", 1, 1, 2, 3),
+        ("run-4", 0, 0, 2, 3),
+    ]
     [last_run] = [json.loads(path.read_text()) for path in Path(store.last_run.path).rglob("part-*.json")]
-    assert [(each["resource"], each["run_id"]) for each in last_run["resources"]] == [("Patient", "run-4"), ("Encounter", "run-2")]
+    assert [(each["resource"], each["run_id"]) for each in last_run["resources"]] == [
+        ("Patient", "run-4"),
+        ("Encounter", "run-2"),
+    ]
     assert last_run["gold"]["gold_patient_summary"] == 2
 
     loaded = files(store, "raw", "bronze", "silver", "logs/ingestion")
@@ -99,17 +111,40 @@ def test_pages_beyond_a_trial_limit_are_loaded_later_without_reversing_time(spar
 
 def test_batches_with_one_time_are_merged_in_the_order_of_their_runs(spark, store):
     pages = pages_of(
-        spark, page("Patient", 1, bundle(living_in("Oak")), run_id="b"), page("Patient", 1, bundle(living_in("Elm")), run_id="")
+        spark, page("Patient", 1, bundle(living_in("Oak")), run_id="b"), page(
+            "Patient", 1, bundle(living_in("Elm")), run_id=""
+        )
     )
     report = runs.incremental_load(store, pages, PATIENT)
-    assert values(report, "run_id", "opened_versions", "closed_versions", "history_rows") == [("", 1, 0, 1), ("b", 1, 1, 2)]
+    assert values(report, "run_id", "opened_versions", "closed_versions", "history_rows") == [
+        ("", 1, 0, 1),
+        ("b", 1, 1, 2),
+    ]
     assert values(store.find("silver_patient"), "city") == ["Oak"]
 
 
+def test_a_small_batch_leaves_the_other_records_as_they_are(spark, store):
+    everyone = page("Patient", 1, bundle(*(living_in("Elm", f"p{number}") for number in range(30))))
+    report = runs.incremental_load(store, pages_of(spark, everyone, PAGES[1]), PATIENT)
+    assert values(report, "opened_versions", "closed_versions", "current_rows") == [(2, 2, 30), (30, 0, 30)]
+    assert values(store.find("silver_patient"), "city") == ["Ash", *["Elm"] * 28, "Oak"]
+
+
+def test_a_refresh_covers_the_waiting_batches_and_never_goes_back_in_time(spark, store):
+    land_pages(store, pages_of(spark, *PAGES[:2]))
+    append_bronze(store, PATIENT)
+    assert refresh_silver(store, day(5)) == [PATIENT]
+    assert merge_new_batches(store, PATIENT) == []
+    with pytest.raises(ValueError, match="has been merged"):
+        refresh_silver(store, day(4))
+
+
 def test_a_run_that_crosses_midnight_lands_under_two_dates_with_one_batch_time(spark, store):
     late = page("Patient", 0.999, bundle(document("2")), page_no=1, saved_timestamp=day(1.001))
     land_pages(store, pages_of(spark, page("Patient", 0.999, bundle(document("1"))), late))
-    assert {path.name for path in Path(store.raw.path).glob("*/kind=patient/year=2025/month=01/*")} == {"day=01", "day=02"}
+    assert {
+        path.name for path in Path(store.raw.path).glob("*/kind=patient/year=2025/month=01/*")
+    } == {"day=01", "day=02"}
     append_bronze(store, PATIENT)
     assert values(store.find("bronze_patient"), "extraction_timestamp") == [day(1.001)] * 2
 
@@ -117,7 +152,9 @@ def test_a_run_that_crosses_midnight_lands_under_two_dates_with_one_batch_time(s
 def test_a_batch_without_entries_writes_no_file(spark, store):
     land_pages(store, pages_of(spark, PAGES[3]))
     append_bronze(store, PATIENT)
-    assert [batch.bronze for batch in batches_in(store.bronze(PATIENT))] == [{"rows": 0, "columns": [], "current_rows": 0}]
+    assert [batch.bronze for batch in batches_in(store.bronze(PATIENT))] == [
+        {"rows": 0, "columns": [], "current_rows": 0}
+    ]
     assert not [path for path in files(store, "bronze") if path.suffix == ".parquet"]
     assert refresh_silver(store, day(5)) == []
 
@@ -131,7 +168,10 @@ def test_daily_runs_publish_in_a_database(spark, tmp_path):
 
     other_session = spark.newSession()
     assert values(other_session.table("clinic.gold_vw_patient_summary"), "city") == ["Ash", "Oak"]
-    assert values(other_session.table("clinic.meta_ingestion_runs"), "recency_rank", "run_id") == [(1, "run-2"), (2, "run-1")]
+    assert values(other_session.table("clinic.meta_ingestion_runs"), "recency_rank", "run_id") == [
+        (1, "run-2"),
+        (2, "run-1"),
+    ]
     assert values(other_session.table("clinic.meta_version_counts")) == [("Patient", 3, 2, 1)]
     assert gold.list_gold(store).count() == 9
 
@@ -158,4 +198,6 @@ def test_the_command_line_loads_pages_and_answers_sql(spark, store, tmp_path):
     pages_of(spark, *PAGES[:2]).write.parquet(str(tmp_path / "pages"))
     assert run("full-refresh", "--pages", str(tmp_path / "pages")).count() == 2
     assert ("Patient", 3, 2, 1) in values(run("silver", "--at", "2025-02-01"))
-    assert values(run("sql", "SELECT is_current, count(*) FROM silver_patient_scd2 GROUP BY 1")) == [(False, 1), (True, 2)]
+    assert values(
+        run("sql", "SELECT is_current, count(*) FROM silver_patient_scd2 GROUP BY 1")
+    ) == [(False, 1), (True, 2)]

@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import constant_rows, lookup, union_all
+from chartlake.operators.frames import constant_rows, lookup, split_by_keys, union_all
 from chartlake.operators.graphs import connected_components, follow_to_end, walk
 from chartlake.operators.intervals import match_intervals
 from chartlake.operators.ordering import scan, top_of_group
@@ -45,12 +45,16 @@ def test_scan_equals_a_loop(spark, many_partitions, skewed_rows, group):
         return repr([row[name] for name in group])
 
     expected = []
-    for _, members in groupby(sorted(skewed_rows, key=lambda row: (group_of(row), row["at"] or 0, row["id"])), group_of):
+    for _, members in groupby(
+        sorted(skewed_rows, key=lambda row: (group_of(row), row["at"] or 0, row["id"])), group_of
+    ):
         members = list(members)
         for place, row in enumerate(members):
             before = [other["rare"] for other in members[:place] if other["rare"] is not None]
             after = [other["rare"] for other in members[place + 1 :] if other["rare"] is not None]
-            expected.append((row["id"], place + 1, sum(before) + (row["rare"] or 0), ([None] + before)[-1], (after + [None])[0]))
+            expected.append(
+                (row["id"], place + 1, sum(before) + (row["rare"] or 0), ([None] + before)[-1], (after + [None])[0])
+            )
     assert values(scanned, "id", "number", "total", "before", "after") == sorted(expected)
 
 
@@ -61,7 +65,9 @@ def test_scan_spreads_one_group_over_tasks(spark, many_partitions):
 
 
 def test_top_of_group(spark, skewed_rows):
-    tops = top_of_group(constant_rows(spark, skewed_rows, SKEWED), ["key"], F.col("id"), 3, greatest=True, sums={"rows": F.lit(1)})
+    tops = top_of_group(
+        constant_rows(spark, skewed_rows, SKEWED), ["key"], F.col("id"), 3, greatest=True, sums={"rows": F.lit(1)}
+    )
     for row in records(tops):
         ids = [other["id"] for other in skewed_rows if other["key"] == row["key"]]
         assert (row["top"], row["rows"]) == (ids[:-4:-1], len(ids))
@@ -75,7 +81,9 @@ def test_interval_matching_equals_trying_every_interval(spark, many_partitions,
         return None if generator.random() < 0.05 else day(generator.randrange(60))
 
     points = [{"id": number, "key": skewed_key(generator), "at": time()} for number in range(400)]
-    intervals = [{"name": number, "key": skewed_key(generator), "start": time(), "end": time()} for number in range(200)]
+    intervals = [
+        {"name": number, "key": skewed_key(generator), "start": time(), "end": time()} for number in range(200)
+    ]
     points, intervals = points + points[:9], intervals + intervals[:20]
 
     def covers(interval: dict, point: dict) -> bool:
@@ -133,7 +141,10 @@ def test_walk(spark, successors, max_steps):
 
 def test_follow_to_end(spark, successors):
     paths = {node: path_from(node, successors) for node in sorted(successors)}
-    expected = [(node, None, None) if path[-1] in successors else (node, path[-1], len(path) - 1) for node, path in paths.items()]
+    expected = [
+        (node, None, None) if path[-1] in successors else (node, path[-1], len(path) - 1)
+        for node, path in paths.items()
+    ]
     assert values(follow_to_end(links_of(spark, successors)), "node", "last", "hops") == expected
 
 
@@ -145,7 +156,9 @@ def test_connected_components(spark, successors):
         joined = groups[a] | groups[b]
         groups |= dict.fromkeys(joined, joined)
     found = connected_components(constant_rows(spark, ({"a": a, "b": b} for a, b in edges), "a int, b int"))
-    assert values(found, "node", "root") == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+    assert values(found, "node", "root") == sorted(
+        (node, min(group)) for node, group in groups.items() if node != min(group)
+    )
 
 
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, configure):
@@ -162,6 +175,15 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("words", "most_false_matches"), [(2**22, 0), (64, 100), (1, 2000)])
+def test_splitting_by_keys_loses_no_row_and_no_match(spark, words, most_false_matches):
+    keys = spark.range(0, 2000, 10).selectExpr("int(nullif(id, 0)) AS id")
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS id")
+    candidates, others = (values(part, "id") for part in split_by_keys(rows, keys, ["id"], words))
+    assert len(set(candidates + others)) == len(candidates + others) == 2000
+    assert set(values(keys, "id")) <= set(candidates) and len(candidates) <= 200 + most_false_matches
+
+
 def test_union_matches_columns_by_name(spark):
     both = union_all([spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS c, 4 AS a")])
     assert values(both) == [(1, 2, None), (4, None, 3)]

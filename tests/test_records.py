@@ -14,21 +14,25 @@ def test_resources_are_in_load_order():
 
 
 def test_cleaning_strips_text_but_not_the_document_and_drops_rows_without_id(spark):
-    padded = {"resource_id": "\t1　", "city": "\xa0Elm  Row\n", "state": " ", "raw_json": " {} "}
+    padded = {"resource_id": "\t1\u3000", "city": "\xa0Elm  Row\n", "state": " ", "raw_json": " {} "}
     bronze = bronze_of(spark, PATIENT, padded, *({"resource_id": blank} for blank in (None, "", " \x1f")))
-    assert values(clean(bronze), "resource_id", "city", "state", "gender", "raw_json") == [("1", "Elm  Row", "", None, " {} ")]
+    assert values(clean(bronze), "resource_id", "city", "state", "gender", "raw_json") == [
+        ("1", "Elm  Row", "", None, " {} ")
+    ]
     assert values(clean(clean(bronze))) == values(clean(bronze))
 
 
 def test_the_newest_delivery_wins(spark):
     same_time = {"fhir_last_updated": "2025-01-01"}
     losers_and_winners = {
-        "later": ({"fhir_last_updated": "2025-01-01", "extraction_timestamp": day(9)}, {"fhir_last_updated": "2025-01-02"}),
+        "later": (
+            {"fhir_last_updated": "2025-01-01", "extraction_timestamp": day(9)}, {"fhir_last_updated": "2025-01-02"}
+        ),
         "offset": ({"fhir_last_updated": "2025-01-01T10:00:00+09:00"}, {"fhir_last_updated": "2025-01-01T02:00:00Z"}),
         "undated": ({"fhir_last_updated": "unknown", "extraction_timestamp": day(9)}, {"fhir_last_updated": "1999"}),
         "extracted": (same_time | {"resource_version_id": "9"}, same_time | {"extraction_timestamp": day(1)}),
         "version": (same_time | {"resource_version_id": "9"}, same_time | {"resource_version_id": "10"}),
-        "document": ({"raw_json": "￿"}, {"raw_json": "😀"}),
+        "document": ({"raw_json": "\uffff"}, {"raw_json": "😀"}),
     }
     rows = [
         {"resource_id": case, "gender": role, **columns}
@@ -47,7 +51,9 @@ def test_ranking_uses_whichever_columns_a_table_has(spark):
 
 def test_ids_are_compared_as_text(spark):
     bronze = bronze_of(spark, PATIENT, *({"resource_id": each} for each in ("1", " 1", "01", "a", "A", None)))
-    assert values(record_ids(bronze, "id"), "id") == values(current_rows(bronze), "resource_id") == ["01", "1", "A", "a"]
+    assert values(record_ids(bronze, "id"), "id") == values(
+        current_rows(bronze), "resource_id"
+    ) == ["01", "1", "A", "a"]
 
 
 def test_the_lookback_has_no_upper_bound(spark):

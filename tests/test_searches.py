@@ -45,7 +45,9 @@ REPLIES = {
 
 
 def endpoints(spark, count: int):
-    return constant_rows(spark, ({"slice_no": n, "base_url": f"https://{n}.example//"} for n in range(count)), ENDPOINTS)
+    return constant_rows(
+        spark, ({"slice_no": n, "base_url": f"https://{n}.example//"} for n in range(count)), ENDPOINTS
+    )
 
 
 def recorded(spark, replies: dict) -> RecordedSource:
@@ -111,7 +113,9 @@ def test_a_failed_search_stops_its_endpoint_only(spark, store):
     ]
     for _ in range(2):
         assert values(ingest(store, recorded(spark, REPLIES), endpoints(spark, 3), plan)) == expected
-    assert values(store.find("bronze_patient"), "resource_id", "run_id") == [(each, "20250104T000100Z") for each in "abcd"]
+    assert values(store.find("bronze_patient"), "resource_id", "run_id") == [
+        (each, "20250104T000100Z") for each in "abcd"
+    ]
     assert store.find("bronze_observation") is None
     assert "2/1" in values(store.failed_searches.read(), "api_url")
     assert values(log_records(store.ingestion_log.read()), "resource", "pages", "bronze.rows") == [
@@ -134,7 +138,9 @@ def test_time_slices_cover_the_search_and_share_its_page_numbers(spark):
 
 
 def test_extra_parameters_replace_generated_ones(spark):
-    settings = constant_rows(spark, [{"slice_no": 0, "base_url": "https://a.example/r4", "lookback_days": 0}], ENDPOINTS)
+    settings = constant_rows(
+        spark, [{"slice_no": 0, "base_url": "https://a.example/r4", "lookback_days": 0}], ENDPOINTS
+    )
     plan = SearchPlan(TODAY, [PATIENT], parameters={"_count": "7", "name": ["a b", "c&d"]})
     assert values(first_urls(settings, plan), "api_url") == [
         "https://a.example/r4/Patient?_lastUpdated=ge2025-01-04&_count=7&name=a+b&name=c%26d"

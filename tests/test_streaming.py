@@ -67,7 +67,9 @@ def test_late_pages_keep_intervals_touching(spark, store, tmp_path, die_after_co
     inbox.deliver(pages_of(spark, page("Patient", 1, bundle(document("a", 10), document("b", 3, updated=4)))))
     pages_to_silver(Store(spark, store.root), inbox.stream).awaitTermination()
     just_after = day(9).replace(microsecond=1)
-    assert values(store.find("silver_patient_scd2"), "resource_id", "effective_from", "effective_to", "resource_version_id") == [
+    assert values(
+        store.find("silver_patient_scd2"), "resource_id", "effective_from", "effective_to", "resource_version_id"
+    ) == [
         ("a", day(9), just_after, "9"),
         ("a", just_after, None, "10"),
         ("b", day(9), None, "2"),
@@ -76,15 +78,19 @@ def test_late_pages_keep_intervals_touching(spark, store, tmp_path, die_after_co
 
 def test_a_version_is_emitted_once_however_it_is_spelled(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path / "rows", record_schema(OBSERVATION))
-    assert feeds.read_versions(store, OBSERVATION).isEmpty()
+    assert feeds.version_feed(store, OBSERVATION).read().isEmpty()
     for resource_id, updated in (("o", "2025-01-01T00:00:00Z"), (" o", "2025-01-01T09:00:00+09:00")):
-        inbox.deliver(bronze_of(spark, OBSERVATION, {"resource_id": resource_id, "fhir_last_updated": updated}, {"resource_id": "o"}))
+        inbox.deliver(
+            bronze_of(
+                spark, OBSERVATION, {"resource_id": resource_id, "fhir_last_updated": updated}, {"resource_id": "o"}
+            )
+        )
         feeds.emit_versions(store, OBSERVATION, inbox.stream).awaitTermination()
-    assert values(feeds.read_versions(store, OBSERVATION)) == [("o", None, None), ("o", None, day(0))]
+    assert values(feeds.version_feed(store, OBSERVATION).read()) == [("o", None, None), ("o", None, day(0))]
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_late_rows_count_in_their_own_hour(spark, store, tmp_path):
+def test_late_rows_count_once_in_their_own_hour(spark, store, tmp_path, die_after_commit):
     inbox = Inbox(spark, tmp_path / "rows", record_schema(ENCOUNTER))
 
     def figures_after(extracted: int, *updates: tuple[str, float]) -> list:
@@ -98,10 +104,16 @@ def test_late_rows_count_in_their_own_hour(spark, store, tmp_path):
 
     assert figures_after(99, ("a", 0.01), ("a", 90)) == [(day(0), 1, 1, day(99)), (day(90), 1, 1, day(99))]
     assert figures_after(100, ("a", 0.02), ("b", 0)) == [(day(0), 3, 2, day(100)), (day(90), 1, 1, day(99))]
+    die_after_commit("hourly_updates")
+    with pytest.raises(StreamingQueryException):
+        figures_after(101, ("c", 0))
+    assert figures_after(102, ("c", 0))[0] == (day(0), 5, 3, day(102))
 
 
 def test_the_summary_follows_corrections_and_survives_a_replay(spark, store, tmp_path, die_after_commit):
-    inboxes = {resource: Inbox(spark, tmp_path / resource.name, record_schema(resource)) for resource in (PATIENT, OBSERVATION)}
+    inboxes = {
+        resource: Inbox(spark, tmp_path / resource.name, record_schema(resource)) for resource in (PATIENT, OBSERVATION)
+    }
 
     def observe(*facts: tuple[str, str | None, str]) -> None:
         rows = (dict(zip(("resource_id", "patient_id", "fhir_last_updated"), fact)) for fact in facts)
