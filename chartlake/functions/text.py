@@ -1,4 +1,8 @@
-"""Stripping text and reading numbers and ids out of it."""
+"""Stripping text and reading numbers and ids out of it.
+
+Functions that take a column's name are written as one SQL expression. They are applied to dozens of
+columns in every job, and building them call by call would take longer than a small job runs.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_WHITE_SPACE_SQL = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "'"
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _VERSION_NUMBER = r"^\d{1,18}\z"
@@ -24,17 +29,16 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_sql(name: str) -> str:
+    return f"btrim({quoted(name)}, {_WHITE_SPACE_SQL})"
+
+
 def strip_column(name: str) -> Column:
     """`strip` for a stored column: a longer expression, but four times as fast on text with plain ends."""
     text = quoted(name)
-    last_byte = f"substring(binary({text}), -1)"
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
     plain_ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
-    return F.expr(f"if({plain_ends}, {text}, btrim({text}, '{WHITE_SPACE}'))")
-
-
-def non_empty(text: Column | str) -> Column:
-    """The text, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"CASE WHEN {plain_ends} THEN {text} ELSE {strip_sql(name)} END")
 
 
 def number(name: str) -> Column:
@@ -46,15 +50,18 @@ def number(name: str) -> Column:
 
 
 def number_sql(name: str) -> str:
-    """`number` as SQL, for the text of a view."""
-    white_space = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    value = f"try_cast(regexp_substr(btrim({quoted(name)}, '{white_space}'), r'{_NUMBER}') AS DOUBLE)"
+    value = f"try_cast(regexp_substr({strip_sql(name)}, r'{_NUMBER}') AS DOUBLE)"
     return f"nullif(nullif({value}, double('inf')), double('-inf'))"
 
 
-def version_number(text: Column | str) -> Column:
-    """A version id as a number, so that version 10 follows version 9; null unless it is all digits."""
-    return F.regexp_substr(strip(text), F.lit(_VERSION_NUMBER)).try_cast("bigint")
+def version_number(name: str) -> Column:
+    """A column of version ids as numbers, so that version 10 follows version 9; null unless all digits."""
+    return F.expr(f"try_cast(regexp_substr({strip_sql(name)}, r'{_VERSION_NUMBER}') AS BIGINT)")
+
+
+def non_empty(text: Column | str) -> Column:
+    """The text, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
 
 
 def reference_id(reference: Column | str) -> Column:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import strip
+from chartlake.functions.text import strip_sql
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
@@ -21,15 +21,16 @@ _WITHOUT_ZONE = rf"^{_YEAR}(?:-\d\d(?:-\d\d(?:{_CLOCK})?)?)?\z"
 _EARLIEST_FIELDS = "0001-01-01T00:00:00"
 
 
-def instant(text: Column | str) -> Column:
-    """The timestamp of a FHIR time text: a year, a month, a date, or a date and a time.
+def instant(name: str) -> Column:
+    """The timestamps of a column of FHIR time texts: a year, a month, a date, or a date and a time.
 
     Missing fields are the earliest and a missing zone is UTC. Other text and impossible dates give null.
     """
-    text = strip(text)
-    completed = F.concat(text, F.substr(F.lit(_EARLIEST_FIELDS), F.length(text) + 1), F.lit("Z"))
-    zoned = F.when(text.rlike(_WITH_ZONE), text).when(text.rlike(_WITHOUT_ZONE), completed)
-    return zoned.try_cast("timestamp")
+    text = strip_sql(name)
+    completed = f"concat({text}, substr('{_EARLIEST_FIELDS}', length({text}) + 1), 'Z')"
+    zoned = f"""CASE WHEN {text} RLIKE r'{_WITH_ZONE}' THEN {text}
+        WHEN {text} RLIKE r'{_WITHOUT_ZONE}' THEN {completed} END"""
+    return F.expr(f"try_cast({zoned} AS TIMESTAMP)")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

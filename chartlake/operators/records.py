@@ -10,6 +10,14 @@ from chartlake.functions.text import strip, strip_column, version_number
 from chartlake.functions.times import instant, lookback_start
 from chartlake.operators.ordering import newest
 
+_RANKING = {
+    "fhir_last_updated": instant,
+    "extraction_timestamp": F.col,
+    "resource_version_id": version_number,
+    "raw_json": F.col,
+}
+RANKING_COLUMNS = tuple(_RANKING)
+
 
 def update_instant() -> Column:
     """When the source last changed the record."""
@@ -21,13 +29,7 @@ def delivery_ranking(columns: Collection[str]) -> list[Column]:
 
     The document comes last so that the choice never depends on the order of the rows.
     """
-    ranking = {
-        "fhir_last_updated": instant,
-        "extraction_timestamp": F.col,
-        "resource_version_id": version_number,
-        "raw_json": F.col,
-    }
-    return [rank(name) for name, rank in ranking.items() if name in columns]
+    return [rank(name) for name, rank in _RANKING.items() if name in columns]
 
 
 def strip_text(rows: DataFrame, keep: Collection[str] = ("raw_json",)) -> DataFrame:

@@ -1,8 +1,6 @@
 """The audit trail: the run log, the table of runs, version counts and the last-run document."""
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +28,7 @@ def log_batches(store: Store, resources: Sequence[Resource]) -> None:
     logged = {batch.key for batch in batches_in(log)}
     batches = [batch for key, batch in furthest.items() if key not in logged]
     if batches:
-        records = ({name: value for name, value in asdict(batch).items() if value is not None} for batch in batches)
-        lines = constant_rows(store.spark, ({"line": json.dumps(record)} for record in records), "line string")
+        lines = constant_rows(store.spark, ({"line": batch.log_line()} for batch in batches), "line string")
         commit_batches(log, log.stage(lines), batches)
 
 

@@ -4,6 +4,7 @@ Each write notes the batches it holds. A step's work is whatever the layer befor
 lacks, so every step can be repeated, and a stopped load resumes from the stored tables alone.
 """
 
+import json
 import logging
 from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
@@ -60,6 +61,11 @@ class Batch:
     def run(self) -> Run:
         return self.resource, self.run_id
 
+    def log_line(self) -> str:
+        """What is known of the batch so far, as a line of the run log."""
+        known = {name: value for name, value in asdict(self).items() if value is not None}
+        return json.dumps({name: value for name, value in known.items() if name not in ("landing", "longest_url")})
+
 
 def layer_stats(rows: int, columns: list[str], current_rows: int | None = None) -> LayerStats:
     """An empty table reports no columns, and in a table without versions every row is current."""

@@ -8,13 +8,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import version_number
+from chartlake.functions.hashing import canonical_hash
+from chartlake.functions.text import strip, version_number
 from chartlake.functions.times import utc_date
 from chartlake.operators.flatten import with_member_names
-from chartlake.operators.frames import row_count, union_all, union_labelled
-from chartlake.operators.history import by_columns, label_changes
+from chartlake.operators.frames import constant_rows, row_count, total, union_all, union_labelled
+from chartlake.operators.history import MergeRule, label_changes
 from chartlake.operators.ordering import scan
-from chartlake.operators.records import clean, require_id, strip_text, update_instant
+from chartlake.operators.records import RANKING_COLUMNS, clean, delivery_ranking, require_id, update_instant
 from chartlake.resources import Resource
 
 BronzeTables = Mapping[Resource, DataFrame]
@@ -45,15 +46,10 @@ def field_drift(bronze: BronzeTables) -> DataFrame:
 def change_counts(bronze: BronzeTables) -> DataFrame:
     """Account for every row of every batch as dropped, duplicate, new, changed, unchanged or stale."""
     change_types = ("new", "changed", "unchanged", "stale")
-
-    def marks(resource: Resource, rows: DataFrame) -> DataFrame:
-        delivered = strip_text(rows.select("resource_id", "extraction_timestamp")).selectExpr(
-            "extraction_timestamp", "if(resource_id != '', 'clean', 'dropped') AS mark"
-        )
-        labelled = label_changes(clean(rows), by_columns(resource), F.col("extraction_timestamp"))
-        return union_all([delivered, labelled.selectExpr("extraction_timestamp", "change_type AS mark")])
-
-    marked = union_labelled({resource.name: marks(resource, rows) for resource, rows in bronze.items()}, "resource")
+    mark = F.when(strip("resource_id") != "", "clean").otherwise("dropped").alias("mark")
+    delivered = _each(bronze, lambda rows: rows.select("extraction_timestamp", mark))
+    merged = _replay(bronze).selectExpr("resource", "extraction_timestamp", "change_type AS mark")
+    marked = union_all([delivered, merged])
     return marked.groupBy("resource", "extraction_timestamp").agg(
         F.expr("count_if(mark IN ('clean', 'dropped')) AS bronze_rows"),
         F.expr("count_if(mark = 'dropped') AS dropped_rows"),
@@ -62,6 +58,25 @@ def change_counts(bronze: BronzeTables) -> DataFrame:
     )
 
 
+def version_summary(bronze: BronzeTables) -> DataFrame:
+    """Per resource, the versions that merging all its batches gives, and how they are spread over records."""
+    per_record = _replay(bronze).groupBy("resource", "resource_id").agg(
+        F.expr("count_if(change_type IN ('new', 'changed')) AS versions")
+    )
+    names = ({"resource": resource.name} for resource in bronze)
+    return (
+        union_all([per_record, constant_rows(per_record.sparkSession, names, "resource string")])
+        .groupBy("resource")
+        .agg(
+            total("versions").alias("total_versions"),
+            F.count("versions").alias("current_rows"),
+            total(F.col("versions") - 1).alias("historical_rows"),
+            F.count_if(F.col("versions") > 1).alias("changed_records"),
+            F.zeroifnull(F.max("versions")).alias("max_versions"),
+        )
+    )
+
+
 def missed_versions(bronze: BronzeTables) -> DataFrame:
     """The gaps between the version numbers captured for each record: updates that polling never saw."""
     version = version_number("resource_version_id").alias("version")
@@ -133,5 +148,21 @@ def frequent_keys(bronze: DataFrame, columns: Sequence[str], share: float = 0.01
     )
 
 
+def _replay(bronze: BronzeTables) -> DataFrame:
+    """What each batch would do to each record of histories that start empty.
+
+    Only a digest of the flat columns is shuffled, which also lets all resources share one pass.
+    """
+
+    def digests(resource: Resource, rows: DataFrame) -> DataFrame:
+        content = F.unhex(canonical_hash(rows.select(*resource.flat_columns).schema)).alias("content")
+        return clean(rows).select("resource_id", *RANKING_COLUMNS, content)
+
+    rows = union_labelled({resource.name: digests(resource, rows) for resource, rows in bronze.items()}, "resource")
+    recency, *tie_breaks = delivery_ranking(RANKING_COLUMNS)
+    rule = MergeRule(["resource_id", "resource"], ["content"], recency, tie_breaks, recency_is_compared=True)
+    return label_changes(rows, rule, F.col("extraction_timestamp"))
+
+
 def _each(bronze: BronzeTables, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_labelled({resource.name: select(rows) for resource, rows in bronze.items()}, "resource")

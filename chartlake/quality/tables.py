@@ -148,20 +148,3 @@ def history_integrity(history: DataFrame, resource: Resource) -> DataFrame:
         )
         .withColumn("is_sound", F.expr(f"current_count = 1 AND {' + '.join(faults)} = 0"))
     )
-
-
-def version_summary(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Per resource: total, current and closed versions, the records that changed, and the most versions of one."""
-
-    def summarize(history: DataFrame) -> DataFrame:
-        counts = (F.count("*").alias("versions"), F.count_if("is_current").alias("open"))
-        per_record = history.groupBy("resource_id").agg(*counts)
-        return per_record.agg(
-            total("versions").alias("total_versions"),
-            total("open").alias("current_rows"),
-            total(F.expr("versions - open")).alias("historical_rows"),
-            F.expr("count_if(versions > 1) AS changed_records"),
-            F.expr("coalesce(max(versions), 0) AS max_versions"),
-        )
-
-    return union_labelled({name: summarize(history) for name, history in histories.items()}, "resource")

@@ -26,8 +26,7 @@ def readmissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_encounter_match(spark: SparkSession, folder: str) -> DataFrame:
     """Observations that name no encounter, matched to the patient's encounter under way at the time."""
-    observations = inputs.current(spark, folder, OBSERVATION)
-    return encounters.match_observations(observations, inputs.current(spark, folder, ENCOUNTER))
+    return encounters.match_observations(*inputs.all_current(spark, folder, (OBSERVATION, ENCOUNTER)))
 
 
 def latest_lab_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +81,7 @@ def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmission_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every inpatient stay scored with its learned risk of a return within thirty days."""
-    current_patients = inputs.current(spark, folder, PATIENT)
-    return readmission.readmission_risk(current_patients, inputs.current(spark, folder, ENCOUNTER))
+    return readmission.readmission_risk(*inputs.all_current(spark, folder, (PATIENT, ENCOUNTER)))
 
 
 def patient_segments(spark: SparkSession, folder: str) -> DataFrame:

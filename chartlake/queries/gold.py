@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.queries import inputs
 from chartlake.reports import dashboard, star
-from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
+from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 
 
 def dim_patient(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
@@ -41,17 +41,17 @@ def counts_per_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The main report: every patient with their numbers of encounters, observations and conditions."""
-    return star.patient_summary(_patients(spark, folder), *inputs.current_facts(spark, folder))
+    return star.patient_summary(*_with_keys(spark, folder, *RESOURCES))
 
 
 def encounters_by_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Each encounter of a known patient, with the patient's name and gender."""
-    return star.encounters_by_patient(_patients(spark, folder), fact_encounter(spark, folder))
+    return star.encounters_by_patient(*_with_keys(spark, folder, PATIENT, ENCOUNTER))
 
 
 def conditions_by_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Each condition of a known patient, with the patient's name."""
-    return star.conditions_by_patient(_patients(spark, folder), fact_condition(spark, folder))
+    return star.conditions_by_patient(*_with_keys(spark, folder, PATIENT, CONDITION))
 
 
 def observations_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +79,7 @@ def summary_preview(spark: SparkSession, folder: str, count: int = 50) -> DataFr
     return dashboard.preview(patient_summary(spark, folder), count)
 
 
-def _patients(spark: SparkSession, folder: str) -> DataFrame:
-    """The views need none of the dimension's version columns."""
-    return inputs.current(spark, folder, PATIENT).withColumnRenamed("resource_id", "patient_id")
+def _with_keys(spark: SparkSession, folder: str, *resources: Resource) -> list[DataFrame]:
+    """Current records with their id named as in the star schema, which is all that the views need of it."""
+    current = zip(resources, inputs.all_current(spark, folder, resources))
+    return [rows.withColumnRenamed("resource_id", f"{resource.name.lower()}_id") for resource, rows in current]

@@ -1,5 +1,6 @@
 """The input tables in the shapes that many queries start from, and the default times of the runs."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from chartlake.operators.pages import distinct_pages
 from chartlake.operators.records import clean, current_rows, record_ids
 from chartlake.plans.silver import import_history
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
+from chartlake.session import in_parallel
 from chartlake.sources.store import Store, scratch_store
 from chartlake.sources.tables import read_table
 
@@ -38,9 +40,14 @@ def current(spark: SparkSession, folder: str, resource: Resource) -> DataFrame:
     return current_rows(bronze(spark, folder, resource))
 
 
+def all_current(spark: SparkSession, folder: str, resources: Sequence[Resource] = RESOURCES) -> list[DataFrame]:
+    """`current` for several resources. Listing their files and planning them happens side by side."""
+    return in_parallel(spark, lambda resource: current(spark, folder, resource), resources)
+
+
 def current_facts(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The current encounters, observations and conditions."""
-    return [current(spark, folder, resource) for resource in (ENCOUNTER, OBSERVATION, CONDITION)]
+    return all_current(spark, folder, (ENCOUNTER, OBSERVATION, CONDITION))
 
 
 def patient_ids(spark: SparkSession, folder: str) -> DataFrame:

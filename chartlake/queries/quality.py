@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import union_all
-from chartlake.operators.history import by_columns, merge
-from chartlake.operators.records import clean
 from chartlake.quality import deliveries, runs, tables
 from chartlake.queries import inputs
 from chartlake.resources import OBSERVATION, PATIENT, RESOURCES
@@ -45,11 +43,7 @@ def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def version_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Total, current and historical versions of each resource after all daily merges."""
-    histories = {
-        resource.name: merge(None, clean(rows), by_columns(resource), F.col("extraction_timestamp"))
-        for resource, rows in inputs.all_bronze(spark, folder).items()
-    }
-    return tables.version_summary(histories)
+    return deliveries.version_summary(inputs.all_bronze(spark, folder))
 
 
 def layer_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +66,7 @@ def current_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, empty values, distinct values and the longest value of every flat column."""
-    return tables.completeness({resource: inputs.current(spark, folder, resource) for resource in RESOURCES})
+    return tables.completeness(dict(zip(RESOURCES, inputs.all_current(spark, folder))))
 
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:

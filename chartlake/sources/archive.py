@@ -34,7 +34,7 @@ def write_archive(pages: DataFrame, root: str) -> int:
     """
     root_uri = Folder(pages.sparkSession, root).uri().replace("s3a://", "s3://", 1)
     header = F.to_json(F.struct("api_url", "api_call_timestamp", "saved_timestamp"), {**JSON_TIMES, "pretty": "true"})
-    wrapped = F.concat(F.rtrim(header, F.lit("\n}")), F.lit(',\n  "bundle" : '), "body", F.lit("\n}\n"))
+    wrapped = F.concat(F.regexp_replace(header, r"\s*\}\z", ""), F.lit(',\n  "bundle" : '), "body", F.lit("\n}\n"))
     name = F.format_string("bundle_%s_s%d_p%04d.%s", F.url_encode("run_id"), "slice_no", "page_no", "format")
     files = with_outline(distinct_pages(pages)).where("readable OR format = 'xml'").select(
         F.concat_ws("/", *landing_folders().values()).alias("folder"),

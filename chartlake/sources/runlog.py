@@ -22,13 +22,19 @@ def log_records(lines: DataFrame) -> DataFrame:
 
     Both forms give `pages` and `entries`. Missing and mistyped members are null.
     """
+    times = ("api_call_timestamp", "saved_timestamp")
     members = {
         "resource": Node("_record.resource").text(),
         "run_id": Node("_record.run_id").text(),
         "pages": F.coalesce("_record.raw_pages", "_record.pages"),
         "entries": F.coalesce("_record.raw_entries", "_record.entries"),
         **{layer: F.col(f"_record.{layer}") for layer in ("bronze", "silver_current", "silver_scd2")},
-        **{name: instant(Node(f"_record.{name}").text()) for name in ("api_call_timestamp", "saved_timestamp")},
+        **{name: Node(f"_record.{name}").text() for name in times},
     }
-    parsed = with_parsed(lines, "_record", "line", LOG_RECORD)
-    return parsed.where("_record IS NOT NULL").withColumns(members).drop("_record")
+    return (
+        with_parsed(lines, "_record", "line", LOG_RECORD)
+        .where("_record IS NOT NULL")
+        .withColumns(members)
+        .withColumns({name: instant(name) for name in times})
+        .drop("_record")
+    )

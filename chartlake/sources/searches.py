@@ -84,7 +84,7 @@ def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int = 1) ->
     ]
     parameters = [F.concat(F.lit(f"{name}="), value) for name, value in generated if name not in plan.parameters]
     query = F.concat_ws("&", *parameters, F.lit(urlencode(plan.parameters, doseq=True) or None))
-    url = F.concat(F.rtrim("base_url", F.lit("/")), F.lit("/"), "resource", F.lit("?"), query)
+    url = F.concat(F.expr("trim(TRAILING '/' FROM base_url)"), F.lit("/"), "resource", F.lit("?"), query)
     return (
         endpoints.withColumn("resource", F.explode(F.lit([resource.name for resource in plan.resources])))
         .withColumn("time_slice", F.explode(F.lit(list(range(time_slices)))))

@@ -117,9 +117,10 @@ class AppendTable:
         schema = self._schema(writes)
         if not schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        reader = self.spark.read.format(self._format).schema(schema)
         if not folders:
-            return reader.load([]).limit(0)
+            no_row = F.lit(None).cast(schema.toNullable())
+            return self.spark.range(1).select(no_row.alias("row")).select("row.*").limit(0)
+        reader = self.spark.read.format(self._format).schema(schema)
         return reader.load([f"{self.path}/{name}" for name in folders], basePath=self.path).drop("write")
 
 
