@@ -30,8 +30,11 @@ def segment_patients(summary: DataFrame, segments: int = 5) -> DataFrame:
         return means.setPredictionCol("segment").fit(points)
 
     model = min(in_parallel(summary.sparkSession, fit, SEEDS), key=lambda fitted: fitted.summary.trainingCost)
-    mean = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("segment")]
-    squares = F.zip_with("point", mean, lambda own, central: (own - central) * (own - central))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    coordinates = range(len(COUNT_COLUMNS))
+    mean = F.array(*(F.expr(f"sum(point[{place}] * count) / sum(count)") for place in coordinates))
+    means = model.transform(points).groupBy("segment").agg(mean.alias("mean"))
+    distance = F.sqrt(F.expr(" + ".join(f"pow(point[{place}] - mean[{place}], 2)" for place in coordinates)))
     assigned = model.transform(patients.withColumn("features", array_to_vector("point")))
-    return assigned.select("patient_id", *COUNT_COLUMNS, "segment", distance.alias("distance"))
+    # One row per segment is broadcast.
+    with_means = assigned.join(F.broadcast(means), "segment")
+    return with_means.select("patient_id", *COUNT_COLUMNS, "segment", distance.alias("distance"))

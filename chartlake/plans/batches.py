@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.schemas import BATCH_KEY
-from chartlake.sources.stored import AppendTable, Write
+from chartlake.sources.stored import StoredTable, Write
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def batches_of(write: Write) -> list[Batch]:
     return [Batch(**noted) for noted in write.notes.get("batches", [])]
 
 
-def batches_in(table: AppendTable) -> list[Batch]:
+def batches_in(table: StoredTable) -> list[Batch]:
     """The batches that a table holds, in the order it took them."""
     return [batch for write in table.writes() for batch in batches_of(write)]
 
@@ -99,17 +99,17 @@ def runs_of(pages: DataFrame) -> set[Run]:
     return set(map(tuple, pages.select(*BATCH_KEY).distinct().collect()))
 
 
-def writes_with(table: AppendTable, runs: Collection[Run]) -> list[Write]:
+def writes_with(table: StoredTable, runs: Collection[Run]) -> list[Write]:
     """The writes that hold anything of these runs, so that the rest of the table need not be opened."""
     return [write for write in table.writes() if any(batch.run in runs for batch in batches_of(write))]
 
 
-def commit_batches(table: AppendTable, staged: Write, batches: list[Batch], **notes) -> None:
+def commit_batches(table: StoredTable, staged: Write, batches: list[Batch], **notes) -> None:
     table.commit(staged, batches=[asdict(batch) for batch in batches], **notes)
     logger.info("%s/%s holds %d new batches", table.path, staged.name, len(batches))
 
 
-def pending(source: AppendTable, target: AppendTable, resource: str) -> Iterator[tuple[Write, list[Batch]]]:
+def pending(source: StoredTable, target: StoredTable, resource: str) -> Iterator[tuple[Write, list[Batch]]]:
     """The writes of `source` that hold batches of a resource which `target` lacks, with those batches."""
     done = {batch.key for batch in batches_in(target)}
     for write in source.writes():

@@ -39,10 +39,10 @@ def _landed_keys(store: Store, pages: DataFrame) -> DataFrame | None:
 def _describe_batches(landed: DataFrame, landing: int) -> list[Batch]:
     """One row per resource and run comes back, however many endpoints and pages there are."""
     rows = landed.groupBy(*BATCH_KEY).agg(
-        F.unix_micros(F.min("api_call_timestamp")).alias("api_call_timestamp"),
+        F.unix_micros(F.min(F.coalesce("api_call_timestamp", "saved_timestamp"))).alias("api_call_timestamp"),
         F.unix_micros(F.max("saved_timestamp")).alias("saved_timestamp"),
         F.count_distinct("slice_no").alias("fetches"),
-        F.max(F.octet_length("api_url")).alias("longest_url"),
+        F.zeroifnull(F.max(F.octet_length("api_url"))).alias("longest_url"),
         F.count("*").alias("raw_pages"),
         F.sum("entry_count").alias("raw_entries"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.history import MergeRule, adopt, by_columns, by_hash, merge
 from chartlake.operators.records import clean, require_id, strip_text
-from chartlake.plans.batches import Batch, batches_in, commit_batches, layer_stats, pending, time_of_run, time_text
+from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run, time_text
 from chartlake.resources import Resource
 from chartlake.schemas import POSITION_TYPES
 from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
@@ -34,16 +34,26 @@ def import_history(table: HistoryTable, versions: DataFrame, at: datetime | None
     table.write(versions if at is None else adopt(versions, at))
 
 
-def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column, **notes) -> None:
-    """Merge rows into a stored history, creating it if need be, and replace its current table.
+def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime, **notes) -> None:
+    """Merge one batch into a stored history, creating it if need be, and replace its current table.
 
     Closed and opened versions become visible together; if the write fails, neither does.
     """
-    if isinstance(at, datetime):
-        notes["merged_at"] = time_text(at)
-        if notes["merged_at"] < _last_merge_time(table):
-            raise ValueError(f"{table.path} has been merged at {_last_merge_time(table)}, which is after {at}")
-    table.commit(_stage_merge(table, rows, rule, at), **notes)
+    if time_text(at) < _last_merge_time(table):
+        raise ValueError(f"{table.path} has been merged at {_last_merge_time(table)}, which is after {at}")
+    table.commit(stage_merge(table, rows, rule, at), merged_at=time_text(at), **notes)
+
+
+def backfill(table: HistoryTable, rows: DataFrame, rule: MergeRule, batch_time: str = "extraction_timestamp") -> None:
+    """Bring a stored history up to date with many batches in one write, as if each were merged at its time.
+
+    Batches up to the time of the history's last merge count as merged, so repeating this changes nothing.
+    """
+    if last := _last_merge_time(table):
+        rows = rows.where(F.col(batch_time) > datetime.fromisoformat(last))
+    latest = rows.agg(F.unix_micros(F.max(batch_time))).first()[0]
+    if latest is not None:
+        table.commit(stage_merge(table, rows, rule, F.col(batch_time)), merged_at=time_text(latest))
 
 
 def refresh_silver(store: Store, at: datetime, find_table: TableFinder | None = None) -> list[Resource]:
@@ -77,8 +87,8 @@ def merge_new_batches(
 ) -> list[Batch]:
     """Merge the resource's batches that are in Bronze but not yet in its history. Returns them.
 
-    Only those batches and the current table are read. Each batch is merged at its batch time or, if
-    it comes after a later one, just after the last merge, so that no version ends before it begins.
+    Only those batches and the current table are read. Each batch is merged at its batch time, or
+    at the `merge_time` that a late batch gets.
     Batches to `hold_back` are left for a later call.
     """
     bronze, history = store.bronze(resource), store.history(resource)
@@ -92,8 +102,7 @@ def merge_new_batches(
                 rows = bronze.read_writes([write]).where(F.col("run_id").isin(*times)).drop(*POSITION_TYPES)
                 rows = strip_text(require_id(rows), keep=("resource_id", "raw_json", "run_id"))
                 at = time_of_run(times) if len(chunk) > 1 else datetime.fromisoformat(chunk[0].merged_at)
-                sparse = delivered < SPARSE_SHARE * _last_current_rows(history)
-                staged = _stage_merge(history, rows, rule_of(resource), at, sparse)
+                staged = stage_merge(history, rows, rule_of(resource), at, delivered)
             else:
                 staged = history.stage(None)
             chunk = _with_version_counts(chunk, history, staged)
@@ -103,34 +112,40 @@ def merge_new_batches(
     return merged
 
 
-def merge_all_new_batches(store: Store, rule_of: RuleOf = by_columns, hold_back: Collection[Batch] = ()) -> None:
+def merge_all_new_batches(store: Store, hold_back: Collection[Batch] = ()) -> None:
     """`merge_new_batches` for all of the store's resources: computed side by side, committed in load order."""
-    in_turn(store.spark, partial(merge_new_batches, store, rule_of=rule_of, hold_back=hold_back), store.resources)
+    in_turn(store.spark, partial(merge_new_batches, store, hold_back=hold_back), store.resources)
 
 
-def _stage_merge(
-    table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column, sparse: bool = False
+def stage_merge(
+    table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column, expected_rows: int | None = None
 ) -> Write:
-    return table.stage(merge(table.current() if table.exists() else None, rows, rule, at, sparse=sparse))
+    """Write the result of a merge without committing it. Roughly knowing the number of rows helps to plan it."""
+    if not table.exists():
+        return table.stage(merge(None, rows, rule, at))
+    current = table.current()
+    sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * current.count()
+    return table.stage(merge(current, rows, rule, at, sparse=sparse))
+
+
+def merge_time(table: HistoryTable, batch_time: str) -> str:
+    """The batch's time or, if it is late, the moment after the last merge: no version may end before it begins."""
+    return _not_before(_last_merge_time(table), batch_time)
 
 
-def _last_merge_time(history: HistoryTable) -> str:
-    return max((write.notes.get("merged_at", "") for write in history.writes()), default="")
+def _last_merge_time(table: HistoryTable) -> str:
+    return max((write.notes.get("merged_at", "") for write in table.writes()), default="")
 
 
-def _last_current_rows(history: HistoryTable) -> int:
-    """The number of current records when they were last counted; 0 if they never were."""
-    return next((batch.silver_current["rows"] for batch in reversed(batches_in(history)) if batch.silver_current), 0)
+def _not_before(last: str, at: str) -> str:
+    return at if at >= last else time_text(datetime.fromisoformat(last) + timedelta(microseconds=1))
 
 
 def _with_merge_times(batches: list[Batch], history: HistoryTable) -> Iterator[Batch]:
-    last = _last_merge_time(history)
+    at = _last_merge_time(history)
     for batch in batches:
-        if batch.saved_timestamp >= last:
-            last = batch.saved_timestamp
-        else:
-            last = time_text(datetime.fromisoformat(last) + timedelta(microseconds=1))
-        yield replace(batch, merged_at=last)
+        at = _not_before(at, batch.saved_timestamp)
+        yield replace(batch, merged_at=at)
 
 
 def _chunks(batches: Iterator[Batch], size: int) -> Iterator[list[Batch]]:

@@ -74,6 +74,11 @@ def patient_link_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return patients.resolve_links(inputs.current(spark, folder, PATIENT))
 
 
+def merged_patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each surviving patient's facts, counted together with those of the records that it replaced."""
+    return patients.merged_summary(patient_summary(spark, folder), patient_link_resolution(spark, folder))
+
+
 def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Patient records that appear to be one person, through chains of shared names, births and phones."""
     return patients.duplicate_clusters(inputs.current(spark, folder, PATIENT))

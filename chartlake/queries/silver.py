@@ -9,7 +9,7 @@ from chartlake.functions import hashing
 from chartlake.functions.times import utc_date, utc_midnight
 from chartlake.operators import history
 from chartlake.operators.records import clean
-from chartlake.plans.silver import import_history, merge_into
+from chartlake.plans.silver import backfill, import_history, merge_into
 from chartlake.queries import inputs
 from chartlake.reports.encounters import with_patient_at_start
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
@@ -59,7 +59,7 @@ def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored patient history after all Bronze batches are merged into it, each at its own time."""
     table = inputs.store_with_patient_history(spark, folder).history(PATIENT)
     rows = clean(inputs.bronze(spark, folder, PATIENT))
-    merge_into(table, rows, history.by_hash(PATIENT), F.col("extraction_timestamp"))
+    backfill(table, rows, history.by_hash(PATIENT))
     return table.read().select(*PATIENT.flat_columns, "extraction_timestamp", *VERSION_TYPES)
 
 
@@ -75,7 +75,7 @@ def scd2_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The whole observation history rebuilt from Bronze in one pass, as daily merges would have made it."""
     table = scratch_store(spark).history(OBSERVATION)
     rows = clean(inputs.bronze(spark, folder, OBSERVATION))
-    merge_into(table, rows, history.by_columns(OBSERVATION), F.col("extraction_timestamp"))
+    backfill(table, rows, history.by_columns(OBSERVATION))
     return table.read().select(*OBSERVATION.flat_columns, *VALIDITY_COLUMNS)
 
 

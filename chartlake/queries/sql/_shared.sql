@@ -301,3 +301,25 @@ FROM (
     FROM landed_pages
     GROUP BY ALL
 )
+
+-- name: survivors
+WITH RECURSIVE
+targets AS (
+    SELECT resource_id, @strip(@last_piece(@text(link, '$.other.reference'))) AS successor
+    FROM (
+        SELECT resource_id,
+            list_filter(json_extract(@object(raw_json), '$.link[*]'), lambda l: @text(l, '$.type') = 'replaced-by')[1] AS link
+        FROM current_patient
+    )
+),
+links AS MATERIALIZED (SELECT * FROM targets WHERE successor IN (SELECT resource_id FROM current_patient)),
+walks AS (
+    SELECT resource_id AS patient_id, [resource_id] AS path, false AS in_loop FROM current_patient
+    UNION ALL
+    SELECT patient_id, list_append(path, successor), list_contains(path, successor)
+    FROM walks JOIN links ON resource_id = path[-1]
+    WHERE NOT in_loop
+)
+SELECT patient_id, if(in_loop, NULL, path[-1]) AS survivor_id, if(in_loop, NULL, len(path) - 1)::INT AS hops, in_loop
+FROM walks
+QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY len(path) DESC) = 1

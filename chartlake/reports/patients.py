@@ -71,6 +71,18 @@ def resolve_links(patients: DataFrame) -> DataFrame:
     )
 
 
+def merged_summary(summary: DataFrame, links: DataFrame) -> DataFrame:
+    """The counts of a patient summary added up per surviving patient, as `resolve_links` names them.
+
+    `record_count` is the number of records behind each. A record whose links loop stands for itself.
+    """
+    return (
+        summary.join(links, "patient_id")
+        .groupBy(F.coalesce("survivor_id", "patient_id").alias("patient_id"))
+        .agg(F.count("*").alias("record_count"), *(F.sum(name).alias(name) for name in COUNT_COLUMNS))
+    )
+
+
 def duplicate_clusters(patients: DataFrame) -> DataFrame:
     """Each current patient with the lowest id and the size of its cluster of look-alike records.
 

@@ -59,7 +59,10 @@ def write_archive(pages: DataFrame, root: str) -> int:
 
 
 def read_archive(spark: SparkSession, root: str, resources: Iterable[Resource] = RESOURCES) -> DataFrame:
-    """The JSON pages of an archive, as a table of pages. XML files hold no entries and are skipped."""
+    """The JSON pages of an archive, as a table of pages. XML files hold no entries and are skipped.
+
+    A damaged file gives an unreadable page, dated by the file system.
+    """
     if not Folder(spark, root).exists():
         return constant_rows(spark, [], PAGES)
     files = spark.read.schema(ENVELOPE).json(root, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
@@ -73,7 +76,7 @@ def read_archive(spark: SparkSession, root: str, resources: Iterable[Resource] =
         page.try_cast("int").alias("page_no"),
         "api_url",
         instant("api_call_timestamp").alias("api_call_timestamp"),
-        instant("saved_timestamp").alias("saved_timestamp"),
+        F.coalesce(instant("saved_timestamp"), "_metadata.file_modification_time").alias("saved_timestamp"),
         F.lit("json").alias("format"),
         F.col("bundle").alias("body"),
     )

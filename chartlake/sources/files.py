@@ -1,5 +1,7 @@
 """Listing folders and keeping small notes on whatever file system Spark reads from."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,11 +22,14 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """What the folder holds directly, in name order; nothing if it does not exist."""
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the entries that are named `<prefix><number>`, in order."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._root))
+        # Printing the array as `{path,path}` takes one call into the JVM instead of three for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._root))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

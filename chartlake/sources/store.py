@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.resources import RESOURCES, Resource
 from chartlake.schemas import PAGES, POSITION_TYPES, VERSION_TYPES, record_schema
 from chartlake.session import scratch_path
-from chartlake.sources.stored import AppendTable, HistoryTable, ReplacedTable
+from chartlake.sources.stored import AppendTable, HistoryTable, ReplacedTable, StoredTable
 
-Table = TypeVar("Table", bound=AppendTable)
+Table = TypeVar("Table", bound=StoredTable)
 
 _RAW = f"{PAGES}, entry_count int, kind string, year string, month string, day string"
 _FAILED_SEARCHES = "slice_no bigint, resource string, api_url string"
@@ -37,7 +37,7 @@ class Store:
         self.root = root.rstrip("/")
         self.resources = tuple(resources)
         self.database = database
-        self._tables: dict[str, AppendTable] = {}
+        self._tables: dict[str, StoredTable] = {}
 
     @property
     def raw(self) -> AppendTable:

@@ -6,6 +6,7 @@ overwritten or removed, so a failed write leaves the table as it was. A table ha
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -32,11 +33,11 @@ class Write:
 
     @property
     def name(self) -> str:
-        return f"{_PREFIX}{self.number:06d}"
+        return _folder_name(self.number)
 
 
-class AppendTable:
-    """A table that consists of all its writes, matched by column name. Later writes may add columns."""
+class StoredTable(ABC):
+    """A folder of numbered writes. The kinds of table differ in which writes make up their rows."""
 
     def __init__(self, spark: SparkSession, path: str, declared: str = "", file_format: str = "parquet"):
         """`declared` is the schema, in DDL, that the table has even before its first write."""
@@ -45,22 +46,24 @@ class AppendTable:
         self._declared = StructType.fromDDL(declared) if declared else StructType()
         self._format = file_format
         self._folder = Folder(spark, path)
-        self._known: dict[str, Write] = {}
+        self._known: dict[int, Write] = {}
 
     def exists(self) -> bool:
         return bool(self._with_rows())
 
     def writes(self) -> list[Write]:
         """The committed writes, oldest first."""
-        for name in self._write_folders():
-            if name not in self._known and self._folder.exists(f"{name}/{RECEIPT}"):
-                receipt = json.loads(self._folder.read_text(f"{name}/{RECEIPT}"))
+        for number in self._folder.numbers(_PREFIX):
+            receipt_file = f"{_folder_name(number)}/{RECEIPT}"
+            if number not in self._known and self._folder.exists(receipt_file):
+                receipt = json.loads(self._folder.read_text(receipt_file))
                 schema = receipt["schema"] and StructType.fromJson(receipt["schema"])
-                self._known[name] = Write(_number(name), schema, receipt["notes"])
+                self._known[number] = Write(number, schema, receipt["notes"])
         return sorted(self._known.values(), key=lambda write: write.number)
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self.read_writes(self.writes())
+        """The table's rows as of its last committed write."""
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of some writes, committed or not."""
@@ -71,9 +74,10 @@ class AppendTable:
 
     def stage(self, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> Write:
         """Write rows without making them part of the table yet, so that they can be measured first."""
-        number = max(map(_number, self._write_folders()), default=0) + 1
+        number = max(self._folder.numbers(_PREFIX), default=0) + 1
         if rows is None:
             return Write(number, None)
+        _reserve("write", rows)
         write = Write(number, rows.schema)
         self._check_types(write)
         writer = rows.write.format(self._format).options(**JSON_TIMES).partitionBy(*partition_by)
@@ -81,23 +85,21 @@ class AppendTable:
         return write
 
     def commit(self, write: Write, **notes: Any) -> Write:
+        """Make a staged write part of the table. The notes must be plain JSON values."""
         receipt = {"schema": write.schema and write.schema.jsonValue(), "notes": notes}
         self._folder.write_text(f"{write.name}/{RECEIPT}", json.dumps(receipt))
-        self._known[write.name] = replace(write, notes=notes)
-        return self._known[write.name]
+        self._known[write.number] = replace(write, notes=notes)
+        return self._known[write.number]
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs any more, for a retention job to remove while nothing is writing."""
-        committed = {write.name for write in self.writes()}
-        failed = [name for name in self._write_folders() if name not in committed]
+        committed = {write.number for write in self.writes()}
+        failed = [_folder_name(number) for number in self._folder.numbers(_PREFIX) if number not in committed]
         return [f"{self.path}/{name}" for name in sorted(failed + self._superseded())]
 
     def _superseded(self) -> list[str]:
         return []
 
-    def _write_folders(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(_PREFIX)]
-
     def _with_rows(self) -> list[Write]:
         return [write for write in self.writes() if write.schema]
 
@@ -124,7 +126,14 @@ class AppendTable:
         return reader.load([f"{self.path}/{name}" for name in folders], basePath=self.path).drop("write")
 
 
-class ReplacedTable(AppendTable):
+class AppendTable(StoredTable):
+    """A table that consists of all its writes, matched by column name. Later writes may add columns."""
+
+    def read(self) -> DataFrame:
+        return self.read_writes(self.writes())
+
+
+class ReplacedTable(StoredTable):
     """A table that consists of its latest write."""
 
     def read(self) -> DataFrame:
@@ -141,7 +150,7 @@ class ReplacedTable(AppendTable):
         return [write.name for write in self._with_rows()[:-1]]
 
 
-class HistoryTable(AppendTable):
+class HistoryTable(StoredTable):
     """A version history and its current table, which change together in one write.
 
     A write holds the whole new current table in `part=current`, and in `part=closed` only the versions
@@ -161,8 +170,10 @@ class HistoryTable(AppendTable):
         return self._load(self._parts(writes, "closed"), writes)
 
     def stage(self, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> Write:
-        part = F.when(F.col("is_current"), "current").otherwise("closed")
-        return super().stage(None if rows is None else rows.withColumn("part", part), ["part", *partition_by])
+        if rows is not None:
+            _reserve("part", rows)
+            rows = rows.withColumn("part", F.expr("if(is_current, 'current', 'closed')"))
+        return super().stage(rows, ["part", *partition_by])
 
     def _superseded(self) -> list[str]:
         return self._parts(self._with_rows()[:-1], "current")
@@ -174,5 +185,10 @@ class HistoryTable(AppendTable):
         return super()._load(folders, writes).drop("part")
 
 
-def _number(folder_name: str) -> int:
-    return int(folder_name.removeprefix(_PREFIX))
+def _reserve(name: str, rows: DataFrame) -> None:
+    if name in map(str.lower, rows.columns):
+        raise ValueError(f"A stored column cannot be called {name}, because the table's folders are")
+
+
+def _folder_name(number: int) -> str:
+    return f"{_PREFIX}{number:06d}"

@@ -1,22 +1,32 @@
-"""Loading pages as they land, with the same steps as the batch jobs.
+"""Loading pages as they land.
 
-Those steps take only what their layer lacks. A page that comes again, in a replayed micro-batch or a
-later one, therefore adds nothing, and the streams need neither state nor a watermark.
+The two streams write different tables, so they can run side by side on one store. What they have stored
+is all they need to remember, so neither keeps state or has a watermark that could drop a late page.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlake.operators.flatten import bronze_rows
 from chartlake.operators.history import by_document
+from chartlake.operators.records import clean
+from chartlake.plans.batches import time_text
 from chartlake.plans.bronze import append_all_bronze
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import merge_all_new_batches
+from chartlake.plans.silver import merge_time, stage_merge
+from chartlake.resources import Resource
+from chartlake.schemas import POSITION_TYPES
+from chartlake.session import AwaitTurn, in_turn
+from chartlake.sources.searches import DEFAULT_PAGE_SIZE
 from chartlake.sources.store import Store
 from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
 
 def pages_to_bronze(store: Store, pages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append a stream of pages to Raw and Bronze, each page exactly once."""
+    """Append a stream of pages to Raw and Bronze with the batch jobs' steps, which take each page once."""
 
     def load(arrived: DataFrame, batch_id: int) -> None:
         land_pages(store, arrived)
@@ -26,15 +36,29 @@ def pages_to_bronze(store: Store, pages: DataFrame, trigger: Trigger = UNTIL_CAU
 
 
 def pages_to_silver(store: Store, pages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Take a stream of pages through Raw and Bronze into the histories and their current tables.
+    """Merge a stream of pages straight into the histories and their current tables.
 
-    The current version of a record is its greatest document by update time, version number and text,
-    in whatever order the pages arrive.
+    A record's current version is its greatest document by update time, version number and text. So the
+    order of arrival does not matter, and a page or micro-batch that comes again opens no version.
     """
+    writer = pages.writeStream.foreachBatch(lambda arrived, batch_id: _merge_pages(store, arrived))
+    return start(writer, store, "pages_to_silver", trigger)
 
-    def load(arrived: DataFrame, batch_id: int) -> None:
-        land_pages(store, arrived)
-        append_all_bronze(store)
-        merge_all_new_batches(store, by_document)
 
-    return start(pages.writeStream.foreachBatch(load), store, "pages_to_silver", trigger)
+def _merge_pages(store: Store, pages: DataFrame) -> None:
+    """Merge each resource's pages as one batch, timed by the last of them to be saved."""
+    known = pages.where(F.col("resource").isin([resource.name for resource in store.resources]))
+    per_resource = known.groupBy("resource").agg(F.count("*"), F.unix_micros(F.max("saved_timestamp")))
+    arrivals = {name: (count, time_text(saved)) for name, count, saved in per_resource.collect()}
+    described = pages.withColumn("api_url_or_params", F.expr("to_json(struct(array(api_url) AS urls))"))
+
+    def merge_resource(resource: Resource, await_turn: AwaitTurn) -> None:
+        history, (page_count, last_saved) = store.history(resource), arrivals[resource.name]
+        flat = bronze_rows(described.where(F.col("resource") == resource.name), resource, F.col("saved_timestamp"))
+        rows, at = clean(flat.drop(*POSITION_TYPES)), merge_time(history, last_saved)
+        expected_rows = page_count * DEFAULT_PAGE_SIZE
+        staged = stage_merge(history, rows, by_document(resource), datetime.fromisoformat(at), expected_rows)
+        await_turn()
+        history.commit(staged, merged_at=at)
+
+    in_turn(store.spark, merge_resource, [resource for resource in store.resources if resource.name in arrivals])

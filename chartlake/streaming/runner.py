@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartlake.sources.store import Store
-from chartlake.sources.stored import AppendTable
+from chartlake.sources.stored import StoredTable
 
 Trigger = Mapping[str, Any]
 
@@ -34,10 +34,13 @@ def start(writer: DataStreamWriter, store: Store, name: str, trigger: Trigger) -
 
     `STATE_SETTINGS` apply to this query only, and only where the session has no setting of its own.
     """
-    conf = store.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    conf, context, settings = store.spark.conf, store.spark.sparkContext, dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # Each partition has a state store of its own, and Spark's default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [key for key in settings if conf.get(key, None) is None]
     for key in unset:
-        conf.set(key, STATE_SETTINGS[key])
+        conf.set(key, settings[key])
     try:
         return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").trigger(**trigger).start()
     finally:
@@ -45,7 +48,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, trigger: Trigger) -
             conf.unset(key)
 
 
-def write_once(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+def write_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Write a micro-batch's rows unless the table has them. After a failure, Spark offers the last one again."""
     if any(write.notes.get("micro_batch") == batch_id for write in table.writes()[-1:]):
         # The stream's state moves on only if the rows are computed.

@@ -1,5 +1,8 @@
 import json
 
+from chartlake.plans.bronze import append_bronze
+from chartlake.plans.raw import land_pages
+from chartlake.resources import PATIENT
 from chartlake.sources.archive import read_archive, write_archive
 from tests.helpers import bundle, day, document, page, pages_of, values
 
@@ -39,5 +42,14 @@ def test_an_archive_of_one_endpoint_needs_no_endpoint_in_its_names(spark, tmp_pa
     ]
 
 
+def test_a_damaged_file_does_not_stop_a_load(spark, store, tmp_path):
+    root = tmp_path / "archive"
+    write_archive(pages_of(spark, *(page("Patient", run, bundle(document(str(run)))) for run in (1, 2))), str(root))
+    # Cut off on purpose, as an interrupted copy would leave it.
+    next(root.rglob("bundle_run-1_*")).write_text('{"api_url": "htt')
+    land_pages(store, read_archive(spark, str(root)))
+    assert {batch.run_id: batch.bronze["rows"] for batch in append_bronze(store, PATIENT)} == {"run-1": 0, "run-2": 1}
+
+
 def test_a_missing_archive_has_no_pages(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "none")).isEmpty()

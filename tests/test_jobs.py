@@ -14,7 +14,7 @@ from chartlake.plans.silver import merge_new_batches, refresh_silver
 from chartlake.resources import ENCOUNTER, PATIENT, Resource
 from chartlake.sources.runlog import log_records
 from chartlake.sources.store import Store
-from chartlake.sources.stored import AppendTable
+from chartlake.sources.stored import StoredTable
 from tests.helpers import bundle, day, document, of_patient, page, pages_of, values
 
 
@@ -80,7 +80,7 @@ def test_a_load_that_dies_before_a_commit_resumes_to_the_same_result(spark, tmp_
     def open_store() -> Store:
         return Store(spark, str(tmp_path), [PATIENT, ENCOUNTER])
 
-    commit = AppendTable.commit
+    commit = StoredTable.commit
 
     def commit_or_die(table, write, **notes):
         if table.path.endswith(failing_table):
@@ -88,7 +88,7 @@ def test_a_load_that_dies_before_a_commit_resumes_to_the_same_result(spark, tmp_
         return commit(table, write, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(AppendTable, "commit", commit_or_die)
+        patch.setattr(StoredTable, "commit", commit_or_die)
         runs.load_pages(open_store(), pages_of(spark, *PAGES))
     assert open_store().bronze(PATIENT).exists() == (failing_table != "raw")
 

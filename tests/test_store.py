@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.operators.history import by_hash
-from chartlake.plans.silver import import_history, merge_into
+from chartlake.plans.silver import backfill, import_history, merge_into
 from chartlake.resources import PATIENT
 from chartlake.session import in_turn, shared_folder
 from chartlake.sources.store import Store
@@ -34,11 +34,13 @@ def test_later_writes_may_add_and_reorder_columns(spark, tmp_path):
     assert values(AppendTable(spark, path).read()) == [(1, "x", None), (2, None, True)]
 
 
-def test_a_column_cannot_change_its_type(spark, tmp_path):
+def test_writes_that_could_not_be_read_back_are_refused(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.write(spark.sql("SELECT 1 AS a"))
     with pytest.raises(ValueError, match="string"):
         table.write(spark.sql("SELECT 'x' AS a"))
+    with pytest.raises(ValueError, match="folders"):
+        table.write(spark.sql("SELECT 2 AS a, 'x' AS write"))
     assert values(table.read(), "a") == [1]
 
 
@@ -76,6 +78,15 @@ def test_closed_versions_are_written_once(spark, store):
         import_history(table, patient(spark, "Ash", 0), day(0))
 
 
+def test_a_backfill_takes_only_batches_after_the_last_merge(spark, store):
+    rows = [{"resource_id": "1", "city": city, "extraction_timestamp": day(n)} for n, city in enumerate("ABA")]
+    table = store.history(PATIENT)
+    for known in (rows[:2], rows[:2], rows):
+        backfill(table, bronze_of(spark, PATIENT, *known), by_hash(PATIENT))
+    assert values(table.read(), "effective_from", "city") == [(day(0), "A"), (day(1), "B"), (day(2), "A")]
+    assert len(table.writes()) == 2
+
+
 def test_tables_are_found_by_name_or_reported_absent(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "present.parquet"))
     spark.range(2).createOrReplaceTempView("present")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from chartlake.resources import ENCOUNTER, OBSERVATION, PATIENT
 from chartlake.schemas import PAGES, record_schema
 from chartlake.sources.store import Store
-from chartlake.sources.stored import AppendTable
+from chartlake.sources.stored import StoredTable
 from chartlake.streaming import feeds, summary
 from chartlake.streaming.pages import pages_to_bronze, pages_to_silver
 from chartlake.streaming.runner import STATE_SETTINGS, arriving_files
@@ -30,7 +30,7 @@ def die_after_commit(monkeypatch):
     """Makes a stream fail once, right after a table has taken its micro-batch, so that Spark replays it."""
 
     def arm(table_name: str) -> None:
-        commit = AppendTable.commit
+        commit = StoredTable.commit
 
         def commit_and_die(table, write, **notes):
             committed = commit(table, write, **notes)
@@ -39,7 +39,7 @@ def die_after_commit(monkeypatch):
                 raise OSError("power cut")
             return committed
 
-        monkeypatch.setattr(AppendTable, "commit", commit_and_die)
+        monkeypatch.setattr(StoredTable, "commit", commit_and_die)
 
     return arm
 
