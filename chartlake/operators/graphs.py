@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import lookup
-from chartlake.session import in_parallel, materialize
+from chartlake.session import as_scratch_table, in_parallel
 
 
 def walk(starts: DataFrame, links: DataFrame, walker: Sequence[str], max_steps: int | None = None) -> DataFrame:
@@ -23,10 +23,10 @@ def walk(starts: DataFrame, links: DataFrame, walker: Sequence[str], max_steps:
         further = lookup(visited, jumps, ["node"]).selectExpr(*walker, "successor AS node", f"step + {length} AS step")
         visited = visited.unionByName(further).groupBy(*walker, "node").agg(F.min("step").alias("step"))
         if max_steps is not None and 2 * length > max_steps:
-            return materialize(visited.where(F.col("step") <= max_steps))
+            return as_scratch_table(visited.where(F.col("step") <= max_steps))
         halfway = jumps.selectExpr("node AS origin", "successor AS node")
         doubled = lookup(halfway, jumps, ["node"]).selectExpr("origin AS node", "successor")
-        visited, jumps = in_parallel(starts.sparkSession, materialize, [visited, doubled])
+        visited, jumps = in_parallel(starts.sparkSession, as_scratch_table, [visited, doubled])
         length *= 2
         if visited.where(F.col("step") == length - 1).isEmpty():
             break
@@ -38,7 +38,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 
     Both are null if the chain runs into a loop.
     """
-    state = materialize(links.selectExpr("node AS origin", "successor AS node", "1L AS hops", "false AS ended"))
+    state = as_scratch_table(links.selectExpr("node AS origin", "successor AS node", "1L AS hops", "false AS ended"))
     under_way = state.count()
     while under_way:
         onward = state.selectExpr("origin AS node", "struct(node, hops, ended) AS onward")
@@ -48,7 +48,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
-        state = materialize(state.where("ended").unionByName(advanced))
+        state = as_scratch_table(state.where("ended").unionByName(advanced))
         before, under_way = under_way, state.where("NOT ended").count()
         # The shortest unfinished chain that has an end reaches it in every pass, so only loops can stall.
         if under_way == before:
@@ -62,9 +62,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). It never has more edges than it started with and never gathers a node's neighbours.
     """
-    edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = as_scratch_table(ordered.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = as_scratch_table(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS root")
 
 

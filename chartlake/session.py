@@ -63,6 +63,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back. Loops use this instead of `materialize`.
+
+    A checkpoint inherits its plan's size estimate, and each join multiplies estimates. After some twenty
+    passes the number has millions of digits and planning stalls. A table's size is that of its files.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for a handful of items at once, so that their Spark jobs share the cluster.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from chartlake.operators.frames import lookup
 from chartlake.operators.pages import SINCE_PARAMETER
-from chartlake.session import scratch_path
+from chartlake.session import as_scratch_table
 from chartlake.sources import paging
 from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls
 
@@ -53,9 +53,8 @@ class LiveSource:
         starts = first_urls(endpoints, plan, self.time_slices if sliced else 1)
         tasks = self.max_tasks or spark.sparkContext.defaultParallelism
         # Asking again may give other answers, so everything else is derived from one written copy.
-        path = scratch_path(spark, "fetched")
-        starts.repartition(tasks, "api_url").mapInArrow(fetch, schema).write.parquet(path)
-        requests = _number_across_slices(spark.read.schema(schema).parquet(path))
+        fetched = as_scratch_table(starts.repartition(tasks, "api_url").mapInArrow(fetch, schema))
+        requests = _number_across_slices(fetched)
         return Scan(requests.drop("body"), requests.where("state = 'answered'"))
 
 

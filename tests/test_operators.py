@@ -161,6 +161,13 @@ def test_connected_components(spark, successors):
     )
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark, successors):
+    links = links_of(spark, successors)
+    start = spark.sql("SELECT 0 AS who, 0 AS node")
+    for result in (walk(start, links, ["who"]), follow_to_end(links), connected_components(links.toDF("a", "b"))):
+        assert int(str(result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, configure):
     configure(
         {
