@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.documents import Fields, with_fields, with_parsed
 from chartlake.operators.pages import entries
-from chartlake.resources import Resource, document_id
-from chartlake.schemas import LINEAGE_TYPES, POSITION_TYPES
+from chartlake.resources import IDENTITY_FIELDS, Resource, document_id
+from chartlake.schemas import LINEAGE_TYPES, PAGE_KEY, POSITION_TYPES
 
 
 def with_member_names(rows: DataFrame) -> DataFrame:
@@ -15,6 +15,21 @@ def with_member_names(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("member_names", F.array_distinct(F.map_keys("member_names")))
 
 
+def describe_entries(pages: DataFrame) -> DataFrame:
+    """Every entry of distinct pages, with or without an id: its URL, and its document's type, id, size and text."""
+    # The page parser takes the quotes off an entry that is a bare JSON string.
+    as_json = """CASE WHEN startswith(raw_json, '{"') OR json_array_length(concat('[', raw_json, ']')) = 1
+        THEN raw_json ELSE to_json(CAST(raw_json AS VARIANT)) END"""
+    return with_fields(entries(pages), IDENTITY_FIELDS).select(
+        *PAGE_KEY,
+        "entry_no",
+        F.get_json_object("entry", "$.fullUrl").alias("full_url"),
+        *IDENTITY_FIELDS,
+        F.zeroifnull(F.array_size(F.array_distinct(F.json_object_keys("raw_json")))).alias("member_count"),
+        F.expr(as_json).alias("raw_json"),
+    )
+
+
 def flatten(rows: DataFrame, fields: Fields) -> DataFrame:
     """Add `resource_id` and the `fields` of the document in `raw_json`; drop documents without an id.
 

@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import with_fields
-from chartlake.operators.flatten import flatten
+from chartlake.operators.flatten import describe_entries, flatten
 from chartlake.operators.frames import lookup
 from chartlake.operators.pages import describe_fetches, distinct_pages, entries, landing_folders, with_outline
 from chartlake.plans.ingest import report_failures
 from chartlake.plans.raw import land_pages
 from chartlake.quality.pages import chain_audit, rejects
 from chartlake.queries import inputs
-from chartlake.resources import IDENTITY_FIELDS, RESOURCES, VERSION_FIELDS
+from chartlake.resources import RESOURCES, VERSION_FIELDS
 from chartlake.schemas import FETCH_KEY, PAGE_KEY
 from chartlake.session import scratch_path
 from chartlake.sources.archive import read_archive, write_archive
@@ -64,13 +63,7 @@ def raw_file_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def bundle_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entry of every readable page, with its whole document."""
-    return with_fields(entries(inputs.pages(spark, folder)), IDENTITY_FIELDS).select(
-        *PAGE_KEY, "entry_no",
-        F.get_json_object("entry", "$.fullUrl").alias("full_url"),
-        *IDENTITY_FIELDS,
-        F.zeroifnull(F.array_size(F.array_distinct(F.json_object_keys("raw_json")))).alias("member_count"),
-        "raw_json",
-    )
+    return describe_entries(inputs.pages(spark, folder))
 
 
 def fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
