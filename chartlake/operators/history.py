@@ -305,6 +305,7 @@ def _changes_only(rows: DataFrame, rule: MergeRule) -> DataFrame:
     def by_batch(left: Column, right: Column) -> Column:
         return F.signum(F.unix_micros(left["effective_from"]) - F.unix_micros(right["effective_from"])).cast("int")
 
+    # The list is bounded by the number of batches: repeated deliveries are already down to one per batch.
     in_order = F.array_sort(F.collect_list(F.struct("*")), by_batch)
     per_key = rows.groupBy(*rule.key, "_stored").agg(in_order.alias("_rows"))
     first, rest = F.array(F.get("_rows", 0)), F.slice("_rows", 2, F.size("_rows"))

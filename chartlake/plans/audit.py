@@ -9,7 +9,7 @@ from chartlake.operators.frames import constant_rows, union_labelled
 from chartlake.operators.ordering import newest, scan
 from chartlake.plans.batches import batches_in, commit_batches
 from chartlake.resources import Resource
-from chartlake.session import in_parallel
+from chartlake.session import run_all
 from chartlake.sources.runlog import log_records
 from chartlake.sources.store import Store
 
@@ -37,7 +37,7 @@ def ingestion_runs(lines: DataFrame) -> DataFrame:
 
     Records without a save time come last. Ties go by `line_no` if the lines have one, else by content.
     """
-    position = [name for name in ("line_no",) if name in lines.columns]
+    position = ["line_no"] if "line_no" in lines.columns else []
     runs = log_records(lines).selectExpr(
         *position, "resource", "run_id", "pages", "entries",
         "bronze.rows AS bronze_rows", "silver_current.rows AS current_rows", "silver_scd2.rows AS history_rows",
@@ -68,13 +68,17 @@ def audit(store: Store, lines: DataFrame | None = None, histories: Mapping[str,
     if histories is None:
         tables = {resource.name: store.history(resource) for resource in store.resources}
         histories = {name: table.read() for name, table in tables.items() if table.exists()}
-    jobs = [lambda: store.ingestion_runs.write(ingestion_runs(lines))]
-    if histories:
-        jobs.append(lambda: store.version_counts.write(version_counts(histories)))
-    in_parallel(store.spark, lambda job: job(), jobs)
-    store.register("meta_ingestion_runs", store.ingestion_runs)
-    if histories:
-        store.register("meta_version_counts", store.version_counts)
+
+    def replace_runs() -> None:
+        store.ingestion_runs.write(ingestion_runs(lines))
+        store.register("meta_ingestion_runs", store.ingestion_runs)
+
+    def replace_version_counts() -> None:
+        if histories:
+            store.version_counts.write(version_counts(histories))
+            store.register("meta_version_counts", store.version_counts)
+
+    run_all(store.spark, replace_runs, replace_version_counts)
 
 
 def write_last_run(store: Store, gold_counts: Mapping[str, int], lines: DataFrame | None = None) -> None:
@@ -86,6 +90,7 @@ def write_last_run(store: Store, gold_counts: Mapping[str, int], lines: DataFram
     tie_break = "line_no" if "line_no" in lines.columns else "line"
     latest = newest(records.where("load_order > 0"), ["resource"], ["saved_timestamp", tie_break])
     members = [name for name in records.columns if name not in (*lines.columns, "load_order")]
+    # The list holds one record per resource.
     document = latest.agg(
         F.lit(JOB_NAME).alias("pipeline"),
         F.max("saved_timestamp").alias("completed_at"),

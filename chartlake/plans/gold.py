@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from chartlake.operators.frames import constant_rows, row_counts, union_labelled
 from chartlake.reports import star
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
-from chartlake.session import in_parallel
+from chartlake.session import in_parallel, run_all
 from chartlake.sources.store import Store
+from chartlake.sources.stored import Write
 
 # Each table with the function that builds it and the resource whose current records it takes.
 TABLES = {
@@ -41,25 +42,25 @@ def publish_gold(store: Store, current: Mapping[Resource, DataFrame] | None = No
     before all five are written. Returns the logged counts.
     """
 
-    def stage(name: str):
-        build, resource = TABLES[name]
-        return store.gold(name).stage(build(current[resource] if current else store.history(resource).current()))
+    def stage(name: str) -> tuple[Write, int]:
+        table, (build, resource) = store.gold(name), TABLES[name]
+        staged = table.stage(build(current[resource] if current else store.history(resource).current()))
+        return staged, table.read_writes([staged]).count()
 
-    for name, staged in zip(TABLES, in_parallel(store.spark, stage, TABLES)):
+    writes, sizes = zip(*in_parallel(store.spark, stage, TABLES))
+    for name, staged in zip(TABLES, writes):
         store.gold(name).commit(staged)
 
-    register_gold(store)
-    counts = count_gold({name: store.spark.table(store.sql_name(name)) for name in TABLES})
+    counts = _logged_counts(dict(zip(TABLES, sizes)))
     schema = ", ".join(["built_at timestamp", *(f"{name} bigint" for name in counts)])
-    store.gold_log.write(constant_rows(store.spark, [{"built_at": datetime.now(UTC), **counts}], schema))
+    line = constant_rows(store.spark, [{"built_at": datetime.now(UTC), **counts}], schema)
+    run_all(store.spark, lambda: register_gold(store), lambda: store.gold_log.write(line))
     return counts
 
 
 def count_gold(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The sizes of the five tables as the logs name them, and that of the summary, which has a row per patient."""
-    sizes = dict(row_counts(tables).collect())
-    counts = {name.removeprefix("gold_"): sizes[name] for name in TABLES}
-    return {**counts, "gold_patient_summary": counts["dim_patient"]}
+    """The counts that publishing these five tables would log."""
+    return _logged_counts(dict(row_counts(tables).collect()))
 
 
 def register_gold(store: Store) -> None:
@@ -86,3 +87,9 @@ def list_gold(store: Store) -> DataFrame:
         )
 
     return union_labelled({name: describe(name) for name in (*TABLES, *VIEWS) if name in visible}, "object_name")
+
+
+def _logged_counts(sizes: Mapping[str, int]) -> dict[str, int]:
+    """The sizes of the five tables as the logs name them, and that of the summary, which has a row per patient."""
+    counts = {name.removeprefix("gold_"): sizes[name] for name in TABLES}
+    return {**counts, "gold_patient_summary": counts["dim_patient"]}

@@ -13,7 +13,7 @@ from chartlake.operators.pages import limit_pages
 from chartlake.operators.records import require_id
 from chartlake.plans import gold
 from chartlake.plans.audit import audit, log_batches, write_last_run
-from chartlake.plans.batches import writes_with
+from chartlake.plans.batches import Batch, writes_with
 from chartlake.plans.bronze import append_all_bronze, append_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import RuleOf, merge_all_new_batches, merge_new_batches, refresh_silver
@@ -80,25 +80,7 @@ def incremental_load(store: Store, pages: DataFrame, resource: Resource, rule_of
     append_bronze(store, resource)
     batches = merge_new_batches(store, resource, rule_of=rule_of, batches_per_write=1)
     log_batches(store, [resource])
-
-    counts = [
-        {
-            **vars(batch),
-            "bronze_rows": batch.bronze["rows"],
-            "history_rows": batch.silver_scd2["rows"],
-            "current_rows": batch.silver_current["rows"],
-        }
-        for batch in batches
-    ]
-    taken = ("raw_pages", "raw_entries", "bronze_rows")
-    merged = ("opened_versions", "closed_versions", "history_rows", "current_rows")
-    schema = ", ".join(["run_id string", "merged_at timestamp", *(f"{name} bigint" for name in taken + merged)])
-
-    bronze = store.bronze(resource)
-    rows = bronze.read_writes(writes_with(bronze, {batch.run for batch in batches}))
-    records = require_id(rows).groupBy("run_id").agg(F.count_distinct("resource_id").alias("records"))
-    report = constant_rows(store.spark, counts, schema).join(records, "run_id", "left")
-    return report.selectExpr("run_id", "merged_at AS as_of", *taken, "coalesce(records, 0) AS clean_rows", *merged)
+    return _batch_report(store, resource, batches)
 
 
 def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | None = None) -> DataFrame:
@@ -133,6 +115,28 @@ def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | Non
     return constant_rows(store.spark, rows, schema)
 
 
+def _batch_report(store: Store, resource: Resource, batches: list[Batch]) -> DataFrame:
+    """The noted counts of merged batches, with `clean_rows`, the number of distinct records in each."""
+    counts = [
+        {
+            **vars(batch),
+            "bronze_rows": batch.bronze["rows"],
+            "history_rows": batch.silver_scd2["rows"],
+            "current_rows": batch.silver_current["rows"],
+        }
+        for batch in batches
+    ]
+    taken = ("raw_pages", "raw_entries", "bronze_rows")
+    merged = ("opened_versions", "closed_versions", "history_rows", "current_rows")
+    schema = ", ".join(["run_id string", "merged_at timestamp", *(f"{name} bigint" for name in taken + merged)])
+
+    bronze = store.bronze(resource)
+    rows = bronze.read_writes(writes_with(bronze, {batch.run for batch in batches}))
+    records = require_id(rows).groupBy("run_id").agg(F.count_distinct("resource_id").alias("records"))
+    report = constant_rows(store.spark, counts, schema).join(records, "run_id", "left")
+    return report.selectExpr("run_id", "merged_at AS as_of", *taken, "coalesce(records, 0) AS clean_rows", *merged)
+
+
 class _Sizes(NamedTuple):
     bronze: int
     current: int

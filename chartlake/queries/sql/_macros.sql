@@ -7,7 +7,8 @@ regexp_replace($1, '^[\t-\r\x{1c}-\x{20}\x{85}\pZ]+|[\t-\r\x{1c}-\x{20}\x{85}\pZ
 -- name: instant
 -- The UTC timestamp of a stripped time text.
 CASE WHEN regexp_full_match($1, '\d{4}(-\d\d(-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?)?)?')
-THEN TRY_CAST(left($1 || substr('0001-01-01T00:00:00', length($1) + 1), 19) || regexp_extract($1, '\.\d{1,6}') AS TIMESTAMP)
+THEN TRY_CAST(left($1 || substr('0001-01-01T00:00:00', length($1) + 1), 19)
+    || regexp_extract($1, '\.\d{1,6}') AS TIMESTAMP)
     - to_minutes(CASE WHEN regexp_matches($1, 'T.*[+-]')
         THEN (substr($1, -6, 1) || '1')::INT * (substr($1, -5, 2)::INT * 60 + right($1, 2)::INT) ELSE 0 END)
 END
@@ -71,7 +72,8 @@ CASE @value_type($1)
     WHEN 'CodeableConcept' THEN coalesce(
         nullif(@display($1, '$.valueCodeableConcept'), ''), @text($1, '$.valueCodeableConcept.coding[0].code')
     )
-    WHEN 'Boolean' THEN MAP {'true': 'True', 'false': 'False', 'null': 'None'}[json_extract($1, '$.valueBoolean')::VARCHAR]
+    WHEN 'Boolean' THEN MAP {'true': 'True', 'false': 'False',
+        'null': 'None'}[json_extract($1, '$.valueBoolean')::VARCHAR]
     WHEN 'Integer' THEN if(json_type($1, '$.valueInteger') = 'NULL', 'None', @scalar($1, '$.valueInteger'))
 END
 
@@ -83,7 +85,8 @@ sha256(array_to_string(list_transform($1, lambda part: coalesce(part, '')), '||'
 -- Whether a clean row is the newest of its group.
 row_number() OVER (
     PARTITION BY $1
-    ORDER BY updated_at DESC NULLS LAST, extraction_timestamp DESC, @version(resource_version_id) DESC NULLS LAST, raw_json DESC
+    ORDER BY updated_at DESC NULLS LAST, extraction_timestamp DESC, @version(resource_version_id) DESC NULLS LAST,
+        raw_json DESC
 ) = 1
 
 -- name: older
@@ -132,7 +135,8 @@ states AS (
         ))
     FROM (
         SELECT steps.*, versions,
-            len(list_filter(versions, lambda v: v.is_current AND @older(incoming.updated_at, v.updated_at))) > 0 AS stale,
+            len(list_filter(versions, lambda v: v.is_current AND @older(incoming.updated_at, v.updated_at))) > 0
+                AS stale,
             len(list_filter(versions, lambda v: v.is_current AND v.$3 IS NOT DISTINCT FROM incoming.$3)) > 0 AS held
         FROM states JOIN steps USING (resource, resource_id)
         WHERE steps.step = states.step + 1

@@ -67,18 +67,24 @@ SELECT * FROM (VALUES ('Patient', 1), ('Encounter', 2), ('Observation', 3), ('Co
 
 -- name: all_bronze
 SELECT 'Patient' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp FROM bronze_patient
-UNION ALL SELECT 'Encounter' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp FROM bronze_encounter
-UNION ALL SELECT 'Observation' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp FROM bronze_observation
-UNION ALL SELECT 'Condition' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp FROM bronze_condition
+UNION ALL SELECT 'Encounter' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp
+    FROM bronze_encounter
+UNION ALL SELECT 'Observation' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp
+    FROM bronze_observation
+UNION ALL SELECT 'Condition' AS resource, resource_id, raw_json, extraction_timestamp, api_call_timestamp
+    FROM bronze_condition
 
 -- name: all_clean
 SELECT 'Patient' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp, raw_json
     FROM clean_patient
-UNION ALL SELECT 'Encounter' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp, raw_json
+UNION ALL SELECT 'Encounter' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp,
+    raw_json
     FROM clean_encounter
-UNION ALL SELECT 'Observation' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp, raw_json
+UNION ALL SELECT 'Observation' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp,
+    raw_json
     FROM clean_observation
-UNION ALL SELECT 'Condition' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp, raw_json
+UNION ALL SELECT 'Condition' AS resource, resource_id, resource_version_id, flat, updated_at, extraction_timestamp,
+    raw_json
     FROM clean_condition
 
 -- name: stored_versions
@@ -263,7 +269,8 @@ SELECT request_url AS api_url, attempt, format, coalesce(json_array_length(bundl
     ) <> '')) AS kept,
     @next_url(bundle) AS next_url
 FROM (
-    SELECT *, if(content_type ILIKE '%xml%', 'xml', 'json') AS format, if(format = 'json', @object(body), NULL) AS bundle
+    SELECT *, if(content_type ILIKE '%xml%', 'xml', 'json') AS format,
+        if(format = 'json', @object(body), NULL) AS bundle
     FROM api_responses
     WHERE attempt BETWEEN 1 AND 3 AND http_status < 400
 )
@@ -308,7 +315,8 @@ targets AS (
     SELECT resource_id, @strip(@last_piece(@text(link, '$.other.reference'))) AS successor
     FROM (
         SELECT resource_id,
-            list_filter(json_extract(@object(raw_json), '$.link[*]'), lambda l: @text(l, '$.type') = 'replaced-by')[1] AS link
+            list_filter(json_extract(@object(raw_json), '$.link[*]'), lambda l: @text(l, '$.type') = 'replaced-by')[1]
+                AS link
         FROM current_patient
     )
 ),

@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT resource, @utc(extraction_timestamp) AS merged_at, count(*) AS bronze_rows, count(*) - count(id) AS dropped_rows,
+    SELECT resource, @utc(extraction_timestamp) AS merged_at, count(*) AS bronze_rows,
+        count(*) - count(id) AS dropped_rows,
         count(id) - count(DISTINCT id) AS duplicate_rows
     FROM (SELECT *, nullif(@strip(resource_id), '') AS id FROM all_bronze)
     GROUP BY ALL

@@ -12,7 +12,8 @@ SELECT r.resource,
     count(*) FILTER (NOT is_current) AS historical_rows,
     count(run_id) AS opened_versions,
     count(*) FILTER (NOT is_current)
-        - (SELECT count(*) FROM stored_versions s WHERE s.resource = r.resource AND NOT s.is_current) AS closed_versions,
+        - (SELECT count(*) FROM stored_versions s WHERE s.resource = r.resource AND NOT s.is_current)
+            AS closed_versions,
     count(*) FILTER (is_current) AS gold_rows
 FROM resources r LEFT JOIN merged m ON m.resource = r.resource
 GROUP BY r.resource

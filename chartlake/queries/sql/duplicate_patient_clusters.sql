@@ -1,7 +1,8 @@
 WITH RECURSIVE
 matches AS MATERIALIZED (
     SELECT a.resource_id AS one, b.resource_id AS other
-    FROM current_patient a JOIN current_patient b ON lower(a.full_name) = lower(b.full_name) AND a.birth_date = b.birth_date
+    FROM current_patient a JOIN current_patient b
+        ON lower(a.full_name) = lower(b.full_name) AND a.birth_date = b.birth_date
     WHERE a.full_name <> '' AND a.birth_date <> ''
     UNION
     SELECT a.resource_id, b.resource_id

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT resource_id, effective_from, flat, row_number() OVER in_order AS version_no, lag(flat) OVER in_order AS before
+    SELECT resource_id, effective_from, flat, row_number() OVER in_order AS version_no,
+        lag(flat) OVER in_order AS before
     FROM stored_versions
     WINDOW in_order AS (PARTITION BY resource_id ORDER BY effective_from, version_hash)
 )

@@ -14,7 +14,8 @@ counted AS (
 )
 SELECT *,
     ((SELECT count(*) FROM stored_versions) + sum(opened_versions) OVER so_far)::BIGINT AS history_rows,
-    ((SELECT count(*) FROM stored_versions WHERE is_current) + sum(opened_versions - closed_versions) OVER so_far)::BIGINT
+    ((SELECT count(*) FROM stored_versions
+        WHERE is_current) + sum(opened_versions - closed_versions) OVER so_far)::BIGINT
         AS current_rows
 FROM counted
 WINDOW so_far AS (ORDER BY as_of, run_id)

@@ -1,10 +1,14 @@
 WITH stored AS (
     SELECT 'bronze_patient' AS table_name, resource_type, resource_id, true AS is_current FROM bronze_patient
-    UNION ALL SELECT 'bronze_encounter' AS table_name, resource_type, resource_id, true AS is_current FROM bronze_encounter
-    UNION ALL SELECT 'bronze_observation' AS table_name, resource_type, resource_id, true AS is_current FROM bronze_observation
-    UNION ALL SELECT 'bronze_condition' AS table_name, resource_type, resource_id, true AS is_current FROM bronze_condition
+    UNION ALL SELECT 'bronze_encounter' AS table_name, resource_type, resource_id, true AS is_current
+        FROM bronze_encounter
+    UNION ALL SELECT 'bronze_observation' AS table_name, resource_type, resource_id, true AS is_current
+        FROM bronze_observation
+    UNION ALL SELECT 'bronze_condition' AS table_name, resource_type, resource_id, true AS is_current
+        FROM bronze_condition
     UNION ALL SELECT 'patient_history' AS table_name, resource_type, resource_id, is_current FROM patient_history
-    UNION ALL SELECT 'encounter_snapshot' AS table_name, resource_type, resource_id, true AS is_current FROM encounter_snapshot
+    UNION ALL SELECT 'encounter_snapshot' AS table_name, resource_type, resource_id, true AS is_current
+        FROM encounter_snapshot
 ),
 described AS (
     SELECT table_name, string_agg(column_name, ',' ORDER BY ordinal_position) AS names

@@ -1,5 +1,6 @@
 SELECT patient_id, count(*) FILTER (kind = 'encounter') AS encounter_count,
-    count(*) FILTER (kind = 'observation') AS observation_count, count(*) FILTER (kind = 'condition') AS condition_count,
+    count(*) FILTER (kind = 'observation') AS observation_count,
+        count(*) FILTER (kind = 'condition') AS condition_count,
     min(patient_reference) AS example_reference
 FROM (
     SELECT 'encounter' AS kind, patient_id, patient_reference FROM current_encounter

@@ -1,4 +1,5 @@
-WITH delivered AS (SELECT *, TIMESTAMP '2025-03-13' AS merged_at, '' AS run_id FROM all_clean WHERE resource = 'Encounter'),
+WITH delivered AS (SELECT *, TIMESTAMP '2025-03-13' AS merged_at, '' AS run_id
+    FROM all_clean WHERE resource = 'Encounter'),
 adopted AS (
     SELECT 'Encounter' AS resource, resource_id, '' AS version_hash, @instant(fhir_last_updated) AS updated_at,
         NULL::TIMESTAMP AS extraction_timestamp, TIMESTAMP '2025-03-13' AS effective_from,

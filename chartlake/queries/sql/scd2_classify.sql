@@ -1,6 +1,7 @@
 WITH incoming AS (SELECT resource_id, updated_at, @joined_hash(flat) AS incoming_hash FROM current_patient),
 compared AS (
-    SELECT resource_id, incoming_hash, count(version_hash) AS stored, bool_or(@older(i.updated_at, s.updated_at)) AS stale,
+    SELECT resource_id, incoming_hash, count(version_hash) AS stored,
+        bool_or(@older(i.updated_at, s.updated_at)) AS stale,
         count(*) FILTER (version_hash <> incoming_hash) AS different
     FROM incoming i FULL JOIN (SELECT * FROM stored_versions WHERE is_current) s USING (resource_id)
     GROUP BY ALL

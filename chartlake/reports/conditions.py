@@ -33,10 +33,9 @@ def prevalence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
         .groupingSets([[*code, "patient_id"], [*code, "code_display"]], *code, "patient_id", "code_display")
         .agg(F.count("*").alias("conditions"), F.bool_or(F.col("clinical_status") == "active").alias("active"))
     )
+    usual_display = "min_by(code_display, struct(-conditions, code_display)) FILTER (WHERE code_display IS NOT NULL)"
     per_code = tallies.groupBy(*code).agg(
-        F.expr("min_by(code_display, struct(-conditions, code_display)) FILTER (WHERE code_display IS NOT NULL)").alias(
-            "code_display"
-        ),
+        F.expr(usual_display).alias("code_display"),
         F.expr("sum(conditions) FILTER (WHERE patient_id IS NOT NULL) AS condition_count"),
         F.count("patient_id").alias("patient_count"),
         F.expr("count_if(patient_id IS NOT NULL AND active) AS active_patients"),
@@ -47,9 +46,9 @@ def prevalence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
 def co_occurrence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """For every two codes that some patient has both of: how many do, and the lift over chance.
 
-    No patient's rows are paired. Patients with the same set of codes are counted together, each set
-    yields one stripe per code (the codes after it), and stripes are summed where their first code
-    lives. A set is no larger than the list of codes, however many conditions a patient has.
+    Patients with the same set of codes are counted together. Each set yields one stripe per code (the
+    codes after it), and equal stripes are summed and spread over the cluster before their codes are
+    counted. A set is no larger than the list of codes, however many conditions a patient has.
     """
     coded = conditions.where("code != ''").select("patient_id", "code")
     code_sets = materialize(

@@ -82,6 +82,11 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     return in_turn(spark, lambda item, await_turn: job(item), items)
 
 
+def run_all(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run a few unrelated jobs at once."""
+    in_parallel(spark, lambda job: job(), jobs)
+
+
 def in_turn(spark: SparkSession, job: Callable[[Item, AwaitTurn], Result], items: Iterable[Item]) -> list[Result]:
     """`in_parallel` for jobs whose effects must appear in the order of `items`.
 

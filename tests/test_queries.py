@@ -4,16 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chartlake.queries import analytics, bronze, gold, jobs, quality, raw, silver, sql
+from chartlake.queries import sql
+from chartlake.queries.__main__ import all_queries, main
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = sql.statements()
-QUERIES = {
-    name: query
-    for module in (analytics, bronze, gold, jobs, quality, raw, silver)
-    for name, query in vars(module).items()
-    if name in STATEMENTS
-}
+QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +30,9 @@ def comparisons(request, spark, table_folders):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_query_equals_its_statement(request, comparisons, name, tables):
     comparisons[request.node.name].result()
+
+
+def test_the_listing_explains_every_query(capsys):
+    main([])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == QUERIES.keys() and all(purpose.endswith(".") for purpose in listed.values())
