@@ -66,8 +66,10 @@ def match_intervals(
             key, "_number", "_level", "shiftright(_number, _level) AS _block", "if(_level = 0, _point, NULL) AS _point"
         )
     )
+    # A shuffled join spreads a hot key's many probes; a broadcast one would leave them in its few ranges.
     return (
-        probes.join(blocks, [key, "_level", "_block"], "left")
+        probes.join(blocks.hint("merge"), [key, "_level", "_block"], "left")
+        .where("_level = 0 OR _count IS NOT NULL")
         .groupBy(key, "_number")
         .agg(
             F.max("_point").alias("_point"),

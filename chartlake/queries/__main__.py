@@ -27,8 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     options = parser.parse_args(arguments)
     if not options.name:
-        for name, query in queries.items():
-            print(f"{name:<29}{query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:<29}{query.__doc__.splitlines()[0]}" for name, query in queries.items()))
         return
     result = queries[options.name](build_session(), options.folder)
     if options.output:

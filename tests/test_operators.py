@@ -64,6 +64,15 @@ def test_scan_spreads_one_group_over_tasks(spark, many_partitions):
     assert max(row["rows"] for row in records(per_task)) <= 2000
 
 
+def test_scan_gives_the_same_numbers_after_losing_all_shuffle_output(spark, many_partitions):
+    rows = spark.range(4000).selectExpr("id % 2 AS key", "id").distinct()
+    numbered = scan(rows, ["key"], ["id"], sums={"number": F.lit(1)})
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        assert sorted((row.id, row.number) for row in numbered.collect()) == [(n, n // 2 + 1) for n in range(4000)]
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def test_top_of_group(spark, skewed_rows):
     tops = top_of_group(
         constant_rows(spark, skewed_rows, SKEWED), ["key"], F.col("id"), 3, greatest=True, sums={"rows": F.lit(1)}
