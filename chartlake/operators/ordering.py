@@ -7,7 +7,7 @@ of all rows, so these operators split every group and stitch the parts together
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chartlake.session import materialize
@@ -71,15 +71,17 @@ def scan(
     """
     running = _Running(list(sums or {}), list(previous or {}), list(following or {}))
     inputs = {**(sums or {}), **(previous or {}), **(following or {})}
+    observation = Observation()
     # Range bounds come from a sample, so they are frozen before the rows are read twice.
     ranged = materialize(
         rows.withColumns({**inputs, "_group": F.struct(*group) if group else F.lit(0)})
         .repartitionByRange(*group, *order)
         .withColumn("_range", F.spark_partition_id())
+        .observe(observation, F.max("_range").alias("last"))
     )
-    ranges = ranged.rdd.getNumPartitions()
+    ranges = (observation.get["last"] or 0) + 1
     # Spark has forgotten how the rows are partitioned. Hashing would put several ranges of a hot group together.
-    scanned = ranged.repartitionById(max(ranges, 1), "_range")
+    scanned = ranged.repartitionById(ranges, "_range")
     others = running.of_other_rows(["_range", *group], order)
     if ranges > 1:
         # Only the first and last group of a range can reach beyond it: at most two rows per range are broadcast.
