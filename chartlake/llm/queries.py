@@ -10,13 +10,34 @@ from chartlake.llm.contamination import find_contamination
 from chartlake.llm.language import identify_languages, learn_languages
 from chartlake.llm.line_templates import drop_template_lines
 from chartlake.llm.mixing import cycled_weights, plan_mix
+from chartlake.llm.near_duplicates import near_duplicates
+from chartlake.llm.page_text import extract_main_text
 from chartlake.llm.passages import drop_repeated_passages
 from chartlake.llm.token_counts import length_histogram
+from chartlake.llm.url_filter import judge_urls
+from chartlake.llm.vector_duplicates import similar_vectors
+from chartlake.operators.frames import constant_rows
 from chartlake.sources.tables import read_table
 
 # The weights that the sources take in turn.
 WEIGHT_CYCLE = (3, 1, 2)
 
+URL_RULES = (
+    {"host": "org", "path": "/", "verdict": "allow"},
+    {"host": "example.org", "path": "/es/", "verdict": "block"},
+    {"host": "example.org", "path": "/en/1", "verdict": "block"},
+    {"host": "com", "path": "/fr/", "verdict": "allow"},
+    {"host": "com", "path": "/de/", "verdict": "block"},
+)
+
+# Words that make a host a blocked seed if they stand on their own in its name.
+BLOCKED_WORDS = ("ads", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked where three quarters of their five-word shingles agree."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per length in tokens, with the quantile and the truncated total at every length."""
@@ -34,6 +55,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, WEIGHT_CYCLE))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or else by the trust and distrust of its host."""
+    rules = constant_rows(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules, BLOCKED_WORDS)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learnt from three quarters of them; the others are `held_out`."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
@@ -55,6 +82,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95 or more, and its group."""
+    return similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without its host's template."""
+    articles = extract_main_text(read_table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that occur earlier in the corpus, and where they were."""
     return drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
