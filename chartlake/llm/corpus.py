@@ -50,9 +50,11 @@ def pack(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of packed rows, then `results`. A result takes the place of a column of the same name."""
-    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
-    columns = {name.lower() if name.lower() in results else name: value for name, value in columns.items()}
-    return rows.select(*(value.alias(name) for name, value in (columns | results).items()))
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in names}
+    # Results are computed a step ahead, where a working column cannot be mistaken for one of the row's own.
+    rows = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return rows.select(*(value.alias(name) for name, value in (columns | {name: rows[name] for name in results}).items()))
 
 
 def likely_in(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
