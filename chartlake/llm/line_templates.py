@@ -31,8 +31,8 @@ class TemplateTree:
         leading_tokens: the levels of the tree below the token count.
         max_fields: the tokens after the leading ones are shared out evenly among at most this many fields.
         similarity: the share of its fields, and at least two, that a line's template keeps.
-        copy_share: if set, a template is spared when on average this share of the texts that hold it recurs.
-            Such lines are the body of a much-copied document, which is better left whole for near-deduplication.
+        copy_share: if set, a template is spared when the texts that hold it consist of common lines to this
+            share, on average. Those are the body of a much-copied document, better left to near-deduplication.
     """
 
     min_texts: int = 5
@@ -140,7 +140,7 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     if tree.copy_share is None:
         return recurring
     # Decimal sums do not depend on the order of their terms.
-    shares = recurring.groupBy("key").agg(F.sum(F.col("share").cast("decimal(8, 7)")).alias("share"))
+    shares = lines.groupBy("key").agg(F.sum(F.col("share").cast("decimal(8, 7)")).alias("share"))
     typical = lookup(holders, shares, ["key"]).groupBy("template").agg(F.avg("share").alias("typical"))
     return lookup(recurring, typical.where(F.col("typical") < tree.copy_share), ["template"])
 
