@@ -60,7 +60,7 @@ def value_text(measurement: Node) -> Column:
             F.coalesce(non_empty(concept_display(concept)), concept_code(concept)),
         )
         .when(measurement.has("valueBoolean"), flag_text)
-        .otherwise(integer_text.otherwise(measurement.text_or_number("valueInteger")))
+        .otherwise(integer_text.otherwise(measurement.integer_text("valueInteger")))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,51 +15,60 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
-# The top-level members below which measured values are read as written.
-MEMBERS_WITH_DECIMALS = ("valueQuantity", "valueDecimal", "component")
+# A member name that no input can know. It marks what this module adds to a text, and never reaches a result.
+_MARK = f"m{secrets.token_hex(8)}"
 
-# Members such as `"value": 7.10`: a name that starts with "value", then a number with a point or exponent.
-_VALUE_NAME = r'"value(\w*)"\s*:\s*'
-_DECIMAL = r"(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))"
-# Decimals that Spark's JSON writer spells as it found them: short, of ordinary size, without trailing zeros.
-_STABLE_DECIMAL = r"-?(?!0\.000)\d{1,6}\.(?:0|\d{0,5}[1-9])(?![\deE])"
-# A member as `shield_decimals` leaves it. FHIR text never holds U+0000, so that marks it.
-_SHIELDED_MEMBER = r'"value(\w*)":"\\u0000([-+.\deE]+)"'
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Numbers that Spark spells as it found them: of ordinary size, with few digits and no trailing zero.
+_STABLE_NUMBER = r"(?:-?(?!0\.000)\d{1,6}\.\d{0,5}[1-9]|-?[1-9]\d{0,17}|0)(?![\d.eE])"
 _SURROGATE_PAIR_OR_BACKSLASHES = r"(\\uD[89AB]\w\w\\uD[C-F]\w\w)|(\\\\?)"
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column | str, data_type: str) -> DataFrame:
-    """Add the column `name`: `text` parsed as `data_type`, or null unless all of it is well-formed JSON.
+def with_parsed(rows: DataFrame, name: str, text: Column | str, members: str) -> DataFrame:
+    """Add the struct `name` with the `members` (in DDL) of `text`; null unless all of it is one well-formed object.
 
     A member of another type than declared is null and spares its siblings. Of two members with one
-    name the last counts, which takes a session setting that this function turns on.
+    name the last counts. That takes a session setting, which is turned on unless the session has a value for it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first JSON value; the envelope makes it read on to the end.
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"content {data_type}, complete boolean, suspect string", _STRICT_JSON)
+    if rows.sparkSession.conf.get(_DUPLICATE_KEYS, None) is None:
+        rows.sparkSession.conf.set(_DUPLICATE_KEYS, "true")
+    # Spark ignores whatever follows the first JSON value. The text is exactly one value if the mark comes second.
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_MARK} array<struct<{members}, {_MARK}: boolean>>, suspect string", _STRICT_JSON)
     # `suspect` is set by syntax errors and by mistyped members alike; only then is the syntax checked again.
-    well_formed = "_json.complete AND (_json.suspect IS NULL OR json_object_keys(_json.suspect) IS NOT NULL)"
+    well_formed = (
+        f"get(_json.{_MARK}, 1).{_MARK} AND (_json.suspect IS NULL OR json_object_keys(_json.suspect) IS NOT NULL)"
+    )
     # Behind a generator the parse runs once, instead of being copied into every later filter.
     return (
         rows.withColumn("_json", F.explode(F.array(parsed)))
-        .withColumn(name, F.expr(f"CASE WHEN {well_formed} THEN _json.content END"))
+        .withColumn(name, F.expr(f"CASE WHEN {well_formed} THEN get(_json.{_MARK}, 0) END"))
         .drop("_json")
     )
 
 
-def shield_decimals(text: Column) -> Column:
-    """Hide the decimal values that Spark's JSON writer would respell, because `7.10` says more than `7.1`."""
-    fragile = f"{_VALUE_NAME}(?!{_STABLE_DECIMAL}){_DECIMAL}"
-    return F.when(text.rlike(fragile), F.regexp_replace(text, fragile, r'"value$1":"\\u0000$2"')).otherwise(text)
+def shield_numbers(text: Column) -> Column:
+    """Wrap every number that Spark would respell or round in a marked object, because `7.10` says more than `7.1`."""
+    next_fragile = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+    may_have_one = text.rlike(rf"[:,\[]\s*+(?=[-\d])(?!{_STABLE_NUMBER}){_NUMBER}\s*+[,\]}}]")
+    return F.when(may_have_one, F.regexp_replace(text, next_fragile, f'$1{{"{_MARK}":"$2"}}')).otherwise(text)
+
+
+def is_filled_object(text: Column) -> Column:
+    """Whether compact JSON is an object with members, and not just a shielded number."""
+    return text.startswith('{"') & ~text.startswith(f'{{"{_MARK}')
 
 
 def as_written(text: Column) -> Column:
-    """Give JSON from Spark's writer its shielded decimals and its characters beyond U+FFFF back."""
+    """Give JSON from Spark's writer its shielded numbers and its characters beyond U+FFFF back."""
     # Reading the text as the content of a JSON string decodes the only escapes left unprotected.
     protected = F.replace(F.regexp_replace(text, _SURROGATE_PAIR_OR_BACKSLASHES, "$1$2$2"), F.lit('"'), F.lit('\\"'))
-    decoded = F.get_json_object(F.concat(F.lit('["'), protected, F.lit('"]')), "$[0]")
-    return F.when(text.contains("\\u"), F.regexp_replace(decoded, _SHIELDED_MEMBER, '"value$1":$2')).otherwise(text)
+    decoded = F.when(text.contains("\\uD"), F.get_json_object(F.concat(F.lit('["'), protected, F.lit('"]')), "$[0]"))
+    restored = F.regexp_replace(decoded.otherwise(text), rf'\{{"{_MARK}":"([^"]+)"\}}', "$1")
+    return F.when(text.contains("\\uD") | text.contains(_MARK), restored).otherwise(text)
 
 
 class Node:
@@ -96,9 +106,16 @@ class Node:
         return F.expr(f"CAST({self.at(path)._as('array<binary>')} AS ARRAY<STRING>)")
 
     def text_or_number(self, path: str) -> Column:
-        """A string, or a number as text."""
+        """A string, or a number as it is written."""
+        node = self.at(path)
+        number = node._if_type("BIGINT|DECIMAL|DOUBLE", "string")
+        return F.expr(f"coalesce({node._text()}, {node.at(_MARK)._text()}, {number})")
+
+    def integer_text(self, path: str) -> Column:
+        """A number without point or exponent, as it is written."""
         node = self.at(path)
-        return F.expr(f"coalesce({node._text()}, {node._if_type('BIGINT|DECIMAL|DOUBLE', 'string')})")
+        shielded = f"regexp_substr({node.at(_MARK)._text()}, '^-?[0-9]+$')"
+        return F.expr(f"coalesce({node._if_type('BIGINT', 'string')}, {shielded})")
 
     def boolean(self, path: str) -> Column:
         return F.expr(self.at(path)._if_type("BOOLEAN", "boolean"))
@@ -139,14 +156,11 @@ class _Document(Node):
 
 
 def with_fields(rows: DataFrame, fields: Fields, source: str = "raw_json") -> DataFrame:
-    """Add the `fields` of the JSON document in the column `source`. Decimal values keep their digits.
+    """Add the `fields` of the JSON document in the column `source`. Numbers keep their digits.
 
     A document that is not a well-formed JSON object has no members.
     """
     document = _Document()
     columns = {name: read(document) for name, read in fields.items()}
-    text = F.col(source)
-    if not document.members.isdisjoint(MEMBERS_WITH_DECIMALS):
-        text = F.regexp_replace(text, _VALUE_NAME + _DECIMAL, '"value$1":"$2"')
     members = ", ".join(f"`{member}`: variant" for member in sorted(document.members))
-    return with_parsed(rows, "_document", text, f"struct<{members}>").withColumns(columns).drop("_document")
+    return with_parsed(rows, "_document", shield_numbers(F.col(source)), members).withColumns(columns).drop("_document")

@@ -11,22 +11,20 @@ from chartlake.schemas import LINEAGE_TYPES, PAGE_KEY, POSITION_TYPES
 
 def with_member_names(rows: DataFrame) -> DataFrame:
     """Add `member_names`: the distinct top-level members of `raw_json`, or null if it is no JSON object."""
-    parsed = with_parsed(rows, "member_names", "raw_json", "map<string, string>")
-    return parsed.withColumn("member_names", F.array_distinct(F.map_keys("member_names")))
+    parsed = with_parsed(rows, "_object", "raw_json", "id: string")
+    names = F.when(F.isnotnull("_object"), F.array_distinct(F.json_object_keys("raw_json")))
+    return parsed.withColumn("member_names", names).drop("_object")
 
 
 def describe_entries(pages: DataFrame) -> DataFrame:
     """Every entry of distinct pages, with or without an id: its URL, and its document's type, id, size and text."""
-    # The page parser takes the quotes off an entry that is a bare JSON string.
-    as_json = """CASE WHEN startswith(raw_json, '{"') OR json_array_length(concat('[', raw_json, ']')) = 1
-        THEN raw_json ELSE to_json(CAST(raw_json AS VARIANT)) END"""
     return with_fields(entries(pages), IDENTITY_FIELDS).select(
         *PAGE_KEY,
         "entry_no",
         F.get_json_object("entry", "$.fullUrl").alias("full_url"),
         *IDENTITY_FIELDS,
         F.zeroifnull(F.array_size(F.array_distinct(F.json_object_keys("raw_json")))).alias("member_count"),
-        F.expr(as_json).alias("raw_json"),
+        "raw_json",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import Node, as_written, shield_decimals, with_parsed
+from chartlake.functions.documents import Node, as_written, is_filled_object, shield_numbers, with_parsed
 from chartlake.functions.text import non_empty, query_parameter
 from chartlake.functions.times import utc_date
 from chartlake.operators.ordering import top_of_group
@@ -15,6 +15,19 @@ COUNT_PARAMETER, SINCE_PARAMETER = "_count", "_lastUpdated"
 # How many of a fetch's URLs its lineage keeps.
 URLS_IN_LINEAGE = 3
 
+# Spark takes the quotes off a JSON string, which may then pass for any other value. Where the text leaves room
+# for that, and only there, these expressions parse it again for the true types.
+_ENTRIES_AS_JSON = r"""CASE
+    WHEN contains(body, '"{') OR contains(body, r'"\u007') OR exists(_bundle.entry, text -> NOT startswith(text, '{'))
+    THEN zip_with(
+        _bundle.entry,
+        if(_bundle.entry IS NULL, NULL, try_variant_get(try_parse_json(body), '$.entry', 'array<variant>')),
+        (text, typed) -> if(schema_of_variant(typed) = 'STRING', to_json(typed), text)
+    )
+    ELSE _bundle.entry END"""
+_RESOURCE_IS_STRING = """contains(entry, '"resource":"{')
+    AND schema_of_variant(try_variant_get(try_parse_json(entry), '$.resource', 'variant')) = 'STRING'"""
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page. Rows with the same page key are copies of each other."""
@@ -43,7 +56,7 @@ def with_outline(pages: DataFrame) -> DataFrame:
     A page is readable if its format is json and its body a well-formed JSON object. Other pages have
     no entries and no next URL.
     """
-    parsed = with_parsed(pages, "_bundle", _json_body(), "struct<link: variant, entry: array<string>>")
+    parsed = with_parsed(pages, "_bundle", _json_body(), "link: variant, entry: array<string>")
     links = Node("_bundle.link")
     outline = {
         "readable": F.col("_bundle").isNotNull(),
@@ -57,22 +70,23 @@ def entries(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per entry of each readable page: the page's columns, `entry_no`, `entry` and `raw_json`.
 
     `raw_json` is the entry's document: its `resource` if that is a non-empty object, else the entry
-    itself. It is compact JSON that keeps unknown members, member order and the digits of values.
+    itself. It is compact JSON that keeps unknown members, member order and the digits of numbers.
     With `keep_pages`, a page without entries gives one row whose `entry_no` is null and whose
     `readable` tells why.
     """
-    parsed = with_parsed(pages, "_bundle", shield_decimals(_json_body()), "struct<entry: array<string>>")
+    parsed = with_parsed(pages, "_bundle", shield_numbers(_json_body()), "entry: array<string>")
     explode = F.posexplode_outer if keep_pages else F.posexplode
     listed = parsed.select(
         *(name for name in pages.columns if name != "body"),
         F.col("_bundle").isNotNull().alias("readable"),
-        explode("_bundle.entry").alias("entry_no", "entry"),
+        explode(F.expr(_ENTRIES_AS_JSON)).alias("entry_no", "entry"),
     )
     resource = F.col("_resource")
-    document = F.coalesce(F.when(resource.startswith('{"'), resource), "entry", F.lit("null"))
+    is_document = is_filled_object(resource) & ~F.expr(_RESOURCE_IS_STRING)
     return (
         listed.withColumn("_resource", F.get_json_object("entry", "$.resource"))
-        .withColumn("raw_json", as_written(document))
+        .withColumn("raw_json", F.coalesce(F.when(is_document, resource), "entry", F.lit("null")))
+        .withColumn("raw_json", as_written(F.col("raw_json")))
         .drop("_resource")
     )
 
@@ -86,14 +100,24 @@ def describe_fetches(pages: DataFrame, **sums: Column) -> DataFrame:
     page = F.struct("page_no", "api_url")
     fetches = top_of_group(pages, FETCH_KEY, page, URLS_IN_LINEAGE, sums={"page_count": F.lit(1), **sums})
     first_url = F.expr("get(filter(top, page -> page.page_no = 0), 0).api_url")
+    return _with_description(fetches, F.col("top.api_url"), first_url).drop("top")
+
+
+def describe_pages(pages: DataFrame) -> DataFrame:
+    """Give each page the `api_url_or_params` of a fetch that consists of this page alone."""
+    described = _with_description(pages.withColumn("page_count", F.lit(1)), F.array("api_url"), F.col("api_url"))
+    return described.select(*pages.columns, "api_url_or_params")
+
+
+def _with_description(fetches: DataFrame, urls: Column, first_url: Column) -> DataFrame:
     parts = {
-        "urls": F.col("top.api_url"),
+        "urls": urls,
         "count_param": query_parameter(first_url, COUNT_PARAMETER),
         "since_param": query_parameter(first_url, SINCE_PARAMETER),
     }
     parameters = F.struct(F.col("count_param").alias(COUNT_PARAMETER), F.col("since_param").alias(SINCE_PARAMETER))
     description = F.to_json(F.struct("urls", "page_count", parameters.alias("params")), {"ignoreNullFields": "true"})
-    return fetches.withColumns(parts).withColumn("api_url_or_params", description).drop("top")
+    return fetches.withColumns(parts).withColumn("api_url_or_params", description)
 
 
 def _json_body() -> Column:

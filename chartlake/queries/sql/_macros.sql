@@ -74,7 +74,8 @@ CASE @value_type($1)
     )
     WHEN 'Boolean' THEN MAP {'true': 'True', 'false': 'False',
         'null': 'None'}[json_extract($1, '$.valueBoolean')::VARCHAR]
-    WHEN 'Integer' THEN if(json_type($1, '$.valueInteger') = 'NULL', 'None', @scalar($1, '$.valueInteger'))
+    WHEN 'Integer' THEN CASE WHEN json_type($1, '$.valueInteger') = 'NULL' THEN 'None'
+        WHEN json_type($1, '$.valueInteger') LIKE '%BIGINT' THEN @scalar($1, '$.valueInteger') END
 END
 
 -- name: joined_hash

@@ -10,11 +10,11 @@ _LAYER = "struct<rows: bigint, columns: array<string>, current_rows: bigint>"
 
 # One schema for both forms of a line: the long one has raw_pages, raw_entries and the layers, the short
 # one pages and entries. Text members are declared as variants, since a string would accept any value.
-LOG_RECORD = f"""struct<
+LOG_RECORD = f"""
     resource: variant, run_id: variant, api_call_timestamp: variant, saved_timestamp: variant,
     raw_pages: bigint, raw_entries: bigint, pages: bigint, entries: bigint,
     bronze: {_LAYER}, silver_current: {_LAYER}, silver_scd2: {_LAYER}
->"""
+"""
 
 
 def log_records(lines: DataFrame) -> DataFrame:
