@@ -1,15 +1,19 @@
 """The command line: `python -m chartlake JOB ...`. Every job is also a function in `chartlake.plans`."""
 
 import argparse
+import json
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from chartlake.operators.frames import constant_rows
+from chartlake.operators.history import by_hash
 from chartlake.plans import audit, gold, ingest, runs, silver
-from chartlake.resources import RESOURCES
+from chartlake.resources import RESOURCES, Resource
 from chartlake.schemas import ENDPOINTS, PAGES, RESPONSES
 from chartlake.session import build_session
 from chartlake.sources.archive import read_archive
@@ -23,7 +27,8 @@ from chartlake.sources.tables import catalog_tables, folder_tables
 
 def run_ingest(store: Store, options: argparse.Namespace) -> DataFrame:
     """Search the endpoints, land the pages in Raw and append their documents to Bronze."""
-    return ingest.ingest(store, *_searches(store, options)).groupBy("resource", "outcome").count()
+    searches = ingest.require_success(ingest.ingest(store, *_searches(store, options)))
+    return searches.groupBy("resource", "outcome").count()
 
 
 def run_full_refresh(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -33,13 +38,23 @@ def run_full_refresh(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def run_daily(store: Store, options: argparse.Namespace) -> DataFrame:
     """Append new pages to Bronze, refresh Silver from all of Bronze, rebuild Gold and audit."""
-    return runs.daily_run(store, _pages(store, options), options.at, options.max_pages)
+    if options.pages or options.archive:
+        return runs.daily_run(store, _pages(store, options), options.at, options.max_pages)
+    return runs.scheduled_run(store, *_searches(store, options), options.at).groupBy("resource", "outcome").count()
 
 
 def run_silver(store: Store, options: argparse.Namespace) -> DataFrame:
     """Merge each whole Bronze table into its history."""
     silver.refresh_silver(store, options.at)
-    return audit.version_counts({resource.name: store.history(resource).read() for resource in store.resources})
+    return _published_histories(store)
+
+
+def run_repair(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Mend gaps, overlaps, current flags and hashes in the histories."""
+    for resource in store.resources:
+        if store.history(resource).exists():
+            silver.repair_history(store.history(resource), by_hash(resource))
+    return _published_histories(store)
 
 
 def run_gold(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -58,7 +73,8 @@ def run_import(store: Store, options: argparse.Namespace) -> None:
     """Copy existing Bronze tables, histories and the log into the store."""
     spark = store.spark
     find_table = folder_tables(spark, options.folder) if options.folder else catalog_tables(spark, options.catalog)
-    runs.import_tables(store, find_table)
+    (runs.rebuild if options.rebuild else runs.import_tables)(store, find_table)
+    store.publish_layers()
 
 
 def run_sql(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -82,7 +98,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         command.set_defaults(run=run)
         command.add_argument("--store", required=True, help="root folder of the store")
         command.add_argument("--database", help="catalog database to publish in")
-        command.add_argument("--resources", nargs="+", choices=[resource.name for resource in RESOURCES])
+        command.add_argument("--resources", nargs="+", metavar="NAME", help="the resources to load, in this order")
+        command.add_argument("--resource-settings", type=Path, metavar="FILE", help="JSON list of further resources")
         command.add_argument("--at", type=_utc_time, default=datetime.now(UTC), help="time of the run (default: now)")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to print")
         return command
@@ -93,9 +110,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         origin.add_argument("--pages", help="Parquet table of pages that have been fetched already")
         origin.add_argument("--archive", help="folder tree with one JSON file per page")
     job("silver", run_silver)
+    job("repair", run_repair)
     job("gold", run_gold)
     job("audit", run_audit)
-    origin = job("import", run_import).add_mutually_exclusive_group(required=True)
+    moving_in = job("import", run_import)
+    moving_in.add_argument("--rebuild", action="store_true", help="also rebuild the histories, Gold and the audit")
+    origin = moving_in.add_mutually_exclusive_group(required=True)
     origin.add_argument("--folder", help="folder with <table>.parquet")
     origin.add_argument("--catalog", metavar="DATABASE", help="catalog database with the tables")
     job("sql", run_sql).add_argument("statement")
@@ -106,12 +126,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartlake").setLevel(logging.INFO)
-    resources = [resource for resource in RESOURCES if not options.resources or resource.name in options.resources]
-    result = options.run(Store(build_session(), options.store, resources, options.database), options)
+    resources = _resources(options)
+    store = Store(build_session(), options.store, resources, options.database)
+    try:
+        result = options.run(store, options)
+    except ingest.SearchesFailed as failure:
+        sys.exit(f"{failure}; see {store.failed_searches.path}. All that loaded is in Raw and Bronze.")
     if result is not None:
         result.show(options.show, truncate=False)
 
 
+def _resources(options: argparse.Namespace) -> list[Resource]:
+    settings = json.loads(options.resource_settings.read_text()) if options.resource_settings else []
+    known = {resource.name: resource for resource in (*RESOURCES, *(Resource.from_settings(**each) for each in settings))}
+    if unknown := set(options.resources or ()) - set(known):
+        sys.exit(f"Unknown resources: {', '.join(sorted(unknown))}")
+    return [known[name] for name in options.resources or known]
+
+
+def _published_histories(store: Store) -> DataFrame:
+    store.publish_layers()
+    return audit.version_counts({resource.name: store.history(resource).read() for resource in store.resources})
+
+
 def _add_search_options(command: argparse.ArgumentParser):
     """Returns the group of options that say where pages come from, of which exactly one is needed."""
     origin = command.add_mutually_exclusive_group(required=True)
@@ -153,7 +190,7 @@ def _pages(store: Store, options: argparse.Namespace) -> DataFrame:
         return store.spark.read.schema(PAGES).parquet(options.pages)
     if options.archive:
         return read_archive(store.spark, options.archive, store.resources)
-    return ingest.run_searches(store, *_searches(store, options))[1]
+    return ingest.fetch_all(store, *_searches(store, options))
 
 
 def _utc_time(text: str) -> datetime:

@@ -69,7 +69,17 @@ def split_by_keys(
     bits = "shiftleft(1L, int(shiftright(_hash, 40) & 63)) | shiftleft(1L, int(shiftright(_hash, 48) & 63))"
     hashed_keys = keys.select(key_hash.alias("_hash"), word.alias("_word"))
     bloom_filter = hashed_keys.groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _set"))
-    probed = rows.withColumns({"_hash": key_hash, "_word": word}).join(F.broadcast(bloom_filter), "_word", "left")
+    hashed = rows.withColumns({"_hash": key_hash, "_word": word})
     may_match = F.expr(f"(({bits}) & ~zeroifnull(_set)) = 0")
     helpers = ("_hash", "_word", "_set")
-    return probed.where(may_match).drop(*helpers), probed.where(~may_match).drop(*helpers)
+    # With an inner join, adaptive execution does not even read the rows if there are no keys.
+    return (
+        hashed.join(F.broadcast(bloom_filter), "_word").where(may_match).drop(*helpers),
+        hashed.join(F.broadcast(bloom_filter), "_word", "left").where(~may_match).drop(*helpers),
+    )
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects the rows to be few enough to broadcast. It tells from the size of their files."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

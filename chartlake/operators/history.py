@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlake.functions.hashing import canonical_hash, joined_hash
-from chartlake.operators.frames import split_by_keys, union_all
+from chartlake.operators.frames import lookup, split_by_keys, union_all
 from chartlake.operators.ordering import newest, scan
 from chartlake.operators.records import delivery_ranking, update_instant
 from chartlake.resources import Resource
@@ -37,7 +37,8 @@ class MergeRule:
     Attributes:
         key: The columns that identify a record.
         compare: Rows differ if any of these columns does. Null equals null and differs from empty text.
-        recency: A row that is lower by this than a current version is stale; null is lowest.
+        recency: A row that is lower by this than a current version is stale; null is lowest. It may use the
+            document only if that is compared too.
         tie_breaks: Decide between equally recent rows of one batch; the greatest wins.
         version_hash: If given, it is stored with each new version as the column `version_hash`.
         recency_is_compared: Set it if equal rows are always equally recent, which allows a cheaper plan.
@@ -127,6 +128,58 @@ def merge(
     return union_all([*untouched, versions.drop(*_HELPER_COLUMNS)])
 
 
+def merge_late(
+    current: DataFrame, rows: DataFrame, rule: MergeRule, at: Column, batch_time: str = "extraction_timestamp"
+) -> DataFrame:
+    """What becomes of the `current` versions when batches arrive out of order, each merged at its arrival `at`.
+
+    A row is ignored if one taken before it is newer by recency and then by `batch_time`, even if that one
+    opened no version. To know that, each current version carries `confirmed_at`, the latest batch time
+    that brought it. Rows that were merged before thus change nothing when they are offered again.
+    """
+    offered = _newest_row(rows, rule, [*rule.key, batch_time]).withColumns({"effective_from": at, "_stored": F.lit(False)})
+    offered = offered.withColumn("confirmed_at", F.col(batch_time))
+    both = _comparable(union_all([current.withColumn("_stored", F.lit(True)), offered]), rule)
+    record = Window.partitionBy(*rule.key)
+    in_turn = record.orderBy(F.desc("_stored"), "effective_from", batch_time)
+    stored, seen_at = F.col("_stored"), F.coalesce("confirmed_at", batch_time)
+    rank = F.struct("_recency", seen_at.alias("seen_at"))
+    is_fresh = rank == F.max(rank).over(in_turn)
+    if rule.recency is not None and not rule.recency_is_compared:
+        # A version does not show how recent the rows were that only confirmed it, so older batches cannot be judged.
+        is_fresh &= seen_at == F.max(seen_at).over(in_turn)
+    versions = (
+        both.withColumn("_fresh", is_fresh)
+        .where("_stored OR _fresh")
+        .withColumn("_latest", F.max(rank).over(record)["seen_at"])
+        .withColumn("_unchanged", F.col("_content").eqNullSafe(F.lag("_content").over(in_turn)))
+        .where("_stored OR NOT _unchanged")
+    )
+    first_change = F.min(F.when(~stored, F.col("effective_from"))).over(record)
+    closed_at = F.when(stored, first_change).otherwise(F.lead("effective_from").over(in_turn))
+    return (
+        versions.withColumns(_validity(closed_at))
+        .withColumn("confirmed_at", F.when(F.col("is_current"), F.col("_latest")))
+        .drop("_fresh", "_latest", "_unchanged", *_HELPER_COLUMNS)
+    )
+
+
+def one_version_per_start(history: DataFrame, key: Sequence[str] = ("resource_id",)) -> DataFrame:
+    """Of a record's versions that begin together, the current one, and then the one with the greatest hash."""
+    ranking = [F.expr("is_current IS TRUE"), "version_hash", "effective_to", *delivery_ranking(history.columns)]
+    return newest(history, [*key, "effective_from"], ranking)
+
+
+def repair(history: DataFrame, rule: MergeRule) -> DataFrame:
+    """A history without gaps, overlaps, wrong flags or wrong hashes. Repairing it again changes nothing.
+
+    Each version ends where the next begins. The last is current even if it was closed, as no record is deleted.
+    """
+    successor = F.lead("effective_from").over(Window.partitionBy(*rule.key).orderBy("effective_from"))
+    mended = one_version_per_start(history, rule.key).withColumns(_validity(successor))
+    return mended if rule.version_hash is None else mended.withColumn("version_hash", rule.version_hash)
+
+
 def label_changes(rows: DataFrame, rule: MergeRule, at: Column) -> DataFrame:
     """Each batch's newest row per key, with the `change_type` it has for a history that starts empty.
 
@@ -300,16 +353,15 @@ def _changes_only(rows: DataFrame, rule: MergeRule) -> DataFrame:
     def take_if_changed(taken: Column, row: Column) -> Column:
         current = F.element_at(taken, -1)
         changed = (row["_content"] != current["_content"]) & (row["_recency"] >= current["_recency"])
-        return F.when(row["_stored"] | changed, F.array_append(taken, row)).otherwise(taken)
-
-    def by_batch(left: Column, right: Column) -> Column:
-        return F.signum(F.unix_micros(left["effective_from"]) - F.unix_micros(right["effective_from"])).cast("int")
-
-    # The list is bounded by the number of batches: repeated deliveries are already down to one per batch.
-    in_order = F.array_sort(F.collect_list(F.struct("*")), by_batch)
-    per_key = rows.groupBy(*rule.key, "_stored").agg(in_order.alias("_rows"))
-    first, rest = F.array(F.get("_rows", 0)), F.slice("_rows", 2, F.size("_rows"))
-    return per_key.select(F.inline(F.aggregate(rest, first, take_if_changed)))
+        return F.when(changed, F.array_append(taken, row)).otherwise(taken)
+
+    # The list holds what is compared and no more, for one delivery per batch.
+    deliveries = rows.where("NOT _stored")
+    in_order = F.sort_array(F.collect_list(F.struct("effective_from", "_content", "_recency")))
+    per_key = deliveries.groupBy(*rule.key).agg(in_order.alias("_rows"))
+    taken = F.aggregate(F.slice("_rows", 2, F.size("_rows")), F.array(F.get("_rows", 0)), take_if_changed)
+    changes = per_key.select(*rule.key, F.explode(taken["effective_from"]).alias("effective_from"))
+    return union_all([rows.where("_stored"), lookup(deliveries, changes, [*rule.key, "effective_from"], "left_semi")])
 
 
 def _close_at_successor(versions: DataFrame, rule: MergeRule) -> DataFrame:

@@ -1,6 +1,6 @@
 """From delivered rows to records: cleaning, ranking deliveries and keeping the newest."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.text import strip, strip_column, version_number
 from chartlake.functions.times import instant, lookback_start
+from chartlake.operators.frames import is_small, lookup, split_by_keys
 from chartlake.operators.ordering import newest
+from chartlake.session import as_scratch_table
 
 _RANKING = {
     "fhir_last_updated": instant,
@@ -54,6 +56,32 @@ def current_rows(bronze: DataFrame) -> DataFrame:
     return strip_text(chosen, keep=("resource_id", "raw_json"))
 
 
+def current_values(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`resource_id` and some other `columns` of the current rows, without moving the documents.
+
+    Deliveries are ranked on narrow rows. A document matters only where a record's top deliveries tie and
+    differ in these columns, so documents are read again, and shuffled, for those records alone. A table
+    small enough to broadcast is not worth the second pass.
+    """
+    columns = [name for name in columns if name != "resource_id"]
+    if "raw_json" in columns or "raw_json" not in bronze.columns or is_small(bronze):
+        return current_rows(bronze).select("resource_id", *columns)
+    rows = require_id(bronze)
+    rank = F.struct(*delivery_ranking(set(bronze.columns) - {"raw_json"}))
+    # The hash never picks a winner. Its greatest and least value among the top deliveries show whether they differ.
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    tops = rows.groupBy("resource_id").agg(
+        F.max(F.struct(rank, content.alias("_content"), *columns)).alias("_top"),
+        F.max(F.struct(rank, F.bitwise_not(content).alias("_content"))).alias("_rival"),
+    )
+    values = (f"_top.`{name}`" for name in columns)
+    tops = as_scratch_table(tops.selectExpr("resource_id", *values, "_top._content != ~_rival._content AS _contested"))
+    contested = tops.where("_contested").select("resource_id")
+    rivals = lookup(split_by_keys(rows, contested, ["resource_id"])[0], contested, ["resource_id"], "left_semi")
+    decided = newest(rivals, ["resource_id"], delivery_ranking(bronze.columns)).select("resource_id", *columns)
+    return strip_text(tops.where("NOT _contested").drop("_contested").unionByName(decided), keep=("resource_id",))
+
+
 def record_ids(bronze: DataFrame, name: str) -> DataFrame:
     """The ids of the current rows as the column `name`. This needs no ranking, so it reads only that column."""
     return require_id(bronze).select(F.col("resource_id").alias(name)).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.flatten import bronze_rows
 from chartlake.operators.frames import lookup
-from chartlake.operators.pages import URLS_IN_LINEAGE, describe_fetches
+from chartlake.operators.pages import URLS_IN_LINEAGE, describe_fetches, describe_pages
 from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run
 from chartlake.resources import Resource
 from chartlake.schemas import FETCH_KEY
@@ -19,33 +19,43 @@ from chartlake.sources.store import Store
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def append_bronze(store: Store, resource: Resource, await_turn: AwaitTurn = no_wait) -> list[Batch]:
+def append_bronze(
+    store: Store, resource: Resource, await_turn: AwaitTurn = no_wait, *, page_by_page: bool = False
+) -> list[Batch]:
     """Flatten the resource's batches that are in Raw but not yet in Bronze. Returns them.
 
-    Earlier rows are never touched, and batches without entries write no file.
+    Earlier rows are never touched, and batches without entries write no file. A row's lineage describes its
+    fetch and batch or, with `page_by_page`, its own page alone, which is all that a stream can know.
     """
     table = store.bronze(resource)
     appended = []
     for landing, batches in pending(store.raw, table, resource.name):
         if any(batch.raw_entries for batch in batches):
             of_resource = (F.col("kind") == resource.name.lower()) & (F.col("resource") == resource.name)
-            pages = _with_requests(store.raw.read_writes([landing]).where(of_resource), batches)
-            batch_time = time_of_run({batch.run_id: batch.saved_timestamp for batch in batches})
-            staged = table.stage(bronze_rows(pages, resource, batch_time))
+            pages = store.raw.read_writes([landing]).where(of_resource)
+            if page_by_page:
+                rows = bronze_rows(describe_pages(pages), resource, F.col("saved_timestamp"))
+            else:
+                batch_time = time_of_run({batch.run_id: batch.saved_timestamp for batch in batches})
+                rows = bronze_rows(_with_requests(pages, batches), resource, batch_time)
+            per_batch = {f"rows_{n}": F.count_if(F.col("run_id") == batch.run_id) for n, batch in enumerate(batches)}
+            staged = table.stage(rows, counts=per_batch)
         else:
             staged = table.stage(None)
-        written = table.read_writes([staged])
-        rows = dict(written.groupBy("run_id").count().collect())
-        batches = [replace(batch, bronze=layer_stats(rows.get(batch.run_id, 0), written.columns)) for batch in batches]
+        columns = staged.schema.names if staged.schema else []
+        batches = [
+            replace(batch, bronze=layer_stats(staged.counts.get(f"rows_{n}", 0), columns))
+            for n, batch in enumerate(batches)
+        ]
         await_turn()
         commit_batches(table, staged, batches)
         appended += batches
     return appended
 
 
-def append_all_bronze(store: Store) -> list[Batch]:
+def append_all_bronze(store: Store, page_by_page: bool = False) -> list[Batch]:
     """`append_bronze` for all of the store's resources: computed side by side, committed in load order."""
-    per_resource = in_turn(store.spark, partial(append_bronze, store), store.resources)
+    per_resource = in_turn(store.spark, partial(append_bronze, store, page_by_page=page_by_page), store.resources)
     return [batch for batches in per_resource for batch in batches]
 
 

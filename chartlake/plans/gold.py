@@ -42,16 +42,14 @@ def publish_gold(store: Store, current: Mapping[Resource, DataFrame] | None = No
     before all five are written. Returns the logged counts.
     """
 
-    def stage(name: str) -> tuple[Write, int]:
-        table, (build, resource) = store.gold(name), TABLES[name]
-        staged = table.stage(build(current[resource] if current else store.history(resource).current()))
-        return staged, table.read_writes([staged]).count()
+    def stage(name: str) -> Write:
+        build, resource = TABLES[name]
+        return store.gold(name).stage(build(current[resource] if current else store.history(resource).outline()))
 
-    writes, sizes = zip(*in_parallel(store.spark, stage, TABLES))
-    for name, staged in zip(TABLES, writes):
-        store.gold(name).commit(staged)
+    writes = dict(zip(TABLES, in_parallel(store.spark, stage, TABLES)))
+    in_parallel(store.spark, lambda name: store.gold(name).commit(writes[name]), TABLES)
 
-    counts = _logged_counts(dict(zip(TABLES, sizes)))
+    counts = _logged_counts({name: write.counts["rows"] for name, write in writes.items()})
     schema = ", ".join(["built_at timestamp", *(f"{name} bigint" for name in counts)])
     line = constant_rows(store.spark, [{"built_at": datetime.now(UTC), **counts}], schema)
     run_all(store.spark, lambda: register_gold(store), lambda: store.gold_log.write(line))
@@ -65,8 +63,7 @@ def count_gold(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def register_gold(store: Store) -> None:
     """Make the store's Gold tables, and the views on them, queryable by name in SQL."""
-    for name in TABLES:
-        store.register(name, store.gold(name))
+    in_parallel(store.spark, lambda name: store.register(name, store.gold(name)), TABLES)
     inputs = {role: store.sql_name(name) for role, name in _VIEW_INPUTS.items()}
     kind = "VIEW" if store.database else "TEMPORARY VIEW"
     for name, text in VIEWS.items():

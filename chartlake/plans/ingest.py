@@ -19,6 +19,14 @@ from chartlake.sources.stored import AppendTable
 logger = logging.getLogger(__name__)
 
 
+class SearchesFailed(Exception):
+    """Some searches of a run got no answer. All that did load is stored; `outcomes` has a row for every search."""
+
+    def __init__(self, outcomes: DataFrame, count: int):
+        super().__init__(f"{count} searches failed")
+        self.outcomes = outcomes
+
+
 def ingest(store: Store, source: SearchSource, endpoints: DataFrame, plan: SearchPlan) -> DataFrame:
     """Load the answers to the plan's searches into Raw and Bronze.
 
@@ -26,14 +34,22 @@ def ingest(store: Store, source: SearchSource, endpoints: DataFrame, plan: Searc
     and its earlier ones kept, while other endpoints go on. Returns one row per search with its `outcome`
     (loaded, failed or skipped) and the `pages`, `entries` and `bronze_rows` that are stored for it.
     """
-    searches, pages = run_searches(store, source, endpoints, plan)
-    land_pages(store, pages)
-    append_all_bronze(store)
+    return _store(store, *run_searches(store, source, endpoints, plan))
 
-    runs = runs_of(searches.where("outcome = 'loaded'"))
-    fetches = materialize(_count_stored(store, searches, runs))
-    _log_fetches(store, fetches, runs)
-    return fetches.select(*SEARCH_KEY, "outcome", "pages", "entries", "bronze_rows")
+
+def require_success(searches: DataFrame) -> DataFrame:
+    """The outcomes of `ingest`, unless one is a failure."""
+    if count := searches.where("outcome = 'failed'").count():
+        raise SearchesFailed(searches, count)
+    return searches
+
+
+def fetch_all(store: Store, source: SearchSource, endpoints: DataFrame, plan: SearchPlan) -> DataFrame:
+    """The pages of all the plan's searches. If any fails, the others are ingested and `SearchesFailed` is raised."""
+    searches, pages = run_searches(store, source, endpoints, plan)
+    if count := searches.where("outcome = 'failed'").count():
+        raise SearchesFailed(_store(store, searches, pages), count)
+    return pages
 
 
 def run_searches(
@@ -41,8 +57,9 @@ def run_searches(
 ) -> tuple[DataFrame, DataFrame]:
     """Every search with its `outcome` and `run_id`, and the pages of the loaded ones, ready to land."""
     scan = source.scan(endpoints, plan)
-    report_failures(store, scan.requests)
-    searches = materialize(_with_run_ids(_stop_at_first_failure(outcomes(scan.requests), plan)))
+    searches = materialize(_with_run_ids(_stop_at_first_failure(outcomes(scan.requests), plan), plan))
+    failed = searches.where("outcome = 'failed'").select(*SEARCH_KEY)
+    report_failures(store, lookup(scan.requests, failed, SEARCH_KEY, "left_semi"))
     loaded = searches.where("outcome = 'loaded'").select(*FETCH_KEY, "api_call_timestamp")
     return searches, lookup(scan.answers, loaded, SEARCH_KEY).withColumnRenamed("responded_at", "saved_timestamp")
 
@@ -57,6 +74,17 @@ def report_failures(store: Store, requests: DataFrame) -> int:
     return count
 
 
+def _store(store: Store, searches: DataFrame, pages: DataFrame) -> DataFrame:
+    land_pages(store, pages)
+    append_all_bronze(store)
+    store.publish_layers()
+
+    runs = runs_of(searches.where("outcome = 'loaded'"))
+    fetches = materialize(_count_stored(store, searches, runs))
+    _log_fetches(store, fetches, runs)
+    return fetches.select(*SEARCH_KEY, "outcome", "pages", "entries", "bronze_rows")
+
+
 def _stop_at_first_failure(searches: DataFrame, plan: SearchPlan) -> DataFrame:
     load_order = F.array_position(F.lit([resource.name for resource in plan.resources]), F.col("resource"))
     earlier = Window.partitionBy("slice_no").orderBy(load_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -65,8 +93,10 @@ def _stop_at_first_failure(searches: DataFrame, plan: SearchPlan) -> DataFrame:
     return searches.select(*SEARCH_KEY, outcome.alias("outcome"), "api_call_timestamp")
 
 
-def _with_run_ids(searches: DataFrame) -> DataFrame:
+def _with_run_ids(searches: DataFrame, plan: SearchPlan) -> DataFrame:
     """A resource's run starts with its first request to any endpoint."""
+    if plan.run_id is not None:
+        return searches.withColumn("run_id", F.lit(plan.run_id))
     runs = searches.groupBy("resource").agg(run_id_at(F.min("api_call_timestamp")).alias("run_id"))
     # One row per resource is broadcast.
     return searches.join(F.broadcast(runs), "resource")

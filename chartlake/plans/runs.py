@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import constant_rows
-from chartlake.operators.history import by_hash
+from chartlake.operators.history import by_columns, by_hash
 from chartlake.operators.pages import limit_pages
-from chartlake.operators.records import require_id
+from chartlake.operators.records import clean, require_id
 from chartlake.plans import gold
 from chartlake.plans.audit import audit, log_batches, write_last_run
 from chartlake.plans.batches import Batch, writes_with
 from chartlake.plans.bronze import append_all_bronze, append_bronze
+from chartlake.plans.ingest import ingest, require_success
 from chartlake.plans.raw import land_pages
-from chartlake.plans.silver import RuleOf, merge_all_new_batches, merge_new_batches, refresh_silver
+from chartlake.plans.silver import RuleOf, backfill, merge_all_new_batches, merge_new_batches, refresh_silver
 from chartlake.resources import Resource
-from chartlake.session import in_parallel
+from chartlake.schemas import POSITION_TYPES
+from chartlake.session import in_parallel, run_all
+from chartlake.sources.searches import SearchPlan, SearchSource
 from chartlake.sources.store import Store
 from chartlake.sources.tables import TableFinder
 
 # The logged Gold count that has one row per current record of each resource.
-_GOLD_COUNT = {
+GOLD_COUNT = {
     "Patient": "dim_patient",
     "Encounter": "fact_encounter",
     "Observation": "fact_observation",
@@ -48,6 +51,23 @@ def import_tables(store: Store, find_table: TableFinder) -> None:
     in_parallel(store.spark, copy, targets)
 
 
+def rebuild(store: Store, find_table: TableFinder) -> None:
+    """Move in with Bronze tables and a log, rebuild the histories from their batches, and publish every layer.
+
+    Doing it again with the same tables changes no row.
+    """
+    import_tables(store, find_table)
+
+    def rebuild_history(resource: Resource) -> None:
+        rows = clean(store.bronze(resource).read().drop(*POSITION_TYPES))
+        backfill(store.history(resource), rows, by_columns(resource))
+
+    in_parallel(store.spark, rebuild_history, store.resources)
+    store.publish_layers()
+    gold.publish_gold(store)
+    audit(store)
+
+
 def load_pages(store: Store, pages: DataFrame, max_pages: int | None = None) -> None:
     """Take the pages of the store's resources through Raw, Bronze and Silver, and log each batch.
 
@@ -58,7 +78,7 @@ def load_pages(store: Store, pages: DataFrame, max_pages: int | None = None) ->
     land_pages(store, limit_pages(wanted, max_pages))
     append_all_bronze(store)
     merge_all_new_batches(store)
-    log_batches(store, store.resources)
+    run_all(store.spark, store.publish_layers, lambda: log_batches(store, store.resources))
 
 
 def full_refresh(store: Store, pages: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -79,7 +99,7 @@ def incremental_load(store: Store, pages: DataFrame, resource: Resource, rule_of
     land_pages(store, pages.where(F.col("resource") == resource.name))
     append_bronze(store, resource)
     batches = merge_new_batches(store, resource, rule_of=rule_of, batches_per_write=1)
-    log_batches(store, [resource])
+    run_all(store.spark, store.publish_layers, lambda: log_batches(store, [resource]))
     return _batch_report(store, resource, batches)
 
 
@@ -91,10 +111,7 @@ def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | Non
     before = _table_sizes(store)
     land_pages(store, limit_pages(pages, max_pages))
     append_all_bronze(store)
-    refresh_silver(store, at)
-    gold_counts = gold.publish_gold(store)
-    log_batches(store, store.resources)
-    audit(store)
+    gold_counts = _refresh_from_bronze(store, at)
     after = _table_sizes(store)
 
     def summary(resource: Resource, old: _Sizes, new: _Sizes) -> dict:
@@ -107,7 +124,7 @@ def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | Non
             "historical_rows": new.closed,
             "opened_versions": new.current + new.closed - old.current - old.closed,
             "closed_versions": new.closed - old.closed,
-            "gold_rows": gold_counts.get(_GOLD_COUNT.get(resource.name)),
+            "gold_rows": gold_counts.get(GOLD_COUNT.get(resource.name)),
         }
 
     rows = list(map(summary, store.resources, before, after))
@@ -115,6 +132,26 @@ def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | Non
     return constant_rows(store.spark, rows, schema)
 
 
+def scheduled_run(store: Store, source: SearchSource, endpoints: DataFrame, plan: SearchPlan, at: datetime) -> DataFrame:
+    """The daily job from searches on: ingest, then Silver, Gold and the audit. Returns the outcome of each search.
+
+    If a search fails, all that loaded stays in Raw and Bronze, no later stage starts, and `SearchesFailed` is
+    raised. The next run that succeeds merges those rows too.
+    """
+    searches = require_success(ingest(store, source, endpoints, plan))
+    _refresh_from_bronze(store, at)
+    return searches
+
+
+def _refresh_from_bronze(store: Store, at: datetime) -> dict[str, int]:
+    refresh_silver(store, at)
+    store.publish_layers()
+    gold_counts = gold.publish_gold(store)
+    log_batches(store, store.resources)
+    audit(store)
+    return gold_counts
+
+
 def _batch_report(store: Store, resource: Resource, batches: list[Batch]) -> DataFrame:
     """The noted counts of merged batches, with `clean_rows`, the number of distinct records in each."""
     counts = [
@@ -144,11 +181,8 @@ class _Sizes(NamedTuple):
 
 
 def _table_sizes(store: Store) -> list[_Sizes]:
-    """Each resource's row counts, which Parquet gives from its footers alone."""
-
-    def sizes(resource: Resource) -> _Sizes:
-        history = store.history(resource)
-        versions = (history.current().count(), history.closed().count()) if history.exists() else (0, 0)
-        return _Sizes(store.bronze(resource).read().count(), *versions)
-
-    return in_parallel(store.spark, sizes, store.resources)
+    """Each resource's row counts, from the receipts."""
+    return [
+        _Sizes(sum(write.counts.get("rows", 0) for write in store.bronze(each).writes()), *store.history(each).sizes())
+        for each in store.resources
+    ]

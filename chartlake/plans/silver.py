@@ -1,6 +1,6 @@
 """The Silver layer: each resource's version history and its table of current records."""
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.history import MergeRule, adopt, by_columns, by_hash, merge
+from chartlake.operators.frames import split_by_keys, union_all
+from chartlake.operators.history import MergeRule, adopt, by_columns, by_hash, merge, merge_late, repair
 from chartlake.operators.records import clean, require_id, strip_text
 from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run, time_text
 from chartlake.resources import Resource
 from chartlake.schemas import POSITION_TYPES
 from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
 from chartlake.sources.store import Store
-from chartlake.sources.stored import HistoryTable, Write
+from chartlake.sources.stored import DOCUMENT_COLUMNS, HistoryTable, Write
 from chartlake.sources.tables import TableFinder
 
 RuleOf = Callable[[Resource], MergeRule]
@@ -47,15 +48,43 @@ def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: dateti
 def backfill(table: HistoryTable, rows: DataFrame, rule: MergeRule, batch_time: str = "extraction_timestamp") -> None:
     """Bring a stored history up to date with many batches in one write, as if each were merged at its time.
 
-    Batches up to the time of the history's last merge count as merged, so repeating this changes nothing.
+    Batches up to the time of the history's last merge may be late, completed or merely repeated. Whatever in
+    them is news is merged first, just after that time, so no record is lost and a repeat changes nothing.
     """
-    if last := _last_merge_time(table):
-        rows = rows.where(F.col(batch_time) > datetime.fromisoformat(last))
-    latest = rows.agg(F.unix_micros(F.max(batch_time))).first()[0]
-    if latest is not None:
+    last = _last_merge_time(table)
+    earliest, latest = rows.agg(*(F.unix_micros(end(batch_time)) for end in (F.min, F.max))).first()
+    if latest is None:
+        return
+    if time_text(earliest) <= last:
+        just_after = _just_after(last)
+        is_late = F.col(batch_time) <= datetime.fromisoformat(last)
+        late = merge_late(_current_for(table, rule), rows.where(is_late), rule, F.lit(just_after), batch_time)
+        if not late.where(F.col("effective_from") == just_after).isEmpty():
+            table.write(late, merged_at=time_text(just_after))
+        rows = rows.where(~is_late)
+    if time_text(latest) > last:
         table.commit(stage_merge(table, rows, rule, F.col(batch_time)), merged_at=time_text(latest))
 
 
+def merge_arrivals(table: HistoryTable, rows: DataFrame, rule: MergeRule, arrived_at: datetime | Column) -> None:
+    """Merge batches at the time they arrived, which may be long after their extraction and in another order.
+
+    Older content never replaces newer, and nothing is backdated: what arrived before the history's last merge
+    is merged just after it. Offering a merged batch again changes no version.
+    """
+    last, at = _last_merge_time(table), F.lit(arrived_at)
+    if last:
+        at = F.when(at >= datetime.fromisoformat(last), at).otherwise(_just_after(last))
+    latest = {"latest_start": F.unix_micros(F.max("effective_from"))}
+    staged = table.stage(merge_late(_current_for(table, rule), rows, rule, at), counts=latest)
+    table.commit(staged, merged_at=max(last, time_text(staged.counts["latest_start"] or 0)))
+
+
+def repair_history(table: HistoryTable, rule: MergeRule) -> None:
+    """Replace a stored history, and its current table, by the repaired one. If the write fails, both stay."""
+    table.replace(repair(table.read(), rule))
+
+
 def refresh_silver(store: Store, at: datetime, find_table: TableFinder | None = None) -> list[Resource]:
     """Merge each whole Bronze table, as one batch and by hash, into its history. Returns those found.
 
@@ -102,7 +131,7 @@ def merge_new_batches(
                 rows = bronze.read_writes([write]).where(F.col("run_id").isin(*times)).drop(*POSITION_TYPES)
                 rows = strip_text(require_id(rows), keep=("resource_id", "raw_json", "run_id"))
                 at = time_of_run(times) if len(chunk) > 1 else datetime.fromisoformat(chunk[0].merged_at)
-                staged = stage_merge(history, rows, rule_of(resource), at, delivered)
+                staged = stage_merge(history, rows, rule_of(resource), at, delivered, _version_counters(chunk))
             else:
                 staged = history.stage(None)
             chunk = _with_version_counts(chunk, history, staged)
@@ -118,14 +147,26 @@ def merge_all_new_batches(store: Store, hold_back: Collection[Batch] = ()) -> No
 
 
 def stage_merge(
-    table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime | Column, expected_rows: int | None = None
+    table: HistoryTable,
+    rows: DataFrame,
+    rule: MergeRule,
+    at: datetime | Column,
+    expected_rows: int | None = None,
+    counts: Mapping[str, Column] | None = None,
 ) -> Write:
-    """Write the result of a merge without committing it. Roughly knowing the number of rows helps to plan it."""
+    """Write the result of a merge without committing it. Roughly knowing the number of rows helps to plan it.
+
+    Stored documents are not written again. They are read only if the rule compares them, for the rows' records.
+    """
     if not table.exists():
-        return table.stage(merge(None, rows, rule, at))
-    current = table.current()
-    sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * current.count()
-    return table.stage(merge(current, rows, rule, at, sparse=sparse))
+        merged = merge(None, rows, rule, at)
+    elif _compares_documents(rule):
+        touched, others = split_by_keys(table.outline(), rows, rule.key)
+        merged = union_all([others, merge(table.with_documents(touched, few=True), rows, rule, at)])
+    else:
+        sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * table.sizes()[0]
+        merged = merge(table.outline(), rows, rule, at, sparse=sparse)
+    return table.stage(merged, counts=counts)
 
 
 def merge_time(table: HistoryTable, batch_time: str) -> str:
@@ -133,12 +174,24 @@ def merge_time(table: HistoryTable, batch_time: str) -> str:
     return _not_before(_last_merge_time(table), batch_time)
 
 
+def _compares_documents(rule: MergeRule) -> bool:
+    return any(name in rule.compare for name in DOCUMENT_COLUMNS)
+
+
+def _current_for(table: HistoryTable, rule: MergeRule) -> DataFrame:
+    return table.with_documents(table.outline(), few=True) if _compares_documents(rule) else table.outline()
+
+
 def _last_merge_time(table: HistoryTable) -> str:
-    return max((write.notes.get("merged_at", "") for write in table.writes()), default="")
+    return next((write.notes["merged_at"] for write in table.newest_first() if "merged_at" in write.notes), "")
+
+
+def _just_after(time: str) -> datetime:
+    return datetime.fromisoformat(time) + timedelta(microseconds=1)
 
 
 def _not_before(last: str, at: str) -> str:
-    return at if at >= last else time_text(datetime.fromisoformat(last) + timedelta(microseconds=1))
+    return at if at >= last else time_text(_just_after(last))
 
 
 def _with_merge_times(batches: list[Batch], history: HistoryTable) -> Iterator[Batch]:
@@ -160,25 +213,26 @@ def _chunks(batches: Iterator[Batch], size: int) -> Iterator[list[Batch]]:
         yield chunk
 
 
-def _with_version_counts(chunk: list[Batch], history: HistoryTable, staged: Write) -> list[Batch]:
-    """Count from the written files what each batch opened and closed, and the history's size after it."""
-    written = history.read_writes([staged])
-    earlier = history.closed() if staged.schema else history.read()
-    counters = [F.count("*"), F.count_if("is_current")]
-    for batch in chunk:
+def _version_counters(chunk: list[Batch]) -> dict[str, Column]:
+    """Aggregates over a merge's result for the versions that each batch opens and closes."""
+    counters = {}
+    for number, batch in enumerate(chunk):
         at = F.lit(batch.merged_at).cast("timestamp")
-        counters.append(F.count_if((F.col("effective_from") == at) & (F.col("run_id") == batch.run_id)))
-        counters.append(F.count_if((F.col("effective_to") == at) & ~F.col("is_current")))
-    everything = written.unionByName(earlier.select("is_current"), allowMissingColumns=True)
-    rows, current_rows, *changes = everything.agg(*counters).first()
+        counters[f"opened_{number}"] = F.count_if((F.col("effective_from") == at) & (F.col("run_id") == batch.run_id))
+        counters[f"closed_{number}"] = F.count_if((F.col("effective_to") == at) & ~F.col("is_current"))
+    return counters
 
+
+def _with_version_counts(chunk: list[Batch], history: HistoryTable, staged: Write) -> list[Batch]:
+    """Note what each batch opened and closed, and the history's size after it, from the counts of the write."""
+    (current_rows, closed_rows), columns = history.sizes(), history.columns(staged)
     counted = []
-    for batch in reversed(chunk):
-        closed, opened = changes.pop(), changes.pop()
+    for number, batch in enumerate(chunk):
+        opened, closed = (staged.counts.get(f"{change}_{number}", 0) for change in ("opened", "closed"))
+        current_rows, closed_rows = current_rows + opened - closed, closed_rows + closed
         sizes = {
-            "silver_scd2": layer_stats(rows, written.columns, current_rows),
-            "silver_current": layer_stats(current_rows, written.columns),
+            "silver_scd2": layer_stats(current_rows + closed_rows, columns, current_rows),
+            "silver_current": layer_stats(current_rows, columns),
         }
         counted.append(replace(batch, opened_versions=opened, closed_versions=closed, **sizes))
-        rows, current_rows = rows - opened, current_rows - opened + closed
-    return counted[::-1]
+    return counted

@@ -71,7 +71,7 @@ def missing_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_link_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The surviving record of each patient, found by following replaced-by links."""
-    return patients.resolve_links(inputs.current(spark, folder, PATIENT))
+    return patients.resolve_links(inputs.current_documents(spark, folder, PATIENT))
 
 
 def merged_patient_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,12 +76,12 @@ def lookback_filter(
 
 def observation_range_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities flagged against the reference range in their stored document, without fetching again."""
-    return labs.range_flags(inputs.current(spark, folder, OBSERVATION))
+    return labs.range_flags(inputs.current_documents(spark, folder, OBSERVATION))
 
 
 def observation_components(spark: SparkSession, folder: str) -> DataFrame:
     """The component measurements that the flat columns leave in the stored documents, one row each."""
-    return labs.components(inputs.current(spark, folder, OBSERVATION))
+    return labs.components(inputs.current_documents(spark, folder, OBSERVATION))
 
 
 def _flattened(spark: SparkSession, folder: str, resource: Resource) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.queries import inputs
 from chartlake.reports import dashboard, star
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
+from chartlake.session import in_parallel
 
 
 def dim_patient(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
@@ -36,12 +37,19 @@ def fact_condition(spark: SparkSession, folder: str) -> DataFrame:
 
 def counts_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of facts of every patient id that a fact names, whether or not that patient is known."""
-    return star.counts_per_patient(*inputs.current_facts(spark, folder))
+    return star.counts_per_patient(*inputs.current_facts(spark, folder, ["patient_id"]))
 
 
 def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The main report: every patient with their numbers of encounters, observations and conditions."""
-    return star.patient_summary(*_with_keys(spark, folder, *RESOURCES))
+
+    def needed(resource: Resource) -> DataFrame:
+        if resource != PATIENT:
+            return inputs.current(spark, folder, resource, ["patient_id"])
+        patients = inputs.current(spark, folder, PATIENT, star.SUMMARY_ATTRIBUTES)
+        return patients.withColumnRenamed("resource_id", "patient_id")
+
+    return star.patient_summary(*in_parallel(spark, needed, RESOURCES))
 
 
 def encounters_by_patient(spark: SparkSession, folder: str) -> DataFrame:

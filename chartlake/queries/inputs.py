@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators.history import by_hash, merge
 from chartlake.operators.pages import distinct_pages
-from chartlake.operators.records import clean, current_rows, record_ids
+from chartlake.operators.records import clean, current_rows, current_values, record_ids
 from chartlake.plans.silver import import_history
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from chartlake.session import in_parallel
@@ -16,9 +16,11 @@ from chartlake.sources.tables import read_table
 
 # Results hold no clock values: every query that needs a time takes it as an argument with one of these defaults.
 LOOKBACK_RUN_TIME = datetime(2025, 3, 12, 0, 10, tzinfo=UTC)
+MID_PERIOD = datetime(2025, 3, 7, tzinfo=UTC)
 SILVER_TIME = datetime(2025, 3, 13, tzinfo=UTC)
 DAILY_RUN_TIME = datetime(2025, 3, 15, 1, tzinfo=UTC)
 SEARCH_DATE = date(2025, 3, 16)
+SEARCH_RUN_TIME = datetime(2025, 3, 16, 1, tzinfo=UTC)
 PAST_TIME = datetime(2024, 7, 1, 0, 30, tzinfo=UTC)
 
 
@@ -35,19 +37,26 @@ def all_bronze(spark: SparkSession, folder: str) -> dict[Resource, DataFrame]:
     return {resource: bronze(spark, folder, resource) for resource in RESOURCES}
 
 
-def current(spark: SparkSession, folder: str, resource: Resource) -> DataFrame:
-    """The newest clean Bronze row of each record."""
+def current(spark: SparkSession, folder: str, resource: Resource, columns: Sequence[str] | None = None) -> DataFrame:
+    """The newest clean Bronze row of each record: its id with `columns`, by default all flat columns."""
+    return current_values(bronze(spark, folder, resource), columns or resource.flat_columns)
+
+
+def current_documents(spark: SparkSession, folder: str, resource: Resource) -> DataFrame:
+    """The newest clean Bronze row of each record, with its document and lineage."""
     return current_rows(bronze(spark, folder, resource))
 
 
-def all_current(spark: SparkSession, folder: str, resources: Sequence[Resource] = RESOURCES) -> list[DataFrame]:
-    """`current` for several resources. Listing their files and planning them happens side by side."""
-    return in_parallel(spark, lambda resource: current(spark, folder, resource), resources)
+def all_current(
+    spark: SparkSession, folder: str, resources: Sequence[Resource] = RESOURCES, columns: Sequence[str] | None = None
+) -> list[DataFrame]:
+    """`current` for several resources, side by side."""
+    return in_parallel(spark, lambda resource: current(spark, folder, resource, columns), resources)
 
 
-def current_facts(spark: SparkSession, folder: str) -> list[DataFrame]:
+def current_facts(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> list[DataFrame]:
     """The current encounters, observations and conditions."""
-    return all_current(spark, folder, (ENCOUNTER, OBSERVATION, CONDITION))
+    return all_current(spark, folder, (ENCOUNTER, OBSERVATION, CONDITION), columns)
 
 
 def patient_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """The jobs, each run into a scratch store and reported from what it wrote."""
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import union_labelled
+from chartlake.operators.frames import constant_rows, union_labelled
 from chartlake.operators.records import record_ids, require_id
 from chartlake.plans import audit, gold, runs
 from chartlake.plans.bronze import append_all_bronze
-from chartlake.plans.ingest import ingest
+from chartlake.plans.ingest import SearchesFailed, ingest
 from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import merge_all_new_batches, refresh_silver
 from chartlake.queries import inputs
@@ -20,8 +21,20 @@ from chartlake.session import scratch_path
 from chartlake.sources.recorded import RecordedSource
 from chartlake.sources.searches import SearchPlan
 from chartlake.sources.store import Store, scratch_store
+from chartlake.sources.stored import ReplacedTable
 from chartlake.sources.tables import folder_tables, read_table
 
+# A resource that exists only as settings: observations, stored under another name and with other columns.
+MEASUREMENT_SETTINGS = {
+    "name": "Measurement",
+    "search_path": "Observation",
+    "columns": {
+        "identifier_value": "identifier[0].value",
+        "patient_reference": "subject.reference",
+        "device_reference": "device.reference",
+    },
+}
+
 
 def full_refresh(spark: SparkSession, folder: str, max_pages: int | None = None) -> DataFrame:
     """Load the landed pages through all layers of an empty store; return the published patient summary."""
@@ -45,6 +58,64 @@ def ingest_raw_bronze(
     return ingest(scratch_store(spark), source, endpoints, SearchPlan(search_date, max_pages=max_pages))
 
 
+def failed_fetch_recovery(spark: SparkSession, folder: str, at: datetime = inputs.SEARCH_RUN_TIME) -> DataFrame:
+    """Run the scheduled job on all endpoints, then again without those that failed; return the state after each run."""
+    store, source = scratch_store(spark), RecordedSource(read_table(spark, folder, "api_responses"))
+    endpoints, outcomes = read_table(spark, folder, "source_endpoints"), ("loaded", "failed", "skipped")
+    states = []
+    for run_no in (1, 2):
+        plan = SearchPlan(at.date(), run_id=f"{at:%Y%m%dT%H%M%SZ}-{run_no}")
+        try:
+            searches, status = runs.scheduled_run(store, source, endpoints, plan, at), "succeeded"
+        except SearchesFailed as failure:
+            searches, status = failure.outcomes, "failed"
+        tally = {(name, outcome): count for name, outcome, count in searches.groupBy("resource", "outcome").count().collect()}
+        for resource in RESOURCES:
+            tables = {
+                "bronze_rows": store.find(resource.bronze_table),
+                "current_rows": store.find(resource.current_table),
+                "gold_rows": store.find(f"gold_{runs.GOLD_COUNT[resource.name]}"),
+            }
+            states.append(
+                {"run_no": run_no, "resource": resource.name, "run_status": status}
+                | {f"{outcome}_searches": tally.get((resource.name, outcome), 0) for outcome in outcomes}
+                | {name: 0 if rows is None else rows.count() for name, rows in tables.items()}
+            )
+        endpoints = endpoints.join(searches.where("outcome = 'failed'"), "slice_no", "left_anti")
+    counts = ", ".join(f"{name} bigint" for name in list(states[0])[3:])
+    return constant_rows(spark, states, f"run_no int, resource string, run_status string, {counts}")
+
+
+def configured_resource_load(spark: SparkSession, folder: str, search_date: date = inputs.SEARCH_DATE) -> DataFrame:
+    """Load a resource that is declared by settings alone; return its current table with each record's Bronze rows."""
+    resource = Resource.from_settings(**MEASUREMENT_SETTINGS)
+    store = Store(spark, scratch_path(spark, "store"), [resource])
+    source = RecordedSource(read_table(spark, folder, "api_responses"))
+    ingest(store, source, read_table(spark, folder, "source_endpoints"), SearchPlan(search_date, store.resources))
+    merge_all_new_batches(store)
+    return _with_bronze_copies(store.history(resource).current().select(*resource.flat_columns), store, resource)
+
+
+def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all layers in a new database, over an older encounter table; list them as another session sees them."""
+    store = Store(spark, scratch_path(spark, "store"), database=f"chartlake_{uuid.uuid4().hex[:12]}")
+    snapshot = ReplacedTable(spark, f"{store.root}/imported/encounter_snapshot")
+    snapshot.write(read_table(spark, folder, "encounter_snapshot"))
+    store.register(ENCOUNTER.current_table, snapshot)
+    runs.rebuild(store, folder_tables(spark, folder))
+    reader = spark.newSession()
+
+    def describe(name: str) -> DataFrame:
+        rows = reader.sql(f"SELECT * FROM {store.sql_name(name)}")
+        current = "count_if(is_current)" if name.endswith("_scd2") else "bigint(NULL)"
+        referencing = "count(patient_reference)" if "patient_reference" in rows.columns else "bigint(NULL)"
+        return rows.selectExpr("count(*) AS row_count", f"{current} AS current_rows", f"{referencing} AS referencing_rows")
+
+    names = [name for each in RESOURCES for name in (each.bronze_table, each.history_table, each.current_table)]
+    names += [*gold.TABLES, *gold.VIEWS, "meta_ingestion_runs"]
+    return union_labelled({name: describe(name) for name in names}, "object_name")
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed Patient batches one by one onto the stored history; return each run's counts."""
     store = inputs.store_with_patient_history(spark, folder)
@@ -92,10 +163,8 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     runs.load_pages(store, pages)
 
     def versions(resource: Resource) -> DataFrame:
-        delivered = require_id(store.bronze(resource).read())
-        copies = delivered.groupBy("resource_id").agg(F.count("*").alias("bronze_copies"))
         history = store.history(resource).read().select("resource_id", "run_id", *VERSION_FIELDS, *VALIDITY_COLUMNS)
-        return history.join(copies, "resource_id")
+        return _with_bronze_copies(history, store, resource)
 
     return union_labelled({resource.name: versions(resource) for resource in RESOURCES}, "resource")
 
@@ -114,3 +183,8 @@ def last_run_summary(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("bronze_rows", F.col("bronze.rows"))
         .select("resource", "load_order", "run_id", "pages", "entries", "bronze_rows", "completed_at", "gold.*")
     )
+
+
+def _with_bronze_copies(rows: DataFrame, store: Store, resource: Resource) -> DataFrame:
+    delivered = require_id(store.bronze(resource).read())
+    return rows.join(delivered.groupBy("resource_id").agg(F.count("*").alias("bronze_copies")), "resource_id")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chartlake.functions import hashing
 from chartlake.functions.times import utc_date, utc_midnight
 from chartlake.operators import history
+from chartlake.operators.frames import lookup
 from chartlake.operators.records import clean
-from chartlake.plans.silver import backfill, import_history, merge_into
+from chartlake.plans.silver import backfill, import_history, merge_arrivals, merge_into, repair_history
 from chartlake.queries import inputs
 from chartlake.reports.encounters import with_patient_at_start
-from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
+from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, VERSION_FIELDS
 from chartlake.schemas import VALIDITY_COLUMNS, VERSION_TYPES
 from chartlake.sources.store import scratch_store
 from chartlake.sources.tables import read_table
@@ -28,7 +29,7 @@ def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The newest delivered row of each observation, across overlapping, late and repeated deliveries."""
-    rows = inputs.current(spark, folder, OBSERVATION)
+    rows = inputs.current_documents(spark, folder, OBSERVATION)
     return rows.select(*OBSERVATION.flat_columns, "raw_json", "extraction_timestamp")
 
 
@@ -79,6 +80,35 @@ def scd2_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*OBSERVATION.flat_columns, *VALIDITY_COLUMNS)
 
 
+def late_batch_merge(spark: SparkSession, folder: str, first_run: datetime = inputs.MID_PERIOD) -> DataFrame:
+    """The observation history if the batches of odd days arrive 84 hours late, merged in two runs.
+
+    The first run takes what has arrived by `first_run`. The second is offered everything again.
+    """
+    table, rule = scratch_store(spark).history(OBSERVATION), history.by_columns(OBSERVATION)
+    rows = clean(inputs.bronze(spark, folder, OBSERVATION))
+    hours_late = F.dayofmonth(utc_date("extraction_timestamp")) % 2 * 84
+    arrived_at = F.timestamp_micros(F.unix_micros("extraction_timestamp") + hours_late * 3_600_000_000)
+    merge_arrivals(table, rows.where(arrived_at <= first_run), rule, arrived_at)
+    merge_arrivals(table, rows, rule, arrived_at)
+    return table.read().select(*OBSERVATION.flat_columns, "extraction_timestamp", *VALIDITY_COLUMNS)
+
+
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored patient history after a repair, and for each version whether its end, flag or hash had to change."""
+    table = inputs.store_with_patient_history(spark, folder).history(PATIENT)
+    version = ["resource_id", "effective_from"]
+    before = history.one_version_per_start(table.read()).select(*version, F.struct(*VERSION_TYPES).alias("before"))
+    repair_history(table, history.by_hash(PATIENT))
+    mended = {"end_changed": "effective_to", "flag_changed": "is_current", "hash_changed": "version_hash"}
+    return lookup(table.read(), before, version).selectExpr(
+        *version,
+        *VERSION_FIELDS,
+        *mended.values(),
+        *(f"{column} IS DISTINCT FROM before.{column} AS {flag}" for flag, column in mended.items()),
+    )
+
+
 def scd2_tracked_columns(spark: SparkSession, folder: str) -> DataFrame:
     """An address history of patients, in which no other column makes a new version."""
     rows, rule = clean(inputs.bronze(spark, folder, PATIENT)), history.by_columns(PATIENT, ADDRESS_COLUMNS)

@@ -7,6 +7,9 @@ from chartlake.operators.frames import lookup, row_count
 from chartlake.reports.star import CODE_COLUMNS, dim_condition_code
 from chartlake.session import materialize
 
+# A patient's codes are paired in blocks of this many, so one row expands to at most its square.
+CODES_PER_BLOCK = 128
+
 
 def with_code_key(conditions: DataFrame) -> DataFrame:
     """Each condition with the key of its own row in the code dimension.
@@ -46,9 +49,9 @@ def prevalence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
 def co_occurrence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """For every two codes that some patient has both of: how many do, and the lift over chance.
 
-    Patients with the same set of codes are counted together. Each set yields one stripe per code (the
-    codes after it), and equal stripes are summed and spread over the cluster before their codes are
-    counted. A set is no larger than the list of codes, however many conditions a patient has.
+    Patients with the same set of codes are counted together. A set is cut into blocks, and its pairs of blocks
+    are spread over the cluster before their codes are paired, so a patient with thousands of codes does not
+    hold up one task. A set is no larger than the list of codes, however many conditions a patient has.
     """
     coded = conditions.where("code != ''").select("patient_id", "code")
     code_sets = materialize(
@@ -58,17 +61,28 @@ def co_occurrence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
         .groupBy("codes")
         .agg(F.count("*").alias("patients"))
     )
-    members = code_sets.select("*", F.posexplode("codes").alias("position", "code"))
-    stripes = members.groupBy(
-        F.col("code").alias("code_a"), F.expr("slice(codes, position + 2, size(codes)) AS later_codes")
-    ).agg(F.sum("patients").alias("patients"))
     together = (
-        stripes.select("code_a", F.explode("later_codes").alias("code_b"), "patients")
+        block_pairs(code_sets)
+        .selectExpr("explode(lower) AS code_a", "upper", "patients")
+        .selectExpr("code_a", "explode(upper) AS code_b", "patients")
+        .where("code_a < code_b")
         .groupBy("code_a", "code_b")
         .agg(F.sum("patients").alias("both_patients"))
     )
-    per_code = members.groupBy("code").agg(F.sum("patients"))
+    per_code = code_sets.selectExpr("explode(codes) AS code", "patients").groupBy("code").agg(F.sum("patients"))
     for side in ("a", "b"):
         together = lookup(together, per_code.toDF(f"code_{side}", f"patients_{side}"), [f"code_{side}"])
     lift = F.expr("double(both_patients)") * row_count(patients) / F.expr("double(patients_a) * patients_b")
     return together.withColumn("lift", lift)
+
+
+def block_pairs(code_sets: DataFrame) -> DataFrame:
+    """Each block of the sorted `codes` as `lower`, with itself and each later one as `upper`, dealt over all tasks."""
+    size = CODES_PER_BLOCK
+    pairs = (
+        code_sets.withColumn("first", F.expr(f"explode(sequence(1, size(codes), {size}))"))
+        .withColumn("second", F.expr(f"explode(sequence(first, size(codes), {size}))"))
+        .selectExpr(f"slice(codes, first, {size}) AS lower", f"slice(codes, second, {size}) AS upper", "patients")
+    )
+    # A stated number keeps adaptive execution from merging these partitions, which are small but expand greatly.
+    return pairs.repartition(int(code_sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "lower", "upper")

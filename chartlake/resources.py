@@ -16,11 +16,21 @@ from chartlake.functions.text import reference_id
 
 @dataclass(frozen=True)
 class Resource:
-    """A FHIR resource type. Its own columns are text unless `types` says otherwise."""
+    """A kind of record. Its own columns are text unless `types` says otherwise.
+
+    The `name` labels all that is stored. Endpoints are asked for it by that name too, unless it has a `search_path`.
+    """
 
     name: str
     own_fields: Fields = field(compare=False, repr=False)
     types: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
+    search_path: str | None = None
+
+    @classmethod
+    def from_settings(cls, name: str, columns: Mapping[str, str], search_path: str | None = None) -> "Resource":
+        """A resource whose own `columns` are the texts at paths such as `identifier[0].value`."""
+        fields = {column: lambda doc, path=path: doc.text(path) for column, path in columns.items()}
+        return cls(name, fields, search_path=search_path)
 
     @property
     def fields(self) -> Fields:

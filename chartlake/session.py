@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates several hundred classes, and the next batch or resource needs most of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpoints hold patient data, so Spark is to remove each as soon as nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

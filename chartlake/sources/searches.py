@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import MICROS_PER_DAY, utc_text
 from chartlake.operators.frames import total
+from chartlake.operators.ordering import newest
 from chartlake.operators.pages import COUNT_PARAMETER, SINCE_PARAMETER
 from chartlake.resources import RESOURCES, Resource
 
@@ -34,12 +35,14 @@ class SearchPlan:
         resources: What to search for.
         max_pages: The most pages to request per search. None is no limit, and 0 requests nothing.
         parameters: Further search parameters. They replace generated ones of the same name.
+        run_id: The name of the run. By default each resource's run is named after the time of its first request.
     """
 
     search_date: date
     resources: Sequence[Resource] = RESOURCES
     max_pages: int | None = None
     parameters: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    run_id: str | None = None
 
 
 class Scan(NamedTuple):
@@ -84,9 +87,13 @@ def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int = 1) ->
     ]
     parameters = [F.concat(F.lit(f"{name}="), value) for name, value in generated if name not in plan.parameters]
     query = F.concat_ws("&", *parameters, F.lit(urlencode(plan.parameters, doseq=True) or None))
-    url = F.concat(F.expr("trim(TRAILING '/' FROM base_url)"), F.lit("/"), "resource", F.lit("?"), query)
+    url = F.concat(F.expr("trim(TRAILING '/' FROM base_url)"), F.lit("/"), "search_path", F.lit("?"), query)
+    asked = (
+        F.struct(F.lit(each.name).alias("resource"), F.lit(each.search_path or each.name).alias("search_path"))
+        for each in plan.resources
+    )
     return (
-        endpoints.withColumn("resource", F.explode(F.lit([resource.name for resource in plan.resources])))
+        endpoints.select("slice_no", "base_url", "page_size", "lookback_days", F.inline(F.array(*asked)))
         .withColumn("time_slice", F.explode(F.lit(list(range(time_slices)))))
         .select(*SEARCH_KEY, "time_slice", url.alias("api_url"))
     )
@@ -110,5 +117,6 @@ def outcomes(requests: DataFrame) -> DataFrame:
 
 
 def failures(requests: DataFrame) -> DataFrame:
-    """The failed searches, each with the URL that stayed unanswered."""
-    return requests.where("state = 'failed'").select(*SEARCH_KEY, "api_url", "page_no", "requested_at")
+    """One row per failed search, with the first URL that stayed unanswered, however many time slices failed."""
+    failed = requests.where("state = 'failed'").select(*SEARCH_KEY, "api_url", "page_no", "requested_at")
+    return newest(failed, SEARCH_KEY, [-F.col("page_no")])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.resources import RESOURCES, Resource
 from chartlake.schemas import PAGES, POSITION_TYPES, VERSION_TYPES, record_schema
 from chartlake.session import scratch_path
+from chartlake.sources import catalog
 from chartlake.sources.stored import AppendTable, HistoryTable, ReplacedTable, StoredTable
 
 Table = TypeVar("Table", bound=StoredTable)
@@ -92,15 +93,16 @@ class Store:
 
     def register(self, name: str, table: ReplacedTable) -> None:
         """Point a name in SQL at a table's latest write. In a database it is an external table."""
-        if not self.database:
-            table.read().createOrReplaceTempView(name)
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        if self.spark.catalog.tableExists(self.sql_name(name)):
-            location = table.location().replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET LOCATION '{location}'")
+        if self.database:
+            catalog.publish_replaced(self.database, name, table)
         else:
-            self.spark.catalog.createTable(self.sql_name(name), table.location(), "parquet", table.read().schema)
+            table.read().createOrReplaceTempView(name)
+
+    def publish_layers(self) -> None:
+        """Bring the database's names for the Bronze and Silver tables up to date, if the store has a database."""
+        for resource in self.resources if self.database else ():
+            catalog.publish_appended(self.database, resource.bronze_table, self.bronze(resource))
+            catalog.publish_history(self.database, resource.history_table, resource.current_table, self.history(resource))
 
     def register_layers(self) -> list[str]:
         """Make the Bronze, Silver and audit tables, as they are now, queryable in this session. Returns their names."""

@@ -1,27 +1,34 @@
 """Tables of plain files that can be appended to and replaced without readers seeing half a write.
 
 Every write goes to a new numbered folder, `write=000001`, and counts once its receipt is there. The
-receipt holds the schema and the job's notes, such as which batches the write contains. Nothing is
-overwritten or removed, so a failed write leaves the table as it was. A table has one writer at a time.
+receipt holds the schema, counts taken while writing, and the job's notes, such as which batches the write
+contains. Nothing is overwritten or removed, so a failed write leaves the table as it was. A table has one
+writer at a time.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.functions.times import JSON_TIMES
+from chartlake.operators.frames import split_by_keys
 from chartlake.sources.files import Folder
 
 RECEIPT = "_receipt.json"
 _PREFIX = "write="
 
+# The bulky columns of a version, which a history stores once, and the column that points to them.
+DOCUMENT_COLUMNS = ("raw_json", "api_url_or_params")
+DOCUMENT_KEY = "_document"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -30,6 +37,7 @@ class Write:
     number: int
     schema: StructType | None
     notes: Mapping[str, Any] = field(default_factory=dict)
+    counts: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -49,22 +57,34 @@ class StoredTable(ABC):
         self._known: dict[int, Write] = {}
 
     def exists(self) -> bool:
-        return bool(self._with_rows())
+        return bool(self._latest_with_rows())
 
     def writes(self) -> list[Write]:
         """The committed writes, oldest first."""
-        for number in self._folder.numbers(_PREFIX):
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Write]:
+        """The committed writes. Receipts are read only as far as the caller goes."""
+        for number in reversed(self._folder.numbers(_PREFIX)):
             receipt_file = f"{_folder_name(number)}/{RECEIPT}"
             if number not in self._known and self._folder.exists(receipt_file):
                 receipt = json.loads(self._folder.read_text(receipt_file))
                 schema = receipt["schema"] and StructType.fromJson(receipt["schema"])
-                self._known[number] = Write(number, schema, receipt["notes"])
-        return sorted(self._known.values(), key=lambda write: write.number)
+                self._known[number] = Write(number, schema, receipt["notes"], receipt["counts"])
+            if number in self._known:
+                yield self._known[number]
+
+    def uri(self) -> str:
+        return unquote(self._folder.uri())
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows as of its last committed write."""
 
+    def stored_schema(self) -> StructType:
+        """The columns of the table's files."""
+        return self._schema(self._latest_with_rows())
+
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of some writes, committed or not."""
         return self._load([write.name for write in writes if write.schema], writes)
@@ -72,21 +92,26 @@ class StoredTable(ABC):
     def write(self, rows: DataFrame, **notes: Any) -> Write:
         return self.commit(self.stage(rows), **notes)
 
-    def stage(self, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> Write:
-        """Write rows without making them part of the table yet, so that they can be measured first."""
+    def stage(
+        self, rows: DataFrame | None, partition_by: Sequence[str] = (), counts: Mapping[str, Column] | None = None
+    ) -> Write:
+        """Write rows without making them part of the table yet. Their number, `rows`, and the other aggregates
+        in `counts` are taken on the way, so nothing has to be read back to be counted."""
         number = max(self._folder.numbers(_PREFIX), default=0) + 1
         if rows is None:
             return Write(number, None)
         _reserve("write", rows)
         write = Write(number, rows.schema)
         self._check_types(write)
-        writer = rows.write.format(self._format).options(**JSON_TIMES).partitionBy(*partition_by)
-        writer.save(f"{self.path}/{write.name}", mode="errorifexists")
-        return write
+        observation = Observation()
+        aggregates = (value.alias(name) for name, value in {"rows": F.count("*"), **(counts or {})}.items())
+        writer = rows.observe(observation, *aggregates).write.format(self._format).options(**JSON_TIMES)
+        writer.partitionBy(*partition_by).save(f"{self.path}/{write.name}", mode="errorifexists")
+        return replace(write, counts=observation.get)
 
     def commit(self, write: Write, **notes: Any) -> Write:
         """Make a staged write part of the table. The notes must be plain JSON values."""
-        receipt = {"schema": write.schema and write.schema.jsonValue(), "notes": notes}
+        receipt = {"schema": write.schema and write.schema.jsonValue(), "notes": notes, "counts": write.counts}
         self._folder.write_text(f"{write.name}/{RECEIPT}", json.dumps(receipt))
         self._known[write.number] = replace(write, notes=notes)
         return self._known[write.number]
@@ -103,9 +128,12 @@ class StoredTable(ABC):
     def _with_rows(self) -> list[Write]:
         return [write for write in self.writes() if write.schema]
 
+    def _latest_with_rows(self) -> list[Write]:
+        return list(islice((write for write in self.newest_first() if write.schema), 1))
+
     def _check_types(self, write: Write) -> None:
         """Refuse a write that could not be read together with the earlier ones."""
-        types = {column.name: column.dataType.simpleString() for column in self._schema(self.writes())}
+        types = {column.name: column.dataType.simpleString() for column in self.stored_schema()}
         for column in write.schema:
             given = column.dataType.simpleString()
             if types.get(column.name, given) != given:
@@ -132,16 +160,23 @@ class AppendTable(StoredTable):
     def read(self) -> DataFrame:
         return self.read_writes(self.writes())
 
+    def stored_schema(self) -> StructType:
+        return self._schema(self.writes())
+
+    def folders(self) -> list[str]:
+        """The subfolders that hold the table's rows."""
+        return [write.name for write in self._with_rows()]
+
 
 class ReplacedTable(StoredTable):
     """A table that consists of its latest write."""
 
     def read(self) -> DataFrame:
-        return self.read_writes(self._with_rows()[-1:])
+        return self.read_writes(self._latest_with_rows())
 
     def location(self) -> str:
         """The folder that holds the table's files now."""
-        return f"{unquote(self._folder.uri())}/{self._with_rows()[-1].name}"
+        return f"{self.uri()}/{self._latest_with_rows()[0].name}"
 
     def _check_types(self, write: Write) -> None:
         """A replacement may have any schema."""
@@ -153,36 +188,104 @@ class ReplacedTable(StoredTable):
 class HistoryTable(StoredTable):
     """A version history and its current table, which change together in one write.
 
-    A write holds the whole new current table in `part=current`, and in `part=closed` only the versions
-    that it closed. Closed versions are thus written once and never read by a later merge.
+    A write holds the new current table in `part=current` and the versions that it closed in `part=closed`, both
+    without their `DOCUMENT_COLUMNS`. Those go to `part=documents` once, when a version opens, under a digest of
+    their content. Reading joins them back, and Spark drops that join if none of these columns is used.
+    A write with the note `replaces` holds the whole history.
     """
 
     def read(self) -> DataFrame:
-        writes = self._with_rows()
-        return self._load(self._parts(writes, "closed") + self._parts(writes[-1:], "current"), writes)
+        return self.with_documents(self._versions(self.folders("closed") + self.folders("current")))
 
     def current(self) -> DataFrame:
-        writes = self._with_rows()[-1:]
-        return self._load(self._parts(writes, "current"), writes)
+        return self.with_documents(self.outline())
 
-    def closed(self) -> DataFrame:
-        writes = self._with_rows()
-        return self._load(self._parts(writes, "closed"), writes)
+    def outline(self) -> DataFrame:
+        """The current versions with `DOCUMENT_KEY` in place of their documents. This reads one receipt."""
+        return self._versions(self.folders("current"))
 
-    def stage(self, rows: DataFrame | None, partition_by: Sequence[str] = ()) -> Write:
-        if rows is not None:
-            _reserve("part", rows)
-            rows = rows.withColumn("part", F.expr("if(is_current, 'current', 'closed')"))
-        return super().stage(rows, ["part", *partition_by])
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        return self.with_documents(self._versions(_parts(writes, "closed") + _parts(writes, "current")))
+
+    def with_documents(self, versions: DataFrame, few: bool = False) -> DataFrame:
+        """Give rows of the `outline` their documents. For `few` of them, only theirs are shuffled, and they keep
+        their `DOCUMENT_KEY`, so that storing them again does not store the documents again."""
+        columns = [name for name in self.stored_schema().names if name != "part" and (few or name != DOCUMENT_KEY)]
+        bulky = [name for name in DOCUMENT_COLUMNS if name in columns]
+        if not (bulky and any(self.sizes())):
+            return self._load([], self._latest_with_rows()).unionByName(versions, True).select(*columns)
+        # No version points to the documents of a failed write, so the receipts need not be read to leave them out.
+        documents = self._load([f"{_PREFIX}*/part=documents"], self._latest_with_rows())
+        if few:
+            documents, _ = split_by_keys(documents, versions, [DOCUMENT_KEY])
+        documents = documents.groupBy(DOCUMENT_KEY).agg(*(F.first(name).alias(name) for name in bulky))
+        return versions.join(documents, DOCUMENT_KEY, "left").select(*columns)
+
+    def sizes(self) -> tuple[int, int]:
+        """The numbers of current and of closed versions."""
+        return next(((w.counts["current"], w.counts["closed_so_far"]) for w in self._latest_with_rows()), (0, 0))
+
+    def columns(self, staged: Write) -> list[str]:
+        """The history's column names once a staged write is committed."""
+        names = self._schema([*self._latest_with_rows(), staged]).names
+        return [name for name in names if name not in ("part", DOCUMENT_KEY)]
+
+    def folders(self, part: str) -> list[str]:
+        """The subfolders that hold the table's current versions, closed versions or documents."""
+        if part == "current":
+            return _parts(self._latest_with_rows(), part)
+        writes = self._with_rows()
+        first = max((at for at, write in enumerate(writes) if part == "closed" and write.notes.get("replaces")), default=0)
+        return _parts(writes[first:], part)
 
-    def _superseded(self) -> list[str]:
-        return self._parts(self._with_rows()[:-1], "current")
+    def replace(self, versions: DataFrame) -> Write:
+        """Make these the history's only versions."""
+        staged = self.stage(versions)
+        return self.commit(replace(staged, counts={**staged.counts, "closed_so_far": staged.counts["closed"]}), replaces=True)
 
-    def _parts(self, writes: Sequence[Write], part: str) -> list[str]:
-        return list(filter(self._folder.exists, (f"{write.name}/part={part}" for write in writes)))
+    def stage(
+        self, rows: DataFrame | None, partition_by: Sequence[str] = (), counts: Mapping[str, Column] | None = None
+    ) -> Write:
+        if rows is None:
+            return super().stage(None)
+        _reserve("part", rows)
+        per_part = {part: F.count_if(F.col("part") == part) for part in ("current", "closed", "documents")}
+        staged = super().stage(_split_off_documents(rows), ["part", *partition_by], {**per_part, **(counts or {})})
+        return replace(
+            staged,
+            schema=self._schema([*self._latest_with_rows(), staged]),
+            counts={**staged.counts, "closed_so_far": self.sizes()[1] + staged.counts["closed"]},
+        )
 
-    def _load(self, folders: Sequence[str], writes: Sequence[Write]) -> DataFrame:
-        return super()._load(folders, writes).drop("part")
+    def _superseded(self) -> list[str]:
+        writes = self._with_rows()
+        return [name for part in ("current", "closed") for name in set(_parts(writes, part)) - set(self.folders(part))]
+
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        return self._load(folders, self._latest_with_rows()).drop("part", *DOCUMENT_COLUMNS)
+
+
+def _parts(writes: Sequence[Write], part: str) -> list[str]:
+    return [f"{write.name}/part={part}" for write in writes if write.counts.get(part)]
+
+
+def _split_off_documents(versions: DataFrame) -> DataFrame:
+    """A row for each version without its document, and one for the document of each that does not point to one yet."""
+    part = "if(is_current, 'current', 'closed')"
+    bulky = [name for name in DOCUMENT_COLUMNS if name in versions.columns]
+    if not bulky:
+        return versions.selectExpr("*", f"{part} AS part")
+    stored = DOCUMENT_KEY if DOCUMENT_KEY in versions.columns else "string(NULL)"
+    content = ", ".join(f"nvl(octet_length({name}), -1), {name}" for name in bulky)
+    others = [name for name in versions.columns if name not in (*bulky, DOCUMENT_KEY)]
+    keyed = versions.selectExpr("*", f"nvl({stored}, substr(sha2(concat_ws(' ', {content}), 256), 1, 32)) AS _key")
+    rows = keyed.selectExpr("*", f"explode(if({stored} IS NULL, array({part}, 'documents'), array({part}))) AS part")
+    return rows.selectExpr(
+        *(f"if(part = 'documents', NULL, `{name}`) AS `{name}`" for name in others),
+        *(f"if(part = 'documents', {name}, NULL) AS {name}" for name in bulky),
+        f"_key AS {DOCUMENT_KEY}",
+        "part",
+    )
 
 
 def _reserve(name: str, rows: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 The two streams write different tables, so they can run side by side on one store. What they have stored
 is all they need to remember, so neither keeps state or has a watermark that could drop a late page.
+A row's lineage describes its own page, so it does not depend on where the stream was cut into portions.
 """
 
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.operators.flatten import bronze_rows
 from chartlake.operators.history import by_document
+from chartlake.operators.pages import describe_pages
 from chartlake.operators.records import clean
 from chartlake.plans.batches import time_text
 from chartlake.plans.bronze import append_all_bronze
@@ -19,8 +21,7 @@ from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import merge_time, stage_merge
 from chartlake.resources import Resource
 from chartlake.schemas import POSITION_TYPES
-from chartlake.session import AwaitTurn, in_turn
-from chartlake.sources.searches import DEFAULT_PAGE_SIZE
+from chartlake.session import AwaitTurn, in_turn, materialize
 from chartlake.sources.store import Store
 from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
@@ -30,7 +31,7 @@ def pages_to_bronze(store: Store, pages: DataFrame, trigger: Trigger = UNTIL_CAU
 
     def load(arrived: DataFrame, batch_id: int) -> None:
         land_pages(store, arrived)
-        append_all_bronze(store)
+        append_all_bronze(store, page_by_page=True)
 
     return start(pages.writeStream.foreachBatch(load), store, "pages_to_bronze", trigger)
 
@@ -48,16 +49,15 @@ def pages_to_silver(store: Store, pages: DataFrame, trigger: Trigger = UNTIL_CAU
 def _merge_pages(store: Store, pages: DataFrame) -> None:
     """Merge each resource's pages as one batch, timed by the last of them to be saved."""
     known = pages.where(F.col("resource").isin([resource.name for resource in store.resources]))
-    per_resource = known.groupBy("resource").agg(F.count("*"), F.unix_micros(F.max("saved_timestamp")))
-    arrivals = {name: (count, time_text(saved)) for name, count, saved in per_resource.collect()}
-    described = pages.withColumn("api_url_or_params", F.expr("to_json(struct(array(api_url) AS urls))"))
+    per_resource = known.groupBy("resource").agg(F.unix_micros(F.max("saved_timestamp")))
+    arrivals = {name: time_text(saved) for name, saved in per_resource.collect()}
+    described = describe_pages(pages)
 
     def merge_resource(resource: Resource, await_turn: AwaitTurn) -> None:
-        history, (page_count, last_saved) = store.history(resource), arrivals[resource.name]
+        history, last_saved = store.history(resource), arrivals[resource.name]
         flat = bronze_rows(described.where(F.col("resource") == resource.name), resource, F.col("saved_timestamp"))
-        rows, at = clean(flat.drop(*POSITION_TYPES)), merge_time(history, last_saved)
-        expected_rows = page_count * DEFAULT_PAGE_SIZE
-        staged = stage_merge(history, rows, by_document(resource), datetime.fromisoformat(at), expected_rows)
+        rows, at = materialize(clean(flat.drop(*POSITION_TYPES))), merge_time(history, last_saved)
+        staged = stage_merge(history, rows, by_document(resource), datetime.fromisoformat(at))
         await_turn()
         history.commit(staged, merged_at=at)
 

@@ -48,9 +48,15 @@ def start(writer: DataStreamWriter, store: Store, name: str, trigger: Trigger) -
             conf.unset(key)
 
 
+def has_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table's last write is that of this micro-batch."""
+    last = next(table.newest_first(), None)
+    return last is not None and last.notes.get("micro_batch") == batch_id
+
+
 def write_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Write a micro-batch's rows unless the table has them. After a failure, Spark offers the last one again."""
-    if any(write.notes.get("micro_batch") == batch_id for write in table.writes()[-1:]):
+    if has_batch(table, batch_id):
         # The stream's state moves on only if the rows are computed.
         rows.write.format("noop").mode("append").save()
     else:

@@ -1,8 +1,8 @@
 """The patient summary, kept up to date as Bronze rows arrive.
 
-The stream's state holds the newest delivery of each record. A ledger of +1 and -1 entries tells which
-patient each fact is counted for, so that a correction can take it away from that patient. A micro-batch
-adds its entries to the stored counts instead of counting all facts again.
+A ledger gets an entry whenever a record has a new newest delivery, with the patient that it counts for now and
+the one it counted for before. A micro-batch adds its entries to the stored counts instead of counting all facts
+again. Only the records and patients that it touches are shuffled, and a stored document is read only to break a tie.
 """
 
 from collections.abc import Mapping
@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.operators.frames import total, union_all, union_labelled
+from chartlake.operators.frames import lookup, split_by_keys, total, union_all, union_labelled
+from chartlake.operators.ordering import newest
 from chartlake.operators.records import clean, delivery_ranking
 from chartlake.reports.star import COUNT_COLUMNS, SUMMARY_ATTRIBUTES
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
-from chartlake.session import materialize
+from chartlake.session import as_scratch_table
 from chartlake.sources.store import Store
 from chartlake.sources.stored import AppendTable, ReplacedTable
-from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start, write_once
+from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, has_batch, start
 
 _COUNTED_AS = dict(zip((ENCOUNTER.name, OBSERVATION.name, CONDITION.name), COUNT_COLUMNS))
 _RECORD = ["resource", "resource_id"]
-_LEDGER = "resource string, resource_id string, patient_id string, change bigint"
 _PATIENT = f"struct<{', '.join(f'{name}: string' for name in SUMMARY_ATTRIBUTES)}>"
 _TOTALS = f"patient_id string, patient {_PATIENT}, {', '.join(f'{name} bigint' for name in COUNT_COLUMNS)}"
 
@@ -32,16 +32,17 @@ def maintain_summary(
 ) -> StreamingQuery:
     """Update the stored summary after each micro-batch of the four Bronze streams."""
     deliveries = {resource.name: _deliveries(resource, rows) for resource, rows in bronze.items()}
-    newest = union_labelled(deliveries, "resource").groupBy(*_RECORD).agg(F.max("delivery").alias("delivery"))
     ledger, totals = _ledger(store), _totals(store)
 
-    def update(touched: DataFrame, batch_id: int) -> None:
-        touched = materialize(touched)
-        write_once(ledger, _ledger_entries(touched, ledger.read()), batch_id)
-        entries = ledger.read_writes(ledger.writes()[-1:])
-        write_once(totals, _new_totals(totals.read(), touched, entries), batch_id)
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        if not has_batch(ledger, batch_id):
+            contenders = as_scratch_table(newest(arrived, _RECORD, ["rank", "raw_json"]))
+            ledger.write(_ledger_entries(contenders, ledger).withColumn("entry_no", F.lit(batch_id)), micro_batch=batch_id)
+        if not has_batch(totals, batch_id):
+            entries = ledger.read_writes([next(ledger.newest_first())])
+            totals.write(_new_totals(totals.read(), entries), micro_batch=batch_id)
 
-    writer = newest.select(*_RECORD, "delivery.patient_id", "delivery.patient").writeStream.outputMode("update")
+    writer = union_labelled(deliveries, "resource").writeStream
     return start(writer.foreachBatch(update), store, "patient_summary", trigger)
 
 
@@ -51,7 +52,7 @@ def read_summary(store: Store) -> DataFrame:
 
 
 def _ledger(store: Store) -> AppendTable:
-    return AppendTable(store.spark, f"{store.root}/live/fact_ledger", _LEDGER)
+    return AppendTable(store.spark, f"{store.root}/live/fact_ledger")
 
 
 def _totals(store: Store) -> ReplacedTable:
@@ -59,29 +60,45 @@ def _totals(store: Store) -> ReplacedTable:
 
 
 def _deliveries(resource: Resource, bronze: DataFrame) -> DataFrame:
-    """Each clean row as a struct that sorts by recency and holds only what the summary needs."""
-    ranking = (rank.alias(f"rank_{position}") for position, rank in enumerate(delivery_ranking(bronze.columns)))
+    """Each clean row with its `rank` by time and version, its document, and what the summary needs of it."""
+    rank = F.struct(*delivery_ranking(set(bronze.columns) - {"raw_json"}))
     if resource == PATIENT:
         patient_id, patient = F.col("resource_id"), F.struct(*SUMMARY_ATTRIBUTES)
     else:
         patient_id, patient = F.col("patient_id"), F.lit(None).cast(_PATIENT)
-    delivery = F.struct(*ranking, patient_id.alias("patient_id"), patient.alias("patient"))
-    return clean(bronze).select("resource_id", delivery.alias("delivery"))
-
-
-def _ledger_entries(touched: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The entries that bring the touched facts' balance to 1 for their patient now, and 0 for any other."""
-    facts = touched.where("patient IS NULL").selectExpr(*_RECORD, "patient_id", "1L AS change")
-    reversals = ledger.join(facts, _RECORD, "left_semi").withColumn("change", -F.col("change"))
-    balance = union_all([facts, reversals]).groupBy(*_RECORD, "patient_id").agg(F.sum("change").alias("change"))
-    return balance.where("patient_id IS NOT NULL AND change != 0")
+    columns = {"rank": rank, "digest": F.sha2("raw_json", 256), "patient_id": patient_id, "patient": patient}
+    return clean(bronze).withColumns(columns).select("resource_id", "raw_json", *columns)
+
+
+def _ledger_entries(contenders: DataFrame, ledger: AppendTable) -> DataFrame:
+    """The contenders that are newer than their record's last entry, each with that entry's `former_patient_id`."""
+    if not ledger.exists():
+        return contenders.withColumn("former_patient_id", F.lit(None).cast("string"))
+    entries = ledger.read()
+    touched, _ = split_by_keys(entries, contenders, _RECORD)
+    held = newest(touched, _RECORD, ["entry_no"]).selectExpr(*_RECORD, "struct(rank, digest, patient_id) AS held")
+    compared = lookup(contenders.select(*_RECORD, "rank", "digest"), held, _RECORD, "left")
+    compared = as_scratch_table(compared.where("held IS NULL OR rank > held.rank OR rank = held.rank AND digest != held.digest"))
+    ties = compared.where("rank = held.rank").select(*_RECORD, "held.digest")
+    tied, _ = split_by_keys(entries, ties, [*_RECORD, "digest"])
+    held_documents = lookup(tied, ties, [*_RECORD, "digest"], "left_semi").groupBy(*_RECORD).agg(
+        F.max("raw_json").alias("held_json")
+    )
+    rivals = lookup(lookup(contenders, compared.select(*_RECORD, "held"), _RECORD), held_documents, _RECORD, "left")
+    winners = rivals.where("held_json IS NULL OR raw_json > held_json")
+    return winners.select(*contenders.columns, F.col("held.patient_id").alias("former_patient_id"))
 
 
-def _new_totals(totals: DataFrame, touched: DataFrame, entries: DataFrame) -> DataFrame:
-    patients = touched.where("patient IS NOT NULL").selectExpr("patient_id", "patient AS arrived")
-    changes = entries.selectExpr(
+def _new_totals(totals: DataFrame, entries: DataFrame) -> DataFrame:
+    patients = entries.where("patient IS NOT NULL").selectExpr("patient_id", "patient AS arrived")
+    moves = entries.where("NOT patient_id <=> former_patient_id").selectExpr(
+        "resource", "stack(2, patient_id, 1L, former_patient_id, -1L) AS (patient_id, change)"
+    )
+    changes = moves.where("patient_id IS NOT NULL").selectExpr(
         "patient_id", *(f"if(resource = '{resource}', change, 0) AS {name}" for resource, name in _COUNTED_AS.items())
     )
+    news = union_all([patients, changes])
+    touched, untouched = split_by_keys(totals, news, ["patient_id"])
     patient = F.coalesce(F.max("arrived"), F.max("patient")).alias("patient")
     counts = (total(name).alias(name) for name in COUNT_COLUMNS)
-    return union_all([totals, patients, changes]).groupBy("patient_id").agg(patient, *counts)
+    return union_all([touched, news]).groupBy("patient_id").agg(patient, *counts).unionByName(untouched)

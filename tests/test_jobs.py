@@ -11,11 +11,12 @@ from chartlake.plans.batches import batches_in
 from chartlake.plans.bronze import append_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import merge_new_batches, refresh_silver
+from chartlake.queries import jobs, sql
 from chartlake.resources import ENCOUNTER, PATIENT, Resource
 from chartlake.sources.runlog import log_records
 from chartlake.sources.store import Store
 from chartlake.sources.stored import StoredTable
-from tests.helpers import bundle, day, document, of_patient, page, pages_of, values
+from tests.helpers import bundle, connect, day, document, of_patient, page, pages_of, values
 
 
 def living_in(city: str, resource_id: str = "p1", updated: float = 0) -> dict:
@@ -176,6 +177,32 @@ def test_daily_runs_publish_in_a_database(spark, tmp_path):
     assert gold.list_gold(store).count() == 9
 
 
+def test_another_session_sees_the_latest_rows_and_columns_of_bronze_and_silver(spark, tmp_path):
+    store, reader = Store(spark, str(tmp_path / "my store"), database="wards"), spark.newSession()
+    runs.load_pages(store, pages_of(spark, PAGES[0]))
+    assert values(reader.table("wards.silver_patient"), "city") == ["Ash", "Elm"]
+    assert reader.table("wards.bronze_patient").count() == 3 and reader.table("wards.silver_condition").isEmpty()
+
+    store.bronze(PATIENT).write(spark.sql("SELECT 'Patient' AS resource_type, 'north' AS ward"))
+    runs.load_pages(store, pages_of(spark, PAGES[1]))
+    by_type = reader.sql("SELECT resource_type, count(*), max(ward) FROM wards.bronze_patient GROUP BY 1")
+    by_flag = reader.sql("SELECT is_current, count(raw_json) FROM wards.silver_patient_scd2 GROUP BY 1")
+    assert values(by_type) == [("Patient", 6, "north")] and values(by_flag) == [(False, 1), (True, 2)]
+    assert values(reader.table("wards.silver_patient")) == values(store.find("silver_patient"))
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_the_published_catalog_counts_what_the_histories_and_gold_hold(spark, table_folders, tables):
+    listed = {name: counts for name, *counts in values(jobs.catalog_publish(spark, str(table_folders[tables])))}
+    database, statements = connect(table_folders[tables]), sql.statements()
+    assert len(listed) == 22 and sum(referencing is not None for *_, referencing in listed.values()) == 9
+    for resource, versions, current, *_ in database.execute(statements["version_summary"]).fetchall():
+        assert listed[f"silver_{resource.lower()}_scd2"][:2] == [versions, current]
+        assert listed[f"silver_{resource.lower()}"][:2] == [current, None]
+    for name, _, rows, _ in database.execute(statements["gold_publish"]).fetchall():
+        assert listed[name] == [rows, None, None]
+
+
 def test_an_empty_store_publishes_empty_tables_with_columns(store):
     assert set(gold.publish_gold(store).values()) == {0}
     assert store.find("gold_dim_condition_code").columns == ["condition_code_sk", "code_system", "code", "code_display"]

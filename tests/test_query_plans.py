@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.operators.history import by_hash, merge
 from chartlake.operators.records import clean
 from chartlake.queries import analytics, bronze, gold, quality, raw, silver
-from chartlake.reports import star
+from chartlake.reports import conditions, star
 from chartlake.resources import PATIENT
 from chartlake.sources.tables import read_table
 
@@ -61,3 +62,11 @@ def test_gold_does_not_read_documents_from_silver(spark, folder, configure):
 def test_any_number_of_batches_merges_with_two_shuffles(spark, folder):
     history, rows = read_table(spark, folder, "patient_history"), clean(read_table(spark, folder, "bronze_patient"))
     assert plan_of(merge(history, rows, by_hash(PATIENT), rows.extraction_timestamp)).count("Exchange") == 2
+
+
+def test_one_patients_many_codes_are_paired_by_all_tasks(spark):
+    coded = spark.range(1500).selectExpr("'ward' AS patient_id", "string(id) AS code")
+    code_set = coded.agg(F.sort_array(F.collect_list("code")).alias("codes"), F.lit(1).alias("patients"))
+    assert conditions.block_pairs(code_set).select(F.spark_partition_id()).distinct().count() == 8
+    pairs = conditions.co_occurrence(coded.select("patient_id").distinct(), coded)
+    assert tuple(pairs.selectExpr("count(*)", "max(both_patients)").first()) == (1500 * 1499 // 2, 1)

@@ -1,5 +1,5 @@
 from chartlake.operators.frames import constant_rows
-from chartlake.operators.records import clean, current_rows, record_ids, within_lookback
+from chartlake.operators.records import clean, current_rows, current_values, record_ids, within_lookback
 from chartlake.resources import PATIENT, RESOURCES
 from tests.helpers import bronze_of, day, values
 
@@ -22,7 +22,8 @@ def test_cleaning_strips_text_but_not_the_document_and_drops_rows_without_id(spa
     assert values(clean(clean(bronze))) == values(clean(bronze))
 
 
-def test_the_newest_delivery_wins(spark):
+def test_the_newest_delivery_wins(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     same_time = {"fhir_last_updated": "2025-01-01"}
     losers_and_winners = {
         "later": (
@@ -41,6 +42,14 @@ def test_the_newest_delivery_wins(spark):
     ]
     for ordered in (rows, rows[::-1] * 2):
         assert values(current_rows(bronze_of(spark, PATIENT, *ordered)), "gender") == ["winner"] * 6
+        assert values(current_values(bronze_of(spark, PATIENT, *ordered), ["gender"]), "gender") == ["winner"] * 6
+
+
+def test_ranking_without_documents_gives_the_same_rows(spark, table_folders, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for folder in table_folders.values():
+        bronze = spark.read.parquet(f"{folder}/bronze_patient.parquet")
+        assert values(current_values(bronze, PATIENT.flat_columns)) == values(current_rows(bronze), *PATIENT.flat_columns)
 
 
 def test_ranking_uses_whichever_columns_a_table_has(spark):

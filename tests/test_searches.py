@@ -1,6 +1,7 @@
 """Recorded and live searches against the same made-up endpoints. No test opens a connection."""
 
 import io
+import json
 import urllib.request
 from collections import Counter
 from datetime import date
@@ -8,8 +9,10 @@ from email.message import Message
 
 import pytest
 
+from chartlake import __main__ as command_line
 from chartlake.operators.frames import constant_rows
 from chartlake.plans.ingest import ingest
+from chartlake.queries.jobs import failed_fetch_recovery
 from chartlake.resources import ENCOUNTER, OBSERVATION, PATIENT
 from chartlake.schemas import ENDPOINTS, RESPONSES
 from chartlake.sources.live import LiveSource
@@ -126,6 +129,47 @@ def test_a_failed_search_stops_its_endpoint_only(spark, store):
     ]
 
 
+def test_a_failed_search_is_reported_once_and_a_skipped_one_never(spark, store):
+    ingest(store, live(spark, {}, time_slices=3), endpoints(spark, 2), SearchPlan(TODAY))
+    assert values(store.failed_searches.read(), "slice_no", "resource") == [(0, "Patient"), (1, "Patient")]
+
+
+@pytest.fixture
+def inputs(spark, tmp_path, monkeypatch):
+    """A folder in which only endpoint 0 answers all its searches, and a command line that uses this session."""
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    endpoints(spark, 3).write.parquet(f"{tmp_path}/source_endpoints.parquet")
+    recorded(spark, REPLIES | {first(0, "Condition"): [answer()]}).responses.write.parquet(f"{tmp_path}/api_responses.parquet")
+    return tmp_path
+
+
+@pytest.mark.parametrize("job", ["ingest", "full-refresh", "daily-run"])
+def test_commands_store_what_loaded_and_then_fail(store, inputs, job):
+    origin = ["--endpoints", f"{inputs}/source_endpoints.parquet", "--responses", f"{inputs}/api_responses.parquet"]
+    with pytest.raises(SystemExit, match="2 searches failed"):
+        command_line.main([job, "--store", store.root, "--at", TODAY.isoformat(), *origin])
+    assert store.find("bronze_patient").count() == 4 and store.ingestion_log.read().count() == 5
+    assert [store.find(name) for name in ("silver_patient", "gold_dim_patient", "meta_ingestion_runs")] == [None] * 3
+
+
+def test_a_run_without_the_failing_endpoints_completes_the_job(spark, inputs):
+    assert values(failed_fetch_recovery(spark, str(inputs), day(3.5)).where("resource IN ('Patient', 'Encounter')")) == [
+        (1, "Encounter", "failed", 1, 1, 1, 1, 0, 0),
+        (1, "Patient", "failed", 2, 1, 0, 4, 0, 0),
+        (2, "Encounter", "succeeded", 1, 0, 0, 2, 1, 1),
+        (2, "Patient", "succeeded", 1, 0, 0, 8, 4, 4),
+    ]
+
+
+def test_a_resource_from_a_settings_file_is_searched_by_its_path_and_stored_by_its_name(spark, store, inputs):
+    settings = inputs / "resources.json"
+    settings.write_text(json.dumps([{"name": "Visit", "search_path": "Encounter", "columns": {"v": "meta.versionId"}}]))
+    options = ["--store", store.root, "--at", TODAY.isoformat(), "--resource-settings", str(settings), "--resources", "Visit"]
+    command_line.main(["ingest", *options, "--base-url", "https://0.example", "--responses", f"{inputs}/api_responses.parquet"])
+    stored = spark.read.parquet(f"{store.root}/bronze/bronze_visit")
+    assert values(stored, "resource_id", "resource_type", "v") == [("x", "Visit", "1")]
+
+
 def test_time_slices_cover_the_search_and_share_its_page_numbers(spark):
     base = "https://0.example/Patient?_count=50&_lastUpdated=ge"
     replies = {

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.operators.history import by_hash
-from chartlake.plans.silver import backfill, import_history, merge_into
+from chartlake.operators.history import by_document, by_hash
+from chartlake.plans.silver import backfill, import_history, merge_arrivals, merge_into, repair_history
 from chartlake.resources import PATIENT
 from chartlake.session import in_turn, shared_folder
+from chartlake.sources.files import Folder
 from chartlake.sources.store import Store
 from chartlake.sources.stored import AppendTable, ReplacedTable
 from chartlake.sources.tables import catalog_tables, folder_tables
@@ -78,15 +79,90 @@ def test_closed_versions_are_written_once(spark, store):
         import_history(table, patient(spark, "Ash", 0), day(0))
 
 
-def test_a_backfill_takes_only_batches_after_the_last_merge(spark, store):
+def test_a_repeated_backfill_changes_nothing(spark, store):
     rows = [{"resource_id": "1", "city": city, "extraction_timestamp": day(n)} for n, city in enumerate("ABA")]
     table = store.history(PATIENT)
-    for known in (rows[:2], rows[:2], rows):
+    for known in (rows[:2], rows[:2], rows, rows, rows[:2]):
         backfill(table, bronze_of(spark, PATIENT, *known), by_hash(PATIENT))
     assert values(table.read(), "effective_from", "city") == [(day(0), "A"), (day(1), "B"), (day(2), "A")]
     assert len(table.writes()) == 2
 
 
+def test_a_backfill_takes_late_and_completed_batches_without_reversing_time(spark, store):
+    def delivery(resource_id: str, number: int, city: str = "Elm") -> dict:
+        return {"resource_id": resource_id, "extraction_timestamp": day(number), "city": city}
+
+    table = store.history(PATIENT)
+    later = [delivery("a", 1), delivery("b", 2), delivery("c", 3), delivery("known", 1, "Old"), delivery("known", 2)]
+    for rows in ([delivery("known", 2)], later, later):
+        backfill(table, bronze_of(spark, PATIENT, *rows), by_hash(PATIENT))
+    just_after = day(2).replace(microsecond=1)
+    assert values(table.read(), "resource_id", "effective_from", "effective_to", "city") == [
+        ("a", just_after, None, "Elm"),
+        ("b", just_after, None, "Elm"),
+        ("c", day(3), None, "Elm"),
+        ("known", day(2), None, "Elm"),
+    ]
+
+
+def test_a_late_row_loses_to_a_later_extraction_even_if_that_opened_nothing(spark, store):
+    table = store.history(PATIENT)
+    for arrived, (extracted, city) in enumerate([(1, "A"), (2, "B"), (4, "B"), (3, "C"), (5, "A"), (2, "B")], 10):
+        row = {"resource_id": "1", "city": city, "extraction_timestamp": day(extracted)}
+        merge_arrivals(table, bronze_of(spark, PATIENT, row), by_hash(PATIENT), day(arrived))
+    assert values(table.read(), "effective_from", "effective_to", "city") == [
+        (day(10), day(11), "A"),
+        (day(11), day(14), "B"),
+        (day(14), None, "A"),
+    ]
+
+
+@pytest.mark.parametrize("rule_of", [by_hash, by_document])
+def test_a_one_row_batch_writes_one_document(spark, store, rule_of):
+    table = store.history(PATIENT)
+    everyone = [{"resource_id": str(number), "raw_json": f"[{number}]", "api_url_or_params": "u"} for number in range(20)]
+    change = {"resource_id": "1", "raw_json": "{}", "fhir_last_updated": "2025"}
+    for number, rows in enumerate([everyone, [change]]):
+        merge_into(table, bronze_of(spark, PATIENT, *rows), rule_of(PATIENT), day(number))
+    assert values(spark.read.parquet(f"{table.path}/write=000002").dropna(subset="raw_json"), "raw_json") == ["{}"]
+    assert table.read().columns == Store(spark, store.root + "-empty").history(PATIENT).read().columns
+    assert values(table.read(), "raw_json", "resource_id", "api_url_or_params") == sorted(
+        (row["raw_json"], row["resource_id"], row.get("api_url_or_params")) for row in [*everyone, change]
+    )
+    assert "Join" not in table.read().select("city")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_opening_the_current_table_reads_one_receipt(spark, store, monkeypatch):
+    for number, city in enumerate(["Elm", "Oak", "Oak"]):
+        merge_into(store.history(PATIENT), patient(spark, city, min(number, 1)), by_hash(PATIENT), day(number))
+    read, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: read.append(name) or read_text(folder, name))
+    assert "Oak" in Store(spark, store.root).find("silver_patient").first().raw_json and len(read) == 1
+
+
+def test_a_repair_replaces_the_closed_versions_too_and_can_be_repeated(spark, store):
+    table = store.history(PATIENT)
+    versions = patient(spark, "Elm", 0).union(patient(spark, "Oak", 1)).selectExpr(
+        "*", "'' AS version_hash", "timestamp(fhir_last_updated) AS effective_from", "false AS is_current"
+    )
+    import_history(table, versions)
+    for _ in range(2):
+        repair_history(table, by_hash(PATIENT))
+        assert values(table.read(), "city", "effective_to", "is_current") == [("Elm", day(1), False), ("Oak", None, True)]
+    assert table.sizes() == (1, 1) and values(table.current(), "city") == ["Oak"]
+
+
+def test_a_replacement_brings_its_columns_to_the_catalog_but_never_displaces_a_managed_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path), database="replacements")
+    for statement in ("SELECT 1 AS a", "SELECT 2 AS a, 'x' AS b"):
+        store.gold("report").write(spark.sql(statement))
+        store.register("report", store.gold("report"))
+    assert values(spark.newSession().table("replacements.report")) == [(2, "x")]
+    spark.range(1).write.saveAsTable("replacements.managed")
+    with pytest.raises(ValueError, match="managed"):
+        store.register("managed", store.gold("report"))
+
+
 def test_tables_are_found_by_name_or_reported_absent(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "present.parquet"))
     spark.range(2).createOrReplaceTempView("present")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartlake.resources import ENCOUNTER, OBSERVATION, PATIENT
-from chartlake.schemas import PAGES, record_schema
+from chartlake.schemas import LINEAGE_TYPES, PAGES, record_schema
 from chartlake.sources.store import Store
 from chartlake.sources.stored import StoredTable
 from chartlake.streaming import feeds, summary
@@ -76,6 +76,19 @@ def test_late_pages_keep_intervals_touching(spark, store, tmp_path, die_after_co
     ]
 
 
+def test_lineage_does_not_depend_on_where_a_fetch_is_cut(spark, tmp_path):
+    fetch = [page("Patient", 1, bundle(document(str(n))), page_no=n, saved_timestamp=day(1 + n)) for n in range(2)]
+    stored = []
+    for name, portions in (("whole", [fetch]), ("cut", [fetch[1:], fetch[:1]])):
+        store, inbox = Store(spark, str(tmp_path / f"{name}-store")), Inbox(spark, tmp_path / name, PAGES)
+        for portion in portions:
+            inbox.deliver(pages_of(spark, *portion))
+            for stream in (pages_to_bronze(store, inbox.stream), pages_to_silver(store, inbox.stream)):
+                stream.awaitTermination()
+        stored += [values(store.find(table), "resource_id", *LINEAGE_TYPES) for table in ("bronze_patient", "silver_patient")]
+    assert len(stored[0]) == 2 and all(rows == stored[0] for rows in stored)
+
+
 def test_a_version_is_emitted_once_however_it_is_spelled(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path / "rows", record_schema(OBSERVATION))
     assert feeds.version_feed(store, OBSERVATION).read().isEmpty()
@@ -134,3 +147,7 @@ def test_the_summary_follows_corrections_and_survives_a_replay(spark, store, tmp
     with pytest.raises(StreamingQueryException):
         counts()
     assert counts() == [("p1", 1), ("p2", 2)]
+
+    # At equal times the greater document wins, and these made-up documents differ first in the patient.
+    observe(("kept", "p2", "2021"), ("moved", "p1", "2022"))
+    assert counts() == [("p1", 0), ("p2", 3)]
