@@ -57,6 +57,7 @@ class Element:
     name: str
     parent: "Element | None"
     path: int
+    is_labelled_aside: bool = False
     is_aside: bool = False
     is_header: bool = False
     in_article: bool = False
@@ -76,9 +77,8 @@ class Block:
 
     @property
     def is_aside(self) -> bool:
-        """Whether the markup sets it apart from the article. Of an article's header, only the title belongs."""
-        parent = self.parent
-        return parent.is_aside or (parent.is_header and not (parent.in_article and parent.name == "h1"))
+        """Whether the markup sets it apart from the article. Of a header, only a title may belong."""
+        return self.parent.is_aside or (self.parent.is_header and self.parent.name != "h1")
 
 
 def read_page(page: str) -> list[Element | Block]:
@@ -123,8 +123,6 @@ class _Reader:
             while self._open[-1].name in _ENDED_BY.get(name, _PARAGRAPHS):
                 self._close()
             element = _element(name, attributes, self._open[-1])
-            if name == "main" or (name == "h1" and not element.is_header):
-                self._trust_wrappers()
             self._open.append(element)
             self._open_names[name] += 1
             self._items.append(element)
@@ -145,9 +143,7 @@ class _Reader:
 
     def finish(self) -> list[Element | Block]:
         self._end_block()
-        for item in self._items[1:]:
-            if isinstance(item, Element):
-                item.is_aside |= item.parent.is_aside
+        _set_aside(self._items)
         return self._items
 
     def _close(self) -> str:
@@ -156,11 +152,6 @@ class _Reader:
         self._in_link = False
         return name
 
-    def _trust_wrappers(self) -> None:
-        """A form, or a label such as `with-sidebar`, around the title or the main element is only layout."""
-        for element in self._open:
-            element.is_aside = element.name in _ASIDE_ELEMENTS
-
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._items.append(Block(self._open[-1], text, min(self._linked, len(text))))
@@ -175,12 +166,32 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
         name,
         parent,
         _hash(" ".join([name, *words]), parent.path),
-        is_aside=is_hidden or name == "form" or name in _ASIDE_ELEMENTS or not _ASIDE_WORDS.isdisjoint(words),
+        is_labelled_aside=is_hidden or name == "form" or not _ASIDE_WORDS.isdisjoint(words),
         is_header=parent.is_header or name == "header" or not _HEADER_WORDS.isdisjoint(words),
         in_article=parent.in_article or name in ("article", "main"),
     )
 
 
+def _set_aside(items: list[Element | Block]) -> None:
+    """Decide `is_aside` for every element.
+
+    A form, or a label such as `with-sidebar`, is only layout if it wraps the main element or an article's title.
+    The same goes for the wrappers of any title, if the page would otherwise have no text.
+    """
+    elements = [item for item in items[1:] if isinstance(item, Element)]
+    for is_last_resort in (False, True):
+        layout = set()
+        for element in reversed(elements):
+            is_title = element.name == "h1" and (element.in_article or is_last_resort)
+            if is_title or element.name == "main" or element in layout:
+                layout |= {element, element.parent}
+        for element in elements:
+            is_marked = element.name in _ASIDE_ELEMENTS or (element.is_labelled_aside and element not in layout)
+            element.is_aside = is_marked or element.parent.is_aside
+        if any(isinstance(item, Block) and not item.is_aside for item in items):
+            return
+
+
 def _unescape(text: str) -> str:
     # Python refuses to read a number of thousands of digits; any such reference means the replacement character.
     return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text

@@ -25,6 +25,11 @@ from chartlake.session import as_scratch_table
 # Prose inside an `article` or `main` element weighs this many times as much as other prose.
 _ARTICLE_WEIGHT = 8
 
+# Blocks are a menu if this share of the text in their role lies in links.
+_MENU_SHARE = 2 / 3
+
+_PAGE = ("html", "body")
+
 
 @dataclass(frozen=True)
 class Deduction:
@@ -191,23 +196,30 @@ def _article(items: list[Element | Block], template: dict[int, float]) -> str:
     if not any(block.parent.in_article for block in slots) and any(block.parent.in_article for block in blocks):
         # A host that serves one article over and over makes it look like template.
         slots, template = blocks, {}
-    inside = _main_paths([item for item in items if isinstance(item, Element)], slots, template)
+    elements = [item for item in items if isinstance(item, Element)]
+    main = _main_container(elements, slots, template)
+    inside = {main.path}
+    for element in elements[1:]:
+        # The header of the whole page names the site. Only one within the article's own container holds its title.
+        if element.parent.path in inside and not (element.is_header and main.name in _PAGE):
+            inside.add(element.path)
     # Links are weighed per role: one paragraph may be all link, but where most of a role's text is, it is a menu.
     unlinked: Counter[int] = Counter()
     for block in slots:
-        unlinked[block.parent.path] += 2 * len(block.text) - 3 * block.linked
-    chosen, title = [], []
+        unlinked[block.parent.path] += len(block.text) * _MENU_SHARE - block.linked
+    chosen, title_before = [], []
     for block in slots:
-        if block.parent.path not in inside:
-            title = [block] if block.parent.name == "h1" and not chosen else title
-        elif unlinked[block.parent.path] > 0 or block.parent.name in ("h1", "h2", "h3"):
-            chosen.append(block)
+        if block.parent.path in inside:
+            if unlinked[block.parent.path] > 0 or block.parent.name in ("h1", "h2", "h3"):
+                chosen.append(block)
+        elif block.parent.name == "h1" and not block.parent.is_header and not chosen:
+            title_before = [block]
     has_title = any(block.parent.name == "h1" for block in chosen)
-    return "\n\n".join(block.text for block in (chosen if has_title else title + chosen))
+    return "\n\n".join(block.text for block in (chosen if has_title else title_before + chosen))
 
 
-def _main_paths(elements: list[Element], slots: list[Block], template: dict[int, float]) -> set[int]:
-    """The paths in the article's container, found by stepping down while one container holds most of the prose.
+def _main_container(elements: list[Element], slots: list[Block], template: dict[int, float]) -> Element:
+    """The article's container, found by stepping down while one container holds most of the prose.
 
     Within the template, the host's average page decides, so a short article still wins against a long advert.
     """
@@ -231,11 +243,7 @@ def _main_paths(elements: list[Element], slots: list[Block], template: dict[int,
         best = max((child for child in children[main.path] if child.name in CONTAINERS), key=share, default=None)
         if best is None or share(best) <= 0.5:
             break
-        if has_paragraphs and main.name not in ("html", "body") and best.name not in ("article", "main"):
+        if has_paragraphs and main.name not in _PAGE and best.name not in ("article", "main"):
             break
         main = best
-    inside = {main.path}
-    for element in elements[1:]:
-        if element.parent.path in inside:
-            inside.add(element.path)
-    return inside
+    return main

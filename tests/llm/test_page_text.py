@@ -50,6 +50,16 @@ def test_a_lone_page_is_read_by_its_markup(spark):
     assert extracted(spark, [("http://lone.test/", page)]) == ["\n\n".join(blocks)]
 
 
+def test_labels_on_wrappers_do_not_hide_the_article(spark):
+    story = "<p>The story itself, at some length.</p>"
+    pages = [
+        f"<form><nav>Home</nav><div><h1>Title</h1>{story}</div></form>",
+        f"<div class=sidebar><h1>Links</h1>Elsewhere</div><div><div class=post-header><h1>Title</h1></div>{story}</div>",
+        f"<header><h1>Site</h1></header><h1>Title</h1><div>{story}</div>",
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == ["Title\n\nThe story itself, at some length."] * 3
+
+
 def test_an_article_that_fills_a_whole_host_is_not_template(spark):
     page = "<body><div>Visitor {}</div><article><h1>Title</h1><p>The only story.</p></article></body>"
     texts = extracted(spark, [("http://one.test/", page.format(number)) for number in range(6)])
