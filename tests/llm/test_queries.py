@@ -1,11 +1,12 @@
-"""Every ready-made corpus query on empty tables, and the plans of those that must stay in the JVM."""
+"""The ready-made corpus queries against DuckDB and on empty tables, and the plans of those that must stay in the JVM."""
 
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from chartlake.llm import queries
+from chartlake.llm import queries, statements
+from tests.helpers import assert_matches_sql
 from tests.llm.samples import DOCUMENTS
 
 TABLES = {
@@ -45,3 +46,15 @@ def test_no_step_runs_python_or_forms_a_product(spark, data_dir, monkeypatch, qu
     steps.append(query(spark, str(data_dir / "sf0.001")))
     plans = " ".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
     assert len(steps) > 1 and not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plans)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.near_duplicate_documents, statements.NEAR_DUPLICATE_COMPONENTS),
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+    ],
+    ids=["near duplicates", "benchmark overlap"],
+)
+def test_query_equals_its_statement(spark, data_dir, query, statement):
+    assert_matches_sql(query(spark, str(data_dir / "sf0.01")), statement, data_dir / "sf0.01")
