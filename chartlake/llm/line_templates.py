@@ -4,7 +4,8 @@ The tree is that of He et al., "Drain: An Online Log Parsing Approach with Fixed
 that look like values become wildcards, and a line descends by its token count and its leading tokens to
 a leaf. Drain then matches the lines of a leaf one after another. Here they vote instead, so that order
 does not matter and no leaf is ever gathered: the rest of a line is cut into fields, each value is counted
-at its place in its leaf, and the line's template keeps its commonest fields and generalises the others.
+at its place in its leaf, and the line proposes a template that keeps its commonest fields and generalises
+the others. It then joins the leading proposal that it is similar enough to.
 """
 
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ class TemplateTree:
         min_texts: the number of different texts that a template must occur in.
         leading_tokens: the levels of the tree below the token count.
         max_fields: the tokens after the leading ones are shared out evenly among at most this many fields.
-        similarity: the share of its fields, and at least two, that a line's template keeps.
+        similarity: the share of its fields, and at least two, that a line must have in common with its template.
         copy_share: if set, a template is spared when the texts that hold it consist of common lines to this
             share, on average. Those are the body of a much-copied document, better left to near-deduplication.
     """
@@ -55,7 +56,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     parsed = docs.where("text IS NOT NULL").select(
         key.alias("key"), F.octet_length("text").alias("text_bytes"), _parse(F.col("text"), tree).alias("lines")
     )
-    lines = _recurring(as_scratch_table(_templates(as_scratch_table(parsed.dropDuplicates(["key"])), tree)), tree)
+    proposals = as_scratch_table(_proposals(as_scratch_table(parsed.dropDuplicates(["key"])), tree))
+    lines = _recurring(as_scratch_table(_templates(proposals)), tree)
     findings = lines.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("line_no", "places"))).alias("dropped"))
     rows = with_findings(pack(docs, key=key), findings)
     rows = rows.withColumn("lines", F.when(F.isnotnull("dropped"), F.split("row.text", "\n")))
@@ -105,8 +107,8 @@ def _parse(text: Column, tree: TemplateTree) -> Column:
     return F.transform(F.split(text, "\n"), parse_line)
 
 
-def _templates(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each line that has enough frequent fields for one, and the `places` that it keeps."""
+def _proposals(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that have the `needed` frequent fields, with their `constants` and the commonest of them as `anchor`."""
     votes = texts.select(F.explode(F.array_distinct(F.flatten("lines.fields"))).alias("field"))
     frequent = as_scratch_table(
         votes.groupBy("field").agg(F.count("*").alias("votes")).where(F.col("votes") >= tree.min_texts)
@@ -126,10 +128,18 @@ def _templates(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         .where("size(ranked) >= needed")
     )
     # Fields nearly as common as the last one needed are constants too; they differ only by stray lines in the leaf.
-    constants = F.expr("filter(ranked, field -> 2 * field.votes > ranked[needed - 1].votes)")
-    return lines.withColumn("constants", constants).selectExpr(
-        "key", "line_no", "share", "constants.place AS places", "xxhash64(sort_array(constants.field)) AS template"
-    )
+    constants = "filter(ranked, field -> 2 * field.votes > ranked[needed - 1].votes) AS constants"
+    return lines.selectExpr("key", "line_no", "share", "needed", "ranked[0].field AS anchor", constants)
+
+
+def _templates(proposals: DataFrame) -> DataFrame:
+    """Each line's `template`, which is the commonest proposal for its anchor or else its own, and the `places` kept."""
+    lines = proposals.withColumn("own", F.sort_array("constants.field"))
+    leading = lines.groupBy("anchor", "own").count().groupBy("anchor").agg(F.expr("max(struct(count, own)).own AS best"))
+    joined = F.expr("if(size(array_intersect(own, best)) >= needed, best, own)")
+    places = "filter(constants, constant -> array_contains(joined, constant.field)).place AS places"
+    lines = lookup(lines, leading, ["anchor"]).withColumn("joined", joined)
+    return lines.selectExpr("key", "line_no", "share", places, "xxhash64(joined) AS template")
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:

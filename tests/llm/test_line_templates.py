@@ -27,6 +27,12 @@ def test_variable_fields_are_generalised_and_only_recurring_templates_go(spark):
     }
 
 
+def test_a_line_with_one_more_difference_joins_the_template(spark):
+    lines = [f"Posted by {'x' * (number + 1)} in the {'general' if number else 'sports'} forum" for number in range(8)]
+    rows = drop_template_lines(documents(spark, enumerate(lines))).orderBy("doc_id").collect()
+    assert [row.templates for row in rows[:2]] == [["Posted by <*> in the <*> forum"], ["Posted by <*> in the general forum"]]
+
+
 def test_a_template_must_recur_in_enough_different_texts(spark):
     long_line = prose("long line", 5000)
     texts = [(number, f"{prose(number, 9)}\nin five texts\n{long_line}") for number in range(5)]
