@@ -40,7 +40,9 @@ def digest(value: Column) -> Column:
 
 def row_key(identifier: str = "doc_id", content: str = "text") -> Column:
     """The identity of a row. Keys sort by id, null last, and then by a hash of the content."""
-    return F.struct(F.isnull(identifier).alias("unnamed"), F.col(identifier).alias("id"), F.xxhash64(content).alias("hash"))
+    return F.struct(
+        F.isnull(identifier).alias("unnamed"), F.col(identifier).alias("id"), F.xxhash64(content).alias("hash")
+    )
 
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -54,7 +56,8 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     columns = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in names}
     # Results are computed a step ahead, where a working column cannot be mistaken for one of the row's own.
     rows = rows.select("row", *(value.alias(name) for name, value in results.items()))
-    return rows.select(*(value.alias(name) for name, value in (columns | {name: rows[name] for name in results}).items()))
+    columns |= {name: rows[name] for name in results}
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def likely_in(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:

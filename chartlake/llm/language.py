@@ -102,7 +102,8 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
 def _folding() -> np.ndarray:
     """For every code point: its lower case if it is a letter or a mark, else a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in characters], np.uint32)
+    folded = (each.lower()[0] if unicodedata.category(each)[0] in "LM" else " " for each in characters)
+    return np.fromiter(map(ord, folded), np.uint32)
 
 
 def _grams(text: str, folding: np.ndarray, orders: Sequence[int]) -> Iterator[np.ndarray]:

@@ -108,7 +108,7 @@ def _parse(text: Column, tree: TemplateTree) -> Column:
 
 
 def _proposals(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that have the `needed` frequent fields, with their `constants` and the commonest of them as `anchor`."""
+    """The lines with the `needed` frequent fields: their `constants`, and the commonest of them as `anchor`."""
     votes = texts.select(F.explode(F.array_distinct(F.flatten("lines.fields"))).alias("field"))
     frequent = as_scratch_table(
         votes.groupBy("field").agg(F.count("*").alias("votes")).where(F.col("votes") >= tree.min_texts)
@@ -135,7 +135,8 @@ def _proposals(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _templates(proposals: DataFrame) -> DataFrame:
     """Each line's `template`, which is the commonest proposal for its anchor or else its own, and the `places` kept."""
     lines = proposals.withColumn("own", F.sort_array("constants.field"))
-    leading = lines.groupBy("anchor", "own").count().groupBy("anchor").agg(F.expr("max(struct(count, own)).own AS best"))
+    tallies = lines.groupBy("anchor", "own").count()
+    leading = tallies.groupBy("anchor").agg(F.expr("max(struct(count, own)).own AS best"))
     joined = F.expr("if(size(array_intersect(own, best)) >= needed, best, own)")
     places = "filter(constants, constant -> array_contains(joined, constant.field)).place AS places"
     lines = lookup(lines, leading, ["anchor"]).withColumn("joined", joined)
@@ -160,7 +161,8 @@ def _spell(line: Column, places: Column, tree: TemplateTree) -> Column:
 
     def spell(tokens: Column) -> Column:
         fields = F.transform(
-            _fields(tokens, tree), lambda value, place: F.when(F.array_contains(places, place), value).otherwise(WILDCARD)
+            _fields(tokens, tree),
+            lambda value, place: F.when(F.array_contains(places, place), value).otherwise(WILDCARD),
         )
         return F.rtrim(F.concat_ws(" ", F.slice(tokens, 1, tree.leading_tokens), fields))
 

@@ -133,25 +133,34 @@ def _frequent_classes(outlines: DataFrame, deduction: Deduction) -> DataFrame:
 
 
 def _inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How the candidate classes lie on the pages of a batch: in which order, whether nested, and over how much prose."""
+    """Tally each candidate token by the `order` of its class: the `pages` it is on, and the `prose` under it."""
     for batch in batches:
         pages: Counter[tuple] = Counter()
         prose: Counter[tuple] = Counter()
-        for host, classes, *outline in zip(*(batch[name] for name in ("host", "classes", "tokens", "parents", "prose"))):
+        for host, classes, *outline in zip(*batch.select(["host", "classes", "tokens", "parents", "prose"]).columns):
             host, class_of = host.as_py(), _as_dict(classes)
             tokens, parents, weights = (values.values.to_numpy().tolist() for values in outline)
             orders = class_orders([token for token in tokens if token in class_of], class_of)
-            under = [0 if token in class_of else max(weight, 0) for token, weight in zip(tokens, weights)]
-            for place in range(len(tokens) - 1, 0, -1):
-                under[parents[place]] += under[place]
-            for token, weight in zip(tokens, under):
-                if token in class_of:
-                    prose[host, token, orders[class_of[token]]] += weight
-            pages.update((host, token, orders[class_of[token]]) for token in class_of.keys() & tokens)
+            for token, weight in _slot_prose(tokens, parents, weights, class_of).items():
+                finding = host, token, orders[class_of[token]]
+                pages[finding] += 1
+                prose[finding] += weight
         if pages:
-            hosts, tokens, orders = zip(*pages)
-            columns = [hosts, tokens, pa.array(orders, pa.int64()), list(pages.values()), [prose[key] for key in pages]]
-            yield pa.record_batch([pa.array(column) for column in columns], names=["host", "token", "order", "pages", "prose"])
+            hosts, *numbers = zip(*((*finding, pages[finding], prose[finding]) for finding in pages))
+            columns = [pa.array(hosts), *(pa.array(column, pa.int64()) for column in numbers)]
+            yield pa.record_batch(columns, names=["host", "token", "order", "pages", "prose"])
+
+
+def _slot_prose(tokens: list[int], parents: list[int], weights: list[int], class_of: dict[int, int]) -> Counter[int]:
+    """For each candidate token on a page, the prose of the slots below it."""
+    under = [0 if token in class_of else max(weight, 0) for token, weight in zip(tokens, weights)]
+    for place in range(len(tokens) - 1, 0, -1):
+        under[parents[place]] += under[place]
+    prose: Counter[int] = Counter()
+    for token, weight in zip(tokens, under):
+        if token in class_of:
+            prose[token] += weight
+    return prose
 
 
 def class_orders(tokens: list[int], class_of: dict[int, int]) -> dict[int, int | None]:
@@ -164,7 +173,7 @@ def class_orders(tokens: list[int], class_of: dict[int, int]) -> dict[int, int |
     for token in tokens:
         runs[class_of[token]].append(token)
     orders = {number: list(dict.fromkeys(run)) for number, run in runs.items()}
-    valid = {number: order for number, order in orders.items() if order * (len(runs[number]) // len(order)) == runs[number]}
+    valid = {number: order for number, order in orders.items() if order * runs[number].count(order[0]) == runs[number]}
     unfinished: list[int] = []
     for token in tokens:
         number = class_of[token]

@@ -99,7 +99,8 @@ def _chunk(batches: Iterable[pa.RecordBatch], min_bytes: int, radius: int) -> It
         digests, starts, ends = map(np.concatenate, zip(*per_text))
         is_repeat = np.ones(len(digests), bool)
         is_repeat[np.unique(digests, return_index=True)[1]] = False
-        chunks = pa.StructArray.from_arrays([pa.array(digests, mask=is_repeat), starts, ends], ["digest", "start", "end"])
+        fields = [pa.array(digests, mask=is_repeat), starts, ends]
+        chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end"])
         offsets = np.cumsum([0, *(len(found[0]) for found in per_text)], dtype=np.int32)
         yield pa.record_batch({"key": batch["key"], "chunks": pa.ListArray.from_arrays(offsets, chunks)})
 

@@ -9,7 +9,7 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+        unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
@@ -36,11 +36,11 @@ WITH texts AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ), windows AS MATERIALIZED (
     SELECT item_id, width,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
     FROM (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark) WHERE width > 0
 ), runs AS (
     SELECT doc_id, width, unnest(generate_series(1, len(words) - width + 1)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
     FROM texts, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items

@@ -72,7 +72,7 @@ def judge_urls(
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """The distinct edges from each `host` of the pages to a `target`: the hosts in its `html`, and its parent domain."""
+    """The distinct edges from each page's `host` to a `target`: the hosts in its `html`, and its parent domain."""
     linked = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), 1)
     parent = F.regexp_extract("host", r"\A[^.]+\.(.+\.[^.0-9][^.]*)\z", 1)
     edges = pages.select("host", F.explode_outer(F.array_union(linked, F.array(parent))).alias("target"))
@@ -91,8 +91,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     steps = edges.selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, receiver)")
     degrees = steps.groupBy("trusted", "host").agg(F.count("*").alias("degree"))
     start = seeds.select("trusted", "host", F.lit(1).cast(_SCORE).alias("score"))
-    steps, gain = in_parallel(edges.sparkSession, as_scratch_table, [lookup(steps, degrees, ["trusted", "host"]), start])
-    gains = [gain]
+    steps = lookup(steps, degrees, ["trusted", "host"])
+    steps, *gains = in_parallel(edges.sparkSession, as_scratch_table, [steps, start])
     passed_on = (F.col("score") * propagation.damping / F.col("degree")).cast(_SCORE)
     while not gains[-1].where(F.col("score") >= propagation.tolerance).isEmpty():
         received = lookup(steps, gains[-1], ["trusted", "host"]).groupBy("trusted", F.col("receiver").alias("host"))

@@ -8,7 +8,6 @@ returns a count and one link per vector, never all pairs, and the links are unit
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -201,8 +200,8 @@ def _meet(graphs: DataFrame, search: GraphSearch) -> DataFrame:
     meetings = graphs.withColumn("other", F.expr("explode(sequence(0, shards - 1))")).drop("vector", "shards")
     number = F.expr("greatest(shard, other) * (greatest(shard, other) + 1) DIV 2 + least(shard, other)")
     key = graphs.schema["key"].dataType.simpleString()
-    link = partial(_link_shards, search=search)
-    return _one_per_task(meetings, number).applyInArrow(lambda rows: link(rows), f"key {key}, links long, root {key}")
+    schema = f"key {key}, links long, root {key}"
+    return _one_per_task(meetings, number).applyInArrow(lambda rows: _link_shards(rows, search), schema)
 
 
 def _load(rows: pa.Table, search: GraphSearch) -> Shard:

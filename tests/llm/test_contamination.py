@@ -40,7 +40,9 @@ def assert_exact(spark, texts, items, **options):
 def test_ten_shared_words_are_found_anywhere_and_nine_are_not(spark):
     item = words("item", 30, "bb")
     texts = [(start, f"{prose(start, start)} {', '.join(item[start : start + 10]).title()}") for start in range(21)]
-    texts += [(50, " ".join(item[:9] + ["x"] + item[9:18])), (51, f"{prose(1, 40_000)} {' '.join(item)} end"), *ODD_TEXTS]
+    texts += [
+        (50, " ".join(item[:9] + ["x"] + item[9:18])), (51, f"{prose(1, 40_000)} {' '.join(item)} end"), *ODD_TEXTS
+    ]
     items = [(1, " ".join(item)), (1, " ".join(item)), (2, " ".join(item[5:])), (None, prose("twice", 12))]
     hits = assert_exact(spark, texts, [*items, (3, None), (4, " ?! ")])
     assert (hits[50], hits[51], hits[9007]) == (0, 30, 12)
@@ -51,7 +53,9 @@ def test_repetitive_texts_and_short_items_match_brute_force(spark, gram, lengths
     dice = random.Random(gram)
     texts = [(number, " ".join(dice.choices("ab", k=number))) for number in range(80)]
     items = [(number, " ".join(dice.choices("ab", k=length))) for number, length in enumerate(lengths)]
-    assert any(assert_exact(spark, [*texts, (99, "a " * 50 + "Z")], [*items, (98, "a " * 10), (99, "z")], gram=gram).values())
+    assert any(
+        assert_exact(spark, [*texts, (99, "a " * 50 + "Z")], [*items, (98, "a " * 10), (99, "z")], gram=gram).values()
+    )
 
 
 def test_only_contaminated_rows_are_dropped(spark):

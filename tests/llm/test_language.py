@@ -18,7 +18,9 @@ def filters(spark):
 
 def test_held_out_sample_documents_get_their_language(spark, data_dir):
     folder = data_dir / "sf0.01"
-    rows = document_languages(spark, str(folder)).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id").collect()
+    rows = document_languages(spark, str(folder)).join(
+        spark.read.parquet(f"{folder}/documents.parquet"), "doc_id"
+    ).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.99
 

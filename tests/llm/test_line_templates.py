@@ -30,7 +30,9 @@ def test_variable_fields_are_generalised_and_only_recurring_templates_go(spark):
 def test_a_line_with_one_more_difference_joins_the_template(spark):
     lines = [f"Posted by {'x' * (number + 1)} in the {'general' if number else 'sports'} forum" for number in range(8)]
     rows = drop_template_lines(documents(spark, enumerate(lines))).orderBy("doc_id").collect()
-    assert [row.templates for row in rows[:2]] == [["Posted by <*> in the <*> forum"], ["Posted by <*> in the general forum"]]
+    assert [row.templates for row in rows[:2]] == [
+        ["Posted by <*> in the <*> forum"], ["Posted by <*> in the general forum"]
+    ]
 
 
 def test_a_template_must_recur_in_enough_different_texts(spark):
@@ -52,7 +54,9 @@ def test_the_body_of_near_copies_can_be_spared(spark):
 
 
 def test_odd_rows_and_extra_columns_pass_through(spark):
-    rows = drop_template_lines(with_clashing_columns(documents(spark, ODD_TEXTS)).selectExpr("*", "7 AS N_Dropped")).collect()
+    rows = drop_template_lines(
+        with_clashing_columns(documents(spark, ODD_TEXTS)).selectExpr("*", "7 AS N_Dropped")
+    ).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(ODD_TEXTS)
     assert all(row.n_dropped == 0 and row.templates == [] and has_clashing_columns(row) for row in rows)
 

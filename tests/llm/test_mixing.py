@@ -10,7 +10,9 @@ from tests.llm.samples import ODD_TEXTS, documents, has_clashing_columns, with_c
 
 def sized(spark, sizes_by_source):
     rows = [(source, "w " * size) for source, sizes in sizes_by_source.items() for size in sizes]
-    return spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "doc_id long, source string, text string")
+    return spark.createDataFrame(
+        [(number, *row) for number, row in enumerate(rows)], "doc_id long, source string, text string"
+    )
 
 
 def by_source(rows):

@@ -54,7 +54,7 @@ def test_labels_on_wrappers_do_not_hide_the_article(spark):
     story = "<p>The story itself, at some length.</p>"
     pages = [
         f"<form><nav>Home</nav><div><h1>Title</h1>{story}</div></form>",
-        f"<div class=sidebar><h1>Links</h1>Elsewhere</div><div><div class=post-header><h1>Title</h1></div>{story}</div>",
+        f"<div class=sidebar><h1>Links</h1>More</div><div><div class=post-header><h1>Title</h1></div>{story}</div>",
         f"<header><h1>Site</h1></header><h1>Title</h1><div>{story}</div>",
     ]
     assert extracted(spark, [(None, page) for page in pages]) == ["Title\n\nThe story itself, at some length."] * 3
@@ -85,7 +85,9 @@ def test_odd_pages(spark):
 def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     folder = data_dir / "sf0.01"
     expected = {row.page_id: article(row.html) for row in spark.read.parquet(f"{folder}/pages.parquet").collect()}
@@ -102,7 +104,9 @@ def test_classes_must_be_ordered_and_nested():
     assert valid([1, 4, 2, 5, 3]) == valid([4, 1, 5, 2, 3]) == valid([1, 4, 5, 5, 4, 2, 3]) == {9}
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div </div> <li> <svg> <!-- --> = ' & x <a href=x> <h1> </html>".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <p> </p> <div </div> <li> <svg> <!-- --> = ' & x <a href=x> <h1> </html>".split()))
+)
 def test_any_soup_of_tags_is_read_with_parents_first(pieces):
     items = read_page(" ".join(pieces))
     assert all(item.parent in items[:place] for place, item in enumerate(items) if place)

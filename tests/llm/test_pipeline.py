@@ -15,7 +15,11 @@ def folder(spark, tmp_path_factory):
     texts += [(100 + number, edited(CLEAN[0], number, 1)) for number in range(12)]
     texts += [(200, CLEAN[1]), (300, f"{prose(300, 50)} {ITEM}"), (400, "ξψζ ωθφ " * 20), *ODD_TEXTS]
     docs = documents(spark, texts).selectExpr(
-        "doc_id", "text", "if(doc_id IN (400, 9005), NULL, lang) AS lang", "if(doc_id % 2 = 0, source, NULL) AS source", "n_chars"
+        "doc_id",
+        "text",
+        "if(doc_id IN (400, 9005), NULL, lang) AS lang",
+        "if(doc_id % 2 = 0, source, NULL) AS source",
+        "n_chars",
     )
     path = tmp_path_factory.mktemp("corpus")
     with_clashing_columns(docs).write.parquet(f"{path}/documents.parquet")

@@ -1,4 +1,4 @@
-"""The ready-made corpus queries against DuckDB and on empty tables, and the plans of those that must stay in the JVM."""
+"""The corpus queries against DuckDB and on empty tables, and the plans of those that must stay in the JVM."""
 
 import re
 
@@ -42,7 +42,9 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
 @pytest.mark.parametrize("query", NATIVE)
 def test_no_step_runs_python_or_forms_a_product(spark, data_dir, monkeypatch, query):
     steps, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: steps.append(writer._df) or write(writer, path))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: steps.append(writer._df) or write(writer, path)
+    )
     steps.append(query(spark, str(data_dir / "sf0.001")))
     plans = " ".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
     assert len(steps) > 1 and not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plans)

@@ -40,7 +40,18 @@ def test_links_are_verified_and_nearly_all_are_found(spark):
 
 
 def test_odd_vectors(spark):
-    unlinked = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
+    unlinked = [
+        None,
+        [],
+        [0.0, -0.0],
+        [0.0, -0.0],
+        [1.0, None],
+        [1.0, nan],
+        [1.0, nan],
+        [inf, 1.0],
+        [1.0, 0.0, 0.0],
+        [-1.0, 0.0],
+    ]
     linked = [(21, [1.0, 0.0]), (20, [5e-320, 0.0]), (22, [1.0, 0.1]), (22, [1.0, 0.1]), (None, [2.0, 0.1])]
     rows = spark.createDataFrame([*enumerate(unlinked), *linked, (None, [3.0])], EMBEDDINGS)
     assert Counter(map(tuple, similar_vectors(with_clashing_columns(rows)).collect())) == Counter(
