@@ -138,7 +138,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _resources(options: argparse.Namespace) -> list[Resource]:
     settings = json.loads(options.resource_settings.read_text()) if options.resource_settings else []
-    known = {resource.name: resource for resource in (*RESOURCES, *(Resource.from_settings(**each) for each in settings))}
+    declared = [Resource.from_settings(**each) for each in settings]
+    known = {resource.name: resource for resource in (*RESOURCES, *declared)}
     if unknown := set(options.resources or ()) - set(known):
         sys.exit(f"Unknown resources: {', '.join(sorted(unknown))}")
     return [known[name] for name in options.resources or known]

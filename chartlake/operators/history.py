@@ -137,8 +137,8 @@ def merge_late(
     opened no version. To know that, each current version carries `confirmed_at`, the latest batch time
     that brought it. Rows that were merged before thus change nothing when they are offered again.
     """
-    offered = _newest_row(rows, rule, [*rule.key, batch_time]).withColumns({"effective_from": at, "_stored": F.lit(False)})
-    offered = offered.withColumn("confirmed_at", F.col(batch_time))
+    stamps = {"effective_from": at, "confirmed_at": F.col(batch_time), "_stored": F.lit(False)}
+    offered = _newest_row(rows, rule, [*rule.key, batch_time]).withColumns(stamps)
     both = _comparable(union_all([current.withColumn("_stored", F.lit(True)), offered]), rule)
     record = Window.partitionBy(*rule.key)
     in_turn = record.orderBy(F.desc("_stored"), "effective_from", batch_time)

@@ -132,7 +132,9 @@ def daily_run(store: Store, pages: DataFrame, at: datetime, max_pages: int | Non
     return constant_rows(store.spark, rows, schema)
 
 
-def scheduled_run(store: Store, source: SearchSource, endpoints: DataFrame, plan: SearchPlan, at: datetime) -> DataFrame:
+def scheduled_run(
+    store: Store, source: SearchSource, endpoints: DataFrame, plan: SearchPlan, at: datetime
+) -> DataFrame:
     """The daily job from searches on: ingest, then Silver, Gold and the audit. Returns the outcome of each search.
 
     If a search fails, all that loaded stays in Raw and Bronze, no later stage starts, and `SearchesFailed` is

@@ -69,7 +69,7 @@ def failed_fetch_recovery(spark: SparkSession, folder: str, at: datetime = input
             searches, status = runs.scheduled_run(store, source, endpoints, plan, at), "succeeded"
         except SearchesFailed as failure:
             searches, status = failure.outcomes, "failed"
-        tally = {(name, outcome): count for name, outcome, count in searches.groupBy("resource", "outcome").count().collect()}
+        tally = {row[:2]: row["count"] for row in searches.groupBy("resource", "outcome").count().collect()}
         for resource in RESOURCES:
             tables = {
                 "bronze_rows": store.find(resource.bronze_table),
@@ -109,7 +109,9 @@ def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
         rows = reader.sql(f"SELECT * FROM {store.sql_name(name)}")
         current = "count_if(is_current)" if name.endswith("_scd2") else "bigint(NULL)"
         referencing = "count(patient_reference)" if "patient_reference" in rows.columns else "bigint(NULL)"
-        return rows.selectExpr("count(*) AS row_count", f"{current} AS current_rows", f"{referencing} AS referencing_rows")
+        return rows.selectExpr(
+            "count(*) AS row_count", f"{current} AS current_rows", f"{referencing} AS referencing_rows"
+        )
 
     names = [name for each in RESOURCES for name in (each.bronze_table, each.history_table, each.current_table)]
     names += [*gold.TABLES, *gold.VIEWS, "meta_ingestion_runs"]

@@ -7,7 +7,8 @@ WITH entries AS (
     JOIN api_responses ON request_url = api_url AND api_responses.attempt = loaded.attempt
     WHERE format = 'json'
 ), documents AS (
-    SELECT json(if(len(json_keys(entry, '$.resource')) > 0, json_extract(entry, '$.resource'), entry))::VARCHAR AS raw_json
+    SELECT json(if(len(json_keys(entry, '$.resource')) > 0, json_extract(entry, '$.resource'), entry))::VARCHAR
+        AS raw_json
     FROM entries
 ), flat_rows AS (
     SELECT @strip(COLUMNS('_(id|updated|value|reference)$')), raw_json
@@ -22,5 +23,6 @@ WITH entries AS (
 )
 SELECT resource_id, 'Measurement' AS resource_type, resource_version_id, fhir_last_updated, identifier_value,
     patient_reference, device_reference, count(*) OVER (PARTITION BY resource_id) AS bronze_copies
-FROM (SELECT *, @instant(fhir_last_updated) AS updated_at, 0 AS extraction_timestamp FROM flat_rows WHERE resource_id <> '')
+FROM (SELECT *, @instant(fhir_last_updated) AS updated_at, 0 AS extraction_timestamp FROM flat_rows)
+WHERE resource_id <> ''
 QUALIFY @is_newest(resource_id)

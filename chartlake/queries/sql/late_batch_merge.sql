@@ -8,7 +8,8 @@ WITH arrived AS (
     QUALIFY recency = max(recency) OVER (PARTITION BY resource_id ORDER BY effective_from, extraction_timestamp)
 ), opened AS (
     SELECT * FROM fresh
-    QUALIFY flat IS DISTINCT FROM lag(flat) OVER (PARTITION BY resource_id ORDER BY effective_from, extraction_timestamp)
+    QUALIFY flat IS DISTINCT FROM lag(flat)
+        OVER (PARTITION BY resource_id ORDER BY effective_from, extraction_timestamp)
 )
 SELECT resource_id, resource_type, resource_version_id, fhir_last_updated, status, code_system, code, code_display,
     patient_id, patient_reference, encounter_id, encounter_reference, effective_datetime, value, value_unit, value_type,

@@ -11,7 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from chartlake.sources.stored import DOCUMENT_COLUMNS, DOCUMENT_KEY, AppendTable, HistoryTable, ReplacedTable, StoredTable
+from chartlake.sources.stored import (
+    DOCUMENT_COLUMNS,
+    DOCUMENT_KEY,
+    AppendTable,
+    HistoryTable,
+    ReplacedTable,
+    StoredTable,
+)
 
 
 def publish_replaced(database: str, name: str, table: ReplacedTable) -> None:

@@ -102,7 +102,8 @@ class Store:
         """Bring the database's names for the Bronze and Silver tables up to date, if the store has a database."""
         for resource in self.resources if self.database else ():
             catalog.publish_appended(self.database, resource.bronze_table, self.bronze(resource))
-            catalog.publish_history(self.database, resource.history_table, resource.current_table, self.history(resource))
+            history = self.history(resource)
+            catalog.publish_history(self.database, resource.history_table, resource.current_table, history)
 
     def register_layers(self) -> list[str]:
         """Make the Bronze, Silver and audit tables, as they are now, queryable in this session. Returns their names."""

@@ -235,13 +235,14 @@ class HistoryTable(StoredTable):
         if part == "current":
             return _parts(self._latest_with_rows(), part)
         writes = self._with_rows()
-        first = max((at for at, write in enumerate(writes) if part == "closed" and write.notes.get("replaces")), default=0)
-        return _parts(writes[first:], part)
+        replacements = [at for at, write in enumerate(writes) if part == "closed" and write.notes.get("replaces")]
+        return _parts(writes[max(replacements, default=0) :], part)
 
     def replace(self, versions: DataFrame) -> Write:
         """Make these the history's only versions."""
         staged = self.stage(versions)
-        return self.commit(replace(staged, counts={**staged.counts, "closed_so_far": staged.counts["closed"]}), replaces=True)
+        counts = {**staged.counts, "closed_so_far": staged.counts["closed"]}
+        return self.commit(replace(staged, counts=counts), replaces=True)
 
     def stage(
         self, rows: DataFrame | None, partition_by: Sequence[str] = (), counts: Mapping[str, Column] | None = None

@@ -37,7 +37,8 @@ def maintain_summary(
     def update(arrived: DataFrame, batch_id: int) -> None:
         if not has_batch(ledger, batch_id):
             contenders = as_scratch_table(newest(arrived, _RECORD, ["rank", "raw_json"]))
-            ledger.write(_ledger_entries(contenders, ledger).withColumn("entry_no", F.lit(batch_id)), micro_batch=batch_id)
+            entries = _ledger_entries(contenders, ledger).withColumn("entry_no", F.lit(batch_id))
+            ledger.write(entries, micro_batch=batch_id)
         if not has_batch(totals, batch_id):
             entries = ledger.read_writes([next(ledger.newest_first())])
             totals.write(_new_totals(totals.read(), entries), micro_batch=batch_id)
@@ -78,7 +79,8 @@ def _ledger_entries(contenders: DataFrame, ledger: AppendTable) -> DataFrame:
     touched, _ = split_by_keys(entries, contenders, _RECORD)
     held = newest(touched, _RECORD, ["entry_no"]).selectExpr(*_RECORD, "struct(rank, digest, patient_id) AS held")
     compared = lookup(contenders.select(*_RECORD, "rank", "digest"), held, _RECORD, "left")
-    compared = as_scratch_table(compared.where("held IS NULL OR rank > held.rank OR rank = held.rank AND digest != held.digest"))
+    may_win = "held IS NULL OR rank > held.rank OR (rank = held.rank AND digest != held.digest)"
+    compared = as_scratch_table(compared.where(may_win))
     ties = compared.where("rank = held.rank").select(*_RECORD, "held.digest")
     tied, _ = split_by_keys(entries, ties, [*_RECORD, "digest"])
     held_documents = lookup(tied, ties, [*_RECORD, "digest"], "left_semi").groupBy(*_RECORD).agg(

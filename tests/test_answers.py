@@ -37,9 +37,16 @@ def test_encounter_summary(ask):
         ("c", "p", "2025-01-01T00:00:00.5Z", "2025"),
         ("d", "p", "2025", None),
     )
-    linked = table("resource_id encounter_id patient_id", ("1", "a", "p"), ("2", "a", "q"), ("3", "a", None), ("4", "b", "q"))
+    linked = table(
+        "resource_id encounter_id patient_id", ("1", "a", "p"), ("2", "a", "q"), ("3", "a", None), ("4", "b", "q")
+    )
     linked += table("resource_id encounter_id", ("5", None), ("6", "unknown"))
-    found = ask(analytics.encounter_summary, bronze_encounter=encounters, bronze_observation=linked, bronze_condition=linked[1:2])
+    found = ask(
+        analytics.encounter_summary,
+        bronze_encounter=encounters,
+        bronze_observation=linked,
+        bronze_condition=linked[1:2],
+    )
     assert values(found.drop("patient_id", "class_code")) == [
         ("a", 1, 3, 1, 2),
         ("b", 0, 1, 0, 0),
@@ -76,10 +83,17 @@ def test_condition_prevalence_and_pairs(ask):
 def test_patient_timeline(ask):
     found = ask(
         analytics.patient_timeline,
-        bronze_encounter=table("resource_id period_start type_code", ("9", "2025", "t"), ("10", "2025", None), patient_id="p"),
-        bronze_observation=table("resource_id patient_id effective_datetime", ("1", None, "2025"), ("2", "p", "2025-02-30")),
+        bronze_encounter=table(
+            "resource_id period_start type_code", ("9", "2025", "t"), ("10", "2025", None), patient_id="p"
+        ),
+        bronze_observation=table(
+            "resource_id patient_id effective_datetime", ("1", None, "2025"), ("2", "p", "2025-02-30")
+        ),
         bronze_condition=table(
-            "resource_id onset_datetime recorded_date", ("c", "junk", "2025-01-02"), ("d", "2025", "2026"), patient_id="p"
+            "resource_id onset_datetime recorded_date",
+            ("c", "junk", "2025-01-02"),
+            ("d", "2025", "2026"),
+            patient_id="p",
         ),
     )
     assert values(found.drop("patient_id")) == [
@@ -91,7 +105,9 @@ def test_patient_timeline(ask):
 
 
 def test_missing_patients(ask):
-    references = [("1", "P", "b/P"), ("2", "P", "B/P"), ("3", "P", None), ("4", " ", None), ("5", None, "x"), ("6", "p", "p")]
+    references = [
+        ("1", "P", "b/P"), ("2", "P", "B/P"), ("3", "P", None), ("4", " ", None), ("5", None, "x"), ("6", "p", "p")
+    ]
     found = ask(
         analytics.missing_patients,
         bronze_patient=table("resource_id", "p"),
@@ -139,7 +155,9 @@ def test_foreign_key_audit(ask):
 
 
 def test_column_completeness(ask):
-    patients = table("resource_id city active", ("1", "😀a", False), ("2", "😀A", True), ("3", " ", True), ("4", None, None))
+    patients = table(
+        "resource_id city active", ("1", "😀a", False), ("2", "😀A", True), ("3", " ", True), ("4", None, None)
+    )
     found = {row[:2]: row[2:] for row in values(ask(quality.column_completeness, bronze_patient=patients))}
     assert len(found) == 59 and found["Encounter", "status"] == (0, 0, 0, 0, None)
     assert [found["Patient", name] for name in ("city", "active", "phone")] == [
@@ -186,7 +204,9 @@ def test_arrival_lag_and_missed_versions(ask):
         ("a", None, day(7), "2"),
         ("a", "junk", day(7), "-5"),
     )
-    assert values(ask(quality.arrival_lag, bronze_condition=deliveries)) == [("Condition", -1, 1, 0.5), ("Condition", 1, 1, 1.0)]
+    assert values(ask(quality.arrival_lag, bronze_condition=deliveries)) == [
+        ("Condition", -1, 1, 0.5), ("Condition", 1, 1, 1.0)
+    ]
     assert values(ask(quality.missed_versions, bronze_condition=deliveries)) == [("Condition", "a", 3, 10, 6)]
 
 
@@ -195,7 +215,9 @@ def test_run_throughput(ask):
         return json.dumps({"resource": resource, "api_call_timestamp": called, "saved_timestamp": saved, **counts})
 
     overnight = line("2025-01-01T23:59:59Z", "2025-01-02T00:00:00.5Z", raw_pages=2, pages=9, entries=8)
-    lines = [overnight, overnight, line("2025", "2025-01-01T00:00:00.5Z"), line("2025", "2025", "patient", raw_entries=3)]
+    lines = [
+        overnight, overnight, line("2025", "2025-01-01T00:00:00.5Z"), line("2025", "2025", "patient", raw_entries=3)
+    ]
     lines += [line("2026", "2025"), line("2025", "2026", None), line(None, "2025"), "{"]
     assert values(ask(quality.run_throughput, ingestion_log=table("line_no line", *enumerate(lines)))) == [
         ("Patient", day(0).date(), 2, 2, 8, 2.0, 1.5, 4.0),
@@ -204,7 +226,9 @@ def test_run_throughput(ask):
 
 
 def test_document_field_drift(ask):
-    documents = [('{"a":null,"a":1}', day(2)), ('{"A":{"b":1},"a":2}', day(1)), ('{"c":1', day(0)), ('[{"d":1}]', day(3))]
+    documents = [
+        ('{"a":null,"a":1}', day(2)), ('{"A":{"b":1},"a":2}', day(1)), ('{"c":1', day(0)), ('[{"d":1}]', day(3))
+    ]
     found = ask(quality.document_field_drift, bronze_patient=table("raw_json extraction_timestamp", *documents))
     assert values(found) == [("Patient", "A", 1, 0.25, day(1), day(1)), ("Patient", "a", 2, 0.5, day(1), day(2))]
 
@@ -212,7 +236,15 @@ def test_document_field_drift(ask):
 def test_batch_change_counts_and_version_summary(ask):
     columns = "resource_id fhir_last_updated city"
     first = table(columns, ("a", "2021", None), ("b", "2021", "Elm"), ("c", "2021", "Elm"))
-    second = [("a", "2021", ""), (" a", "2020", "Old"), ("b", None, "Oak"), ("c", "2021", " Elm"), ("d", None, None), (" ",), (None,)]
+    second = [
+        ("a", "2021", ""),
+        (" a", "2020", "Old"),
+        ("b", None, "Oak"),
+        ("c", "2021", " Elm"),
+        ("d", None, None),
+        (" ",),
+        (None,),
+    ]
     rows = first + table(columns, *second, extraction_timestamp=day(1))
     assert values(ask(quality.batch_change_counts, bronze_patient=rows)) == [
         ("Patient", day(0), 3, 0, 0, 3, 0, 0, 0),
@@ -225,9 +257,16 @@ def test_batch_change_counts_and_version_summary(ask):
 
 
 def test_layer_stats(ask):
-    rows = table("resource_id resource_type is_current", ("a", "P", True), ("a", "P", None), (" a", "P", False), (None, "p", True))
+    rows = table(
+        "resource_id resource_type is_current",
+        ("a", "P", True),
+        ("a", "P", None),
+        (" a", "P", False),
+        (None, "p", True),
+    )
     found = {row[:2]: row[2:] for row in values(ask(quality.layer_stats, bronze_patient=rows, patient_history=rows))}
-    assert [found[key][:3] for key in (("bronze_patient", "P"), ("patient_history", "P"), ("patient_history", "p"))] == [
+    keys = [("bronze_patient", "P"), ("patient_history", "P"), ("patient_history", "p")]
+    assert [found[key][:3] for key in keys] == [
         (3, 3, 2),
         (3, 1, 2),
         (1, 1, 0),
@@ -237,8 +276,18 @@ def test_layer_stats(ask):
 
 
 def test_page_validation(ask):
-    entries = bundle({"id": "1", "resourceType": "Patient"}, {"id": ""}, {"id": " "}, {"id": "2"}, {"id": "3", "resourceType": "patient"})
-    pages = [page("patient", 0, "<x/>", format="xml"), page("Patient", 1, "{}", format="xml"), page("Patient", 2, '{},"entry":[]')]
+    entries = bundle(
+        {"id": "1", "resourceType": "Patient"},
+        {"id": ""},
+        {"id": " "},
+        {"id": "2"},
+        {"id": "3", "resourceType": "patient"},
+    )
+    pages = [
+        page("patient", 0, "<x/>", format="xml"),
+        page("Patient", 1, "{}", format="xml"),
+        page("Patient", 2, '{},"entry":[]'),
+    ]
     pages += [page("Patient", 3, "{}"), page("Patient", 4, entries), page("Patient", 4, entries)]
     assert values(ask(raw.page_validation, raw_pages=pages), "run_id", "entry_no", "reason", "reaches_bronze") == [
         ("run-0", -1, "unknown_resource", False),
@@ -252,7 +301,10 @@ def test_page_validation(ask):
 
 
 def test_observation_components(ask):
-    pressure = '{"code":{"coding":[{"code":" k","display":""}],"text":"t"},"valueString":"x","valueQuantity":{"value":7.10,"unit":"u"}}'
+    pressure = (
+        '{"code":{"coding":[{"code":" k","display":""}],"text":"t"},'
+        '"valueString":"x","valueQuantity":{"value":7.10,"unit":"u"}}'
+    )
     whole = f'{{"component":[{pressure},{pressure},{{"valueBoolean":null,"valueInteger":1}},{{"valueInteger":1.5}},7]}}'
     rows = table("resource_id raw_json", ("a", whole), ("b", whole[:-1]), ("c", '{"component":[]}'))
     assert values(ask(bronze.observation_components, bronze_observation=rows).drop("patient_id")) == [
@@ -284,13 +336,17 @@ def test_patient_links_and_the_merged_summary(ask):
         ("self", None, None, True),
         ("tail", None, None, True),
     ]
-    merged = ask(analytics.merged_patient_summary, bronze_patient=patients, bronze_encounter=facts("a", "b", "c", "tail", None))
+    merged = ask(
+        analytics.merged_patient_summary, bronze_patient=patients, bronze_encounter=facts("a", "b", "c", "tail", None)
+    )
     assert values(merged, "patient_id", "encounter_count") == [("c", 3), ("self", 0), ("tail", 1)]
 
 
 def test_dashboard_figures(ask):
     tables = {
-        "bronze_patient": table("resource_id gender state", ("9", "f", None), ("10", "F", ""), ("010", "f", None), ("a", None, "")),
+        "bronze_patient": table(
+            "resource_id gender state", ("9", "f", None), ("10", "F", ""), ("010", "f", None), ("a", None, "")
+        ),
         "bronze_encounter": facts("010", "unknown"),
         "bronze_observation": facts("9", "9", "10", "10", "A", "A", "A", None),
     }

@@ -49,7 +49,8 @@ def test_ranking_without_documents_gives_the_same_rows(spark, table_folders, con
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for folder in table_folders.values():
         bronze = spark.read.parquet(f"{folder}/bronze_patient.parquet")
-        assert values(current_values(bronze, PATIENT.flat_columns)) == values(current_rows(bronze), *PATIENT.flat_columns)
+        expected = values(current_rows(bronze), *PATIENT.flat_columns)
+        assert values(current_values(bronze, PATIENT.flat_columns)) == expected
 
 
 def test_ranking_uses_whichever_columns_a_table_has(spark):

@@ -139,7 +139,9 @@ def inputs(spark, tmp_path, monkeypatch):
     """A folder in which only endpoint 0 answers all its searches, and a command line that uses this session."""
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     endpoints(spark, 3).write.parquet(f"{tmp_path}/source_endpoints.parquet")
-    recorded(spark, REPLIES | {first(0, "Condition"): [answer()]}).responses.write.parquet(f"{tmp_path}/api_responses.parquet")
+    recorded(spark, REPLIES | {first(0, "Condition"): [answer()]}).responses.write.parquet(
+        f"{tmp_path}/api_responses.parquet"
+    )
     return tmp_path
 
 
@@ -153,7 +155,8 @@ def test_commands_store_what_loaded_and_then_fail(store, inputs, job):
 
 
 def test_a_run_without_the_failing_endpoints_completes_the_job(spark, inputs):
-    assert values(failed_fetch_recovery(spark, str(inputs), day(3.5)).where("resource IN ('Patient', 'Encounter')")) == [
+    states = failed_fetch_recovery(spark, str(inputs), day(3.5))
+    assert values(states.where("resource IN ('Patient', 'Encounter')")) == [
         (1, "Encounter", "failed", 1, 1, 1, 1, 0, 0),
         (1, "Patient", "failed", 2, 1, 0, 4, 0, 0),
         (2, "Encounter", "succeeded", 1, 0, 0, 2, 1, 1),
@@ -164,8 +167,12 @@ def test_a_run_without_the_failing_endpoints_completes_the_job(spark, inputs):
 def test_a_resource_from_a_settings_file_is_searched_by_its_path_and_stored_by_its_name(spark, store, inputs):
     settings = inputs / "resources.json"
     settings.write_text(json.dumps([{"name": "Visit", "search_path": "Encounter", "columns": {"v": "meta.versionId"}}]))
-    options = ["--store", store.root, "--at", TODAY.isoformat(), "--resource-settings", str(settings), "--resources", "Visit"]
-    command_line.main(["ingest", *options, "--base-url", "https://0.example", "--responses", f"{inputs}/api_responses.parquet"])
+    options = [
+        "--store", store.root, "--at", TODAY.isoformat(), "--resource-settings", str(settings), "--resources", "Visit"
+    ]
+    command_line.main(
+        ["ingest", *options, "--base-url", "https://0.example", "--responses", f"{inputs}/api_responses.parquet"]
+    )
     stored = spark.read.parquet(f"{store.root}/bronze/bronze_visit")
     assert values(stored, "resource_id", "resource_type", "v") == [("x", "Visit", "1")]
 

@@ -120,7 +120,9 @@ def test_a_late_row_loses_to_a_later_extraction_even_if_that_opened_nothing(spar
 @pytest.mark.parametrize("rule_of", [by_hash, by_document])
 def test_a_one_row_batch_writes_one_document(spark, store, rule_of):
     table = store.history(PATIENT)
-    everyone = [{"resource_id": str(number), "raw_json": f"[{number}]", "api_url_or_params": "u"} for number in range(20)]
+    everyone = [
+        {"resource_id": str(number), "raw_json": f"[{number}]", "api_url_or_params": "u"} for number in range(20)
+    ]
     change = {"resource_id": "1", "raw_json": "{}", "fhir_last_updated": "2025"}
     for number, rows in enumerate([everyone, [change]]):
         merge_into(table, bronze_of(spark, PATIENT, *rows), rule_of(PATIENT), day(number))
@@ -148,7 +150,9 @@ def test_a_repair_replaces_the_closed_versions_too_and_can_be_repeated(spark, st
     import_history(table, versions)
     for _ in range(2):
         repair_history(table, by_hash(PATIENT))
-        assert values(table.read(), "city", "effective_to", "is_current") == [("Elm", day(1), False), ("Oak", None, True)]
+        assert values(table.read(), "city", "effective_to", "is_current") == [
+            ("Elm", day(1), False), ("Oak", None, True)
+        ]
     assert table.sizes() == (1, 1) and values(table.current(), "city") == ["Oak"]
 
 

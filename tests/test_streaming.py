@@ -85,7 +85,9 @@ def test_lineage_does_not_depend_on_where_a_fetch_is_cut(spark, tmp_path):
             inbox.deliver(pages_of(spark, *portion))
             for stream in (pages_to_bronze(store, inbox.stream), pages_to_silver(store, inbox.stream)):
                 stream.awaitTermination()
-        stored += [values(store.find(table), "resource_id", *LINEAGE_TYPES) for table in ("bronze_patient", "silver_patient")]
+        stored += [
+            values(store.find(table), "resource_id", *LINEAGE_TYPES) for table in ("bronze_patient", "silver_patient")
+        ]
     assert len(stored[0]) == 2 and all(rows == stored[0] for rows in stored)
 
 
