@@ -13,20 +13,24 @@ still connect something.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.llm.arrays import unite
 from chartlake.llm.corpus import likely_in, pack, row_key, unpack, utf8, with_findings
 from chartlake.llm.shingles import minwise_tokens, permutations, shingle_set, similar_groups
 from chartlake.operators.frames import lookup, union_all
 from chartlake.operators.graphs import connected_components
 from chartlake.operators.ordering import newest
-from chartlake.session import as_scratch_table, in_parallel
+from chartlake.session import as_scratch_table
+
+# A node's average similarity is estimated from one bit of this many tokens.
+_SKETCH_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class ChosenPaths:
         leaf_size: a node with no more documents is compared instead of branched.
         max_depth: a node that is still large at this depth is compared in blocks.
         block_documents, block_shingles: about the most that one block holds.
+        links_per_task: about the most links that one task contracts.
     """
 
     words_per_shingle: int = 5
@@ -53,6 +58,7 @@ class ChosenPaths:
     max_depth: int = 8
     block_documents: int = 1024
     block_shingles: int = 2**20
+    links_per_task: int = 2**20
 
     def trees(self) -> int:
         """The number of trees that reaches `recall`, from the chance that all of a pair's common paths die out."""
@@ -97,23 +103,22 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 def _keepers(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     """For each row its `key`, `n_shingles`, and `keeper`, the lowest key of its component."""
     texts = docs.select(row_key().alias("key"), utf8("text").alias("text"))
-    schema = f"key {_key_type(texts)}, n_shingles long, set_digest binary, tokens array<smallint>"
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, n_shingles long, set_digest binary, tokens array<smallint>"
     sketches = as_scratch_table(texts.mapInArrow(partial(_sketch, paths=paths), schema))
     sets = as_scratch_table(
         sketches.where("n_shingles > 0")
         .groupBy("set_digest", "n_shingles")
         .agg(F.min("key").alias("key"), F.first("tokens").alias("tokens"))
+        .withColumn("set_no", F.monotonically_increasing_id())
     )
-    roots = _components(_neighbourhoods(sets, paths), texts, paths)
-    keepers = lookup(sets, roots, ["key"], "left").selectExpr("set_digest", "coalesce(root, key) AS keeper")
+    roots = _components(_neighbourhoods(sets, paths), sets, texts, paths)
+    grouped = lookup(sets, roots, ["set_no"], "left").selectExpr("set_digest", "key", "coalesce(root, set_no) AS root")
+    keepers = lookup(grouped.drop("key"), grouped.groupBy("root").agg(F.min("key").alias("keeper")), ["root"])
     found = lookup(sketches, keepers, ["set_digest"], "left")
     return found.selectExpr("key", "n_shingles", "coalesce(keeper, key) AS keeper")
 
 
-def _key_type(rows: DataFrame) -> str:
-    return rows.schema["key"].dataType.simpleString()
-
-
 def _sketch(batches: Iterable[pa.RecordBatch], paths: ChosenPaths) -> Iterator[pa.RecordBatch]:
     multipliers = permutations(paths.tokens)
     for batch in batches:
@@ -135,7 +140,13 @@ def _branch(parents: DataFrame, fanout: int, paths: ChosenPaths) -> DataFrame:
         for draw in range(paths.tokens_per_branch)
     ]
     children = parents.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(fanout))))
-    return children.select("key", "n_shingles", "parent_size", F.xxhash64(*choice, *chosen).alias("node"))
+    return children.select("set_no", F.xxhash64(*choice, *chosen).alias("node"))
+
+
+def _average_similarity(paths: ChosenPaths) -> Column:
+    """An aggregate over sets. Two of them agree on a token's last bit with probability (1 + similarity) / 2."""
+    bits = min(_SKETCH_BITS, paths.tokens)
+    return F.expr(" + ".join(f"pow(2 * avg(tokens[{place}] & 1) - 1, 2)" for place in range(bits))) / bits
 
 
 def _neighbourhoods(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -144,74 +155,96 @@ def _neighbourhoods(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     The same documents meet in many nodes. Each node is therefore handed to one of its members as its host,
     and all nodes of a host are compared together, so that a text travels once per host and not per node.
     """
-    roots = sets.withColumns({"node": F.lit(0).cast("long"), "parent_size": F.lit(2**62)})
-    members, ends = _branch(roots, paths.trees() * paths.fanout, paths), []
+    # Near copies of one text are at least this similar to each other. Branching would multiply them, not part them.
+    crowded = 2 * paths.percent / 100 - 1
+    members, ends = _branch(sets.withColumn("node", F.lit(0)), paths.trees() * paths.fanout, paths), []
     for depth in range(1, paths.max_depth + 1):
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.xxhash64("key")).alias("host"))
+        nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_no").alias("host"))
         placed = as_scratch_table(lookup(members, nodes.where("size > 1"), ["node"]))
-        # Branching pays only while all children together hold fewer pairs than their parent.
-        is_shrinking = F.col("size") * paths.fanout**0.5 < F.col("parent_size")
-        is_open = (F.col("size") > paths.leaf_size) & is_shrinking & F.lit(depth < paths.max_depth)
-        ends.append(placed.where(~is_open).select("host", "key", "n_shingles"))
-        parents = placed.where(is_open).selectExpr("key", "node", "size AS parent_size")
-        if parents.isEmpty():
+        large = placed.where(F.col("size") > paths.leaf_size)
+        if depth == paths.max_depth or large.isEmpty():
+            break
+        large = lookup(large, likely_in(sets, large, "set_no"), ["set_no"])
+        similarities = large.groupBy("node").agg(_average_similarity(paths).alias("similarity"))
+        branching = as_scratch_table(similarities.where(F.col("similarity") < crowded))
+        if branching.isEmpty():
             break
-        members = _branch(lookup(parents, sets, ["key"]), paths.fanout, paths)
-    return as_scratch_table(union_all(ends).distinct())
+        ends.append(lookup(placed, branching, ["node"], "left_anti"))
+        members = _branch(lookup(large, branching, ["node"], "left_semi"), paths.fanout, paths)
+    return as_scratch_table(union_all([*ends, placed]).select("host", "set_no").distinct())
 
 
-def _components(members: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The `root` of each `key` that is linked to a lower one, as if every neighbourhood had been compared in full."""
+def _components(members: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The `root` of each set that is linked to a lower one, as if every neighbourhood had been compared in full."""
     load = f"greatest(1D / {paths.block_documents}, least(n_shingles / {paths.block_shingles}, 0.25D))"
-    members = members.selectExpr("host", "key", f"bigint(ceil({load} * 1e6)) AS load")
-    wanted = lookup(likely_in(texts, members, "key"), members.select("key"), ["key"], "left_semi")
-    texts, members = in_parallel(
-        members.sparkSession, as_scratch_table, [wanted.dropDuplicates(["key"]), _with_blocks(members, ["host"])]
-    )
+    wanted = sets.join(members, "set_no", "left_semi").selectExpr("key", "set_no", f"bigint({load} * 1e6) AS load")
+    texts = as_scratch_table(likely_in(texts, wanted, "key").dropDuplicates(["key"]).join(wanted, "key").drop("key"))
+    loads = lookup(members, texts.drop("text"), ["set_no"])
+    hosts = as_scratch_table(loads.groupBy("host").agg(_blocks("sum(load)").alias("blocks")).where("blocks > 1"))
     # A crowd is dealt twice at random. The blocks of the two deals overlap, which connects nearly all of it.
-    dealt = members.withColumn("deal", F.expr("explode(sequence(1, least(blocks, 2)))")).selectExpr(
-        "key", "xxhash64(host, deal, pmod(xxhash64(host, deal, key), blocks)) AS meeting"
+    dealt = lookup(members, hosts, ["host"], "left").selectExpr(
+        "host", "set_no", "nvl(blocks, 1) AS blocks", "explode(if(blocks IS NULL, array(1), array(1, 2))) AS deal"
     )
-    roots = connected_components(_compare(dealt, texts, paths))
-    crowds = members.where("blocks > 1").drop("blocks")
-    if not crowds.isEmpty():
-        links = _compare(_open_meetings(crowds, roots.withColumnRenamed("node", "key")), texts, paths)
-        roots = connected_components(links.unionByName(roots.toDF("a", "b")))
-    return roots.withColumnRenamed("node", "key")
+    meetings = dealt.selectExpr("set_no", "xxhash64(host, deal, pmod(xxhash64(host, deal, set_no), blocks)) AS meeting")
+    roots = _roots(_compare(meetings, texts, paths), paths)
+    if hosts.isEmpty():
+        return roots
+    meetings = _open_meetings(lookup(loads, hosts, ["host"], "left_semi"), roots)
+    return _roots(_compare(meetings, texts, paths).unionByName(roots.toDF("a", "b")), paths)
 
 
-def _with_blocks(members: DataFrame, group: list[str]) -> DataFrame:
-    """Adds the number of `blocks` that each group needs, given each member's `load` in millionths of a block."""
-    return lookup(members, members.groupBy(*group).agg(F.expr("int(ceil(sum(load) / 1.001e6)) AS blocks")), group)
+def _blocks(load: str) -> Column:
+    """The number of blocks for a load, which is given in millionths of a block."""
+    return F.expr(f"int(ceil(({load}) / 1e6))")
 
 
 def _open_meetings(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """Meetings that cover every pair of a crowd, except the pairs within its largest component so far."""
-    crowds = lookup(crowds, roots, ["key"], "left").withColumn("root", F.coalesce("root", "key"))
+    """Meetings that cover every pair of a crowd, except the pairs within its `core`, the largest component so far.
+
+    Crowds with the same core are one crowd that several hosts have seen, and are merged.
+    """
+    crowds = lookup(crowds, roots, ["set_no"], "left").withColumn("root", F.coalesce("root", "set_no"))
     parts = crowds.groupBy("host", "root").agg(F.sum("load").alias("load"))
-    hosts = parts.groupBy("host").agg(
-        F.expr("max(struct(load, root)).root AS core"),
-        F.expr("int(ceil(max(load) / 1e6)) AS inner_blocks"),
-        F.expr("int(ceil((sum(load) - max(load)) / 1e6)) AS outer_blocks"),
+    cores = parts.groupBy("host").agg(F.expr("max(struct(load, root)).root AS core"))
+    merged = lookup(crowds, cores, ["host"]).selectExpr("core", "set_no", "load", "root = core AS inside").distinct()
+    merged = as_scratch_table(merged)
+    sizes = merged.groupBy("core").agg(
+        _blocks("sum(if(inside, load, 0))").alias("inner_blocks"),
+        _blocks("sum(if(inside, 0, load))").alias("outer_blocks"),
     )
-    blocks = lookup(crowds, hosts.where("outer_blocks > 0"), ["host"]).selectExpr(
-        "host",
-        "key",
-        "if(root = core, outer_blocks + pmod(hash(key), inner_blocks), pmod(hash(key), outer_blocks)) AS block",
-        "explode(sequence(0, outer_blocks + if(root = core, 0, inner_blocks) - 1)) AS other",
+    blocks = lookup(merged, sizes.where("outer_blocks > 0"), ["core"]).selectExpr(
+        "core",
+        "set_no",
+        "if(inside, outer_blocks + pmod(hash(set_no), inner_blocks), pmod(hash(set_no), outer_blocks)) AS block",
+        "explode(sequence(0, outer_blocks + if(inside, 0, inner_blocks) - 1)) AS other",
     )
-    return blocks.selectExpr("key", "xxhash64(host, least(block, other), greatest(block, other)) AS meeting")
+    return blocks.selectExpr("set_no", "xxhash64(core, least(block, other), greatest(block, other)) AS meeting")
 
 
 def _compare(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Compare the documents of each `meeting` on their full sets, and link each (`a`) to the lowest it reaches (`b`)."""
+    """Compare the full sets of each `meeting`, and link each (`a`) to the lowest that it reaches there (`b`)."""
 
     def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(".key.id", "ascending"), (".key.hash", "ascending")])
+        block = block.sort_by("set_no")
         sets = [shingle_set(text.as_py(), paths.words_per_shingle) for text in block["text"]]
-        roots = similar_groups(sets, paths.percent)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"a": block["key"].take(linked), "b": block["key"].take(roots[linked])})
+        return _stars(block["set_no"].to_numpy(), similar_groups(sets, paths.percent))
+
+    return lookup(meetings, texts.drop("load"), ["set_no"]).groupBy("meeting").applyInArrow(link, "a long, b long")
+
+
+def _roots(links: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The `root` of each linked `set_no`. Tasks first contract their own links, which spares the joins most passes."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if pairs := [np.column_stack([batch["a"], batch["b"]]) for batch in batches]:
+            numbers, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+            yield from _stars(numbers, unite(np.arange(len(numbers)), *ends.reshape(-1, 2).T)).to_batches()
+
+    links = as_scratch_table(links)
+    tasks = max(ceil(links.count() / paths.links_per_task), 1)
+    return connected_components(links.coalesce(tasks).mapInArrow(contract, links.schema)).toDF("set_no", "root")
+
 
-    key = _key_type(texts)
-    return lookup(meetings, texts, ["key"]).groupBy("meeting").applyInArrow(link, f"a {key}, b {key}")
+def _stars(numbers: np.ndarray, roots: np.ndarray) -> pa.Table:
+    is_linked = numbers != numbers[roots]
+    return pa.table({"a": numbers[is_linked], "b": numbers[roots[is_linked]]})

@@ -58,11 +58,11 @@ def test_boundaries_chains_and_odd_rows_match_brute_force(spark):
     assert [components[doc_id] for doc_id in (2, 4, 6, 8, 100)] == [1, 4, 5, 8, 71]
 
 
-def test_a_crowd_around_the_threshold_loses_no_link_when_it_is_branched_and_cut_into_blocks(spark):
+def test_no_link_is_lost_when_nodes_are_branched_and_a_crowd_is_cut_into_blocks(spark, many_partitions):
     base, passage = prose("crowd", 150), prose("passage", 60)
     texts = [(number, edited(base, number, 1 + number % 5)) for number in range(240)]
     texts += [(1000 + number, f"{passage} {edited(prose(number // 2, 60), number, 1)}") for number in range(200)]
-    found = near_duplicates(documents(spark, texts), ChosenPaths(leaf_size=8, block_documents=24))
+    found = near_duplicates(documents(spark, texts), ChosenPaths(leaf_size=8, block_documents=24, links_per_task=50))
     assert Counter(map(tuple, found.collect())) == brute_force(texts)
 
 
