@@ -50,7 +50,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     all count, share one draw, and are taken or left together. Null ids are allowed, other columns are
     ignored, and an empty table gives no rows.
     """
-    sized = as_scratch_table(pack(docs, doc_id=F.col("doc_id"), **_measures(recipe)).drop("row"))
+    sized = as_scratch_table(docs.select("doc_id", "source", "text").withColumns(_measures(recipe)).drop("text"))
     return _with_copies(sized, _design(sized, weights, recipe), recipe).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies", "inclusion"
     )

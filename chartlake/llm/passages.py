@@ -43,14 +43,17 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 120, radius: int =
     schema = f"key {texts.schema['key'].dataType.simpleString()}, chunks array<{chunk_type}>"
     chunked = as_scratch_table(texts.mapInArrow(partial(_chunk, min_bytes=min_bytes, radius=radius), schema))
     rows = with_findings(pack(docs, key=row_key()), _merge_ranges(_repeats(chunked)))
-    rows = rows.withColumn("bytes", F.when(F.isnotnull("removed"), F.col("row.text").cast("binary")))
+    # Passing the bytes through a one-element array copies them once, and not for every piece.
     pieces = F.expr(
-        "zip_with(array_prepend(removed.end, 0), array_append(removed.start, length(bytes)),"
-        " (first, last) -> string(substring(bytes, first + 1, last - first)))"
+        """transform(array(binary(row.text)), bytes -> zip_with(
+            array_prepend(removed.end, 0),
+            array_append(removed.start, length(bytes)),
+            (first, last) -> string(substring(bytes, first + 1, last - first))
+        ))[0]"""
     )
     return unpack(
         rows,
-        text=F.coalesce(F.array_join(pieces, ""), "row.text"),
+        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(pieces, "")),
         removed_bytes=F.expr("coalesce(aggregate(removed, 0L, (sum, range) -> sum + range.end - range.start), 0L)"),
         removed=F.coalesce("removed", F.array()),
     )
