@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.operators.history import by_hash, merge
+from chartlake.operators.history import adopt, by_hash
 from chartlake.operators.pages import distinct_pages
-from chartlake.operators.records import clean, current_rows, current_values, record_ids
+from chartlake.operators.records import current_rows, current_values, record_ids
 from chartlake.plans.silver import import_history
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from chartlake.session import in_parallel
@@ -64,8 +64,8 @@ def patient_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_load(spark: SparkSession, folder: str, resource: Resource, at: datetime) -> DataFrame:
-    """The history that a resource's whole Bronze table starts at the time `at`."""
-    return merge(None, clean(bronze(spark, folder, resource)), by_hash(resource), at)
+    """The history that a resource's whole Bronze table starts at the time `at`, without documents and lineage."""
+    return adopt(current(spark, folder, resource).withColumn("version_hash", by_hash(resource).version_hash), at)
 
 
 def store_with_patient_history(spark: SparkSession, folder: str) -> Store:
