@@ -70,9 +70,10 @@ def current_values(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     rank = F.struct(*delivery_ranking(set(bronze.columns) - {"raw_json"}))
     # The hash never picks a winner. Its greatest and least value among the top deliveries show whether they differ.
     content = F.xxhash64(*columns, *map(F.isnull, columns))
-    tops = rows.groupBy("resource_id").agg(
-        F.max(F.struct(rank, content.alias("_content"), *columns)).alias("_top"),
-        F.max(F.struct(rank, F.bitwise_not(content).alias("_content"))).alias("_rival"),
+    narrow = rows.select("resource_id", *columns, rank.alias("_rank"), content.alias("_content"))
+    tops = narrow.groupBy("resource_id").agg(
+        F.max(F.struct("_rank", "_content", *columns)).alias("_top"),
+        F.max(F.struct("_rank", F.bitwise_not("_content").alias("_content"))).alias("_rival"),
     )
     values = (f"_top.`{name}`" for name in columns)
     tops = as_scratch_table(tops.selectExpr("resource_id", *values, "_top._content != ~_rival._content AS _contested"))
