@@ -43,7 +43,9 @@ def readmission_risk(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     size, returns = training.agg(F.count("*"), F.count_if("readmitted")).first()
     if 0 < returns < size:
         model = LogisticRegression(regParam=0.01, tol=1e-3, maxIter=30, family="binomial").fit(training)
-        scored = model.transform(stays).withColumn("risk", vector_to_array("probability")[1])
+        # `model.transform` would send the session to the tasks, which fails once it has observed any metric.
+        terms = (vector_to_array("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+        scored = stays.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     else:
         scored = stays.withColumn("risk", F.lit((returns + 1) / (size + 2)))
     return scored.select("encounter_id", "readmitted", "held_out", "risk")
