@@ -6,7 +6,7 @@ by its id together with its text. Rows that agree in both are one document and g
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import lookup, split_by_keys
@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The size of the Bloom filters that keep rows out of a shuffle. They stay selective up to about 2 * 10**7 keys.
 FILTER_WORDS = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ascii_lower(text: Column | str) -> Column:
     """A to Z in lower case, and every other character as it is."""
@@ -33,6 +35,15 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, by the JVM and by the worker, and Spark allows 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def digest(value: Column) -> Column:
     """16 bytes that stand for a string or binary value."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import run_hashes
-from chartlake.llm.corpus import pack, unpack, utf8
+from chartlake.llm.corpus import pack, unpack, use_small_batches, utf8
 from chartlake.operators.frames import lookup
 from chartlake.session import as_scratch_table
 
@@ -30,7 +30,7 @@ SLOT_BITS, PROBES = 21, 3
 MAX_LANGUAGES = 512
 
 # Texts are hashed in pieces of this many characters, and counted once this many n-grams have gathered.
-_PIECE, _BUFFER = 2**18, 2**23
+_PIECE, _BUFFER = 2**16, 2**20
 
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -121,6 +121,7 @@ def _grams(text: str, folding: np.ndarray, orders: Sequence[int]) -> Iterator[np
 
 def _count_grams(labelled: DataFrame, orders: Sequence[int]) -> DataFrame:
     """Partial counts of each `gram` per `lang`."""
+    use_small_batches(labelled.sparkSession)
     folding = labelled.sparkSession.sparkContext.broadcast(_folding())
 
     def tallies(texts: list[pa.Scalar]) -> Iterator[pa.Table]:
@@ -177,6 +178,7 @@ def _language_masks(slices: np.ndarray, grams: np.ndarray) -> np.ndarray:
 def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
     """The struct of `lang` and `score` for the column `text`."""
     languages, orders, false_positives = filters.languages, filters.orders, filters.false_positive_rates()
+    use_small_batches(spark)
     tables = spark.sparkContext.broadcast((_folding(), filters.slices))
 
     def judge(text: str) -> dict:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import unite
-from chartlake.llm.corpus import likely_in, pack, row_key, unpack, utf8, with_findings
+from chartlake.llm.corpus import likely_in, pack, row_key, unpack, use_small_batches, utf8, with_findings
 from chartlake.llm.shingles import minwise_tokens, permutations, shingle_set, similar_groups
 from chartlake.operators.frames import lookup, union_all
 from chartlake.operators.graphs import connected_components
@@ -102,6 +102,7 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 
 def _keepers(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     """For each row its `key`, `n_shingles`, and `keeper`, the lowest key of its component."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), utf8("text").alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, n_shingles long, set_digest binary, tokens array<smallint>"
