@@ -5,6 +5,7 @@ Navigable Small World Graphs" (2018). The vectors come in random order, so each
 the one below it, and node 0 is the entry point.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,9 @@ import numpy as np
 BATCH, _STRIDE = 256, 4
 NO_NODE = -1
 
+# Vectors are gathered in portions of about this many components, which stay in the processor's cache.
+_PORTION = 2**16
+
 
 @dataclass
 class SmallWorld:
@@ -39,8 +43,9 @@ class SmallWorld:
         """The `beam` most similar nodes that each query finds, and their cosines."""
         nodes = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:
-            nodes, _ = self._search_layer(queries, nodes, layer, _STRIDE)
-        return self._search_layer(queries, nodes, self.layers[0], beam)
+            nodes = self._search_layer(queries, nodes, layer, _STRIDE)
+        nodes = self._search_layer(queries, nodes, self.layers[0], beam)
+        return nodes, self._cosines(queries, nodes)
 
     def two_way_edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Level 0 with every edge in both directions: node i has `neighbours[offsets[i]:offsets[i + 1]]`."""
@@ -50,47 +55,57 @@ class SmallWorld:
         edges = distinct(np.concatenate([tails * size + heads, heads * size + tails]))
         return np.searchsorted(edges, np.arange(size + 1) * size), edges % size
 
-    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, -np.inf, cosines)
+    def _portions(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The vectors of a matrix of nodes, a few rows at a time."""
+        step = max(_PORTION // (nodes.shape[1] * self.vectors.shape[1]), 1)
+        for start in range(0, len(nodes), step):
+            yield slice(start, start + step), self.vectors.take(nodes[start : start + step], axis=0)
 
-    def _search_layer(
-        self, queries: np.ndarray, entries: np.ndarray, layer: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand the best unexpanded nodes of each query's beam until there are none."""
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The cosine of each query with each node in its row, and -2 for `NO_NODE`."""
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        for rows, vectors in self._portions(nodes):
+            np.matmul(vectors, queries[rows, :, None], out=cosines[rows])
+        return np.where(nodes == NO_NODE, -2, cosines[:, :, 0])
+
+    def _candidates(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Nodes as numbers that sort best first: the distance, then the node, then a bit that it is unexpanded."""
+        distances = ((1 - self._cosines(queries, nodes)) * 2**28).astype(np.int64)
+        return distances << 32 | (2 * (nodes + 1) + (nodes != NO_NODE))
+
+    def _search_layer(self, queries: np.ndarray, entries: np.ndarray, layer: np.ndarray, beam: int) -> np.ndarray:
+        """Expand the best unexpanded nodes of each query's beam until there are none, and return the beams."""
         beam = max(beam, _STRIDE, entries.shape[1])
-        nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
-        cosines, is_open = self._cosines(queries, nodes), nodes != NO_NODE
-        # The extra last column is where `NO_NODE` lands.
-        seen = np.zeros((len(queries), len(layer) + 1), np.uint16)
-        seen[np.arange(len(queries))[:, None], nodes] = seen[:, -1] = 1
-        stamps = np.arange(1, _STRIDE * layer.shape[1] + 1, dtype=np.uint16)
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            rows = active[:, None]
-            best = _top(np.where(is_open[active], cosines[active], -np.inf), _STRIDE)
-            reached = np.where(is_open[rows, best, None], layer[nodes[rows, best]], NO_NODE).reshape(len(active), -1)
-            is_open[rows, best] = False
-            cells = rows * seen.shape[1] + reached % seen.shape[1]
+        entries = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
+        beams = np.sort(self._candidates(queries, entries), axis=1)
+        stamps = np.arange(1, _STRIDE * layer.shape[1] + 1, dtype=np.min_scalar_type(_STRIDE * layer.shape[1]))
+        # Each query has a cell for every node, and one before those where `NO_NODE` lands.
+        seen = np.zeros(len(queries) * (len(layer) + 1), stamps.dtype)
+        origins = np.arange(1, len(seen) + 1, len(layer) + 1)[:, None]
+        seen[origins + entries] = seen[origins + NO_NODE] = 1
+        while len(active := np.flatnonzero((beams & 1).any(axis=1))):
+            places = active[:, None], np.argsort(beams[active] & 1 == 0, axis=1, kind="stable")[:, :_STRIDE]
+            best = beams[places]
+            beams[places] = best & ~1
+            reached = np.where(best[:, :, None] & 1 == 1, layer[_nodes(best)], NO_NODE).reshape(len(active), -1)
+            cells = origins[active] + reached
             is_new = seen.take(cells) == 0
             # Of several ways to one node, only the one whose stamp survives counts.
-            seen.reshape(-1)[cells] = stamps
+            seen.put(cells, stamps)
             is_new &= seen.take(cells) == stamps
-            reached = np.where(is_new, reached, NO_NODE)
-            merged = np.hstack([cosines[active], self._cosines(queries[active], reached)])
-            keep = np.arange(len(active))[:, None], _top(merged, beam)
-            nodes[active], cosines[active] = np.hstack([nodes[active], reached])[keep], merged[keep]
-            is_open[active] = np.hstack([is_open[active], is_new])[keep]
-        return nodes, cosines
+            found = self._candidates(queries[active], np.where(is_new, reached, NO_NODE))
+            beams[active] = np.sort(np.hstack([beams[active], found]), axis=1)[:, :beam]
+        return _nodes(beams)
 
     def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
         queries = self.vectors[batch]
         # The graph cannot lead to the other nodes of the batch yet, so the nearest of them are offered directly.
-        mates = batch[_top(queries @ queries.T, min(degree, len(batch)))]
+        mates = batch[np.argsort(-(queries @ queries.T), axis=1)[:, :degree]]
         mates = np.where(mates == batch[:, None], NO_NODE, mates)
         nodes = np.zeros((len(batch), 1), np.int32)
         for layer in self.layers[::-1]:
             is_member = batch[0] < len(layer)
-            nodes, _ = self._search_layer(queries, nodes, layer, beam if is_member else _STRIDE)
+            nodes = self._search_layer(queries, nodes, layer, beam if is_member else _STRIDE)
             if is_member:
                 chosen = self._select(batch, np.hstack([nodes, mates]), degree)
                 layer[batch, : chosen.shape[1]] = chosen
@@ -119,11 +134,13 @@ class SmallWorld:
         cosines = self._cosines(self.vectors[owners], offers)
         order = np.argsort(-cosines, axis=1, kind="stable")
         offers, cosines = np.take_along_axis(offers, order, 1), np.take_along_axis(cosines, order, 1)
-        vectors = self.vectors.take(offers, axis=0)
-        covers = vectors @ vectors.transpose(0, 2, 1) >= cosines[:, None, :]
+        covers = np.empty((*offers.shape, offers.shape[1]), bool)
+        for rows, vectors in self._portions(offers):
+            covers[rows] = vectors @ vectors.transpose(0, 2, 1).copy() >= cosines[rows, None, :]
+        covers &= ~np.tri(offers.shape[1], dtype=bool)
         is_taken = offers != NO_NODE
         for place in range(offers.shape[1] - 1):
-            is_taken[:, place + 1 :] &= ~(is_taken[:, place, None] & covers[:, place, place + 1 :])
+            is_taken &= ~(is_taken[:, place, None] & covers[:, place])
         return np.take_along_axis(offers, np.argsort(~is_taken, axis=1, kind="stable")[:, :count], 1)
 
 
@@ -133,6 +150,5 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
-def _top(values: np.ndarray, count: int) -> np.ndarray:
-    """The places of each row's `count` greatest values, in no order."""
-    return np.argpartition(-values, count - 1, axis=1)[:, :count]
+def _nodes(candidates: np.ndarray) -> np.ndarray:
+    return (candidates.astype(np.int32) >> 1) - 1
