@@ -129,7 +129,7 @@ def silver_refresh(spark: SparkSession, folder: str, at: datetime = inputs.SILVE
     store = inputs.store_with_patient_history(spark, folder)
     refresh_silver(store, at, folder_tables(spark, folder))
     columns = ("resource_id", "resource_version_id", "fhir_last_updated", *VERSION_TYPES)
-    histories = {resource.name: store.history(resource).read().select(*columns) for resource in RESOURCES}
+    histories = {resource.name: store.history(resource).versions().select(*columns) for resource in RESOURCES}
     return union_labelled(histories, "resource")
 
 
@@ -165,7 +165,7 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     runs.load_pages(store, pages)
 
     def versions(resource: Resource) -> DataFrame:
-        history = store.history(resource).read().select("resource_id", "run_id", *VERSION_FIELDS, *VALIDITY_COLUMNS)
+        history = store.history(resource).versions().select("resource_id", "run_id", *VERSION_FIELDS, *VALIDITY_COLUMNS)
         return _with_bronze_copies(history, store, resource)
 
     return union_labelled({resource.name: versions(resource) for resource in RESOURCES}, "resource")

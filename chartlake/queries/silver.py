@@ -61,7 +61,7 @@ def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     table = inputs.store_with_patient_history(spark, folder).history(PATIENT)
     rows = clean(inputs.bronze(spark, folder, PATIENT))
     backfill(table, rows, history.by_hash(PATIENT))
-    return table.read().select(*PATIENT.flat_columns, "extraction_timestamp", *VERSION_TYPES)
+    return table.versions().select(*PATIENT.flat_columns, "extraction_timestamp", *VERSION_TYPES)
 
 
 def scd2_adopt(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TIME) -> DataFrame:
@@ -69,7 +69,7 @@ def scd2_adopt(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_TI
     table = scratch_store(spark).history(ENCOUNTER)
     import_history(table, read_table(spark, folder, "encounter_snapshot"), at)
     merge_into(table, clean(inputs.bronze(spark, folder, ENCOUNTER)), history.by_hash(ENCOUNTER), at)
-    return table.read().select(*ENCOUNTER.flat_columns, *VERSION_TYPES)
+    return table.versions().select(*ENCOUNTER.flat_columns, *VERSION_TYPES)
 
 
 def scd2_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def scd2_backfill(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_store(spark).history(OBSERVATION)
     rows = clean(inputs.bronze(spark, folder, OBSERVATION))
     backfill(table, rows, history.by_columns(OBSERVATION))
-    return table.read().select(*OBSERVATION.flat_columns, *VALIDITY_COLUMNS)
+    return table.versions().select(*OBSERVATION.flat_columns, *VALIDITY_COLUMNS)
 
 
 def late_batch_merge(spark: SparkSession, folder: str, first_run: datetime = inputs.MID_PERIOD) -> DataFrame:
@@ -91,7 +91,7 @@ def late_batch_merge(spark: SparkSession, folder: str, first_run: datetime = inp
     arrived_at = F.timestamp_micros(F.unix_micros("extraction_timestamp") + hours_late * 3_600_000_000)
     merge_arrivals(table, rows.where(arrived_at <= first_run), rule, arrived_at)
     merge_arrivals(table, rows, rule, arrived_at)
-    return table.read().select(*OBSERVATION.flat_columns, "extraction_timestamp", *VALIDITY_COLUMNS)
+    return table.versions().select(*OBSERVATION.flat_columns, "extraction_timestamp", *VALIDITY_COLUMNS)
 
 
 def history_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def silver_current(spark: SparkSession, folder: str, at: datetime = inputs.SILVE
     """The stored table of current patients after the Bronze patients are merged into their history."""
     table = inputs.store_with_patient_history(spark, folder).history(PATIENT)
     merge_into(table, clean(inputs.bronze(spark, folder, PATIENT)), history.by_hash(PATIENT), at)
-    return table.current().select(*PATIENT.flat_columns, "version_hash", "effective_from")
+    return table.outline().select(*PATIENT.flat_columns, "version_hash", "effective_from")
 
 
 def history_change_feed(spark: SparkSession, folder: str, since: datetime = inputs.PAST_TIME) -> DataFrame:

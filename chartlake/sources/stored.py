@@ -195,11 +195,15 @@ class HistoryTable(StoredTable):
     """
 
     def read(self) -> DataFrame:
-        return self.with_documents(self._versions(self.folders("closed") + self.folders("current")))
+        return self.with_documents(self.versions())
 
     def current(self) -> DataFrame:
         return self.with_documents(self.outline())
 
+    def versions(self) -> DataFrame:
+        """All versions with `DOCUMENT_KEY` in place of their documents, whose files are then not even listed."""
+        return self._versions(self.folders("closed") + self.folders("current"))
+
     def outline(self) -> DataFrame:
         """The current versions with `DOCUMENT_KEY` in place of their documents. This reads one receipt."""
         return self._versions(self.folders("current"))
