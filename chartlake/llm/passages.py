@@ -1,14 +1,15 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and the text is cut wherever the hash is higher than at all positions nearby.
-A cut depends only on the bytes around it, so a passage falls into the same chunks wherever it stands and
-whatever was inserted before it. Chunks are deduplicated by digest: the first occurrence stays.
+A gear hash rolls over each text, and among any few consecutive words the text is cut before the one where the
+hash is highest. A cut depends only on the words around it, so a passage falls into the same chunks wherever it
+stands and whatever was inserted before it. Chunks are deduplicated by digest: the first occurrence stays.
 
 Chunks are a few words long, so that little of a passage is lost at its ends. Phrases that short recur by
-chance, so each chunk is digested together with as many of the next ones as it takes to reach `min_bytes`.
+chance, so each chunk is digested together with as many of the next ones as it takes to reach `min_words`.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,29 +20,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import scramble
-from chartlake.llm.corpus import pack, row_key, unpack, utf8, with_findings
+from chartlake.llm.corpus import pack, row_key, unpack, use_small_batches, utf8, with_findings
 from chartlake.session import as_scratch_table
 
 # A random 16-bit number for each byte. Shifting by one per byte, the hash forgets a byte after 16 more.
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+_GEAR_BYTES = 16
 
+# Text without spaces is taken as words of about six bytes: one begins where the hash is below the limit for
+# the byte there. The limit follows the width of the character that the byte begins, and is 0 inside a character.
+_WORD_LIMITS = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16]).astype(np.uint16) * np.uint16(2**16 // 6)
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = 120, radius: int = 16) -> DataFrame:
+# A digest has 96 bits, in two numbers. With 64, some of the 10**12 chunks of a large corpus would collide.
+_RUN = np.dtype([("digest", np.int64), ("digest_tail", np.int32), ("start", np.int32), ("bytes", np.int32)])
+_RUN_TYPE = "struct<digest: long, digest_tail: int, start: int, bytes: int>"
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """How long chunks are, and how much must repeat.
+
+    Attributes:
+        max_words: the most words in a chunk. The average is about half of it.
+        min_words: no shorter repeat is removed.
+    """
+
+    max_words: int = 8
+    min_words: int = 20
+
+    def certain_words(self) -> int:
+        """The length from which every repeated passage is found, whatever its words and its surroundings.
+
+        The hash must forget what came before, a first cut must fall, and then a last one with all that decides it.
+        """
+        return _GEAR_BYTES // 2 + self.min_words + 3 * self.max_words - 2
+
+
+def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of `docs` (`doc_id`, `text`), its text without passages that occur earlier in the corpus.
 
     Earlier means in a document with a lower id, null last, or before in the same text. Adds `removed`, the
     byte ranges of the UTF-8 text that were cut, from `start` up to `end`, and their sum `removed_bytes`.
-    Only repeats of at least `min_bytes` go. Chunks average twice `radius` in bytes, and about one chunk at
-    either end of a passage stays, so passages are found reliably from about twice `min_bytes` on.
+    By default every repeat of 50 words is found, and none of fewer than 20. A passage of whole lines goes
+    entirely; where one begins or ends within a line, about one chunk of it stays.
 
     Null, empty and short texts are unchanged. Rows with the same id and text are one document and do not
     repeat each other; different texts under one id are ordered by their hash. Other columns pass through
     unless they have the name of a result, and an empty table stays empty.
     """
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(row_key().alias("key"), utf8("text").alias("text"))
-    chunk_type = "struct<digest: long, start: int, end: int>"
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, chunks array<{chunk_type}>"
-    chunked = as_scratch_table(texts.mapInArrow(partial(_chunk, min_bytes=min_bytes, radius=radius), schema))
+    use_small_batches(docs.sparkSession)
+    texts = docs.where("text != ''").select(row_key().alias("key"), utf8("text").alias("text"))
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, runs array<{_RUN_TYPE}>, repeats array<array<int>>"
+    chunked = as_scratch_table(texts.mapInArrow(partial(_chunk, chunking=chunking), schema))
     rows = with_findings(pack(docs, key=row_key()), _merge_ranges(_repeats(chunked)))
     # Passing the bytes through a one-element array copies them once, and not for every piece.
     pieces = F.expr(
@@ -67,63 +97,102 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_points(text: bytes, radius: int) -> np.ndarray:
-    """Where chunks begin and end, from 0 to the length. Cuts prefer the start of a word and never split a character."""
+def chunk_runs(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
+    """The shortest runs of chunks with `min_words`: one from each cut, and one up to the end of each line.
+
+    Each has its `digest`, `digest_tail`, `start` and `bytes`. It neither begins nor ends with white space or
+    within a character.
+    """
     data = np.frombuffer(text, np.uint8)
-    heights = gear_hashes(data).astype(np.int32) + 1
-    heights[1:] += (data[:-1] <= ord(" ")) * np.int32(2**16)
-    heights *= (data & 0xC0) != 0x80
-    margin = np.zeros(radius, np.int32)
-    highest, width = np.concatenate([margin, heights, margin]), 1
-    while width < radius:
-        step = min(width, radius - width)
-        highest, width = np.maximum(highest[:-step], highest[step:]), width + step
-    is_cut = np.append(heights > np.maximum(highest[: len(data)], highest[radius + 1 :]), True)
-    is_cut[0] = True
-    return np.flatnonzero(is_cut)
-
-
-def _digests(text: bytes, min_bytes: int, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start and end of the shortest run of at least `min_bytes` that begins with each chunk."""
-    cuts = cut_points(text, radius)
-    starts = cuts[cuts + min_bytes <= len(text)]
-    ends = cuts[np.searchsorted(cuts, starts + min_bytes)]
-    digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    return np.array(digests, np.uint64).view(np.int64), starts.astype(np.int32), ends.astype(np.int32)
-
-
-def _chunk(batches: Iterable[pa.RecordBatch], min_bytes: int, radius: int) -> Iterator[pa.RecordBatch]:
-    """The chunks of each document. Those that already repeat within their batch get a null digest."""
+    hashes = gear_hashes(data)
+    word_starts, word_ends = _words(data, hashes)
+    if len(word_starts) < chunking.min_words:
+        return np.empty(0, _RUN)
+    breaks = np.append(np.searchsorted(word_starts, np.flatnonzero(data == ord("\n"))), len(word_starts))
+    is_cut = np.append(_is_highest(hashes[word_starts], chunking.max_words), True)
+    is_cut[0] = is_cut[breaks] = True
+    cuts = np.flatnonzero(is_cut)
+    opening, closing = cuts[cuts + chunking.min_words <= cuts[-1]], breaks[breaks >= chunking.min_words]
+    firsts = np.append(opening, cuts[np.searchsorted(cuts, closing - chunking.min_words, "right") - 1])
+    lasts = np.append(cuts[np.searchsorted(cuts, opening + chunking.min_words)], closing) - 1
+    starts, ends = np.divmod(np.unique(word_starts[firsts] * 2**32 + word_ends[lasts]), 2**32)
+    digests = b"".join([xxhash.xxh3_128_digest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())])
+    runs = np.empty(len(starts), _RUN)
+    runs["digest"], runs["digest_tail"] = np.frombuffer(digests, "<i8")[::2], np.frombuffer(digests, "<i4")[2::4]
+    runs["start"], runs["bytes"] = starts, ends - starts
+    return runs
+
+
+def _words(data: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end. White space parts them, and so does the hash once it has not seen any."""
+    is_solid = np.concatenate([[False], data > ord(" "), [False]])
+    is_deep = is_solid[:-1].copy()
+    for reach in (1, 2, 4, 8):
+        is_deep[reach:] &= is_deep[:-reach]
+    is_split = np.append(is_deep[1:] & (hashes < _WORD_LIMITS.take(data)), False)
+    before, after = is_solid[:-1], is_solid[1:]
+    return np.flatnonzero(is_split | (after & ~before)), np.flatnonzero(is_split | (before & ~after))
+
+
+def _is_highest(heights: np.ndarray, width: int) -> np.ndarray:
+    """Whether each height is the highest of some `width` in a row. Ties all count, or periodic text had no cuts."""
+    windows = max(len(heights) - width + 1, 0)
+    highest = np.maximum.reduce([heights[offset : offset + windows] for offset in range(width)])
+    is_highest = np.zeros(len(heights), bool)
+    for offset in range(width):
+        is_highest[offset : offset + windows] |= heights[offset : offset + windows] == highest
+    return is_highest
+
+
+def _chunk(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
+    """For each document, the `runs` that are the first of their kind in its batch, and the ranges of the others."""
     for batch in batches:
         batch = batch.take(pc.sort_indices(batch["key"], [("id", "ascending"), ("hash", "ascending")]))
         keys = batch["key"].to_pylist()
         batch = batch.filter([key != before for key, before in zip(keys, [None, *keys])])
-        per_text = [_digests(text.as_py(), min_bytes, radius) for text in batch["text"]]
-        digests, starts, ends = map(np.concatenate, zip(*per_text))
-        is_repeat = np.ones(len(digests), bool)
-        is_repeat[np.unique(digests, return_index=True)[1]] = False
-        fields = [pa.array(digests, mask=is_repeat), starts, ends]
-        chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end"])
-        offsets = np.cumsum([0, *(len(found[0]) for found in per_text)], dtype=np.int32)
-        yield pa.record_batch({"key": batch["key"], "chunks": pa.ListArray.from_arrays(offsets, chunks)})
+        per_text = [chunk_runs(text.as_py(), chunking) for text in batch["text"]]
+        runs, offsets = np.concatenate(per_text), np.cumsum([0, *map(len, per_text)])
+        order = np.lexsort([runs["digest_tail"], runs["digest"]])
+        digests = runs[["digest", "digest_tail"]][order]
+        is_repeat = np.zeros(len(runs), bool)
+        is_repeat[order[1:]] = digests[1:] == digests[:-1]
+        firsts = np.flatnonzero(~is_repeat)
+        fields = pa.StructArray.from_arrays([runs[name][firsts] for name in _RUN.names], _RUN.names)
+        repeats = [_covered(own[repeated]) for own, repeated in zip(per_text, np.split(is_repeat, offsets[1:-1]))]
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "runs": pa.ListArray.from_arrays(np.searchsorted(firsts, offsets).astype(np.int32), fields),
+                "repeats": pa.array(repeats, pa.list_(pa.list_(pa.int32()))),
+            }
+        )
+
+
+def _covered(runs: np.ndarray) -> list[list[int]]:
+    """Start and end of the ranges that some runs of one text cover. Their ends rise with their starts."""
+    if not len(runs):
+        return []
+    starts, ends = runs["start"], runs["start"] + runs["bytes"]
+    is_gap = starts[1:] > ends[:-1]
+    return np.column_stack([starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]]).tolist()
 
 
 def _repeats(chunked: DataFrame) -> DataFrame:
-    """All chunks but the first of each digest and length. However common a chunk is, each batch shuffles it once."""
-    chunks = chunked.selectExpr("key.id", "key.hash", "inline(chunks)")
-    in_order = Window.partitionBy("digest", "bytes").orderBy(F.asc_nulls_last("id"), "hash", "start")
-    contenders = chunks.where("digest IS NOT NULL").selectExpr("id", "hash", "digest", "start", "end - start AS bytes")
-    later = contenders.withColumn("place", F.rank().over(in_order)).where("place > 1")
-    repeats = later.selectExpr("id", "hash", "start", "start + bytes AS end").unionByName(
-        chunks.where("digest IS NULL").drop("digest")
+    """The `range` of all runs but the first of each digest. However common a run is, each batch shuffles it once."""
+    in_order = Window.partitionBy("digest", "digest_tail").orderBy(F.asc_nulls_last("id"), "hash", "start")
+    runs = chunked.selectExpr("key.id", "key.hash", "inline(runs)").withColumn("place", F.rank().over(in_order))
+    across_batches = runs.where("place > 1").selectExpr(
+        "struct(id IS NULL AS unnamed, id, hash) AS key", "array(start, start + bytes) AS range"
     )
-    return repeats.selectExpr("struct(id IS NULL AS unnamed, id, hash) AS key", "struct(start, end) AS range")
+    repeats = across_batches.unionByName(chunked.selectExpr("key", "explode(repeats) AS range"))
+    return repeats.selectExpr("key", "struct(range[0] AS start, range[1] AS end) AS range")
 
 
 def _merge_ranges(repeats: DataFrame) -> DataFrame:
-    """Per document, the ranges joined where they touch. Their ends rise with their starts."""
-    ranges = repeats.groupBy("key").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
-    firsts = "filter(ranges, (range, at) -> coalesce(get(ranges, at - 1).end < range.start, true))"
-    lasts = "filter(ranges, (range, at) -> coalesce(get(ranges, at + 1).start > range.end, true))"
-    joined = f"zip_with({firsts}, {lasts}, (first, last) -> named_struct('start', first.start, 'end', last.end))"
-    return ranges.selectExpr("key", f"{joined} AS removed")
+    """Per document, the ranges joined where they touch. Sorting starts and ends apart keeps what they cover."""
+    ranges = repeats.groupBy("key").agg(F.collect_set("range").alias("ranges"))
+    edges = ranges.selectExpr("key", "sort_array(ranges.start) AS starts", "sort_array(ranges.end) AS ends")
+    firsts = "filter(starts, (first, at) -> coalesce(get(ends, at - 1) < first, true))"
+    lasts = "filter(ends, (last, at) -> coalesce(get(starts, at + 1) > last, true))"
+    joined = f"zip_with({firsts}, {lasts}, (first, last) -> named_struct('start', first, 'end', last))"
+    return edges.selectExpr("key", f"{joined} AS removed")

@@ -1,10 +1,10 @@
 from collections import Counter
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartlake.llm.passages import GEAR, cut_points, drop_repeated_passages, gear_hashes
+from chartlake.llm.passages import GEAR, Chunking, chunk_runs, drop_repeated_passages, gear_hashes
 from tests.llm.samples import ODD_TEXTS, documents, has_clashing_columns, prose, with_clashing_columns
 
 
@@ -20,8 +20,33 @@ def test_the_gear_hash_is_that_of_a_plain_loop(data):
 @given(st.text(max_size=50))
 def test_an_insertion_moves_only_the_cuts_near_it(inserted):
     text, shift = prose("steady", 200, "cc").encode(), len(inserted.encode())
-    shifted = cut_points(inserted.encode() + text, 16) - shift
-    assert [cut for cut in shifted if cut > 32] == [cut for cut in cut_points(text, 16) if cut > 32]
+    near = 16 + len(b" ".join(text[16:].split(b" ")[: Chunking().max_words]))
+    shifted = chunk_runs(inserted.encode() + text)["start"] - shift
+    assert [cut for cut in shifted if cut > near] == [cut for cut in chunk_runs(text)["start"] if cut > near]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.sampled_from(["a", "b", "c", "é", "word", "w" * 40]), min_size=1, max_size=50),
+    *[st.text("ab \n", max_size=30)] * 4,
+)
+def test_any_fifty_words_share_a_digest_in_any_surroundings(period, before, after, other_before, other_after):
+    assert Chunking().certain_words() == 50
+    passage = " ".join((period * 50)[:50])
+    one, other = f"{before}{passage}{after}", f"{other_before}{passage}{other_after}"
+    assert np.intersect1d(chunk_runs(one.encode())["digest"], chunk_runs(other.encode())["digest"]).size
+
+
+def test_copies_and_passages_of_whole_lines_go_entirely_and_short_repeats_stay(spark):
+    passages, short = [prose(("lines", number), 50 + number) for number in range(40)], prose("short", 19)
+    texts = list(enumerate(passages)) + [(100 + number, passage) for number, passage in enumerate(passages)]
+    expected = dict(enumerate(passages)) | {100 + number: "" for number in range(40)}
+    for number, passage in enumerate(passages):
+        head, tail = prose(("head", number), 30), f"{prose(number, 9)} {short} {prose(-number - 1, 9)}"
+        texts.append((200 + number, f"{head}\n{passage}\n\n{tail}"))
+        expected[200 + number] = f"{head}\n\n\n{tail}"
+    rows = drop_repeated_passages(documents(spark, texts).repartition(3)).collect()
+    assert {row.doc_id: row.text for row in rows} == expected
 
 
 def test_later_occurrences_go_and_nothing_else_does(spark):
