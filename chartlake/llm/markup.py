@@ -4,12 +4,16 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import takewhile
 
 import xxhash
 
 # Elements that hold other blocks and may be the article's container.
 CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
 
+# The roles by which a page declares where its article is.
+MAIN_ROLES = ("article", "main")
+
 # Elements that start a new block of text. All others run on within the line.
 _BLOCKS = CONTAINERS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
@@ -19,7 +23,9 @@ _BLOCKS = CONTAINERS | frozenset(
 # Elements whose content is never prose, with the pattern that ends each.
 _OPAQUE = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE)
-    for name in "button iframe noscript object script select style svg template textarea title".split()
+    for name in (
+        "audio button canvas iframe label noscript object script select style svg template textarea title video"
+    ).split()
 }
 
 # Open elements that a start tag ends, if they are innermost. Every block ends a paragraph or heading.
@@ -35,28 +41,44 @@ _ENDED_BY = {
 
 # Elements, and words in a class, id or role, by which a page marks what is not its article.
 _ASIDE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_ASIDE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup related replies "
+    "share sidebar social subscribe widget".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead"])
 
+# What follows one of these in a label is a feature or a topic of the element, and not what it is: `has-comments`.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
+
+# Elements whose id is commonly made from a heading, and the words by which it names a part of the page instead.
+_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_PART_WORDS = _ASIDE_WORDS | _HEADER_WORDS | frozenset("area articles box links list posts reader section user".split())
+
+# Elements that have no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LETTERS = re.compile("[a-z]+")
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MAY_BE_MARKED = re.compile("class|hidden|style", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. `path` hashes the names and labels, without digits, of itself and the elements around it."""
+    """A block element. `path` hashes the names and labels, without digits, of itself and the elements around it.
+
+    `role` is what its markup declares it to be, which is its name unless it has a `role` attribute.
+    """
 
     name: str
     parent: "Element | None"
     path: int
+    role: str = ""
     is_labelled_aside: bool = False
     is_aside: bool = False
     is_header: bool = False
@@ -111,9 +133,11 @@ class _Reader:
         self._items: list[Element | Block] = [self._open[0]]
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
+        # The name of a hidden element or an advert within the line, once for each open element of that name.
+        self._muted: list[str] = []
 
     def add_text(self, text: str) -> None:
-        if text:
+        if text and not self._muted:
             self._pieces.append(_unescape(text))
             self._linked += len(self._pieces[-1].strip()) if self._in_link else 0
 
@@ -126,6 +150,11 @@ class _Reader:
             self._open.append(element)
             self._open_names[name] += 1
             self._items.append(element)
+        elif self._muted:
+            if name == self._muted[0]:
+                self._muted.append(name)
+        elif _is_muted(name, attributes):
+            self._muted.append(name)
         elif name == "a":
             self._in_link = "href" in attributes.lower()
         elif name == "br":
@@ -138,6 +167,8 @@ class _Reader:
             self._end_block()
             while self._open_names[name] and self._close() != name:
                 pass
+        elif name in self._muted[:1]:
+            self._muted.pop()
         elif name == "a":
             self._in_link = False
 
@@ -155,27 +186,55 @@ class _Reader:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._items.append(Block(self._open[-1], text, min(self._linked, len(text))))
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._muted = [], 0, []
 
 
 def _element(name: str, attributes: str, parent: Element) -> Element:
-    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes and name not in ("html", "body") else {}
-    words = _LETTERS.findall(" ".join(values.get(label, "") for label in ("class", "id", "role"))) if values else []
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    values = _values(attributes) if attributes and name not in ("html", "body") else {}
+    words, role = _label_words(name, values) if values else [], values.get("role", name).lower()
     return Element(
         name,
         parent,
         _hash(" ".join([name, *words]), parent.path),
-        is_labelled_aside=is_hidden or name == "form" or not _ASIDE_WORDS.isdisjoint(words),
+        role,
+        is_labelled_aside=_is_hidden(values) or name in ("fieldset", "form") or not _ASIDE_WORDS.isdisjoint(words),
         is_header=parent.is_header or name == "header" or not _HEADER_WORDS.isdisjoint(words),
-        in_article=parent.in_article or name in ("article", "main"),
+        in_article=parent.in_article or name in MAIN_ROLES or role in MAIN_ROLES,
     )
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _label_words(name: str, values: dict[str, str]) -> list[str]:
+    """The words by which class, role and id say what an element is."""
+
+    def words_of(attribute: str) -> list[str]:
+        labels = (map(str.lower, _LABEL_WORD.findall(label)) for label in values.get(attribute, "").split())
+        return [word for label in labels for word in takewhile(lambda word: word not in _QUALIFIERS, label)]
+
+    of_id = words_of("id")
+    is_anchor = name in _ANCHORS and not _PART_WORDS.issuperset(of_id)
+    return words_of("class") + words_of("role") + ([] if is_anchor else of_id)
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+
+
+def _is_muted(name: str, attributes: str) -> bool:
+    """Whether an element within a line is hidden or an advert. Other labels are too common in running text."""
+    if name in _VOID or attributes.endswith("/") or not _MAY_BE_MARKED.search(attributes):
+        return False
+    values = _values(attributes)
+    return _is_hidden(values) or not _ADVERT_WORDS.isdisjoint(_label_words(name, values))
+
+
 def _set_aside(items: list[Element | Block]) -> None:
     """Decide `is_aside` for every element.
 
-    A form, or a label such as `with-sidebar`, is only layout if it wraps the main element or an article's title.
+    A form, or a label such as `sidebar-left`, is only layout if it wraps the main element or an article's title.
     The same goes for the wrappers of any title, if the page would otherwise have no text.
     """
     elements = [item for item in items[1:] if isinstance(item, Element)]
@@ -183,7 +242,7 @@ def _set_aside(items: list[Element | Block]) -> None:
         layout = set()
         for element in reversed(elements):
             is_title = element.name == "h1" and (element.in_article or is_last_resort)
-            if is_title or element.name == "main" or element in layout:
+            if is_title or element.role == "main" or element in layout:
                 layout |= {element, element.parent}
         for element in elements:
             is_marked = element.name in _ASIDE_ELEMENTS or (element.is_labelled_aside and element not in layout)

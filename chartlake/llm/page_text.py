@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.corpus import ascii_lower, utf8
-from chartlake.llm.markup import CONTAINERS, Block, Element, read_page
+from chartlake.llm.corpus import ascii_lower, use_small_batches, utf8
+from chartlake.llm.markup import CONTAINERS, MAIN_ROLES, Block, Element, read_page
 from chartlake.operators.frames import lookup
 from chartlake.session import as_scratch_table
 
@@ -56,6 +56,7 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
     of a page count once in the deduction, and each gets its row. Ids play no part, other columns are ignored,
     and an empty table gives no rows.
     """
+    use_small_batches(pages.sparkSession)
     host = ascii_lower(F.regexp_extract("url", "://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", host.alias("host"), utf8("html").alias("html"))
 
@@ -223,10 +224,18 @@ def _article(items: list[Element | Block], template: dict[int, float]) -> str:
                 chosen.append(block)
         elif block.parent.name == "h1" and not block.parent.is_header and not chosen:
             title_before = [block]
+        elif title_before and not chosen and unlinked[block.parent.path] > 0 and _heads(title_before[0], main):
+            title_before.append(block)
     has_title = any(block.parent.name == "h1" for block in chosen)
     return "\n\n".join(block.text for block in (chosen if has_title else title_before + chosen))
 
 
+def _heads(title: Block, main: Element) -> bool:
+    """Whether a title and the container have a wrapper of their own, so that prose between them is the lead."""
+    wrapper = title.parent.parent
+    return wrapper.name not in _PAGE and wrapper.path == main.parent.path and main.role not in MAIN_ROLES
+
+
 def _main_container(elements: list[Element], slots: list[Block], template: dict[int, float]) -> Element:
     """The article's container, found by stepping down while one container holds most of the prose.
 
@@ -252,7 +261,7 @@ def _main_container(elements: list[Element], slots: list[Block], template: dict[
         best = max((child for child in children[main.path] if child.name in CONTAINERS), key=share, default=None)
         if best is None or share(best) <= 0.5:
             break
-        if has_paragraphs and main.name not in _PAGE and best.name not in ("article", "main"):
+        if has_paragraphs and main.name not in _PAGE and best.role not in MAIN_ROLES:
             break
         main = best
     return main

@@ -60,6 +60,28 @@ def test_labels_on_wrappers_do_not_hide_the_article(spark):
     assert extracted(spark, [(None, page) for page in pages]) == ["Title\n\nThe story itself, at some length."] * 3
 
 
+def test_topics_features_and_heading_anchors_are_no_labels(spark):
+    story = "<h2>Title</h2><p>The story itself, at some length.</p>"
+    pages = [
+        f"<div>Site</div><article class='post category-social tag-ads'>{story}</article>",
+        f"<div>Site</div><div class='post has-comments'>{story}</div>",
+        f"<div>Site</div><div class='content noSidebar'>{story}</div>",
+        f"<article><section id=social-effects>{story.replace('<h2>', '<h2 id=related-work>')}</section></article>",
+        f"<div role=dialog>Accept?</div><div role=main>{story}</div><div><p>{prose('remark', 20)}</p></div>",
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == ["Title\n\nThe story itself, at some length."] * 5
+
+
+def test_clutter_within_the_article_goes_and_its_lead_stays(spark):
+    story = prose("story", 40)
+    page = f"""<div class=post><h1>Title</h1><div class=lead>The lead.</div><div class=body><p>{story}</p>
+        <p>A <span hidden>se<span>cr</span>et</span>line <a class="textAd" href=/x>Buy</a> <img class=ad>goes on
+        <p>Cut <span class=advert>off<p><span class=comment># code</span></p><video>No video</video>
+        <label>Email</label><fieldset><legend>Poll</legend></fieldset><div class=cookieBanner>We use cookies</div>
+        <section id=reader-comments><p>Nice post.</p></section></div></div>"""
+    assert extracted(spark, [(None, page)]) == [f"Title\n\nThe lead.\n\n{story}\n\nA line goes on\n\nCut\n\n# code"]
+
+
 def test_an_article_that_fills_a_whole_host_is_not_template(spark):
     page = "<body><div>Visitor {}</div><article><h1>Title</h1><p>The only story.</p></article></body>"
     texts = extracted(spark, [("http://one.test/", page.format(number)) for number in range(6)])
