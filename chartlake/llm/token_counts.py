@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.corpus import utf8
+from chartlake.llm.corpus import use_small_batches, utf8
 from chartlake.operators.frames import total
 from chartlake.operators.ordering import scan
 from chartlake.session import as_scratch_table
@@ -111,6 +111,7 @@ def _count_lengths(docs: DataFrame, vocabulary: str | None) -> DataFrame:
         if lengths:
             yield pa.record_batch({"n_tokens": list(lengths), "n_docs": list(lengths.values())})
 
+    use_small_batches(docs.sparkSession)
     return docs.select(utf8("text").alias("text")).mapInArrow(count, "n_tokens long, n_docs long")
 
 
