@@ -161,7 +161,10 @@ def _add_search_options(command: argparse.ArgumentParser):
     command.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="search parameter")
     command.add_argument("--responses", help="Parquet table of recorded answers to use instead of the network")
     command.add_argument("--attempts", type=int, default=Pager.attempts, help="tries per URL")
-    command.add_argument("--time-slices", type=int, default=LiveSource.time_slices, help="parallel parts per search")
+    command.add_argument(
+        "--time-slices", type=int, default=LiveSource.time_slices, help="parallel parts of a search of unknown size"
+    )
+    command.add_argument("--max-tasks", type=int, help="the most requests under way; by default one per core")
     command.add_argument("--timeout-seconds", type=float, default=Pager.timeout_seconds)
     command.add_argument("--backoff-seconds", type=float, default=Pager.backoff_seconds)
     command.add_argument("--accept", default=Pager.accept, help="media type to ask for")
@@ -174,7 +177,7 @@ def _searches(store: Store, options: argparse.Namespace) -> tuple[SearchSource,
         source = RecordedSource(spark.read.schema(RESPONSES).parquet(options.responses), options.attempts)
     else:
         pager = Pager(options.timeout_seconds, options.attempts, options.backoff_seconds, options.accept)
-        source = LiveSource(pager, options.time_slices)
+        source = LiveSource(pager, options.time_slices, options.max_tasks)
     if options.endpoints:
         endpoints = spark.read.schema(ENDPOINTS).parquet(options.endpoints)
     else:

@@ -1,7 +1,7 @@
 """Searches against live endpoints, made by the executors."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartlake.operators.frames import lookup
+from chartlake.operators.frames import lookup, union_all
 from chartlake.operators.pages import SINCE_PARAMETER
 from chartlake.session import as_scratch_table
 from chartlake.sources import paging
@@ -27,35 +27,68 @@ _REQUESTS = (
 
 @dataclass(frozen=True)
 class LiveSource:
-    """Requests pages over HTTP, with at most `max_tasks` requests under way (by default one per core).
+    """Requests pages over HTTP, one resource after the other. An endpoint that fails is not asked for the later ones.
 
-    Paging is sequential, so a large endpoint is read faster only by cutting its search into
-    `time_slices`, each of which is paged on its own. A page limit or a `_lastUpdated` parameter turns
-    slicing off.
+    Paging is sequential, so a large search is read faster only by cutting it into time slices, each of which is
+    paged on its own. A page limit or a `_lastUpdated` parameter turns slicing off.
+
+    Attributes:
+        time_slices: the slices of a search whose server does not tell how many records match.
+        max_tasks: the most requests under way. By default each slice is a task, so a retry repeats only that slice.
+        records_per_slice: where the server does tell, a search gets one slice for every so many records.
+        max_slices: the most slices of one search. Beyond that they grow larger; no record is left out.
     """
 
     pager: paging.Pager = paging.Pager()
     time_slices: int = 4
     max_tasks: int | None = None
+    records_per_slice: int = 10_000
+    max_slices: int = 4096
 
     def scan(self, endpoints: DataFrame, plan: SearchPlan) -> Scan:
-        spark = endpoints.sparkSession
-        schema = StructType.fromDDL(_REQUESTS)
-        pager, max_pages, arrow_schema = self.pager, plan.max_pages, to_arrow_schema(schema)
+        parts, working = [], endpoints
+        for resource in plan.resources:
+            step = replace(plan, resources=[resource])
+            fetched = self._fetch(self._starts(working, step), plan.max_pages)
+            skipped = first_urls(endpoints.join(working, "slice_no", "left_anti"), step)
+            parts += [fetched, skipped.withColumns({"page_no": F.lit(0), "state": F.lit("skipped")})]
+            working = working.join(fetched.where("state = 'failed'"), "slice_no", "left_anti")
+        requests = _number_across_slices(union_all(parts))
+        return Scan(requests.drop("body"), requests.where("state = 'answered'"))
+
+    def _starts(self, endpoints: DataFrame, plan: SearchPlan) -> DataFrame:
+        """The first URL of each time slice, for a plan with one resource."""
+        if plan.max_pages is not None or SINCE_PARAMETER in plan.parameters:
+            return first_urls(endpoints, plan)
+        pager = self.pager
 
-        def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matches = pa.array(map(pager.count_matches, batch["api_url"].to_pylist()), pa.int64())
+                yield pa.record_batch({"slice_no": batch["slice_no"], "matches": matches})
+
+        sizes = self._ask(first_urls(endpoints, plan), count, "slice_no bigint, matches bigint")
+        needed = F.coalesce(F.ceil(F.col("matches") / self.records_per_slice), F.lit(self.time_slices))
+        slices = F.least(F.greatest(needed, F.lit(1)), F.lit(self.max_slices))
+        return first_urls(endpoints.join(sizes, "slice_no"), plan, slices)
+
+    def _fetch(self, starts: DataFrame, max_pages: int | None) -> DataFrame:
+        pager, arrow_schema = self.pager, to_arrow_schema(StructType.fromDDL(_REQUESTS))
+
+        def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in batch.to_pylist():
                     for request in pager.follow(start["api_url"], max_pages):
                         yield pa.RecordBatch.from_pylist([start | request], arrow_schema)
 
-        sliced = max_pages is None and SINCE_PARAMETER not in plan.parameters
-        starts = first_urls(endpoints, plan, self.time_slices if sliced else 1)
-        tasks = self.max_tasks or spark.sparkContext.defaultParallelism
-        # Asking again may give other answers, so everything else is derived from one written copy.
-        fetched = as_scratch_table(starts.repartition(tasks, "api_url").mapInArrow(fetch, schema))
-        requests = _number_across_slices(fetched)
-        return Scan(requests.drop("body"), requests.where("state = 'answered'"))
+        return self._ask(starts, follow, _REQUESTS)
+
+    def _ask(self, urls: DataFrame, request: Callable, schema: str) -> DataFrame:
+        """Deal the URLs out evenly and store the answers, because asking again may give other ones."""
+        urls = as_scratch_table(urls)
+        tasks = self.max_tasks or max(urls.count(), 1)
+        # Ranges of a hash are equally full, and keep the slices of a large endpoint apart.
+        return as_scratch_table(urls.repartitionByRange(tasks, F.xxhash64("api_url")).mapInArrow(request, schema))
 
 
 def _number_across_slices(requests: DataFrame) -> DataFrame:

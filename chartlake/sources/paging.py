@@ -13,6 +13,9 @@ from itertools import count
 # How often a URL is tried in all.
 DEFAULT_ATTEMPTS = 3
 
+# The search parameter that asks for the number of matches instead of the records.
+COUNT_ONLY = "_summary=count"
+
 # Takes a URL, the media type to accept and a timeout. Gives the content type and body, or raises.
 Transport = Callable[[str, str, float], tuple[str | None, str]]
 
@@ -48,6 +51,15 @@ class Pager:
             yield {"page_no": page_no, "api_url": url, **request}
             url = request.get("next_url")
 
+    def count_matches(self, url: str) -> int | None:
+        """How many records a search would find; None unless the server tells at the first attempt."""
+        try:
+            _, body = self.transport(f"{url}&{COUNT_ONLY}", self.accept, self.timeout_seconds)
+            matches = json.loads(body)["total"]
+        except Exception:
+            return None
+        return matches if type(matches) is int and 0 <= matches < 2**63 else None
+
     def _request(self, url: str) -> dict:
         request = {"state": "failed", "requested_at": time.time_ns() // 1000}
         for attempt in range(1, self.attempts + 1):

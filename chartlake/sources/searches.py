@@ -50,8 +50,9 @@ class Scan(NamedTuple):
 
     Attributes:
         requests: One row per URL that a search reached: the search key, `page_no`, `api_url` and `state`,
-            which is answered, failed, or pending behind the page limit. Answered ones have `attempt`,
-            `format`, `entry_count` and `responded_at`; all but pending ones may have `requested_at`.
+            which is answered, failed, pending behind the page limit, or skipped because its endpoint has
+            failed. Answered ones have `attempt`, `format`, `entry_count` and `responded_at`; answered and
+            failed ones may have `requested_at`.
         answers: The answered requests with their `body`.
     """
 
@@ -64,22 +65,23 @@ class SearchSource(Protocol):
         """Run the plan's searches against every endpoint."""
 
 
-def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int = 1) -> DataFrame:
+def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int | Column = 1) -> DataFrame:
     """One row per endpoint, resource and `time_slice`, with the `api_url` that the search starts from.
 
     The slices divide the time from the start of the lookback to the end of the search date evenly.
     The last has no upper bound, so together they ask for exactly what an unsliced search does.
+    A column for `time_slices` gives each endpoint a number of its own.
     """
     days = F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS))
     since = F.date_sub(F.lit(plan.search_date.isoformat()).cast("date"), days)
-    time_slice = F.col("time_slice")
+    time_slice, slices = F.col("time_slice"), F.col("slices")
 
     def boundary(number: Column) -> Column:
-        elapsed = F.floor((days + 1) * number * MICROS_PER_DAY / time_slices)
+        elapsed = F.floor((days + 1) * number * MICROS_PER_DAY / slices)
         return utc_text(F.timestamp_micros(F.unix_date(since) * MICROS_PER_DAY + elapsed))
 
     lower = F.when(time_slice == 0, since.cast("string")).otherwise(boundary(time_slice))
-    upper = F.when(time_slice < time_slices - 1, boundary(time_slice + 1))
+    upper = F.when(time_slice < slices - 1, boundary(time_slice + 1))
     generated = [
         (COUNT_PARAMETER, F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).cast("string")),
         (SINCE_PARAMETER, F.concat(F.lit("ge"), lower)),
@@ -93,19 +95,20 @@ def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int = 1) ->
         for each in plan.resources
     )
     return (
-        endpoints.select("slice_no", "base_url", "page_size", "lookback_days", F.inline(F.array(*asked)))
-        .withColumn("time_slice", F.explode(F.lit(list(range(time_slices)))))
+        endpoints.withColumn("slices", F.lit(time_slices).cast("int"))
+        .select("slice_no", "base_url", "page_size", "lookback_days", "slices", F.inline(F.array(*asked)))
+        .withColumn("time_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select(*SEARCH_KEY, "time_slice", url.alias("api_url"))
     )
 
 
 def outcomes(requests: DataFrame) -> DataFrame:
-    """One row per search: its `outcome` (failed, limited or complete), what it read, and when it began.
+    """One row per search: its `outcome` (failed, skipped, limited or complete), what it read, and when it began.
 
     `pending_url` is the URL at which a failed or limited search stopped.
     """
     answered = F.col("state") == "answered"
-    outcome = """CASE WHEN bool_or(state = 'failed') THEN 'failed'
+    outcome = """CASE WHEN bool_or(state = 'failed') THEN 'failed' WHEN bool_or(state = 'skipped') THEN 'skipped'
         WHEN bool_or(state = 'pending') THEN 'limited' ELSE 'complete' END"""
     return requests.groupBy(*SEARCH_KEY).agg(
         F.expr(outcome).alias("outcome"),

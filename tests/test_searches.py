@@ -4,6 +4,7 @@ import io
 import json
 import urllib.request
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from email.message import Message
 
@@ -188,6 +189,24 @@ def test_time_slices_cover_the_search_and_share_its_page_numbers(spark):
     assert values(scan.answers, "page_no", "api_url") == list(enumerate(replies))
 
 
+def test_a_search_gets_time_slices_by_its_size(spark):
+    totals = [0, 10, 25, 10**12, "many"]
+    replies = {f"{first(n)}&_summary=count": [(200, None, json.dumps({"total": t}))] for n, t in enumerate(totals)}
+    source = replace(live(spark, replies, time_slices=2), records_per_slice=10, max_slices=5, max_tasks=None)
+    requests = source.scan(endpoints(spark, 6), SearchPlan(TODAY, [PATIENT])).requests
+    assert Counter(values(requests, "slice_no")) == {0: 1, 1: 1, 2: 3, 3: 5, 4: 2, 5: 2}
+
+
+def test_a_live_endpoint_that_has_failed_is_not_asked_again(spark):
+    scan = live(spark, REPLIES).scan(endpoints(spark, 3), SearchPlan(TODAY, [PATIENT, ENCOUNTER, OBSERVATION]))
+    unasked = outcomes(scan.requests).where("api_call_timestamp IS NULL")
+    assert values(unasked, "slice_no", "resource", "outcome") == [
+        (1, "Observation", "skipped"),
+        (2, "Encounter", "skipped"),
+        (2, "Observation", "skipped"),
+    ]
+
+
 def test_extra_parameters_replace_generated_ones(spark):
     settings = constant_rows(
         spark, [{"slice_no": 0, "base_url": "https://a.example/r4", "lookback_days": 0}], ENDPOINTS
