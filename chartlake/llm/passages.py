@@ -62,7 +62,8 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Earlier means in a document with a lower id, null last, or before in the same text. Adds `removed`, the
     byte ranges of the UTF-8 text that were cut, from `start` up to `end`, and their sum `removed_bytes`.
     By default every repeat of 50 words is found, and none of fewer than 20. A passage of whole lines goes
-    entirely; where one begins or ends within a line, about one chunk of it stays.
+    entirely; where one begins or ends within a line, about one chunk of it stays. After 16 bytes without
+    white space, as in Chinese or in a URL, about every six bytes count as a word.
 
     Null, empty and short texts are unchanged. Rows with the same id and text are one document and do not
     repeat each other; different texts under one id are ordered by their hash. Other columns pass through
@@ -116,9 +117,10 @@ def chunk_runs(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
     firsts = np.append(opening, cuts[np.searchsorted(cuts, closing - chunking.min_words, "right") - 1])
     lasts = np.append(cuts[np.searchsorted(cuts, opening + chunking.min_words)], closing) - 1
     starts, ends = np.divmod(np.unique(word_starts[firsts] * 2**32 + word_ends[lasts]), 2**32)
-    digests = b"".join([xxhash.xxh3_128_digest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())])
+    contents = (text[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+    digests = np.fromiter(map(xxhash.xxh3_128_digest, contents), "V16", len(starts))
     runs = np.empty(len(starts), _RUN)
-    runs["digest"], runs["digest_tail"] = np.frombuffer(digests, "<i8")[::2], np.frombuffer(digests, "<i4")[2::4]
+    runs["digest"], runs["digest_tail"] = digests.view("<i8")[::2], digests.view("<i4")[2::4]
     runs["start"], runs["bytes"] = starts, ends - starts
     return runs
 
