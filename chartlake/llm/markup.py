@@ -24,7 +24,7 @@ _BLOCKS = CONTAINERS | frozenset(
 _OPAQUE = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE)
     for name in (
-        "audio button canvas iframe label noscript object script select style svg template textarea title video"
+        "audio button canvas iframe noscript object script select style svg template textarea title video"
     ).split()
 }
 
@@ -133,7 +133,7 @@ class _Reader:
         self._items: list[Element | Block] = [self._open[0]]
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
-        # The name of a hidden element or an advert within the line, once for each open element of that name.
+        # The name of an element whose text is left out of the line, once for each open element of that name.
         self._muted: list[str] = []
 
     def add_text(self, text: str) -> None:
@@ -224,7 +224,9 @@ def _is_hidden(values: dict[str, str]) -> bool:
 
 
 def _is_muted(name: str, attributes: str) -> bool:
-    """Whether an element within a line is hidden or an advert. Other labels are too common in running text."""
+    """Whether an element within a line is hidden, an advert or part of a form. Other marks are common in prose."""
+    if name == "label":
+        return True
     if name in _VOID or attributes.endswith("/") or not _MAY_BE_MARKED.search(attributes):
         return False
     values = _values(attributes)

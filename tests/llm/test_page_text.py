@@ -76,7 +76,7 @@ def test_clutter_within_the_article_goes_and_its_lead_stays(spark):
     story = prose("story", 40)
     page = f"""<div class=post><h1>Title</h1><div class=lead>The lead.</div><div class=body><p>{story}</p>
         <p>A <span hidden>se<span>cr</span>et</span>line <a class="textAd" href=/x>Buy</a> <img class=ad>goes on
-        <p>Cut <span class=advert>off<p><span class=comment># code</span></p><video>No video</video>
+        <p>Cut <span class=advert>off<p><span class=comment># code</span><label>open</p><video>No video</video>
         <label>Email</label><fieldset><legend>Poll</legend></fieldset><div class=cookieBanner>We use cookies</div>
         <section id=reader-comments><p>Nice post.</p></section></div></div>"""
     assert extracted(spark, [(None, page)]) == [f"Title\n\nThe lead.\n\n{story}\n\nA line goes on\n\nCut\n\n# code"]
