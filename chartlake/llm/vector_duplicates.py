@@ -37,6 +37,7 @@ class GraphSearch:
             are added, each placed at the threshold's distance from a vector of the shard.
         shard_size, min_shards: about the most vectors in a shard, and the fewest shards. Every vector queries
             every shard, so shards should be as large as memory allows; a task holds two.
+        shard_components: about the most numbers in a shard, so that wide vectors get smaller shards.
         degree: the neighbours that a node selects.
         build_beam, first_beam: the beam for insertion, and the first that an audit tries.
     """
@@ -46,6 +47,7 @@ class GraphSearch:
     audit_size: int = 256
     shard_size: int = 100_000
     min_shards: int = 3
+    shard_components: int = 2**24
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
@@ -179,7 +181,8 @@ def _graphs(rows: DataFrame, search: GraphSearch) -> DataFrame:
     vectors = rows.groupBy("vector", F.size("embedding").alias("dimension")).agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
-    shards = F.greatest(F.ceil(F.count("*") / search.shard_size), F.lit(search.min_shards)).alias("shards")
+    capacity = F.least(F.lit(search.shard_size), F.ceil(search.shard_components / F.col("dimension")))
+    shards = F.greatest(F.ceil(F.count("*") / capacity), F.lit(search.min_shards)).alias("shards")
     vectors = lookup(vectors, vectors.groupBy("dimension").agg(shards), ["dimension"])
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vector"), "shards"))
     columns = vectors.columns

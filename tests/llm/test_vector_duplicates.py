@@ -4,7 +4,7 @@ from math import inf, nan
 import numpy as np
 
 from chartlake.llm.small_world import SmallWorld
-from chartlake.llm.vector_duplicates import GraphSearch, Shard, similar_vectors
+from chartlake.llm.vector_duplicates import GraphSearch, Shard, _graphs, similar_vectors
 from tests.llm.samples import lowest_reached, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -39,6 +39,14 @@ def test_links_are_verified_and_nearly_all_are_found(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_wide_vectors_get_smaller_shards(spark):
+    rows = spark.range(200).selectExpr(
+        "id AS key", "string(id) AS vector", "array_repeat(id + 1D, if(id < 100, 2, 50)) AS embedding"
+    )
+    graphs = _graphs(rows, GraphSearch(min_shards=1, shard_components=1000))
+    assert dict(graphs.select("dimension", "shards").distinct().collect()) == {2: 1, 50: 5}
+
+
 def test_odd_vectors(spark):
     unlinked = [
         None,
