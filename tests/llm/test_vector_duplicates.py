@@ -5,6 +5,7 @@ import numpy as np
 
 from chartlake.llm.small_world import SmallWorld
 from chartlake.llm.vector_duplicates import GraphSearch, Shard, _graphs, similar_vectors
+from chartlake.session import as_scratch_table
 from tests.llm.samples import lowest_reached, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -43,7 +44,7 @@ def test_wide_vectors_get_smaller_shards(spark):
     rows = spark.range(200).selectExpr(
         "id AS key", "string(id) AS vector", "array_repeat(id + 1D, if(id < 100, 2, 50)) AS embedding"
     )
-    graphs = _graphs(rows, GraphSearch(min_shards=1, shard_components=1000))
+    graphs = _graphs(as_scratch_table(rows), GraphSearch(min_shards=1, shard_components=1000))
     assert dict(graphs.select("dimension", "shards").distinct().collect()) == {2: 1, 50: 5}
 
 
