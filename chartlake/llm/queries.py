@@ -13,6 +13,7 @@ from chartlake.llm.mixing import cycled_weights, plan_mix
 from chartlake.llm.near_duplicates import near_duplicates
 from chartlake.llm.page_text import extract_main_text
 from chartlake.llm.passages import drop_repeated_passages
+from chartlake.llm.sentence_pieces import decode_ids, encode_texts, load_model
 from chartlake.llm.token_counts import length_histogram
 from chartlake.llm.url_filter import judge_urls
 from chartlake.llm.vector_duplicates import similar_vectors
@@ -96,3 +97,15 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that occur earlier in the corpus, and where they were."""
     return drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, the end id included, with digests of them and of their decoding."""
+    model = load_model()
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model, add_end=True)
+    return decode_ids(encoded.drop("text"), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
