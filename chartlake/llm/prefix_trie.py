@@ -8,7 +8,6 @@ the last conversation before it, which makes every figure a plain sum over the p
 """
 
 import hashlib
-from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -70,7 +69,7 @@ def prefix_trie(
     """
     paths = as_scratch_table(_paths(turns, conversations, F.length("text") if size is None else size))
     shards = _range_shards(paths, shard_turns).groupBy("shard")
-    parts = as_scratch_table(shards.applyInArrow(partial(_shard_parts, cells=8 * shard_turns), _PARTS))
+    parts = as_scratch_table(shards.applyInArrow(lambda shard: _shard_parts(shard, 8 * shard_turns), _PARTS))
 
     borders = as_scratch_table(
         parts.where("border IS NOT NULL")
@@ -147,7 +146,7 @@ def sort_paths(turn_ids: np.ndarray, lengths: np.ndarray, cells: int) -> tuple[n
     return order, shared
 
 
-def _shard_parts(shard: pa.Table, *, cells: int) -> pa.Table:
+def _shard_parts(shard: pa.Table, cells: int) -> pa.Table:
     """One row for each node with members in the shard. Those on its first and last path get a `border` digest."""
     shard = shard.sort_by([("forerunner", "descending"), ("conv_id", "ascending")])
     lengths = pc.list_value_length(shard["digests"]).to_numpy().astype(np.int64)

@@ -1,13 +1,15 @@
 """SentencePiece encoding and decoding for merge-type models, with the results of the `sentencepiece` library.
 
 Both are maps without a shuffle. Only the model is broadcast, and each Python worker builds its encoder once.
-Texts are cut where no piece can reach across, and a bounded number of the words between the cuts are remembered.
+Texts are cut between any two bytes that no piece has side by side, since no merge can cross there. Each distinct
+word between two cuts is encoded once per batch, and a bounded number of them are remembered for later batches.
 """
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,9 @@ from chartlake.llm.vocabularies import vocabulary_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A worker remembers the ids of this many words, each of at most this many characters.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 2**19, 32
+# A worker remembers the ids of this many words, each of at most this many bytes.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**19, 32
 
-_WORD = re.compile(r" *[^ \n]+| +|\n")
-_WORD_BORDER = re.compile(r"[^ ] |\n")
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
@@ -50,7 +50,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, *, add_start: bool = False,
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         before, after = np.array(opening, np.int32), np.array(closing, np.int32)
-        encodings = [np.concatenate([before, codec.value.encode(text.as_py()), after]) for text in texts]
+        encodings = [np.concatenate([before, ids, after]) for ids in codec.value.encode(texts.to_pylist())]
         return pa.array(encodings, pa.list_(pa.int32()))
 
     use_small_batches(docs.sparkSession)
@@ -77,20 +77,27 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Codec:
-    """Encodes and decodes single texts. The tables for each direction are built where they are first used."""
+    """Encodes and decodes within a task. The tables for each direction are built where they are first used."""
 
     def __init__(self, model: PieceModel):
         self.model = model
-
-    def encode(self, content: bytes) -> np.ndarray:
-        text = self._normalise(_text_of(content))
-        words = _WORD.findall(text) if self._pieces_stay_in_words else [text]
-        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
-        if self._byte_ids:
-            return ids
-        # Without byte pieces, a run of unknown characters is one unknown piece.
-        is_unknown = ids == self._unknown_id
-        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
+        self._remembered: dict[bytes, bytes] = {}
+
+    def encode(self, contents: Sequence[bytes]) -> list[np.ndarray]:
+        texts = [self._normalise(_text_of(content)).encode() for content in contents]
+        joined, text_starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        is_cut = np.empty(len(joined) + 1, bool)
+        is_cut[1:-1], is_cut[text_starts] = self._never_adjacent[joined[:-1], joined[1:]], True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, joined))])
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = [self._remembered.get(word) or self._encode_word(word) for word in distinct]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        per_word = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+        in_order = per_word.take(words.indices)
+        ends = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_starts[1:])]
+        return [self._with_unknowns_joined(of_text) for of_text in np.split(in_order.flatten().to_numpy(), ends)[:-1]]
 
     def decode(self, ids: np.ndarray) -> str | None:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.model.pieces):
@@ -111,15 +118,27 @@ class Codec:
             text = re.sub(" +", " ", text).lstrip(" ").rstrip(" " + SPACE)
         return (" " + text if text and self.model.adds_space else text).replace(SPACE, " ")
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
+        """The word's ids, packed. The memory of words starts afresh when it is full."""
         ids, known = array("i"), self._ids
-        for token in self._backtracker.split(word):
+        for token in self._backtracker.split(word.decode()):
             if token in known:
                 ids.append(known[token])
             else:
                 ids.extend(self._byte_ids.get(byte, self._unknown_id) for byte in token.encode())
+        if len(self._remembered) >= _REMEMBERED_WORDS:
+            self._remembered.clear()
+        if len(word) <= _REMEMBERED_BYTES:
+            self._remembered[word] = ids.tobytes()
         return ids.tobytes()
 
+    def _with_unknowns_joined(self, ids: np.ndarray) -> np.ndarray:
+        """Without byte pieces, a run of unknown characters is one unknown piece."""
+        if self._byte_ids:
+            return ids
+        is_unknown = ids == self._unknown_id
+        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
+
     def _of_kind(self, kind: int) -> dict[str, int]:
         return {piece: number for number, piece in enumerate(self.model.pieces) if self.model.kinds[number] == kind}
 
@@ -136,17 +155,18 @@ class Codec:
         return self.model.kinds.index(UNKNOWN)
 
     @cached_property
-    def _pieces_stay_in_words(self) -> bool:
-        return not any(map(_WORD_BORDER.search, self._ids))
+    def _never_adjacent(self) -> np.ndarray:
+        """For every two bytes, whether the second begins a character and follows the first in no piece."""
+        apart = np.ones((256, 256), bool)
+        apart[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            apart[pair] = False
+        return apart
 
     @cached_property
     def _backtracker(self) -> Backtracker:
         return Backtracker({piece: self.model.scores[number] for piece, number in self._ids.items()})
 
-    @cached_property
-    def _words(self) -> "_WordMemory":
-        return _WordMemory(self._encode_word)
-
     @cached_property
     def _is_control(self) -> np.ndarray:
         return np.array(self.model.kinds) == CONTROL
@@ -160,22 +180,6 @@ class Codec:
         return np.array([surfaces.get(number, b"") for number in range(len(self.model.pieces))], object)
 
 
-class _WordMemory(dict):
-    """Encodes a word when it is first asked for. It starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 def _text_of(content: bytes) -> str:
     """UTF-8 as text, with one U+FFFD for each invalid byte. Python's own replacement may cover several."""
     try:

@@ -1,5 +1,6 @@
 """Made-up texts and odd rows for the corpus tests. None of it is real prose."""
 
+import hashlib
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,7 @@ def lowest_reached(count: int, links) -> list[int]:
         if low != high:
             groups = [low if group == high else group for group in groups]
     return groups
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -23,6 +23,7 @@ WITH_PYTHON = [
     queries.near_duplicate_vectors,
     queries.page_articles,
     queries.without_repeated_passages,
+    queries.sentence_piece_round_trip,
 ]
 
 
