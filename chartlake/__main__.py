@@ -5,24 +5,26 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from chartlake.operators.frames import constant_rows
 from chartlake.operators.history import by_hash
-from chartlake.plans import audit, gold, ingest, runs, silver
+from chartlake.plans import audit, bronze, catch_up, field_rules, gold, ingest, runs, silver, upkeep
 from chartlake.resources import RESOURCES, Resource
-from chartlake.schemas import ENDPOINTS, PAGES, RESPONSES
+from chartlake.schemas import ENDPOINTS, PAGES, RESPONSES, SEARCH_PARAMETERS, VERSION_TYPES, record_schema
 from chartlake.session import build_session
-from chartlake.sources.archive import read_archive
+from chartlake.sources.archive import read_archive, write_archive
+from chartlake.sources.histories import MIN_BUCKETS
 from chartlake.sources.live import LiveSource
 from chartlake.sources.paging import Pager
 from chartlake.sources.recorded import RecordedSource
 from chartlake.sources.searches import SearchPlan, SearchSource
 from chartlake.sources.store import Store
 from chartlake.sources.tables import catalog_tables, folder_tables
+from chartlake.sources.windows import Period
 
 
 def run_ingest(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -43,6 +45,28 @@ def run_daily(store: Store, options: argparse.Namespace) -> DataFrame:
     return runs.scheduled_run(store, *_searches(store, options), options.at).groupBy("resource", "outcome").count()
 
 
+def run_backfill(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Load a past period from the source into Raw and Bronze, a window per day. A rerun fetches only what is missing."""
+    period = Period(options.first_date, options.last_date or options.first_date, options.at.date(), options.name)
+    parameters = options.parameters and store.spark.read.schema(SEARCH_PARAMETERS).parquet(options.parameters)
+    source, endpoints = _source(store, options), _endpoints(store, options)
+    windows = catch_up.load_period(store, source, endpoints, period, parameters, options.attempts)
+    return ingest.require_success(windows).groupBy("resource", "outcome").count()
+
+
+def run_archive(store: Store, options: argparse.Namespace) -> None:
+    """Copy the Raw pages of some save dates into an archive with one file per page, all or nothing."""
+    dates = f"'{options.first_date}' AND '{options.last_date or options.first_date}'"
+    write_archive(store.raw.read().where(f"concat_ws('-', year, month, day) BETWEEN {dates}"), options.archive)
+
+
+def run_recover(store: Store, options: argparse.Namespace) -> None:
+    """Take the archived pages of some save dates into Raw and Bronze, as far as they are missing there."""
+    for resource in store.resources:
+        last_date = options.last_date or options.first_date
+        catch_up.recover_days(store, options.archive, resource, options.first_date, last_date)
+
+
 def run_silver(store: Store, options: argparse.Namespace) -> DataFrame:
     """Merge each whole Bronze table into its history."""
     silver.refresh_silver(store, options.at)
@@ -63,6 +87,29 @@ def run_gold(store: Store, options: argparse.Namespace) -> DataFrame:
     return gold.list_gold(store)
 
 
+def run_compact(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Combine Bronze's small files and sort them by update time."""
+    if options.histories:
+        upkeep.compact_silver(store)
+    return upkeep.compact_bronze(store)
+
+
+def run_analyze(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Record the statistics of the published Gold tables in the catalog."""
+    upkeep.analyze_gold(store)
+    return upkeep.recorded_statistics(store.spark, store.database)
+
+
+def run_rules(store: Store, options: argparse.Namespace) -> None:
+    """Publish the rules for documents, concepts, references and numbers as SQL functions."""
+    field_rules.publish_rules(store.spark, store.database)
+
+
+def run_lookup(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Fetch some records with their documents."""
+    return silver.look_up(store, _named(store, options.resource), options.ids, all_versions=options.all_versions)
+
+
 def run_audit(store: Store, options: argparse.Namespace) -> DataFrame:
     """Rebuild the table of runs from the log, and count each history's versions."""
     audit.audit(store)
@@ -71,12 +118,20 @@ def run_audit(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def run_import(store: Store, options: argparse.Namespace) -> None:
     """Copy existing Bronze tables, histories and the log into the store."""
-    spark = store.spark
-    find_table = folder_tables(spark, options.folder) if options.folder else catalog_tables(spark, options.catalog)
+    declared = {each.bronze_table: record_schema(each) for each in store.resources}
+    declared |= {each.history_table: record_schema(each, **VERSION_TYPES) for each in store.resources}
+    in_folder = options.folder and folder_tables(store.spark, options.folder, declared)
+    find_table = in_folder or catalog_tables(store.spark, options.catalog)
     (runs.rebuild if options.rebuild else runs.import_tables)(store, find_table)
     store.publish_layers()
 
 
+def run_import_tree(store: Store, options: argparse.Namespace) -> None:
+    """Append a file or a folder tree of Parquet files to a resource's Bronze table."""
+    bronze.import_tree(store.bronze(_named(store, options.resource)), options.path)
+    store.publish_layers()
+
+
 def run_sql(store: Store, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement that may name any table or view of the store."""
     store.register_layers()
@@ -93,11 +148,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     )
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def job(name: str, run) -> argparse.ArgumentParser:
+    def job(name: str, run, needs_database: bool = False) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--store", required=True, help="root folder of the store")
-        command.add_argument("--database", help="catalog database to publish in")
+        command.add_argument("--database", required=needs_database, help="catalog database to publish in")
+        command.add_argument("--min-buckets", type=int, default=MIN_BUCKETS, help="for a history that is written whole")
         command.add_argument("--resources", nargs="+", metavar="NAME", help="the resources to load, in this order")
         command.add_argument("--resource-settings", type=Path, metavar="FILE", help="JSON list of further resources")
         command.add_argument("--at", type=_utc_time, default=datetime.now(UTC), help="time of the run (default: now)")
@@ -109,10 +165,26 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         origin = _add_search_options(job(name, run))
         origin.add_argument("--pages", help="Parquet table of pages that have been fetched already")
         origin.add_argument("--archive", help="folder tree with one JSON file per page")
+    backfill = _add_dates(job("backfill", run_backfill))
+    _add_source_options(backfill)
+    backfill.add_argument("--parameters", help="Parquet table of further parameters per endpoint and resource")
+    backfill.add_argument("--name", default=Period.name, help="windows loaded under another name are fetched again")
+    for name, run in (("archive", run_archive), ("recover", run_recover)):
+        _add_dates(job(name, run)).add_argument("--archive", required=True, help="folder tree with one file per page")
     job("silver", run_silver)
     job("repair", run_repair)
     job("gold", run_gold)
+    job("compact", run_compact).add_argument("--histories", action="store_true", help="also rewrite the histories")
+    job("analyze", run_analyze, needs_database=True)
+    job("rules", run_rules, needs_database=True)
+    lookup = job("lookup", run_lookup)
+    lookup.add_argument("resource")
+    lookup.add_argument("ids", nargs="+", metavar="ID")
+    lookup.add_argument("--all-versions", action="store_true", help="closed versions too")
     job("audit", run_audit)
+    tree = job("import-tree", run_import_tree)
+    tree.add_argument("resource")
+    tree.add_argument("path")
     moving_in = job("import", run_import)
     moving_in.add_argument("--rebuild", action="store_true", help="also rebuild the histories, Gold and the audit")
     origin = moving_in.add_mutually_exclusive_group(required=True)
@@ -127,7 +199,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartlake").setLevel(logging.INFO)
     resources = _resources(options)
-    store = Store(build_session(), options.store, resources, options.database)
+    store = Store(build_session(), options.store, resources, options.database, options.min_buckets)
     try:
         result = options.run(store, options)
     except ingest.SearchesFailed as failure:
@@ -145,44 +217,62 @@ def _resources(options: argparse.Namespace) -> list[Resource]:
     return [known[name] for name in options.resources or known]
 
 
+def _named(store: Store, name: str) -> Resource:
+    return next((each for each in store.resources if each.name == name), None) or sys.exit(f"Unknown resource: {name}")
+
+
 def _published_histories(store: Store) -> DataFrame:
     store.publish_layers()
-    return audit.version_counts({resource.name: store.history(resource).read() for resource in store.resources})
+    return audit.version_counts({resource.name: store.history(resource).versions() for resource in store.resources})
 
 
-def _add_search_options(command: argparse.ArgumentParser):
+def _add_dates(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("first_date", type=date.fromisoformat, help="in UTC")
+    command.add_argument("last_date", type=date.fromisoformat, nargs="?", help="included; by default the first")
+    return command
+
+
+def _add_source_options(command: argparse.ArgumentParser):
     """Returns the group of options that say where pages come from, of which exactly one is needed."""
     origin = command.add_mutually_exclusive_group(required=True)
     origin.add_argument("--base-url", help="the one endpoint to search")
     origin.add_argument("--endpoints", help="Parquet table of endpoints and their settings")
     command.add_argument("--page-size", type=int, help="records per page, with --base-url")
-    command.add_argument("--lookback-days", type=int, help="days to look back, with --base-url")
-    command.add_argument("--max-pages", type=int, help="pages per search, for a trial load")
-    command.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="search parameter")
     command.add_argument("--responses", help="Parquet table of recorded answers to use instead of the network")
     command.add_argument("--attempts", type=int, default=Pager.attempts, help="tries per URL")
-    command.add_argument(
-        "--time-slices", type=int, default=LiveSource.time_slices, help="parallel parts of a search of unknown size"
-    )
     command.add_argument("--max-tasks", type=int, help="the most requests under way; by default one per core")
     command.add_argument("--timeout-seconds", type=float, default=Pager.timeout_seconds)
     command.add_argument("--backoff-seconds", type=float, default=Pager.backoff_seconds)
     command.add_argument("--accept", default=Pager.accept, help="media type to ask for")
+    command.set_defaults(lookback_days=None, time_slices=LiveSource.time_slices)
     return origin
 
 
-def _searches(store: Store, options: argparse.Namespace) -> tuple[SearchSource, DataFrame, SearchPlan]:
-    spark = store.spark
+def _add_search_options(command: argparse.ArgumentParser):
+    """`_add_source_options`, and those of the daily searches."""
+    command.add_argument("--lookback-days", type=int, help="days to look back, with --base-url")
+    command.add_argument("--max-pages", type=int, help="pages per search, for a trial load")
+    command.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="search parameter")
+    command.add_argument("--time-slices", type=int, help="parallel parts of a search of unknown size")
+    return _add_source_options(command)
+
+
+def _source(store: Store, options: argparse.Namespace) -> SearchSource:
     if options.responses:
-        source = RecordedSource(spark.read.schema(RESPONSES).parquet(options.responses), options.attempts)
-    else:
-        pager = Pager(options.timeout_seconds, options.attempts, options.backoff_seconds, options.accept)
-        source = LiveSource(pager, options.time_slices, options.max_tasks)
+        return RecordedSource(store.spark.read.schema(RESPONSES).parquet(options.responses), options.attempts)
+    pager = Pager(options.timeout_seconds, options.attempts, options.backoff_seconds, options.accept)
+    return LiveSource(pager, options.time_slices, options.max_tasks)
+
+
+def _endpoints(store: Store, options: argparse.Namespace) -> DataFrame:
     if options.endpoints:
-        endpoints = spark.read.schema(ENDPOINTS).parquet(options.endpoints)
-    else:
-        settings = {name: getattr(options, name) for name in ("base_url", "page_size", "lookback_days")}
-        endpoints = constant_rows(spark, [{"slice_no": 0, **settings}], ENDPOINTS)
+        return store.spark.read.schema(ENDPOINTS).parquet(options.endpoints)
+    settings = {name: getattr(options, name) for name in ("base_url", "page_size", "lookback_days")}
+    return constant_rows(store.spark, [{"slice_no": 0, **settings}], ENDPOINTS)
+
+
+def _searches(store: Store, options: argparse.Namespace) -> tuple[SearchSource, DataFrame, SearchPlan]:
+    source, endpoints = _source(store, options), _endpoints(store, options)
     parameters: dict[str, list[str]] = {}
     for name, _, value in (parameter.partition("=") for parameter in options.parameter):
         parameters.setdefault(name, []).append(value)

@@ -14,16 +14,21 @@ TRUE_TEXT, FALSE_TEXT, NULL_TEXT = "True", "False", "None"
 
 
 def concept_system(concept: Node) -> Column:
-    return concept.text("coding[0].system")
+    return F.expr(_concept_parts(concept)["system"])
 
 
 def concept_code(concept: Node) -> Column:
-    return concept.text("coding[0].code")
+    return F.expr(_concept_parts(concept)["code"])
 
 
 def concept_display(concept: Node) -> Column:
     """The display of the first coding or, failing that, the concept's own text."""
-    return F.coalesce(non_empty(concept.text("coding[0].display")), concept.text("text"))
+    return F.expr(_concept_parts(concept)["display"])
+
+
+def concept_sql(concept: Node) -> str:
+    """SQL for a struct of the concept's system, code and display."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in _concept_parts(concept).items())})"
 
 
 def given_names(name: Node) -> Column:
@@ -67,3 +72,8 @@ def value_text(measurement: Node) -> Column:
 def value_unit(measurement: Node) -> Column:
     """The unit, which only a quantity has."""
     return measurement.text("valueQuantity.unit")
+
+
+def _concept_parts(concept: Node) -> dict[str, str]:
+    parts = {name: concept.text_sql(f"coding[0].{name}") for name in ("system", "code", "display")}
+    return parts | {"display": f"coalesce(nullif({parts['display']}, ''), {concept.text_sql('text')})"}

@@ -27,14 +27,19 @@ _STABLE_NUMBER = r"(?:-?(?!0\.000)\d{1,6}\.\d{0,5}[1-9]|-?[1-9]\d{0,17}|0)(?![\d
 _SURROGATE_PAIR_OR_BACKSLASHES = r"(\\uD[89AB]\w\w\\uD[C-F]\w\w)|(\\\\?)"
 
 
+def let_last_member_count(spark: SparkSession) -> None:
+    """Accept JSON objects that repeat a member. That takes a setting, which is made unless the session has one."""
+    if spark.conf.get(_DUPLICATE_KEYS, None) is None:
+        spark.conf.set(_DUPLICATE_KEYS, "true")
+
+
 def with_parsed(rows: DataFrame, name: str, text: Column | str, members: str) -> DataFrame:
     """Add the struct `name` with the `members` (in DDL) of `text`; null unless all of it is one well-formed object.
 
     A member of another type than declared is null and spares its siblings. Of two members with one
-    name the last counts. That takes a session setting, which is turned on unless the session has a value for it.
+    name the last counts.
     """
-    if rows.sparkSession.conf.get(_DUPLICATE_KEYS, None) is None:
-        rows.sparkSession.conf.set(_DUPLICATE_KEYS, "true")
+    let_last_member_count(rows.sparkSession)
     # Spark ignores whatever follows the first JSON value. The text is exactly one value if the mark comes second.
     envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
     parsed = F.from_json(envelope, f"{_MARK} array<struct<{members}, {_MARK}: boolean>>, suspect string", _STRICT_JSON)
@@ -50,6 +55,14 @@ def with_parsed(rows: DataFrame, name: str, text: Column | str, members: str) ->
     )
 
 
+def object_sql(text: str) -> str:
+    """SQL for a text as a variant; null unless all of it is one well-formed object. It is parsed once."""
+    # Only after exactly one value can the brackets close. A text that closes them itself is cut off before the mark.
+    pair = f"""CAST(try_parse_json('[' || {text} || ',"{_MARK}"]') AS array<variant>)"""
+    whole = f"transform(array({pair}), pair -> if(try_cast(get(pair, 1) AS string) = '{_MARK}', get(pair, 0), NULL))[0]"
+    return rf"if({text} RLIKE r'^\s*\{{', {whole}, NULL)"
+
+
 def shield_numbers(text: Column) -> Column:
     """Wrap every number that Spark would respell or round in a marked object, because `7.10` says more than `7.1`."""
     next_fragile = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
@@ -99,7 +112,10 @@ class Node:
         return F.expr(f"is_variant_null({self.at(path)._as('variant')})")
 
     def text(self, path: str = "") -> Column:
-        return F.expr(self.at(path)._text())
+        return F.expr(self.text_sql(path))
+
+    def text_sql(self, path: str = "") -> str:
+        return self.at(path)._text()
 
     def texts(self, path: str) -> Column:
         """An array of strings, with null in place of any other element."""

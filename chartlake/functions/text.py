@@ -24,6 +24,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip(text: Column | str) -> Column:
     """Text without leading and trailing white space. Spark's `trim` removes only blanks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -69,6 +74,10 @@ def reference_id(reference: Column | str) -> Column:
     return non_empty(F.substring_index(reference, "/", -1))
 
 
+def reference_id_sql(name: str) -> str:
+    return f"nullif(substring_index({quoted(name)}, '/', -1), '')"
+
+
 def query_parameter(url: Column | str, name: str) -> Column:
     """The undecoded value of the first query parameter called `name`; null if there is none."""
     parameters = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")

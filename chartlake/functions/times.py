@@ -26,11 +26,14 @@ def instant(name: str) -> Column:
 
     Missing fields are the earliest and a missing zone is UTC. Other text and impossible dates give null.
     """
-    text = strip_sql(name)
+    return F.expr(instant_sql(strip_sql(name)))
+
+
+def instant_sql(text: str) -> str:
     completed = f"concat({text}, substr('{_EARLIEST_FIELDS}', length({text}) + 1), 'Z')"
     zoned = f"""CASE WHEN {text} RLIKE r'{_WITH_ZONE}' THEN {text}
         WHEN {text} RLIKE r'{_WITHOUT_ZONE}' THEN {completed} END"""
-    return F.expr(f"try_cast({zoned} AS TIMESTAMP)")
+    return f"try_cast({zoned} AS TIMESTAMP)"
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The size of the filter in `split_by_keys`. With 2**22 words of 64 bits it stays selective up to 10**8 keys.
 FILTER_WORDS = 2**22
@@ -28,6 +29,11 @@ def constant_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with these columns, which the optimiser knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a scalar subquery for use in another frame."""
     return rows.agg(F.count("*")).scalar()
@@ -83,3 +89,10 @@ def is_small(rows: DataFrame) -> bool:
     """Whether Spark expects the rows to be few enough to broadcast. It tells from the size of their files."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from, as far as Spark has listed them."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(scan.stats().sizeInBytes() for scan in scans)

@@ -3,7 +3,8 @@
 A history has one row per version, valid from `effective_from` up to, not including, `effective_to`.
 It takes a batch by a merge at a time T. Per key, only the batch's newest row counts:
 
-* If that row is older than a current version, it is stale and ignored.
+* If that row is older than a current version, it is stale and ignored. So is an equally recent row that was
+  extracted before one that has been merged, even if that one only confirmed the version.
 * Otherwise the current versions that differ from it close at T, and unless an equal one remains it
   opens a version at T.
 
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlake.functions.hashing import canonical_hash, joined_hash
+from chartlake.functions.text import quoted
 from chartlake.operators.frames import lookup, split_by_keys, union_all
 from chartlake.operators.ordering import newest, scan
 from chartlake.operators.records import delivery_ranking, update_instant
 from chartlake.resources import Resource
-from chartlake.schemas import BOOKKEEPING_COLUMNS
+from chartlake.schemas import BOOKKEEPING_COLUMNS, CONFIRMED_AT
 
 _HELPER_COLUMNS = ("_stored", "_content", "_recency")
 
@@ -42,6 +44,8 @@ class MergeRule:
         tie_breaks: Decide between equally recent rows of one batch; the greatest wins.
         version_hash: If given, it is stored with each new version as the column `version_hash`.
         recency_is_compared: Set it if equal rows are always equally recent, which allows a cheaper plan.
+        extracted_at: The column that tells when a row was extracted. If given, current versions carry
+            `confirmed_at`, the latest such time that brought them, so that a late batch cannot undo them.
     """
 
     key: Sequence[str]
@@ -50,6 +54,7 @@ class MergeRule:
     tie_breaks: Sequence[Column | str] = ()
     version_hash: Column | None = None
     recency_is_compared: bool = False
+    extracted_at: str | None = None
 
 
 def by_columns(resource: Resource, compare: Sequence[str] | None = None) -> MergeRule:
@@ -62,6 +67,7 @@ def by_columns(resource: Resource, compare: Sequence[str] | None = None) -> Merg
         tie_breaks=delivery_ranking(["extraction_timestamp", "resource_version_id", "raw_json"]),
         version_hash=joined_hash(resource.flat_columns),
         recency_is_compared="fhir_last_updated" in compare or "version_hash" in compare,
+        extracted_at="extraction_timestamp",
     )
 
 
@@ -103,46 +109,65 @@ def adopt(table: DataFrame, at: datetime) -> DataFrame:
 
 
 def merge(
-    history: DataFrame | None, rows: DataFrame, rule: MergeRule, at: datetime | Column, *, sparse: bool = False
+    history: DataFrame | None,
+    rows: DataFrame,
+    rule: MergeRule,
+    at: datetime | Column,
+    *,
+    sparse: bool = False,
+    buckets: int = 0,
 ) -> DataFrame:
     """The history after it has taken `rows`. None stands for a history that does not exist yet.
 
     With a datetime for `at`, the rows are one batch. With a column, the rows that share its value are
     a batch merged at that time. The result has the columns of both inputs.
 
-    Closed versions pass through without a shuffle. Set `sparse` if the rows concern only a small share
-    of the records: the other current versions then do so too, at the price of being read twice.
+    Closed versions pass through without a shuffle. If the history is stored in `buckets` by the rule's key,
+    all its versions do, and the rows come to them. Set `sparse` if the rows concern only a small share
+    of the records: the other current versions then bypass the comparison, at the price of being read twice.
     """
-    deliveries = _newest_per_batch(rows, rule, at).withColumns({"_stored": F.lit(False), **_validity(F.lit(None))})
+    extracted_at = F.col(rule.extracted_at) if rule.extracted_at else F.lit(None).cast("timestamp")
+    stamps = {"_stored": F.lit(False), CONFIRMED_AT: extracted_at, **_validity(F.lit(None))}
+    deliveries = _into_buckets(_newest_per_batch(rows, rule, at), rule, buckets).withColumns(stamps)
     if history is None:
         untouched, versions = [], _comparable(deliveries, rule)
+        if isinstance(at, Column) and rule.extracted_at:
+            versions = versions.withColumn(CONFIRMED_AT, _latest_confirmation(rule))
     else:
         untouched, stored = [history.where("is_current IS NOT TRUE")], history.where("is_current")
         if sparse:
             stored, others = split_by_keys(stored, rows, rule.key)
             untouched.append(others)
-        both = union_all([stored.withColumn("_stored", F.lit(True)), deliveries])
+        both = _union_in_place([stored.withColumn("_stored", F.lit(True)), deliveries])
         versions = _against_stored(_comparable(both, rule), rule)
     if isinstance(at, Column):
         versions = _close_at_successor(_changes_only(versions, rule), rule)
-    return union_all([*untouched, versions.drop(*_HELPER_COLUMNS)])
+    merged = _union_in_place([*untouched, versions.drop(*_HELPER_COLUMNS)])
+    keeps_confirmations = rule.extracted_at or (history is not None and CONFIRMED_AT in history.columns)
+    return merged if keeps_confirmations else merged.drop(CONFIRMED_AT)
 
 
 def merge_late(
-    current: DataFrame, rows: DataFrame, rule: MergeRule, at: Column, batch_time: str = "extraction_timestamp"
+    current: DataFrame,
+    rows: DataFrame,
+    rule: MergeRule,
+    at: Column,
+    batch_time: str = "extraction_timestamp",
+    buckets: int = 0,
 ) -> DataFrame:
     """What becomes of the `current` versions when batches arrive out of order, each merged at its arrival `at`.
 
     A row is ignored if one taken before it is newer by recency and then by `batch_time`, even if that one
     opened no version. To know that, each current version carries `confirmed_at`, the latest batch time
     that brought it. Rows that were merged before thus change nothing when they are offered again.
+    `is_news` marks the versions that opened or were confirmed anew. `buckets` is as in `merge`.
     """
-    stamps = {"effective_from": at, "confirmed_at": F.col(batch_time), "_stored": F.lit(False)}
-    offered = _newest_row(rows, rule, [*rule.key, batch_time]).withColumns(stamps)
-    both = _comparable(union_all([current.withColumn("_stored", F.lit(True)), offered]), rule)
+    stamps = {"effective_from": at, CONFIRMED_AT: F.col(batch_time), "_stored": F.lit(False)}
+    offered = _into_buckets(_newest_row(rows, rule, [*rule.key, batch_time]), rule, buckets).withColumns(stamps)
+    both = _comparable(_union_in_place([current.withColumn("_stored", F.lit(True)), offered]), rule)
     record = Window.partitionBy(*rule.key)
     in_turn = record.orderBy(F.desc("_stored"), "effective_from", batch_time)
-    stored, seen_at = F.col("_stored"), F.coalesce("confirmed_at", batch_time)
+    stored, seen_at = F.col("_stored"), F.greatest(CONFIRMED_AT, batch_time)
     rank = F.struct("_recency", seen_at.alias("seen_at"))
     is_fresh = rank == F.max(rank).over(in_turn)
     if rule.recency is not None and not rule.recency_is_compared:
@@ -158,8 +183,8 @@ def merge_late(
     first_change = F.min(F.when(~stored, F.col("effective_from"))).over(record)
     closed_at = F.when(stored, first_change).otherwise(F.lead("effective_from").over(in_turn))
     return (
-        versions.withColumns(_validity(closed_at))
-        .withColumn("confirmed_at", F.when(F.col("is_current"), F.col("_latest")))
+        versions.withColumns({**_validity(closed_at), "is_news": ~(stored & seen_at.eqNullSafe(F.col("_latest")))})
+        .withColumn(CONFIRMED_AT, F.when(F.col("is_current"), F.col("_latest")))
         .drop("_fresh", "_latest", "_unchanged", *_HELPER_COLUMNS)
     )
 
@@ -285,6 +310,24 @@ def _newest_per_batch(rows: DataFrame, rule: MergeRule, at: datetime | Column) -
     return chosen.withColumn("effective_from", F.col("_at")).drop("_at")
 
 
+def _into_buckets(rows: DataFrame, rule: MergeRule, buckets: int) -> DataFrame:
+    return rows.repartition(buckets, *rule.key) if buckets else rows
+
+
+def _union_in_place(frames: Sequence[DataFrame]) -> DataFrame:
+    """`union_all` of stored frames and a last one that was dealt into their buckets, which then need no shuffle.
+
+    A union keeps the partitioning of its sides if they agree, but Spark sees that only if no table comes first.
+    """
+    columns = dict.fromkeys(name for frame in frames for name in frame.columns)
+    return union_all(reversed(frames)).selectExpr(*map(quoted, columns))
+
+
+def _latest_confirmation(rule: MergeRule) -> Column:
+    """When the most recent of a record's rows was last extracted."""
+    return F.max(F.struct("_recency", CONFIRMED_AT)).over(Window.partitionBy(*rule.key))[CONFIRMED_AT]
+
+
 def _comparable(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """Add `_content` and `_recency` as structs, inside which null equals null and ranks lowest."""
     recency = F.lit(0) if rule.recency is None else rule.recency
@@ -297,7 +340,7 @@ def _against_stored(rows: DataFrame, rule: MergeRule) -> DataFrame:
     The first delivery that is not stale closes the stored versions that differ from it. If one equals
     it, that one stays current until a delivery differs from it without being older. Per record:
 
-        _bar       the greatest recency of its stored versions
+        _bar       the greatest recency of its stored versions, and when that was last confirmed
         _first     the time and content of the first delivery that reaches the bar
         _survivor  the recency of the stored version that equals that delivery, if there is one
         _opens_at  the time of the first delivery that opens a version
@@ -307,18 +350,21 @@ def _against_stored(rows: DataFrame, rule: MergeRule) -> DataFrame:
     first_at, first_content = F.col("_first.effective_from"), F.col("_first._content")
     survivor = F.col("_survivor")
     displaces_survivor = survivor.isNull() | ((content != first_content) & (recency >= survivor))
+    bar = F.max(F.when(stored, F.struct(recency, CONFIRMED_AT))).over(record)
     decided = (
-        rows.withColumn("_bar", F.max(F.when(stored, recency)).over(record))
-        .withColumn("_fresh", ~stored & (recency >= F.coalesce("_bar", recency)))
+        rows.withColumns({"_bar": bar, "_latest": _latest_confirmation(rule)})
+        .where(f"_stored OR (_recency = _bar._recency AND {CONFIRMED_AT} < _bar.{CONFIRMED_AT}) IS NOT TRUE")
+        .withColumn("_fresh", ~stored & (recency >= F.coalesce("_bar._recency", recency)))
         .withColumn("_first", F.min(F.when(F.col("_fresh"), F.struct(at, content))).over(record))
         .withColumn("_survivor", F.max(F.when(stored & (content == first_content), recency)).over(record))
         .withColumn("_opens_at", F.min(F.when(~stored & (at >= first_at) & displaces_survivor, at)).over(record))
     )
     closed_at = F.when(stored, F.when(content != first_content, first_at).otherwise(F.col("_opens_at")))
+    validity = {"effective_to": F.coalesce(closed_at, "effective_to"), "is_current": closed_at.isNull()}
     return (
         decided.where(stored | (at >= F.col("_opens_at")))
-        .withColumns({"effective_to": F.coalesce(closed_at, "effective_to"), "is_current": closed_at.isNull()})
-        .drop("_bar", "_fresh", "_first", "_survivor", "_opens_at")
+        .withColumns({**validity, CONFIRMED_AT: F.col("_latest")})
+        .drop("_bar", "_latest", "_fresh", "_first", "_survivor", "_opens_at")
     )
 
 

@@ -10,6 +10,7 @@ from chartlake.functions.text import strip, strip_column, version_number
 from chartlake.functions.times import instant, lookback_start
 from chartlake.operators.frames import is_small, lookup, split_by_keys
 from chartlake.operators.ordering import newest
+from chartlake.schemas import UPDATED_AT
 from chartlake.session import as_scratch_table
 
 _RANKING = {
@@ -89,5 +90,9 @@ def record_ids(bronze: DataFrame, name: str) -> DataFrame:
 
 
 def within_lookback(rows: DataFrame, run_at: datetime, days: int) -> DataFrame:
-    """The rows that a run looking `days` back would take, with their update instant as `updated_at`."""
-    return rows.withColumn("updated_at", update_instant()).where(F.col("updated_at") >= lookback_start(run_at, days))
+    """The rows that a run looking `days` back would take, with their update instant as `updated_at`.
+
+    Where that column is stored, as in compacted Bronze, the bound reaches the files and skips the older ones.
+    """
+    timed = rows if (UPDATED_AT, "timestamp") in rows.dtypes else rows.withColumn(UPDATED_AT, update_instant())
+    return timed.where(F.col(UPDATED_AT) >= lookback_start(run_at, days))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.frames import constant_rows, union_labelled
 from chartlake.operators.ordering import newest, scan
-from chartlake.plans.batches import batches_in, commit_batches
+from chartlake.plans.batches import backlog, batches_of, commit_batches, writes_with
 from chartlake.resources import Resource
 from chartlake.session import run_all
 from chartlake.sources.runlog import log_records
@@ -18,15 +18,12 @@ JOB_NAME = "chartlake"
 
 def log_batches(store: Store, resources: Sequence[Resource]) -> None:
     """Append a line for each batch that is in Bronze but not yet in the log, with its counts per layer."""
-    furthest = {
-        batch.key: batch
-        for resource in resources
-        for table in (store.bronze(resource), store.history(resource))
-        for batch in batches_in(table)
-    }
-    log = store.ingestion_log
-    logged = {batch.key for batch in batches_in(log)}
-    batches = [batch for key, batch in furthest.items() if key not in logged]
+    log, batches = store.ingestion_log, []
+    for resource in resources:
+        unlogged = backlog(store.bronze(resource), log, resource.name)
+        merges = writes_with(store.history(resource), {batch.run for batch in unlogged})
+        merged = {batch.key: batch for write in merges for batch in batches_of(write)}
+        batches += [merged.get(batch.key, batch) for batch in unlogged]
     if batches:
         lines = constant_rows(store.spark, ({"line": batch.log_line()} for batch in batches), "line string")
         commit_batches(log, log.stage(lines), batches)
@@ -67,7 +64,7 @@ def audit(store: Store, lines: DataFrame | None = None, histories: Mapping[str,
         lines = store.ingestion_log.read()
     if histories is None:
         tables = {resource.name: store.history(resource) for resource in store.resources}
-        histories = {name: table.read() for name, table in tables.items() if table.exists()}
+        histories = {name: table.versions() for name, table in tables.items() if table.exists()}
 
     def replace_runs() -> None:
         store.ingestion_runs.write(ingestion_runs(lines))

@@ -2,14 +2,16 @@
 
 Each write notes the batches it holds. A step's work is whatever the layer before has and its own layer
 lacks, so every step can be repeated, and a stopped load resumes from the stored tables alone.
+A write also notes how far its table has come, so a step reads only the receipts that are new to it.
 """
 
 import json
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
-from typing import TypedDict
+from itertools import takewhile
+from typing import NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +69,31 @@ class Batch:
         return json.dumps({name: value for name, value in known.items() if name not in ("landing", "longest_url")})
 
 
+class Progress(NamedTuple):
+    """How far a table has come with one resource.
+
+    Attributes:
+        landing, run_id: the greatest of each among the batches it holds.
+        passed_over: the landing and run of every batch up to that landing which it does not hold.
+    """
+
+    landing: int = 0
+    run_id: str = ""
+    passed_over: Sequence[list] = ()
+
+    def lacks(self, batch: Batch) -> bool:
+        return batch.landing > self.landing or [batch.landing, batch.run_id] in self.passed_over
+
+    def first_open_landing(self) -> int:
+        return min((landing for landing, _ in self.passed_over), default=self.landing + 1)
+
+    def after(self, taken: Sequence[Batch], offered: Iterable[Batch]) -> "Progress":
+        landing = max(self.landing, *(batch.landing for batch in taken))
+        due = {(batch.landing, batch.run_id) for batch in offered if self.landing < batch.landing <= landing}
+        left = due.union(map(tuple, self.passed_over)) - {(batch.landing, batch.run_id) for batch in taken}
+        return Progress(landing, max(self.run_id, *(batch.run_id for batch in taken)), sorted(map(list, left)))
+
+
 def layer_stats(rows: int, columns: list[str], current_rows: int | None = None) -> LayerStats:
     """An empty table reports no columns, and in a table without versions every row is current."""
     current_rows = rows if current_rows is None else current_rows
@@ -100,19 +127,61 @@ def runs_of(pages: DataFrame) -> set[Run]:
 
 
 def writes_with(table: StoredTable, runs: Collection[Run]) -> list[Write]:
-    """The writes that hold anything of these runs, so that the rest of the table need not be opened."""
-    return [write for write in table.writes() if any(batch.run in runs for batch in batches_of(write))]
+    """The writes that hold anything of these runs, so that the rest of the table need not be opened.
+
+    The search goes back to where the table had only lower run ids. For runs named by their time, that is not far.
+    """
+
+    def may_hold_one(write: Write) -> bool:
+        reached = _progress_at(write)
+        return any(resource in reached and run_id <= reached[resource].run_id for resource, run_id in runs)
+
+    recent = takewhile(may_hold_one, _with_progress(table))
+    return [write for write in recent if any(batch.run in runs for batch in batches_of(write))][::-1]
+
 
+def batch_notes(table: StoredTable, batches: Sequence[Batch], offered: Sequence[Batch] = ()) -> dict:
+    """The notes for a write that takes these batches. If it leaves some that are pending, all must be `offered`."""
+    progress = _progress(table)
+    for resource in {batch.resource for batch in batches}:
+        taken, known = ([batch for batch in some if batch.resource == resource] for some in (batches, offered))
+        progress[resource] = progress.get(resource, Progress()).after(taken, known)
+    return {"batches": list(map(asdict, batches)), "progress": {name: at._asdict() for name, at in progress.items()}}
 
-def commit_batches(table: StoredTable, staged: Write, batches: list[Batch], **notes) -> None:
-    table.commit(staged, batches=[asdict(batch) for batch in batches], **notes)
+
+def commit_batches(
+    table: StoredTable, staged: Write, batches: Sequence[Batch], offered: Sequence[Batch] = (), **notes
+) -> None:
+    table.commit(staged, **batch_notes(table, batches, offered), **notes)
     logger.info("%s/%s holds %d new batches", table.path, staged.name, len(batches))
 
 
-def pending(source: StoredTable, target: StoredTable, resource: str) -> Iterator[tuple[Write, list[Batch]]]:
+def pending(source: StoredTable, target: StoredTable, resource: str) -> list[tuple[Write, list[Batch]]]:
     """The writes of `source` that hold batches of a resource which `target` lacks, with those batches."""
-    done = {batch.key for batch in batches_in(target)}
-    for write in source.writes():
-        batches = [batch for batch in batches_of(write) if batch.resource == resource and batch.key not in done]
-        if batches:
-            yield write, batches
+    done = _progress(target).get(resource, Progress())
+
+    def may_hold_one(write: Write) -> bool:
+        return _progress_at(write).get(resource, Progress()).landing >= done.first_open_landing()
+
+    def lacking(write: Write) -> list[Batch]:
+        return [batch for batch in batches_of(write) if batch.resource == resource and done.lacks(batch)]
+
+    recent = takewhile(may_hold_one, _with_progress(source))
+    return [(write, batches) for write in recent if (batches := lacking(write))][::-1]
+
+
+def backlog(source: StoredTable, target: StoredTable, resource: str) -> list[Batch]:
+    """All batches that are `pending`, in order."""
+    return [batch for _, batches in pending(source, target, resource) for batch in batches]
+
+
+def _with_progress(table: StoredTable) -> Iterator[Write]:
+    return (write for write in table.newest_first() if "progress" in write.notes)
+
+
+def _progress(table: StoredTable) -> dict[str, Progress]:
+    return next(map(_progress_at, _with_progress(table)), {})
+
+
+def _progress_at(write: Write) -> dict[str, Progress]:
+    return {resource: Progress(**noted) for resource, noted in write.notes["progress"].items()}

@@ -13,7 +13,10 @@ from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending,
 from chartlake.resources import Resource
 from chartlake.schemas import FETCH_KEY
 from chartlake.session import AwaitTurn, in_turn, no_wait
+from chartlake.sources.files import Folder
 from chartlake.sources.store import Store
+from chartlake.sources.stored import AppendTable
+from chartlake.sources.trees import read_tree
 
 # Fetch descriptions up to this size are broadcast, which spares the page bodies a shuffle.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -59,6 +62,19 @@ def append_all_bronze(store: Store, page_by_page: bool = False) -> list[Batch]:
     return [batch for batches in per_resource for batch in batches]
 
 
+def import_tree(table: AppendTable, path: str) -> int:
+    """Append all rows and columns of a Parquet file or folder tree, uncleaned, in one write. Returns their number.
+
+    Columns get the types that the table has for them; see `read_tree`. A path that the table has taken rows from is
+    refused, so that none is stored twice. The rows belong to no landed batch; `refresh_silver` merges them.
+    """
+    origin = Folder(table.spark, path).uri()
+    if any(write.notes.get("imported_from") == origin and write.counts["rows"] for write in table.writes()):
+        raise ValueError(f"{path} has already been imported into {table.path}")
+    rows = read_tree(table.spark, path, table.stored_schema()).drop(*table.internal_columns)
+    return table.write(rows, imported_from=origin).counts["rows"]
+
+
 def _with_requests(pages: DataFrame, batches: list[Batch]) -> DataFrame:
     """Give each page the description of its fetch."""
     requests = describe_fetches(pages).select(*FETCH_KEY, "api_url_or_params")

@@ -1,13 +1,14 @@
 """The ingest job: search every endpoint, land the pages, append to Bronze and log each fetch."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import JSON_TIMES, run_id_at
 from chartlake.operators.frames import constant_rows, lookup, total, union_all
-from chartlake.plans.batches import Run, batches_in, commit_batches, runs_of, writes_with
+from chartlake.plans.batches import Run, backlog, commit_batches, runs_of, writes_with
 from chartlake.plans.bronze import append_all_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.schemas import BATCH_KEY, FETCH_KEY
@@ -64,9 +65,9 @@ def run_searches(
     return searches, lookup(scan.answers, loaded, SEARCH_KEY).withColumnRenamed("responded_at", "saved_timestamp")
 
 
-def report_failures(store: Store, requests: DataFrame) -> int:
+def report_failures(store: Store, requests: DataFrame, key: Sequence[str] = SEARCH_KEY) -> int:
     """Add the failed searches and their URLs to the store's `failed_searches`. Returns their number."""
-    failed = failures(requests)
+    failed = failures(requests, key)
     count = failed.count()
     if count:
         write = store.failed_searches.write(failed)
@@ -74,14 +75,19 @@ def report_failures(store: Store, requests: DataFrame) -> int:
     return count
 
 
-def _store(store: Store, searches: DataFrame, pages: DataFrame) -> DataFrame:
+def store_fetches(store: Store, searches: DataFrame, pages: DataFrame, runs: set[Run]) -> DataFrame:
+    """Take pages into Raw, Bronze and the log. Returns each search with what is stored of it in these runs."""
     land_pages(store, pages)
     append_all_bronze(store)
     store.publish_layers()
 
-    runs = runs_of(searches.where("outcome = 'loaded'"))
     fetches = materialize(_count_stored(store, searches, runs))
     _log_fetches(store, fetches, runs)
+    return fetches
+
+
+def _store(store: Store, searches: DataFrame, pages: DataFrame) -> DataFrame:
+    fetches = store_fetches(store, searches, pages, runs_of(searches.where("outcome = 'loaded'")))
     return fetches.select(*SEARCH_KEY, "outcome", "pages", "entries", "bronze_rows")
 
 
@@ -108,7 +114,8 @@ def _count_stored(store: Store, searches: DataFrame, runs: set[Run]) -> DataFram
     def stored(table: AppendTable) -> DataFrame:
         return table.read_writes(writes_with(table, runs))
 
-    pages = stored(store.raw).selectExpr(*FETCH_KEY, "1 AS pages", "entry_count AS entries", "saved_timestamp")
+    times = ("api_call_timestamp", "saved_timestamp")
+    pages = stored(store.raw).selectExpr(*FETCH_KEY, "1 AS pages", "entry_count AS entries", *times)
     documents = (
         stored(store.bronze(resource)).selectExpr("resource_type AS resource", "run_id", "slice_no", "1 AS bronze_rows")
         for resource in store.resources
@@ -117,7 +124,7 @@ def _count_stored(store: Store, searches: DataFrame, runs: set[Run]) -> DataFram
         union_all([searches, pages, *documents])
         .groupBy(*FETCH_KEY)
         .agg(
-            *(F.max(name).alias(name) for name in ("outcome", "api_call_timestamp", "saved_timestamp")),
+            *(F.max(name).alias(name) for name in ("outcome", *times)),
             *(total(name).alias(name) for name in ("pages", "entries", "bronze_rows")),
         )
         .where("outcome IS NOT NULL")
@@ -125,11 +132,10 @@ def _count_stored(store: Store, searches: DataFrame, runs: set[Run]) -> DataFram
 
 
 def _log_fetches(store: Store, fetches: DataFrame, runs: set[Run]) -> None:
-    """Append a line per loaded fetch of the runs that are not in the log yet."""
+    """Append a line for each fetch of these runs that has landed since they were last logged."""
     log = store.ingestion_log
-    logged = {batch.key for batch in batches_in(log)}
-    in_bronze = (batch for resource in store.resources for batch in batches_in(store.bronze(resource)))
-    batches = [batch for batch in in_bronze if batch.run in runs and batch.key not in logged]
+    offered = [batch for resource in store.resources for batch in backlog(store.bronze(resource), log, resource.name)]
+    batches = [batch for batch in offered if batch.run in runs]
     if not batches:
         return
     columns = {batch.run: batch.bronze["columns"] for batch in batches}
@@ -145,5 +151,8 @@ def _log_fetches(store: Store, fetches: DataFrame, runs: set[Run]) -> None:
             api_call_timestamp, saved_timestamp
         )"""
     )
-    unlogged = fetches.where("outcome = 'loaded'").join(F.broadcast(one_row_per_run), list(BATCH_KEY))
-    commit_batches(log, log.stage(unlogged.select(F.to_json(record, JSON_TIMES).alias("line"))), batches)
+    landings = {batch.landing for batch in batches}
+    landed = store.raw.read_writes([write for write in writes_with(store.raw, runs) if write.number in landings])
+    unlogged = fetches.join(landed.select(*FETCH_KEY).distinct(), list(FETCH_KEY))
+    lines = unlogged.join(F.broadcast(one_row_per_run), list(BATCH_KEY)).select(F.to_json(record, JSON_TIMES))
+    commit_batches(log, log.stage(lines.toDF("line")), batches, offered)

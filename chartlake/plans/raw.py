@@ -23,8 +23,8 @@ def land_pages(store: Store, pages: DataFrame) -> list[Batch]:
         new_pages = new_pages.join(landed, list(PAGE_KEY), "left_anti")
 
     folders = landing_folders()
-    counted = with_outline(new_pages).select(*PAGE_COLUMNS, "entry_count")
-    staged = store.raw.stage(counted.withColumns(folders), partition_by=list(folders))
+    counted = with_outline(new_pages).select(*PAGE_COLUMNS, "entry_count").withColumns(folders)
+    staged = store.raw.stage(counted, save=lambda writer, path: writer.save(path, partitionBy=list(folders)))
     batches = _describe_batches(store.raw.read_writes([staged]), staged.number)
     commit_batches(store.raw, staged, batches)
     return batches

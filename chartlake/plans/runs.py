@@ -19,7 +19,7 @@ from chartlake.plans.ingest import ingest, require_success
 from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import RuleOf, backfill, merge_all_new_batches, merge_new_batches, refresh_silver
 from chartlake.resources import Resource
-from chartlake.schemas import POSITION_TYPES
+from chartlake.schemas import BRONZE_ONLY_COLUMNS
 from chartlake.session import in_parallel, run_all
 from chartlake.sources.searches import SearchPlan, SearchSource
 from chartlake.sources.store import Store
@@ -45,7 +45,7 @@ def import_tables(store: Store, find_table: TableFinder) -> None:
 
     def copy(name: str) -> None:
         rows = None if targets[name].exists() else find_table(name)
-        if rows is not None:
+        if rows is not None and rows.columns:
             targets[name].write(rows.select("line") if name == "ingestion_log" else rows)
 
     in_parallel(store.spark, copy, targets)
@@ -59,7 +59,7 @@ def rebuild(store: Store, find_table: TableFinder) -> None:
     import_tables(store, find_table)
 
     def rebuild_history(resource: Resource) -> None:
-        rows = clean(store.bronze(resource).read().drop(*POSITION_TYPES))
+        rows = clean(store.bronze(resource).read().drop(*BRONZE_ONLY_COLUMNS))
         backfill(store.history(resource), rows, by_columns(resource))
 
     in_parallel(store.spark, rebuild_history, store.resources)
@@ -184,7 +184,4 @@ class _Sizes(NamedTuple):
 
 def _table_sizes(store: Store) -> list[_Sizes]:
     """Each resource's row counts, from the receipts."""
-    return [
-        _Sizes(sum(write.counts.get("rows", 0) for write in store.bronze(each).writes()), *store.history(each).sizes())
-        for each in store.resources
-    ]
+    return [_Sizes(store.bronze(each).row_count(), *store.history(each).sizes()) for each in store.resources]

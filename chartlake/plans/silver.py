@@ -1,22 +1,31 @@
 """The Silver layer: each resource's version history and its table of current records."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping
-from dataclasses import asdict, replace
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import split_by_keys, union_all
 from chartlake.operators.history import MergeRule, adopt, by_columns, by_hash, merge, merge_late, repair
 from chartlake.operators.records import clean, require_id, strip_text
-from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run, time_text
+from chartlake.plans.batches import (
+    Batch,
+    backlog,
+    batch_notes,
+    commit_batches,
+    layer_stats,
+    pending,
+    time_of_run,
+    time_text,
+)
 from chartlake.resources import Resource
-from chartlake.schemas import POSITION_TYPES
+from chartlake.schemas import BRONZE_ONLY_COLUMNS
 from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
+from chartlake.sources.histories import DOCUMENT_COLUMNS, HistoryTable
 from chartlake.sources.store import Store
-from chartlake.sources.stored import DOCUMENT_COLUMNS, HistoryTable, Write
+from chartlake.sources.stored import Write
 from chartlake.sources.tables import TableFinder
 
 RuleOf = Callable[[Resource], MergeRule]
@@ -24,7 +33,7 @@ RuleOf = Callable[[Resource], MergeRule]
 # How many batches one pass merges unless told otherwise. A stopped backfill loses at most one pass.
 BATCHES_PER_WRITE = 64
 
-# With fewer rows than this share of the current records, a merge shuffles only the records it concerns.
+# With fewer rows than this share of the current records, a merge compares only the records it concerns.
 SPARSE_SHARE = 0.2
 
 
@@ -58,9 +67,10 @@ def backfill(table: HistoryTable, rows: DataFrame, rule: MergeRule, batch_time:
     if time_text(earliest) <= last:
         just_after = _just_after(last)
         is_late = F.col(batch_time) <= datetime.fromisoformat(last)
-        late = merge_late(_current_for(table, rule), rows.where(is_late), rule, F.lit(just_after), batch_time)
-        if not late.where(F.col("effective_from") == just_after).isEmpty():
-            table.write(late, merged_at=time_text(just_after))
+        touched, current = _touched(table, rows.where(is_late), rule)
+        late = merge_late(current, rows.where(is_late), rule, F.lit(just_after), batch_time, table.layout().buckets)
+        if not late.where("is_news").isEmpty():
+            table.commit(table.stage(late.drop("is_news"), buckets=touched), merged_at=time_text(just_after))
         rows = rows.where(~is_late)
     if time_text(latest) > last:
         table.commit(stage_merge(table, rows, rule, F.col(batch_time)), merged_at=time_text(latest))
@@ -76,10 +86,21 @@ def merge_arrivals(table: HistoryTable, rows: DataFrame, rule: MergeRule, arrive
     if last:
         at = F.when(at >= datetime.fromisoformat(last), at).otherwise(_just_after(last))
     latest = {"latest_start": F.unix_micros(F.max("effective_from"))}
-    staged = table.stage(merge_late(_current_for(table, rule), rows, rule, at), counts=latest)
+    touched, current = _touched(table, rows, rule)
+    merged = merge_late(current, rows, rule, at, buckets=table.layout().buckets)
+    staged = table.stage(merged.drop("is_news"), counts=latest, buckets=touched)
     table.commit(staged, merged_at=max(last, time_text(staged.counts["latest_start"] or 0)))
 
 
+def look_up(store: Store, resource: Resource, ids: Iterable[str], *, all_versions: bool = False) -> DataFrame:
+    """The current version, or `all_versions`, of the records with exactly these ids, with their documents.
+
+    Only the files of these ids' buckets are opened, and being sorted by id, most of their row groups are skipped.
+    """
+    table = store.history(resource)
+    return (table.read() if all_versions else table.current()).where(F.col("resource_id").isin(set(ids)))
+
+
 def repair_history(table: HistoryTable, rule: MergeRule) -> None:
     """Replace a stored history, and its current table, by the repaired one. If the write fails, both stay."""
     table.replace(repair(table.read(), rule))
@@ -97,9 +118,8 @@ def refresh_silver(store: Store, at: datetime, find_table: TableFinder | None =
         if bronze is None:
             return None
         history = store.history(resource)
-        waiting = [] if find_table else pending(store.bronze(resource), history, resource.name)
-        covered = [asdict(batch) for _, batches in waiting for batch in batches]
-        merge_into(history, clean(bronze.drop(*POSITION_TYPES)), by_hash(resource), at, batches=covered)
+        covered = batch_notes(history, [] if find_table else backlog(store.bronze(resource), history, resource.name))
+        merge_into(history, clean(bronze.drop(*BRONZE_ONLY_COLUMNS)), by_hash(resource), at, **covered)
         return resource
 
     return [resource for resource in in_parallel(store.spark, refresh, store.resources) if resource]
@@ -116,19 +136,19 @@ def merge_new_batches(
 ) -> list[Batch]:
     """Merge the resource's batches that are in Bronze but not yet in its history. Returns them.
 
-    Only those batches and the current table are read. Each batch is merged at its batch time, or
-    at the `merge_time` that a late batch gets.
-    Batches to `hold_back` are left for a later call.
+    Only those batches and the current records in their buckets are read. Each batch is merged at its batch
+    time, or at the `merge_time` that a late batch gets. Batches to `hold_back` are left for a later call.
     """
     bronze, history = store.bronze(resource), store.history(resource)
-    merged = []
-    for write, batches in pending(bronze, history, resource.name):
+    waiting, merged = pending(bronze, history, resource.name), []
+    offered = [batch for _, batches in waiting for batch in batches]
+    for write, batches in waiting:
         due = [batch for batch in batches if batch not in hold_back]
         for chunk in _chunks(_with_merge_times(due, history), batches_per_write):
             delivered = sum(batch.bronze["rows"] for batch in chunk)
             if delivered:
                 times = {batch.run_id: batch.merged_at for batch in chunk}
-                rows = bronze.read_writes([write]).where(F.col("run_id").isin(*times)).drop(*POSITION_TYPES)
+                rows = bronze.read_writes([write]).where(F.col("run_id").isin(*times)).drop(*BRONZE_ONLY_COLUMNS)
                 rows = strip_text(require_id(rows), keep=("resource_id", "raw_json", "run_id"))
                 at = time_of_run(times) if len(chunk) > 1 else datetime.fromisoformat(chunk[0].merged_at)
                 staged = stage_merge(history, rows, rule_of(resource), at, delivered, _version_counters(chunk))
@@ -136,7 +156,7 @@ def merge_new_batches(
                 staged = history.stage(None)
             chunk = _with_version_counts(chunk, history, staged)
             await_turn()
-            commit_batches(history, staged, chunk, merged_at=chunk[-1].merged_at)
+            commit_batches(history, staged, chunk, offered, merged_at=chunk[-1].merged_at)
             merged += chunk
     return merged
 
@@ -156,17 +176,14 @@ def stage_merge(
 ) -> Write:
     """Write the result of a merge without committing it. Roughly knowing the number of rows helps to plan it.
 
+    No stored version is shuffled, and buckets that can hold none of the rows' records are neither read nor written.
     Stored documents are not written again. They are read only if the rule compares them, for the rows' records.
     """
-    if not table.exists():
-        merged = merge(None, rows, rule, at)
-    elif _compares_documents(rule):
-        touched, others = split_by_keys(table.outline(), rows, rule.key)
-        merged = union_all([others, merge(table.with_documents(touched, few=True), rows, rule, at)])
-    else:
-        sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * table.sizes()[0]
-        merged = merge(table.outline(), rows, rule, at, sparse=sparse)
-    return table.stage(merged, counts=counts)
+    touched, current = _touched(table, rows, rule)
+    layout = table.layout()
+    sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * layout.current
+    merged = merge(current if layout.buckets else None, rows, rule, at, sparse=sparse, buckets=layout.buckets)
+    return table.stage(merged, counts=counts, buckets=touched)
 
 
 def merge_time(table: HistoryTable, batch_time: str) -> str:
@@ -174,12 +191,12 @@ def merge_time(table: HistoryTable, batch_time: str) -> str:
     return _not_before(_last_merge_time(table), batch_time)
 
 
-def _compares_documents(rule: MergeRule) -> bool:
-    return any(name in rule.compare for name in DOCUMENT_COLUMNS)
-
-
-def _current_for(table: HistoryTable, rule: MergeRule) -> DataFrame:
-    return table.with_documents(table.outline(), few=True) if _compares_documents(rule) else table.outline()
+def _touched(table: HistoryTable, rows: DataFrame, rule: MergeRule) -> tuple[list[int] | None, DataFrame]:
+    """The buckets that the rows concern, and the current versions in them."""
+    if list(rule.key) != table.key:
+        raise ValueError(f"{table.path} is kept by {', '.join(table.key)}, not by {', '.join(rule.key)}")
+    buckets, compares_documents = table.buckets_of(rows), any(name in rule.compare for name in DOCUMENT_COLUMNS)
+    return buckets, table.current_in(buckets, rows if compares_documents else None)
 
 
 def _last_merge_time(table: HistoryTable) -> str:

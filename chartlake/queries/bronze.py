@@ -10,15 +10,30 @@ from chartlake.operators.frames import union_all
 from chartlake.operators.pages import entries
 from chartlake.operators.records import within_lookback
 from chartlake.plans.bronze import append_all_bronze
+from chartlake.plans.field_rules import publish_rules
 from chartlake.plans.raw import land_pages
 from chartlake.queries import inputs
 from chartlake.reports import labs
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, VERSION_FIELDS, Resource
 from chartlake.schemas import POSITION_TYPES
 from chartlake.sources.searches import DEFAULT_LOOKBACK_DAYS
-from chartlake.sources.store import scratch_store
+from chartlake.sources.store import scratch_database, scratch_store
 from chartlake.sources.tables import read_table
 
+OBSERVATION_FIELDS = """
+    WITH documents AS (
+        SELECT resource_id, extraction_timestamp, value, fhir_document(raw_json) AS document FROM bronze_observation
+    ), coded AS (
+        SELECT *, fhir_concept(document:code) AS concept, fhir_concept(document:category[0]) AS category FROM documents
+    )
+    SELECT resource_id, extraction_timestamp, fhir_number(value) AS value_num,
+        concept.system AS code_system, concept.code, concept.display AS code_display, category.code AS category_code,
+        fhir_reference_id(fhir_text(document:subject.reference)) AS patient_id,
+        fhir_reference_id(fhir_text(document:encounter.reference)) AS encounter_id,
+        fhir_reference_id(fhir_text(document:device.reference)) AS device_id
+    FROM coded
+"""
+
 
 def flatten_patient(spark: SparkSession, folder: str) -> DataFrame:
     """The Patient documents of the landed pages as flat rows, by their first name, telecom and address."""
@@ -84,6 +99,17 @@ def observation_components(spark: SparkSession, folder: str) -> DataFrame:
     return labs.components(inputs.current_documents(spark, folder, OBSERVATION))
 
 
+def sql_field_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the field rules beside Bronze; return what another session reads with them in plain SQL."""
+    store = scratch_store(spark, resources=[OBSERVATION], database=scratch_database())
+    store.bronze(OBSERVATION).write(inputs.bronze(spark, folder, OBSERVATION))
+    store.publish_layers()
+    publish_rules(spark, store.database)
+    analyst = spark.newSession()
+    analyst.catalog.setCurrentDatabase(store.database)
+    return analyst.sql(OBSERVATION_FIELDS)
+
+
 def _flattened(spark: SparkSession, folder: str, resource: Resource) -> DataFrame:
     pages = inputs.pages(spark, folder).where(F.col("resource") == resource.name)
     return flatten(entries(pages), resource.fields).select("run_id", *POSITION_TYPES, *resource.flat_columns)

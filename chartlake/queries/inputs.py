@@ -13,6 +13,7 @@ from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESO
 from chartlake.session import in_parallel
 from chartlake.sources.store import Store, scratch_store
 from chartlake.sources.tables import read_table
+from chartlake.sources.windows import Period
 
 # Results hold no clock values: every query that needs a time takes it as an argument with one of these defaults.
 LOOKBACK_RUN_TIME = datetime(2025, 3, 12, 0, 10, tzinfo=UTC)
@@ -21,6 +22,7 @@ SILVER_TIME = datetime(2025, 3, 13, tzinfo=UTC)
 DAILY_RUN_TIME = datetime(2025, 3, 15, 1, tzinfo=UTC)
 SEARCH_DATE = date(2025, 3, 16)
 SEARCH_RUN_TIME = datetime(2025, 3, 16, 1, tzinfo=UTC)
+PAST_PERIOD = Period(date(2025, 3, 3), date(2025, 3, 17), search_date=date(2025, 3, 17))
 PAST_TIME = datetime(2024, 7, 1, 0, 30, tzinfo=UTC)
 
 

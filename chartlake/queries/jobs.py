@@ -1,15 +1,16 @@
 """The jobs, each run into a scratch store and reported from what it wrote."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import constant_rows, union_labelled
-from chartlake.operators.records import record_ids, require_id
-from chartlake.plans import audit, gold, runs
+from chartlake.operators.frames import constant_rows, union_all, union_labelled
+from chartlake.operators.history import adopt, by_hash
+from chartlake.operators.records import current_values, record_ids, require_id
+from chartlake.plans import audit, gold, runs, upkeep
 from chartlake.plans.bronze import append_all_bronze
+from chartlake.plans.catch_up import load_period
 from chartlake.plans.ingest import SearchesFailed, ingest
 from chartlake.plans.raw import land_pages
 from chartlake.plans.silver import merge_all_new_batches, refresh_silver
@@ -20,9 +21,10 @@ from chartlake.schemas import VALIDITY_COLUMNS, VERSION_TYPES
 from chartlake.session import scratch_path
 from chartlake.sources.recorded import RecordedSource
 from chartlake.sources.searches import SearchPlan
-from chartlake.sources.store import Store, scratch_store
+from chartlake.sources.store import Store, scratch_database, scratch_store
 from chartlake.sources.stored import ReplacedTable
 from chartlake.sources.tables import folder_tables, read_table
+from chartlake.sources.windows import Period
 
 # A resource that exists only as settings: observations, stored under another name and with other columns.
 MEASUREMENT_SETTINGS = {
@@ -86,6 +88,23 @@ def failed_fetch_recovery(spark: SparkSession, folder: str, at: datetime = input
     return constant_rows(spark, states, f"run_no int, resource string, run_status string, {counts}")
 
 
+def source_backfill(spark: SparkSession, folder: str, period: Period = inputs.PAST_PERIOD) -> DataFrame:
+    """Load a past period in daily windows, then the missing ones with more attempts; return each window's fate."""
+    store, source = scratch_store(spark), RecordedSource(read_table(spark, folder, "window_responses"))
+    endpoints, parameters = (read_table(spark, folder, name) for name in ("source_endpoints", "search_params"))
+    first, second = (load_period(store, source, endpoints, period, parameters, attempts) for attempts in (3, 5))
+    window = ["slice_no", "resource", "window_date"]
+    return second.join(first.selectExpr(*window, "wait_seconds AS waited_before"), window).selectExpr(
+        *window,
+        "first_url",
+        "CASE outcome WHEN 'present' THEN 1 WHEN 'loaded' THEN 2 END AS loaded_in_run",
+        "pending_url",
+        "pages",
+        "bronze_rows",
+        "bigint(waited_before + wait_seconds) AS wait_seconds",
+    )
+
+
 def configured_resource_load(spark: SparkSession, folder: str, search_date: date = inputs.SEARCH_DATE) -> DataFrame:
     """Load a resource that is declared by settings alone; return its current table with each record's Bronze rows."""
     resource = Resource.from_settings(**MEASUREMENT_SETTINGS)
@@ -98,7 +117,7 @@ def configured_resource_load(spark: SparkSession, folder: str, search_date: date
 
 def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all layers in a new database, over an older encounter table; list them as another session sees them."""
-    store = Store(spark, scratch_path(spark, "store"), database=f"chartlake_{uuid.uuid4().hex[:12]}")
+    store = scratch_store(spark, database=scratch_database())
     snapshot = ReplacedTable(spark, f"{store.root}/imported/encounter_snapshot")
     snapshot.write(read_table(spark, folder, "encounter_snapshot"))
     store.register(ENCOUNTER.current_table, snapshot)
@@ -141,6 +160,25 @@ def gold_publish(spark: SparkSession, folder: str, at: datetime = inputs.SILVER_
     return gold.list_gold(store)
 
 
+def gold_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and analyse Gold from the first batches, then from all; return the statistics another session sees."""
+    store, reader = scratch_store(spark, database=scratch_database()), upkeep.reporting_session(spark)
+    everything = inputs.all_bronze(spark, folder)
+    first_batches = {
+        resource: rows.where(F.col("extraction_timestamp") == rows.agg(F.min("extraction_timestamp")).scalar())
+        for resource, rows in everything.items()
+    }
+
+    def published(number: int, bronze: dict[Resource, DataFrame]) -> DataFrame:
+        current = {resource: current_values(rows, resource.flat_columns) for resource, rows in bronze.items()}
+        patients = current[PATIENT].withColumn("version_hash", by_hash(PATIENT).version_hash)
+        gold.publish_gold(store, current | {PATIENT: adopt(patients, inputs.SILVER_TIME)})
+        upkeep.analyze_gold(store)
+        return upkeep.recorded_statistics(reader, store.database).select(F.lit(number).alias("publish_no"), "*")
+
+    return union_all([published(1, first_batches), published(2, everything)])
+
+
 def metadata_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Store the run log as a table ranked newest first, and the patient history's version counts."""
     store = scratch_store(spark)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chartlake.functions import hashing
 from chartlake.functions.times import utc_date, utc_midnight
 from chartlake.operators import history
-from chartlake.operators.frames import lookup
+from chartlake.operators.frames import lookup, union_labelled
 from chartlake.operators.records import clean
-from chartlake.plans.silver import backfill, import_history, merge_arrivals, merge_into, repair_history
+from chartlake.plans.silver import backfill, import_history, look_up, merge_arrivals, merge_into, repair_history
 from chartlake.queries import inputs
 from chartlake.reports.encounters import with_patient_at_start
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, VERSION_FIELDS
@@ -80,6 +80,22 @@ def scd2_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return table.versions().select(*OBSERVATION.flat_columns, *VALIDITY_COLUMNS)
 
 
+def keyed_silver_store(spark: SparkSession, folder: str, records: int = 10, min_buckets: int = 32) -> DataFrame:
+    """Merge the last observation batch into the stored history of the others; fetch the most delivered ids from it."""
+    store, rule = scratch_store(spark, min_buckets=min_buckets), history.by_columns(OBSERVATION)
+    rows = clean(inputs.bronze(spark, folder, OBSERVATION))
+    batch = F.unix_micros("extraction_timestamp")
+    is_last = batch == F.lit(rows.agg(F.max(batch)).first()[0])
+    for batches in (~is_last, is_last):
+        backfill(store.history(OBSERVATION), rows.where(batches), rule)
+
+    busiest = rows.groupBy("resource_id").count().orderBy(F.desc("count"), "resource_id").take(records)
+    ids = ["no-such-id", *(row.resource_id for row in busiest)]
+    columns = ("resource_id", *VERSION_FIELDS, "status", "patient_id", "value", "raw_json", *VALIDITY_COLUMNS)
+    found = {name: look_up(store, OBSERVATION, ids, all_versions=name == "history") for name in ("current", "history")}
+    return union_labelled(found, "read_from").select("read_from", *columns)
+
+
 def late_batch_merge(spark: SparkSession, folder: str, first_run: datetime = inputs.MID_PERIOD) -> DataFrame:
     """The observation history if the batches of odd days arrive 84 hours late, merged in two runs.
 

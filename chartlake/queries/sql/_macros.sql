@@ -148,3 +148,19 @@ SELECT *, step = max(step) OVER (PARTITION BY resource, resource_id) AS is_last
 -- name: history
 -- The versions that remain after all merges.
 SELECT resource, resource_id, unnest(versions, max_depth := 2) FROM (@merges($1, $2, $3)) WHERE is_last
+
+-- name: answers
+-- The first good answer to each URL in the table $1, within $2 attempts.
+SELECT request_url AS api_url, attempt, format, coalesce(json_array_length(bundle, '$.entry'), 0)::INT AS entry_count,
+    len(list_filter(json_extract(bundle, '$.entry[*]'), lambda entry: if(
+        len(json_keys(entry, '$.resource')) > 0, @scalar(entry, '$.resource.id'), @scalar(entry, '$.id')
+    ) <> '')) AS kept,
+    @next_url(bundle) AS next_url
+FROM (
+    SELECT *, if(content_type ILIKE '%xml%', 'xml', 'json') AS format,
+        if(format = 'json', @object(body), NULL) AS bundle
+    FROM $1
+    WHERE attempt BETWEEN 1 AND $2 AND http_status < 400
+)
+WHERE format = 'xml' OR bundle IS NOT NULL
+QUALIFY attempt = min(attempt) OVER (PARTITION BY request_url)

@@ -263,19 +263,7 @@ FROM (
 )
 
 -- name: answers
-SELECT request_url AS api_url, attempt, format, coalesce(json_array_length(bundle, '$.entry'), 0)::INT AS entry_count,
-    len(list_filter(json_extract(bundle, '$.entry[*]'), lambda entry: if(
-        len(json_keys(entry, '$.resource')) > 0, @scalar(entry, '$.resource.id'), @scalar(entry, '$.id')
-    ) <> '')) AS kept,
-    @next_url(bundle) AS next_url
-FROM (
-    SELECT *, if(content_type ILIKE '%xml%', 'xml', 'json') AS format,
-        if(format = 'json', @object(body), NULL) AS bundle
-    FROM api_responses
-    WHERE attempt BETWEEN 1 AND 3 AND http_status < 400
-)
-WHERE format = 'xml' OR bundle IS NOT NULL
-QUALIFY attempt = min(attempt) OVER (PARTITION BY request_url)
+@answers(api_responses, 3)
 
 -- name: requests
 WITH RECURSIVE reached AS (

@@ -27,9 +27,15 @@ VERSION_TYPES = {
     "is_current": "boolean",
 }
 VALIDITY_COLUMNS = ("effective_from", "effective_to", "is_current")
+
+# The update instant that compacted Bronze stores, and the latest extraction that brought a current version.
+UPDATED_AT, CONFIRMED_AT = "updated_at", "confirmed_at"
+
+BRONZE_ONLY_COLUMNS = (*POSITION_TYPES, UPDATED_AT)
 BOOKKEEPING_COLUMNS = ("raw_json", *LINEAGE_TYPES, *POSITION_TYPES, *VERSION_TYPES)
 
 ENDPOINTS = "slice_no bigint, base_url string, page_size int, lookback_days int"
+SEARCH_PARAMETERS = "slice_no bigint, resource string, param_name string, param_value string"
 RESPONSES = "request_url string, attempt int, responded_at timestamp, http_status int, content_type string, body string"
 PAGES = (
     "resource string, run_id string, slice_no bigint, page_no int, api_url string, "
@@ -49,6 +55,8 @@ def record_schema(resource: Resource, **more_types: str) -> str:
 INPUT_TABLES = {
     "source_endpoints": ENDPOINTS,
     "api_responses": RESPONSES,
+    "search_params": SEARCH_PARAMETERS,
+    "window_responses": RESPONSES,
     "raw_pages": PAGES,
     "ingestion_log": LOG_LINES,
     "patient_history": record_schema(PATIENT, **VERSION_TYPES),

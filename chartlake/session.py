@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Versions and their documents lie in the same buckets, though these do not cover all of the join key.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A task writes to only a few folders, so it can keep a file open in each instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -37,6 +39,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings, for a step that must not change the caller's."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in settings.items():
+        session.conf.set(*setting)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -2,81 +2,119 @@
 
     patient/2025/03/13/bundle_20250313T001000Z_s7_p0000.json
 
-A JSON file wraps the page's body, unchanged, with its URL and times. An XML file is the bare body.
+A JSON file wraps the page's body, unchanged, with its URL and times. An XML file is the bare body,
+or a line break if that is empty, because Spark does not see empty files.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartlake.functions.times import JSON_TIMES, instant
-from chartlake.operators.frames import constant_rows, total
+from chartlake.functions.text import non_empty
+from chartlake.functions.times import JSON_TIMES, instant, utc_date, utc_midnight
+from chartlake.operators.frames import constant_rows, no_rows, union_all
 from chartlake.operators.pages import distinct_pages, landing_folders, with_outline
 from chartlake.resources import RESOURCES, Resource
-from chartlake.schemas import PAGES
+from chartlake.schemas import PAGE_COLUMNS, PAGES
+from chartlake.sources import catalog, named_files
 from chartlake.sources.files import Folder
 
+cloudpickle.register_pickle_by_value(named_files)
+
 ENVELOPE = "api_url string, api_call_timestamp string, saved_timestamp string, bundle string"
 
 # Resource folder, run, endpoint and page number. An archive of a single endpoint may leave that out.
-_FILE_PATH = r"([^/]+)/\d+/\d+/\d+/bundle_([^/]*?)(?:_s(-?\d+))?_p(-?\d+)\.json$"
+_FILE_PATH = r"([^/]+)/\d+/\d+/\d+/bundle_([^/]*?)(?:_s(-?\d+))?_p(-?\d+)\.\w+$"
 
 
 def write_archive(pages: DataFrame, root: str) -> int:
     """Give each distinct readable or XML page its file, unless it has one. Returns the number of pages.
 
-    Tasks write the files themselves, because Spark's writers choose their own file names. A file gets
-    its name only once it is complete, so a repeated task or job does no harm.
+    No file appears before all are written. If the write fails, the error is raised and the archive is as it was.
     """
-    root_uri = Folder(pages.sparkSession, root).uri().replace("s3a://", "s3://", 1)
+    spark, written = pages.sparkSession, Observation()
     header = F.to_json(F.struct("api_url", "api_call_timestamp", "saved_timestamp"), {**JSON_TIMES, "pretty": "true"})
     wrapped = F.concat(F.regexp_replace(header, r"\s*\}\z", ""), F.lit(',\n  "bundle" : '), "body", F.lit("\n}\n"))
     name = F.format_string("bundle_%s_s%d_p%04d.%s", F.url_encode("run_id"), "slice_no", "page_no", "format")
     files = with_outline(distinct_pages(pages)).where("readable OR format = 'xml'").select(
         F.concat_ws("/", *landing_folders().values()).alias("folder"),
         name.alias("name"),
-        F.when(F.col("readable"), wrapped).otherwise(F.col("body")).cast("binary").alias("content"),
+        F.coalesce(F.when(F.col("readable"), wrapped), non_empty("body"), F.lit("\n")).cast("binary").alias("content"),
     )
-
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for folder in batch["folder"].unique():
-                system.create_dir(f"{base}/{folder}")
-            for folder, file_name, content in zip(*batch.columns):
-                target, draft = f"{base}/{folder}/{file_name}", f"{base}/{folder}/.{uuid.uuid4().hex}"
-                if system.get_file_info(target).type == FileType.NotFound:
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(content.as_py() or b"")
-                    system.move(draft, target)
-            yield pa.record_batch({"pages": [batch.num_rows]})
-
-    return files.mapInArrow(write_files, "pages bigint").agg(total("pages")).first()[0]
+    spark.dataSource.register(named_files.NamedFiles)
+    writer = files.observe(written, F.count("*").alias("pages")).write.format(named_files.NamedFiles.name())
+    writer.save(Folder(spark, root).uri().replace("s3a://", "s3://", 1), mode="append")
+    return written.get["pages"]
 
 
 def read_archive(spark: SparkSession, root: str, resources: Iterable[Resource] = RESOURCES) -> DataFrame:
-    """The JSON pages of an archive, as a table of pages. XML files hold no entries and are skipped.
+    """All JSON pages of an archive, for a replay. XML files hold no entries and are skipped.
 
     A damaged file gives an unreadable page, dated by the file system.
     """
     if not Folder(spark, root).exists():
         return constant_rows(spark, [], PAGES)
     files = spark.read.schema(ENVELOPE).json(root, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    folder, run, endpoint, page = (F.regexp_extract("_metadata.file_path", _FILE_PATH, group) for group in (1, 2, 3, 4))
-    names = (F.when(folder == resource.name.lower(), resource.name) for resource in resources)
-    return files.select(
-        F.coalesce(*names, folder).alias("resource"),
+    names = (F.when(_in_path(1) == resource.name.lower(), resource.name) for resource in resources)
+    columns = {"resource": F.coalesce(*names, _in_path(1)), **_json_page(F.col("_metadata.file_modification_time"))}
+    return files.withColumns(columns).select(*PAGE_COLUMNS)
+
+
+def archive_table(
+    spark: SparkSession, root: str, resources: Iterable[Resource] = RESOURCES, database: str | None = None
+) -> DataFrame:
+    """The archived pages of these resources as one table, with the `save_date` of each.
+
+    The day folders become partitions in the catalog, so a condition on `resource` and `save_date` lists and opens
+    only those that match. An XML file, or a damaged one, has no URL. It counts as saved when the file was written
+    or, if that was on another day than its folder's, at the start of that day.
+    """
+    archive = Folder(spark, root)
+    partitions = {
+        f"{resource.name.lower()}/{day}": {"resource": resource.name, "save_date": day.replace("/", "-")}
+        for resource in resources
+        for day in archive.days(resource.name.lower())
+    }
+    if not partitions:
+        return no_rows(spark, StructType.fromDDL(f"{PAGES}, save_date date"))
+
+    def files(suffix: str, reader: str) -> DataFrame:
+        definition = f"{reader} PARTITIONED BY (resource string, save_date date)"
+        name = catalog.external_table(spark, database, unquote(archive.uri()), definition, partitions)
+        # A folder may have gained files since this session last listed it.
+        spark.catalog.refreshTable(name)
+        return spark.table(name).where(F.col("_metadata.file_name").endswith(suffix))
+
+    written_at = F.col("_metadata.file_modification_time")
+    file_time = F.when(utc_date(written_at) == F.col("save_date"), written_at).otherwise(utc_midnight("save_date"))
+    xml_page = {**_page_key(), "saved_timestamp": file_time, "format": F.lit("xml")}
+    json_pages = files(".json", f"({ENVELOPE}) USING json OPTIONS (multiLine true)").withColumns(_json_page(file_time))
+    xml_pages = files(".xml", "(body string) USING text OPTIONS (wholetext true)").withColumns(xml_page)
+    return union_all([json_pages, xml_pages]).select(*PAGE_COLUMNS, "save_date")
+
+
+def _json_page(file_time: Column) -> dict[str, Column]:
+    return {
+        **_page_key(),
+        "api_call_timestamp": instant("api_call_timestamp"),
+        "saved_timestamp": F.coalesce(instant("saved_timestamp"), file_time),
+        "format": F.lit("json"),
+        "body": F.col("bundle"),
+    }
+
+
+def _page_key() -> dict[str, Column]:
+    return {
         # Spark reports the path as a URI, which encodes the encoded run id once more.
-        F.url_decode(F.replace(run, F.lit("%25"), F.lit("%"))).alias("run_id"),
-        F.zeroifnull(endpoint.try_cast("bigint")).alias("slice_no"),
-        page.try_cast("int").alias("page_no"),
-        "api_url",
-        instant("api_call_timestamp").alias("api_call_timestamp"),
-        F.coalesce(instant("saved_timestamp"), "_metadata.file_modification_time").alias("saved_timestamp"),
-        F.lit("json").alias("format"),
-        F.col("bundle").alias("body"),
-    )
+        "run_id": F.url_decode(F.replace(_in_path(2), F.lit("%25"), F.lit("%"))),
+        "slice_no": F.zeroifnull(_in_path(3).try_cast("bigint")),
+        "page_no": _in_path(4).try_cast("int"),
+    }
+
+
+def _in_path(group: int) -> Column:
+    return F.regexp_extract("_metadata.file_path", _FILE_PATH, group)

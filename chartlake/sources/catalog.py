@@ -2,94 +2,120 @@
 
 A table that is replaced as a whole is an external table on its latest folder. Bronze and Silver tables are
 spread over many folders, so each is a view. It reads an external table in the database `<database>_files`
-whose partitions are the committed folders. Nothing here writes or removes a data file.
+whose partitions are the committed folders. A store without a database keeps those in `chartlake_files`.
+Only external tables are ever dropped, so nothing here removes a data file.
 """
 
+import re
+import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from chartlake.sources.stored import (
-    DOCUMENT_COLUMNS,
-    DOCUMENT_KEY,
-    AppendTable,
-    HistoryTable,
-    ReplacedTable,
-    StoredTable,
-)
+from chartlake.functions.text import quoted, sql_text
+from chartlake.session import scratch_path
+from chartlake.sources.stored import AppendTable, ReplacedTable, StoredTable
+
+_DEFAULT_DATABASE = "chartlake"
 
 
 def publish_replaced(database: str, name: str, table: ReplacedTable) -> None:
-    """Point a name at the rows and the columns of the table's latest write."""
-    spark, schema = table.spark, table.stored_schema()
-    name = _qualified(spark, database, name)
-    if _kind(spark, name) == "EXTERNAL" and spark.table(name).schema.simpleString() == schema.simpleString():
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(table.location())}")
-    else:
+    """Point a name at the rows and the columns of the table's latest write. Statistics of earlier ones are dropped."""
+    spark, schema, location = table.spark, table.stored_schema(), table.location()
+    name = qualified(spark, database, name)
+    if _kind(spark, name) != "EXTERNAL" or spark.table(name).schema.simpleString() != schema.simpleString():
         _release(spark, name)
-        spark.catalog.createTable(name, table.location(), "parquet", schema)
+        spark.catalog.createTable(name, location, "parquet", schema)
+    elif description(spark, name)["Location"].replace(":///", ":/") != location.replace(":///", ":/"):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
 
 
 def publish_appended(database: str, name: str, table: AppendTable) -> None:
-    """Let a name stand for all committed writes of the table."""
-    columns = ", ".join(f"`{column}`" for column in table.stored_schema().names)
-    _define_view(table.spark, database, name, f"SELECT {columns} FROM {_files(database, name, table, table.folders())}")
-
-
-def publish_history(database: str, history_name: str, current_name: str, table: HistoryTable) -> None:
-    """Let two names stand for all versions and for the current ones, each with its document."""
-    current, closed, documents = (table.folders(part) for part in ("current", "closed", "documents"))
-    files = _files(database, history_name, table, current + closed + documents)
-    names = [name for name in table.stored_schema().names if name not in ("part", DOCUMENT_KEY)]
-    bulky = [name for name in DOCUMENT_COLUMNS if name in names and documents]
-    columns = ", ".join(f"{'documents' if name in bulky else 'versions'}.`{name}`" for name in names)
-    source = f"{files} AS versions"
-    if bulky:
-        firsts = ", ".join(f"first({name}) AS {name}" for name in bulky)
-        stored = f"SELECT {DOCUMENT_KEY}, {firsts} FROM {files} WHERE part = 'documents' GROUP BY {DOCUMENT_KEY}"
-        source += f" LEFT JOIN ({stored}) AS documents USING ({DOCUMENT_KEY})"
-    for name, parts in ((history_name, (current, closed)), (current_name, (current,))):
-        wanted = " OR ".join(_covering(folders) for folders in parts if folders) or "false"
-        _define_view(table.spark, database, name, f"SELECT {columns} FROM {source} WHERE {wanted}")
-
-
-def _files(database: str, name: str, table: StoredTable, folders: Sequence[str]) -> str:
-    """SQL for a relation that has these folders of the table among its partitions."""
-    spark = table.spark
-    schema = StructType([column for column in table.stored_schema().toNullable() if column.name != "part"])
-    if not folders:
-        return f"(SELECT inline(CAST(array() AS array<struct<{schema.toDDL()}>>)))"
-    # Sessions cache a table's columns and place. Other ones get another table, so no session reads a stale one.
-    files = _qualified(spark, f"{database}_files", f"{name}_{zlib.crc32((table.uri() + schema.json()).encode()):08x}")
-    levels = ", ".join(f"{level} string" for level in _levels(folders[0]))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}) USING parquet"
-        f" PARTITIONED BY ({levels}) LOCATION {_quoted(table.uri())}"
-    )
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
-    new = [_levels(folder) for folder in folders if folder not in known]
-    specs = (", ".join(f"{level} = '{value}'" for level, value in folder.items()) for folder in new)
-    if new:
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(f'PARTITION ({spec})' for spec in specs)}")
-    return files
+    """Let a name stand for all committed rows of the table."""
+    columns, rows = ", ".join(map(quoted, table.columns())), folder_relation(database, table, table.folders())
+    define_view(table.spark, database, name, f"SELECT {columns} FROM {rows}")
 
 
-def _levels(folder: str) -> dict[str, str]:
-    return dict(level.split("=") for level in folder.split("/"))
+def define_view(spark: SparkSession, database: str, name: str, statement: str) -> None:
+    name = qualified(spark, database, name)
+    if _kind(spark, name) != "VIEW":
+        _release(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
-def _covering(folders: Sequence[str]) -> str:
-    first, last = _levels(folders[0]), _levels(folders[-1])
-    return f"part = '{first['part']}' AND int(write) BETWEEN {int(first['write'])} AND {int(last['write'])}"
+def description(spark: SparkSession, name: str, column: str = "") -> dict[str, str]:
+    """What the catalog records about a table, or about one of its columns. No file is opened."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name} {column}").collect()}
 
 
-def _define_view(spark: SparkSession, database: str, name: str, statement: str) -> None:
-    name = _qualified(spark, database, name)
-    if _kind(spark, name) != "VIEW":
-        _release(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+def folder_relation(database: str | None, table: StoredTable, folders: Sequence[str], clustering: str = "") -> str:
+    """SQL for the rows in exactly these folders of a table, which become partitions of its external table."""
+    spark = table.spark
+    columns = StructType([column for column in table.stored_schema().toNullable() if column.name != "part"]).toDDL()
+    if not folders:
+        return f"(SELECT inline(CAST(array() AS array<struct<{columns}>>)))"
+    partitions = {folder: dict(level.split("=") for level in folder.split("/")) for folder in folders}
+    levels = list(partitions[folders[0]])
+    definition = f"({columns}) USING parquet PARTITIONED BY ({', '.join(f'{level} string' for level in levels)})"
+    files = external_table(spark, database, table.uri(), f"{definition} {clustering}", partitions)
+    wanted = ", ".join(f"'{'/'.join(values.values())}'" for values in partitions.values())
+    # A metastore can apply the bound itself, and need not hand over every partition that was ever added.
+    oldest = min(values["write"] for values in partitions.values())
+    return f"(SELECT * FROM {files} WHERE write >= '{oldest}' AND concat_ws('/', {', '.join(levels)}) IN ({wanted}))"
+
+
+def external_table(
+    spark: SparkSession, database: str | None, uri: str, definition: str, partitions: dict[str, dict[str, str]]
+) -> str:
+    """The name of an external table on `uri` that has these subfolders, with their values, among its partitions."""
+    # Sessions cache a table's columns and place. Other ones get another table, so no session reads a stale one.
+    stem = re.sub("[^a-z0-9]+", "_", uri.rpartition("/")[2].lower())[:64]
+    name = _working_name(spark, database, f"t_{stem}_{zlib.crc32((uri + definition).encode()):08x}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {sql_text(uri)}")
+    known = {unquote(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    additions = [
+        f"PARTITION ({', '.join(f'{level} = {sql_text(value)}' for level, value in values.items())})"
+        f" LOCATION {sql_text(f'{uri}/{folder}')}"
+        for folder, values in partitions.items()
+        if "/".join(map("=".join, values.items())) not in known
+    ]
+    if additions:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(additions)}")
+    return name
+
+
+def save_bucketed(spark: SparkSession, database: str | None, writer: DataFrameWriter, path: str) -> None:
+    """Spark writes buckets only into a table, so the files get an external one for as long as that takes."""
+    name = _working_name(spark, database, f"staged_{uuid.uuid4().hex}")
+    writer.saveAsTable(name, path=path)
+    spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def bucketed_scratch_table(rows: DataFrame, key: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """The rows, stored in the shared folder so that any number of joins on `key` neither shuffle nor move them."""
+    spark = rows.sparkSession
+    name = _working_name(spark, None, f"scratch_{uuid.uuid4().hex}")
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "table"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def qualified(spark: SparkSession, database: str, name: str) -> str:
+    """A name in a database, which is created if need be."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return f"{database}.{name}"
+
+
+def _working_name(spark: SparkSession, database: str | None, name: str) -> str:
+    return qualified(spark, f"{database or _DEFAULT_DATABASE}_files", name)
 
 
 def _release(spark: SparkSession, name: str) -> None:
@@ -103,12 +129,3 @@ def _release(spark: SparkSession, name: str) -> None:
 
 def _kind(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-
-
-def _qualified(spark: SparkSession, database: str, name: str) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    return f"{database}.{name}"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

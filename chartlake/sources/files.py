@@ -22,15 +22,27 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._root)
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries that are named `<prefix><number>`, in order."""
-        if not self.exists():
-            return []
-        # Printing the array as `{path,path}` takes one call into the JVM instead of three for each entry.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._root))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        listing = self._printed(self._system.listStatus(self._root)) if self.exists() else ""
         return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
+    def days(self, name: str) -> list[str]:
+        """The folders `YYYY/MM/DD` in a subfolder, in order. They themselves are not opened."""
+        matches = self._system.globStatus(self._child(f"{name}/[0-9]*/[0-9]*/[0-9]*"))
+        return sorted(re.findall(r"/(\d{4}/\d\d/\d\d)[,}]", self._printed(matches)))
+
+    def head(self, name: str, count: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -51,3 +63,8 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._root, name)
+
+    def _printed(self, statuses) -> str:
+        # Printing the array as `{path,path}` takes one call into the JVM instead of three for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)

@@ -1,6 +1,6 @@
 """Searches against live endpoints, made by the executors."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -14,14 +14,13 @@ from chartlake.operators.frames import lookup, union_all
 from chartlake.operators.pages import SINCE_PARAMETER
 from chartlake.session import as_scratch_table
 from chartlake.sources import paging
-from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls
+from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls, wait_seconds
 
 cloudpickle.register_pickle_by_value(paging)
 
-_REQUESTS = (
-    "slice_no bigint, resource string, time_slice int, page_no int, api_url string, state string, "
-    "requested_at timestamp, attempt int, format string, entry_count int, responded_at timestamp, "
-    "error string, body string"
+_REQUEST = (
+    "page_no int, api_url string, state string, requested_at timestamp, attempt int, format string, "
+    "entry_count int, responded_at timestamp, error string, body string"
 )
 
 
@@ -56,6 +55,12 @@ class LiveSource:
         requests = _number_across_slices(union_all(parts))
         return Scan(requests.drop("body"), requests.where("state = 'answered'"))
 
+    def follow(self, starts: DataFrame, key: Sequence[str], attempts: int) -> Scan:
+        persistent = replace(self, pager=replace(self.pager, attempts=attempts))
+        requests = persistent._fetch(starts.select(*key, "api_url"), None)
+        waited = requests.withColumn("wait_seconds", wait_seconds(attempts, self.pager.backoff_seconds))
+        return Scan(waited.drop("body"), requests.where("state = 'answered'"))
+
     def _starts(self, endpoints: DataFrame, plan: SearchPlan) -> DataFrame:
         """The first URL of each time slice, for a plan with one resource."""
         if plan.max_pages is not None or SINCE_PARAMETER in plan.parameters:
@@ -73,7 +78,8 @@ class LiveSource:
         return first_urls(endpoints.join(sizes, "slice_no"), plan, slices)
 
     def _fetch(self, starts: DataFrame, max_pages: int | None) -> DataFrame:
-        pager, arrow_schema = self.pager, to_arrow_schema(StructType.fromDDL(_REQUESTS))
+        schema = StructType([*starts.drop("api_url").schema.toNullable(), *StructType.fromDDL(_REQUEST)])
+        pager, arrow_schema = self.pager, to_arrow_schema(schema)
 
         def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -81,9 +87,9 @@ class LiveSource:
                     for request in pager.follow(start["api_url"], max_pages):
                         yield pa.RecordBatch.from_pylist([start | request], arrow_schema)
 
-        return self._ask(starts, follow, _REQUESTS)
+        return self._ask(starts, follow, schema)
 
-    def _ask(self, urls: DataFrame, request: Callable, schema: str) -> DataFrame:
+    def _ask(self, urls: DataFrame, request: Callable, schema: StructType | str) -> DataFrame:
         """Deal the URLs out evenly and store the answers, because asking again may give other ones."""
         urls = as_scratch_table(urls)
         tasks = self.max_tasks or max(urls.count(), 1)

@@ -3,15 +3,17 @@
 It imports nothing else from the package, so tasks can carry it and executors need no installation.
 """
 
+import http.client
 import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import count
+from urllib.parse import urlsplit, urlunsplit
 
-# How often a URL is tried in all.
-DEFAULT_ATTEMPTS = 3
+# How often a URL is tried in all, and the wait after the first failure.
+DEFAULT_ATTEMPTS, DEFAULT_BACKOFF_SECONDS = 3, 2
 
 # The search parameter that asks for the number of matches instead of the records.
 COUNT_ONLY = "_summary=count"
@@ -21,7 +23,7 @@ Transport = Callable[[str, str, float], tuple[str | None, str]]
 
 
 def http_get(url: str, accept: str, timeout_seconds: float) -> tuple[str | None, str]:
-    """The default transport. Next links come from the server, so only HTTP URLs are opened."""
+    """A request on a connection of its own. Next links come from the server, so only HTTP URLs are opened."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not an HTTP URL: {url}")
     request = urllib.request.Request(url, headers={"Accept": accept})
@@ -29,15 +31,60 @@ def http_get(url: str, accept: str, timeout_seconds: float) -> tuple[str | None,
         return reply.headers.get("Content-Type"), reply.read().decode(reply.headers.get_content_charset("utf-8"))
 
 
+class KeptConnection:
+    """The default transport. It stays connected to the server it asked last, which saves a handshake per page.
+
+    Redirects and proxies are left to `http_get`.
+    """
+
+    def __init__(self) -> None:
+        self._server: tuple | None = None
+        self._connection: http.client.HTTPConnection | None = None
+
+    def __call__(self, url: str, accept: str, timeout_seconds: float) -> tuple[str | None, str]:
+        scheme, host, path, query, _ = urlsplit(url)
+        kind = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}.get(scheme)
+        if kind is None or (scheme in urllib.request.getproxies() and not urllib.request.proxy_bypass(host)):
+            return http_get(url, accept, timeout_seconds)
+        is_kept = self._server == (scheme, host, timeout_seconds)
+        if not is_kept:
+            self.close()
+            self._server, self._connection = (scheme, host, timeout_seconds), kind(host, timeout=timeout_seconds)
+        try:
+            self._connection.request("GET", urlunsplit(("", "", path or "/", query, "")), headers={"Accept": accept})
+            reply = self._connection.getresponse()
+            body = reply.read()
+        except Exception as error:
+            self.close()
+            # A server may close an idle connection at any time. That is no failure of this request.
+            if is_kept and isinstance(error, ConnectionError):
+                return self(url, accept, timeout_seconds)
+            raise
+        if reply.status >= 400:
+            raise OSError(f"HTTP {reply.status} {reply.reason}")
+        if reply.status >= 300:
+            return http_get(url, accept, timeout_seconds)
+        return reply.headers.get("Content-Type"), body.decode(reply.headers.get_content_charset("utf-8"))
+
+    def close(self) -> None:
+        if self._connection:
+            self._connection.close()
+        self._server = self._connection = None
+
+    def __reduce__(self) -> tuple:
+        """Every task gets a connection of its own."""
+        return type(self), ()
+
+
 @dataclass(frozen=True)
 class Pager:
     """Follows next links. After any error it waits `backoff_seconds` times the attempts so far and tries again."""
 
     timeout_seconds: float = 120
     attempts: int = DEFAULT_ATTEMPTS
-    backoff_seconds: float = 2
+    backoff_seconds: float = DEFAULT_BACKOFF_SECONDS
     accept: str = "application/fhir+json"
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=KeptConnection)
     sleep: Callable[[float], None] = time.sleep
 
     def follow(self, url: str, max_pages: int | None = None) -> Iterator[dict]:

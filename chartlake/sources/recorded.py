@@ -1,6 +1,7 @@
 """Searches replayed from a table of recorded answers, such as a gateway's request log."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from chartlake.operators.frames import lookup
 from chartlake.operators.graphs import walk
 from chartlake.operators.pages import with_outline
 from chartlake.session import materialize
-from chartlake.sources.paging import DEFAULT_ATTEMPTS
-from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls
+from chartlake.sources.paging import DEFAULT_ATTEMPTS, DEFAULT_BACKOFF_SECONDS
+from chartlake.sources.searches import SEARCH_KEY, Scan, SearchPlan, first_urls, wait_seconds
 
 
 @dataclass(frozen=True)
@@ -19,24 +20,31 @@ class RecordedSource:
 
     A URL's answer is its first attempt, out of `attempts`, that has a status below 400 and is either
     XML by its content type or a well-formed JSON object. Next links are followed on a table of URLs
-    alone; bodies are joined back once, at the end.
+    alone; bodies are joined back once, at the end. Waits between attempts are counted, not slept.
     """
 
     responses: DataFrame
     attempts: int = DEFAULT_ATTEMPTS
 
     def scan(self, endpoints: DataFrame, plan: SearchPlan) -> Scan:
+        return self._walk(first_urls(endpoints, plan), SEARCH_KEY, plan.max_pages)
+
+    def follow(self, starts: DataFrame, key: Sequence[str], attempts: int) -> Scan:
+        requests, answers = replace(self, attempts=attempts)._walk(starts, key, None)
+        return Scan(requests.withColumn("wait_seconds", wait_seconds(attempts, DEFAULT_BACKOFF_SECONDS)), answers)
+
+    def _walk(self, starts: DataFrame, key: Sequence[str], max_pages: int | None) -> Scan:
         urls = materialize(self._answer_per_url())
-        starts = first_urls(endpoints, plan).withColumnRenamed("api_url", "node")
-        reached = walk(starts, urls.selectExpr("node", "answer.next_url AS successor"), SEARCH_KEY, plan.max_pages)
+        links = urls.selectExpr("node", "answer.next_url AS successor")
+        reached = walk(starts.withColumnRenamed("api_url", "node"), links, key, max_pages)
 
-        requested = F.lit(True) if plan.max_pages is None else F.col("step") < plan.max_pages
+        requested = F.lit(True) if max_pages is None else F.col("step") < max_pages
         state = F.when(~requested, "pending").when(F.col("answer").isNull(), "failed").otherwise("answered")
         only_if_requested = {name: F.when(requested, F.col(name)) for name in ("answer", "requested_at")}
         requests = materialize(
             lookup(reached, urls, ["node"], "left")
             .withColumns({"state": state, **only_if_requested})
-            .selectExpr(*SEARCH_KEY, "step AS page_no", "node AS api_url", "state", "requested_at", "answer.*")
+            .selectExpr(*key, "step AS page_no", "node AS api_url", "state", "requested_at", "answer.*")
             .drop("next_url")
         )
         bodies = self.responses.selectExpr("request_url AS api_url", "attempt", "body")

@@ -24,6 +24,7 @@ DEFAULT_PAGE_SIZE = 50
 DEFAULT_LOOKBACK_DAYS = 3
 
 SEARCH_KEY = ("slice_no", "resource")
+_SETTINGS = ("slice_no", "base_url", "page_size", "lookback_days")
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,12 @@ class SearchSource(Protocol):
     def scan(self, endpoints: DataFrame, plan: SearchPlan) -> Scan:
         """Run the plan's searches against every endpoint."""
 
+    def follow(self, starts: DataFrame, key: Sequence[str], attempts: int) -> Scan:
+        """Page through searches that do not affect each other, each from its `api_url` and named by `key`.
+
+        Every request also has `wait_seconds`, the time between its attempts.
+        """
+
 
 def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int | Column = 1) -> DataFrame:
     """One row per endpoint, resource and `time_slice`, with the `api_url` that the search starts from.
@@ -89,17 +96,31 @@ def first_urls(endpoints: DataFrame, plan: SearchPlan, time_slices: int | Column
     ]
     parameters = [F.concat(F.lit(f"{name}="), value) for name, value in generated if name not in plan.parameters]
     query = F.concat_ws("&", *parameters, F.lit(urlencode(plan.parameters, doseq=True) or None))
-    url = F.concat(F.expr("trim(TRAILING '/' FROM base_url)"), F.lit("/"), "search_path", F.lit("?"), query)
-    asked = (
-        F.struct(F.lit(each.name).alias("resource"), F.lit(each.search_path or each.name).alias("search_path"))
-        for each in plan.resources
-    )
+    sliced = endpoints.select(*_SETTINGS, F.lit(time_slices).cast("int").alias("slices"))
     return (
-        endpoints.withColumn("slices", F.lit(time_slices).cast("int"))
-        .select("slice_no", "base_url", "page_size", "lookback_days", "slices", F.inline(F.array(*asked)))
+        with_resources(sliced, plan.resources)
         .withColumn("time_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select(*SEARCH_KEY, "time_slice", url.alias("api_url"))
+        .select(*SEARCH_KEY, "time_slice", search_url(query).alias("api_url"))
+    )
+
+
+def with_resources(endpoints: DataFrame, resources: Sequence[Resource]) -> DataFrame:
+    """Each endpoint once for every `resource`, with the `search_path` under which that is asked for."""
+    asked = (
+        F.struct(F.lit(each.name).alias("resource"), F.lit(each.search_path or each.name).alias("search_path"))
+        for each in resources
     )
+    return endpoints.select("*", F.inline(F.array(*asked)))
+
+
+def search_url(query: Column) -> Column:
+    return F.concat(F.expr("trim(TRAILING '/' FROM base_url)"), F.lit("/"), "search_path", F.lit("?"), query)
+
+
+def wait_seconds(attempts: int, backoff_seconds: float) -> Column:
+    """A request's waits: `backoff_seconds` times n after its n-th failed attempt, and none after the last."""
+    made = F.coalesce("attempt", F.lit(attempts))
+    return made * (made - 1) / 2 * backoff_seconds
 
 
 def outcomes(requests: DataFrame) -> DataFrame:
@@ -119,7 +140,7 @@ def outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def failures(requests: DataFrame) -> DataFrame:
+def failures(requests: DataFrame, key: Sequence[str] = SEARCH_KEY) -> DataFrame:
     """One row per failed search, with the first URL that stayed unanswered, however many time slices failed."""
-    failed = requests.where("state = 'failed'").select(*SEARCH_KEY, "api_url", "page_no", "requested_at")
-    return newest(failed, SEARCH_KEY, [-F.col("page_no")])
+    failed = requests.where("state = 'failed'").select(*key, "api_url", "page_no", "requested_at")
+    return newest(failed, key, [-F.col("page_no")])

@@ -1,5 +1,6 @@
 """The store: every layer's tables under one root folder."""
 
+import uuid
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -9,7 +10,9 @@ from chartlake.resources import RESOURCES, Resource
 from chartlake.schemas import PAGES, POSITION_TYPES, VERSION_TYPES, record_schema
 from chartlake.session import scratch_path
 from chartlake.sources import catalog
-from chartlake.sources.stored import AppendTable, HistoryTable, ReplacedTable, StoredTable
+from chartlake.sources.deliveries import BronzeTable
+from chartlake.sources.histories import MIN_BUCKETS, HistoryTable
+from chartlake.sources.stored import AppendTable, ReplacedTable, StoredTable
 
 Table = TypeVar("Table", bound=StoredTable)
 
@@ -29,26 +32,35 @@ class Store:
 
     Published tables get their names in the catalog's `database`, where other sessions and reporting
     tools find them. Without one, the names last as long as this session.
+
+    A history gets as many buckets as its first load calls for. Raise `min_buckets` if that load is a small one.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, resources: Sequence[Resource] = RESOURCES, database: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        resources: Sequence[Resource] = RESOURCES,
+        database: str | None = None,
+        min_buckets: int = MIN_BUCKETS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.resources = tuple(resources)
         self.database = database
+        self.min_buckets = min_buckets
         self._tables: dict[str, StoredTable] = {}
 
     @property
     def raw(self) -> AppendTable:
         return self._open(AppendTable, "raw", _RAW)
 
-    def bronze(self, resource: Resource) -> AppendTable:
-        return self._open(AppendTable, f"bronze/{resource.bronze_table}", record_schema(resource, **POSITION_TYPES))
+    def bronze(self, resource: Resource) -> BronzeTable:
+        return self._open(BronzeTable, f"bronze/{resource.bronze_table}", record_schema(resource, **POSITION_TYPES))
 
     def history(self, resource: Resource) -> HistoryTable:
-        return self._open(HistoryTable, f"silver/{resource.history_table}", record_schema(resource, **VERSION_TYPES))
+        declared = record_schema(resource, **VERSION_TYPES)
+        return self._open(HistoryTable, f"silver/{resource.history_table}", declared, self.database, self.min_buckets)
 
     def gold(self, name: str) -> ReplacedTable:
         return self._open(ReplacedTable, f"gold/{name}")
@@ -103,7 +115,8 @@ class Store:
         for resource in self.resources if self.database else ():
             catalog.publish_appended(self.database, resource.bronze_table, self.bronze(resource))
             history = self.history(resource)
-            catalog.publish_history(self.database, resource.history_table, resource.current_table, history)
+            for name, current_only in ((resource.history_table, False), (resource.current_table, True)):
+                catalog.define_view(self.spark, self.database, name, history.statement(current_only))
 
     def register_layers(self) -> list[str]:
         """Make the Bronze, Silver and audit tables, as they are now, queryable in this session. Returns their names."""
@@ -114,12 +127,17 @@ class Store:
             rows.createOrReplaceTempView(name)
         return list(found)
 
-    def _open(self, kind: type[Table], folder: str, *settings: str) -> Table:
+    def _open(self, kind: type[Table], folder: str, *settings: object) -> Table:
         if folder not in self._tables:
             self._tables[folder] = kind(self.spark, f"{self.root}/{folder}", *settings)
         return self._tables[folder]
 
 
-def scratch_store(spark: SparkSession) -> Store:
+def scratch_store(spark: SparkSession, **settings) -> Store:
     """An empty store in the cluster's shared folder, for trial runs."""
-    return Store(spark, scratch_path(spark, "store"))
+    return Store(spark, scratch_path(spark, "store"), **settings)
+
+
+def scratch_database() -> str:
+    """An unused name for a trial run's database."""
+    return f"chartlake_{uuid.uuid4().hex[:12]}"

@@ -1,38 +1,39 @@
 """Tables of plain files that can be appended to and replaced without readers seeing half a write.
 
 Every write goes to a new numbered folder, `write=000001`, and counts once its receipt is there. The
-receipt holds the schema, counts taken while writing, and the job's notes, such as which batches the write
-contains. Nothing is overwritten or removed, so a failed write leaves the table as it was. A table has one
-writer at a time.
+receipt holds the table's schema, counts taken while writing, and the job's notes, such as which batches the
+write contains. The latest receipt is enough to open a table. Nothing is overwritten or removed, so a failed
+write leaves the table as it was. A table has one writer at a time.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from chartlake.functions.shapes import widened
 from chartlake.functions.times import JSON_TIMES
-from chartlake.operators.frames import split_by_keys
+from chartlake.operators.frames import no_rows
 from chartlake.sources.files import Folder
 
 RECEIPT = "_receipt.json"
+_RECEIPT_VERSION = 2
 _PREFIX = "write="
 
-# The bulky columns of a version, which a history stores once, and the column that points to them.
-DOCUMENT_COLUMNS = ("raw_json", "api_url_or_params")
-DOCUMENT_KEY = "_document"
+# Finishes a write into the given folder, with whatever partitions, buckets or options the table needs.
+Save = Callable[[DataFrameWriter, str], None]
 
 
 @dataclass(frozen=True)
 class Write:
-    """One numbered folder of a table. Without a schema it holds only notes."""
+    """One numbered folder of a table, with the table's schema from then on. Without a schema it holds only notes."""
 
     number: int
     schema: StructType | None
@@ -45,7 +46,10 @@ class Write:
 
 
 class StoredTable(ABC):
-    """A folder of numbered writes. The kinds of table differ in which writes make up their rows."""
+    """A folder of numbered writes. The kinds of table differ in which folders make up their rows."""
+
+    # Stored columns that only the table itself needs.
+    internal_columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str, declared: str = "", file_format: str = "parquet"):
         """`declared` is the schema, in DDL, that the table has even before its first write."""
@@ -69,6 +73,8 @@ class StoredTable(ABC):
             receipt_file = f"{_folder_name(number)}/{RECEIPT}"
             if number not in self._known and self._folder.exists(receipt_file):
                 receipt = json.loads(self._folder.read_text(receipt_file))
+                if receipt.get("version") != _RECEIPT_VERSION:
+                    raise ValueError(f"{self.path} has the layout of another release. Import it into a new store.")
                 schema = receipt["schema"] and StructType.fromJson(receipt["schema"])
                 self._known[number] = Write(number, schema, receipt["notes"], receipt["counts"])
             if number in self._known:
@@ -78,43 +84,53 @@ class StoredTable(ABC):
         return unquote(self._folder.uri())
 
     @abstractmethod
+    def folders(self) -> list[str]:
+        """The subfolders that hold the table's rows."""
+
     def read(self) -> DataFrame:
         """The table's rows as of its last committed write."""
+        return self._load(self.folders(), self.stored_schema()).drop("write", *self.internal_columns)
+
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of some writes, committed or not, which are given oldest first."""
+        writes = [write for write in writes if write.schema]
+        rows = self._load([write.name for write in writes], writes[-1].schema if writes else self._declared)
+        return rows.drop("write", *self.internal_columns)
 
     def stored_schema(self) -> StructType:
         """The columns of the table's files."""
-        return self._schema(self._latest_with_rows())
+        return next((write.schema for write in self._latest_with_rows()), self._declared)
 
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of some writes, committed or not."""
-        return self._load([write.name for write in writes if write.schema], writes)
+    def columns(self, staged: Write | None = None) -> list[str]:
+        """The names of the columns that readers see, now or once a staged write is committed."""
+        schema = staged.schema if staged and staged.schema else self.stored_schema()
+        return [name for name in schema.names if name not in self.internal_columns]
 
     def write(self, rows: DataFrame, **notes: Any) -> Write:
         return self.commit(self.stage(rows), **notes)
 
     def stage(
-        self, rows: DataFrame | None, partition_by: Sequence[str] = (), counts: Mapping[str, Column] | None = None
+        self, rows: DataFrame | None, *, counts: Mapping[str, Column] | None = None, save: Save = DataFrameWriter.save
     ) -> Write:
         """Write rows without making them part of the table yet. Their number, `rows`, and the other aggregates
         in `counts` are taken on the way, so nothing has to be read back to be counted."""
         number = max(self._folder.numbers(_PREFIX), default=0) + 1
         if rows is None:
             return Write(number, None)
-        _reserve("write", rows)
-        write = Write(number, rows.schema)
-        self._check_types(write)
-        observation = Observation()
+        reserve("write", rows)
+        write, observation = Write(number, self._schema_with(rows.schema)), Observation()
         aggregates = (value.alias(name) for name, value in {"rows": F.count("*"), **(counts or {})}.items())
         writer = rows.observe(observation, *aggregates).write.format(self._format).options(**JSON_TIMES)
-        writer.partitionBy(*partition_by).save(f"{self.path}/{write.name}", mode="errorifexists")
+        save(writer.mode("errorifexists"), f"{self.uri()}/{write.name}")
         return replace(write, counts=observation.get)
 
     def commit(self, write: Write, **notes: Any) -> Write:
         """Make a staged write part of the table. The notes must be plain JSON values."""
-        receipt = {"schema": write.schema and write.schema.jsonValue(), "notes": notes, "counts": write.counts}
-        self._folder.write_text(f"{write.name}/{RECEIPT}", json.dumps(receipt))
-        self._known[write.number] = replace(write, notes=notes)
-        return self._known[write.number]
+        write = replace(write, notes={**write.notes, **notes})
+        receipt = {"schema": write.schema and write.schema.jsonValue(), "notes": write.notes, "counts": write.counts}
+        self._folder.write_text(f"{write.name}/{RECEIPT}", json.dumps({"version": _RECEIPT_VERSION, **receipt}))
+        self._known[write.number] = write
+        return write
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs any more, for a retention job to remove while nothing is writing."""
@@ -131,169 +147,63 @@ class StoredTable(ABC):
     def _latest_with_rows(self) -> list[Write]:
         return list(islice((write for write in self.newest_first() if write.schema), 1))
 
-    def _check_types(self, write: Write) -> None:
-        """Refuse a write that could not be read together with the earlier ones."""
-        types = {column.name: column.dataType.simpleString() for column in self.stored_schema()}
-        for column in write.schema:
-            given = column.dataType.simpleString()
-            if types.get(column.name, given) != given:
-                raise ValueError(f"{column.name} is {types[column.name]} in {self.path}, not {given}")
+    def _schema_with(self, given: StructType) -> StructType:
+        """The table's schema after a write. One that could not be read together with the earlier ones is refused."""
 
-    def _schema(self, writes: Sequence[Write]) -> StructType:
-        schemas = [self._declared, *(write.schema for write in writes if write.schema)]
-        return StructType(list({column.name: column for schema in schemas for column in schema}.values()))
+        def refuse(name: str, known: DataType, other: DataType) -> DataType:
+            raise ValueError(f"{name} is {known.simpleString()} in {self.path}, not {other.simpleString()}")
 
-    def _load(self, folders: Sequence[str], writes: Sequence[Write]) -> DataFrame:
-        schema = self._schema(writes)
+        return widened(self.stored_schema(), given, refuse)
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some subfolders, with the number of each row's `write` if there are any files."""
         if not schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         if not folders:
-            no_row = F.lit(None).cast(schema.toNullable())
-            return self.spark.range(1).select(no_row.alias("row")).select("row.*").limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.format(self._format).schema(schema)
-        return reader.load([f"{self.path}/{name}" for name in folders], basePath=self.path).drop("write")
+        return reader.load([f"{self.path}/{name}" for name in folders], basePath=self.path)
 
 
 class AppendTable(StoredTable):
-    """A table that consists of all its writes, matched by column name. Later writes may add columns."""
+    """A table that consists of all its writes, matched by name. Later writes may add columns and struct members."""
 
-    def read(self) -> DataFrame:
-        return self.read_writes(self.writes())
+    def folders(self) -> list[str]:
+        return list(map(_folder_name, self._numbers_in_use()))
 
-    def stored_schema(self) -> StructType:
-        return self._schema(self.writes())
+    def commit(self, write: Write, replaces: Collection[int] = (), **notes: Any) -> Write:
+        """Add a staged write, which may hold the rows of earlier ones that it `replaces`."""
+        in_use = set(self._numbers_in_use()) - set(replaces)
+        skipped = [number for number in self._folder.numbers(_PREFIX) if number not in in_use and number < write.number]
+        return super().commit(write, skipped=skipped, replaces=list(replaces), **notes)
 
-    def folders(self) -> list[str]:
-        """The subfolders that hold the table's rows."""
-        return [write.name for write in self._with_rows()]
+    def _numbers_in_use(self) -> list[int]:
+        last = next(self.newest_first(), None)
+        if last is None:
+            return []
+        skipped = set(last.notes["skipped"])
+        return [number for number in self._folder.numbers(_PREFIX) if number <= last.number and number not in skipped]
 
 
 class ReplacedTable(StoredTable):
     """A table that consists of its latest write."""
 
-    def read(self) -> DataFrame:
-        return self.read_writes(self._latest_with_rows())
+    def folders(self) -> list[str]:
+        return [write.name for write in self._latest_with_rows()]
 
     def location(self) -> str:
         """The folder that holds the table's files now."""
-        return f"{self.uri()}/{self._latest_with_rows()[0].name}"
+        return f"{self.uri()}/{self.folders()[0]}"
 
-    def _check_types(self, write: Write) -> None:
+    def _schema_with(self, given: StructType) -> StructType:
         """A replacement may have any schema."""
+        return widened(self._declared, given, lambda name, known, other: other)
 
     def _superseded(self) -> list[str]:
         return [write.name for write in self._with_rows()[:-1]]
 
 
-class HistoryTable(StoredTable):
-    """A version history and its current table, which change together in one write.
-
-    A write holds the new current table in `part=current` and the versions that it closed in `part=closed`, both
-    without their `DOCUMENT_COLUMNS`. Those go to `part=documents` once, when a version opens, under a digest of
-    their content. Reading joins them back, and Spark drops that join if none of these columns is used.
-    A write with the note `replaces` holds the whole history.
-    """
-
-    def read(self) -> DataFrame:
-        return self.with_documents(self.versions())
-
-    def current(self) -> DataFrame:
-        return self.with_documents(self.outline())
-
-    def versions(self) -> DataFrame:
-        """All versions with `DOCUMENT_KEY` in place of their documents, whose files are then not even listed."""
-        return self._versions(self.folders("closed") + self.folders("current"))
-
-    def outline(self) -> DataFrame:
-        """The current versions with `DOCUMENT_KEY` in place of their documents. This reads one receipt."""
-        return self._versions(self.folders("current"))
-
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        return self.with_documents(self._versions(_parts(writes, "closed") + _parts(writes, "current")))
-
-    def with_documents(self, versions: DataFrame, few: bool = False) -> DataFrame:
-        """Give rows of the `outline` their documents. For `few` of them, only theirs are shuffled, and they keep
-        their `DOCUMENT_KEY`, so that storing them again does not store the documents again."""
-        columns = [name for name in self.stored_schema().names if name != "part" and (few or name != DOCUMENT_KEY)]
-        bulky = [name for name in DOCUMENT_COLUMNS if name in columns]
-        if not (bulky and any(self.sizes())):
-            return self._load([], self._latest_with_rows()).unionByName(versions, True).select(*columns)
-        # No version points to the documents of a failed write, so the receipts need not be read to leave them out.
-        documents = self._load([f"{_PREFIX}*/part=documents"], self._latest_with_rows())
-        if few:
-            documents, _ = split_by_keys(documents, versions, [DOCUMENT_KEY])
-        documents = documents.groupBy(DOCUMENT_KEY).agg(*(F.first(name).alias(name) for name in bulky))
-        return versions.join(documents, DOCUMENT_KEY, "left").select(*columns)
-
-    def sizes(self) -> tuple[int, int]:
-        """The numbers of current and of closed versions."""
-        return next(((w.counts["current"], w.counts["closed_so_far"]) for w in self._latest_with_rows()), (0, 0))
-
-    def columns(self, staged: Write) -> list[str]:
-        """The history's column names once a staged write is committed."""
-        names = self._schema([*self._latest_with_rows(), staged]).names
-        return [name for name in names if name not in ("part", DOCUMENT_KEY)]
-
-    def folders(self, part: str) -> list[str]:
-        """The subfolders that hold the table's current versions, closed versions or documents."""
-        if part == "current":
-            return _parts(self._latest_with_rows(), part)
-        writes = self._with_rows()
-        replacements = [at for at, write in enumerate(writes) if part == "closed" and write.notes.get("replaces")]
-        return _parts(writes[max(replacements, default=0) :], part)
-
-    def replace(self, versions: DataFrame) -> Write:
-        """Make these the history's only versions."""
-        staged = self.stage(versions)
-        counts = {**staged.counts, "closed_so_far": staged.counts["closed"]}
-        return self.commit(replace(staged, counts=counts), replaces=True)
-
-    def stage(
-        self, rows: DataFrame | None, partition_by: Sequence[str] = (), counts: Mapping[str, Column] | None = None
-    ) -> Write:
-        if rows is None:
-            return super().stage(None)
-        _reserve("part", rows)
-        per_part = {part: F.count_if(F.col("part") == part) for part in ("current", "closed", "documents")}
-        staged = super().stage(_split_off_documents(rows), ["part", *partition_by], {**per_part, **(counts or {})})
-        return replace(
-            staged,
-            schema=self._schema([*self._latest_with_rows(), staged]),
-            counts={**staged.counts, "closed_so_far": self.sizes()[1] + staged.counts["closed"]},
-        )
-
-    def _superseded(self) -> list[str]:
-        writes = self._with_rows()
-        return [name for part in ("current", "closed") for name in set(_parts(writes, part)) - set(self.folders(part))]
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        return self._load(folders, self._latest_with_rows()).drop("part", *DOCUMENT_COLUMNS)
-
-
-def _parts(writes: Sequence[Write], part: str) -> list[str]:
-    return [f"{write.name}/part={part}" for write in writes if write.counts.get(part)]
-
-
-def _split_off_documents(versions: DataFrame) -> DataFrame:
-    """A row for each version without its document, and one for the document of each that does not point to one yet."""
-    part = "if(is_current, 'current', 'closed')"
-    bulky = [name for name in DOCUMENT_COLUMNS if name in versions.columns]
-    if not bulky:
-        return versions.selectExpr("*", f"{part} AS part")
-    stored = DOCUMENT_KEY if DOCUMENT_KEY in versions.columns else "string(NULL)"
-    content = ", ".join(f"nvl(octet_length({name}), -1), {name}" for name in bulky)
-    others = [name for name in versions.columns if name not in (*bulky, DOCUMENT_KEY)]
-    keyed = versions.selectExpr("*", f"nvl({stored}, substr(sha2(concat_ws(' ', {content}), 256), 1, 32)) AS _key")
-    rows = keyed.selectExpr("*", f"explode(if({stored} IS NULL, array({part}, 'documents'), array({part}))) AS part")
-    return rows.selectExpr(
-        *(f"if(part = 'documents', NULL, `{name}`) AS `{name}`" for name in others),
-        *(f"if(part = 'documents', {name}, NULL) AS {name}" for name in bulky),
-        f"_key AS {DOCUMENT_KEY}",
-        "part",
-    )
-
-
-def _reserve(name: str, rows: DataFrame) -> None:
+def reserve(name: str, rows: DataFrame) -> None:
     if name in map(str.lower, rows.columns):
         raise ValueError(f"A stored column cannot be called {name}, because the table's folders are")
 

@@ -1,26 +1,36 @@
 """Reading input tables by name, from a folder of Parquet or from the session's catalog."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartlake.schemas import INPUT_TABLES
 from chartlake.sources.files import Folder
+from chartlake.sources.trees import read_tree
 
 # Gives the table of that name, or None if there is none.
 TableFinder = Callable[[str], DataFrame | None]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The file or directory `<name>.parquet`, with its declared schema if it has one."""
-    reader = spark.read.schema(INPUT_TABLES[name]) if name in INPUT_TABLES else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    """The file or tree `<name>.parquet`, which must exist. A table with a declared schema has just those columns."""
+    path, declared = f"{folder}/{name}.parquet", INPUT_TABLES.get(name, "")
+    if not Folder(spark, path).is_folder():
+        return (spark.read.schema(declared) if declared else spark.read).parquet(path)
+    rows = read_tree(spark, path, declared)
+    return rows.select(StructType.fromDDL(declared).names) if declared else rows
 
 
-def folder_tables(spark: SparkSession, folder: str) -> TableFinder:
-    """Finds `<name>.parquet` in a folder, with all its columns as stored."""
+def folder_tables(spark: SparkSession, folder: str, declared: Mapping[str, str] = INPUT_TABLES) -> TableFinder:
+    """Finds the file or tree `<name>.parquet` in a folder, with its `declared` columns and all others it has."""
     files = Folder(spark, folder)
-    return lambda name: spark.read.parquet(f"{folder}/{name}.parquet") if files.exists(f"{name}.parquet") else None
+
+    def find(name: str) -> DataFrame | None:
+        entry = f"{name}.parquet"
+        return read_tree(spark, f"{folder}/{entry}", declared.get(name, "")) if files.exists(entry) else None
+
+    return find
 
 
 def catalog_tables(spark: SparkSession, database: str | None = None) -> TableFinder:

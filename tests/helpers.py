@@ -71,6 +71,12 @@ def values(frame: DataFrame, *columns) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()

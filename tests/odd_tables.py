@@ -86,12 +86,17 @@ class OddTables(random.Random):
         snapshot = {row["resource_id"]: row for row in map(stripped, self.bronze(ENCOUNTER)[:15]) if row["resource_id"]}
         return bronze | {
             "source_endpoints": endpoints,
-            "api_responses": self.responses(),
+            "api_responses": self.responses(["ge2025-03-13"], 4),
             "raw_pages": self.pages(),
             "patient_history": self.history(bronze[PATIENT.bronze_table]),
             "encounter_snapshot": list(snapshot.values()),
             "ingestion_log": [{"line_no": 3 * number, "line": line} for number, line in enumerate(self.log_lines())],
             "events": self.events(),
+            "search_params": [
+                {"slice_no": 1, "resource": resource, "param_name": name, "param_value": "a *~é&"}
+                for resource, name in (("Patient", "_count"), ("Patient", "é b"), ("Patient", "Z"), ("condition", "x"))
+            ],
+            "window_responses": self.responses(["ge2025-03-03&_lastUpdated=lt2025-03-04", "ge2025-03-17"], 6),
         }
 
     def some(self, **choices: list) -> dict:
@@ -172,12 +177,13 @@ class OddTables(random.Random):
         ]
         return pages + pages[::7]
 
-    def responses(self) -> list[dict]:
+    def responses(self, bounds: list[str], attempts: int) -> list[dict]:
         later = [f"page-{number}" for number in range(9)]
         first = [
-            f"https://{n}.example/{each.name}?_count=50&_lastUpdated=ge2025-03-13"
+            f"https://{n}.example/{each.name}?_count=50&_lastUpdated={bound}"
             for n in range(4)
             for each in RESOURCES
+            for bound in bounds
         ]
         return [
             {
@@ -189,7 +195,7 @@ class OddTables(random.Random):
                 "body": self.choice([self.bundle("Patient", [*later, url, "unrecorded"])] * 9 + [None]),
             }
             for url in first + later
-            for attempt in range(1, 5)
+            for attempt in range(1, attempts + 1)
         ]
 
     def bronze(self, resource: Resource) -> list[dict]:

@@ -1,12 +1,26 @@
 import json
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
 
 from chartlake.plans.bronze import append_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.resources import PATIENT
-from chartlake.sources.archive import read_archive, write_archive
+from chartlake.sources.archive import archive_table, read_archive, write_archive
+from chartlake.sources.named_files import StagedWriter
 from tests.helpers import bundle, day, document, page, pages_of, values
 
 
+def contents(root: Path) -> dict[str, bytes]:
+    """Every file below a folder, hidden or not."""
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def one_file(folder: str, name: str) -> list[pa.RecordBatch]:
+    return [pa.record_batch({"folder": [folder], "name": [name], "content": [name.encode()]})]
+
+
 def test_pages_come_back_unchanged(spark, tmp_path):
     root = tmp_path / "page archive"
     readable = [
@@ -53,3 +67,53 @@ def test_a_damaged_file_does_not_stop_a_load(spark, store, tmp_path):
 
 def test_a_missing_archive_has_no_pages(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "none")).isEmpty()
+    assert archive_table(spark, str(tmp_path / "none")).where("save_date > '2025-01-01'").isEmpty()
+
+
+def test_a_write_that_fails_partway_leaves_nothing_and_its_retry_gives_each_page_once(spark, tmp_path):
+    pages = [page("Patient", run, bundle(document(str(run)))) for run in (1, 1.5, 2, 3)]
+    write_archive(pages_of(spark, pages[0]), str(tmp_path))
+    before = contents(tmp_path)
+    with pytest.raises(Exception, match="too long"):
+        write_archive(pages_of(spark, *pages, page("Patient", 4, bundle(), run_id="z" * 300)), str(tmp_path))
+    assert contents(tmp_path) == before and [path.name for path in tmp_path.iterdir()] == ["patient"]
+    write_archive(pages_of(spark, *pages), str(tmp_path))
+    assert len(contents(tmp_path)) == 4 and before.items() <= contents(tmp_path).items()
+
+
+def test_files_stay_hidden_until_the_commit_however_often_a_task_runs(tmp_path):
+    writer = StagedWriter(tmp_path.as_uri())
+    messages = [writer.write(one_file("a/1", name)) for name in ("x", "x", "y")]
+    assert not (tmp_path / "a").exists()
+    writer.commit(messages[1:])
+    with pytest.raises(OSError):
+        writer.write(one_file("a/1", "from a straggler"))
+    assert contents(tmp_path) == {"a/1/x": b"x", "a/1/y": b"y"}
+
+
+def test_a_commit_that_fails_takes_back_what_it_has_moved(tmp_path):
+    writer = StagedWriter(tmp_path.as_uri())
+    messages = [writer.write(one_file(folder, "x")) for folder in ("a/1", "a/2")]
+    (tmp_path / "a/2/x/in the way").mkdir(parents=True)
+    with pytest.raises(OSError):
+        writer.commit(messages)
+    writer.abort(messages)
+    assert contents(tmp_path) == {}
+
+
+def test_a_condition_on_resource_and_date_lists_only_those_folders(spark, tmp_path):
+    root = str(tmp_path / "page archive")
+    pages = [page(resource, run, bundle()) for resource in ("Patient", "Encounter") for run in (0, 1, 1.5, 40)]
+    write_archive(pages_of(spark, *pages), root)
+    discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = discovered.getCount()
+    table = archive_table(spark, root)
+    one_day = table.where("resource = 'Patient' AND save_date = '2025-01-02'")
+    assert values(one_day.drop("save_date")) == values(pages_of(spark, *pages[1:3]))
+    assert discovered.getCount() - before == 2 * 2, "two files, each listed for the JSON and for the XML reader"
+    assert one_day.union(table.where("month(save_date) = 2")).count() == 4 and table.count() == 8
+
+    xml_pages = (page("Patient", 1, body, format="xml", page_no=n) for n, body in enumerate(["<a>\n</a>", ""], 1))
+    write_archive(pages_of(spark, *xml_pages), root)
+    landed = archive_table(spark, root).where("format = 'xml'")
+    assert values(landed, "page_no", "saved_timestamp", "body") == [(1, day(1), "<a>\n</a>"), (2, day(1), "\n")]

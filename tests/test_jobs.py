@@ -228,3 +228,17 @@ def test_the_command_line_loads_pages_and_answers_sql(spark, store, tmp_path):
     assert values(
         run("sql", "SELECT is_current, count(*) FROM silver_patient_scd2 GROUP BY 1")
     ) == [(False, 1), (True, 2)]
+
+
+def test_the_command_line_moves_a_store_through_an_archive_and_keeps_it_up(spark, store, tmp_path):
+    def run(root, *arguments: str):
+        options = parse_arguments([*arguments, "--store", str(root), "--database", "restored"])
+        return options.run(Store(spark, options.store, [PATIENT], options.database), options)
+
+    land_pages(store, pages_of(spark, *PAGES[:3]))
+    archive, restored = ("--archive", str(tmp_path / "archive")), tmp_path / "restored"
+    run(store.root, "archive", "2025-01-02", "2025-01-03", *archive)
+    run(restored, "recover", "2025-01-03", "2025-01-09", *archive)
+    assert values(run(restored, "compact")) == [("Patient", 1, 2)]
+    run(restored, "silver")
+    assert values(run(restored, "lookup", "Patient", "p1", "--all-versions"), "city") == ["Oak"]

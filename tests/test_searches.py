@@ -1,5 +1,6 @@
 """Recorded and live searches against the same made-up endpoints. No test opens a connection."""
 
+import http.client
 import io
 import json
 import urllib.request
@@ -7,6 +8,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from email.message import Message
+from types import SimpleNamespace
 
 import pytest
 
@@ -244,3 +246,26 @@ def test_the_http_transport_sends_accept_and_timeout_and_refuses_other_schemes(m
     with pytest.raises(ValueError):
         http_get("file:///etc/hostname", "text/xml", 5)
     assert sent == [("https://a.example/x", "text/xml", 5)]
+
+
+def test_pages_share_a_connection_and_one_that_the_server_closed_costs_no_attempt(monkeypatch):
+    def ok(body: str) -> bytes:
+        return f"HTTP/1.1 200 OK\r\nContent-Length: {len(body)}\r\n\r\n{body}".encode()
+
+    links = [bundle(next_url=f"http://a.example/{n}?x=1") for n in (2, 3)]
+    replies = [ok(links[0]), b"HTTP/1.1 503 Busy\r\nContent-Length: 0\r\n\r\n", ok(links[1]), b"", ok(bundle())]
+    connections = []
+
+    def connect(connection) -> None:
+        connections.append((connection.timeout, paths := []))
+        connection.sock = SimpleNamespace(
+            sendall=lambda request: paths.append(request.split()[1].decode()),
+            makefile=lambda mode: io.BytesIO(replies.pop(0)),
+            close=lambda: None,
+        )
+
+    monkeypatch.setattr(http.client.HTTPConnection, "connect", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    requests = Pager(sleep=lambda seconds: None).follow("http://a.example/1")
+    assert [request["attempt"] for request in requests] == [1, 2, 1]
+    assert connections == [(120, ["/1", "/2?x=1", "/2?x=1", "/3?x=1"]), (120, ["/3?x=1"])]

@@ -74,7 +74,7 @@ def test_closed_versions_are_written_once(spark, store):
         merge_into(table, patient(spark, city, number), by_hash(PATIENT), day(number))
     assert values(table.read(), "city", "effective_to") == [("Elm", day(1)), ("Oak", day(2)), ("Yew", None)]
     assert values(table.read_writes(table.writes()[-1:]), "city") == ["Oak", "Yew"]
-    assert [folder.split("/")[-1] for folder in table.unused_folders()] == ["part=current"] * 2
+    assert [Path(folder).name.split("-")[0] for folder in table.unused_folders()] == ["part=current"] * 2
     with pytest.raises(ValueError):
         import_history(table, patient(spark, "Ash", 0), day(0))
 
