@@ -64,7 +64,7 @@ class JacobiDavidson:
                 corrections = minres(shifted, -residuals, min(2 + expansion, self.inner_steps))
                 basis = np.hstack([basis, _extension(np.hstack([locked, basis]), corrections, random)])
             basis = np.linalg.qr(_project_out(locked, basis))[0]
-        raise ArithmeticError(f"Only {len(values)} of {count} eigenpairs converged in {self.max_expansions} expansions.")
+        raise ArithmeticError(f"{len(values)} of {count} eigenpairs converged in {self.max_expansions} expansions.")
 
 
 def minres(apply: Product, targets: np.ndarray, steps: int) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Whitening embeddings along their principal components, without ever forming the covariance.
 
 A product with the covariance is one pass over the stored vectors: each task centres its rows X and gives Xᵀ(XB)
-for a narrow block B, and Spark adds these up entry by entry. What is sent out and comes back grows with the
+for a narrow block B, and these are added up in a tree. What is sent out and comes back grows with the
 dimension, never with its square or with the number of rows. `eigenpairs` decides which products to ask for.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,13 @@ from chartlake.llm.corpus import pack, unpack, use_small_batches
 from chartlake.llm.eigenpairs import JacobiDavidson
 from chartlake.session import as_scratch_table
 
+# A task of a pass reads about this many numbers. No task, nor the caller, adds up more partial sums than this.
+_ENTRIES_PER_TASK = 2**24
+FAN_IN = 32
+
+# What a batch of vectors, given as the rows of a matrix, adds to a sum.
+Summand = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Centring:
@@ -86,10 +95,11 @@ def fit_whitening(
     if commonest is None:
         return Whitening(0, Centring(np.empty(0)), np.empty((0, 0)), np.empty(0))
     dimension, count, origin, largest = commonest
-    vectors = vectors.where(F.size("vector") == dimension)
+    tasks = max(ceil(count * dimension / _ENTRIES_PER_TASK), embeddings.sparkSession.sparkContext.defaultParallelism)
+    vectors = vectors.where(F.size("vector") == dimension).coalesce(tasks)
 
-    def mean_of(summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return _add_up(vectors, dimension, summand) / count
+    def mean_of(summand: Summand) -> np.ndarray:
+        return _add_up(vectors, tasks, summand) / count
 
     shift = Centring(np.array(origin), int(np.frexp(largest)[1]))
     centring = replace(shift, offset=mean_of(lambda rows: shift(rows).sum(axis=0)))
@@ -141,12 +151,15 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, dimension)
 
 
-def _add_up(vectors: DataFrame, dimension: int, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of `summand` over all batches of rows. Only the total leaves the executors."""
+def _add_up(vectors: DataFrame, tasks: int, summand: Summand) -> np.ndarray:
+    """The flattened sum of `summand` over all batches of rows, which lie in at most `tasks` partitions."""
+    sums = vectors.mapInArrow(partial(_partial_sum, summand=summand), vectors.schema)
+    if tasks <= FAN_IN:
+        return np.sum([vector.values.to_numpy() for vector in sums.toArrow()["vector"]], axis=0)
+    return _add_up(sums.repartition(ceil(tasks / FAN_IN)), ceil(tasks / FAN_IN), lambda rows: rows.sum(axis=0))
 
-    def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = np.ravel(sum((summand(_matrix(batch["vector"], dimension)) for batch in batches), 0.0))
-        yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
-    sums = vectors.mapInArrow(partial_sum, "place long, value double").groupBy("place").agg(F.sum("value").alias("sum"))
-    return sums.toArrow().sort_by("place")["sum"].to_numpy()
+def _partial_sum(batches: Iterable[pa.RecordBatch], summand: Summand) -> Iterator[pa.RecordBatch]:
+    terms = (summand(_matrix(batch["vector"], len(batch["vector"][0]))) for batch in batches if len(batch))
+    if (first := next(terms, None)) is not None:
+        yield pa.record_batch({"vector": [sum(terms, first).ravel()]})

@@ -53,8 +53,9 @@ def test_a_search_that_does_not_converge_says_so():
         JacobiDavidson(max_expansions=2).leading_pairs(lambda block: SPECTRA["flat"][:, None] * block, 300, 4)
 
 
-def test_data_far_from_zero_is_whitened_as_by_a_dense_decomposition(spark, many_partitions):
-    spread = np.random.default_rng(2).integers(-40, 40, size=(300, 24)).astype(float)
+def test_data_far_from_zero_is_whitened_as_by_a_dense_decomposition(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("chartlake.llm.whitening.FAN_IN", 4)
+    spread = np.random.default_rng(2).integers(-40, 40, size=(300, 18)).astype(float)
     rows = embeddings_of(spark, (np.vstack([spread, [spread[0]] * 150]) + 1e15).tolist())
     whitening = fit_whitening(rows, 5)
 
