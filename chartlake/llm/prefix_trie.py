@@ -1,25 +1,23 @@
 """The trie of the beginnings that conversations share, and the text that sharing them saves.
 
 Texts never enter a shuffle: a turn is a digest and a size. Conversations are cut into ranges of their sort order
-with equal numbers of turns, so a common first turn, or a crowd of copies, spreads over many shards. A shard sorts
+with bounded numbers of turns, so a common first turn, or a crowd of copies, spreads over many shards. A shard sorts
 a padded matrix of its turn ids. A node starts wherever a row has begun to differ from the one above it, and its
 members are the rows up to the next start, so one `reduceat` per figure covers all depths. Each shard also sees
 the last conversation before it, which makes every figure a plain sum over the parts of a node that spans shards.
 """
 
 import hashlib
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import digest
-from chartlake.operators.frames import lookup, total
-from chartlake.operators.ordering import scan
+from chartlake.operators.frames import lookup
 from chartlake.session import as_scratch_table
 
 _SUMS = ("n_convs", "n_children", "forks", "saved_tokens", "n_ends")
@@ -71,16 +69,14 @@ def prefix_trie(
     shards = _range_shards(paths, shard_turns).groupBy("shard")
     parts = as_scratch_table(shards.applyInArrow(lambda shard: _shard_parts(shard, 8 * shard_turns), _PARTS))
 
-    borders = as_scratch_table(
-        parts.where("border IS NOT NULL")
-        .groupBy("border", "parent_border", "depth")
-        .agg(*(F.min(name).alias(name) for name in ("conv_id", "turn_tokens", "shard")), *map(_sum, _SUMS))
-    )
-    # Looked up per shard, so that the children of the root do not all meet under one key.
-    names = lookup(parts.where("border IS NOT NULL").select("shard", "border"), borders.drop("shard"), ["border"])
-    names = names.selectExpr("shard", "border", "conv_id AS lowest")
+    # A node has at most one part per shard. Each part learns the figures of the whole, and the first stands for it.
+    node = Window.partitionBy("border")
+    united = {name: F.sum(name).over(node) for name in _SUMS} | {"lowest": F.min("conv_id").over(node)}
+    borders = as_scratch_table(parts.where("border IS NOT NULL").drop("ends").withColumns(united))
+    whole = parts.where("border IS NULL").drop("ends").unionByName(borders.where("conv_id = lowest").drop("lowest"))
 
-    whole = parts.where("border IS NULL").drop("ends").unionByName(borders, allowMissingColumns=True)
+    # Names are looked up per shard, so that the children of the root do not all meet under one key.
+    names = borders.select("shard", "border", "lowest")
     parents = names.withColumnRenamed("border", "parent_border")
     nodes = lookup(whole, parents, ["shard", "parent_border"], "left").selectExpr(
         "conv_id",
@@ -97,10 +93,6 @@ def prefix_trie(
     return PrefixTrie(nodes, endings.selectExpr("coalesce(lowest, conv_id) AS conv_id", "depth", "ends"))
 
 
-def _sum(name: str) -> Column:
-    return F.sum(name).alias(name)
-
-
 def _paths(turns: DataFrame, conversations: DataFrame | None, size: Column) -> DataFrame:
     """One row per `conv_id`, with the `digests` and `sizes` of its turns in order."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
@@ -109,17 +101,23 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, size: Column) -> D
     steps = turns.select(F.col("conv_id").cast("long"), step.alias("step"))
     if conversations is not None:
         steps = steps.unionByName(conversations.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
-    listed = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) AS steps"))
+    listed = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) AS steps"))
     return listed.selectExpr("conv_id", "steps.digest AS digests", "steps.size AS sizes")
 
 
 def _range_shards(paths: DataFrame, shard_turns: int) -> DataFrame:
-    """Give each conversation its `shard`. The last of a shard also goes to the next one, as its `forerunner`."""
-    weight = F.size("digests") + 1
-    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    capacity = min(shard_turns, max(ceil(paths.agg(total(weight)).first()[0] / tasks), 1))
-    placed = scan(paths.withColumn("weight", weight), [], ["digests", "conv_id"], sums={"so_far": weight})
-    own, following = f"(so_far - weight) DIV {capacity}", f"so_far DIV {capacity}"
+    """Give each conversation its `shard`. The last of a shard also goes to the next one, as its `forerunner`.
+
+    Spark's ranges hold similar numbers of conversations, and only the last ones can be empty. They are cut further
+    by their turns, because long conversations may sort together.
+    """
+    ranges = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = paths.repartitionByRange(ranges, "digests", "conv_id").withColumn("range", F.spark_partition_id())
+    in_order, weight = Window.partitionBy("range").orderBy("digests", "conv_id"), F.size("digests") + 1
+    running = {"so_far": F.sum(weight).over(in_order), "is_last": F.lead("conv_id").over(in_order).isNull()}
+    placed = ranged.repartitionById(ranges, "range").withColumns({"weight": weight, **running})
+    own = f"range + (so_far - weight) DIV {shard_turns} * {ranges + 1}"
+    following = f"if(is_last, range + 1, range + so_far DIV {shard_turns} * {ranges + 1})"
     dealt = placed.withColumn("shard", F.expr(f"explode(array_distinct(array({own}, {following})))"))
     return dealt.selectExpr("shard", f"shard != {own} AS forerunner", "conv_id", "digests", "sizes")
 
