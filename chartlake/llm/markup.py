@@ -4,7 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import chain, takewhile
 
 import xxhash
 
@@ -14,6 +14,8 @@ CONTAINERS = frozenset("article body center div form html main section table tbo
 # The roles by which a page declares where its article is.
 MAIN_ROLES = ("article", "main")
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Elements that start a new block of text. All others run on within the line.
 _BLOCKS = CONTAINERS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
@@ -29,7 +31,7 @@ _OPAQUE = {
 }
 
 # Open elements that a start tag ends, if they are innermost. Every block ends a paragraph or heading.
-_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_PARAGRAPHS = HEADINGS | {"p"}
 _ENDED_BY = {
     "dd": _PARAGRAPHS | {"dd", "dt"},
     "dt": _PARAGRAPHS | {"dd", "dt"},
@@ -47,14 +49,20 @@ _ASIDE_WORDS = _ADVERT_WORDS | frozenset(
     "cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup related replies "
     "share sidebar social subscribe widget".split()
 )
+# Those that say what an element is whatever comes before them: `disqus-comments`, but not `market-share`.
+_TELLING_WORDS = _ADVERT_WORDS | frozenset("breadcrumbs comments footer nav navbar pagination popup sidebar".split())
 _HEADER_WORDS = frozenset(["header", "masthead"])
 
 # What follows one of these in a label is a feature or a topic of the element, and not what it is: `has-comments`.
 _QUALIFIERS = frozenset("category has no tag topic with without".split())
 
 # Elements whose id is commonly made from a heading, and the words by which it names a part of the page instead.
-_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
-_PART_WORDS = _ASIDE_WORDS | _HEADER_WORDS | frozenset("area articles box links list posts reader section user".split())
+_ANCHORS = HEADINGS | {"section"}
+_PART_WORDS = _ASIDE_WORDS | _HEADER_WORDS | frozenset(
+    "area article articles bar block body bottom box button buttons container content form icons inner item left "
+    "links list main page panel post posts primary reader right section site slot text top unit user wrap wrapper"
+    .split()
+)
 
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -73,6 +81,7 @@ class Element:
     """A block element. `path` hashes the names and labels, without digits, of itself and the elements around it.
 
     `role` is what its markup declares it to be, which is its name unless it has a `role` attribute.
+    `is_header` is true in the header of a page or a section, but not in that of a declared article.
     """
 
     name: str
@@ -80,6 +89,7 @@ class Element:
     path: int
     role: str = ""
     is_labelled_aside: bool = False
+    is_hinted_aside: bool = False
     is_aside: bool = False
     is_header: bool = False
     in_article: bool = False
@@ -191,15 +201,19 @@ class _Reader:
 
 def _element(name: str, attributes: str, parent: Element) -> Element:
     values = _values(attributes) if attributes and name not in ("html", "body") else {}
-    words, role = _label_words(name, values) if values else [], values.get("role", name).lower()
+    labels, role = _labels(name, values) if values else [], values.get("role", name).lower()
+    plain = {word for label in labels if _PART_WORDS.issuperset(label) for word in label}
+    in_article = parent.in_article or name in MAIN_ROLES or role in MAIN_ROLES
+    is_header = parent.is_header or name == "header" or any(_HEADER_WORDS.intersection(label) for label in labels)
     return Element(
         name,
         parent,
-        _hash(" ".join([name, *words]), parent.path),
+        _hash(" ".join(chain([name], *labels)), parent.path),
         role,
-        is_labelled_aside=_is_hidden(values) or name in ("fieldset", "form") or not _ASIDE_WORDS.isdisjoint(words),
-        is_header=parent.is_header or name == "header" or not _HEADER_WORDS.isdisjoint(words),
-        in_article=parent.in_article or name in MAIN_ROLES or role in MAIN_ROLES,
+        is_labelled_aside=_is_hidden(values) or name in ("fieldset", "form") or not _ASIDE_WORDS.isdisjoint(plain),
+        is_hinted_aside=any(label[-1] in _TELLING_WORDS for label in labels),
+        is_header=is_header and not in_article,
+        in_article=in_article,
     )
 
 
@@ -207,16 +221,15 @@ def _values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
-def _label_words(name: str, values: dict[str, str]) -> list[str]:
-    """The words by which class, role and id say what an element is."""
+def _labels(name: str, values: dict[str, str]) -> list[list[str]]:
+    """The words of each name by which class, role and id say what an element is."""
 
-    def words_of(attribute: str) -> list[str]:
+    def labels_of(attribute: str) -> list[list[str]]:
         labels = (map(str.lower, _LABEL_WORD.findall(label)) for label in values.get(attribute, "").split())
-        return [word for label in labels for word in takewhile(lambda word: word not in _QUALIFIERS, label)]
+        return [words for label in labels if (words := list(takewhile(lambda word: word not in _QUALIFIERS, label)))]
 
-    of_id = words_of("id")
-    is_anchor = name in _ANCHORS and not _PART_WORDS.issuperset(of_id)
-    return words_of("class") + words_of("role") + ([] if is_anchor else of_id)
+    of_id = [label for label in labels_of("id") if name not in _ANCHORS or _PART_WORDS.issuperset(label)]
+    return labels_of("class") + labels_of("role") + of_id
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
@@ -230,27 +243,37 @@ def _is_muted(name: str, attributes: str) -> bool:
     if name in _VOID or attributes.endswith("/") or not _MAY_BE_MARKED.search(attributes):
         return False
     values = _values(attributes)
-    return _is_hidden(values) or not _ADVERT_WORDS.isdisjoint(_label_words(name, values))
+    return _is_hidden(values) or not _ADVERT_WORDS.isdisjoint(chain(*_labels(name, values)))
 
 
 def _set_aside(items: list[Element | Block]) -> None:
     """Decide `is_aside` for every element.
 
     A form, or a label such as `sidebar-left`, is only layout if it wraps the main element or an article's title.
-    The same goes for the wrappers of any title, if the page would otherwise have no text.
+    If the article would have nothing but headings, a word that merely ends a longer label counts for nothing.
+    If the page would have no text at all, the wrappers of any title are layout too.
     """
     elements = [item for item in items[1:] if isinstance(item, Element)]
-    for is_last_resort in (False, True):
+    blocks = [item for item in items if isinstance(item, Block)]
+
+    def mark(heeds_hints: bool, heeds_any_title: bool = False) -> None:
         layout = set()
         for element in reversed(elements):
-            is_title = element.name == "h1" and (element.in_article or is_last_resort)
+            is_title = element.name == "h1" and (element.in_article or heeds_any_title)
             if is_title or element.role == "main" or element in layout:
                 layout |= {element, element.parent}
         for element in elements:
-            is_marked = element.name in _ASIDE_ELEMENTS or (element.is_labelled_aside and element not in layout)
+            is_labelled = element.is_labelled_aside or (heeds_hints and element.is_hinted_aside)
+            is_marked = element.name in _ASIDE_ELEMENTS or (is_labelled and element not in layout)
             element.is_aside = is_marked or element.parent.is_aside
-        if any(isinstance(item, Block) and not item.is_aside for item in items):
-            return
+
+    mark(heeds_hints=True)
+    kept = [block for block in blocks if not block.is_aside]
+    declared = [block for block in kept if block.parent.in_article]
+    if all(block.parent.name in HEADINGS for block in declared or kept):
+        mark(heeds_hints=False)
+        if all(block.is_aside for block in blocks):
+            mark(heeds_hints=False, heeds_any_title=True)
 
 
 def _unescape(text: str) -> str:

@@ -4,7 +4,8 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 block of text in one role. Tokens that occur equally often on every page of a host form an equivalence class.
 Large, frequent classes that keep their order and nest within one another are the host's template; what lies
 between their tokens are slots. The article is the text of the slots under the part of the template that
-holds most of the host's prose, less link lists and whatever the markup itself sets aside.
+holds most of the host's prose, less whatever the markup itself sets aside. Within a declared `article` or `main`
+every slot counts, however small or full of links; its menus are told by recurring, which makes them template.
 
 An occurrence vector is never built. It is represented by a sum of hashes, so a host's pages stay spread out.
 """
@@ -12,20 +13,21 @@ An occurrence vector is never built. It is represented by a sum of hashes, so a
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import ascii_lower, use_small_batches, utf8
-from chartlake.llm.markup import CONTAINERS, MAIN_ROLES, Block, Element, read_page
+from chartlake.llm.markup import CONTAINERS, HEADINGS, MAIN_ROLES, Block, Element, read_page
 from chartlake.operators.frames import lookup
 from chartlake.session import as_scratch_table
 
 # Prose inside an `article` or `main` element weighs this many times as much as other prose.
 _ARTICLE_WEIGHT = 8
 
-# Blocks are a menu if this share of the text in their role lies in links.
+# Where recurrence cannot tell, blocks are a menu if this share of the text in their role lies in links.
 _MENU_SHARE = 2 / 3
 
 _PAGE = ("html", "body")
@@ -217,10 +219,11 @@ def _article(items: list[Element | Block], template: dict[int, float]) -> str:
     unlinked: Counter[int] = Counter()
     for block in slots:
         unlinked[block.parent.path] += len(block.text) * _MENU_SHARE - block.linked
-    chosen, title_before = [], []
+    is_declared, chosen, title_before = _is_declared(main), [], []
     for block in slots:
         if block.parent.path in inside:
-            if unlinked[block.parent.path] > 0 or block.parent.name in ("h1", "h2", "h3"):
+            is_vouched_for = is_declared and (main.path in template or block.parent.name not in CONTAINERS)
+            if is_vouched_for or unlinked[block.parent.path] > 0 or block.parent.name in HEADINGS:
                 chosen.append(block)
         elif block.parent.name == "h1" and not block.parent.is_header and not chosen:
             title_before = [block]
@@ -233,13 +236,19 @@ def _article(items: list[Element | Block], template: dict[int, float]) -> str:
 def _heads(title: Block, main: Element) -> bool:
     """Whether a title and the container have a wrapper of their own, so that prose between them is the lead."""
     wrapper = title.parent.parent
-    return wrapper.name not in _PAGE and wrapper.path == main.parent.path and main.role not in MAIN_ROLES
+    return wrapper.name not in _PAGE and wrapper.path == main.parent.path and not _is_declared(main)
+
+
+def _is_declared(element: Element) -> bool:
+    return element.name in MAIN_ROLES or element.role in MAIN_ROLES
 
 
 def _main_container(elements: list[Element], slots: list[Block], template: dict[int, float]) -> Element:
     """The article's container, found by stepping down while one container holds most of the prose.
 
     Within the template, the host's average page decides, so a short article still wins against a long advert.
+    The innermost declared article on that way is taken. Without one, it is the first container that shows itself
+    to be a whole text, by a title, paragraphs or sections beside its largest part.
     """
     roles = {element.path: element for element in elements}
     prose: Counter[int] = Counter()
@@ -255,13 +264,21 @@ def _main_container(elements: list[Element], slots: list[Block], template: dict[
         weights = template if child.path in template and template.get(child.parent.path) else prose
         return weights[child.path] / (weights[child.parent.path] or 1)
 
-    main = elements[0]
-    while main.name != "article":
-        has_paragraphs = any(child.name == "p" and prose[child.path] for child in children[main.path])
-        best = max((child for child in children[main.path] if child.name in CONTAINERS), key=share, default=None)
+    def is_part_of_text(child: Element) -> bool:
+        is_title = child.is_header and any(below.name == "h1" for below in children[child.path])
+        return is_title or child.name in ("h1", "h2", "p")
+
+    way = [elements[0]]
+    while way[-1].name != "article":
+        best = max((child for child in children[way[-1].path] if child.name in CONTAINERS), key=share, default=None)
         if best is None or share(best) <= 0.5:
             break
-        if has_paragraphs and main.name not in _PAGE and best.role not in MAIN_ROLES:
-            break
-        main = best
-    return main
+        way.append(best)
+    if declared := list(filter(_is_declared, way)):
+        return declared[-1]
+    for container, largest in pairwise(way):
+        others = [child for child in children[container.path] if child is not largest and prose[child.path]]
+        has_sections = largest.name == "section" and any(child.name == "section" for child in others)
+        if has_sections or (container.name not in _PAGE and any(map(is_part_of_text, others))):
+            return container
+    return way[-1]

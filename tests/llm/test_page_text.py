@@ -1,12 +1,12 @@
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chartlake.llm.markup import read_page
-from chartlake.llm.page_text import class_orders, extract_main_text
+from chartlake.llm.markup import Block, read_page
+from chartlake.llm.page_text import Deduction, _frequent_classes, class_orders, extract_main_text
 from chartlake.llm.queries import page_articles
 from tests.llm.samples import prose, with_clashing_columns
 
@@ -37,6 +37,64 @@ def test_a_template_without_telling_names_is_deduced_from_the_pages_of_its_host(
     assert "Please tell your friends" in elsewhere and "Welcome" not in elsewhere
 
 
+def test_every_slot_of_an_article_stays_however_small_linked_or_named(spark):
+    layouts = [
+        "<main><section class=intro>{}</section><section class=story>{}</section><div class=conclusion>{}</div></main>",
+        "<div><section class=intro>{}</section><section class=story>{}</section><section class=end>{}</section></div>",
+        "<div class=post><h1>{}</h1><div class=story><p>{}</div><div class=end>{}</div></div>",
+        "<article><h1>{}</h1><p>{}<ul><li><a href=/x>{}</a><li><a href=/>All stories</a></ul></article>",
+        "<article><header><h2>{}</h2><p>{}</p></header><p>{}</p></article>",
+        "<article><p>{}</p><div class=market-share>{}</div><div class='social-science'>{}</div></article>",
+        "<article><h1>{}</h1><div class=public-comments><p>{}<p>{}</div><div class=comments>Nice</div></article>",
+    ]
+    articles = [[prose((number, size), size) for size in (30, 100, 29)] for number in range(20)]
+    pages = [
+        (f"http://{host}.test/", f"<div>Welcome</div>{layout.format(*blocks)}<div>Imprint</div>")
+        for host, layout in enumerate(layouts)
+        for blocks in articles
+    ]
+    assert extracted(spark, pages) == ["\n\n".join(blocks) for blocks in articles] * len(layouts)
+
+
+def test_on_hosts_with_meaningless_names_only_the_template_finds_the_articles(spark):
+    layouts = [
+        "<div class=q><p>{fixed}</div><div class=z><p>{0}<p>{1}</div>",
+        "<article class=k><p>{fixed}<p>{0}<div class=u><a href=/>Start</a></div><p>{1}</article>",
+        "<table><tr><td class=m>{fixed}<td class=n><h2>{0}</h2>{1}<p>Printed on demand</table>",
+    ]
+    articles = [[prose((number, size), size) for size in (5, 40)] for number in range(8)]
+    pages = [
+        (f"http://{host}.test/", layout.format(*blocks, fixed=prose(host, 200)))
+        for host, layout in enumerate(layouts)
+        for blocks in articles
+    ]
+    expected = ["\n\n".join(blocks) for blocks in articles] * len(layouts)
+    texts = extracted(spark, pages + [(None, page) for _, page in pages])
+    assert texts[: len(pages)] == expected and not set(texts[len(pages) :]) & set(expected)
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    def outline(number):
+        page = f"<h1>{number}</h1><p>Always" + "<ul><li>Item</ul>" * (number % 3) + "<dl><dt>Even</dl>" * (number % 2)
+        items = read_page(page + "<p>Sometimes" * (number < 6) + "<pre>Rare</pre>" * (number < 3))
+        return [(item.token, 1) if isinstance(item, Block) else (item.path, -1) for item in items]
+
+    outlines, by_vector = [outline(number) for number in range(12)], defaultdict(set)
+    for token in set().union(*outlines):
+        by_vector[tuple(page.count(token) for page in outlines)].add(token)
+    expected = [
+        sorted(token for token, _ in tokens)
+        for vector, tokens in by_vector.items()
+        if 12 - vector.count(0) >= (4 if any(kind < 0 for _, kind in tokens) else 11)
+    ]
+    rows = [("host", number, *map(list, zip(*page))) for number, page in enumerate(outlines)]
+    given = spark.createDataFrame(rows, "host string, page long, tokens array<long>, prose array<int>")
+    found = defaultdict(list)
+    for token, number in _frequent_classes(given, Deduction()).first().classes:
+        found[number].append(token)
+    assert sorted(map(sorted, found.values())) == sorted(expected) and len(expected) == 4
+
+
 def test_a_lone_page_is_read_by_its_markup(spark):
     page = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>"</p><p>no"</script><body class="has-sidebar">
         <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div id="cookie-notice">We use cookies</div>
@@ -46,7 +104,8 @@ def test_a_lone_page_is_read_by_its_markup(spark):
         <p><a href=/y>A paragraph that is a link</a><div><a href=/1>Older</a> <a href=/2>Newer</a></div>
         <section class="comments"><article><p>Nice post, and a rather long remark too.</p></article></section>
         </article></main><aside>Elsewhere</aside></div><footer>Imprint</footer>"""
-    blocks = ["A &amp; B", "One bold line goes on 😀 1 < 2", "first", "see this page", "A paragraph that is a link"]
+    blocks = ["A &amp; B", "By someone", "One bold line goes on 😀 1 < 2", "first", "see this page"]
+    blocks.append("A paragraph that is a link")
     assert extracted(spark, [("http://lone.test/", page)]) == ["\n\n".join(blocks)]
 
 
