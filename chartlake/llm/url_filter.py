@@ -2,19 +2,21 @@
 
 Trust is personalised PageRank from trusted hosts (Gyöngyi et al., "Combating Web Spam with TrustRank", 2004):
 good hosts link to good hosts. Distrust runs against the links from blocked hosts (Krishnan and Raj, "Web Spam
-Detection with Anti-Trust Rank", 2006): whoever links to spam is suspect. Where no rule fits a URL, the
-balance of the two at its host decides.
+Detection with Anti-Trust Rank", 2006): whoever links to spam is suspect. Where no rule fits a URL, distrust's
+share of the two at its host decides. Each score thins out over a larger farm of hosts, but that share does not.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import ascii_lower
 from chartlake.operators.frames import lookup, total, union_all
 from chartlake.session import as_scratch_table, in_parallel
+from chartlake.sources.catalog import bucketed_scratch_table
 
 _URL = r"://([^/?#]*)([^?#]*)"
 
@@ -34,13 +36,15 @@ class Propagation:
 
     Attributes:
         damping: the share of its score that a host passes on, split evenly among its links.
-        tolerance: spreading ends when no host gains this much in a pass.
-        threshold: a host is blocked if its distrust exceeds its trust by more than this.
+        tolerance: spreading ends when all the score that is still to come, at all hosts together, is less than this.
+        threshold: a host is blocked if distrust is more than this share of its trust and distrust.
+        links_per_task: about the most links that a task follows in a pass. A host with more is split.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-3
-    threshold: float = 0.05
+    threshold: float = 0.5
+    links_per_task: int = 2**22
 
 
 def judge_urls(
@@ -56,7 +60,8 @@ def judge_urls(
 
     A null URL or one without `://` has an empty host and path, and is allowed. Null html has no links.
     Repeated rows are all judged, and repeated links count once. Other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. Html of any length is searched whole. A host exactly at the threshold, or one that no
+    score reaches, is allowed.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _URL, part) for part in (1, 2))
     pages = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), "html")
@@ -65,7 +70,8 @@ def judge_urls(
     )
     scores = propagate(edges, _seeds(urls, edges, blocked_words), propagation)
     judged = lookup(urls, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    by_score = F.when(F.col("distrust") - F.col("trust") > propagation.threshold, "block").otherwise("allow")
+    trust, distrust = F.col("trust"), F.col("distrust")
+    by_score = F.when(distrust > propagation.threshold * (trust + distrust), "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", by_score).alias("verdict"), "trust", "distrust"
     )
@@ -84,19 +90,25 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     """`trust` and `distrust` of each `host` that `edges` (`host`, `target`) connect with `seeds` (`host`, `trusted`).
 
     PageRank is summed as a series, for both directions at once. A pass moves only what the one before it
-    added, and sums it before the shuffle, so a host with a huge number of links overloads no task.
+    added, to links that stay in their buckets, and sums it before the shuffle. Each pass hands on at most `damping`
+    of the one before, so the sum of the last one bounds the error of every host.
     """
     if not (0 <= propagation.damping < 1 and propagation.tolerance > 0):
         raise ValueError("Scores settle only with a damping below 1 and a positive tolerance.")
-    steps = edges.selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, receiver)")
-    degrees = steps.groupBy("trusted", "host").agg(F.count("*").alias("degree"))
-    start = seeds.select("trusted", "host", F.lit(1).cast(_SCORE).alias("score"))
-    steps = lookup(steps, degrees, ["trusted", "host"])
-    steps, *gains = in_parallel(edges.sparkSession, as_scratch_table, [steps, start])
+    hosts, steps = _steps(edges, propagation.links_per_task // 8)
+    start = lookup(seeds.select("trusted", "host"), hosts, ["trusted", "host"], "left")
+    gain, gains = start.select("trusted", "host", "slices", F.lit(1).cast(_SCORE).alias("score")), []
     passed_on = (F.col("score") * propagation.damping / F.col("degree")).cast(_SCORE)
-    while not gains[-1].where(F.col("score") >= propagation.tolerance).isEmpty():
-        received = lookup(steps, gains[-1], ["trusted", "host"]).groupBy("trusted", F.col("receiver").alias("host"))
-        gains.append(as_scratch_table(received.agg(F.sum(passed_on).cast(_SCORE).alias("score"))))
+    sender, buckets = ["trusted", "host", "slice"], max(ceil(2 * edges.count() / propagation.links_per_task), 1)
+    with bucketed_scratch_table(steps, sender, buckets) as steps:
+        while True:
+            moved = Observation()
+            gains.append(as_scratch_table(gain.observe(moved, total("score").cast("double").alias("score"))))
+            if moved.get["score"] * propagation.damping / (1 - propagation.damping) < propagation.tolerance:
+                break
+            sent = gains[-1].selectExpr("trusted", "host", "score", "explode(sequence(0, slices - 1)) AS slice")
+            received = steps.join(sent, sender).groupBy("trusted", F.col("receiver").alias("host"), "slices")
+            gain = received.agg(F.sum(passed_on).cast(_SCORE).alias("score"))
     return (
         union_all(gains)
         .groupBy("host")
@@ -107,6 +119,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     )
 
 
+def _steps(edges: DataFrame, slice_links: int) -> tuple[DataFrame, DataFrame]:
+    """For each direction, the hosts with the number of `slices` that their links are cut into, and those links.
+
+    A link also has its receiver's `slices`, so that a pass needs no second join to split what it hands on.
+    """
+    steps = edges.selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, receiver)")
+    hosts = steps.groupBy("trusted", "host").agg(F.count("*").alias("degree"))
+    hosts = as_scratch_table(hosts.withColumn("slices", F.ceil(F.col("degree") / max(slice_links, 1)).cast("int")))
+    sliced = lookup(steps, hosts, ["trusted", "host"]).withColumn("slice", F.pmod(F.hash("receiver"), "slices"))
+    receivers = hosts.selectExpr("trusted", "host AS receiver", "slices")
+    return hosts, lookup(sliced.drop("slices"), receivers, ["trusted", "receiver"], "left")
+
+
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds the best fitting `rule` and its `verdict`. Each host gathers only the rules of its own domains."""
     rules = rules.where("verdict IN ('allow', 'block') AND host != ''").select(

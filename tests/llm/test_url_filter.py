@@ -57,8 +57,24 @@ def test_scores_solve_the_pagerank_equations(spark):
     links[1:, 0] = True
     edges = spark.createDataFrame([(str(a), str(b)) for a, b in zip(*np.nonzero(links))], "host string, target string")
     seeds = spark.createDataFrame([("5", True), ("0", False)], "host string, trusted boolean")
-    scores = {int(row.host): row for row in propagate(edges, seeds, Propagation(0.5, 1e-4)).collect()}
+    split_finely = Propagation(0.5, 1e-4, links_per_task=64)
+    scores = {int(row.host): row for row in propagate(edges, seeds, split_finely).collect()}
     for name, matrix, seed in (("trust", links, 5), ("distrust", links.T, 0)):
         steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(30) - 0.5 * steps.T, np.eye(30)[seed])
-        assert [scores[host][name] if host in scores else 0 for host in range(30)] == pytest.approx(exact, abs=3e-4)
+        assert [scores[host][name] if host in scores else 0 for host in range(30)] == pytest.approx(exact, abs=1e-4)
+
+
+def test_no_farm_is_large_enough_to_escape_or_to_hide_its_hub(spark):
+    links = {"trusted.test": ["torn.test"], "torn.test": ["spam.test"]}
+    expected = {"trusted.test": ("allow", 0.85**2), "torn.test": ("allow", 0.85)}
+    for size in (16, 900, 5000):
+        farm = [f"farm{size}-{number}.test" for number in range(size)]
+        links |= dict.fromkeys(farm, [f"spam-{size}.test"]) | {f"hub{size}.test": farm}
+        # The equations of the seed, of any one host of the farm, and of the hub.
+        _, member, hub = np.linalg.solve([[1, 0, 0], [-0.85 / size, 1, 0], [0, -0.85 * size, 1]], [1, 0, 0])
+        expected |= dict.fromkeys(farm, ("block", member)) | {f"hub{size}.test": ("block", hub)}
+    rows = [(1, f"http://{host}/", "".join(f"<a href=//{each}>" for each in to)) for host, to in links.items()]
+    rules = spark.createDataFrame([("trusted.test", "/", "allow")], RULES)
+    judged = judge_urls(spark.createDataFrame(rows, PAGES), rules, ["spam"]).collect()
+    assert {row.host: (row.verdict, pytest.approx(row.distrust)) for row in judged} == expected
