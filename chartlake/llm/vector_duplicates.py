@@ -6,6 +6,8 @@ beam that is widened until an audit against brute force passes. Hits are verifie
 returns a count and one link per vector, never all pairs, and the links are united into components.
 """
 
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -150,6 +152,29 @@ class Shard:
         return np.divmod(np.concatenate(hits), size)
 
 
+class FoundPairs:
+    """The links that one side has found, kept until the batch of queries with their other end has had its turn.
+
+    They are stored as compressed gaps, so the dense links of a crowd take a few bits each.
+    """
+
+    def __init__(self, askers: int):
+        self._askers = askers
+        self._by_batch: dict[int, list[bytes]] = defaultdict(list)
+
+    def add(self, asking: np.ndarray, nodes: np.ndarray) -> None:
+        codes = np.sort(nodes * self._askers + asking)
+        batches, starts = np.unique(codes // (BATCH * self._askers), return_index=True)
+        for batch, part in zip(batches, np.split(codes, starts[1:])):
+            self._by_batch[batch].append(zlib.compress(np.diff(part, prepend=0), 1))
+
+    def lacks(self, asking: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Which pairs were never added. The nodes must be of one batch, which can be asked about once."""
+        parts = self._by_batch.pop(nodes[0] // BATCH, []) if len(nodes) else []
+        known = [np.frombuffer(zlib.decompress(part), np.int64).cumsum() for part in parts]
+        return ~np.isin(nodes * self._askers + asking, np.concatenate([nodes[:0], *known]))
+
+
 def _pair_cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     cosines = np.empty(len(left_rows))
     for start in range(0, len(cosines), _PAIRS):
@@ -230,17 +255,22 @@ def _link_shards(rows: pa.Table, search: GraphSearch) -> pa.Table:
 
     split = np.count_nonzero(shards == shards[0])
     first = _load(rows[:split], search)
+    # Every vector asks. A link counts if either end finds it, and once if both do.
+    found = FoundPairs(split)
     if split == len(rows):
         for asking, nodes in first.links(first.vectors, first.audited_beam(first.vectors)):
-            record(asking[asking < nodes], nodes[asking < nodes])
+            is_new, is_back = asking < nodes, asking > nodes
+            found.add(asking[is_new], nodes[is_new])
+            is_new[is_back] = found.lacks(nodes[is_back], asking[is_back])
+            record(asking[is_new], nodes[is_new])
     else:
         second = _load(rows[split:], search)
         for asking, nodes in second.links(first.vectors, second.audited_beam(first.vectors)):
+            found.add(asking, nodes)
             record(asking, nodes + split)
-        # Vectors that nobody found ask in turn. Their pairs are new, so none is counted twice.
-        if len(unfound := np.flatnonzero(links[split:] == 0)):
-            for asking, nodes in first.links(second.vectors[unfound], first.audited_beam(second.vectors[unfound])):
-                record(unfound[asking] + split, nodes)
+        for asking, nodes in first.links(second.vectors, first.audited_beam(second.vectors)):
+            is_new = found.lacks(nodes, asking)
+            record(asking[is_new] + split, nodes[is_new])
     linked = np.flatnonzero(links)
     keys = rows["key"]
     return pa.table({"key": keys.take(linked), "links": links[linked], "root": keys.take(by_key[roots[rank[linked]]])})

@@ -2,9 +2,11 @@ from collections import Counter
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from chartlake.llm.small_world import SmallWorld
-from chartlake.llm.vector_duplicates import GraphSearch, Shard, _graphs, similar_vectors
+from chartlake.llm.small_world import BATCH, SmallWorld
+from chartlake.llm.vector_duplicates import GraphSearch, Shard, _graphs, _link_shards, similar_vectors
 from chartlake.session import as_scratch_table
 from tests.llm.samples import lowest_reached, with_clashing_columns
 
@@ -40,6 +42,28 @@ def test_links_are_verified_and_nearly_all_are_found(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+@pytest.mark.parametrize("split", [300, 700])
+def test_a_link_counts_once_whichever_of_its_ends_finds_it(monkeypatch, split):
+    finds = np.random.default_rng(split).random((700, 700)) < 0.3
+    shards = np.arange(700) >= split
+
+    def links(shard, queries, beam):
+        askers, members = (np.rint(side[:, 0] / side[:, 1]).astype(int) for side in (queries, shard.vectors))
+        for start in range(0, len(askers), BATCH):
+            asking, nodes = np.nonzero(finds[np.ix_(askers[start : start + BATCH], members)])
+            yield asking + start, nodes
+
+    monkeypatch.setattr(Shard, "links", links)
+    monkeypatch.setattr(Shard, "audited_beam", lambda shard, queries: 1)
+    rows = [
+        {"key": {"id": n, "hash": 0}, "shard": shard, "node": n, "copies": 1, "embedding": [n, 1], "neighbours": [[0]]}
+        for n, shard in enumerate(shards.tolist())
+    ]
+    may_meet = shards[:, None] != shards if shards.any() else ~np.eye(700, dtype=bool)
+    counted = _link_shards(pa.Table.from_pylist(rows), GraphSearch())["links"].to_pylist()
+    assert counted == ((finds | finds.T) & may_meet).sum(axis=1).tolist()
+
+
 def test_wide_vectors_get_smaller_shards(spark):
     rows = spark.range(200).selectExpr(
         "id AS key", "string(id) AS vector", "array_repeat(id + 1D, if(id < 100, 2, 50)) AS embedding"
