@@ -7,7 +7,8 @@ and enough independent trees are grown to reach the wanted recall.
 
 Documents with equal sets enter the trees once. A task returns one link per document, never all pairs. A
 crowd of near copies cannot be branched apart; it is cut into blocks, and blocks meet only where they could
-still connect something.
+still connect something. Documents that only share boilerplate cannot be branched apart by minwise tokens either,
+as most of those fall in the boilerplate. They branch once more by their rarest shingles, which loses no link.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +19,7 @@ from math import ceil, comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import unite
@@ -45,6 +46,7 @@ class ChosenPaths:
         leaf_size: a node with no more documents is compared instead of branched.
         max_depth: a node that is still large at this depth is compared in blocks.
         block_documents, block_shingles: about the most that one block holds.
+        loose_blocks: a crowd with more blocks than this outside its largest component branches by rare shingles.
         links_per_task: about the most links that one task contracts.
     """
 
@@ -58,6 +60,7 @@ class ChosenPaths:
     max_depth: int = 8
     block_documents: int = 1024
     block_shingles: int = 2**20
+    loose_blocks: int = 3
     links_per_task: int = 2**20
 
     def trees(self) -> int:
@@ -80,7 +83,8 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
     `component_id` is the lowest id that the document reaches through links, and `kept` says that this is its
     own. A null text or one without words has no shingles and no links. Null ids rank last, so a component's
     id is null only if it has no other. Repeated rows get the same result, and different texts under one id
-    are different documents. Other columns are ignored, and an empty table gives no rows.
+    are different documents. Other columns are ignored, and an empty table gives no rows. Texts of any length
+    are shingled and compared whole, and long ones share a task with fewer others.
     """
     return _keepers(docs, paths).selectExpr(
         "key.id AS doc_id", "n_shingles", "keeper.id AS component_id", "key.id <=> keeper.id AS kept"
@@ -178,20 +182,37 @@ def _neighbourhoods(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
 def _components(members: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """The `root` of each set that is linked to a lower one, as if every neighbourhood had been compared in full."""
     load = f"greatest(1D / {paths.block_documents}, least(n_shingles / {paths.block_shingles}, 0.25D))"
-    wanted = sets.join(members, "set_no", "left_semi").selectExpr("key", "set_no", f"bigint({load} * 1e6) AS load")
+    wanted = sets.join(members, "set_no", "left_semi")
+    wanted = wanted.selectExpr("key", "set_no", "n_shingles", f"bigint({load} * 1e6) AS load")
     texts = as_scratch_table(likely_in(texts, wanted, "key").dropDuplicates(["key"]).join(wanted, "key").drop("key"))
-    loads = lookup(members, texts.drop("text"), ["set_no"])
-    hosts = as_scratch_table(loads.groupBy("host").agg(_blocks("sum(load)").alias("blocks")).where("blocks > 1"))
-    # A crowd is dealt twice at random. The blocks of the two deals overlap, which connects nearly all of it.
-    dealt = lookup(members, hosts, ["host"], "left").selectExpr(
-        "host", "set_no", "nvl(blocks, 1) AS blocks", "explode(if(blocks IS NULL, array(1), array(1, 2))) AS deal"
-    )
-    meetings = dealt.selectExpr("set_no", "xxhash64(host, deal, pmod(xxhash64(host, deal, set_no), blocks)) AS meeting")
-    roots = _roots(_compare(meetings, texts, paths), paths)
+    sizes = texts.drop("text")
+    loads = lookup(members, sizes, ["set_no"])
+    shortest = F.expr("min(struct(n_shingles, set_no)).set_no AS shortest")
+    hosts = loads.groupBy("host").agg(_blocks("sum(load)").alias("blocks"), shortest)
+    hosts = as_scratch_table(hosts.where("blocks > 1"))
+    roots = _roots(_compare(_first_meetings(members, hosts), texts, paths), paths)
     if hosts.isEmpty():
         return roots
-    meetings = _open_meetings(lookup(loads, hosts, ["host"], "left_semi"), roots)
-    return _roots(_compare(meetings, texts, paths).unionByName(roots.toDF("a", "b")), paths)
+    crowds = _around_cores(lookup(loads, hosts, ["host"], "left_semi"), roots)
+    is_loose = F.col("outer_blocks") > paths.loose_blocks
+    if not crowds.where(is_loose).isEmpty():
+        nodes = _rare_shingle_nodes(texts.join(crowds.where(is_loose), "set_no", "left_semi"), paths)
+        crowds = crowds.where(~is_loose).unionByName(_around_cores(lookup(nodes, sizes, ["set_no"]), roots))
+    return _roots(_compare(_open_meetings(crowds), texts, paths).unionByName(roots.toDF("a", "b")), paths)
+
+
+def _first_meetings(members: DataFrame, crowded_hosts: DataFrame) -> DataFrame:
+    """A neighbourhood meets as a whole, but a crowd is dealt into blocks twice, at random.
+
+    The blocks of the two deals overlap, which connects nearly all of a crowd. Its shortest set has least besides
+    what all share, and so is the likeliest to be linked; it joins every block of the first deal.
+    """
+    dealt = lookup(members, crowded_hosts, ["host"], "left").selectExpr(
+        "*", "explode(if(blocks IS NULL, array(1), array(1, 2))) AS deal"
+    )
+    own = "array(pmod(xxhash64(host, deal, set_no), nvl(blocks, 1)))"
+    blocks = f"explode(if(set_no = shortest AND deal = 1, sequence(0L, blocks - 1), {own})) AS block"
+    return dealt.selectExpr("*", blocks).selectExpr("set_no", "xxhash64(host, deal, block) AS meeting")
 
 
 def _blocks(load: str) -> Column:
@@ -199,8 +220,8 @@ def _blocks(load: str) -> Column:
     return F.expr(f"int(ceil(({load}) / 1e6))")
 
 
-def _open_meetings(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """Meetings that cover every pair of a crowd, except the pairs within its `core`, the largest component so far.
+def _around_cores(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each crowd's sets, `inside` its `core`, the largest component so far, or not, and the blocks that both fill.
 
     Crowds with the same core are one crowd that several hosts have seen, and are merged.
     """
@@ -213,13 +234,45 @@ def _open_meetings(crowds: DataFrame, roots: DataFrame) -> DataFrame:
         _blocks("sum(if(inside, load, 0))").alias("inner_blocks"),
         _blocks("sum(if(inside, 0, load))").alias("outer_blocks"),
     )
-    blocks = lookup(merged, sizes.where("outer_blocks > 0"), ["core"]).selectExpr(
-        "core",
+    return lookup(merged, sizes.where("outer_blocks > 0"), ["core"])
+
+
+def _rare_shingle_nodes(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Neighbourhoods, by `host`, in which every two linked sets meet: under the rarest shingle that they share.
+
+    This is the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    Such a pair can share only that shingle and commoner ones, whose number sets a `reach`: the size of the largest
+    set that could still be linked. A set enters a shingle's node only if it reaches, and is reached by, one there.
+    """
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), paths.words_per_shingle).view(np.int64) for text in batch["text"]]
+            yield pa.record_batch({"set_no": batch["set_no"], "size": batch["n_shingles"], "shingles": sets})
+
+    listed = as_scratch_table(texts.mapInArrow(list_shingles, "set_no long, size long, shingles array<long>"))
+    held = listed.selectExpr("set_no", "size", "explode(shingles) AS shingle")
+    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"])
+    overlap = F.row_number().over(Window.partitionBy("set_no").orderBy(F.desc("count"), "shingle")).cast("long")
+    reach = f"overlap * {100 + paths.percent} DIV {paths.percent} - size AS reach"
+    reaching = shared.withColumn("overlap", overlap).selectExpr("shingle", "set_no", "size", reach)
+    reaching = as_scratch_table(reaching.where(f"100 * reach >= {paths.percent} * size"))
+    nodes = reaching.groupBy("shingle").agg(
+        F.min(F.struct("size", "set_no")).alias("least"), F.max("reach").alias("longest"), F.count("*").alias("sets")
+    )
+    members = lookup(reaching, nodes.where("sets > 1"), ["shingle"]).where("reach >= least.size AND size <= longest")
+    return as_scratch_table(members.selectExpr("least.set_no AS host", "set_no").distinct())
+
+
+def _open_meetings(crowds: DataFrame) -> DataFrame:
+    """Meetings that cover every pair of a crowd, except the pairs within its core."""
+    blocks = crowds.selectExpr(
+        "xxhash64(core, inner_blocks, outer_blocks) AS crowd",
         "set_no",
         "if(inside, outer_blocks + pmod(hash(set_no), inner_blocks), pmod(hash(set_no), outer_blocks)) AS block",
         "explode(sequence(0, outer_blocks + if(inside, 0, inner_blocks) - 1)) AS other",
     )
-    return blocks.selectExpr("set_no", "xxhash64(core, least(block, other), greatest(block, other)) AS meeting")
+    return blocks.selectExpr("set_no", "xxhash64(crowd, least(block, other), greatest(block, other)) AS meeting")
 
 
 def _compare(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -230,7 +283,8 @@ def _compare(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataF
         sets = [shingle_set(text.as_py(), paths.words_per_shingle) for text in block["text"]]
         return _stars(block["set_no"].to_numpy(), similar_groups(sets, paths.percent))
 
-    return lookup(meetings, texts.drop("load"), ["set_no"]).groupBy("meeting").applyInArrow(link, "a long, b long")
+    attending = lookup(meetings, texts.select("set_no", "text"), ["set_no"])
+    return attending.groupBy("meeting").applyInArrow(link, "a long, b long")
 
 
 def _roots(links: DataFrame, paths: ChosenPaths) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chartlake.llm.near_duplicates import ChosenPaths, drop_near_duplicates, near_duplicates
+from chartlake.llm.near_duplicates import ChosenPaths, _compare, drop_near_duplicates, near_duplicates
 from chartlake.llm.queries import near_duplicate_documents
 from chartlake.llm.shingles import minwise_tokens, permutations, shared_counts, shingle_set
 from tests.llm.samples import (
@@ -66,6 +66,20 @@ def test_no_link_is_lost_when_nodes_are_branched_and_a_crowd_is_cut_into_blocks(
     assert Counter(map(tuple, found.collect())) == brute_force(texts)
 
 
+def test_documents_that_only_share_boilerplate_are_not_all_compared(spark, monkeypatch):
+    def counted(meetings, texts, paths):
+        moved.append(meetings.count())
+        return _compare(meetings, texts, paths)
+
+    boilerplate, moved = prose("boilerplate", 104), []
+    texts = [(number, f"{boilerplate} {prose(number, 30)}") for number in range(900)]
+    texts += [(1000 + number, f"{boilerplate} {prose(number, 15)} {prose(-1 - number, 15)}") for number in range(20)]
+    monkeypatch.setattr("chartlake.llm.near_duplicates._compare", counted)
+    found = near_duplicates(documents(spark, texts), ChosenPaths(leaf_size=16, block_documents=32)).collect()
+    assert Counter(map(tuple, found)) == brute_force(texts) and sum(not row.kept for row in found) == 20
+    assert moved[-1] < 4 * len(texts), moved
+
+
 def test_the_sample_documents_match_brute_force(spark, data_dir):
     folder = data_dir / "sf0.001"
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
