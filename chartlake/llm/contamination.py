@@ -29,7 +29,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Null and empty texts have no words and match nothing. An item without an id makes hits but is not listed,
     and items that share an id are listed once. Each document row gets its own text's result, also with a
-    null or repeated id. Other columns are ignored. With an empty benchmark all documents are clean.
+    null or repeated id. Other columns are ignored. With an empty benchmark all documents are clean, and an
+    empty table of documents gives no rows. Texts and items of any length are searched to their end.
     """
     rows = docs.select("doc_id", row_key().alias("key"), word_count("text", WORD).alias("n_words"))
     return lookup(rows, _overlaps(docs, benchmark, window, gram), ["key"], "left").selectExpr(

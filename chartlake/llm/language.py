@@ -27,7 +27,6 @@ UNDETERMINED = "und"
 
 # An n-gram's slots are three fields of its 64-bit hash, so the filters take 256 KB per language.
 SLOT_BITS, PROBES = 21, 3
-MAX_LANGUAGES = 512
 
 # Texts are hashed in pieces of this many characters, and counted once this many n-grams have gathered.
 _PIECE, _BUFFER = 2**16, 2**20
@@ -51,21 +50,26 @@ class LanguageFilters:
 
 
 def learn_languages(
-    docs: DataFrame, orders: Sequence[int] = (2, 3, 4), min_frequency: float = 1e-6, contrast: float = 4.0
+    docs: DataFrame,
+    orders: Sequence[int] = (2, 3, 4),
+    min_frequency: float = 1e-6,
+    contrast: float = 4.0,
+    max_languages: int = 512,
 ) -> LanguageFilters:
     """Build the filters from the whole `text` of every row with a `lang`; all other rows and columns are ignored.
 
     A language gets the n-grams that make up at least `min_frequency` of its text, unless another language
     uses them over `contrast` times as often. Both limits are relative, so that quotations and wrong labels
     do not fill every filter as the corpus grows. Repeated rows count each time. Only the filters, whose size
-    is fixed, leave the executors. Without labelled letters no language is learnt.
+    is fixed, leave the executors. They are broadcast, so more than `max_languages` are refused; raise it if
+    every executor can hold 256 KB per language. An empty table, or one without labelled letters, teaches none.
     """
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", utf8("text").alias("text"))
     counts = as_scratch_table(_count_grams(labelled, orders).groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
     totals = as_scratch_table(counts.groupBy("lang").agg(F.sum("uses").alias("total")))
-    languages = sorted(row.lang for row in totals.take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    languages = sorted(row.lang for row in totals.take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values; see max_languages.")
     slices = np.zeros((-(-len(languages) // 8), 2**SLOT_BITS), np.uint8)
     if languages:
         frequency = F.col("uses") / F.col("total")
@@ -81,7 +85,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     Only `text` is read, all of it. A null text, one without a letter, and every text if no language was
     learnt, is `und` with score 0. A tie goes to the language that sorts first. Rows are judged one by one,
-    without a shuffle, and other columns pass through unless they have the name of a result.
+    without a shuffle, and other columns pass through unless they have the name of a result. An empty table stays
+    empty.
     """
     rows = pack(docs, verdict=_verdict(docs.sparkSession, filters))
     return unpack(rows, lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))

@@ -50,7 +50,11 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     lines, blank ones too, stay exactly as they are. A line that occurs word for word in `min_texts` texts
     always recurs, whatever its length. Exact copies and repeated rows count as one text and get the same
     result. Null and empty texts are unchanged, ids play no part, and an empty table stays empty. Other
-    columns pass through, unless they have the name of a result.
+    columns pass through, unless they have the name of a result. Of equally common fields the later one ranks
+    first, and of equally common proposals the one with the greater hashes leads, so row order never matters.
+
+    Near copies are different texts: a document with `min_texts` of them loses every line they share, and may end
+    up empty. Deduplicate first, or set `copy_share`.
     """
     key = digest(F.col("text"))
     parsed = docs.where("text IS NOT NULL").select(

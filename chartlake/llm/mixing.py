@@ -48,7 +48,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     Null is a source like any other. A source without a positive weight gives nothing, and repeated weights
     add up. Null and empty texts have size 0 and are never taken. Rows with the same id, source and text
     all count, share one draw, and are taken or left together. Null ids are allowed, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A text of any length is taken whole or not at all, so a source
+    can miss its target by as much as its longest text.
     """
     sized = as_scratch_table(docs.select("doc_id", "source", "text").withColumns(_measures(recipe)).drop("text"))
     return _with_copies(sized, _design(sized, weights, recipe), recipe).selectExpr(

@@ -67,7 +67,8 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Null, empty and short texts are unchanged. Rows with the same id and text are one document and do not
     repeat each other; different texts under one id are ordered by their hash. Other columns pass through
-    unless they have the name of a result, and an empty table stays empty.
+    unless they have the name of a result, and an empty table stays empty. A text of any length is chunked to
+    its end, in memory proportional to its size, and one that repeats itself loses its own repeats.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.where("text != ''").select(row_key().alias("key"), utf8("text").alias("text"))

@@ -3,23 +3,19 @@
 Documents are tokenized once and only their lengths are kept. A corpus of T tokens has fewer than
 sqrt(2T) + 1 different lengths, and sums over the tail of that histogram give the totals, any quantile,
 and the tokens that survive any context limit, all without reading a text again.
+Only the package that a vocabulary's format needs has to be installed.
 """
 
 import base64
-import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
-import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import use_small_batches, utf8
+from chartlake.llm.vocabularies import vocabulary_file
 from chartlake.operators.frames import total
 from chartlake.operators.ordering import scan
 from chartlake.session import as_scratch_table
@@ -99,7 +95,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 def _count_lengths(docs: DataFrame, vocabulary: str | None) -> DataFrame:
     """The histogram of each partition."""
-    path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    path = vocabulary_file(vocabulary, DEFAULT_VOCABULARY)
     loaders = {".tiktoken": _rank_counter, ".json": _json_counter, ".model": _piece_counter}
     if path.suffix not in loaders:
         raise ValueError(f"A vocabulary file must end in one of {', '.join(loaders)}: {path}")
@@ -116,6 +112,9 @@ def _count_lengths(docs: DataFrame, vocabulary: str | None) -> DataFrame:
 
 
 def _rank_counter(content: bytes) -> TokenCounter:
+    import regex
+    import tiktoken
+
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encodings: dict[str, tiktoken.Encoding] = {}
 
@@ -133,6 +132,8 @@ def _rank_counter(content: bytes) -> TokenCounter:
 
 
 def _json_counter(content: bytes) -> TokenCounter:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -141,5 +142,7 @@ def _json_counter(content: bytes) -> TokenCounter:
 
 
 def _piece_counter(content: bytes) -> TokenCounter:
+    import sentencepiece
+
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda text: len(processor.encode(text))

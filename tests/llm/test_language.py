@@ -61,3 +61,27 @@ def test_without_labels_nothing_is_learnt_and_no_text_with_letters_is_rejected(s
     nothing = learn_languages(docs)
     assert {row.lang_pred for row in identify_languages(docs, nothing).collect()} == {"und"}
     assert [row.doc_id for row in keep_identified(docs, nothing).collect()] == [1]
+
+
+def test_the_filters_score_as_exact_sets_of_grams_do_and_a_tie_goes_to_the_first_language(spark):
+    def grams(text):
+        return [f" {text} "[start : start + order] for order in (2, 3, 4) for start in range(len(text) + 3 - order)]
+
+    training = {language: prose(0, 150, language) for language in SYLLABLES} | {"ab": prose(0, 150, "aa")}
+    shares = {
+        language: {gram: uses / len(grams(text)) for gram, uses in Counter(grams(text)).items()}
+        for language, text in sorted(training.items())
+    }
+    typical = {
+        language: {gram for gram in own if all(own[gram] >= other.get(gram, 0) / 4 for other in shares.values())}
+        for language, own in shares.items()
+    }
+    labelled = spark.createDataFrame(list(training.items()), "lang string, text string")
+    texts = [f"{prose(n, 3 + n, own)} {prose(n, 9, 'bb')}" for n, own in enumerate([*SYLLABLES] * 8, 1)]
+    rows = identify_languages(documents(spark, enumerate(texts)), learn_languages(labelled, max_languages=4)).collect()
+    for row in rows:
+        scores = {language: np.mean([gram in own for gram in grams(row.text)]) for language, own in typical.items()}
+        assert (row.lang_pred, row.score) == (max(scores, key=scores.get), pytest.approx(max(scores.values())))
+    assert {row.lang_pred for row in rows} == set(SYLLABLES)
+    with pytest.raises(ValueError, match="max_languages"):
+        learn_languages(labelled, max_languages=3)

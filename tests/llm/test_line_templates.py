@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 from chartlake.llm.line_templates import TemplateTree, drop_template_lines
@@ -72,3 +73,37 @@ def test_the_sample_loses_every_line_that_recurs_literally_and_little_else(spark
     assert not [line for line in staying if line.strip() and len(holders[line]) >= 5]
     rare = [line for text in texts.values() for line in text.split("\n") if len(holders[line]) < 5]
     assert len(staying) >= 0.97 * len(rare)
+
+
+def kept_by_plain_tree(texts: list[list[str]]) -> list[str]:
+    """The tree as dictionaries, for lines of six words without digits, whose four fields need two constants."""
+
+    def fields(line):
+        tokens = line.split()
+        return [(place, *tokens[:2], token) for place, token in enumerate(tokens[2:])]
+
+    votes, proposals = Counter(field for lines in texts for field in set().union(*map(fields, lines))), {}
+    for line in set().union(*texts):
+        ranked = sorted(((votes[field], field) for field in fields(line) if votes[field] >= 5), reverse=True)
+        if len(ranked) >= 2:
+            proposals[line] = ranked[0][1], frozenset(field for count, field in ranked if 2 * count > ranked[1][0])
+    tallies, templates = Counter(proposals[line] for lines in texts for line in lines if line in proposals), {}
+    for line, (anchor, own) in proposals.items():
+        _, leading = max((proposal for proposal in tallies if proposal[0] == anchor), key=tallies.get)
+        templates[line] = leading if len(own & leading) >= 2 else own
+    holders = Counter(template for lines in texts for template in set(map(templates.get, lines)) if template)
+    return ["\n".join(line for line in lines if holders[templates.get(line)] < 5) for lines in texts]
+
+
+def test_the_lines_that_go_are_those_of_a_plain_tree_in_any_order_of_the_rows(spark):
+    dice, patterns = random.Random(0), [words(("pattern", number), 6) for number in range(25)]
+
+    def line():
+        pattern = dice.choice(patterns)
+        return " ".join(word if dice.random() < 0.8 else prose(dice.random(), 1, "bb") for word in pattern)
+
+    texts = [[line() for _ in range(4)] for _ in range(60)]
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    rows = sorted(drop_template_lines(docs).collect())
+    assert [row.text for row in rows] == kept_by_plain_tree(texts) and 40 < sum(row.n_dropped for row in rows) < 200
+    assert sorted(drop_template_lines(docs.orderBy("text").coalesce(1)).collect()) == rows

@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -76,3 +78,30 @@ def test_copies_repeats_within_a_text_and_odd_rows(spark):
     assert shortened.startswith(passage) and len(shortened) < 1.3 * len(passage)
     others = [(row.doc_id, row.text) for row in rows if row.doc_id != 1]
     assert Counter(others) == Counter([(9999, ""), (None, ""), *ODD_TEXTS]) and all(map(has_clashing_columns, rows))
+
+
+def runs_by_loop(data: bytes) -> list[tuple[int, int]]:
+    """The byte ranges that are digested, in a text whose words are shorter than the hash's memory."""
+    words, hashes = [match.span() for match in re.finditer(rb"\S+", data)], gear_hashes(np.frombuffer(data, np.uint8))
+    heights = [hashes[start] for start, _ in words]
+    line_ends = {n for n in range(1, len(words)) if b"\n" in data[words[n - 1][1] : words[n][0]]} | {len(words)}
+    cuts = {0, *line_ends}
+    for first in range(len(words) - 7):
+        cuts |= {n for n in range(first, first + 8) if heights[n] == max(heights[first : first + 8])}
+    spans = {(cut, min(end for end in cuts if end >= cut + 20)) for cut in cuts if cut + 20 <= len(words)}
+    spans |= {(max(cut for cut in cuts if cut <= end - 20), end) for end in line_ends if end >= 20}
+    return sorted((words[first][0], words[end - 1][1]) for first, end in spans)
+
+
+def test_the_removal_is_that_of_a_plain_loop(spark):
+    dice, stock = random.Random(0), [prose(("stock", size), size) for size in range(5, 90, 4)]
+    texts = ["".join(dice.choice(stock) + dice.choice(" \n") for _ in range(dice.randrange(5))) for _ in range(60)]
+    seen, expected = set(), []
+    for data in map(str.encode, texts):
+        removed = set()
+        for start, end in runs_by_loop(data):
+            removed.update(range(start, end) if data[start:end] in seen else ())
+            seen.add(data[start:end])
+        expected.append(bytes(byte for place, byte in enumerate(data) if place not in removed).decode())
+    rows = drop_repeated_passages(documents(spark, enumerate(texts)).repartition(3)).collect()
+    assert [row.text for row in sorted(rows)] == expected != texts

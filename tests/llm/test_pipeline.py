@@ -20,6 +20,7 @@ def folder(spark, tmp_path_factory):
         "if(doc_id IN (400, 9005), NULL, lang) AS lang",
         "if(doc_id % 2 = 0, source, NULL) AS source",
         "n_chars",
+        "'replaced' AS copy_no",
     )
     path = tmp_path_factory.mktemp("corpus")
     with_clashing_columns(docs).write.parquet(f"{path}/documents.parquet")
