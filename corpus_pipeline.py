@@ -2,7 +2,8 @@
 
 The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`, `n_chars`) and `benchmark.parquet`.
 Each stage works on all that the one before it kept. Every stage accepts nulls in any column, repeated rows
-and an empty table, and passes extra columns through.
+and an empty table, and reads texts of any length to their end. Extra columns pass through, except that the last
+stage replaces one called `copy_no`.
 """
 
 import argparse
