@@ -46,7 +46,7 @@ def run_daily(store: Store, options: argparse.Namespace) -> DataFrame:
 
 
 def run_backfill(store: Store, options: argparse.Namespace) -> DataFrame:
-    """Load a past period from the source into Raw and Bronze, a window per day. A rerun fetches only what is missing."""
+    """Load a past period from the source into Raw and Bronze, a window per day. A rerun fetches what is missing."""
     period = Period(options.first_date, options.last_date or options.first_date, options.at.date(), options.name)
     parameters = options.parameters and store.spark.read.schema(SEARCH_PARAMETERS).parquet(options.parameters)
     source, endpoints = _source(store, options), _endpoints(store, options)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from chartlake.functions.text import sql_text
 from chartlake.operators.frames import constant_rows, row_counts, union_labelled
 from chartlake.reports import star
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
@@ -33,6 +34,8 @@ _VIEW_INPUTS = {
     "observations": "gold_fact_observation",
     "conditions": "gold_fact_condition",
 }
+_CODE_DIMENSION = "gold_dim_condition_code"
+_LISTING = "object_name string, object_type string, row_count bigint, patient_count bigint"
 
 
 def publish_gold(store: Store, current: Mapping[Resource, DataFrame] | None = None) -> dict[str, int]:
@@ -74,16 +77,21 @@ def list_gold(store: Store) -> DataFrame:
     """The Gold objects that SQL can see: name, type, rows and distinct patients."""
     scope = f"IN {store.database}" if store.database else ""
     visible = {row.tableName for row in store.spark.sql(f"SHOW TABLES {scope} LIKE 'gold_*'").collect()}
-
-    def describe(name: str) -> DataFrame:
-        rows = store.spark.table(store.sql_name(name))
-        object_type = "view" if name in VIEWS else "table"
-        patients = "count(DISTINCT patient_id)" if "patient_id" in rows.columns else "bigint(NULL)"
-        return rows.selectExpr(
-            f"'{object_type}' AS object_type", "count(*) AS row_count", f"{patients} AS patient_count"
-        )
-
-    return union_labelled({name: describe(name) for name in (*TABLES, *VIEWS) if name in visible}, "object_name")
+    names = [name for name in (*TABLES, *VIEWS) if name in visible]
+    if not names:
+        return constant_rows(store.spark, [], _LISTING)
+
+    patients = dict.fromkeys(names, "patient_id") | {_CODE_DIMENSION: "NULL"}
+    rows = [f"SELECT '{name}', 1, {patients[name]} FROM {store.sql_name(name)}" for name in names]
+    # Every object also gets a row that counts for nothing, so that an empty one is listed too.
+    rows.append(f"SELECT explode(array({', '.join(map(sql_text, names))})), 0, NULL")
+    return store.spark.sql(
+        f"""SELECT object_name, if(startswith(object_name, 'gold_vw_'), 'view', 'table') AS object_type,
+            sum(weight) AS row_count,
+            if(object_name = '{_CODE_DIMENSION}', NULL, count(DISTINCT patient_id)) AS patient_count
+        FROM ({" UNION ALL ".join(rows)}) AS listed(object_name, weight, patient_id)
+        GROUP BY object_name"""
+    )
 
 
 def _logged_counts(sizes: Mapping[str, int]) -> dict[str, int]:

@@ -3,7 +3,8 @@ WITH busiest AS (
 ), delivered AS (
     SELECT * FROM bronze_batches SEMI JOIN busiest USING (resource_id) WHERE resource = 'Observation'
 ), documents AS (
-    SELECT resource_id, merged_at AS effective_from, raw_json FROM delivered QUALIFY @is_newest((resource_id, merged_at))
+    SELECT resource_id, merged_at AS effective_from, raw_json
+    FROM delivered QUALIFY @is_newest((resource_id, merged_at))
 )
 SELECT unnest(if(is_current, ['current', 'history'], ['history'])) AS read_from,
     resource_id, flat[3] AS resource_version_id, flat[4] AS fhir_last_updated, flat[5] AS status,

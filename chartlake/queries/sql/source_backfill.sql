@@ -13,7 +13,8 @@ WITH RECURSIVE extras AS (
         rtrim(base_url, '/') || '/' || resource || '?' || concat_ws(
             '&',
             coalesce(size, '_count=' || coalesce(page_size, 50)),
-            coalesce(bounds, '_lastUpdated=ge' || window_date || if(days < 14, '&_lastUpdated=lt' || window_date + 1, '')),
+            coalesce(bounds, '_lastUpdated=ge' || window_date),
+            if(bounds IS NULL AND days < 14, '_lastUpdated=lt' || window_date + 1, NULL),
             others
         ) AS first_url
     FROM source_endpoints CROSS JOIN resources LEFT JOIN extras USING (slice_no, resource), range(15) period(days)

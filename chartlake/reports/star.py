@@ -4,10 +4,11 @@ No foreign key is enforced. A fact with a null or unknown patient stays in its t
 from the views that join it to a patient. Times and values stay text, as the source sent them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import number_sql
+from chartlake.operators.frames import is_small
 from chartlake.operators.ordering import scan
 
 CODE_COLUMNS = ("code_system", "code", "code_display")
@@ -63,8 +64,15 @@ def condition_codes(conditions: DataFrame) -> DataFrame:
 
 
 def dim_condition_code(conditions: DataFrame) -> DataFrame:
-    """The code dimension, numbered from 1 in sorted order. A new code shifts the keys after it."""
-    numbered = scan(condition_codes(conditions), [], CODE_COLUMNS, sums={"condition_code_sk": F.lit(1)})
+    """The code dimension, numbered from 1 in sorted order. A new code shifts the keys after it.
+
+    The codes of a table that is small enough to broadcast are not worth cutting into ranges.
+    """
+    codes = condition_codes(conditions)
+    if is_small(conditions):
+        numbered = codes.withColumn("condition_code_sk", F.count("*").over(Window.orderBy(*CODE_COLUMNS)))
+    else:
+        numbered = scan(codes, [], CODE_COLUMNS, sums={"condition_code_sk": F.lit(1)})
     return numbered.select("condition_code_sk", *CODE_COLUMNS)
 
 

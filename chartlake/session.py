@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -47,6 +48,18 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+@contextmanager
+def activated(spark: SparkSession) -> Iterator[None]:
+    """Make this the thread's active session for a while. Spark looks for Python data sources only in that one."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

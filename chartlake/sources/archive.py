@@ -20,6 +20,7 @@ from chartlake.operators.frames import constant_rows, no_rows, union_all
 from chartlake.operators.pages import distinct_pages, landing_folders, with_outline
 from chartlake.resources import RESOURCES, Resource
 from chartlake.schemas import PAGE_COLUMNS, PAGES
+from chartlake.session import activated
 from chartlake.sources import catalog, named_files
 from chartlake.sources.files import Folder
 
@@ -47,7 +48,8 @@ def write_archive(pages: DataFrame, root: str) -> int:
     )
     spark.dataSource.register(named_files.NamedFiles)
     writer = files.observe(written, F.count("*").alias("pages")).write.format(named_files.NamedFiles.name())
-    writer.save(Folder(spark, root).uri().replace("s3a://", "s3://", 1), mode="append")
+    with activated(spark):
+        writer.save(Folder(spark, root).uri().replace("s3a://", "s3://", 1), mode="append")
     return written.get["pages"]
 
 

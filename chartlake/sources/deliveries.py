@@ -65,7 +65,7 @@ class BronzeTable(AppendTable):
         loose = [write for write in appended if write.counts.get("rows")]
         if not loose:
             return None
-        source = AppendTable(side_session(self.spark, _COMPARABLE_TIMES), self.path)
+        source = BronzeTable(side_session(self.spark, _COMPARABLE_TIMES), self.path)
         rows = source._load([write.name for write in loose], self.stored_schema())
         size = input_bytes(rows)
         spread = F.xxhash64("_metadata.file_path", "_metadata.row_index")

@@ -198,7 +198,8 @@ class HistoryTable(StoredTable):
         return self._load(folders, self.stored_schema()).drop("write", *self.internal_columns, *DOCUMENT_COLUMNS)
 
     def _superseded(self) -> list[str]:
-        return list({name for write in self._with_rows() for name in _layout_after(write).folders} - set(self.folders()))
+        ever_used = {name for write in self._with_rows() for name in _layout_after(write).folders}
+        return list(ever_used - set(self.folders()))
 
 
 def _layout_after(write: Write) -> Layout:

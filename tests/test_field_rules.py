@@ -49,7 +49,8 @@ def test_another_session_gets_the_values_of_flattening_without_python(spark, tmp
     analyst = spark.newSession()
     analyst.catalog.setCurrentDatabase("rules")
     in_sql = analyst.sql(OBSERVATION_FIELDS)
-    flattened = with_fields(store.bronze(OBSERVATION).read().withColumn("value_num", number("value")), OBSERVATION.own_fields)
+    stored = store.bronze(OBSERVATION).read().withColumn("value_num", number("value"))
+    flattened = with_fields(stored, OBSERVATION.own_fields)
     assert values(in_sql, *SHARED) == values(flattened, *SHARED)
     assert values(in_sql.where(F.col("resource_id").isin("0", "2", "8")), "code_display") == [None, " Pulse ", "last"]
     assert not re.search("Python|Arrow|Exchange", final_plan(in_sql))

@@ -57,9 +57,11 @@ def test_no_kind_of_merge_shuffles_a_stored_row(spark, ward, monkeypatch, config
         save(session, database, writer, path)
 
     def shuffled_scans(node, is_shuffled: bool = False) -> list[bool]:
+        if node.nodeName().startswith("Scan parquet"):
+            return [is_shuffled]
         children = [node.children().apply(place) for place in range(node.children().size())]
-        below = (flag for child in children for flag in shuffled_scans(child, is_shuffled or node.nodeName() == "Exchange"))
-        return [is_shuffled] if node.nodeName().startswith("Scan parquet") else list(below)
+        is_shuffled |= node.nodeName() == "Exchange"
+        return [flag for child in children for flag in shuffled_scans(child, is_shuffled)]
 
     monkeypatch.setattr(catalog, "save_bucketed", explain_and_save)
     table.commit(stage_merge(table, patients(spark, [7], "Oak", 1), by_hash(PATIENT), day(1), expected_rows=1))

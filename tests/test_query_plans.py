@@ -11,6 +11,9 @@ from chartlake.queries import analytics, bronze, gold, quality, raw, silver
 from chartlake.reports import conditions, star
 from chartlake.resources import PATIENT
 from chartlake.sources.tables import read_table
+from tests.helpers import values
+
+UNWANTED = "EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop|SinglePartition"
 
 
 @pytest.fixture
@@ -30,7 +33,6 @@ def plan_of(frame) -> str:
         analytics.observation_encounter_match,
         analytics.patient_timeline,
         bronze.flatten_observation,
-        gold.dim_condition_code,
         gold.patient_summary,
         quality.foreign_key_audit,
         raw.bundle_entries,
@@ -40,7 +42,14 @@ def plan_of(frame) -> str:
 def test_no_python_no_products_and_no_single_task(spark, folder, many_partitions, query):
     # Scalar subqueries end in one task, but only to add up counts.
     plan = re.sub(r"(?m)^\s*:.*SinglePartition.*$", "", plan_of(query(spark, folder)))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
+    assert not re.search(UNWANTED, plan)
+
+
+def test_the_codes_of_a_large_table_are_numbered_alike_but_not_in_one_task(spark, folder, many_partitions, configure):
+    of_small_table = values(gold.dim_condition_code(spark, folder))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = gold.dim_condition_code(spark, folder)
+    assert not re.search(UNWANTED, plan_of(codes)) and values(codes) == of_small_table
 
 
 def test_pages_and_documents_are_each_parsed_once(spark, folder):
