@@ -2,55 +2,80 @@
 
 After van Antwerpen and Neubeck, "So many tokens, so little time" (2024). A sequence of tokens is what merging
 would give exactly if every two neighbours, merged again from their characters, come out as those two. So the
-encoder takes the longest piece that fits the token before it, and steps back where none does.
+encoder takes the longest piece that fits the token before it, and steps back where none does. All words of a
+batch take each step together, as arrays.
 """
 
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
+from itertools import chain, islice
 from math import inf
 
-import ahocorasick
+import numpy as np
+
+from chartlake.llm.arrays import scramble
 
 # The states that a token passes through while it is merged: its first part, its last, and the next merge's score.
 Merges = list[tuple[str, str, float]]
 
-_REMEMBERED_PAIRS = 2**17
+# The numbers that stand for no token at all, and for a character that is no piece.
+_NONE, _FOREIGN = 0, 1
+
+# Half a surrogate pair, which no piece can hold.
+_SEPARATOR = "\ud800"
+
+_REMEMBERED_PAIRS, _MATCHES_AT_ONCE = 2**22, 2**20
 
 
 class Backtracker:
-    """Cuts texts into the pieces of `scores` as if the best-scored pair, the leftmost of equals, were merged first.
+    """Cuts words into the pieces of `scores` as if the best-scored pair, the leftmost of equals, were merged first.
 
-    A character that is no piece stays a token of its own.
+    A token's number is its place in `tokens`, which holds the pieces that merging can produce, shortest first.
     """
 
     def __init__(self, scores: Mapping[str, float]):
+        import ahocorasick
+
         self._scores = scores
         self._merges = {piece: merges for piece in scores if (merges := self._merge(piece))[-1][0] == piece}
-        self._shorter = {piece: self._longest_prefix(piece) for piece in self._merges}
-        self._automaton = ahocorasick.Automaton()
+        self.tokens = ["", _SEPARATOR, *sorted(self._merges, key=len)]
+        numbers = {token: number for number, token in enumerate(self.tokens)}
+        self._lengths = np.array(list(map(len, self.tokens)))
+        self._shorter = np.array([numbers[self._longest_prefix(token)] for token in self.tokens], np.int32)
+        self._of_character = np.full(0x110000, _FOREIGN, np.int32)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece in self._merges:
-            if len(piece) > 1:
-                self._automaton.add_word(piece, (len(piece) - 1, piece))
-        self._automaton.make_automaton()
-        self._fits = lru_cache(_REMEMBERED_PAIRS)(self.compatible)
-
-    def split(self, text: str) -> list[str]:
-        """The tokens of a text, in time linear in its length: no position is entered twice."""
-        longest, shorter, fits = self._longest_matches(text), self._shorter, self._fits
-        failed = bytearray(len(text) // 8 + 1)
-        tokens, position, token = [], 0, longest[0]
-        while position < len(text):
-            end = position + len(token)
-            if not token:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(tokens[-1])
-                token = shorter.get(tokens.pop(), "")
-            elif failed[end >> 3] >> (end & 7) & 1 or (tokens and not fits(tokens[-1], token)):
-                token = shorter.get(token, "")
+            if len(piece) == 1:
+                self._of_character[ord(piece)] = numbers[piece]
             else:
-                tokens.append(token)
-                position, token = end, longest[end]
-        return tokens
+                self._automaton.add_word(piece, numbers[piece])
+        self._automaton.make_automaton()
+        self._verdicts = np.full(_REMEMBERED_PAIRS, -1)
+
+    def split(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words' tokens in a row, and where each word's end. A foreign character c is `~ord(c)`.
+
+        The steps are linear in the length of the longest word, since no position is entered twice.
+        """
+        text = _SEPARATOR.join([*words, ""])
+        characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<i4")
+        longest, word_ends = self._longest_matches(text, characters), np.flatnonzero(characters == ord(_SEPARATOR))
+        # Only one token can end at a position, so this stands in for each word's stack.
+        ending, failed = np.zeros_like(longest), np.zeros(len(text) // 8 + 1, np.uint8)
+        position, goal = np.append(0, word_ends + 1)[:-1], word_ends
+        token = longest[position]
+        while (goes_on := position < goal).any():
+            position, goal, token = position[goes_on], goal[goes_on], token[goes_on]
+            before, end, is_stuck = ending[position], position + self._lengths[token], token == _NONE
+            is_taken = ~is_stuck & (failed[end >> 3] >> (end & 7) & 1 == 0)
+            is_taken[is_taken] = self._fit(before[is_taken], token[is_taken])
+            dead_ends = position[is_stuck]
+            np.bitwise_or.at(failed, dead_ends >> 3, (1 << (dead_ends & 7)).astype(np.uint8))
+            ending[end[is_taken]], ending[dead_ends] = token[is_taken], _NONE
+            position = np.where(is_taken, end, position - is_stuck * self._lengths[before])
+            token = np.where(is_taken, longest[end], self._shorter[np.where(is_stuck, before, token)])
+        ends = np.flatnonzero(ending)
+        numbers = np.where(ending[ends] == _FOREIGN, ~characters[ends - 1], ending[ends])
+        return numbers, np.searchsorted(ends, word_ends, "right")
 
     def compatible(self, left: str, right: str) -> bool:
         """Merge both tokens again, side by side. They fit unless the pair across their border is ever next in turn."""
@@ -69,12 +94,24 @@ class Backtracker:
             else:
                 return True
 
-    def _longest_matches(self, text: str) -> list[str]:
-        """The longest token that starts at each position, and an empty one for the end."""
-        longest = [*text, ""]
-        # Matches come in the order of their ends, so a longer one overwrites a shorter one.
-        for end, (reach, piece) in self._automaton.iter(text) if self._automaton else ():
-            longest[end - reach] = piece
+    def _fit(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """`compatible` for pairs of numbers. Each slot of a table remembers one pair, with its verdict as last bit."""
+        pairs = lefts.astype(np.int64) * len(self.tokens) + rights
+        slots = scramble(pairs.view(np.uint64)).view(np.int64) & (_REMEMBERED_PAIRS - 1)
+        verdicts = self._verdicts[slots]
+        if (is_new := verdicts >> 1 != pairs).any():
+            new, places = np.unique(pairs[is_new], return_inverse=True)
+            sides = (map(self.tokens.__getitem__, side.tolist()) for side in np.divmod(new, len(self.tokens)))
+            verdicts[is_new] = (new << 1 | np.fromiter(map(self.compatible, *sides), bool))[places]
+            self._verdicts[slots[is_new]] = verdicts[is_new]
+        return verdicts & 1
+
+    def _longest_matches(self, text: str, characters: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each position."""
+        longest, matches = self._of_character[characters], self._automaton.iter(text) if self._automaton else iter(())
+        while len(found := np.fromiter(chain.from_iterable(islice(matches, _MATCHES_AT_ONCE)), np.int32)):
+            lasts, numbers = found.reshape(-1, 2).T
+            np.maximum.at(longest, lasts + 1 - self._lengths[numbers], numbers)
         return longest
 
     def _merge(self, piece: str) -> Merges:

@@ -6,13 +6,13 @@ word between two cuts is encoded once per batch, and a bounded number of them ar
 """
 
 import re
-from array import array
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ from chartlake.llm.vocabularies import vocabulary_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A worker remembers the ids of this many words, each of at most this many bytes.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**19, 32
+# A worker remembers words and their ids up to this size, and then starts afresh.
+_REMEMBERED_BYTES = 2**25
 
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
@@ -81,7 +81,7 @@ class Codec:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.int32())}).empty_table()
 
     def encode(self, contents: Sequence[bytes]) -> list[np.ndarray]:
         texts = [self._normalise(_text_of(content)).encode() for content in contents]
@@ -89,13 +89,9 @@ class Codec:
         is_cut = np.empty(len(joined) + 1, bool)
         is_cut[1:-1], is_cut[text_starts] = self._never_adjacent[joined[:-1], joined[1:]], True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, joined))])
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, joined))])
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._remembered.get(word) or self._encode_word(word) for word in distinct]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        per_word = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
-        in_order = per_word.take(words.indices)
+        in_order = self._encode_distinct(words.dictionary).take(words.indices)
         ends = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_starts[1:])]
         return [self._with_unknowns_joined(of_text) for of_text in np.split(in_order.flatten().to_numpy(), ends)[:-1]]
 
@@ -118,19 +114,26 @@ class Codec:
             text = re.sub(" +", " ", text).lstrip(" ").rstrip(" " + SPACE)
         return (" " + text if text and self.model.adds_space else text).replace(SPACE, " ")
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """The word's ids, packed. The memory of words starts afresh when it is full."""
-        ids, known = array("i"), self._ids
-        for token in self._backtracker.split(word.decode()):
-            if token in known:
-                ids.append(known[token])
-            else:
-                ids.extend(self._byte_ids.get(byte, self._unknown_id) for byte in token.encode())
-        if len(self._remembered) >= _REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _REMEMBERED_BYTES:
-            self._remembered[word] = ids.tobytes()
-        return ids.tobytes()
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The list of ids for each word, from memory where possible."""
+        if self._remembered.nbytes > _REMEMBERED_BYTES:
+            self._remembered = self._remembered.schema.empty_table()
+        places = np.array(pc.index_in(words, self._remembered["word"]).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._remembered) + np.arange(len(new))
+        encoded = pa.table({"word": new, "ids": self._encode_new(new.to_numpy(zero_copy_only=False))})
+        self._remembered = pa.concat_tables([self._remembered, encoded]).combine_chunks()
+        return self._remembered["ids"].take(places).combine_chunks()
+
+    def _encode_new(self, words: Sequence[str]) -> pa.Array:
+        """A character that is no piece becomes the pieces of its bytes."""
+        numbers, ends = self._backtracker.split(words)
+        is_foreign, widths = numbers < 0, np.ones(len(numbers), np.int64)
+        spelled = [chr(point).encode() for point in (~numbers[is_foreign]).tolist()]
+        widths[is_foreign] = list(map(len, spelled))
+        ids = np.repeat(self._token_ids[numbers.clip(0)], widths)
+        ids[np.repeat(is_foreign, widths)] = [self._byte_ids.get(byte, self._unknown_id) for byte in b"".join(spelled)]
+        return pa.LargeListArray.from_arrays(np.append(0, widths.cumsum())[np.append(0, ends)], ids)
 
     def _with_unknowns_joined(self, ids: np.ndarray) -> np.ndarray:
         """Without byte pieces, a run of unknown characters is one unknown piece."""
@@ -167,6 +170,10 @@ class Codec:
     def _backtracker(self) -> Backtracker:
         return Backtracker({piece: self.model.scores[number] for piece, number in self._ids.items()})
 
+    @cached_property
+    def _token_ids(self) -> np.ndarray:
+        return np.array([self._ids.get(token, self._unknown_id) for token in self._backtracker.tokens], np.int32)
+
     @cached_property
     def _is_control(self) -> np.ndarray:
         return np.array(self.model.kinds) == CONTROL

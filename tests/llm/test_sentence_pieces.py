@@ -56,15 +56,24 @@ def merged_plainly(text: str, scores: dict[str, float]) -> list[str]:
     return parts
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0)), st.text("aaabbbx", max_size=40))
-def test_backtracking_equals_merging_with_tied_scores_and_unreachable_pieces(merges, text):
+def backtracked(texts: list[str], scores: dict[str, float]) -> list[list[str]]:
+    backtracker = Backtracker(scores)
+    per_text = np.split(*backtracker.split(texts))[:-1]
+    return [[backtracker.tokens[number] if number > 0 else chr(~number) for number in numbers] for numbers in per_text]
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0)),
+    st.lists(st.text("aaabbbx", max_size=40), max_size=6),
+)
+def test_backtracking_equals_merging_with_tied_scores_and_unreachable_pieces(merges, texts):
     scores = {"a": -9, "b": -9, **merges}
-    assert Backtracker(scores).split(text) == merged_plainly(text, scores)
+    assert backtracked(texts, scores) == [merged_plainly(text, scores) for text in texts]
 
 
 def test_the_longest_match_is_taken_back_if_nothing_fits_behind_it():
-    assert Backtracker({"bc": -1, "ab": -2, "a": -3, "b": -3, "c": -3}).split("abc") == ["a", "bc"]
+    assert backtracked(["abc"], {"bc": -1, "ab": -2, "a": -3, "b": -3, "c": -3}) == [["a", "bc"]]
 
 
 @settings(max_examples=200, deadline=None)
