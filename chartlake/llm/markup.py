@@ -202,7 +202,7 @@ class _Reader:
 def _element(name: str, attributes: str, parent: Element) -> Element:
     values = _values(attributes) if attributes and name not in ("html", "body") else {}
     labels, role = _labels(name, values) if values else [], values.get("role", name).lower()
-    plain = {word for label in labels if _PART_WORDS.issuperset(label) for word in label}
+    marks = list(filter(_is_aside_label, labels))
     in_article = parent.in_article or name in MAIN_ROLES or role in MAIN_ROLES
     is_header = parent.is_header or name == "header" or any(_HEADER_WORDS.intersection(label) for label in labels)
     return Element(
@@ -210,8 +210,8 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
         parent,
         _hash(" ".join(chain([name], *labels)), parent.path),
         role,
-        is_labelled_aside=_is_hidden(values) or name in ("fieldset", "form") or not _ASIDE_WORDS.isdisjoint(plain),
-        is_hinted_aside=any(label[-1] in _TELLING_WORDS for label in labels),
+        is_labelled_aside=_is_hidden(values) or name in ("fieldset", "form") or any(len(mark) == 1 for mark in marks),
+        is_hinted_aside=bool(marks),
         is_header=is_header and not in_article,
         in_article=in_article,
     )
@@ -232,6 +232,10 @@ def _labels(name: str, values: dict[str, str]) -> list[list[str]]:
     return labels_of("class") + labels_of("role") + of_id
 
 
+def _is_aside_label(label: list[str]) -> bool:
+    return label[-1] in _TELLING_WORDS or (_PART_WORDS.issuperset(label) and not _ASIDE_WORDS.isdisjoint(label))
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
 
@@ -250,11 +254,13 @@ def _set_aside(items: list[Element | Block]) -> None:
     """Decide `is_aside` for every element.
 
     A form, or a label such as `sidebar-left`, is only layout if it wraps the main element or an article's title.
-    If the article would have nothing but headings, a word that merely ends a longer label counts for nothing.
+    A label of several words is a mere hint. It does not hide the page's only article with a heading, and no hint
+    counts if the article would be left with nothing but headings.
     If the page would have no text at all, the wrappers of any title are layout too.
     """
     elements = [item for item in items[1:] if isinstance(item, Element)]
     blocks = [item for item in items if isinstance(item, Block)]
+    around_article = _around_sole_article(elements) if any(element.is_hinted_aside for element in elements) else set()
 
     def mark(heeds_hints: bool, heeds_any_title: bool = False) -> None:
         layout = set()
@@ -263,7 +269,8 @@ def _set_aside(items: list[Element | Block]) -> None:
             if is_title or element.role == "main" or element in layout:
                 layout |= {element, element.parent}
         for element in elements:
-            is_labelled = element.is_labelled_aside or (heeds_hints and element.is_hinted_aside)
+            is_hinted = heeds_hints and element.is_hinted_aside and element not in around_article
+            is_labelled = element.is_labelled_aside or is_hinted
             is_marked = element.name in _ASIDE_ELEMENTS or (is_labelled and element not in layout)
             element.is_aside = is_marked or element.parent.is_aside
 
@@ -276,6 +283,20 @@ def _set_aside(items: list[Element | Block]) -> None:
             mark(heeds_hints=False, heeds_any_title=True)
 
 
+def _around_sole_article(elements: list[Element]) -> set[Element]:
+    """The one `article` that holds a heading, with all elements around it; nothing if there are more or none."""
+    headed = set()
+    for element in reversed(elements):
+        if element.name in HEADINGS or element in headed:
+            headed.add(element.parent)
+    around = [element for element in headed if element.name == "article"]
+    if len(around) != 1:
+        return set()
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    return set(around)
+
+
 def _unescape(text: str) -> str:
     # Python refuses to read a number of thousands of digits; any such reference means the replacement character.
     return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text

@@ -46,6 +46,8 @@ def test_every_slot_of_an_article_stays_however_small_linked_or_named(spark):
         "<article><header><h2>{}</h2><p>{}</p></header><p>{}</p></article>",
         "<article><p>{}</p><div class=market-share>{}</div><div class='social-science'>{}</div></article>",
         "<article><h1>{}</h1><div class=public-comments><p>{}<p>{}</div><div class=comments>Nice</div></article>",
+        "<article><h1>{}</h1><div class=post-share-content><p>{}<p>{}</div></article>",
+        "<div class=content-sidebar-wrap><article><h2>{}</h2><p>{}<p>{}</article></div>",
     ]
     articles = [[prose((number, size), size) for size in (30, 100, 29)] for number in range(20)]
     pages = [
