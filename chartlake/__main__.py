@@ -199,7 +199,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartlake").setLevel(logging.INFO)
     resources = _resources(options)
-    store = Store(build_session(), options.store, resources, options.database, options.min_buckets)
+    spark = build_session(settings=upkeep.COST_BASED_PLANNING if options.run is run_sql else None)
+    store = Store(spark, options.store, resources, options.database, options.min_buckets)
     try:
         result = options.run(store, options)
     except ingest.SearchesFailed as failure:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.flatten import bronze_rows
 from chartlake.operators.frames import lookup
 from chartlake.operators.pages import URLS_IN_LINEAGE, describe_fetches, describe_pages
-from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run
+from chartlake.plans.batches import Batch, commit_batches, layer_stats, pending, time_of_run, time_text
 from chartlake.resources import Resource
 from chartlake.schemas import FETCH_KEY
 from chartlake.session import AwaitTurn, in_turn, no_wait
@@ -62,6 +62,27 @@ def append_all_bronze(store: Store, page_by_page: bool = False) -> list[Batch]:
     return [batch for batches in per_resource for batch in batches]
 
 
+def append_extractions(table: AppendTable, rows: DataFrame) -> list[str]:
+    """Append rows that were flattened elsewhere, one write per `extraction_timestamp`. Returns the times it took.
+
+    An extraction that the table has taken this way is passed over, also once it has been compacted.
+    """
+    held = {write.notes.get("extracted_at") for write in table.writes()}
+    new = {at: batch for at, batch in extractions(rows).items() if at not in held}
+    for at, batch in new.items():
+        table.write(batch, extracted_at=at)
+    return list(new)
+
+
+def extractions(rows: DataFrame) -> dict[str, DataFrame]:
+    """The Bronze rows of each batch by its time, oldest first. Every row must have one."""
+    at = F.unix_micros("extraction_timestamp")
+    times = [micros for micros, in rows.select(at).distinct().collect()]
+    if None in times:
+        raise ValueError("Some rows have no extraction_timestamp, and so belong to no batch.")
+    return {time_text(micros): rows.where(at == micros) for micros in sorted(times)}
+
+
 def import_tree(table: AppendTable, path: str) -> int:
     """Append all rows and columns of a Parquet file or folder tree, uncleaned, in one write. Returns their number.
 

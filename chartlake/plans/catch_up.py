@@ -65,7 +65,8 @@ def recover_days(store: Store, archive: str, resource: Resource, first_date: dat
     """Take a resource's archived pages of some save dates, both included, into Raw, Bronze and the log.
 
     Only those dates' folders are opened. Pages that Raw holds are passed over, so stored rows stay as they are
-    and recovering a day again adds nothing. Returns the batches that Bronze gained; Silver takes them next.
+    and recovering a day again adds nothing. Rows that were imported into Bronze are unknown to Raw, so leave their
+    days out. Returns the batches that Bronze gained; Silver takes them next.
     """
     days = F.col("save_date").between(*(F.lit(day.isoformat()).cast("date") for day in (first_date, last_date)))
     pages = archive_table(store.spark, archive, [resource], store.database).where(days)
