@@ -199,7 +199,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartlake").setLevel(logging.INFO)
     resources = _resources(options)
-    spark = build_session(settings=upkeep.COST_BASED_PLANNING if options.run is run_sql else None)
+    spark = upkeep.reporting_session(build_session()) if options.run is run_sql else build_session()
     store = Store(spark, options.store, resources, options.database, options.min_buckets)
     try:
         result = options.run(store, options)

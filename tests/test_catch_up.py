@@ -1,5 +1,6 @@
 """Loading a past period in windows, and recovering days from the archive. All endpoints are made up."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -23,6 +24,11 @@ FIRST, SECOND = (f"{SEARCH}ge2025-01-0{n}&_lastUpdated=lt2025-01-0{n + 1}" for n
 OPEN = f"{SEARCH}ge2025-01-03"
 
 
+def waiting_live(spark, replies: dict):
+    source = live(spark, replies)
+    return replace(source, pager=replace(source.pager, backoff_seconds=2, sleep=lambda seconds: None))
+
+
 def test_parameters_are_encoded_sorted_and_put_in_place_of_generated_ones(spark):
     given = {"z": "a b*~é/+", "_count": "7", "Z": "", "a&b": "=", "_lastUpdated": "gt2020"}
     rows = [{"slice_no": 0, "resource": "Encounter", "param_name": n, "param_value": v} for n, v in given.items()]
@@ -39,7 +45,7 @@ def test_an_open_window_does_not_count_as_its_finished_day():
         Period(date(2025, 1, 2), date(2025, 1, 1), date(2025, 1, 9))
 
 
-@pytest.mark.parametrize("source_of", [recorded, live])
+@pytest.mark.parametrize("source_of", [recorded, waiting_live])
 def test_a_rerun_asks_only_for_the_missing_windows(spark, tmp_path, source_of):
     def load(replies: dict, attempts: int) -> list:
         store = Store(spark, str(tmp_path), [PATIENT])
