@@ -27,8 +27,10 @@ DOCUMENT_COLUMNS = ("raw_json", "api_url_or_params")
 DOCUMENT_KEY = "_document"
 
 # A history that is written whole gets a bucket for about this much of its input, documents included.
+# Up to a few dozen, buckets are much smaller, so that a table of middling size keeps many cores busy too.
 BUCKET_BYTES = 1024**3
-MIN_BUCKETS = 4
+_SMALL_BUCKETS, _SMALL_BUCKET_BYTES = 64, 4 * 1024**2
+MIN_BUCKETS = 2
 
 _BUCKET = "_bucket"
 _CURRENT, _CLOSED, _DOCUMENTS = "current-", "closed", "documents"
@@ -152,7 +154,7 @@ class HistoryTable(StoredTable):
         self, before: Layout, rows: DataFrame, counts: Mapping[str, Column], touched: Collection[int] | None
     ) -> Write:
         reserve("part", rows)
-        buckets = before.buckets or max(input_bytes(rows) // BUCKET_BYTES, self.min_buckets)
+        buckets = before.buckets or max(buckets_for(input_bytes(rows)), self.min_buckets)
 
         def save(writer: DataFrameWriter, path: str) -> None:
             bucketed = writer.partitionBy("part").bucketBy(buckets, *self.key).sortBy(*self.key)
@@ -202,6 +204,10 @@ class HistoryTable(StoredTable):
         return list(ever_used - set(self.folders()))
 
 
+def buckets_for(size: int) -> int:
+    return max(size // BUCKET_BYTES, min(size // _SMALL_BUCKET_BYTES, _SMALL_BUCKETS))
+
+
 def _layout_after(write: Write) -> Layout:
     return Layout(**write.notes["layout"])
 

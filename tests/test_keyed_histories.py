@@ -115,6 +115,13 @@ def test_merging_bucket_by_bucket_and_compacting_equal_a_merge_of_the_whole(spar
     assert values(grown.find("silver_patient_scd2")) == expected
 
 
+def test_the_number_of_buckets_follows_the_size_of_the_stored_files(ward, monkeypatch):
+    size = sum(path.stat().st_size for path in Path(ward.history(PATIENT).path).rglob("*.parquet"))
+    monkeypatch.setattr("chartlake.sources.histories.BUCKET_BYTES", size // 8)
+    upkeep.compact_silver(ward)
+    assert 8 <= ward.history(PATIENT).layout().buckets <= 16
+
+
 def test_a_version_without_its_key_is_refused(spark, store):
     with pytest.raises(ValueError, match="needs its resource_id"):
         import_history(store.history(PATIENT), bronze_of(spark, PATIENT, {"city": "Elm"}), day(0))
