@@ -69,7 +69,7 @@ def prefix_trie(
     shards = _range_shards(paths, shard_turns).groupBy("shard")
     parts = as_scratch_table(shards.applyInArrow(lambda shard: _shard_parts(shard, 8 * shard_turns), _PARTS))
 
-    # A node has at most one part per shard. Each part learns the figures of the whole, and the first stands for it.
+    # A node has at most one part per shard. All learn its figures, and the one with its lowest id stands for it.
     node = Window.partitionBy("border")
     united = {name: F.sum(name).over(node) for name in _SUMS} | {"lowest": F.min("conv_id").over(node)}
     borders = as_scratch_table(parts.where("border IS NOT NULL").drop("ends").withColumns(united))
