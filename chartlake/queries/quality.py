@@ -49,7 +49,7 @@ def version_summary(spark: SparkSession, folder: str) -> DataFrame:
 def layer_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, current rows, distinct ids and column names of each stored table, by resource type."""
     names = [*(resource.bronze_table for resource in RESOURCES), "patient_history", "encounter_snapshot"]
-    found = zip(names, in_parallel(spark, folder_tables(spark, folder), names))
+    found = zip(names, in_parallel(spark, folder_tables(spark, folder, declared={}), names))
     return tables.layer_stats({name: rows for name, rows in found if rows is not None})
 
 
