@@ -69,16 +69,18 @@ class StoredTable(ABC):
 
     def newest_first(self) -> Iterator[Write]:
         """The committed writes. Receipts are read only as far as the caller goes."""
-        for number in reversed(self._folder.numbers(_PREFIX)):
-            receipt_file = f"{_folder_name(number)}/{RECEIPT}"
-            if number not in self._known and self._folder.exists(receipt_file):
-                receipt = json.loads(self._folder.read_text(receipt_file))
-                if receipt.get("version") != _RECEIPT_VERSION:
-                    raise ValueError(f"{self.path} has the layout of another release. Import it into a new store.")
-                schema = receipt["schema"] and StructType.fromJson(receipt["schema"])
-                self._known[number] = Write(number, schema, receipt["notes"], receipt["counts"])
-            if number in self._known:
-                yield self._known[number]
+        return filter(None, map(self.receipt, reversed(self._folder.numbers(_PREFIX))))
+
+    def receipt(self, number: int) -> Write | None:
+        """The write with this number, if it was committed."""
+        receipt_file = f"{_folder_name(number)}/{RECEIPT}"
+        if number not in self._known and self._folder.exists(receipt_file):
+            receipt = json.loads(self._folder.read_text(receipt_file))
+            if receipt.get("version") != _RECEIPT_VERSION:
+                raise ValueError(f"{self.path} has the layout of another release. Import it into a new store.")
+            schema = receipt["schema"] and StructType.fromJson(receipt["schema"])
+            self._known[number] = Write(number, schema, receipt["notes"], receipt["counts"])
+        return self._known.get(number)
 
     def uri(self) -> str:
         return unquote(self._folder.uri())

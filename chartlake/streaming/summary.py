@@ -2,7 +2,8 @@
 
 A ledger gets an entry whenever a record has a new newest delivery, with the patient that it counts for now and
 the one it counted for before. A micro-batch adds its entries to the stored counts instead of counting all facts
-again. Only the records and patients that it touches are shuffled, and a stored document is read only to break a tie.
+again. It opens only the buckets of the records and patients that it touches, shuffles and writes only those, and
+reads a stored document only to break a tie.
 """
 
 from collections.abc import Mapping
@@ -11,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.operators.frames import lookup, split_by_keys, total, union_all, union_labelled
+from chartlake.operators.frames import lookup, total, union_all, union_labelled
 from chartlake.operators.ordering import newest
 from chartlake.operators.records import clean, delivery_ranking
 from chartlake.reports.star import COUNT_COLUMNS, SUMMARY_ATTRIBUTES
 from chartlake.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
 from chartlake.session import as_scratch_table
 from chartlake.sources.store import Store
-from chartlake.sources.stored import AppendTable, ReplacedTable
 from chartlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, has_batch, start
+from chartlake.streaming.upserts import UpsertTable
 
 _COUNTED_AS = dict(zip((ENCOUNTER.name, OBSERVATION.name, CONDITION.name), COUNT_COLUMNS))
 _RECORD = ["resource", "resource_id"]
@@ -38,10 +39,10 @@ def maintain_summary(
         if not has_batch(ledger, batch_id):
             contenders = as_scratch_table(newest(arrived, _RECORD, ["rank", "raw_json"]))
             entries = _ledger_entries(contenders, ledger).withColumn("entry_no", F.lit(batch_id))
-            ledger.write(entries, micro_batch=batch_id)
+            ledger.upsert(entries, contenders.count(), micro_batch=batch_id)
         if not has_batch(totals, batch_id):
-            entries = ledger.read_writes([next(ledger.newest_first())])
-            totals.write(_new_totals(totals.read(), entries), micro_batch=batch_id)
+            entries = ledger.read_writes([next(ledger.newest_first())]).where(F.col("entry_no") == batch_id)
+            totals.upsert(_changed_totals(totals, entries), entries.count(), micro_batch=batch_id)
 
     writer = union_labelled(deliveries, "resource").writeStream
     return start(writer.foreachBatch(update), store, "patient_summary", trigger)
@@ -52,12 +53,12 @@ def read_summary(store: Store) -> DataFrame:
     return _totals(store).read().where("patient IS NOT NULL").select("patient_id", "patient.*", *COUNT_COLUMNS)
 
 
-def _ledger(store: Store) -> AppendTable:
-    return AppendTable(store.spark, f"{store.root}/live/fact_ledger")
+def _ledger(store: Store) -> UpsertTable:
+    return UpsertTable(store.spark, f"{store.root}/live/fact_ledger", _RECORD)
 
 
-def _totals(store: Store) -> ReplacedTable:
-    return ReplacedTable(store.spark, f"{store.root}/live/patient_summary", _TOTALS)
+def _totals(store: Store) -> UpsertTable:
+    return UpsertTable(store.spark, f"{store.root}/live/patient_summary", ["patient_id"], _TOTALS)
 
 
 def _deliveries(resource: Resource, bronze: DataFrame) -> DataFrame:
@@ -71,27 +72,23 @@ def _deliveries(resource: Resource, bronze: DataFrame) -> DataFrame:
     return clean(bronze).withColumns(columns).select("resource_id", "raw_json", *columns)
 
 
-def _ledger_entries(contenders: DataFrame, ledger: AppendTable) -> DataFrame:
+def _ledger_entries(contenders: DataFrame, ledger: UpsertTable) -> DataFrame:
     """The contenders that are newer than their record's last entry, each with that entry's `former_patient_id`."""
     if not ledger.exists():
         return contenders.withColumn("former_patient_id", F.lit(None).cast("string"))
-    entries = ledger.read()
-    touched, _ = split_by_keys(entries, contenders, _RECORD)
-    held = newest(touched, _RECORD, ["entry_no"]).selectExpr(*_RECORD, "struct(rank, digest, patient_id) AS held")
+    held = ledger.rows_for(contenders).selectExpr(*_RECORD, "struct(rank, digest, patient_id) AS held")
     compared = lookup(contenders.select(*_RECORD, "rank", "digest"), held, _RECORD, "left")
     may_win = "held IS NULL OR rank > held.rank OR (rank = held.rank AND digest != held.digest)"
     compared = as_scratch_table(compared.where(may_win))
-    ties = compared.where("rank = held.rank").select(*_RECORD, "held.digest")
-    tied, _ = split_by_keys(entries, ties, [*_RECORD, "digest"])
-    held_documents = lookup(tied, ties, [*_RECORD, "digest"], "left_semi").groupBy(*_RECORD).agg(
-        F.max("raw_json").alias("held_json")
-    )
+    ties = compared.where("rank = held.rank").select(*_RECORD)
+    held_documents = lookup(ledger.rows_for(ties), ties, _RECORD).selectExpr(*_RECORD, "raw_json AS held_json")
     rivals = lookup(lookup(contenders, compared.select(*_RECORD, "held"), _RECORD), held_documents, _RECORD, "left")
     winners = rivals.where("held_json IS NULL OR raw_json > held_json")
     return winners.select(*contenders.columns, F.col("held.patient_id").alias("former_patient_id"))
 
 
-def _new_totals(totals: DataFrame, entries: DataFrame) -> DataFrame:
+def _changed_totals(totals: UpsertTable, entries: DataFrame) -> DataFrame:
+    """The new totals of the patients whom the entries concern."""
     patients = entries.where("patient IS NOT NULL").selectExpr("patient_id", "patient AS arrived")
     moves = entries.where("NOT patient_id <=> former_patient_id").selectExpr(
         "resource", "stack(2, patient_id, 1L, former_patient_id, -1L) AS (patient_id, change)"
@@ -100,7 +97,9 @@ def _new_totals(totals: DataFrame, entries: DataFrame) -> DataFrame:
         "patient_id", *(f"if(resource = '{resource}', change, 0) AS {name}" for resource, name in _COUNTED_AS.items())
     )
     news = union_all([patients, changes])
-    touched, untouched = split_by_keys(totals, news, ["patient_id"])
+    stored = totals.rows_for(news).withColumn("stored", F.lit(True))
     patient = F.coalesce(F.max("arrived"), F.max("patient")).alias("patient")
     counts = (total(name).alias(name) for name in COUNT_COLUMNS)
-    return union_all([touched, news]).groupBy("patient_id").agg(patient, *counts).unionByName(untouched)
+    concerned = F.expr("bool_or(stored IS NULL) AS concerned")
+    summed = union_all([stored, news]).groupBy("patient_id").agg(patient, *counts, concerned)
+    return summed.where("concerned").drop("concerned")

@@ -9,7 +9,7 @@ from chartlake.resources import ENCOUNTER, OBSERVATION, PATIENT
 from chartlake.schemas import LINEAGE_TYPES, PAGES, record_schema
 from chartlake.sources.store import Store
 from chartlake.sources.stored import StoredTable
-from chartlake.streaming import feeds, summary
+from chartlake.streaming import feeds, summary, upserts
 from chartlake.streaming.pages import pages_to_bronze, pages_to_silver
 from chartlake.streaming.runner import STATE_SETTINGS, arriving_files
 from tests.helpers import bronze_of, bundle, day, document, page, pages_of, values
@@ -125,6 +125,16 @@ def test_late_rows_count_once_in_their_own_hour(spark, store, tmp_path, die_afte
     assert figures_after(102, ("c", 0))[0] == (day(0), 5, 3, day(102))
 
 
+@pytest.fixture(params=["appending", "combining"])
+def either_way_of_upserting(request):
+    """Runs a test as it is, and again with all earlier writes combined into every new one."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "combining":
+            patch.setattr(upserts, "_due_to_combine", list)
+        yield
+
+
+@pytest.mark.usefixtures("either_way_of_upserting")
 def test_the_summary_follows_corrections_and_survives_a_replay(spark, store, tmp_path, die_after_commit):
     inboxes = {
         resource: Inbox(spark, tmp_path / resource.name, record_schema(resource)) for resource in (PATIENT, OBSERVATION)
