@@ -234,7 +234,7 @@ def _around_cores(crowds: DataFrame, roots: DataFrame) -> DataFrame:
         _blocks("sum(if(inside, load, 0))").alias("inner_blocks"),
         _blocks("sum(if(inside, 0, load))").alias("outer_blocks"),
     )
-    return lookup(merged, sizes.where("outer_blocks > 0"), ["core"])
+    return lookup(merged, as_scratch_table(sizes.where("outer_blocks > 0")), ["core"])
 
 
 def _rare_shingle_nodes(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -297,7 +297,9 @@ def _roots(links: DataFrame, paths: ChosenPaths) -> DataFrame:
 
     links = as_scratch_table(links)
     tasks = max(ceil(links.count() / paths.links_per_task), 1)
-    return connected_components(links.coalesce(tasks).mapInArrow(contract, links.schema)).toDF("set_no", "root")
+    stars = links.coalesce(tasks).mapInArrow(contract, links.schema)
+    # Only the stars of different tasks can overlap.
+    return (connected_components(stars) if tasks > 1 else as_scratch_table(stars)).toDF("set_no", "root")
 
 
 def _stars(numbers: np.ndarray, roots: np.ndarray) -> pa.Table:
