@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import scramble
 from chartlake.llm.corpus import pack, row_key, unpack, use_small_batches, utf8, with_findings
+from chartlake.operators.frames import union_all
 from chartlake.session import as_scratch_table
 
 # A random 16-bit number for each byte. Shifting by one per byte, the hash forgets a byte after 16 more.
@@ -35,6 +36,11 @@ _WORD_LIMITS = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16]).astype(np.uint1
 _RUN = np.dtype([("digest", np.int64), ("digest_tail", np.int32), ("start", np.int32), ("bytes", np.int32)])
 _RUN_TYPE = "struct<digest: long, digest_tail: int, start: int, bytes: int>"
 
+# Common digests are spotted in one of this many documents, and each is then ranked in `_PARTS` parts.
+_SCOUTED_ONE_IN, _PARTS = 64, 1024
+# They are marked in a table of this many slots, which is all that is broadcast.
+_SLOTS = 2**20
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -43,10 +49,12 @@ class Chunking:
     Attributes:
         max_words: the most words in a chunk. The average is about half of it.
         min_words: no shorter repeat is removed.
+        runs_per_task: a digest that about this many batches hold is spread over many tasks. It changes no result.
     """
 
     max_words: int = 8
     min_words: int = 20
+    runs_per_task: int = 2**14
 
     def certain_words(self) -> int:
         """The length from which every repeated passage is found, whatever its words and its surroundings.
@@ -74,7 +82,7 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     texts = docs.where("text != ''").select(row_key().alias("key"), utf8("text").alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, runs array<{_RUN_TYPE}>, repeats array<array<int>>"
     chunked = as_scratch_table(texts.mapInArrow(partial(_chunk, chunking=chunking), schema))
-    rows = with_findings(pack(docs, key=row_key()), _merge_ranges(_repeats(chunked)))
+    rows = with_findings(pack(docs, key=row_key()), _merge_ranges(_repeats(chunked, chunking)))
     # Passing the bytes through a one-element array copies them once, and not for every piece.
     pieces = F.expr(
         """transform(array(binary(row.text)), bytes -> zip_with(
@@ -180,17 +188,44 @@ def _covered(runs: np.ndarray) -> list[list[int]]:
     return np.column_stack([starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]]).tolist()
 
 
-def _repeats(chunked: DataFrame) -> DataFrame:
+def _repeats(chunked: DataFrame, chunking: Chunking) -> DataFrame:
     """The `range` of all runs but the first of each digest. However common a run is, each batch shuffles it once."""
-    in_order = Window.partitionBy("digest", "digest_tail").orderBy(F.asc_nulls_last("id"), "hash", "start")
-    runs = chunked.selectExpr("key.id", "key.hash", "inline(runs)").withColumn("place", F.rank().over(in_order))
-    across_batches = runs.where("place > 1").selectExpr(
+    across_batches = _later_runs(chunked, chunking).selectExpr(
         "struct(id IS NULL AS unnamed, id, hash) AS key", "array(start, start + bytes) AS range"
     )
     repeats = across_batches.unionByName(chunked.selectExpr("key", "explode(repeats) AS range"))
     return repeats.selectExpr("key", "struct(range[0] AS start, range[1] AS end) AS range")
 
 
+def _later_runs(chunked: DataFrame, chunking: Chunking) -> DataFrame:
+    """The runs whose digest occurs earlier. Of a common digest, only the firsts of its parts meet in one task.
+
+    That finds the same first for any digest, so it does no harm to take a rare one for common, or the reverse.
+    """
+    slot = F.pmod("digest", F.lit(_SLOTS))
+    scouted = _runs(chunked.where(F.pmod(F.xxhash64("key"), F.lit(_SCOUTED_ONE_IN)) == 0))
+    counts = scouted.groupBy(slot.alias("slot"), "digest").count()
+    common = counts.where(F.col("count") * _SCOUTED_ONE_IN >= chunking.runs_per_task)
+    slots = as_scratch_table(common.select("slot").distinct())
+    if slots.isEmpty():
+        return _ranked(_runs(chunked)).where("place > 1")
+    marks = F.broadcast(slots.withColumn("parts", F.lit(_PARTS)))
+    marked = _runs(chunked).withColumn("slot", slot).join(marks, "slot", "left")
+    dealt = marked.withColumn("part", F.pmod(F.hash("id", "hash"), "parts")).drop("slot", "parts")
+    ranked = as_scratch_table(_ranked(dealt, "part").where("place > 1 OR part IS NOT NULL"))
+    return union_all([ranked, _ranked(ranked.where("place = 1"))]).where("place > 1")
+
+
+def _runs(chunked: DataFrame) -> DataFrame:
+    return chunked.selectExpr("key.id", "key.hash", "inline(runs)")
+
+
+def _ranked(runs: DataFrame, *within: str) -> DataFrame:
+    """The runs with their `place` among those of their digest, in the order of the corpus."""
+    in_order = Window.partitionBy("digest", "digest_tail", *within).orderBy(F.asc_nulls_last("id"), "hash", "start")
+    return runs.withColumn("place", F.rank().over(in_order))
+
+
 def _merge_ranges(repeats: DataFrame) -> DataFrame:
     """Per document, the ranges joined where they touch. Sorting starts and ends apart keeps what they cover."""
     ranges = repeats.groupBy("key").agg(F.collect_set("range").alias("ranges"))

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartlake.llm.passages import GEAR, Chunking, chunk_runs, drop_repeated_passages, gear_hashes
+from chartlake.llm.passages import GEAR, Chunking, _ranked, chunk_runs, drop_repeated_passages, gear_hashes
 from tests.llm.samples import ODD_TEXTS, documents, has_clashing_columns, prose, with_clashing_columns
 
 
@@ -80,6 +80,26 @@ def test_copies_repeats_within_a_text_and_odd_rows(spark):
     assert Counter(others) == Counter([(9999, ""), (None, ""), *ODD_TEXTS]) and all(map(has_clashing_columns, rows))
 
 
+def test_a_passage_of_every_batch_is_ranked_in_parts_with_the_same_result(spark, monkeypatch, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    texts = [(number, f"{prose(number % 290, 25)}\n{prose('everywhere', 30)}") for number in range(300)]
+    docs, largest_groups = documents(spark, [*texts, texts[0], (None, texts[5][1])]), []
+
+    def rank_and_measure(runs, *within):
+        largest_groups.append(runs.groupBy("digest", *within).count().agg({"count": "max"}).first()[0])
+        return _ranked(runs, *within)
+
+    monkeypatch.setattr("chartlake.llm.passages._ranked", rank_and_measure)
+    monkeypatch.setattr("chartlake.llm.passages._PARTS", 16)
+    monkeypatch.setattr("chartlake.llm.passages._SCOUTED_ONE_IN", 4)
+    *kept, last = removal_by_loop([text for _, text in [*texts, texts[5]]])
+    for chunking in (Chunking(), Chunking(runs_per_task=1)):
+        rows = drop_repeated_passages(docs, chunking).select("doc_id", "text").collect()
+        assert Counter(map(tuple, rows)) == Counter([*enumerate(kept), texts[0], (None, last)])
+    whole, in_parts, firsts = largest_groups
+    assert whole == 302 and in_parts < 40 and firsts <= 17
+
+
 def runs_by_loop(data: bytes) -> list[tuple[int, int]]:
     """The byte ranges that are digested, in a text whose words are shorter than the hash's memory."""
     words, hashes = [match.span() for match in re.finditer(rb"\S+", data)], gear_hashes(np.frombuffer(data, np.uint8))
@@ -93,9 +113,7 @@ def runs_by_loop(data: bytes) -> list[tuple[int, int]]:
     return sorted((words[first][0], words[end - 1][1]) for first, end in spans)
 
 
-def test_the_removal_is_that_of_a_plain_loop(spark):
-    dice, stock = random.Random(0), [prose(("stock", size), size) for size in range(5, 90, 4)]
-    texts = ["".join(dice.choice(stock) + dice.choice(" \n") for _ in range(dice.randrange(5))) for _ in range(60)]
+def removal_by_loop(texts: list[str]) -> list[str]:
     seen, expected = set(), []
     for data in map(str.encode, texts):
         removed = set()
@@ -103,5 +121,11 @@ def test_the_removal_is_that_of_a_plain_loop(spark):
             removed.update(range(start, end) if data[start:end] in seen else ())
             seen.add(data[start:end])
         expected.append(bytes(byte for place, byte in enumerate(data) if place not in removed).decode())
+    return expected
+
+
+def test_the_removal_is_that_of_a_plain_loop(spark):
+    dice, stock = random.Random(0), [prose(("stock", size), size) for size in range(5, 90, 4)]
+    texts = ["".join(dice.choice(stock) + dice.choice(" \n") for _ in range(dice.randrange(5))) for _ in range(60)]
     rows = drop_repeated_passages(documents(spark, enumerate(texts)).repartition(3)).collect()
-    assert [row.text for row in sorted(rows)] == expected != texts
+    assert [row.text for row in sorted(rows)] == removal_by_loop(texts) != texts
