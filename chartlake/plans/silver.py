@@ -23,7 +23,7 @@ from chartlake.plans.batches import (
 from chartlake.resources import Resource
 from chartlake.schemas import BRONZE_ONLY_COLUMNS
 from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
-from chartlake.sources.histories import DOCUMENT_COLUMNS, HistoryTable
+from chartlake.sources.histories import DOCUMENT_COLUMNS, HistoryTable, Reach
 from chartlake.sources.store import Store
 from chartlake.sources.stored import Write
 from chartlake.sources.tables import TableFinder
@@ -67,10 +67,10 @@ def backfill(table: HistoryTable, rows: DataFrame, rule: MergeRule, batch_time:
     if time_text(earliest) <= last:
         just_after = _just_after(last)
         is_late = F.col(batch_time) <= datetime.fromisoformat(last)
-        touched, current = _touched(table, rows.where(is_late), rule)
+        reach, current = _touched(table, rows.where(is_late), rule)
         late = merge_late(current, rows.where(is_late), rule, F.lit(just_after), batch_time, table.layout().buckets)
         if not late.where("is_news").isEmpty():
-            table.commit(table.stage(late.drop("is_news"), buckets=touched), merged_at=time_text(just_after))
+            table.commit(table.stage(late.drop("is_news"), reach=reach), merged_at=time_text(just_after))
         rows = rows.where(~is_late)
     if time_text(latest) > last:
         table.commit(stage_merge(table, rows, rule, F.col(batch_time)), merged_at=time_text(latest))
@@ -86,9 +86,9 @@ def merge_arrivals(table: HistoryTable, rows: DataFrame, rule: MergeRule, arrive
     if last:
         at = F.when(at >= datetime.fromisoformat(last), at).otherwise(_just_after(last))
     latest = {"latest_start": F.unix_micros(F.max("effective_from"))}
-    touched, current = _touched(table, rows, rule)
+    reach, current = _touched(table, rows, rule)
     merged = merge_late(current, rows, rule, at, buckets=table.layout().buckets)
-    staged = table.stage(merged.drop("is_news"), counts=latest, buckets=touched)
+    staged = table.stage(merged.drop("is_news"), counts=latest, reach=reach)
     table.commit(staged, merged_at=max(last, time_text(staged.counts["latest_start"] or 0)))
 
 
@@ -178,12 +178,13 @@ def stage_merge(
 
     No stored version is shuffled, and buckets that can hold none of the rows' records are neither read nor written.
     Stored documents are not written again. They are read only if the rule compares them, for the rows' records.
+    The exception is a history that the rows make outgrow its buckets: it is first spread, unchanged, over more.
     """
-    touched, current = _touched(table, rows, rule)
+    reach, current = _touched(table, rows, rule)
     layout = table.layout()
     sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * layout.current
     merged = merge(current if layout.buckets else None, rows, rule, at, sparse=sparse, buckets=layout.buckets)
-    return table.stage(merged, counts=counts, buckets=touched)
+    return table.stage(merged, counts=counts, reach=reach)
 
 
 def merge_time(table: HistoryTable, batch_time: str) -> str:
@@ -191,12 +192,12 @@ def merge_time(table: HistoryTable, batch_time: str) -> str:
     return _not_before(_last_merge_time(table), batch_time)
 
 
-def _touched(table: HistoryTable, rows: DataFrame, rule: MergeRule) -> tuple[list[int] | None, DataFrame]:
-    """The buckets that the rows concern, and the current versions in them."""
+def _touched(table: HistoryTable, rows: DataFrame, rule: MergeRule) -> tuple[Reach, DataFrame]:
+    """The buckets that the rows concern once the history has room for them, and the current versions in those."""
     if list(rule.key) != table.key:
         raise ValueError(f"{table.path} is kept by {', '.join(table.key)}, not by {', '.join(rule.key)}")
-    buckets, compares_documents = table.buckets_of(rows), any(name in rule.compare for name in DOCUMENT_COLUMNS)
-    return buckets, table.current_in(buckets, rows if compares_documents else None)
+    reach, compares_documents = table.make_room(rows), any(name in rule.compare for name in DOCUMENT_COLUMNS)
+    return reach, table.current_in(reach.buckets, rows if compares_documents else None)
 
 
 def _last_merge_time(table: HistoryTable) -> str:

@@ -6,6 +6,7 @@
 
 Spark knows of buckets only through its catalog, so these folders are also the partitions of an external table.
 Read that way, a merge brings the batch to the stored rows, and a condition on the id opens only its bucket's files.
+One task merges one bucket, so the number of buckets grows with the history.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import quoted
-from chartlake.operators.frames import input_bytes, split_by_keys
+from chartlake.operators.frames import input_bytes, split_by_keys, total
 from chartlake.schemas import CONFIRMED_AT
 from chartlake.sources import catalog
 from chartlake.sources.files import Folder
@@ -32,17 +33,34 @@ BUCKET_BYTES = 1024**3
 _SMALL_BUCKETS, _SMALL_BUCKET_BYTES = 64, 4 * 1024**2
 MIN_BUCKETS = 2
 
+# The same two sizes for the uncompressed rows that a merge sorts. A version counts as its document and its flat row.
+MERGE_BYTES, _SMALL_MERGE_BYTES = 128 * 1024**2, 32 * 1024**2
+_FLAT_ROW_BYTES = 512
+
 _BUCKET = "_bucket"
 _CURRENT, _CLOSED, _DOCUMENTS = "current-", "closed", "documents"
 
 
 class Layout(NamedTuple):
-    """What a history consists of after a write: its buckets, its folders and its numbers of versions."""
+    """What a history consists of after a write: its buckets, folders, numbers of versions and size of documents."""
 
     buckets: int = 0
     folders: Sequence[str] = ()
     current: int = 0
     closed: int = 0
+    document_bytes: int = 0
+
+    @property
+    def size(self) -> int:
+        """About how many bytes all versions take uncompressed."""
+        return (self.current + self.closed) * _FLAT_ROW_BYTES + self.document_bytes
+
+
+class Reach(NamedTuple):
+    """The buckets that can hold a batch's records, None while there are no buckets yet, and its uncompressed size."""
+
+    buckets: list[int] | None = None
+    size: int = 0
 
 
 class HistoryTable(StoredTable):
@@ -109,10 +127,21 @@ class HistoryTable(StoredTable):
             SELECT {keys}{firsts} FROM {self._relation(_only(layout.folders, _DOCUMENTS), layout)} GROUP BY {keys}
         ) AS documents USING ({keys})"""
 
-    def buckets_of(self, rows: DataFrame) -> list[int] | None:
-        """The buckets that can hold the records of these rows; None while there are no buckets yet."""
-        buckets = self.layout().buckets
-        return rows.agg(F.collect_set(self._bucket(buckets))).first()[0] if buckets else None
+    def make_room(self, rows: DataFrame) -> Reach:
+        """Measure a batch, and first spread the history if the two together call for over twice its buckets.
+
+        Spreading is a write of its own that changes no version. As it more than doubles the buckets, it is rare.
+        """
+        layout = self.layout()
+        batch_bytes = total(_document_bytes(rows) + _FLAT_ROW_BYTES)
+        size, touched = rows.agg(batch_bytes, F.collect_set(self._bucket(layout.buckets or 1))).first()
+        if not layout.buckets:
+            return Reach(None, size)
+        needed = self._buckets_to_merge(layout.size + size)
+        if needed > 2 * layout.buckets:
+            self._spread(needed)
+            touched = rows.agg(F.collect_set(self._bucket(needed))).first()[0]
+        return Reach(touched, size)
 
     def current_in(self, buckets: Collection[int] | None, documents_for: DataFrame | None = None) -> DataFrame:
         """The current versions in some buckets, one partition per bucket, for a merge to change and `stage` again.
@@ -137,10 +166,10 @@ class HistoryTable(StoredTable):
         rows: DataFrame | None,
         *,
         counts: Mapping[str, Column] | None = None,
-        buckets: Collection[int] | None = None,
+        reach: Reach = Reach(),
     ) -> Write:
-        """Write what has become of the current versions in some `buckets`, by default all. The others stay."""
-        return super().stage(None) if rows is None else self._stage_onto(self.layout(), rows, counts or {}, buckets)
+        """Write what has become of the current versions within a batch's `reach`, by default all. The others stay."""
+        return super().stage(None) if rows is None else self._stage_onto(self.layout(), rows, counts or {}, reach)
 
     def replace(self, versions: DataFrame) -> Write:
         """Make these the history's only versions, in as many buckets as their size now calls for."""
@@ -148,24 +177,42 @@ class HistoryTable(StoredTable):
             version = [*self.key, "effective_from"]
             confirmed = self.current_in(None).groupBy(*version).agg(F.max(CONFIRMED_AT).alias(CONFIRMED_AT))
             versions = versions.join(confirmed, version, "left")
-        return self.commit(self._stage_onto(Layout(), versions, {}, None))
+        return self.commit(self._stage_onto(Layout(), versions, {}, Reach(size=self.layout().size)))
 
-    def _stage_onto(
-        self, before: Layout, rows: DataFrame, counts: Mapping[str, Column], touched: Collection[int] | None
-    ) -> Write:
+    def _buckets_to_merge(self, size: int) -> int:
+        wanted = max(size // MERGE_BYTES, min(size // _SMALL_MERGE_BYTES, _SMALL_BUCKETS))
+        return min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+    def _spread(self, buckets: int) -> None:
+        """Deal the versions and the documents, as they are stored, into more buckets."""
+        stored = self._dealt(self._load(self.folders(), self.stored_schema()).drop("write"), buckets)
+        part = F.expr(f"if(startswith(part, '{_CURRENT}'), '{_CURRENT}' || {_BUCKET}, part)")
+        self.commit(self._stage_parts(Layout(buckets), stored.withColumn("part", part), {}, None))
+
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        # The result of a merge is already dealt this way, and Spark then leaves the shuffle out.
+        return rows.repartition(buckets, *self.key).withColumn(_BUCKET, self._bucket(buckets))
+
+    def _stage_onto(self, before: Layout, rows: DataFrame, counts: Mapping[str, Column], reach: Reach) -> Write:
         reserve("part", rows)
-        buckets = before.buckets or max(buckets_for(input_bytes(rows)), self.min_buckets)
+        if not before.buckets:
+            buckets = max(buckets_for(input_bytes(rows)), self._buckets_to_merge(reach.size), self.min_buckets)
+            before = Layout(buckets)
+        parts = _split_off_documents(self._dealt(rows, before.buckets), [*self.key, _BUCKET])
+        return self._stage_parts(before, parts, counts, reach.buckets)
 
+    def _stage_parts(
+        self, before: Layout, rows: DataFrame, counts: Mapping[str, Column], touched: Collection[int] | None
+    ) -> Write:
         def save(writer: DataFrameWriter, path: str) -> None:
-            bucketed = writer.partitionBy("part").bucketBy(buckets, *self.key).sortBy(*self.key)
+            bucketed = writer.partitionBy("part").bucketBy(before.buckets, *self.key).sortBy(*self.key)
             catalog.save_bucketed(self.spark, self.database, bucketed, path)
 
-        # The result of a merge is already dealt this way, and Spark then leaves the shuffle out.
-        dealt = rows.repartition(buckets, *self.key).withColumn(_BUCKET, self._bucket(buckets))
         tallies = {part: F.expr(f"count_if(startswith(part, '{part}'))") for part in (_CURRENT, _CLOSED, _DOCUMENTS)}
         tallies["keyless"] = F.expr(f"count(*) - count({', '.join(map(quoted, self.key))})")
-        staged = super().stage(_split_off_documents(dealt, [*self.key, _BUCKET]), counts=tallies | counts, save=save)
-        current, closed, opened, keyless = (staged.counts[name] for name in tallies)
+        tallies["document_bytes"] = total(_document_bytes(rows))
+        staged = super().stage(rows, counts=tallies | counts, save=save)
+        current, closed, opened, keyless, document_bytes = (staged.counts[name] for name in tallies)
         if keyless:
             raise ValueError(f"Every version in {self.path} needs its {', '.join(self.key)}")
 
@@ -173,10 +220,11 @@ class HistoryTable(StoredTable):
         parts += [part for part in (_CLOSED, _DOCUMENTS) if staged.counts[part]]
         kept = sorted(set(before.folders) - set(_current_folders(before, touched)))
         after = Layout(
-            buckets,
+            before.buckets,
             kept + [f"{staged.name}/part={part}" for part in parts],
             current if touched is None else before.current + opened - closed,
             before.closed + closed,
+            before.document_bytes + document_bytes,
         )
         return replace(staged, notes={"layout": after._asdict()})
 
@@ -208,6 +256,11 @@ def buckets_for(size: int) -> int:
     return max(size // BUCKET_BYTES, min(size // _SMALL_BUCKET_BYTES, _SMALL_BUCKETS))
 
 
+def _document_bytes(rows: DataFrame) -> Column:
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in DOCUMENT_COLUMNS if name in rows.columns)
+    return sum(lengths, F.lit(0).cast("long"))
+
+
 def _layout_after(write: Write) -> Layout:
     return Layout(**write.notes["layout"])
 

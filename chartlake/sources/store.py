@@ -33,7 +33,7 @@ class Store:
     Published tables get their names in the catalog's `database`, where other sessions and reporting
     tools find them. Without one, the names last as long as this session.
 
-    A history gets as many buckets as its first load calls for. Raise `min_buckets` if that load is a small one.
+    A history starts with as many buckets as its first load calls for, at least `min_buckets`, and gains more later.
     """
 
     def __init__(

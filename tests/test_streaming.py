@@ -76,6 +76,21 @@ def test_late_pages_keep_intervals_touching(spark, store, tmp_path, die_after_co
     ]
 
 
+def test_a_streamed_history_has_buckets_for_its_first_portion_and_gains_more(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("chartlake.sources.histories.MERGE_BYTES", 8_000, raising=False)
+    inbox, buckets = Inbox(spark, tmp_path / "pages", PAGES), []
+    for version, records in ((1, 40), (2, 80)):
+        documents = (document(str(each), version) for each in range(records))
+        inbox.deliver(pages_of(spark, page("Patient", version, bundle(*documents))))
+        pages_to_silver(Store(spark, store.root), inbox.stream).awaitTermination()
+        buckets.append(store.history(PATIENT).layout().buckets)
+
+    assert buckets[0] >= 3 and buckets[1] >= 9
+    versions = store.find("silver_patient_scd2").selectExpr("*", "get_json_object(raw_json, '$.meta.versionId') AS own")
+    closed, current = ([(str(each), *rest) for each in range(n)] for n, *rest in ((40, "1", day(2)), (80, "2", None)))
+    assert values(versions, "resource_id", "own", "effective_to") == sorted(closed + current)
+
+
 def test_lineage_does_not_depend_on_where_a_fetch_is_cut(spark, tmp_path):
     fetch = [page("Patient", 1, bundle(document(str(n))), page_no=n, saved_timestamp=day(1 + n)) for n in range(2)]
     stored = []
