@@ -122,6 +122,35 @@ def test_the_number_of_buckets_follows_the_size_of_the_stored_files(ward, monkey
     assert 8 <= ward.history(PATIENT).layout().buckets <= 16
 
 
+@pytest.mark.parametrize("adopted", [0, 5])
+def test_an_adopted_table_gains_buckets_for_a_larger_batch(spark, store, monkeypatch, adopted):
+    monkeypatch.setattr("chartlake.sources.histories.MERGE_BYTES", 8_000, raising=False)
+    table, batch = store.history(PATIENT), patients(spark, range(2, 102), "Oak", 1)
+    plain = patients(spark, range(adopted), "Elm", 0).select("resource_id", "city", "fhir_last_updated")
+    import_history(table, plain, day(1))
+    expected = values(merge(table.read(), batch, by_hash(PATIENT), day(1)), *table.columns())
+    merge_into(table, batch, by_hash(PATIENT), day(1))
+
+    assert max(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet")) <= 25
+    assert values(table.read()) == expected
+    assert values(look_up(store, PATIENT, ["1", "2"]), "city") == (["Elm", "Oak"] if adopted else ["Oak"])
+
+
+def test_a_history_that_gains_buckets_keeps_its_versions_documents_and_confirmations(spark, ward, monkeypatch):
+    table = ward.history(PATIENT)
+    for extracted in (1, 3):
+        merge_into(table, patients(spark, range(9), "Oak", extracted, updated=1), by_hash(PATIENT), day(extracted))
+    before = values(table.read())
+
+    monkeypatch.setattr("chartlake.sources.histories.MERGE_BYTES", 3_000, raising=False)
+    merge_arrivals(table, patients(spark, [7], "Ash", 2, updated=1), by_hash(PATIENT), day(4))
+    assert table.layout().buckets > 12 and table.sizes() == (60, 9) and values(table.read()) == before
+    assert len(list(Path(table.path, table.writes()[-1].name).rglob("*.parquet"))) == 1
+
+    upkeep.compact_silver(ward)
+    assert table.layout().buckets > 12
+
+
 def test_a_version_without_its_key_is_refused(spark, store):
     with pytest.raises(ValueError, match="needs its resource_id"):
         import_history(store.history(PATIENT), bronze_of(spark, PATIENT, {"city": "Elm"}), day(0))
