@@ -38,10 +38,14 @@ SPARSE_SHARE = 0.2
 
 
 def import_history(table: HistoryTable, versions: DataFrame, at: datetime | None = None) -> None:
-    """Start a history from versions kept elsewhere or, given `at`, from a plain table without versions."""
+    """Start a history from versions kept elsewhere or, given `at`, from a plain table without versions.
+
+    One task sorts one bucket, so the rows are measured first. Their files, if any, say little about their size.
+    """
     if table.exists():
         raise ValueError(f"{table.path} already holds a history")
-    table.write(versions if at is None else adopt(versions, at))
+    rows = versions if at is None else adopt(versions, at)
+    table.commit(table.stage(rows, reach=table.make_room(rows)))
 
 
 def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime, **notes) -> None:

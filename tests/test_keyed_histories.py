@@ -122,6 +122,21 @@ def test_the_number_of_buckets_follows_the_size_of_the_stored_files(ward, monkey
     assert 8 <= ward.history(PATIENT).layout().buckets <= 16
 
 
+@pytest.mark.parametrize("kept_in", ["compressed files", "no files"])
+def test_an_adopted_table_gets_buckets_for_its_uncompressed_rows(spark, store, tmp_path, monkeypatch, kept_in):
+    monkeypatch.setattr("chartlake.sources.histories.MERGE_BYTES", 8_000)
+    table, plain = store.history(PATIENT), patients(spark, range(200), "Elm", 0).select("resource_id", "city")
+    if kept_in == "compressed files":
+        plain.write.parquet(str(tmp_path / "plain"))
+        plain = spark.read.parquet(str(tmp_path / "plain"))
+    import_history(table, plain, day(1))
+
+    assert max(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet")) <= 30
+    versions = values(table.read(), *plain.columns, "version_hash", "effective_from", "effective_to", "is_current")
+    assert versions == [(*row, "", day(1), None, True) for row in values(plain)]
+    assert table.sizes() == (200, 0) and len(table.writes()) == 1
+
+
 @pytest.mark.parametrize("adopted", [0, 5])
 def test_an_adopted_table_gains_buckets_for_a_larger_batch(spark, store, monkeypatch, adopted):
     monkeypatch.setattr("chartlake.sources.histories.MERGE_BYTES", 8_000, raising=False)
