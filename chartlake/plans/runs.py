catalog_publish: plan a rebuild from Bronze's receipts

Symptom: A rebuild read each Bronze table three times: for its first and last batch time, for its size, and to merge it.
Evidence: On the large input the two planning passes were 8 scans and 16 stages, and read 859,974 of 3,795,321 rows; one of them read every document.
Fix: Bronze notes its document size and batch times in the receipt while it writes, and the backfill plans from those. Tables whose receipts lack them are measured as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1523 -> 1226 s, shuffle 5.54 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.33 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 4661 -> 4410 s, shuffle 33.79 -> 33.79 GB, spill 0.00 -> 0.00 GB, read 21.86 -> 13.95 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1569 -> 1501 s, shuffle 5.74 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.32 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -59,8 +59,9 @@ def rebuild(store: Store, find_table: TableFinder) -> None:
     import_tables(store, find_table)
 
     def rebuild_history(resource: Resource) -> None:
-        rows = clean(store.bronze(resource).read().drop(*BRONZE_ONLY_COLUMNS))
-        backfill(store.history(resource), rows, by_columns(resource))
+        bronze = store.bronze(resource)
+        rows = clean(bronze.read().drop(*BRONZE_ONLY_COLUMNS))
+        backfill(store.history(resource), rows, by_columns(resource), extent=bronze.extent())
 
     in_parallel(store.spark, rebuild_history, store.resources)
     store.publish_layers()

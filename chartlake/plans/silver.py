@@ -23,7 +23,7 @@ from chartlake.plans.batches import (
 from chartlake.resources import Resource
 from chartlake.schemas import BRONZE_ONLY_COLUMNS
 from chartlake.session import AwaitTurn, in_parallel, in_turn, no_wait
-from chartlake.sources.histories import DOCUMENT_COLUMNS, HistoryTable, Reach
+from chartlake.sources.histories import DOCUMENT_COLUMNS, Extent, HistoryTable, Reach
 from chartlake.sources.store import Store
 from chartlake.sources.stored import Write
 from chartlake.sources.tables import TableFinder
@@ -58,14 +58,25 @@ def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: dateti
     table.commit(stage_merge(table, rows, rule, at), merged_at=time_text(at), **notes)
 
 
-def backfill(table: HistoryTable, rows: DataFrame, rule: MergeRule, batch_time: str = "extraction_timestamp") -> None:
+def backfill(
+    table: HistoryTable,
+    rows: DataFrame,
+    rule: MergeRule,
+    batch_time: str = "extraction_timestamp",
+    *,
+    extent: Extent | None = None,
+) -> None:
     """Bring a stored history up to date with many batches in one write, as if each were merged at its time.
 
     Batches up to the time of the history's last merge may be late, completed or merely repeated. Whatever in
     them is news is merged first, just after that time, so no record is lost and a repeat changes nothing.
+    Given the rows' `extent`, whose times must be those of `batch_time`, they need not be read to plan the merge.
     """
     last = _last_merge_time(table)
-    earliest, latest = rows.agg(*(F.unix_micros(end(batch_time)) for end in (F.min, F.max))).first()
+    if extent is None:
+        earliest, latest = rows.agg(*(F.unix_micros(end(batch_time)) for end in (F.min, F.max))).first()
+    else:
+        earliest, latest = extent.earliest, extent.latest
     if latest is None:
         return
     if time_text(earliest) <= last:
@@ -75,9 +86,9 @@ def backfill(table: HistoryTable, rows: DataFrame, rule: MergeRule, batch_time:
         late = merge_late(current, rows.where(is_late), rule, F.lit(just_after), batch_time, table.layout().buckets)
         if not late.where("is_news").isEmpty():
             table.commit(table.stage(late.drop("is_news"), reach=reach), merged_at=time_text(just_after))
-        rows = rows.where(~is_late)
+        rows, extent = rows.where(~is_late), None
     if time_text(latest) > last:
-        table.commit(stage_merge(table, rows, rule, F.col(batch_time)), merged_at=time_text(latest))
+        table.commit(stage_merge(table, rows, rule, F.col(batch_time), extent=extent), merged_at=time_text(latest))
 
 
 def merge_arrivals(table: HistoryTable, rows: DataFrame, rule: MergeRule, arrived_at: datetime | Column) -> None:
@@ -177,14 +188,16 @@ def stage_merge(
     at: datetime | Column,
     expected_rows: int | None = None,
     counts: Mapping[str, Column] | None = None,
+    extent: Extent | None = None,
 ) -> Write:
     """Write the result of a merge without committing it. Roughly knowing the number of rows helps to plan it.
 
     No stored version is shuffled, and buckets that can hold none of the rows' records are neither read nor written.
     Stored documents are not written again. They are read only if the rule compares them, for the rows' records.
     The exception is a history that the rows make outgrow its buckets: it is first spread, unchanged, over more.
+    The rows are read once beforehand to find their size and buckets, unless their `extent` makes that needless.
     """
-    reach, current = _touched(table, rows, rule)
+    reach, current = _touched(table, rows, rule, extent)
     layout = table.layout()
     sparse = expected_rows is not None and expected_rows < SPARSE_SHARE * layout.current
     merged = merge(current if layout.buckets else None, rows, rule, at, sparse=sparse, buckets=layout.buckets)
@@ -196,11 +209,13 @@ def merge_time(table: HistoryTable, batch_time: str) -> str:
     return _not_before(_last_merge_time(table), batch_time)
 
 
-def _touched(table: HistoryTable, rows: DataFrame, rule: MergeRule) -> tuple[Reach, DataFrame]:
+def _touched(
+    table: HistoryTable, rows: DataFrame, rule: MergeRule, extent: Extent | None = None
+) -> tuple[Reach, DataFrame]:
     """The buckets that the rows concern once the history has room for them, and the current versions in those."""
     if list(rule.key) != table.key:
         raise ValueError(f"{table.path} is kept by {', '.join(table.key)}, not by {', '.join(rule.key)}")
-    reach, compares_documents = table.make_room(rows), any(name in rule.compare for name in DOCUMENT_COLUMNS)
+    reach, compares_documents = table.make_room(rows, extent), any(name in rule.compare for name in DOCUMENT_COLUMNS)
     return reach, table.current_in(reach.buckets, rows if compares_documents else None)
 
 

@@ -11,10 +11,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from chartlake.operators.frames import input_bytes, union_all
+from chartlake.functions.text import strip_column
+from chartlake.operators.frames import input_bytes, total, union_all
 from chartlake.operators.records import update_instant
 from chartlake.schemas import UPDATED_AT
 from chartlake.session import side_session
+from chartlake.sources.histories import Extent, document_length
 from chartlake.sources.stored import AppendTable, Save, Write
 
 FILE_BYTES = 256 * 1024 * 1024
@@ -39,6 +41,8 @@ class BronzeTable(AppendTable):
     ) -> Write:
         if rows is not None and "fhir_last_updated" in rows.columns and UPDATED_AT in self.columns():
             rows = rows.withColumn(UPDATED_AT, update_instant())
+        if rows is not None:
+            counts = {**_extent_counts(rows), **(counts or {})}
         return super().stage(rows, counts=counts, save=save)
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
@@ -53,7 +57,20 @@ class BronzeTable(AppendTable):
 
     def row_count(self) -> int:
         """The number of rows, from the receipts."""
-        return sum(write.counts["rows"] for write in self._with_rows() if not write.notes["replaces"])
+        return sum(write.counts["rows"] for write in self._appended())
+
+    def extent(self) -> Extent | None:
+        """The extent of all rows, from the receipts; None if one of them does not tell."""
+        counts = [write.counts for write in self._appended()]
+        if any("document_bytes" not in each for each in counts):
+            return None
+        dated = [each for each in counts if each["latest"] is not None]
+        return Extent(
+            sum(each["rows"] for each in counts),
+            sum(each["document_bytes"] for each in counts),
+            min((each["earliest"] for each in dated), default=None),
+            max((each["latest"] for each in dated), default=None),
+        )
 
     def compact(self, file_bytes: int = FILE_BYTES) -> Write | None:
         """Rewrite what has been appended since the last compaction; None if that is nothing.
@@ -79,7 +96,19 @@ class BronzeTable(AppendTable):
             raise OSError(f"{self.path} should have had {expected} rows to compact, not {staged.counts['rows']}")
         return self.commit(staged, replaces=sorted(write.number for write in loose))
 
+    def _appended(self) -> list[Write]:
+        """The writes that brought rows, as opposed to those that compacted them."""
+        return [write for write in self._with_rows() if not write.notes["replaces"]]
+
     def _superseded(self) -> list[str]:
         """The data files of compacted writes, as patterns. Their receipts must stay."""
         moved = {number for write in self.writes() for number in write.notes["replaces"]}
         return [f"{write.name}/*.parquet" for write in self.writes() if write.number in moved]
+
+
+def _extent_counts(rows: DataFrame) -> dict[str, Column]:
+    """Aggregates for the extent of a write, if it has the columns for them. A row without an id is no record."""
+    if not {"resource_id", "raw_json", "extraction_timestamp"} <= set(rows.columns):
+        return {}
+    at = F.when(strip_column("resource_id") != "", F.unix_micros("extraction_timestamp"))
+    return {"document_bytes": total(document_length(rows)), "earliest": F.min(at), "latest": F.max(at)}

@@ -56,6 +56,24 @@ class Layout(NamedTuple):
         return (self.current + self.closed) * _FLAT_ROW_BYTES + self.document_bytes
 
 
+class Extent(NamedTuple):
+    """What is known of some delivered rows without reading them.
+
+    Attributes:
+        rows, document_bytes: their number and the size of their documents, at most.
+        earliest, latest: the first and last extraction that brought a record, in microseconds; None if none did.
+    """
+
+    rows: int
+    document_bytes: int
+    earliest: int | None
+    latest: int | None
+
+    @property
+    def size(self) -> int:
+        return self.rows * _FLAT_ROW_BYTES + self.document_bytes
+
+
 class Reach(NamedTuple):
     """The buckets that can hold a batch's records, None while there are no buckets yet, and its uncompressed size."""
 
@@ -127,20 +145,23 @@ class HistoryTable(StoredTable):
             SELECT {keys}{firsts} FROM {self._relation(_only(layout.folders, _DOCUMENTS), layout)} GROUP BY {keys}
         ) AS documents USING ({keys})"""
 
-    def make_room(self, rows: DataFrame) -> Reach:
+    def make_room(self, rows: DataFrame, extent: Extent | None = None) -> Reach:
         """Measure a batch, and first spread the history if the two together call for over twice its buckets.
 
         Spreading is a write of its own that changes no version. As it more than doubles the buckets, it is rare.
+        A batch is not read if its `extent` shows at least as many rows as there are current versions. It is then
+        taken to reach all buckets, since rewriting those costs no more than merging the batch itself.
         """
         layout = self.layout()
-        batch_bytes = total(_document_bytes(rows) + _FLAT_ROW_BYTES)
+        if extent is not None and extent.rows >= layout.current:
+            return Reach(list(range(self._grow_for(extent.size))) if layout.buckets else None, extent.size)
+        batch_bytes = total(document_length(rows) + _FLAT_ROW_BYTES)
         size, touched = rows.agg(batch_bytes, F.collect_set(self._bucket(layout.buckets or 1))).first()
         if not layout.buckets:
             return Reach(None, size)
-        needed = self._buckets_to_merge(layout.size + size)
-        if needed > 2 * layout.buckets:
-            self._spread(needed)
-            touched = rows.agg(F.collect_set(self._bucket(needed))).first()[0]
+        buckets = self._grow_for(size)
+        if buckets > layout.buckets:
+            touched = rows.agg(F.collect_set(self._bucket(buckets))).first()[0]
         return Reach(touched, size)
 
     def current_in(self, buckets: Collection[int] | None, documents_for: DataFrame | None = None) -> DataFrame:
@@ -183,6 +204,15 @@ class HistoryTable(StoredTable):
         wanted = max(size // MERGE_BYTES, min(size // _SMALL_MERGE_BYTES, _SMALL_BUCKETS))
         return min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
+    def _grow_for(self, batch_size: int) -> int:
+        """Spread the history if a batch of this size makes it outgrow its buckets. Returns how many it then has."""
+        layout = self.layout()
+        needed = self._buckets_to_merge(layout.size + batch_size)
+        if needed <= 2 * layout.buckets:
+            return layout.buckets
+        self._spread(needed)
+        return needed
+
     def _spread(self, buckets: int) -> None:
         """Deal the versions and the documents, as they are stored, into more buckets."""
         stored = self._dealt(self._load(self.folders(), self.stored_schema()).drop("write"), buckets)
@@ -210,7 +240,7 @@ class HistoryTable(StoredTable):
 
         tallies = {part: F.expr(f"count_if(startswith(part, '{part}'))") for part in (_CURRENT, _CLOSED, _DOCUMENTS)}
         tallies["keyless"] = F.expr(f"count(*) - count({', '.join(map(quoted, self.key))})")
-        tallies["document_bytes"] = total(_document_bytes(rows))
+        tallies["document_bytes"] = total(document_length(rows))
         staged = super().stage(rows, counts=tallies | counts, save=save)
         current, closed, opened, keyless, document_bytes = (staged.counts[name] for name in tallies)
         if keyless:
@@ -256,7 +286,7 @@ def buckets_for(size: int) -> int:
     return max(size // BUCKET_BYTES, min(size // _SMALL_BUCKET_BYTES, _SMALL_BUCKETS))
 
 
-def _document_bytes(rows: DataFrame) -> Column:
+def document_length(rows: DataFrame) -> Column:
     lengths = (F.zeroifnull(F.octet_length(name)) for name in DOCUMENT_COLUMNS if name in rows.columns)
     return sum(lengths, F.lit(0).cast("long"))
 

@@ -6,7 +6,9 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.operators.frames import constant_rows
 from chartlake.resources import Resource
@@ -77,6 +79,16 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def counted(frame: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the counter whenever it is read."""
+
+    def count() -> bool:
+        counter.add(1)
+        return True
+
+    return frame.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
