daily_run: take table sizes from the receipts

Symptom: The daily job read all of Bronze once just to size its merges, and read every history back just to count its versions.
Evidence: On the large input, sizing read 624,357 rows with their documents and counting read 307,652, in 8 scans, out of 2,554,620 rows in all.
Fix: The Silver refresh and the audit use the counts that were taken while those tables were written. A Bronze table with fewer rows than its history is still measured, so that it rewrites only the buckets it touches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1976 -> 1686 s, shuffle 4.11 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.49 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 6693 -> 6862 s, shuffle 26.47 -> 26.58 GB, spill 0.00 -> 0.00 GB, read 30.19 -> 20.42 GB, longest task 82 -> 95 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 1614 -> 1782 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.49 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -10,6 +10,7 @@ from chartlake.operators.ordering import newest, scan
 from chartlake.plans.batches import backlog, batches_of, commit_batches, writes_with
 from chartlake.resources import Resource
 from chartlake.session import run_all
+from chartlake.sources.histories import HistoryTable
 from chartlake.sources.runlog import log_records
 from chartlake.sources.store import Store
 
@@ -45,14 +46,24 @@ def ingestion_runs(lines: DataFrame) -> DataFrame:
     return ranked.select(*position, "recency_rank", *runs.columns[len(position) :])
 
 
-def version_counts(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Per resource, how many versions its history has in all, current and closed."""
-    counts = (
-        "count(*) AS total_versions",
-        "count_if(is_current) AS current_rows",
-        "count_if(is_current IS NOT TRUE) AS historical_rows",
-    )
-    return union_labelled({name: history.selectExpr(*counts) for name, history in histories.items()}, "resource")
+def version_counts(histories: Mapping[str, DataFrame | HistoryTable]) -> DataFrame:
+    """Per resource, how many versions its history has in all, current and closed.
+
+    A stored history has counted its versions while writing them, so none of its files is opened.
+    """
+
+    def count(history: DataFrame | HistoryTable) -> DataFrame:
+        if isinstance(history, HistoryTable):
+            current, closed = history.sizes()
+            sizes = {"total_versions": current + closed, "current_rows": current, "historical_rows": closed}
+            return constant_rows(history.spark, [sizes], ", ".join(f"{name} bigint" for name in sizes))
+        return history.selectExpr(
+            "count(*) AS total_versions",
+            "count_if(is_current) AS current_rows",
+            "count_if(is_current IS NOT TRUE) AS historical_rows",
+        )
+
+    return union_labelled({name: count(history) for name, history in histories.items()}, "resource")
 
 
 def audit(store: Store, lines: DataFrame | None = None, histories: Mapping[str, DataFrame] | None = None) -> None:
@@ -64,7 +75,7 @@ def audit(store: Store, lines: DataFrame | None = None, histories: Mapping[str,
         lines = store.ingestion_log.read()
     if histories is None:
         tables = {resource.name: store.history(resource) for resource in store.resources}
-        histories = {name: table.versions() for name, table in tables.items() if table.exists()}
+        histories = {name: table for name, table in tables.items() if table.exists()}
 
     def replace_runs() -> None:
         store.ingestion_runs.write(ingestion_runs(lines))

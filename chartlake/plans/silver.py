@@ -48,14 +48,16 @@ def import_history(table: HistoryTable, versions: DataFrame, at: datetime | None
     table.commit(table.stage(rows, reach=table.make_room(rows)))
 
 
-def merge_into(table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime, **notes) -> None:
+def merge_into(
+    table: HistoryTable, rows: DataFrame, rule: MergeRule, at: datetime, *, extent: Extent | None = None, **notes
+) -> None:
     """Merge one batch into a stored history, creating it if need be, and replace its current table.
 
     Closed and opened versions become visible together; if the write fails, neither does.
     """
     if time_text(at) < _last_merge_time(table):
         raise ValueError(f"{table.path} has been merged at {_last_merge_time(table)}, which is after {at}")
-    table.commit(stage_merge(table, rows, rule, at), merged_at=time_text(at), **notes)
+    table.commit(stage_merge(table, rows, rule, at, extent=extent), merged_at=time_text(at), **notes)
 
 
 def backfill(
@@ -134,7 +136,8 @@ def refresh_silver(store: Store, at: datetime, find_table: TableFinder | None =
             return None
         history = store.history(resource)
         covered = batch_notes(history, [] if find_table else backlog(store.bronze(resource), history, resource.name))
-        merge_into(history, clean(bronze.drop(*BRONZE_ONLY_COLUMNS)), by_hash(resource), at, **covered)
+        extent = None if find_table else store.bronze(resource).extent()
+        merge_into(history, clean(bronze.drop(*BRONZE_ONLY_COLUMNS)), by_hash(resource), at, extent=extent, **covered)
         return resource
 
     return [resource for resource in in_parallel(store.spark, refresh, store.resources) if resource]

@@ -7,13 +7,13 @@ import pytest
 
 from chartlake.operators.history import by_columns
 from chartlake.operators.records import clean
-from chartlake.plans import runs
-from chartlake.plans.silver import backfill
+from chartlake.plans import audit, runs
+from chartlake.plans.silver import backfill, import_history, refresh_silver
 from chartlake.resources import PATIENT
 from chartlake.sources.deliveries import BronzeTable
 from chartlake.sources.store import Store
 from chartlake.sources.stored import RECEIPT
-from tests.helpers import bronze_of, counted, day, values
+from tests.helpers import bronze_of, bundle, counted, day, document, page, pages_of, values
 
 VERSIONS = ("resource_id", "city", "effective_from", "effective_to")
 
@@ -86,3 +86,50 @@ def test_an_extent_survives_compaction_and_is_unknown_if_a_receipt_lacks_it(spar
     receipt.write_text(json.dumps(json.loads(receipt.read_text()) | {"counts": {"rows": 3}}))
     receipt.with_name(f".{RECEIPT}.crc").unlink()
     assert Store(spark, store.root).bronze(PATIENT).extent() is None
+
+
+def test_a_daily_run_reads_each_bronze_row_once(spark, store, bronze_reads):
+    store.bronze(PATIENT).write(bronze_of(spark, PATIENT, *UNTIDY))
+    refresh_silver(store, day(10))
+    assert bronze_reads.value == len(UNTIDY)
+
+    pages = pages_of(spark, page("Patient", 11, bundle(document("2", address=[{"city": "Ash"}]), document("3"))))
+    report = runs.daily_run(store, pages, day(12)).where("resource = 'Patient'")
+    assert bronze_reads.value == 2 * len(UNTIDY) + 2
+    assert values(report) == [("Patient", 10, 2, 4, 3, 1, 2, 1, 3)]
+    assert values(store.find("silver_patient"), "resource_id", "city") == [("1", "Oak"), ("2", "Ash"), ("3", None)]
+
+
+@pytest.mark.parametrize("rows", [[], UNTIDY[-2:], UNTIDY], ids=["empty", "no ids", "untidy"])
+@pytest.mark.parametrize("stored", [3, 40])
+def test_a_refresh_keeps_the_records_that_bronze_lacks(spark, tmp_path, rows, stored):
+    store = Store(spark, str(tmp_path), [PATIENT], min_buckets=6)
+    history, ids = store.history(PATIENT), [f"old {number}" for number in range(stored)]
+    import_history(history, bronze_of(spark, PATIENT, *(delivery(each, "Box", 0) for each in ids)), day(0))
+    store.bronze(PATIENT).write(bronze_of(spark, PATIENT, *rows))
+    refresh_silver(store, day(10))
+
+    expected = (["1", "2"] if rows == UNTIDY else []) + sorted(ids)
+    assert values(history.current(), "resource_id") == expected and history.sizes() == (len(expected), 0)
+    if stored > len(rows):
+        assert len(list(Path(history.path, "write=000002").glob("part=current-*"))) <= 2
+
+
+def test_the_audit_counts_versions_without_opening_a_history(spark, store):
+    # Made up to be damaged: a record with two current versions, and a version that lacks its flag.
+    versions = bronze_of(spark, PATIENT, *(delivery(each, "Box", 0) for each in "11234")).selectExpr(
+        "*", "resource_id AS version_hash", "extraction_timestamp AS effective_from",
+        "CASE WHEN resource_id != '3' THEN resource_id != '4' END AS is_current",
+    )
+    history = store.history(PATIENT)
+    import_history(history, versions)
+    store.bronze(PATIENT).write(bronze_of(spark, PATIENT, *UNTIDY))
+    refresh_silver(store, day(10))
+    from_rows = audit.version_counts({"Patient": history.versions()})
+    assert values(from_rows) == [("Patient", 7, 2, 5)]
+
+    for path in Path(history.path).rglob("*.parquet"):
+        path.write_text("damaged on purpose, so that opening it would fail")
+    audit.audit(store)
+    stored = store.find("meta_version_counts")
+    assert values(stored) == [("Patient", 7, 2, 5)] and stored.dtypes == from_rows.dtypes
