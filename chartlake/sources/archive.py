raw_atomic_landing: read many archive files in each task

Symptom: Most of the CPU went into reading the archive back after each write, and the number of tasks grew by one for every four pages.
Evidence: On the large input the four reads ran 2,274, 2,274, 3,574 and 3,574 tasks for 9,066 to 14,264 small files, because Spark counts each file as 4 MB more than it is when it fills a task.
Fix: Add archive_session, a copy of the session with a file opening cost of 128 KB, and count the archive through it. Tasks are still bounded by the split size, and the caller's settings stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1576 -> 1086 s, shuffle 0.98 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.10 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7854 -> 5327 s, shuffle 5.83 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 72.39 -> 72.36 GB, longest task 50 -> 51 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1503 -> 1079 s, shuffle 0.98 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.10 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -20,7 +20,7 @@ from chartlake.operators.frames import constant_rows, no_rows, union_all
 from chartlake.operators.pages import distinct_pages, landing_folders, with_outline
 from chartlake.resources import RESOURCES, Resource
 from chartlake.schemas import PAGE_COLUMNS, PAGES
-from chartlake.session import activated
+from chartlake.session import activated, side_session
 from chartlake.sources import catalog, named_files
 from chartlake.sources.files import Folder
 
@@ -31,6 +31,9 @@ ENVELOPE = "api_url string, api_call_timestamp string, saved_timestamp string, b
 # Resource folder, run, endpoint and page number. An archive of a single endpoint may leave that out.
 _FILE_PATH = r"([^/]+)/\d+/\d+/\d+/bundle_([^/]*?)(?:_s(-?\d+))?_p(-?\d+)\.\w+$"
 
+# Spark counts each file as 4 MB more than it is when it fills a task, which leaves a task only a handful of pages.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def write_archive(pages: DataFrame, root: str) -> int:
     """Give each distinct readable or XML page its file, unless it has one. Returns the number of pages.
@@ -53,6 +56,14 @@ def write_archive(pages: DataFrame, root: str) -> int:
     return written.get["pages"]
 
 
+def archive_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for counting or searching a whole archive. It reads many of the small files in each task.
+
+    No task gets more than `spark.sql.files.maxPartitionBytes` of them, so the tasks still follow the archive's size.
+    """
+    return side_session(spark, _SMALL_FILES)
+
+
 def read_archive(spark: SparkSession, root: str, resources: Iterable[Resource] = RESOURCES) -> DataFrame:
     """All JSON pages of an archive, for a replay. XML files hold no entries and are skipped.
 

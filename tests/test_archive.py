@@ -7,7 +7,7 @@ import pytest
 from chartlake.plans.bronze import append_bronze
 from chartlake.plans.raw import land_pages
 from chartlake.resources import PATIENT
-from chartlake.sources.archive import archive_table, read_archive, write_archive
+from chartlake.sources.archive import archive_session, archive_table, read_archive, write_archive
 from chartlake.sources.named_files import StagedWriter
 from tests.helpers import bundle, day, document, page, pages_of, values
 
@@ -117,3 +117,21 @@ def test_a_condition_on_resource_and_date_lists_only_those_folders(spark, tmp_pa
     write_archive(pages_of(spark, *xml_pages), root)
     landed = archive_table(spark, root).where("format = 'xml'")
     assert values(landed, "page_no", "saved_timestamp", "body") == [(1, day(1), "<a>\n</a>"), (2, day(1), "\n")]
+
+
+def test_an_archive_session_reads_the_same_pages_in_few_tasks_that_follow_the_size(spark, tmp_path, configure):
+    def tasks(session) -> int:
+        return archive_table(session, str(tmp_path)).where("format = 'json'").rdd.getNumPartitions()
+
+    def archive(numbers: range) -> None:
+        pages = [page("Patient", 1, bundle(document("1")), page_no=number, api_url=None) for number in numbers]
+        write_archive(pages_of(spark, *pages, *pages, page("Patient", 2, "", format="xml")), str(tmp_path))
+
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    reader = archive_session(spark)
+    reader.conf.set("spark.sql.files.minPartitionNum", "1")
+    archive(range(60))
+    assert (tasks(spark), tasks(reader)) == (60, 2)
+    archive(range(60, 120))
+    assert tasks(reader) == 4
+    assert values(archive_table(reader, str(tmp_path))) == values(archive_table(spark, str(tmp_path)))
