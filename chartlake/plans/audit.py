@@ -9,7 +9,7 @@ from chartlake.operators.frames import constant_rows, union_labelled
 from chartlake.operators.ordering import newest, scan
 from chartlake.plans.batches import backlog, batches_of, commit_batches, writes_with
 from chartlake.resources import Resource
-from chartlake.session import run_all
+from chartlake.session import materialize, run_all
 from chartlake.sources.histories import HistoryTable
 from chartlake.sources.runlog import log_records
 from chartlake.sources.store import Store
@@ -42,6 +42,8 @@ def ingestion_runs(lines: DataFrame) -> DataFrame:
         "api_call_timestamp", "saved_timestamp",
     )
     sortable = runs.withColumns({"undated": F.isnull("saved_timestamp"), "age": -F.unix_micros("saved_timestamp")})
+    # Spark reads rows once more to choose their ranges. The parsed ones are narrow, and need not be parsed again.
+    sortable = materialize(sortable)
     ranked = scan(sortable, [], ["undated", "age", *(position or runs.columns)], sums={"recency_rank": F.lit(1)})
     return ranked.select(*position, "recency_rank", *runs.columns[len(position) :])
 

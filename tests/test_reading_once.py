@@ -1,10 +1,11 @@
-"""Jobs over whole tables take from the receipts what these know, and give the same results as if they read it."""
+"""Jobs over whole tables read them once, take the rest from the receipts, and give the same results for it."""
 
 import json
 from pathlib import Path
 
 import pytest
 
+from chartlake.operators.frames import constant_rows
 from chartlake.operators.history import by_columns
 from chartlake.operators.records import clean
 from chartlake.plans import audit, runs
@@ -133,3 +134,15 @@ def test_the_audit_counts_versions_without_opening_a_history(spark, store):
     audit.audit(store)
     stored = store.find("meta_version_counts")
     assert values(stored) == [("Patient", 7, 2, 5)] and stored.dtypes == from_rows.dtypes
+
+
+def test_ranking_the_runs_reads_each_log_line_once(spark, many_partitions):
+    # Made up to be untidy: a repeated record, one without a time, and lines that are no records at all.
+    dated = [json.dumps({"run_id": str(run), "saved_timestamp": day(run).isoformat()}) for run in (1, 3, 3, 2)]
+    texts = [*dated, '{"run_id": "undated"}', '{"run_id": "cut o', "", None]
+    lines = constant_rows(spark, ({"line": text} for text in texts), "line string")
+    reads = spark.sparkContext.accumulator(0)
+    ranked = values(audit.ingestion_runs(counted(lines, reads)), "recency_rank", "run_id")
+    assert ranked == [(1, "3"), (2, "3"), (3, "2"), (4, "1"), (5, "undated")]
+    assert reads.value == len(texts)
+    assert audit.ingestion_runs(lines.limit(0)).isEmpty()
